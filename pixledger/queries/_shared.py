@@ -1,0 +1,130 @@
+"""What several queries need: their inputs, the time of dry runs, and the subqueries of their SQL statements."""
+
+from __future__ import annotations
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pixledger.operators.contents import catalog_contents
+from pixledger.operators.history import all_stays
+from pixledger.operators.listings import media_filter, newest_snapshot
+from pixledger.plans.ingest import read_listings
+from pixledger.schemas import CATALOG, DELETED_LOG, LOG, METADATA, Table
+from pixledger.sources.scratch import scratch_folder
+from pixledger.sources.warehouse import Warehouse
+
+# Dry runs use a fixed time unless given another, so that their results can be compared.
+RUN_TIME = datetime(2025, 7, 1, tzinfo=UTC)
+
+
+def read(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
+    """Several tables of one version."""
+    state = Warehouse(spark, location)
+    return [state[table] for table in tables]
+
+
+def listing(spark: SparkSession, location: str) -> DataFrame:
+    return read_listings(Warehouse(spark, location))
+
+
+def newest_media(spark: SparkSession, location: str) -> DataFrame:
+    return media_filter(newest_snapshot(listing(spark, location)))
+
+
+def contents(spark: SparkSession, location: str) -> DataFrame:
+    return catalog_contents(*read(spark, location, CATALOG, METADATA))
+
+
+def stays(spark: SparkSession, location: str) -> DataFrame:
+    return all_stays(*read(spark, location, LOG, DELETED_LOG))
+
+
+def scratch_branch(spark: SparkSession, location: str) -> Warehouse:
+    """A warehouse with the location's content that a job may change freely."""
+    return Warehouse(spark, location).branch(scratch_folder(spark, "branch"))
+
+
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, scratch_folder(spark, "tables"), create=True)
+
+
+RUN_TIME_SQL = f"TIMESTAMPTZ '{RUN_TIME.isoformat()}'"
+
+LISTED_ROWS = """(
+    SELECT 'archive' AS type, * FROM tree_archive
+    UNION ALL BY NAME SELECT 'collection' AS type, * FROM tree_collection
+    UNION ALL BY NAME SELECT 'trash' AS type, * FROM tree_trash
+)"""
+HAS_MEDIA_EXTENSION = r"regexp_matches(lower(abs_filename), '\.(gif|heic|jpeg|jpg|mov|mp4|nef|png|rw2)$')"
+IS_NEWEST = f"snapshot_time = (SELECT max(snapshot_time) FROM {LISTED_ROWS})"
+MEDIA_ROWS = f"""(
+    SELECT DISTINCT * FROM {LISTED_ROWS}
+    WHERE size != 0 AND {HAS_MEDIA_EXTENSION}
+      AND NOT contains(abs_filename, '/.') AND NOT contains(lower(abs_filename), '/captureone/')
+)"""
+NEWEST_MEDIA_ROWS = f"(FROM {MEDIA_ROWS} WHERE {IS_NEWEST})"
+
+COLLECTION_FILES = "(FROM core_tree WHERE type = 'collection')"
+FILE_NAME = "string_split(abs_filename, '/')[-1]"
+FILE_TYPE = "if(ends_with(abs_filename, '.'), abs_filename, string_split(abs_filename, '.')[-1])"
+PARENT_DIRECTORY = "regexp_extract(abs_filename, '(?s)^(.*)/', 1)"
+STAYS = "(FROM core_deleted_log UNION ALL BY NAME FROM core_log)"
+
+
+def latest_captions(table: str = "core_caption") -> str:
+    return f"""(
+        FROM {table}
+        QUALIFY row_number() OVER (PARTITION BY hash ORDER BY create_ts DESC, caption_conf_id DESC, caption DESC) = 1
+    )"""
+
+
+def uncaptioned_hashes(metadata: str = "core_metadata") -> str:
+    return f"""(
+        SELECT hash, arg_max(preview, abs_filename) AS preview, max(abs_filename) AS abs_filename
+        FROM {metadata} ANTI JOIN core_caption USING (hash)
+        WHERE preview IS NOT NULL GROUP BY hash
+    )"""
+
+
+def json_object(text: str) -> str:
+    """The text if it is a JSON object, else null."""
+    return f"CASE WHEN json_valid({text}) THEN CASE WHEN json_type({text}) = 'OBJECT' THEN {text} END END"
+
+
+def tag(key: str) -> str:
+    return f"""json_extract_string({json_object("exif")}, '$."{key}"')"""
+
+
+DECODED_METADATA_REPLIES = f"""(
+    WITH parsed AS (
+        SELECT DISTINCT *, {json_object("body")} AS object FROM service_replies WHERE service = 'metadata'
+    ), judged AS (
+        SELECT *, CASE
+            WHEN status IS NULL THEN 'no_reply'
+            WHEN status >= 400 THEN 'http_error'
+            WHEN json_type(object, '$.hash') = 'VARCHAR' AND json_type(object, '$.exif') IN ('OBJECT', 'NULL')
+                AND (json_type(object, '$.preview') = 'NULL' OR json_type(object, '$.preview') = 'VARCHAR'
+                    AND regexp_full_match(
+                        object ->> '$.preview', '([A-Za-z0-9+/]{{4}})*([A-Za-z0-9+/]{{2}}==|[A-Za-z0-9+/]{{3}}=)?'))
+                THEN 'ok'
+            ELSE 'bad_body' END AS outcome,
+            if(outcome = 'ok', object, NULL) AS good
+        FROM parsed
+    )
+    SELECT reply_id, replied_at, subject AS abs_filename, outcome,
+           good ->> '$.hash' AS hash, good ->> '$.exif' AS exif, from_base64(good ->> '$.preview') AS preview
+    FROM judged
+)"""
+_IS_LAST_REPLY = "row_number() OVER (PARTITION BY abs_filename ORDER BY replied_at DESC, reply_id DESC) = 1"
+LAST_METADATA_REPLIES = f"(FROM {DECODED_METADATA_REPLIES} QUALIFY {_IS_LAST_REPLY})"
+LAST_USABLE_METADATA_REPLIES = f"(FROM {DECODED_METADATA_REPLIES} WHERE outcome = 'ok' QUALIFY {_IS_LAST_REPLY})"
+
+SELECTED_CONF_ID = "(SELECT arg_max(caption_conf_id, selection_ts) FROM caption_conf_selection)"
+LAST_CAPTION_REPLIES = f"""(
+    SELECT subject AS hash,
+           if(status = 200 AND json_type(object, '$.response') = 'VARCHAR', object ->> '$.response', NULL) AS caption
+    FROM (SELECT *, {json_object("body")} AS object FROM service_replies)
+    WHERE service = 'caption' AND caption_conf_id = {SELECTED_CONF_ID}
+    QUALIFY row_number() OVER (PARTITION BY subject ORDER BY replied_at DESC, reply_id DESC) = 1
+)"""
