@@ -22,14 +22,13 @@ INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
 def metadata_replies(replies: DataFrame) -> DataFrame:
-    """The recorded replies that came from the metadata service."""
-    return replies.where(F.col("service") == messages.METADATA_SERVICE)
+    """The recorded replies that came from the metadata service, with their subject as `abs_filename`."""
+    return replies.where(F.col("service") == messages.METADATA_SERVICE).withColumnRenamed("subject", "abs_filename")
 
 
-def refused_paths(replies: DataFrame) -> DataFrame:
-    """The skip list: paths that the metadata service has ever answered with an error status."""
-    refused = metadata_replies(replies).where(messages.is_refusal(F.col("status")))
-    return refused.select(F.col("subject").alias("abs_filename")).distinct()
+def refused_paths(calls: DataFrame) -> DataFrame:
+    """A skip list: the paths of the earlier calls that the service answered with an error status."""
+    return calls.where(messages.is_refusal(F.col("status"))).select("abs_filename").distinct()
 
 
 def metadata_backlog(

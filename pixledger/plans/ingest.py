@@ -41,10 +41,9 @@ def export_tables(state: Warehouse, database: Database, names: Mapping[Table, st
         database.export(state[table], table, name)
 
 
-def import_tables(state: Warehouse, database: Database, names: Mapping[Table, str]) -> None:
-    """Replace tables of the warehouse, in one commit, with their exported copies in the database."""
-    copies = {table: database.read_export(state.spark, table, name) for table, name in names.items()}
-    state.commit(*(replace_table(table, rows) for table, rows in copies.items()))
+def import_table(state: Warehouse, database: Database, table: Table, name: str, parts: Sequence[str] = ()) -> None:
+    """Replace a table of the warehouse with a database table, read in one task per SQL condition in `parts`."""
+    state.commit(replace_table(table, database.read(state.spark, table, name, parts)))
 
 
 def compact_table(state: Warehouse, table: Table) -> None:

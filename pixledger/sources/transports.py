@@ -24,6 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def http_transport(url: str, method: str, time_limit: float) -> Transport:
     """Send requests as JSON bodies. A call is given up when its reply is not complete after `time_limit` seconds."""
+    if not url.startswith(("http://", "https://")):
+        raise ValueError(f"not an HTTP address: {url}")
 
     def send(request: str) -> tuple[int, str]:
         deadline = time.monotonic() + time_limit
