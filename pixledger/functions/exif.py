@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pixledger.functions.jsontext import json_fields, json_members, keep_number_spelling
-from pixledger.functions.structs import fields_of
 
 # The keys under which the metadata service reports each fact.
 TAGS = {
@@ -22,8 +21,8 @@ _CAPTURE_TIME = r"\A(?!0000)[0-9]{4}:[0-9]{2}:[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0
 
 
 def camera_tags(exif: Column | str) -> Column:
-    """Select one text column per entry of `TAGS`, from a single parse. Absent tags and unreadable EXIF give nulls."""
-    return fields_of(json_fields(keep_number_spelling(exif), TAGS))
+    """A struct with the text of each entry of `TAGS`, from a single parse. Absent and unreadable tags are null."""
+    return json_fields(keep_number_spelling(exif), TAGS)
 
 
 def all_tags(exif: Column | str) -> Column:

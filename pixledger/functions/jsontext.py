@@ -71,10 +71,15 @@ def json_fields(text: Column | str, keys: Mapping[str, str]) -> Column:
 
 def keep_number_spelling(text: Column | str) -> Column:
     """Put quotes around members such as 1.50, 1e2 and -0, so that they are read as they were written."""
-    return F.regexp_replace(text, _UP_TO_RESPELLED_NUMBER, '$1"$2"')
+    suspect = F.rlike(text, F.lit(r":\s*+(?:-0|-?\d++[.eE])"))
+    return F.coalesce(F.when(suspect, F.regexp_replace(text, _UP_TO_RESPELLED_NUMBER, '$1"$2"')), text)
+
+
+def _canonical(text: Column) -> Column:
+    """The JSON with sorted keys and one spelling per value, which includes 100 for the 100.0 that 1e2 becomes."""
+    return F.regexp_replace(F.to_json(F.try_parse_json(text)), rf'("{_STRING_BODY}")|\.0(?=[,\]}}])', "$1")
 
 
 def same_json(left: Column, right: Column) -> Column:
     """Whether two texts hold the same keys and values, whatever their order, spacing and escapes. Nulls are equal."""
-    same_content = F.to_json(F.try_parse_json(left)) == F.to_json(F.try_parse_json(right))
-    return left.eqNullSafe(right) | F.coalesce(same_content, F.lit(False))
+    return left.eqNullSafe(right) | F.coalesce(_canonical(left) == _canonical(right), F.lit(False))

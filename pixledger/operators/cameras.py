@@ -22,7 +22,7 @@ _DAY_MICROS = span_micros(timedelta(days=1))
 
 
 def _shots(metadata: DataFrame) -> DataFrame:
-    return metadata.select("abs_filename", "hash", exif.camera_tags("exif")).select(
+    return metadata.select("abs_filename", "hash", fields_of(exif.camera_tags("exif"))).select(
         "abs_filename",
         "hash",
         *BODY,

@@ -111,7 +111,8 @@ def caption_albums(captions: DataFrame, albums: int = ALBUMS) -> DataFrame:
 
     counter = CountVectorizer(inputCol="tokens", outputCol="present", vocabSize=_ALBUM_VOCABULARY, binary=True)
     vectors = PipelineModel([counter.fit(word_sets), Normalizer(inputCol="present", outputCol="features")])
-    clusters = KMeans(k=albums, weightCol="count", seed=_SEED).fit(vectors.transform(word_sets))
+    # The default solver fails when there are fewer word sets than albums.
+    clusters = KMeans(k=albums, weightCol="count", seed=_SEED, solver="row").fit(vectors.transform(word_sets))
     return clusters.transform(vectors.transform(described)).select(
         "hash", n_words.alias("n_words"), F.when(n_words > 0, F.col("prediction")).alias("album")
     )

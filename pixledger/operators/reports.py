@@ -53,11 +53,11 @@ def _gallery(catalog: DataFrame, metadata: DataFrame, captions: DataFrame) -> Da
 def collection_images(catalog: DataFrame, metadata: DataFrame, captions: DataFrame) -> DataFrame:
     """Every still picture of the collection with its preview, newest caption and camera, as far as they are known."""
     gallery = _gallery(catalog, metadata, captions)
-    return gallery.select("*", camera_tags("exif")).select(
+    return gallery.withColumn("tags", camera_tags("exif")).select(
         *gallery.columns,
-        F.col("body_sn").alias("exif_body_sn"),
-        F.col("maker").alias("exif_body_maker"),
-        F.col("model").alias("exif_body_model"),
+        F.col("tags.body_sn").alias("exif_body_sn"),
+        F.col("tags.maker").alias("exif_body_maker"),
+        F.col("tags.model").alias("exif_body_model"),
     )
 
 

@@ -8,19 +8,33 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixledger import schemas
 from pixledger.functions.times import instant
 from pixledger.operators import captions, metadata
 from pixledger.operators.captions import CaptionConf
-from pixledger.schemas import CAPTION_CONF, CAPTIONS, CATALOG, CONF_SELECTION, LOG, METADATA, Table
+from pixledger.schemas import (
+    CAPTION_CONF,
+    CAPTION_FAILURES,
+    CAPTION_RUNS,
+    CAPTIONS,
+    CATALOG,
+    CONF_SELECTION,
+    LOG,
+    METADATA,
+    METADATA_FAILURES,
+    METADATA_RUNS,
+    PENDING_CAPTIONS,
+    PENDING_METADATA,
+    UNUSABLE_REPLIES,
+)
 from pixledger.sources.scratch import materialize
 from pixledger.sources.services import Service
+from pixledger.sources.tables import empty_table
 from pixledger.sources.warehouse import (
     Change,
     Warehouse,
@@ -41,15 +55,20 @@ class NoCaptionConfError(LookupError):
     """No existing captioning configuration is selected."""
 
 
-def _gather_answers(
-    state: Warehouse, pending: Table, backlog: DataFrame, key: str, ask: Callable[[DataFrame], DataFrame], portion: int
-) -> DataFrame:
-    """Commit an answer for every backlog row to the pending table, and return that table."""
-    unasked = backlog.join(state[pending].select(F.col("subject").alias(key)), key, "left_anti")
-    portions = math.ceil(unasked.count() / portion)
-    for number in range(portions):
-        state.commit(append_rows(pending, ask(unasked.where(F.pmod(F.xxhash64(key), F.lit(portions)) == number))))
-    return state[pending]
+def _unanswered(backlog: DataFrame, pending: DataFrame, key: str) -> DataFrame:
+    return backlog.join(pending.select(F.col("subject").alias(key)), key, "left_anti")
+
+
+def _portions(work: DataFrame, key: str, calls: int, calls_per_commit: int) -> Iterator[DataFrame]:
+    """Split the work by key. If there are several portions it is stored first, so that it is computed only once."""
+    count = math.ceil(calls / calls_per_commit)
+    if count == 1:
+        yield work
+    elif count > 1:
+        numbered = work.withColumn("portion", F.pmod(F.xxhash64(key), F.lit(count))).hint("rebalance", "portion")
+        stored = materialize(numbered, "portions", partition_by=["portion"])
+        for number in range(count):
+            yield stored.where(F.col("portion") == number)
 
 
 def _stamp_log(stamp: Callable[..., DataFrame], stored: DataFrame, run_time: datetime) -> Change:
@@ -66,32 +85,33 @@ def update_metadata(
     run_time: datetime,
     skip: DataFrame | None = None,
     calls_per_commit: int = CALLS_PER_COMMIT,
-) -> None:
+) -> DataFrame:
     """Get metadata for every catalogued file that lacks it, store it, stamp the log and record the run.
 
-    A failed call is recorded with its raw answer and leaves its path in the backlog for the next run. Repeating a
-    finished run time does nothing.
+    A failed call is recorded with its raw answer and leaves its path in the backlog for the next run. Returns this
+    call's attempts with their `outcome`; repeating a finished run time makes none.
     """
     if state.has_run(METADATA_JOB, run_time):
         _log.info("the metadata run of %s has already finished", run_time)
-        return
-    backlog = materialize(metadata.metadata_backlog(state[CATALOG], state[METADATA], skip), "metadata-backlog")
+        return metadata.decode_metadata(empty_table(state.spark, PENDING_METADATA))
 
-    def ask(files: DataFrame) -> DataFrame:
-        return metadata.extract_metadata(files, service)
+    backlog = materialize(metadata.metadata_backlog(state[CATALOG], state[METADATA], skip), "metadata-backlog")
+    waiting = _unanswered(backlog, state[PENDING_METADATA], "abs_filename")
+    for files in _portions(waiting, "abs_filename", waiting.count(), calls_per_commit):
+        state.commit(append_rows(PENDING_METADATA, metadata.extract_metadata(files, service)))
 
-    answers = _gather_answers(state, schemas.PENDING_METADATA, backlog, "abs_filename", ask, calls_per_commit)
-    wanted = answers.join(backlog, F.col("subject") == F.col("abs_filename"), "left_semi")
-    decoded = materialize(metadata.decode_metadata(wanted), "decoded")
+    answers = state[PENDING_METADATA].join(backlog, F.col("subject") == F.col("abs_filename"), "left_semi")
+    decoded = materialize(metadata.decode_metadata(answers), "decoded")
     stored = metadata.usable(decoded)
     state.commit(
         _merge_metadata(stored),
         _stamp_log(metadata.log_stamp_metadata, stored, run_time),
-        append_rows(schemas.METADATA_RUNS, metadata.run_summary(decoded, run_time)),
-        append_rows(schemas.METADATA_FAILURES, metadata.unusable(decoded).withColumn("run_ts", instant(run_time))),
-        clear_table(schemas.PENDING_METADATA),
+        append_rows(METADATA_RUNS, metadata.run_summary(decoded, run_time)),
+        append_rows(METADATA_FAILURES, metadata.unusable(decoded).withColumn("run_ts", instant(run_time))),
+        clear_table(PENDING_METADATA),
         runs={METADATA_JOB: run_time},
     )
+    return decoded
 
 
 def merge_recorded_replies(state: Warehouse, replies: DataFrame, run_time: datetime) -> DataFrame:
@@ -102,7 +122,8 @@ def merge_recorded_replies(state: Warehouse, replies: DataFrame, run_time: datet
     """
     last = metadata.last_reply_per_path(metadata.usable(metadata.decode_recorded_replies(replies)))
     updates = materialize(last.join(state[CATALOG], "abs_filename", "left_semi"), "updates")
-    compared = materialize(metadata.compare_updates(state[METADATA], updates), "compared-updates")
+    concerned = state.part_holding(METADATA, updates.select("abs_filename"))
+    compared = materialize(metadata.compare_updates(concerned, updates), "compared-updates")
     state.commit(
         _merge_metadata(compared.where(F.col("action") != metadata.UNCHANGED)),
         _stamp_log(metadata.log_stamp_metadata, compared, run_time),
@@ -113,7 +134,7 @@ def merge_recorded_replies(state: Warehouse, replies: DataFrame, run_time: datet
 def screen_recorded_replies(state: Warehouse, replies: DataFrame) -> DataFrame:
     """Decode the metadata service's recorded replies and return them; quarantine the unusable with their bodies."""
     decoded = materialize(metadata.decode_recorded_replies(replies), "decoded")
-    state.commit(upsert_rows(schemas.UNUSABLE_REPLIES, metadata.unusable(decoded)))
+    state.commit(upsert_rows(UNUSABLE_REPLIES, metadata.unusable(decoded)))
     return decoded
 
 
@@ -140,32 +161,35 @@ def select_caption_conf(state: Warehouse, model: str, prompt: str, run_time: dat
 
 def update_captions(
     state: Warehouse, model: Service, run_time: datetime, calls_per_commit: int = CALLS_PER_COMMIT
-) -> None:
+) -> DataFrame:
     """Caption each uncaptioned content once under the selected configuration, stamp the log and record the run.
 
     Without a configuration it fails before any call or write. A failed call leaves its content in the backlog.
-    Repeating a finished run time does nothing.
+    Returns this call's attempts with their `outcome`; repeating a finished run time makes none.
     """
     conf = selected_caption_conf(state)
+    backlog = captions.uncaptioned(state[METADATA], state[CAPTIONS])
     if state.has_run(CAPTION_JOB, run_time):
         _log.info("the captioning run of %s has already finished", run_time)
-        return
-    backlog = materialize(captions.uncaptioned(state[METADATA], state[CAPTIONS]), "caption-backlog")
+        return captions.decode_captions(empty_table(state.spark, PENDING_CAPTIONS), backlog)
 
-    def ask(contents: DataFrame) -> DataFrame:
-        return captions.generate_captions(captions.with_previews(contents, state[METADATA]), conf, model)
+    backlog = materialize(backlog, "caption-backlog")
+    waiting = _unanswered(backlog, state[PENDING_CAPTIONS], "hash")
+    pictures = captions.with_previews(waiting, state.part_holding(METADATA, waiting.select("abs_filename")))
+    for portion in _portions(pictures, "hash", waiting.count(), calls_per_commit):
+        state.commit(append_rows(PENDING_CAPTIONS, captions.generate_captions(portion, conf, model)))
 
-    answers = _gather_answers(state, schemas.PENDING_CAPTIONS, backlog, "hash", ask, calls_per_commit)
-    decoded = materialize(captions.decode_captions(answers, backlog), "decoded")
+    decoded = materialize(captions.decode_captions(state[PENDING_CAPTIONS], backlog), "decoded")
     stored = metadata.usable(decoded)
     state.commit(
         append_rows(CAPTIONS, captions.new_caption_rows(stored, run_time)),
         _stamp_log(captions.log_stamp_caption, stored, run_time),
-        append_rows(schemas.CAPTION_RUNS, metadata.run_summary(decoded, run_time)),
-        append_rows(schemas.CAPTION_FAILURES, metadata.unusable(decoded).withColumn("run_ts", instant(run_time))),
-        clear_table(schemas.PENDING_CAPTIONS),
+        append_rows(CAPTION_RUNS, metadata.run_summary(decoded, run_time)),
+        append_rows(CAPTION_FAILURES, metadata.unusable(decoded).withColumn("run_ts", instant(run_time))),
+        clear_table(PENDING_CAPTIONS),
         runs={CAPTION_JOB: run_time},
     )
+    return decoded
 
 
 def backfill_caption_stamps(state: Warehouse) -> DataFrame:

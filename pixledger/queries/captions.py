@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixledger.functions.messages import CAPTION_SERVICE, call_error
+from pixledger.functions.times import instant
 from pixledger.operators import captions
 from pixledger.operators.metadata import run_summary, usable
 from pixledger.plans import enrich
@@ -191,13 +192,13 @@ FROM {_ATTEMPTS}
 def update_captions(spark: SparkSession, location: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Dry-run the captioning job on the recorded replies: each backlog content with what is stored afterwards."""
     state = scratch_branch(spark, location)
-    backlog = captions.uncaptioned(state[METADATA], state[CAPTIONS])
-    enrich.update_captions(state, recorded_service(state[SERVICE_REPLIES], CAPTION_SERVICE), run_time)
-    selected = captions.current_selection(state[CONF_SELECTION]).scalar().alias("caption_conf_id")
+    attempts = enrich.update_captions(state, recorded_service(state[SERVICE_REPLIES], CAPTION_SERVICE), run_time)
+    stored = state[CAPTIONS].where(F.col("create_ts") == instant(run_time))
     return (
-        backlog.join(state[CAPTIONS], "hash", "left")
+        attempts.select("hash", "abs_filename", "caption_conf_id")
+        .join(stored, ["hash", "caption_conf_id"], "left")
         .join(state[LOG].select("abs_filename", "caption_add_ts"), "abs_filename", "left")
-        .select("hash", "abs_filename", selected, "caption", "create_ts", "caption_add_ts")
+        .select("hash", "abs_filename", "caption_conf_id", "caption", "create_ts", "caption_add_ts")
     )
 
 

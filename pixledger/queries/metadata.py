@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixledger.functions.messages import METADATA_SERVICE, call_error
+from pixledger.functions.messages import METADATA_SERVICE, OK, call_error
 from pixledger.operators import metadata
 from pixledger.plans import enrich
 from pixledger.queries._shared import (
@@ -20,11 +20,10 @@ from pixledger.queries._shared import (
     scratch_branch,
     scratch_warehouse,
 )
-from pixledger.schemas import CATALOG, LOG, METADATA, METADATA_FAILURES, SERVICE_REPLIES
+from pixledger.schemas import CATALOG, LOG, METADATA, SERVICE_REPLIES
 from pixledger.sources.scratch import materialize
 from pixledger.sources.services import Service, live_service, recorded_service
 from pixledger.sources.transports import offline_metadata_service
-from pixledger.sources.warehouse import clear_table
 
 _UNENRICHED = "(FROM core_tree ANTI JOIN core_metadata USING (abs_filename) WHERE size < 1000000000)"
 
@@ -158,16 +157,13 @@ FROM {_ATTEMPTS}
 def update_metadata(spark: SparkSession, location: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Dry-run the metadata job: each backlog path's outcome, with what the metadata and the log hold afterwards."""
     state = scratch_branch(spark, location)
-    state.commit(clear_table(METADATA_FAILURES))
-    backlog = metadata.metadata_backlog(state[CATALOG], state[METADATA])
-    enrich.update_metadata(state, recorded_service(state[SERVICE_REPLIES], METADATA_SERVICE), run_time)
+    attempts = enrich.update_metadata(state, recorded_service(state[SERVICE_REPLIES], METADATA_SERVICE), run_time)
     path = "abs_filename"
     return (
-        backlog.select(path)
-        .join(state[METADATA_FAILURES].select(path, "outcome"), path, "left")
-        .join(state[METADATA], path, "left")
+        attempts.select(path, "outcome")
+        .replace(OK, "stored", "outcome")
+        .join(state.part_holding(METADATA, attempts.select(path)), path, "left")
         .join(state[LOG].select(path, "metadata_add_ts", F.col("hash").alias("log_hash")), path, "left")
-        .fillna({"outcome": "stored"})
     )
 
 

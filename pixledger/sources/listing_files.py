@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 from pixledger.schemas import LISTINGS
 from pixledger.sources.filesystem import literal
 
-# RFC 4180 text in which paths may hold anything, line breaks and outer spaces included.
+# RFC 4180 quoting, so paths may hold anything, line breaks and outer spaces included. One limit is Spark's: in a
+# file whose records end in CR LF, a CR LF inside a path is read as LF. Records that end in LF lose nothing.
 CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",

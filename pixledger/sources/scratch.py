@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,12 +29,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/pixledger-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, session: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, *, partition_by: Sequence[str] = (), session: SparkSession | None = None
+) -> DataFrame:
     """Compute the rows now, write them to scratch space and read them back, in `session` if one is given.
 
     This cuts the lineage, lets each later use prune its own columns, and tells the planner the true size.
     """
     spark = session or rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(literal(folder))

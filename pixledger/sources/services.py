@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,7 +32,7 @@ def live_service(transport: Transport, tasks: int | None = None, calls_per_task:
     def attempt(request: str) -> tuple[int | None, str]:
         try:
             return transport(request)
-        except (OSError, HTTPException) as failure:
+        except Exception as failure:
             return None, repr(failure)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,18 +19,16 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
+def empty_table(spark: SparkSession, table: Table) -> DataFrame:
+    """The table without rows, in a form that the optimizer removes from joins and unions."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
+    return spark.range(0).select(columns).where(F.lit(False))
+
+
 def read_files(spark: SparkSession, paths: Iterable[str], table: Table) -> DataFrame:
     """Read Parquet files or folders with the table's declared schema. No paths give an empty table."""
     patterns = [literal(path) for path in paths]
-    if not patterns:
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-        return spark.range(0).select(columns).where(F.lit(False))
-    return spark.read.schema(table.schema).parquet(*patterns)
-
-
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table that must exist."""
-    return read_files(spark, [table_path(folder, table)], table)
+    return spark.read.schema(table.schema).parquet(*patterns) if patterns else empty_table(spark, table)
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:

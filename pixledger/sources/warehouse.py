@@ -114,6 +114,10 @@ class Warehouse:
         paths = self._initial_paths(table)
         return filesystem.data_files(self.spark, paths[0]) if paths else {}
 
+    def part_holding(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Read a part of the table that has all rows matching `keys`, so that a join to them can skip the rest."""
+        return read_files(self.spark, sorted(self._find(table, self.files(table), keys)), table)
+
     def has_run(self, job: str, moment: datetime) -> bool:
         """Whether a commit has recorded this run."""
         return to_micros(moment) in self._version.runs.get(job, ())
@@ -150,13 +154,13 @@ class Warehouse:
             return {}
         table = change.table
         stored = {} if change.replaces_all else self.files(table)
-        touched = set() if change.touching is None else self._files_to_rewrite(table, stored, change.touching)
+        touched = set() if change.touching is None else self._find(table, stored, change.touching)
         folder = f"{self.location}/data/{table.name}/{uuid.uuid4().hex}"
         conform(change.edit(read_files(self.spark, sorted(touched), table)), table).write.parquet(folder)
         kept = {path: size for path, size in stored.items() if path not in touched}
         return kept | filesystem.data_files(self.spark, folder)
 
-    def _files_to_rewrite(self, table: Table, files: dict[str, int], keys: DataFrame) -> set[str]:
+    def _find(self, table: Table, files: dict[str, int], keys: DataFrame) -> set[str]:
         """The small files and those that hold a key. The search reads only the key columns and returns file names."""
         large = {path for path, size in files.items() if size >= SMALL_FILE_BYTES}
         if not large:

@@ -29,10 +29,10 @@ class Sink:
         Spark replays the batch during which a job stopped, so applying the changes twice must equal applying them
         once. The batch is stored first, which runs the stream's stateful operators exactly once.
         """
-
-        def commit(batch: DataFrame, _: int) -> None:
-            self.tables.commit(*changes(materialize(batch, "batch", self.tables.spark)))
-
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.progress)
-        return writer.trigger(**trigger).foreachBatch(commit).start()
+        return writer.trigger(**trigger).foreachBatch(lambda batch, _: self._apply(batch, changes)).start()
+
+    def _apply(self, batch: DataFrame, changes: Callable[[DataFrame], Iterable[Change]]) -> None:
+        # The stream's own session has adaptive execution turned off, so the batch is read back in the caller's.
+        self.tables.commit(*changes(materialize(batch, "batch", session=self.tables.spark)))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pixledger import schemas
+from pixledger.operators.listings import tag_zones
 from pixledger.schemas import LISTINGS, ZONES, Table
 
 Library = dict[Table, list[tuple]]
@@ -33,12 +34,18 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[tuple]) -> DataFrame
     return spark.createDataFrame(_arrow(table, rows))
 
 
+def listing_of(spark: SparkSession, **zones: Iterable[tuple]) -> DataFrame:
+    return tag_zones(**{zone: frame(spark, table, zones.get(zone, [])) for zone, table in LISTINGS.items()})
+
+
 def write_folder(folder: Path, library: Mapping[Table, Iterable[tuple]], part: str = "all") -> str:
     """Add one file to each table of a plain table folder."""
     for table, rows in library.items():
         directory = folder / f"{table.name}.parquet"
         directory.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(table, rows), directory / f"{part}.parquet")
+        # A running stream must not see a file before it is complete.
+        pq.write_table(_arrow(table, rows), directory / "_unfinished")
+        (directory / "_unfinished").rename(directory / f"{part}.parquet")
     return str(folder)
 
 

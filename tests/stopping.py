@@ -1,0 +1,24 @@
+"""Stopping a job at its worst moment: with a commit's files written, but before they are published."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
+
+import pytest
+
+from pixledger.sources import filesystem
+
+
+@contextmanager
+def stopped_after(commits: int) -> Iterator[None]:
+    """Let so many commits through, fail the next, and expect the job to end with that failure."""
+    publish, attempts = filesystem.publish_text, count()
+
+    def publish_or_stop(*args) -> None:
+        if next(attempts) >= commits:
+            raise InterruptedError("stopped by the test")
+        publish(*args)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(filesystem, "publish_text", publish_or_stop)
+        yield
