@@ -14,13 +14,14 @@ from pixledger import schemas
 from pixledger.functions.messages import CAPTION_SERVICE, METADATA_SERVICE
 from pixledger.operators.metadata import refused_paths
 from pixledger.operators.reports import CAPTION_TERM
-from pixledger.plans import enrich, ingest, marts, refresh, sync, views
+from pixledger.plans import enrich, ingest, layout, marts, refresh, sync, views
 from pixledger.queries import all_queries
 from pixledger.session import build_session
 from pixledger.sources import services
 from pixledger.sources.database import Database
 from pixledger.sources.listing_files import FORMATS
 from pixledger.sources.media_files import hashing_service
+from pixledger.sources.scratch import releasing_scratch
 from pixledger.sources.tables import stream_table
 from pixledger.sources.warehouse import Warehouse
 from pixledger.streaming import monitors, snapshots
@@ -105,7 +106,9 @@ def _catch_up(args: Namespace) -> None:
     state = _open(args.state, create=True)
     both = _metadata_service(args, state), _caption_model(args, state)
     listing = snapshots.stream_listings(state.spark, args.source, args.files_per_batch)
-    applied = snapshots.incremental_refresh(listing, state, args.progress, *both, args.complete_through, args.alarm_share)
+    applied = snapshots.incremental_refresh(
+        listing, state, args.progress, *both, args.complete_through, args.alarm_share
+    )
     print(f"applied {len(applied)} snapshots", *applied, sep="\n")
 
 
@@ -149,7 +152,17 @@ def _import(args: Namespace) -> None:
 
 def _compact(args: Namespace) -> None:
     """Rewrite a table in key order, merging its small files."""
-    ingest.compact_table(_open(args.state), _TABLES[args.table])
+    layout.compact_table(_open(args.state), _TABLES[args.table])
+
+
+def _bucket(args: Namespace) -> None:
+    """Copy the catalog, metadata and live log to catalog tables that join by path without a shuffle."""
+    layout.publish_bucketed(_open(args.state), args.prefix, args.buckets)
+
+
+def _superseded(args: Namespace) -> None:
+    """List the data files that the newest version does not use."""
+    print(*_open(args.state).superseded_files(), sep="\n")
 
 
 def _sql(args: Namespace) -> None:
@@ -234,6 +247,10 @@ def _parser() -> ArgumentParser:
     importing.add_argument("name", help="the table's name in the database")
     importing.add_argument("--where", action="append", default=[], help="one of several disjoint parts to read at once")
     command(_compact, state).add_argument("table", choices=_TABLES, metavar="table")
+    bucket = command(_bucket, state)
+    bucket.add_argument("prefix", help="put before each name in Spark's catalog, such as 'photos.'")
+    bucket.add_argument("buckets", type=int)
+    command(_superseded, state)
     sql = command(_sql, state, output)
     sql.add_argument("text")
     sql.add_argument("--bind", help="value of a :NAME marker", **pairs)
@@ -242,6 +259,7 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+@releasing_scratch()
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

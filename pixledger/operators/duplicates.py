@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pixledger.functions import paths
 from pixledger.operators.contents import catalog_contents, in_zone
-from pixledger.operators.skew import spread_join
+from pixledger.operators.skew import slices_needed, spread_join
 from pixledger.schemas import ARCHIVE, COLLECTION, TRASH, ZONES
 
 RAW_EXTENSIONS = ("nef", "rw2")
@@ -34,7 +34,8 @@ def duplicate_cleanup_plan(catalog: DataFrame, metadata: DataFrame) -> DataFrame
     oldest = F.min(F.struct("last_modified_ts", "abs_filename"))["abs_filename"]
     keepers = files.groupBy("hash").agg(oldest.alias("keeper"), F.count("*").alias("copies")).where(F.col("copies") > 1)
     delete = F.col("abs_filename") != F.col("keeper")
-    return spread_join(files, keepers, ["hash"], spread_by=["abs_filename"], load=metadata).select(
+    slices = slices_needed(metadata, ["hash"])
+    return spread_join(files, keepers, ["hash"], spread_by=["abs_filename"], slices=slices).select(
         "abs_filename",
         "hash",
         "keeper",

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from pixledger.functions import paths
 from pixledger.operators.graph import connected_components
-from pixledger.operators.skew import spread_join
+from pixledger.operators.skew import slices_needed, spread_join
 from pixledger.sources.scratch import materialize
 
 MIN_SHARED, MIN_SIMILARITY = 3, 0.5
 
 _STRIPES = 1024
+# One folder can propose many pairs, so that join is cut finer than a lookup would be.
+_PROPOSERS_PER_SLICE = 500
 
 
 def _placements(metadata: DataFrame) -> DataFrame:
@@ -128,12 +130,11 @@ def _ranked_members(metadata: DataFrame) -> DataFrame:
     Equally frequent hashes are dealt to stripes. That orders them well enough to keep prefixes short, while even the
     largest folder has a limited number of distinct rarities.
     """
-    placements = _placements(metadata)
-    members = placements.distinct()
+    members = _placements(metadata).distinct()
     rarity = F.col("count") * _STRIPES + F.pmod(F.xxhash64("hash"), F.lit(_STRIPES))
     repeated = members.groupBy("hash").count().where(F.col("count") > 1).select("hash", rarity.alias("rarity"))
-    ranked = spread_join(members, repeated, ["hash"], "left", spread_by=["directory"], load=placements)
-    return ranked.fillna({"rarity": 0})
+    slices = slices_needed(metadata, ["hash"])
+    return spread_join(members, repeated, ["hash"], "left", spread_by=["directory"], slices=slices).fillna(0)
 
 
 def _prefix_bounds(members: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
@@ -171,8 +172,9 @@ def _candidate_pairs(shareable: DataFrame, folders: DataFrame, min_similarity: f
         in_prefix = sized.where(F.col("rarity") <= F.col(f"{role}_bound"))
         return in_prefix.select("hash", F.col("directory").alias(role), F.col("size").alias(f"{role}_size"))
 
+    slices = slices_needed(shareable, ["hash"], _PROPOSERS_PER_SLICE)
     return (
-        spread_join(prefixes("larger"), prefixes("smaller"), ["hash"], spread_by=["larger"], load=shareable)
+        spread_join(prefixes("larger"), prefixes("smaller"), ["hash"], spread_by=["larger"], slices=slices)
         .where(F.struct("smaller_size", "smaller") < F.struct("larger_size", "larger"))
         .where(F.col("smaller_size") / F.col("larger_size") >= min_similarity)
         .drop("hash")

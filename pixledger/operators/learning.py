@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,8 @@ ALBUMS = 20
 HELD_OUT = ("0", "1", "2", "3")
 
 _SETTINGS = {"exposure": "EXIF ExposureTime", "iso": "EXIF ISOSpeedRatings", "model": "Image Model"}
-_FEATURE_SLOTS = 2**16
-_ALBUM_VOCABULARY = 2**13
+# Tokens are hashed into vectors of fixed length, so no model grows with the vocabulary.
+_FEATURE_SLOTS, _ALBUM_SLOTS = 2**16, 2**12
 _SEED = 7
 
 
@@ -105,14 +105,15 @@ def caption_albums(captions: DataFrame, albums: int = ALBUMS) -> DataFrame:
     """
     described = materialize(caption_tokens(latest_caption(captions)).select("hash", "tokens"), "word-sets")
     n_words = F.size("tokens")
-    word_sets = materialize(described.where(n_words > 0).groupBy("tokens").count(), "distinct-word-sets")
-    if word_sets.isEmpty():
+    worded = described.where(n_words > 0)
+    if worded.isEmpty():
         return described.select("hash", n_words.alias("n_words"), F.lit(None).cast("int").alias("album"))
 
-    counter = CountVectorizer(inputCol="tokens", outputCol="present", vocabSize=_ALBUM_VOCABULARY, binary=True)
-    vectors = PipelineModel([counter.fit(word_sets), Normalizer(inputCol="present", outputCol="features")])
+    hashing = HashingTF(inputCol="tokens", outputCol="present", numFeatures=_ALBUM_SLOTS)
+    vectors = PipelineModel([hashing, Normalizer(inputCol="present", outputCol="features")])
     # The default solver fails when there are fewer word sets than albums.
-    clusters = KMeans(k=albums, weightCol="count", seed=_SEED, solver="row").fit(vectors.transform(word_sets))
+    k_means = KMeans(k=albums, weightCol="count", seed=_SEED, solver="row")
+    clusters = k_means.fit(vectors.transform(worded.groupBy("tokens").count()))
     return clusters.transform(vectors.transform(described)).select(
         "hash", n_words.alias("n_words"), F.when(n_words > 0, F.col("prediction")).alias("album")
     )

@@ -67,16 +67,6 @@ def decode_recorded_replies(replies: DataFrame) -> DataFrame:
     return decode_metadata(metadata_replies(replies).distinct())
 
 
-def usable(decoded: DataFrame) -> DataFrame:
-    """The decoded answers of either service that can be stored."""
-    return decoded.where(F.col("outcome") == messages.OK)
-
-
-def unusable(decoded: DataFrame) -> DataFrame:
-    """The decoded answers of either service that must be set aside."""
-    return decoded.where(F.col("outcome") != messages.OK)
-
-
 def last_reply_per_path(replies: DataFrame) -> DataFrame:
     """Of the decoded replies about each path, the last by time and then by id."""
     return greatest_row(replies, ["abs_filename"], ["replied_at", "reply_id", "hash", "exif", "preview"])
@@ -111,14 +101,3 @@ def log_stamp_metadata(log: DataFrame, updates: DataFrame, run_time: datetime) -
         .withColumns({"metadata_add_ts": stamp, "hash": F.coalesce(fresh_hash, "hash")})
         .select(log.columns)
     )
-
-
-def run_summary(decoded: DataFrame, run_time: datetime) -> DataFrame:
-    """One row for a run of either service: its attempts, and how many were stored and how many failed."""
-    stored = F.col("outcome") == messages.OK
-    return decoded.agg(
-        instant(run_time).alias("run_ts"),
-        F.count("*").alias("attempts"),
-        F.count_if(stored).alias("stored"),
-        F.count_if(~stored).alias("failed"),
-    )

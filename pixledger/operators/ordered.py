@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixledger.functions.times import micros_between, period_start, span_micros
-from pixledger.operators.skew import SLICE, join_usually_small, split_hot_keys
+from pixledger.operators.skew import SLICE, join_usually_small, slices_needed, split_hot_keys
 
 _VALUE_BITS_PER_BIN = 24
 
@@ -36,7 +36,7 @@ def next_event(
         .withColumn("_period", F.explode(periods_served))
     )
     askers = rows.withColumns({"_at": F.col(time), "_period": period_start(time, period)})
-    askers, offers = split_hot_keys(askers, offers, [key, "_period"], spread_by=rows.columns)
+    askers, offers = split_hot_keys(askers, offers, slices_needed(askers, [key, "_period"]), spread_by=rows.columns)
 
     is_asker = F.col("_event").isNull()
     backwards = Window.partitionBy(key, "_period", SLICE).orderBy(F.desc("_at"), is_asker)
@@ -50,15 +50,16 @@ def next_event(
     )
 
 
-def number_in_time(rows: DataFrame, key: str, time: str) -> DataFrame:
+def number_in_time(rows: DataFrame, key: str, time: str, is_frequent: Column) -> DataFrame:
     """Add `position`, counted from 1 within the key, and `next_time`. Times must be distinct within a key.
 
-    Rows are numbered within their hour. Only one summary row per hour passes through the window over the whole key.
+    The rows of a frequent key are numbered hour by hour, and one summary row per hour links the hours.
     """
-    timed = rows.withColumn("_hour", period_start(time, timedelta(hours=1)))
+    timed = rows.withColumn("_hour", F.when(is_frequent, period_start(time, timedelta(hours=1))))
     across = Window.partitionBy(key).orderBy("_hour")
     hours = (
-        timed.groupBy(key, "_hour")
+        timed.dropna(subset=["_hour"])
+        .groupBy(key, "_hour")
         .agg(F.count("*").alias("_rows"), F.min(time).alias("_first"))
         .select(
             key,
@@ -68,9 +69,9 @@ def number_in_time(rows: DataFrame, key: str, time: str) -> DataFrame:
         )
     )
     within = Window.partitionBy(key, "_hour").orderBy(time)
-    return timed.join(hours, [key, "_hour"]).select(
+    return timed.join(hours, [key, "_hour"], "left").select(
         *rows.columns,
-        (F.col("_before") + F.row_number().over(within)).alias("position"),
+        (F.coalesce("_before", F.lit(0)) + F.row_number().over(within)).alias("position"),
         F.coalesce(F.lead(time).over(within), "_after").alias("next_time"),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pixledger.functions.messages import is_refusal
 from pixledger.functions.times import period_start
-from pixledger.operators.skew import greatest_row, spread_join
+from pixledger.operators.skew import greatest_row, slices_needed, spread_join
 from pixledger.schemas import CAPTION_CONF, CAPTIONS, CATALOG, CONF_SELECTION, LOG, METADATA, STATE_TABLES, Table
 
 MIN_STREAK = 3
@@ -89,8 +89,8 @@ def persistent_failures(replies: DataFrame, min_streak: int = MIN_STREAK) -> Dat
     failed = F.col("status").isNull() | is_refusal(F.col("status"))
     order = F.struct("replied_at", "reply_id")
     last_success = calls.where(~failed).groupBy(*keys).agg(F.max(order).alias("last_success"))
-    failures = calls.where(failed)
-    streaks = spread_join(failures.distinct(), last_success, keys, "left", spread_by=["reply_id"], load=failures).where(
+    failures, slices = calls.where(failed).distinct(), slices_needed(calls.where(failed), keys)
+    streaks = spread_join(failures, last_success, keys, "left", spread_by=["reply_id"], slices=slices).where(
         F.col("last_success").isNull() | (order > F.col("last_success"))
     )
     totals = (F.count("*").alias("failures"), F.min("replied_at").alias("first_failed_at"))

@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixledger.functions.structs import let
+
 SLICE = "_slice"
 BUCKETS = 2**16
 MIN_SLICE_ROWS = 25_000
-MAX_SLICES = BUCKETS // 4
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -27,48 +28,43 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *
     return best.select(*keys, "_best.*", *best.columns[len(keys) + 1 :])
 
 
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
+def slices_needed(load: DataFrame, keys: Sequence[str], slice_rows: int | None = None) -> Column:
+    """Into how many slices a row's key must be split, going by its frequency in `load`: 1 for nearly all keys.
 
+    Keys are counted in `BUCKETS` hash buckets, so the shuffle is tiny and tasks receive at most that many integers,
+    however large the input. A slice has about `slice_rows`, by default `MIN_SLICE_ROWS`, but no fewer than four
+    average buckets, so only really frequent keys are split. The result can be used on any table whose keys have the
+    same names and types.
+    """
+    smallest = slice_rows or MIN_SLICE_ROWS
+    bucket = F.pmod(F.hash(*keys), F.lit(BUCKETS))
+    counts = F.map_from_entries(F.collect_list(F.when(F.col("count") > smallest, F.struct("bucket", "count"))))
+    size = F.col("size")
 
-def _crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The key buckets that need more than one slice. There are at most `BUCKETS`, however large the input.
+    def by_position(crowded: Column) -> Column:
+        positions = F.sequence(F.lit(0), F.array_max(F.map_keys(crowded)))
+        return F.transform(positions, lambda position: F.ceil(crowded[position] / size).cast("int"))
 
-    Counting buckets instead of keys keeps the shuffle tiny. A slice is at least four times an average bucket, so
-    only buckets with a really frequent key are split.
-    """
-    load = F.col("count")
-    crowded = F.when(load > MIN_SLICE_ROWS, F.struct("_bucket", load))
-    slice_rows = F.greatest(F.lit(MIN_SLICE_ROWS), F.col("total") / MAX_SLICES)
-    return (
-        rows.groupBy(_bucket(keys).alias("_bucket"))
+    slices = (
+        load.groupBy(bucket.alias("bucket"))
         .count()
-        .agg(F.collect_list(crowded).alias("crowded"), F.sum(load).alias("total"))
-        .select(F.inline("crowded"), "total")
-        .select("_bucket", F.ceil(load / slice_rows).alias("_slices"))
-        .where(F.col("_slices") > 1)
+        .agg(counts.alias("counts"), F.greatest(F.lit(smallest), F.sum("count") * 4 / BUCKETS).alias("size"))
+        .select(let(F.map_filter("counts", lambda _, count: count > size), by_position))
     )
+    return F.coalesce(F.get(slices.scalar(), bucket), F.lit(1))
 
 
 def split_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], load: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, slices: Column, spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Add a `SLICE` column to both sides, so that each (key, slice) holds a modest number of `rows`.
+    """Add a `SLICE` column to both sides, given each key's number of `slices`.
 
-    Rows of a frequent key are dealt to slices by a hash of `spread_by`, which a retried task repeats exactly, and
-    the key's lookup rows are copied to each slice. Other keys have the single slice 0. Frequencies are measured on
-    `load`, by default the rows themselves; a cheaper table with the same frequent keys does as well. The keys must
-    have the same types on all sides.
+    Rows of a frequent key are dealt to its slices by a hash of `spread_by`, which a retried task repeats exactly,
+    and the key's lookup rows are copied to each slice. Other keys have the single slice 0.
     """
-    crowded = F.broadcast(_crowded_buckets(rows if load is None else load, keys))
-    slices = F.coalesce("_slices", F.lit(1))
-
-    def sliced(side: DataFrame, number: Column) -> DataFrame:
-        return side.join(crowded, _bucket(keys) == F.col("_bucket"), "left").select(*side.columns, number.alias(SLICE))
-
     return (
-        sliced(rows, F.pmod(F.xxhash64(*spread_by), slices)),
-        sliced(lookup, F.explode(F.sequence(F.lit(0), slices - 1))),
+        rows.withColumn(SLICE, F.pmod(F.xxhash64(*spread_by), slices).cast("int")),
+        lookup.withColumn(SLICE, F.explode(F.sequence(F.lit(0), slices - 1))),
     )
 
 
@@ -79,12 +75,15 @@ def spread_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    load: DataFrame | None = None,
+    slices: Column | None = None,
 ) -> DataFrame:
-    """The same result as `rows.join(lookup, keys, how)`, with the frequent keys of `rows` split over many tasks."""
+    """The same result as `rows.join(lookup, keys, how)`, with the frequent keys of `rows` salted over many tasks.
+
+    If the rows are costly to compute twice, pass the `slices_needed` of a cheaper table with the same frequent keys.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows once per slice")
-    rows, lookup = split_hot_keys(rows, lookup, keys, spread_by, load)
+    rows, lookup = split_hot_keys(rows, lookup, slices_needed(rows, keys) if slices is None else slices, spread_by)
     return rows.join(lookup, [*keys, SLICE], how).drop(SLICE)
 
 

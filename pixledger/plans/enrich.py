@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pixledger.functions.times import instant
 from pixledger.operators import captions, metadata
+from pixledger.operators.answers import run_failures, run_summary, unusable, usable
 from pixledger.operators.captions import CaptionConf
 from pixledger.schemas import (
     CAPTION_CONF,
@@ -102,12 +103,12 @@ def update_metadata(
 
     answers = state[PENDING_METADATA].join(backlog, F.col("subject") == F.col("abs_filename"), "left_semi")
     decoded = materialize(metadata.decode_metadata(answers), "decoded")
-    stored = metadata.usable(decoded)
+    stored = usable(decoded)
     state.commit(
         _merge_metadata(stored),
         _stamp_log(metadata.log_stamp_metadata, stored, run_time),
-        append_rows(METADATA_RUNS, metadata.run_summary(decoded, run_time)),
-        append_rows(METADATA_FAILURES, metadata.unusable(decoded).withColumn("run_ts", instant(run_time))),
+        append_rows(METADATA_RUNS, run_summary(decoded, run_time)),
+        append_rows(METADATA_FAILURES, run_failures(decoded, run_time)),
         clear_table(PENDING_METADATA),
         runs={METADATA_JOB: run_time},
     )
@@ -120,7 +121,7 @@ def merge_recorded_replies(state: Warehouse, replies: DataFrame, run_time: datet
     Only rows that differ are replaced, but every applied reply stamps the log. Returns the applied updates with
     their `action`.
     """
-    last = metadata.last_reply_per_path(metadata.usable(metadata.decode_recorded_replies(replies)))
+    last = metadata.last_reply_per_path(usable(metadata.decode_recorded_replies(replies)))
     updates = materialize(last.join(state[CATALOG], "abs_filename", "left_semi"), "updates")
     concerned = state.part_holding(METADATA, updates.select("abs_filename"))
     compared = materialize(metadata.compare_updates(concerned, updates), "compared-updates")
@@ -134,7 +135,7 @@ def merge_recorded_replies(state: Warehouse, replies: DataFrame, run_time: datet
 def screen_recorded_replies(state: Warehouse, replies: DataFrame) -> DataFrame:
     """Decode the metadata service's recorded replies and return them; quarantine the unusable with their bodies."""
     decoded = materialize(metadata.decode_recorded_replies(replies), "decoded")
-    state.commit(upsert_rows(UNUSABLE_REPLIES, metadata.unusable(decoded)))
+    state.commit(upsert_rows(UNUSABLE_REPLIES, unusable(decoded)))
     return decoded
 
 
@@ -180,12 +181,12 @@ def update_captions(
         state.commit(append_rows(PENDING_CAPTIONS, captions.generate_captions(portion, conf, model)))
 
     decoded = materialize(captions.decode_captions(state[PENDING_CAPTIONS], backlog), "decoded")
-    stored = metadata.usable(decoded)
+    stored = usable(decoded)
     state.commit(
         append_rows(CAPTIONS, captions.new_caption_rows(stored, run_time)),
         _stamp_log(captions.log_stamp_caption, stored, run_time),
-        append_rows(CAPTION_RUNS, metadata.run_summary(decoded, run_time)),
-        append_rows(CAPTION_FAILURES, metadata.unusable(decoded).withColumn("run_ts", instant(run_time))),
+        append_rows(CAPTION_RUNS, run_summary(decoded, run_time)),
+        append_rows(CAPTION_FAILURES, run_failures(decoded, run_time)),
         clear_table(PENDING_CAPTIONS),
         runs={CAPTION_JOB: run_time},
     )

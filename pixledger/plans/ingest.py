@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,11 @@ from pixledger.operators.listings import tag_zones
 from pixledger.schemas import LISTINGS, MALFORMED_LISTING_ROWS, Table
 from pixledger.sources.database import Database
 from pixledger.sources.listing_files import read_listing
-from pixledger.sources.scratch import materialize
+from pixledger.sources.scratch import materialize, releasing_scratch
 from pixledger.sources.warehouse import Warehouse, replace_table, upsert_rows
 
 
+@releasing_scratch()
 def load_listing(target: Warehouse, folder: str, file_format: str, zone: str) -> None:
     """Make the records in a crawler's folder the zone's listing table, and quarantine the malformed ones.
 
@@ -44,9 +45,3 @@ def export_tables(state: Warehouse, database: Database, names: Mapping[Table, st
 def import_table(state: Warehouse, database: Database, table: Table, name: str, parts: Sequence[str] = ()) -> None:
     """Replace a table of the warehouse with a database table, read in one task per SQL condition in `parts`."""
     state.commit(replace_table(table, database.read(state.spark, table, name, parts)))
-
-
-def compact_table(state: Warehouse, table: Table) -> None:
-    """Rewrite a table in key order. A folder's rows then share few files, so later syncs rewrite few of them."""
-    order = table.key or table.columns[:1]
-    state.commit(replace_table(table, state[table].orderBy(*order)))

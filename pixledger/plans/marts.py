@@ -1,4 +1,4 @@
-"""The jobs that store results for readers: marts with their histories, the keyword index and trained models."""
+"""The job that refreshes the marts and keeps their histories."""
 
 from __future__ import annotations
 
@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 
 from pixledger import schemas
 from pixledger.functions.times import instant
-from pixledger.operators import learning, marts
+from pixledger.operators import marts
 from pixledger.operators.contents import catalog_contents
-from pixledger.operators.search import word_index
 from pixledger.schemas import CAPTION_CONF, CAPTIONS, CATALOG, DUPLICATES, MART_TABLES, METADATA, Table
-from pixledger.sources.scratch import materialize
+from pixledger.sources.scratch import materialize, releasing_scratch
 from pixledger.sources.warehouse import Change, Warehouse, append_rows, replace_table
 
 _FROM_CONTENTS = {schemas.PREVIEW_HISTORY, schemas.CAPTION_HISTORY, DUPLICATES}
@@ -29,6 +28,7 @@ def due_marts(target: Warehouse, run_time: datetime, tables: Sequence[Table] = M
     return [table for table in tables if not target.has_run(table.name, run_time)]
 
 
+@releasing_scratch()
 def refresh_marts(
     state: Warehouse, target: Warehouse, run_time: datetime, tables: Sequence[Table] = MART_TABLES
 ) -> None:
@@ -58,17 +58,3 @@ def refresh_marts(
         return replace_table(table, rows) if table == DUPLICATES else append_history(table, rows, run_time)
 
     target.commit(*map(change, due), runs={table.name: run_time for table in due})
-
-
-def refresh_word_index(state: Warehouse, target: Warehouse) -> None:
-    """Replace the keyword index. Each file is sorted by word, so a lookup skips most of it."""
-    index = word_index(state[CAPTIONS], state[METADATA])
-    target.commit(replace_table(schemas.WORD_INDEX, index.sortWithinPartitions("word")))
-
-
-def train_and_score(examples: DataFrame, model_path: str) -> DataFrame:
-    """Train a classifier, save it at an unused path for `PipelineModel.load`, and score all examples with it."""
-    examples = materialize(examples, "examples")
-    model = learning.train_classifier(examples)
-    model.save(model_path)
-    return learning.score_examples(model, examples)

@@ -11,12 +11,14 @@ from pixledger.plans.enrich import update_captions, update_metadata
 from pixledger.plans.marts import refresh_marts
 from pixledger.plans.sync import sync_catalog
 from pixledger.schemas import CONF_SELECTION
+from pixledger.sources.scratch import releasing_scratch
 from pixledger.sources.services import Service
 from pixledger.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
 
+@releasing_scratch()
 def full_refresh(
     state: Warehouse,
     listing: DataFrame,

@@ -12,7 +12,7 @@ from pixledger.functions.times import from_micros, instant
 from pixledger.operators import sync
 from pixledger.operators.listings import media_filter
 from pixledger.schemas import CATALOG, DELETED_LOG, LOG, METADATA, SYNC_JOURNAL, SYNC_QUARANTINE
-from pixledger.sources.scratch import materialize
+from pixledger.sources.scratch import materialize, releasing_scratch
 from pixledger.sources.warehouse import Change, Warehouse, append_rows, rewrite_rows, upsert_rows
 
 # Syncs are recorded under the time of the snapshot that they applied.
@@ -25,6 +25,7 @@ class MassDeletionError(RuntimeError):
     """A sync would remove so much of a library root that its disk was more likely offline."""
 
 
+@releasing_scratch()
 def sync_catalog(state: Warehouse, listing: DataFrame, run_time: datetime, alarm_share: float | None = None) -> None:
     """Apply the listing's newest snapshot to the state, in one commit.
 

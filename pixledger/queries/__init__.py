@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_HELPER_MODULES = ("inputs", "subqueries")
+
 
 def all_queries() -> dict[str, Query]:
     """Every query of this package by name."""
-    names = (found.name for found in pkgutil.iter_modules(__path__) if not found.name.startswith("_"))
+    names = (found.name for found in pkgutil.iter_modules(__path__) if found.name not in _HELPER_MODULES)
     modules = (importlib.import_module(f"{__name__}.{name}") for name in names)
     return {
         name: function

@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pixledger.operators import cameras
-from pixledger.queries._shared import COLLECTION_FILES, RUN_TIME, RUN_TIME_SQL, json_object, read, tag
+from pixledger.queries.inputs import RUN_TIME, read
+from pixledger.queries.subqueries import COLLECTION_FILES, RUN_TIME_SQL, json_object, tag
 from pixledger.schemas import CATALOG, METADATA
 
 _SHOTS = f"""(

@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 from pixledger.functions.messages import CAPTION_SERVICE, call_error
 from pixledger.functions.times import instant
 from pixledger.operators import captions
-from pixledger.operators.metadata import run_summary, usable
+from pixledger.operators.answers import run_summary, usable
 from pixledger.plans import enrich
-from pixledger.queries._shared import (
+from pixledger.queries.inputs import RUN_TIME, read, scratch_branch
+from pixledger.queries.subqueries import (
     LAST_CAPTION_REPLIES,
-    RUN_TIME,
     RUN_TIME_SQL,
     SELECTED_CONF_ID,
     latest_captions,
-    read,
-    scratch_branch,
     uncaptioned_hashes,
 )
 from pixledger.schemas import CAPTION_CONF, CAPTIONS, CONF_SELECTION, LOG, METADATA, SERVICE_REPLIES
@@ -111,12 +109,12 @@ def backfill_caption_stamps(spark: SparkSession, location: str) -> DataFrame:
 BACKFILL_CAPTION_STAMPS_SQL = """
 WITH firsts AS (
     SELECT abs_filename, min(create_ts) AS first_ts FROM core_metadata JOIN core_caption USING (hash) GROUP BY ALL
-), judged AS (
+), flagged AS (
     SELECT *, caption_add_ts IS NULL AND first_ts IS NOT NULL AS backfilled
     FROM core_log LEFT JOIN firsts USING (abs_filename)
 )
 SELECT abs_filename, if(backfilled, greatest(tree_add_ts, first_ts), caption_add_ts) AS caption_add_ts, backfilled
-FROM judged
+FROM flagged
 """
 
 

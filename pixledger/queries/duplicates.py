@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pixledger.operators import duplicates, folders
-from pixledger.queries._shared import COLLECTION_FILES, PARENT_DIRECTORY, contents, read
+from pixledger.queries.inputs import contents, read
+from pixledger.queries.subqueries import COLLECTION_FILES, PARENT_DIRECTORY
 from pixledger.schemas import CATALOG, METADATA
 
 _MEMBERS = f"SELECT DISTINCT {PARENT_DIRECTORY} AS directory, hash FROM core_metadata"
@@ -17,7 +18,8 @@ def duplicate_cleanup_plan(spark: SparkSession, location: str) -> DataFrame:
 
 
 DUPLICATE_CLEANUP_PLAN_SQL = f"""
-SELECT abs_filename, hash, keeper, abs_filename != keeper AS "delete", if(abs_filename != keeper, size, 0) AS freed_bytes
+SELECT abs_filename, hash, keeper, abs_filename != keeper AS "delete",
+       if(abs_filename != keeper, size, 0) AS freed_bytes
 FROM (
     SELECT *, first(abs_filename) OVER (PARTITION BY hash ORDER BY last_modified_ts, abs_filename) AS keeper
     FROM {COLLECTION_FILES} JOIN core_metadata USING (abs_filename) QUALIFY count(*) OVER (PARTITION BY hash) > 1

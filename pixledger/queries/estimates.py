@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pixledger.operators import estimates
-from pixledger.queries._shared import contents, read, stays
+from pixledger.queries.inputs import contents, read, stays
 from pixledger.schemas import CATALOG, METADATA
 
 

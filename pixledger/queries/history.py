@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pixledger.operators import history
-from pixledger.queries._shared import RUN_TIME, STAYS, latest_captions, read, stays
+from pixledger.queries.inputs import RUN_TIME, read, stays
+from pixledger.queries.subqueries import STAYS, latest_captions
 from pixledger.schemas import CAPTIONS, DELETED_LOG, METADATA
 
 _NEW_YEAR = RUN_TIME.replace(month=1)

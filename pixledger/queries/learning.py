@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pixledger.operators import learning
-from pixledger.plans.marts import train_and_score
-from pixledger.queries._shared import contents, read
+from pixledger.plans.discovery import train_and_score
+from pixledger.queries.inputs import contents, read
 from pixledger.schemas import CAPTIONS, CATALOG, METADATA
 from pixledger.sources.scratch import scratch_folder
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pixledger.operators import listings
-from pixledger.queries._shared import HAS_MEDIA_EXTENSION, IS_NEWEST, LISTED_ROWS, MEDIA_ROWS, listing, read
+from pixledger.queries.inputs import listing, read
+from pixledger.queries.subqueries import HAS_MEDIA_EXTENSION, IS_NEWEST, LISTED_ROWS, MEDIA_ROWS
 from pixledger.schemas import CATALOG
 
 

@@ -12,16 +12,8 @@ from pixledger import schemas
 from pixledger.functions.times import instant
 from pixledger.operators import marts
 from pixledger.plans import marts as jobs
-from pixledger.queries._shared import (
-    COLLECTION_FILES,
-    FILE_TYPE,
-    RUN_TIME,
-    RUN_TIME_SQL,
-    contents,
-    read,
-    scratch_branch,
-    scratch_warehouse,
-)
+from pixledger.queries.inputs import RUN_TIME, contents, read, scratch_branch, scratch_warehouse
+from pixledger.queries.subqueries import COLLECTION_FILES, FILE_TYPE, RUN_TIME_SQL
 from pixledger.schemas import CAPTION_CONF, CAPTIONS, CATALOG, DUPLICATES, EXTENSION_HISTORY, METADATA
 from pixledger.sources.warehouse import Warehouse
 

@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 
 from pixledger.functions.messages import METADATA_SERVICE, OK, call_error
 from pixledger.operators import metadata
+from pixledger.operators.answers import run_summary, usable
 from pixledger.plans import enrich
-from pixledger.queries._shared import (
+from pixledger.queries.inputs import RUN_TIME, read, scratch_branch, scratch_warehouse
+from pixledger.queries.subqueries import (
     DECODED_METADATA_REPLIES,
     LAST_METADATA_REPLIES,
     LAST_USABLE_METADATA_REPLIES,
-    RUN_TIME,
     RUN_TIME_SQL,
-    read,
-    scratch_branch,
-    scratch_warehouse,
 )
 from pixledger.schemas import CATALOG, LOG, METADATA, SERVICE_REPLIES
 from pixledger.sources.scratch import materialize
@@ -72,8 +70,8 @@ FROM (
 def decode_metadata(spark: SparkSession, location: str) -> DataFrame:
     """Every recorded metadata reply as a typed row with its outcome. Unusable ones are also quarantined."""
     decoded = enrich.screen_recorded_replies(scratch_warehouse(spark), *read(spark, location, SERVICE_REPLIES))
-    exif_keys = F.array_size(F.array_distinct(F.json_object_keys("exif")))
-    return decoded.select("reply_id", "abs_filename", "outcome", "hash", "exif", exif_keys.alias("exif_keys"), "preview")
+    exif_keys = F.array_size(F.array_distinct(F.json_object_keys("exif"))).alias("exif_keys")
+    return decoded.select("reply_id", "abs_filename", "outcome", "hash", "exif", exif_keys, "preview")
 
 
 DECODE_METADATA_SQL = f"""
@@ -132,7 +130,7 @@ _ATTEMPTS = f"""(
 
 def log_stamp_metadata(spark: SparkSession, location: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The whole live log as a metadata run would leave it."""
-    stored = metadata.usable(_attempts(spark, location))
+    stored = usable(_attempts(spark, location))
     return metadata.log_stamp_metadata(*read(spark, location, LOG), stored, run_time)
 
 
@@ -145,7 +143,7 @@ FROM core_log LEFT JOIN {_ATTEMPTS} AS attempt USING (abs_filename)
 
 def metadata_run_summary(spark: SparkSession, location: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """How many files a metadata run would attempt, store and fail on."""
-    return metadata.run_summary(_attempts(spark, location), run_time)
+    return run_summary(_attempts(spark, location), run_time)
 
 
 METADATA_RUN_SUMMARY_SQL = f"""

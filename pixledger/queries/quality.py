@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pixledger.operators import quality
-from pixledger.queries._shared import read
+from pixledger.queries.inputs import read
 from pixledger.schemas import CATALOG, LOG, METADATA, SERVICE_REPLIES, STATE_TABLES
 
 

@@ -13,13 +13,12 @@ from pixledger.operators.skew import spread_join
 from pixledger.operators.sync import REMOVED
 from pixledger.plans import refresh
 from pixledger.plans.ingest import read_listings
-from pixledger.queries._shared import (
+from pixledger.queries.inputs import RUN_TIME, scratch_branch
+from pixledger.queries.subqueries import (
     LAST_CAPTION_REPLIES,
     LAST_METADATA_REPLIES,
-    RUN_TIME,
     RUN_TIME_SQL,
     latest_captions,
-    scratch_branch,
     uncaptioned_hashes,
 )
 from pixledger.queries.sync import METADATA_CASCADE_SQL, SYNCED_CATALOG, SYNCED_LOG

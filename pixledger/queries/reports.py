@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from pixledger.operators import reports
 from pixledger.plans.views import publish_views
-from pixledger.queries._shared import (
+from pixledger.queries.cameras import CAMERA_STATS_SQL, COLLECTION_CAMERA_STATS_SQL
+from pixledger.queries.inputs import read
+from pixledger.queries.subqueries import (
     COLLECTION_FILES,
     FILE_NAME,
     FILE_TYPE,
     PARENT_DIRECTORY,
     latest_captions,
-    read,
     tag,
     uncaptioned_hashes,
 )
-from pixledger.queries.cameras import CAMERA_STATS_SQL, COLLECTION_CAMERA_STATS_SQL
 from pixledger.schemas import CAPTIONS, CATALOG, EXTENSION_HISTORY, METADATA
 from pixledger.sources.warehouse import Warehouse
 

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pixledger.operators import search
-from pixledger.plans.marts import refresh_word_index
-from pixledger.queries._shared import COLLECTION_FILES, contents, latest_captions, read, scratch_warehouse
+from pixledger.plans.discovery import refresh_word_index
+from pixledger.queries.inputs import contents, read, scratch_warehouse
+from pixledger.queries.subqueries import COLLECTION_FILES, latest_captions
 from pixledger.schemas import CAPTIONS, WORD_INDEX
 from pixledger.sources.warehouse import Warehouse
 

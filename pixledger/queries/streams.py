@@ -9,14 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pixledger import schemas
 from pixledger.operators.reports import CAPTION_TERM
-from pixledger.queries._shared import (
-    COLLECTION_FILES,
-    LAST_USABLE_METADATA_REPLIES,
-    MEDIA_ROWS,
-    latest_captions,
-    read,
-    scratch_warehouse,
-)
+from pixledger.queries.inputs import read, scratch_warehouse
+from pixledger.queries.subqueries import COLLECTION_FILES, LAST_USABLE_METADATA_REPLIES, MEDIA_ROWS, latest_captions
 from pixledger.schemas import CAPTIONS, CATALOG, LOG, METADATA, SERVICE_REPLIES, Table
 from pixledger.sources.scratch import scratch_folder
 from pixledger.sources.tables import stream_table

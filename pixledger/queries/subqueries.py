@@ -1,53 +1,8 @@
-"""What several queries need: their inputs, the time of dry runs, and the subqueries of their SQL statements."""
+"""Expressions and subqueries that several of the DuckDB statements share."""
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from pixledger.operators.contents import catalog_contents
-from pixledger.operators.history import all_stays
-from pixledger.operators.listings import media_filter, newest_snapshot
-from pixledger.plans.ingest import read_listings
-from pixledger.schemas import CATALOG, DELETED_LOG, LOG, METADATA, Table
-from pixledger.sources.scratch import scratch_folder
-from pixledger.sources.warehouse import Warehouse
-
-# Dry runs use a fixed time unless given another, so that their results can be compared.
-RUN_TIME = datetime(2025, 7, 1, tzinfo=UTC)
-
-
-def read(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
-    """Several tables of one version."""
-    state = Warehouse(spark, location)
-    return [state[table] for table in tables]
-
-
-def listing(spark: SparkSession, location: str) -> DataFrame:
-    return read_listings(Warehouse(spark, location))
-
-
-def newest_media(spark: SparkSession, location: str) -> DataFrame:
-    return media_filter(newest_snapshot(listing(spark, location)))
-
-
-def contents(spark: SparkSession, location: str) -> DataFrame:
-    return catalog_contents(*read(spark, location, CATALOG, METADATA))
-
-
-def stays(spark: SparkSession, location: str) -> DataFrame:
-    return all_stays(*read(spark, location, LOG, DELETED_LOG))
-
-
-def scratch_branch(spark: SparkSession, location: str) -> Warehouse:
-    """A warehouse with the location's content that a job may change freely."""
-    return Warehouse(spark, location).branch(scratch_folder(spark, "branch"))
-
-
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "tables"), create=True)
-
+from pixledger.queries.inputs import RUN_TIME
 
 RUN_TIME_SQL = f"TIMESTAMPTZ '{RUN_TIME.isoformat()}'"
 
@@ -99,7 +54,7 @@ def tag(key: str) -> str:
 DECODED_METADATA_REPLIES = f"""(
     WITH parsed AS (
         SELECT DISTINCT *, {json_object("body")} AS object FROM service_replies WHERE service = 'metadata'
-    ), judged AS (
+    ), checked AS (
         SELECT *, CASE
             WHEN status IS NULL THEN 'no_reply'
             WHEN status >= 400 THEN 'http_error'
@@ -114,7 +69,7 @@ DECODED_METADATA_REPLIES = f"""(
     )
     SELECT reply_id, replied_at, subject AS abs_filename, outcome,
            good ->> '$.hash' AS hash, good ->> '$.exif' AS exif, from_base64(good ->> '$.preview') AS preview
-    FROM judged
+    FROM checked
 )"""
 _IS_LAST_REPLY = "row_number() OVER (PARTITION BY abs_filename ORDER BY replied_at DESC, reply_id DESC) = 1"
 LAST_METADATA_REPLIES = f"(FROM {DECODED_METADATA_REPLIES} QUALIFY {_IS_LAST_REPLY})"

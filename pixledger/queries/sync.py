@@ -11,15 +11,8 @@ from pixledger.operators import sync
 from pixledger.operators.history import all_stays
 from pixledger.plans import sync as job
 from pixledger.plans.ingest import read_listings
-from pixledger.queries._shared import (
-    FILE_NAME,
-    NEWEST_MEDIA_ROWS,
-    RUN_TIME,
-    RUN_TIME_SQL,
-    newest_media,
-    read,
-    scratch_branch,
-)
+from pixledger.queries.inputs import RUN_TIME, newest_media, read, scratch_branch
+from pixledger.queries.subqueries import FILE_NAME, NEWEST_MEDIA_ROWS, RUN_TIME_SQL
 from pixledger.schemas import CATALOG, DELETED_LOG, LOG, METADATA, SYNC_JOURNAL, SYNC_QUARANTINE
 from pixledger.sources.warehouse import Warehouse, clear_table
 

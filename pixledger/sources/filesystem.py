@@ -1,4 +1,4 @@
-"""The few file operations that DataFrames lack, on any file system that Spark can reach. Nothing here deletes."""
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -11,14 +11,15 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same from any working directory."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.makeQualified(located).toString()
 
 
@@ -29,13 +30,13 @@ def literal(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at the path."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.exists(located)
 
 
 def data_files(spark: SparkSession, path: str) -> dict[str, int]:
     """Path and size of each file in a flat folder, or of the single file at `path`. Marker files are left out."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     files = {}
     for status in system.listStatus(located):
         name = status.getPath().toString()
@@ -47,17 +48,23 @@ def data_files(spark: SparkSession, path: str) -> dict[str, int]:
     return files
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, located = locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(located) or ()]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     with closing(system.open(located)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file so that readers see all of it or nothing. Fails if the file exists."""
-    system, final = _locate(spark, path)
-    _, draft = _locate(spark, f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}")
+    system, final = locate(spark, path)
+    _, draft = locate(spark, f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}")
     with closing(system.create(draft, False)) as stream:
         stream.write(bytearray(text.encode()))
     if system.exists(final) or not system.rename(draft, final):

@@ -5,26 +5,34 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixledger.sources.filesystem import literal
+from pixledger.sources.filesystem import literal, locate
+
+_on_release: ContextVar[ExitStack | None] = ContextVar("on_release", default=None)
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not runs_in_one_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pixledger-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path. All of one application's lie in one folder, which can be removed once it has ended."""
+    """An unused path. All of one application's lie in one folder, which nothing needs once it has ended."""
     application = spark.sparkContext.applicationId
     return f"{_shared_folder(spark).rstrip('/')}/pixledger-{application}/{label}-{uuid.uuid4().hex}"
 
@@ -32,11 +40,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(
     rows: DataFrame, label: str, *, partition_by: Sequence[str] = (), session: SparkSession | None = None
 ) -> DataFrame:
-    """Compute the rows now, write them to scratch space and read them back, in `session` if one is given.
+    """Compute the rows now, write them to a new scratch folder and read them back, in `session` if one is given.
 
     This cuts the lineage, lets each later use prune its own columns, and tells the planner the true size.
     """
     spark = session or rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder, partitionBy=list(partition_by))
+    rows.write.parquet(folder, mode="errorifexists", partitionBy=list(partition_by))
+    if on_release := _on_release.get():
+        system, made_here = locate(spark, folder)
+        on_release.callback(lambda: system.delete(made_here, True))
     return spark.read.schema(rows.schema).parquet(literal(folder))
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the folders that `materialize` made inside a block, or a decorated job, when that ends."""
+    with ExitStack() as on_release:
+        on_release.callback(_on_release.reset, _on_release.set(on_release))
+        yield

@@ -37,7 +37,7 @@ def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Written as a pattern, the path may also name a single file, which a file stream refuses otherwise.
-    return reader.parquet(f"{literal(folder)}/{{{table.name}.parquet}}")
+    return reader.parquet(f"{literal(str(folder))}/{{{table.name}.parquet}}")
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

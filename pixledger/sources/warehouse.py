@@ -23,7 +23,6 @@ from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pixledger.functions.times import to_micros
 from pixledger.schemas import Table
@@ -114,6 +113,11 @@ class Warehouse:
         paths = self._initial_paths(table)
         return filesystem.data_files(self.spark, paths[0]) if paths else {}
 
+    def superseded_files(self) -> list[str]:
+        """The data files that jobs wrote here and this version does not use. Nothing removes them by itself."""
+        written = filesystem.matching_paths(self.spark, f"{filesystem.literal(self.location)}/data/*/*/*.parquet")
+        return sorted(set(written).difference(*self._version.files.values()))
+
     def part_holding(self, table: Table, keys: DataFrame) -> DataFrame:
         """Read a part of the table that has all rows matching `keys`, so that a join to them can skip the rest."""
         return read_files(self.spark, sorted(self._find(table, self.files(table), keys)), table)

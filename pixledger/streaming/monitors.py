@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pixledger import schemas
+from pixledger.functions.times import period_start, span_micros
+from pixledger.operators.answers import unusable, usable
 from pixledger.operators.captions import latest_caption
 from pixledger.operators.contents import catalog_contents
 from pixledger.operators.duplicates import duplicate_counts
 from pixledger.operators.history import CAPTION_WINDOW, caption_delays
 from pixledger.operators.listings import media_filter
-from pixledger.operators.metadata import decode_metadata, last_reply_per_path, metadata_replies, unusable, usable
+from pixledger.operators.metadata import decode_metadata, last_reply_per_path, metadata_replies
 from pixledger.operators.quality import service_health
 from pixledger.operators.search import album_files
 from pixledger.operators.skew import spread_join
@@ -87,31 +89,45 @@ def watch_metadata_replies(replies: DataFrame, sink: Sink) -> StreamingQuery:
     return sink.start(decode_metadata(metadata_replies(replies)), changes)
 
 
+def _events_to_rematch(stored: DataFrame, arrived: DataFrame, within: timedelta) -> DataFrame:
+    """The stored files that an arrived caption could match, and all captions that they or arrived files could match.
+
+    With time cut into periods at least as long as the span, a file's caption lies in its own period or the next.
+    """
+    length = max(within, timedelta(hours=1))
+    period = F.unix_micros(period_start("event_ts", length))
+    reach = (
+        arrived.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("hash", (period + F.col("step").cast("long") * span_micros(length)).alias("period"))
+        .agg((F.min("step") < 1).alias("has_files"))
+    )
+    near = spread_join(stored.withColumn("period", period), reach, ["hash", "period"], spread_by=stored.columns)
+    return near.where(F.col("has_files") | F.col("abs_filename").isNull()).select(stored.columns)
+
+
 def watch_caption_delay(
     log: DataFrame, captions: DataFrame, sink: Sink, within: timedelta = CAPTION_WINDOW
 ) -> StreamingQuery:
     """Keep `caption_delays`: how soon each enriched file's content got a caption, whichever of the two arrives first.
 
     A stream-stream join would hold all files of a frequent hash in one state partition and pair each with every
-    caption. Instead both kinds of event are stored, and each batch matches anew the contents that it touches. A new
-    caption can only create a match or make it earlier, and a replayed event changes nothing.
+    caption. Instead both kinds of event are stored, captions without a path, and each batch matches anew the files
+    near its own events. A new caption can only create a match or make it earlier, and a replay changes nothing.
     """
     enriched = log.select("hash", F.col("metadata_add_ts").alias("event_ts"), "abs_filename").dropna()
     captioned = captions.select("hash", F.col("create_ts").alias("event_ts"))
 
     def changes(arrived: DataFrame) -> list[Change]:
-        touched = arrived.select("hash").distinct()
-        stored = sink.tables[schemas.ENRICHMENT_EVENTS]
-        events = spread_join(stored, touched, ["hash"], "left_semi", spread_by=stored.columns).unionByName(arrived)
+        events = _events_to_rematch(sink.tables[schemas.ENRICHMENT_EVENTS], arrived, within).unionByName(arrived)
         is_file = F.col("abs_filename").isNotNull()
         delays = caption_delays(
-            events.where(is_file).distinct().withColumnRenamed("event_ts", "metadata_add_ts"),
+            events.where(is_file).withColumnRenamed("event_ts", "metadata_add_ts"),
             events.where(~is_file).withColumnRenamed("event_ts", "create_ts"),
             within,
         )
         return [
             append_rows(schemas.ENRICHMENT_EVENTS, arrived),
-            upsert_rows(schemas.CAPTION_DELAYS, materialize(delays, "delays")),
+            upsert_rows(schemas.CAPTION_DELAYS, materialize(delays.distinct(), "delays")),
         ]
 
     return sink.start(enriched.unionByName(captioned, allowMissingColumns=True), changes)

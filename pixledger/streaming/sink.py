@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pixledger.sources.scratch import materialize
+from pixledger.sources.scratch import materialize, releasing_scratch
 from pixledger.sources.warehouse import Change, Warehouse
 
 
@@ -33,6 +33,7 @@ class Sink:
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.progress)
         return writer.trigger(**trigger).foreachBatch(lambda batch, _: self._apply(batch, changes)).start()
 
+    @releasing_scratch()
     def _apply(self, batch: DataFrame, changes: Callable[[DataFrame], Iterable[Change]]) -> None:
         # The stream's own session has adaptive execution turned off, so the batch is read back in the caller's.
         self.tables.commit(*changes(materialize(batch, "batch", session=self.tables.spark)))

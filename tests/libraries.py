@@ -86,19 +86,26 @@ _NAMES = [
 ]
 _SIZES = [-1, 0, 1, 5, 5, 5, 7, 7, 7, 999_999_999, 1_000_000_000, 2**40]
 _PREVIEWS = [None, None, b"", b"\x00" * 99, b"\xff" * 100, b"\xfe" * 101, bytes(range(256))]
-_CAPTIONS = ["", " ", "A BLACKBIRD", "bird, bird; lake", "Snow_on\nthe lake 2", "ПТИЦА у озера", "\U0001f426", "～", "x²"]
+_CAPTIONS = [
+    *("", " ", "A BLACKBIRD", "bird, bird; lake", "Snow_on\nthe lake 2"),
+    *("ПТИЦА у озера", "\U0001f426", "～", "x²"),
+]
 _TAG_VALUES = {
     "EXIF BodySerialNumber": ["1", "1", "1", 1, "2", "", None],
     "Image Make": ["Zé", "Zé", "Zé", "Zé  ", 'q"\\'],
     "Image Model": ["M", "M", "M", None, True],
-    "MakerNote TotalShutterReleases": ["10", " +25 ", -3, 70, "12.5", "2147483647", "2147483648", "\t4", "٣", "", "1e2"],
+    "MakerNote TotalShutterReleases": [
+        *("10", " +25 ", -3, 70, "12.5", "2147483647"),
+        *("2147483648", "\t4", "٣", "", "1e2"),
+    ],
     "EXIF DateTimeOriginal": [
         *("2024:02:29 23:15:00", "2024:02:29 23:45:00", "2024:03:01 00:15:01", "2024:03:01 00:16:00"),
         *("2024:03:01 23:15:00", "1969:12:31 23:50:00", "1970:01:01 00:10:00", "2023:02:29 10:00:00"),
-        *("0000:00:00 00:00:00", "2024:03:01 24:00:00", "2024:03:01 10:00:60", "2024:3:1 1:0:0", "2024:03:01 10:00:00 "),
+        *("0000:00:00 00:00:00", "2024:03:01 24:00:00", "2024:03:01 10:00:60"),
+        *("2024:3:1 1:0:0", "2024:03:01 10:00:00 "),
     ],
 }
-_NOT_OBJECTS = [None, "{}", "{ }", "[]", '[{"Image Make": "in a list"}]', "null", '"text"', '{"Image Make": "cut', "{} {}"]
+_NO_TAGS = [None, "{}", "{ }", "[]", '[{"Image Make": "in a list"}]', "null", '"text"', '{"Image Make": "cut', "{} {}"]
 _BROKEN_BODIES = [
     *(None, "", "<html>", "null", "[]", '{"hash": "h", "exif": null}', '{"hash": "h", "preview": null}'),
     *('{"hash": 5, "exif": null, "preview": null}', '{"hash": "h", "exif": "{}", "preview": null}'),
@@ -129,7 +136,7 @@ def awkward_library(seed: int = 1) -> Library:
         return {key: pick(values) for key, values in _TAG_VALUES.items() if rng.random() < 0.9}
 
     def exif() -> str | None:
-        return json.dumps(tags()) if rng.random() < 0.8 else pick(_NOT_OBJECTS)
+        return json.dumps(tags()) if rng.random() < 0.8 else pick(_NO_TAGS)
 
     def stamps() -> tuple:
         return moment(), maybe(moment()), maybe(moment()), maybe(pick(hashes))
@@ -147,7 +154,7 @@ def awkward_library(seed: int = 1) -> Library:
     library[schemas.CATALOG] = [catalogued(path, *files[path]) for path in some(0.7)]
     library[schemas.CATALOG].append(catalogued("/m/other zone.jpg", "Collection"))
     metadata = [(path, pick(hashes), exif(), pick(_PREVIEWS)) for path in [*some(0.6), "/m/other zone.jpg"]]
-    for folder, held in {"p": "abcd", "q": "abcd", "r": "abcef", "s": "abc", "t": "abcdwxyz", "u": "z", "v": "z"}.items():
+    for folder, held in dict(p="abcd", q="abcd", r="abcef", s="abc", t="abcdwxyz", u="z", v="z").items():
         metadata += [(f"/copies/{folder}/{content}.jpg", content, None, b"") for content in held]
     library[schemas.METADATA] = metadata
     captions = [(pick(hashes[3:25]), pick([1, 2, 3, 9]), pick(_CAPTIONS), moment()) for _ in range(90)]
@@ -159,7 +166,9 @@ def awkward_library(seed: int = 1) -> Library:
     library[schemas.DELETED_LOG] = [(*removal, *stamps()) for removal in removals]
     library[schemas.DELETED_LOG] += [(f"/m/{name}.jpg", DAY_2, DAY_1, None, None, name) for name in ("gone", "unseen")]
     types = [None, "txt", "TXT", "jp_", "%", "JPG", "avi", "xmp", "/m/k.", ""]
-    library[schemas.EXTENSION_HISTORY] = [(pick([moment()] * 9 + [None]), pick(types), maybe(pick([1, 2, 3]))) for _ in range(90)]
+    library[schemas.EXTENSION_HISTORY] = [
+        (pick([moment()] * 9 + [None]), pick(types), maybe(pick([1, 2, 3]))) for _ in range(90)
+    ]
 
     def reply(number: int) -> tuple:
         status = pick([200] * 9 + [204, 399, 400, 500, None])
@@ -174,10 +183,11 @@ def awkward_library(seed: int = 1) -> Library:
 
     replies = [reply(number) for number in range(700)]
     for number, (path, content, text, preview) in enumerate(metadata[:60], 1000):
-        if text not in _NOT_OBJECTS:
+        if text not in _NO_TAGS:
             respelled = metadata_body(content, dict(reversed(json.loads(text).items())), preview)
             replies.append((number, "metadata", path, None, DAY_4, 200, 1, respelled))
-    replies += [(2000 + n, "caption", "stuck", 2, DAY_4, status, 1, None) for n, status in enumerate([200, 500, 503, None])]
+    for number, status in enumerate([200, 500, 503, None], 2000):
+        replies.append((number, "caption", "stuck", 2, DAY_4, status, 1, None))
     library[schemas.SERVICE_REPLIES] = replies + rng.sample(replies, 80)
     for rows in library.values():
         rng.shuffle(rows)

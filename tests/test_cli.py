@@ -36,7 +36,8 @@ def test_from_files_on_disk_to_the_duplicates_report(spark, run, tmp_path):
         run(line)
     run("caption --caption-model recorded")
     run("marts --run-time 2025-06-27T02:00:00")
-    printed = run("sql --bind least=2", "SELECT substring_index(abs_filename, '/', -1) FROM collection_duplicates WHERE cnt >= :least")
+    names = "SELECT substring_index(abs_filename, '/', -1) FROM collection_duplicates WHERE cnt >= :least"
+    printed = run("sql --bind least=2", names)
     assert "a.jpg" in printed and "_b.NEF" in printed and "c.jpg" not in printed
 
     url = embedded_database(spark).url
@@ -56,7 +57,8 @@ def test_refreshing_once_and_then_catching_up(spark, run, tmp_path):
 
     run(f"refresh {RECORDED} --listings {crawl(DAY_2)} --run-time {DAY_2.isoformat()}")
     assert "applied 1 snapshots" in run(f"catch-up {RECORDED} --source {crawl(DAY_3)} --progress {tmp_path}/progress")
-    assert rows(Warehouse(spark, tmp_path / "state")[schemas.LOG], "abs_filename", "tree_add_ts") == [("/m/29.jpg", DAY_3)]
+    log = Warehouse(spark, tmp_path / "state")[schemas.LOG]
+    assert rows(log, "abs_filename", "tree_add_ts") == [("/m/29.jpg", DAY_3)]
 
 
 @pytest.mark.parametrize(

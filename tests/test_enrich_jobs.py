@@ -140,12 +140,14 @@ def test_each_content_is_captioned_once_even_across_a_restart(spark, tmp_path, m
         enrich.update_captions(state, model.service, DAY_2)
 
     assert model.asked("model") == ["small"] * 3
-    assert rows(state[CAPTIONS]) == [("a", 8, "I see a cat again", DAY_2), ("c", 8, "I see a dog", DAY_2), ("e", 7, "", DAY_1)]
+    new_captions = [("a", 8, "I see a cat again", DAY_2), ("c", 8, "I see a dog", DAY_2)]
+    assert rows(state[CAPTIONS]) == [*new_captions, ("e", 7, "", DAY_1)]
     assert rows(state[LOG].dropna(), "abs_filename", "caption_add_ts") == [("a2", DAY_2), ("c1", DAY_2)]
     assert rows(state[schemas.CAPTION_RUNS]) == [(DAY_2, 3, 2, 1)]
     assert rows(state[schemas.CAPTION_FAILURES]) == [(DAY_2, "b", "b1", 8, "http_error", 503, "busy")]
 
-    assert rows(enrich.backfill_caption_stamps(state).where("backfilled"), "abs_filename") == [("a1",), ("a3",), ("e1",)]
+    backfilled = enrich.backfill_caption_stamps(state).where("backfilled")
+    assert rows(backfilled, "abs_filename") == [("a1",), ("a3",), ("e1",)]
     assert enrich.backfill_caption_stamps(state).where("backfilled").isEmpty()
 
 

@@ -31,8 +31,8 @@ def check(spark, expression, expected, kind=pa.string()):
 
 
 def test_file_type_falls_back_to_the_whole_path(spark, value):
-    cases = {"/a/b.JPG": "JPG", "/a/noext": "/a/noext", "/a/b.": "/a/b.", "/a.d/noext": "d/noext", "a.b\n": "b\n", "": ""}
-    check(spark, paths.file_type(value), cases)
+    whole = {path: path for path in ("/a/noext", "/a/b.", "")}
+    check(spark, paths.file_type(value), {"/a/b.JPG": "JPG", "/a.d/noext": "d/noext", "a.b\n": "b\n"} | whole)
 
 
 def test_extension_and_stem_look_at_the_file_name_only(spark, value):
@@ -98,8 +98,9 @@ def test_only_real_times_are_capture_times(strained, value):
         "2024:02:29 23:59:59": datetime(2024, 2, 29, 23, 59, 59, tzinfo=UTC),
         "1582:10:10 00:00:00": datetime(1582, 10, 10, tzinfo=UTC),
     }
-    invalid = ["2023:02:29 10:00:00", "0000:01:01 00:00:00", "2024:01:01 24:00:00", "2024:01:01 10:00:60", "2024:1:1 1:1:1"]
-    check(strained, exif.capture_time(value), valid | dict.fromkeys([*invalid, "2024:01:01 10:00:00\n", ""]))
+    invalid = ["2023:02:29 10:00:00", "0000:01:01 00:00:00", "2024:01:01 24:00:00", "2024:01:01 10:00:60"]
+    misspelled = ["2024:1:1 1:1:1", "2024:01:01 10:00:00\n", ""]
+    check(strained, exif.capture_time(value), valid | dict.fromkeys(invalid + misspelled))
 
 
 def test_json_compares_by_content(spark, value):
@@ -177,8 +178,8 @@ def test_metadata_replies_decode_as_they_do_in_python(spark, value, bodies):
 
 def test_a_caption_needs_status_200_and_a_string(spark, value):
     usable = {'{"response": ""}': ("ok", ""), '{"done": true, "response": "5"}': ("ok", "5")}
-    unusable = dict.fromkeys(['{"response": 5}', '{"response": null}', "{}", '{"response": "a"', None], ("bad_body", None))
-    check(spark, messages.caption_reply(F.lit(200), value), usable | unusable)
+    unusable = ['{"response": 5}', '{"response": null}', "{}", '{"response": "a"', None]
+    check(spark, messages.caption_reply(F.lit(200), value), usable | dict.fromkeys(unusable, ("bad_body", None)))
     check(spark, messages.caption_reply(F.lit(204), value), {'{"response": "a"}': ("http_error", None)})
 
 

@@ -32,8 +32,9 @@ def test_components_of_a_path_a_star_and_scattered_edges(strained, remainder_edg
     rng = random.Random(1)
     edges = [*itertools.pairwise(range(120)), *((200, leaf) for leaf in range(201, 260)), (3, 2), (999, 999)]
     edges += [(rng.randint(300, 400), rng.randint(300, 400)) for _ in range(50)]
+    labels = graph.connected_components(strained.createDataFrame(edges, "a int, b int"), remainder_edges)
     found = defaultdict(list)
-    for node, label in rows(graph.connected_components(strained.createDataFrame(edges, "a int, b int"), remainder_edges)):
+    for node, label in rows(labels):
         found[label].append(node)
     assert sorted(found.values()) == merged(edge for edge in edges if edge[0] != edge[1])
 

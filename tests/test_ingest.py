@@ -44,7 +44,8 @@ def test_paths_survive_csv_whose_records_end_in_crlf(state, tmp_path, with_crlf)
 
 
 def test_malformed_records_are_quarantined_with_what_could_be_read(state, tmp_path):
-    lines = ["ok,1,2,{t},/m,r", "size,1,n/a,{t},/m,r", "blank,,2,{t},/m,r", "time,1,2,noon,/m,r", "short,1", "long,1,2,{t},/m,r,x"]
+    lines = ["ok,1,2,{t},/m,r", "size,1,n/a,{t},/m,r", "blank,,2,{t},/m,r", "time,1,2,noon,/m,r"]
+    lines += ["short,1", "long,1,2,{t},/m,r,x"]
     (tmp_path / "listing.csv").write_text("\n".join([HEADER, *lines]).format(t="2025-06-27 02:00:00"))
     for zone in ("trash", "archive", "trash"):
         load_listing(state, str(tmp_path / "listing.csv"), "csv", zone)

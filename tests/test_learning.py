@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from pixledger.operators import learning
-from pixledger.queries._shared import COLLECTION_FILES, latest_captions
+from pixledger.queries.subqueries import COLLECTION_FILES, latest_captions
 from pixledger.queries.learning import caption_albums, subject_classifier, trash_suggestions
 from pixledger.schemas import CAPTIONS, CATALOG, METADATA
 from pixledger.sources.warehouse import Warehouse

@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pixledger.operators.ordered import exact_percentiles, next_event, number_in_time
 from tests.comparing import in_order, rows
@@ -38,13 +39,14 @@ def test_next_event_is_the_first_within_reach(strained, hours):
 
 def test_numbering_continues_across_hours(spark):
     rng = random.Random(0)
-    times = {key: sorted({moment(rng) for _ in range(size)}) for key, size in (("hot", 200), ("single", 1))}
+    times = {key: sorted({moment(rng) for _ in range(size)}) for key, size in (("hot", 200), ("cold", 9))}
     expected = [
         (key, time, position, following)
         for key, ordered in times.items()
         for position, (time, following) in enumerate(zip(ordered, [*ordered[1:], None]), 1)
     ]
-    assert rows(number_in_time(table(spark, "key time", expected), "key", "time")) == in_order(expected)
+    numbered = number_in_time(table(spark, "key time", expected), "key", "time", is_frequent=F.col("key") == "hot")
+    assert rows(numbered) == in_order(expected)
 
 
 @pytest.mark.parametrize("session", ["spark", "strained"])

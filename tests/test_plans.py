@@ -4,16 +4,19 @@ import re
 
 import pytest
 
+from pixledger.operators.reports import collection_images
+from pixledger.plans.layout import publish_bucketed
 from pixledger.plans.views import report_views
-from pixledger.queries import _shared, captions, duplicates, history, marts, quality, reports, sync
+from pixledger.queries import captions, duplicates, history, inputs, marts, quality, reports, sync
+from pixledger.schemas import CAPTIONS, CATALOG, METADATA
 from pixledger.sources.warehouse import Warehouse
-from tests.comparing import plan_of
+from tests.comparing import assert_matches_sql, plan_of
 
 
 def shuffles(frame):
     """The partitioning keys and the columns of each hash shuffle."""
-    found = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?), \d+\)", plan_of(frame))
-    return [(keys, columns) for columns, keys in found]
+    exchange = r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?), \d+\)"
+    return [(keys, columns) for columns, keys in re.findall(exchange, plan_of(frame))]
 
 
 def test_reports_are_lazy_and_stay_in_the_jvm_without_nested_loops(strained, sample):
@@ -39,6 +42,15 @@ def test_previews_are_shuffled_once_and_by_path(strained, sample, query):
     assert keys.startswith("abs_filename")
 
 
+def test_on_bucketed_copies_previews_are_not_shuffled_at_all(strained, awkward, tmp_path):
+    state = Warehouse(strained, awkward).branch(tmp_path)
+    for buckets in (2, 4):
+        copies = publish_bucketed(state, "bucketed_", buckets)
+    gallery = collection_images(copies[CATALOG], copies[METADATA], state[CAPTIONS])
+    assert not [columns for _, columns in shuffles(gallery) if "preview#" in columns or "rel_filename#" in columns]
+    assert_matches_sql(gallery, awkward, reports.COLLECTION_IMAGES_SQL)
+
+
 @pytest.mark.parametrize("query", [sync.change_summary, quality.audit_log_drift, history.catalog_as_of])
 def test_several_tables_are_compared_in_one_shuffle(strained, sample, query):
     assert len(shuffles(query(strained, sample))) == 1
@@ -53,7 +65,7 @@ def test_rows_are_combined_before_every_shuffle_by_hash(strained, sample, query)
 
 def test_filters_reach_the_scan(spark, sample):
     assert "EqualTo(type,collection)" in plan_of(reports.collection_videos(spark, sample))
-    pushed = re.findall(r"PushedFilters: .*", plan_of(_shared.newest_media(spark, sample)))
+    pushed = re.findall(r"PushedFilters: .*", plan_of(inputs.newest_media(spark, sample)))
     assert sum("EqualTo(snapshot_time" in line and "Not(EqualTo(size,0))" in line for line in pushed) == 3
 
 

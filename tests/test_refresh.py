@@ -10,13 +10,24 @@ from pixledger.plans.enrich import select_caption_conf
 from pixledger.plans.ingest import read_listings
 from pixledger.plans.refresh import full_refresh
 from pixledger.queries import refresh as queries
-from pixledger.queries._shared import LAST_CAPTION_REPLIES, LAST_METADATA_REPLIES, LISTED_ROWS, MEDIA_ROWS
+from pixledger.queries.subqueries import LAST_CAPTION_REPLIES, LAST_METADATA_REPLIES, LISTED_ROWS, MEDIA_ROWS
 from pixledger.schemas import CAPTIONS, CATALOG, LISTINGS, LOG, METADATA, SERVICE_REPLIES
 from pixledger.sources.services import recorded_service
 from pixledger.sources.warehouse import Warehouse
 from pixledger.streaming.snapshots import incremental_refresh, stream_listings
 from tests.comparing import by_key, duckdb_result, in_order, rows
-from tests.libraries import DAY_1, DAY_2, DAY_3, DAY_4, frame, listed, listing_of, metadata_body, read_rows, write_folder
+from tests.libraries import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    DAY_4,
+    frame,
+    listed,
+    listing_of,
+    metadata_body,
+    read_rows,
+    write_folder,
+)
 from tests.stopping import stopped_after
 
 
@@ -117,7 +128,8 @@ def test_a_library_starts_empty_and_a_moved_file_keeps_its_caption(spark, tmp_pa
 
 def test_snapshots_are_applied_whole_once_and_in_order_however_they_arrive(spark, tmp_path):
     def arrive(part, collection):
-        write_folder(tmp_path / "source", {table: [] for table in LISTINGS.values()} | {LISTINGS["collection"]: collection}, part)
+        zones = {table: [] for table in LISTINGS.values()} | {LISTINGS["collection"]: collection}
+        write_folder(tmp_path / "source", zones, part)
 
     def catch_up(complete_through=None):
         listing = stream_listings(spark, str(tmp_path / "source"), files_per_batch=1)
@@ -139,6 +151,7 @@ def test_snapshots_are_applied_whole_once_and_in_order_however_they_arrive(spark
     assert catch_up() == []
 
     state = Warehouse(spark, tmp_path / "state")
-    assert by_key(state[LOG], "abs_filename", "tree_add_ts") == {"/m/a.jpg": DAY_4, "/m/c.jpg": DAY_2, "/m/d.jpg": DAY_3}
+    added = by_key(state[LOG], "abs_filename", "tree_add_ts")
+    assert added == {"/m/a.jpg": DAY_4, "/m/c.jpg": DAY_2, "/m/d.jpg": DAY_3}
     assert rows(state[schemas.DELETED_LOG], "abs_filename", "tree_del_ts") == [("/m/a.jpg", DAY_3), ("/m/b.jpg", DAY_4)]
     assert rows(state[schemas.TOTAL_HISTORY], "ts", "count") == [(day, 3) for day in held]

@@ -27,7 +27,8 @@ def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
 
 def test_frequent_and_null_keys_are_split_and_others_hardly_copied(spark):
     size = 600_000
-    facts, lookup = skew.split_hot_keys(lopsided(spark, size), spark.range(size).toDF("key"), ["key"], ["id"])
+    facts, lookup = lopsided(spark, size), spark.range(size).toDF("key")
+    facts, lookup = skew.split_hot_keys(facts, lookup, skew.slices_needed(facts, ["key"]), ["id"])
     assert facts.groupBy("key", skew.SLICE).count().agg(F.max("count")).first()[0] < 1.1 * skew.MIN_SLICE_ROWS
     assert size < lookup.count() < 1.001 * size
 

@@ -4,7 +4,7 @@ import pytest
 
 from pixledger import schemas
 from pixledger.queries import streams
-from pixledger.queries._shared import DECODED_METADATA_REPLIES
+from pixledger.queries.subqueries import DECODED_METADATA_REPLIES
 from pixledger.schemas import CAPTIONS, CATALOG, LOG, METADATA, SERVICE_REPLIES
 from pixledger.sources import warehouse
 from pixledger.sources.tables import stream_table
@@ -109,8 +109,9 @@ def test_a_running_album_follows_the_newest_caption(spark, tmp_path):
     files = frame(spark, CATALOG, [catalogued("/m/a.jpg")]), frame(spark, METADATA, [("/m/a.jpg", "h", None, None)])
     sink = Sink(Warehouse(spark, tmp_path / "tables", create=True), str(tmp_path / "progress"), "100 milliseconds")
     query = monitors.watch_saved_search(stream_table(spark, source, CAPTIONS), *files, "Heron", sink)
+    arrivals = [(DAY_2, "a heron", [("a heron",)]), (DAY_1, "a crane", [("a heron",)]), (DAY_3, "a stork", [])]
     try:
-        for day, caption, album in ((DAY_2, "a heron", [("a heron",)]), (DAY_1, "a crane", [("a heron",)]), (DAY_3, "a stork", [])):
+        for day, caption, album in arrivals:
             write_folder(tmp_path / "source", {CAPTIONS: [("h", 1, caption, day)]}, caption)
             query.processAllAvailable()
             assert rows(sink.tables[schemas.ALBUM], "caption") == album

@@ -2,14 +2,15 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from pixledger.plans.ingest import compact_table
+from pixledger.plans.layout import compact_table
 from pixledger.schemas import CATALOG, LOG
 from pixledger.sources import warehouse
-from pixledger.sources.scratch import materialize, scratch_folder
+from pixledger.sources.scratch import materialize, releasing_scratch, scratch_folder
 from pixledger.sources.warehouse import Warehouse, append_rows, clear_table, replace_table, upsert_rows
 from tests.comparing import by_key
 from tests.libraries import DAY_1, DAY_2, catalogued, frame, write_folder
@@ -83,6 +84,15 @@ def test_compacting_merges_files_and_orders_rows_by_key(spark, tmp_path):
     assert [row.abs_filename for row in state[CATALOG].collect()] == ["a", "b", "c"]
 
 
+def test_superseded_files_are_listed_but_stay(spark, tmp_path):
+    state = Warehouse(spark, write_folder(tmp_path, {CATALOG: [catalogued("given")]}))
+    state.commit(replace_table(CATALOG, files(spark, a=1)))
+    first = state.files(CATALOG)
+    assert state.superseded_files() == []
+    state.commit(replace_table(CATALOG, files(spark, b=2)))
+    assert state.superseded_files() == sorted(first)
+
+
 def test_a_branch_leaves_its_origin_alone(spark, tmp_path):
     origin = Warehouse(spark, write_folder(tmp_path / "origin", {CATALOG: [catalogued("a", size=1)]}))
     on_disk = sorted((tmp_path / "origin").rglob("*"))
@@ -112,3 +122,14 @@ def test_scratch_space_is_the_folder_that_the_session_names():
 def test_materialized_rows_are_computed_once(spark):
     stored = materialize(spark.range(1).select(F.unix_micros(F.current_timestamp()).alias("now")), "clock")
     assert stored.select("now").first() == stored.select("now").first()
+
+
+def test_only_results_materialized_inside_a_block_are_released(spark):
+    def folder_of(stored):
+        return Path(urlparse(stored.inputFiles()[0]).path).parent
+
+    before = folder_of(materialize(spark.range(1), "before"))
+    with releasing_scratch():
+        inside = folder_of(materialize(spark.range(1), "inside"))
+    after = folder_of(materialize(spark.range(1), "after"))
+    assert [folder.exists() for folder in (before, inside, after)] == [True, False, True]
