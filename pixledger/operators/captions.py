@@ -71,9 +71,7 @@ def representatives(metadata: DataFrame) -> DataFrame:
 
 def uncaptioned(metadata: DataFrame, captions: DataFrame) -> DataFrame:
     """The `representatives` of the hashes that have no caption from any configuration."""
-    # An anti join would be moved below the aggregate, where it meets every copy of a frequent hash in one task.
-    captioned = captions.select("hash").distinct().withColumn("captioned", F.lit(True))
-    return representatives(metadata).join(captioned, "hash", "left").where(F.isnull("captioned")).drop("captioned")
+    return representatives(metadata).join(captions.select("hash").distinct(), "hash", "left_anti")
 
 
 def with_previews(files: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -131,11 +131,8 @@ def lost_content(deleted_log: DataFrame, metadata: DataFrame, captions: DataFram
     """Contents of which no copy is left, with where the last one lay and what the picture showed."""
     hashed = deleted_log.dropna(subset=["hash"])
     removed = greatest_row(hashed, ["hash"], ["tree_del_ts", "abs_filename"], F.count("*").alias("removals"))
-    # An anti join would be moved below the aggregate, where it meets every removal of a frequent hash in one task.
-    held = metadata.select("hash").distinct().withColumn("held", F.lit(True))
     return (
-        removed.join(held, "hash", "left")
-        .where(F.col("held").isNull())
+        removed.join(metadata.select("hash").distinct(), "hash", "left_anti")
         .join(latest_caption(captions, F.count("*").alias("caption_rows")), "hash", "left")
         .select(
             "hash",

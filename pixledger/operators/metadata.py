@@ -62,11 +62,6 @@ def decode_metadata(answers: DataFrame) -> DataFrame:
     return answers.withColumnRenamed("subject", "abs_filename").select("*", decoded)
 
 
-def decode_recorded_replies(replies: DataFrame) -> DataFrame:
-    """Decode each recorded reply of the metadata service once, however often it was delivered."""
-    return decode_metadata(metadata_replies(replies).distinct())
-
-
 def last_reply_per_path(replies: DataFrame) -> DataFrame:
     """Of the decoded replies about each path, the last by time and then by id."""
     return greatest_row(replies, ["abs_filename"], ["replied_at", "reply_id", "hash", "exif", "preview"])

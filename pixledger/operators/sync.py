@@ -28,7 +28,7 @@ def _without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def new_files(media: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The media rows, batch or streaming, whose path the catalog does not know."""
+    """The media rows whose path the catalog does not know."""
     return _without(media, catalog)
 
 
@@ -37,37 +37,42 @@ def removed_files(catalog: DataFrame, media: DataFrame) -> DataFrame:
     return _without(catalog, _listed_paths(media))
 
 
-def changed_paths(media: DataFrame, catalog: DataFrame) -> DataFrame:
-    """New and removed paths, told apart by `is_new`, from one shuffle that carries nothing but paths."""
+def change_summary(media: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row that tells whether a sync is due, from one shuffle that carries nothing but paths."""
     listed = media.select("abs_filename", F.lit(True).alias("listed"))
     known = catalog.select("abs_filename", F.lit(False).alias("listed"))
+    n_new = F.count_if("only_listed")
     return (
         listed.unionByName(known)
         .groupBy("abs_filename")
-        .agg(F.bool_and("listed").alias("is_new"), F.bool_or("listed").alias("on_disk"))
-        .where(F.col("is_new") | ~F.col("on_disk"))
-        .drop("on_disk")
+        .agg(F.bool_and("listed").alias("only_listed"), F.bool_and(~F.col("listed")).alias("only_known"))
+        .agg(n_new.alias("n_new"), F.count_if("only_known").alias("n_removed"), (n_new > 0).alias("has_new"))
     )
 
 
-def change_summary(media: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row that tells whether a sync is due: the numbers of new and of removed paths."""
-    n_new = F.count_if("is_new")
-    return changed_paths(media, catalog).agg(
-        n_new.alias("n_new"), F.count_if(~F.col("is_new")).alias("n_removed"), (n_new > 0).alias("has_new")
-    )
-
+def sync_actions(media: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per path that is not simply kept, with its `action` and, if it is added, its catalog columns.
 
-def vet_new_files(new: DataFrame) -> DataFrame:
-    """One catalog row per new path, with `conflicting` set where its listing rows disagree and none can be trusted."""
+    A new path whose rows disagree is rejected, as none of them can be trusted. Rows are reduced to their least and
+    greatest values before the shuffle, so a path costs the same however often it is listed.
+    """
     values = F.struct(*(column for column in CATALOG.columns if column != "abs_filename"))
+    least, greatest = F.col("least"), F.col("greatest")
+    action = F.when(least.isNull(), REMOVED).when(least == greatest, ADDED).otherwise(REJECTED)
     return (
-        new.groupBy("abs_filename")
-        .agg(F.min(values).alias("listed"), (F.min(values) != F.max(values)).alias("conflicting"))
-        .select("abs_filename", "listed.*", "conflicting")
+        media.groupBy("abs_filename")
+        .agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
+        .join(catalog.select("abs_filename", F.lit(True).alias("known")), "abs_filename", "full")
+        .where(least.isNull() | F.col("known").isNull())
+        .select("abs_filename", action.alias("action"), "least.*")
     )
 
 
+def with_action(actions: DataFrame, *wanted: str) -> DataFrame:
+    """The rows that have one of the wanted actions."""
+    return actions.where(F.col("action").isin(*wanted))
+
+
 def catalog_delete(catalog: DataFrame, removed: DataFrame) -> DataFrame:
     """The catalog without the removed paths."""
     return _without(catalog, removed)
@@ -130,10 +135,10 @@ def modified_files(media: DataFrame, catalog: DataFrame, metadata: DataFrame) ->
     compared = ["abs_filename", *listed_as]
     return (
         media.select(compared)
+        .distinct()
         .withColumnsRenamed(listed_as)
         .join(catalog.select(compared), "abs_filename")
         .where(F.struct(*listed_as.values()) != F.struct(*listed_as))
-        .distinct()
         .join(metadata.select("abs_filename", "hash"), "abs_filename", "left")
     )
 

@@ -73,11 +73,11 @@ def _portions(work: DataFrame, key: str, calls: int, calls_per_commit: int) -> I
 
 
 def _stamp_log(stamp: Callable[..., DataFrame], stored: DataFrame, run_time: datetime) -> Change:
-    return rewrite_rows(LOG, stored.select("abs_filename"), lambda log: stamp(log, stored, run_time))
+    return rewrite_rows(LOG, stored, lambda log: stamp(log, stored, run_time))
 
 
 def _merge_metadata(updates: DataFrame) -> Change:
-    return rewrite_rows(METADATA, updates.select("abs_filename"), lambda rows: metadata.metadata_upsert(rows, updates))
+    return rewrite_rows(METADATA, updates, lambda rows: metadata.metadata_upsert(rows, updates))
 
 
 def update_metadata(
@@ -121,9 +121,9 @@ def merge_recorded_replies(state: Warehouse, replies: DataFrame, run_time: datet
     Only rows that differ are replaced, but every applied reply stamps the log. Returns the applied updates with
     their `action`.
     """
-    last = metadata.last_reply_per_path(usable(metadata.decode_recorded_replies(replies)))
+    last = metadata.last_reply_per_path(usable(metadata.decode_metadata(metadata.metadata_replies(replies))))
     updates = materialize(last.join(state[CATALOG], "abs_filename", "left_semi"), "updates")
-    concerned = state.part_holding(METADATA, updates.select("abs_filename"))
+    concerned = state.part_holding(METADATA, updates)
     compared = materialize(metadata.compare_updates(concerned, updates), "compared-updates")
     state.commit(
         _merge_metadata(compared.where(F.col("action") != metadata.UNCHANGED)),
@@ -133,8 +133,8 @@ def merge_recorded_replies(state: Warehouse, replies: DataFrame, run_time: datet
 
 
 def screen_recorded_replies(state: Warehouse, replies: DataFrame) -> DataFrame:
-    """Decode the metadata service's recorded replies and return them; quarantine the unusable with their bodies."""
-    decoded = materialize(metadata.decode_recorded_replies(replies), "decoded")
+    """Decode each recorded metadata reply once and return them all; quarantine the unusable with their bodies."""
+    decoded = materialize(metadata.decode_metadata(metadata.metadata_replies(replies).distinct()), "decoded")
     state.commit(upsert_rows(UNUSABLE_REPLIES, unusable(decoded)))
     return decoded
 
@@ -176,7 +176,7 @@ def update_captions(
 
     backlog = materialize(backlog, "caption-backlog")
     waiting = _unanswered(backlog, state[PENDING_CAPTIONS], "hash")
-    pictures = captions.with_previews(waiting, state.part_holding(METADATA, waiting.select("abs_filename")))
+    pictures = captions.with_previews(waiting, state.part_holding(METADATA, waiting))
     for portion in _portions(pictures, "hash", waiting.count(), calls_per_commit):
         state.commit(append_rows(PENDING_CAPTIONS, captions.generate_captions(portion, conf, model)))
 

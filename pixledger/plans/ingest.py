@@ -12,7 +12,7 @@ from pixledger.schemas import LISTINGS, MALFORMED_LISTING_ROWS, Table
 from pixledger.sources.database import Database
 from pixledger.sources.listing_files import read_listing
 from pixledger.sources.scratch import materialize, releasing_scratch
-from pixledger.sources.warehouse import Warehouse, replace_table, upsert_rows
+from pixledger.sources.warehouse import Warehouse, replace_table
 
 
 @releasing_scratch()
@@ -22,10 +22,11 @@ def load_listing(target: Warehouse, folder: str, file_format: str, zone: str) ->
     The files are parsed once. Loading a zone again replaces its table and its part of the quarantine.
     """
     records = materialize(read_listing(target.spark, folder, file_format, zone), "records")
-    this_zone = target.spark.range(1).select(F.lit(zone).alias("type"))
+    malformed = records.where("malformed").select(MALFORMED_LISTING_ROWS.columns)
+    of_other_zones = target[MALFORMED_LISTING_ROWS].where(F.col("type") != zone)
     target.commit(
         replace_table(LISTINGS[zone], records.where(~F.col("malformed"))),
-        upsert_rows(MALFORMED_LISTING_ROWS, records.where("malformed"), replacing=this_zone),
+        replace_table(MALFORMED_LISTING_ROWS, malformed.unionByName(of_other_zones)),
     )
 
 

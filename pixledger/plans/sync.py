@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pixledger.functions.times import from_micros, instant
 from pixledger.operators import sync
 from pixledger.operators.listings import media_filter
+from pixledger.operators.skew import join_usually_small
 from pixledger.schemas import CATALOG, DELETED_LOG, LOG, METADATA, SYNC_JOURNAL, SYNC_QUARANTINE
 from pixledger.sources.scratch import materialize, releasing_scratch
 from pixledger.sources.warehouse import Change, Warehouse, append_rows, rewrite_rows, upsert_rows
@@ -37,7 +38,7 @@ def sync_catalog(state: Warehouse, listing: DataFrame, run_time: datetime, alarm
     """
     newest = listing.agg(F.unix_micros(F.max("snapshot_time"))).first()[0]
     snapshot_time = run_time if newest is None else from_micros(newest)
-    if state.has_run_after(JOB, snapshot_time):
+    if snapshot_time < (state.last_run(JOB) or snapshot_time):
         _log.warning("ignoring the snapshot of %s: a newer one has been applied", snapshot_time)
         return
 
@@ -46,28 +47,21 @@ def sync_catalog(state: Warehouse, listing: DataFrame, run_time: datetime, alarm
         roots = sync.mass_deletion_guard(media, state[CATALOG], state[METADATA], alarm_share)
         if worst := roots.where("alarm").orderBy(F.desc("removed")).first():
             raise MassDeletionError(f"{worst.base_path} would lose {worst.removed} of its {worst.files} files")
-    state.commit(*_changes(state, media, run_time), runs={JOB: snapshot_time})
+    state.commit(*_changes(state, media, snapshot_time, run_time), runs={JOB: snapshot_time})
 
 
-def _changes(state: Warehouse, media: DataFrame, run_time: datetime) -> list[Change]:
-    """The difference is stored first. It is usually small, and then no table needs a shuffle to be updated."""
-    changed = materialize(sync.changed_paths(media, state[CATALOG]), "changed-paths")
-    new_rows = media.join(changed.where("is_new"), "abs_filename", "left_semi")
-    vetted = materialize(sync.vet_new_files(new_rows), "new-files")
-
-    removed = changed.where(~F.col("is_new")).select("abs_filename")
-    added = vetted.where(~F.col("conflicting"))
-    rejected = media.join(vetted.where("conflicting"), "abs_filename", "left_semi").distinct()
-    journal = removed.withColumn("action", F.lit(sync.REMOVED)).unionByName(
-        added.select("abs_filename", F.lit(sync.ADDED).alias("action"))
-    )
+def _changes(state: Warehouse, media: DataFrame, snapshot_time: datetime, run_time: datetime) -> list[Change]:
+    """The difference is stored first. If it is small, no table then needs a shuffle to be updated."""
+    actions = materialize(sync.sync_actions(media, state[CATALOG]), "sync-actions")
+    added, removed = sync.with_action(actions, sync.ADDED), sync.with_action(actions, sync.REMOVED)
+    changed = sync.with_action(actions, sync.ADDED, sync.REMOVED)
+    rejected = sync.with_action(actions, sync.REJECTED).select("abs_filename")
+    quarantined = join_usually_small(media.distinct(), rejected, ["abs_filename"], "left_semi", spread_by=media.columns)
     return [
         rewrite_rows(CATALOG, removed, lambda rows: sync.catalog_insert(sync.catalog_delete(rows, removed), added)),
         rewrite_rows(METADATA, removed, lambda rows: sync.metadata_cascade(rows, removed)),
-        rewrite_rows(
-            LOG, journal.drop("action"), lambda rows: sync.log_insert(sync.log_delete(rows, removed), added, run_time)
-        ),
+        rewrite_rows(LOG, changed, lambda rows: sync.log_insert(sync.log_delete(rows, removed), added, run_time)),
         append_rows(DELETED_LOG, sync.closed_log_rows(state[LOG], removed, run_time)),
-        append_rows(SYNC_JOURNAL, journal.withColumn("run_ts", instant(run_time))),
-        upsert_rows(SYNC_QUARANTINE, rejected, replacing=rejected.select("abs_filename", "snapshot_time")),
+        append_rows(SYNC_JOURNAL, changed.withColumn("run_ts", instant(run_time))),
+        upsert_rows(SYNC_QUARANTINE, quarantined, rejected.withColumn("snapshot_time", instant(snapshot_time))),
     ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pixledger.functions.messages import CAPTION_SERVICE, METADATA_SERVICE
 from pixledger.operators.captions import latest_caption
 from pixledger.operators.skew import spread_join
-from pixledger.operators.sync import REMOVED
+from pixledger.operators.sync import REMOVED, with_action
 from pixledger.plans import refresh
 from pixledger.plans.ingest import read_listings
 from pixledger.queries.inputs import RUN_TIME, scratch_branch
@@ -83,7 +83,7 @@ def incremental_refresh(spark: SparkSession, location: str) -> DataFrame:
     snapshots.incremental_refresh(listing, state, scratch_folder(spark, "progress"), *_recorded_services(state))
 
     path = "abs_filename"
-    removals = state[SYNC_JOURNAL].where(F.col("action") == REMOVED).select(path, "action")
+    removals = with_action(state[SYNC_JOURNAL], REMOVED).select(path, "action")
     return (
         state[CATALOG]
         .select(path, "type", "size")

@@ -33,7 +33,7 @@ SELECT *, n_new > 0 AS has_new FROM (
 
 def new_files(spark: SparkSession, location: str) -> DataFrame:
     """The distinct media rows of the newest snapshot whose path is not catalogued."""
-    return sync.new_files(newest_media(spark, location), *read(spark, location, CATALOG)).distinct()
+    return sync.new_files(newest_media(spark, location).distinct(), *read(spark, location, CATALOG))
 
 
 NEW_FILES_SQL = f"SELECT * FROM {NEWEST_MEDIA_ROWS} ANTI JOIN core_tree USING (abs_filename)"
@@ -48,7 +48,8 @@ REMOVED_FILES_SQL = f"SELECT * FROM core_tree ANTI JOIN {NEWEST_MEDIA_ROWS} USIN
 
 
 def _added_files(spark: SparkSession, location: str) -> DataFrame:
-    return sync.vet_new_files(new_files(spark, location)).where(~F.col("conflicting"))
+    actions = sync.sync_actions(newest_media(spark, location), *read(spark, location, CATALOG))
+    return sync.with_action(actions, sync.ADDED)
 
 
 ADDED_ROWS = f"""(
@@ -129,7 +130,7 @@ def sync_catalog(spark: SparkSession, location: str, run_time: datetime = RUN_TI
     actions = state[SYNC_JOURNAL].select(path, "action").unionByName(rejected)
     return (
         state[CATALOG]
-        .unionByName(actions.where(F.col("action") != sync.ADDED).select(path), allowMissingColumns=True)
+        .unionByName(sync.with_action(actions, sync.REMOVED, sync.REJECTED).select(path), allowMissingColumns=True)
         .join(actions, path, "left")
         .join(state[METADATA].select(path, "hash"), path, "left")
         .join(state[LOG].select(path, "tree_add_ts"), path, "left")

@@ -39,6 +39,8 @@ def read_listing(spark: SparkSession, folder: str, file_format: str, zone: str)
     A field that is absent or does not fit its type is null and makes the record malformed; the other fields keep
     their values, and `raw_record` has the text that could not be parsed. Spark parses only the fields that a query
     uses, so take all columns, or store the result, before relying on `raw_record`.
+
+    As records may span lines, each CSV file is read by one task. A large listing should come as many files.
     """
     if file_format not in _OPTIONS or zone not in LISTINGS:
         raise ValueError(f"expected a format of {FORMATS} and a zone of {tuple(LISTINGS)}")

@@ -24,7 +24,7 @@ from urllib.parse import unquote
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from pixledger.functions.times import to_micros
+from pixledger.functions.times import from_micros, to_micros
 from pixledger.schemas import Table
 from pixledger.sources import filesystem
 from pixledger.sources.tables import conform, read_files, table_path
@@ -61,19 +61,30 @@ def clear_table(table: Table) -> Change:
 def rewrite_rows(table: Table, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> Change:
     """Pass the files that hold one of the keys through `edit`, and leave all other files alone.
 
-    `edit` may add any rows, but may drop or alter only those that match a row of `keys` in all its columns.
+    `keys` has the table's key columns. `edit` may add any rows, but may drop or alter only those with such a key.
     """
     return Change(table, edit, touching=keys)
 
 
 def upsert_rows(table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> Change:
-    """Add rows in place of the stored ones that match `replacing`, by default those with the same table key."""
-    keys = rows.select(*table.key) if replacing is None else replacing
+    """Add rows in place of the stored ones with the keys in `replacing`, by default the rows' own keys."""
+    keys = (rows if replacing is None else replacing).select(*table.key)
     return rewrite_rows(
         table, keys, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(conform(rows, table))
     )
 
 
+def merge_rows(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Change:
+    """Add rows, letting `combine` reduce them and the stored rows with the same keys to one row per key."""
+    keys = rows.select(*table.key).distinct()
+
+    def edit(stored: DataFrame) -> DataFrame:
+        rivals = stored.join(keys, keys.columns, "left_semi").unionByName(conform(rows, table))
+        return stored.join(keys, keys.columns, "left_anti").unionByName(combine(rivals))
+
+    return rewrite_rows(table, keys, edit)
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int
@@ -119,16 +130,16 @@ class Warehouse:
         return sorted(set(written).difference(*self._version.files.values()))
 
     def part_holding(self, table: Table, keys: DataFrame) -> DataFrame:
-        """Read a part of the table that has all rows matching `keys`, so that a join to them can skip the rest."""
+        """Read a part of the table that has all rows with these keys, so that a join to them can skip the rest."""
         return read_files(self.spark, sorted(self._find(table, self.files(table), keys)), table)
 
     def has_run(self, job: str, moment: datetime) -> bool:
         """Whether a commit has recorded this run."""
         return to_micros(moment) in self._version.runs.get(job, ())
 
-    def has_run_after(self, job: str, moment: datetime) -> bool:
-        """Whether a commit has recorded a later run of the job."""
-        return any(recorded > to_micros(moment) for recorded in self._version.runs.get(job, ()))
+    def last_run(self, job: str) -> datetime | None:
+        """The latest moment that a commit has recorded for the job."""
+        return max(map(from_micros, self._version.runs.get(job, ())), default=None)
 
     def branch(self, location: str) -> Warehouse:
         """Start a new warehouse with this one's content. No data is copied, and this one never sees its changes."""
@@ -169,8 +180,8 @@ class Warehouse:
         large = {path for path, size in files.items() if size >= SMALL_FILE_BYTES}
         if not large:
             return set(files)
-        located = read_files(self.spark, sorted(large), table).select(*keys.columns, "_metadata.file_name")
-        hits = located.join(keys, keys.columns, "left_semi").select("file_name").distinct().collect()
+        located = read_files(self.spark, sorted(large), table).select(*table.key, "_metadata.file_name")
+        hits = located.join(keys, [*table.key], "left_semi").select("file_name").distinct().collect()
         names = {unquote(hit.file_name) for hit in hits}
         return {path for path in files if path not in large or posixpath.basename(path) in names}
 

@@ -26,22 +26,26 @@ from pixledger.operators.search import album_files
 from pixledger.operators.skew import spread_join
 from pixledger.operators.sync import new_files
 from pixledger.sources.scratch import materialize
-from pixledger.sources.warehouse import Change, append_rows, rewrite_rows, upsert_rows
+from pixledger.sources.warehouse import Change, append_rows, merge_rows, upsert_rows
 from pixledger.streaming.sink import Sink
 
 
+def _sightings_per_path(sightings: DataFrame) -> DataFrame:
+    extremes = {"first_seen": F.min, "last_seen": F.max, "max_size": F.max}
+    return sightings.groupBy("abs_filename").agg(*(pick(column).alias(column) for column, pick in extremes.items()))
+
+
 def watch_new_files(listing: DataFrame, catalog: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep `unknown_files`: media paths that a listing has shown and the catalog lacks, and when they were seen."""
-    sightings = (
-        new_files(media_filter(listing), catalog)
-        .groupBy("abs_filename")
-        .agg(
-            F.min("snapshot_time").alias("first_seen"),
-            F.max("snapshot_time").alias("last_seen"),
-            F.max("size").alias("max_size"),
-        )
+    """Keep `unknown_files`: media paths that a listing has shown and the catalog lacks, and when they were seen.
+
+    Minima and maxima can be merged any number of times, so the table itself is the state.
+    """
+    seen = F.col("snapshot_time")
+    return sink.start(
+        media_filter(listing).withColumns({"first_seen": seen, "last_seen": seen, "max_size": F.col("size")}),
+        lambda unknown: [merge_rows(schemas.UNKNOWN_FILES, unknown, _sightings_per_path)],
+        condense=lambda batch: new_files(_sightings_per_path(batch), catalog),
     )
-    return sink.start(sightings, lambda updated: [upsert_rows(schemas.UNKNOWN_FILES, updated)])
 
 
 def watch_duplicates(metadata: DataFrame, catalog: DataFrame, sink: Sink) -> StreamingQuery:
@@ -61,8 +65,8 @@ def watch_saved_search(
     """Keep `album`: the collection's files whose newest caption has the term. A newer caption can take them out."""
 
     def changes(newest: DataFrame) -> list[Change]:
-        files = album_files(newest, catalog, metadata, term)
-        return [upsert_rows(schemas.ALBUM, files, replacing=newest.select("hash"))]
+        outdated = spread_join(sink.tables[schemas.ALBUM], newest, ["hash"], "left_semi", spread_by=["abs_filename"])
+        return [upsert_rows(schemas.ALBUM, album_files(newest, catalog, metadata, term), replacing=outdated)]
 
     return sink.start(latest_caption(captions), changes)
 
@@ -74,15 +78,8 @@ def watch_metadata_replies(replies: DataFrame, sink: Sink) -> StreamingQuery:
     """
 
     def changes(decoded: DataFrame) -> list[Change]:
-        arrived = usable(decoded).select(schemas.REPLIED_METADATA.columns)
-        paths = arrived.select("abs_filename")
-
-        def merge(stored: DataFrame) -> DataFrame:
-            rivals = stored.join(paths, "abs_filename", "left_semi").unionByName(arrived)
-            return stored.join(paths, "abs_filename", "left_anti").unionByName(last_reply_per_path(rivals))
-
         return [
-            rewrite_rows(schemas.REPLIED_METADATA, paths, merge),
+            merge_rows(schemas.REPLIED_METADATA, usable(decoded), last_reply_per_path),
             upsert_rows(schemas.UNUSABLE_REPLIES, unusable(decoded).distinct()),
         ]
 

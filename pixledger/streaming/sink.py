@@ -23,17 +23,22 @@ class Sink:
     progress: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, changes: Callable[[DataFrame], Iterable[Change]]) -> StreamingQuery:
-        """Commit the `changes` for each batch of new or updated rows.
+    def start(
+        self,
+        stream: DataFrame,
+        changes: Callable[[DataFrame], Iterable[Change]],
+        condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> StreamingQuery:
+        """Commit the `changes` for each batch of new or updated rows, after passing the batch through `condense`.
 
         Spark replays the batch during which a job stopped, so applying the changes twice must equal applying them
-        once. The batch is stored first, which runs the stream's stateful operators exactly once.
+        once. The condensed batch is stored first, which runs the stream's stateful operators exactly once.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.progress)
-        return writer.trigger(**trigger).foreachBatch(lambda batch, _: self._apply(batch, changes)).start()
+        return writer.trigger(**trigger).foreachBatch(lambda batch, _: self._apply(condense(batch), changes)).start()
 
     @releasing_scratch()
     def _apply(self, batch: DataFrame, changes: Callable[[DataFrame], Iterable[Change]]) -> None:
-        # The stream's own session has adaptive execution turned off, so the batch is read back in the caller's.
+        # A stateful stream's own session has adaptive execution turned off, so the batch is read in the caller's.
         self.tables.commit(*changes(materialize(batch, "batch", session=self.tables.spark)))

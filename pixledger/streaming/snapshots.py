@@ -52,12 +52,15 @@ def incremental_refresh(
     A snapshot's time is its run time. One that was applied before, or is older than the state, changes nothing.
     """
     landed = _land(listing, progress)
+    if synced := state.last_run(sync.JOB):
+        landed = landed.where(F.col(_SNAPSHOT) >= to_micros(synced))
     if complete_through:
         landed = landed.where(F.col(_SNAPSHOT) <= to_micros(complete_through))
     applied = []
     for (micros,) in sorted(landed.select(_SNAPSHOT).distinct().collect()):
         moment = from_micros(micros)
-        if due_marts(state, moment) and not state.has_run_after(sync.JOB, moment):
+        # The marts come last, so a snapshot that was synced but has none was interrupted.
+        if due_marts(state, moment):
             snapshot = landed.where(F.col(_SNAPSHOT) == micros).drop(_SNAPSHOT)
             full_refresh(state, snapshot, metadata_service, caption_model, moment, alarm_share)
             applied.append(moment)

@@ -35,7 +35,7 @@ def test_changes_are_seen_after_reopening_but_not_by_earlier_readers(spark, tmp_
     assert sizes_in(reopened[CATALOG]) == {"a": 5, "b": 2, "c": 3}
     assert sizes_in(before) == {"a": 1}
     assert [reopened.has_run("job", day) for day in (DAY_1, DAY_2)] == [False, True]
-    assert [reopened.has_run_after("job", day) for day in (DAY_1, DAY_2)] == [True, False]
+    assert (reopened.last_run("job"), reopened.last_run("other job")) == (DAY_2, None)
 
     reopened.commit(replace_table(CATALOG, files(spark, z=9)))
     assert sizes_in(reopened[CATALOG]) == {"z": 9}
@@ -68,7 +68,7 @@ def test_large_files_without_a_changed_key_stay_in_place(spark, tmp_path, monkey
         write_folder(tmp_path, {CATALOG: [catalogued(name, size=1), catalogued(name * 2, size=1)]}, f"part {name}+%41")
     state = Warehouse(spark, tmp_path)
     before = state.files(CATALOG)
-    assert sizes_in(state.part_holding(CATALOG, files(spark, c=0).select("abs_filename"))) == {"c": 1, "cc": 1}
+    assert sizes_in(state.part_holding(CATALOG, files(spark, c=0))) == {"c": 1, "cc": 1}
 
     state.commit(upsert_rows(CATALOG, files(spark, b=7, new=8)))
     assert [Path(path).stem for path in before.keys() - state.files(CATALOG).keys()] == ["part b+%41"]
