@@ -8,8 +8,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from pixledger.operators import skew
 from pixledger.session import build_session
+from tests.hardships import under_strain
 from tests.libraries import awkward_library, blank_library, write_folder
 
 
@@ -26,21 +26,9 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture
-def strained(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[SparkSession]:
-    """The session as if tiny tables were huge and far from UTC: frequent keys are split and nothing fits in memory."""
-    monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 3)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
-    settings = {
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name, value in before.items():
-        spark.conf.set(name, value)
+def strained(spark: SparkSession) -> Iterator[SparkSession]:
+    with under_strain(spark):
+        yield spark
 
 
 @pytest.fixture(scope="session")

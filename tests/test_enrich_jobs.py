@@ -14,8 +14,8 @@ from pixledger.schemas import CAPTIONS, CATALOG, LOG, METADATA, SERVICE_REPLIES
 from pixledger.sources.services import live_service
 from pixledger.sources.warehouse import Warehouse
 from tests.comparing import by_key, rows
+from tests.hardships import stopped_after
 from tests.libraries import DAY_1, DAY_2, DAY_3, DAY_4, catalogued, frame, metadata_body, write_folder
-from tests.stopping import stopped_after
 
 
 class Recorder:

@@ -1,23 +1,51 @@
 """Every query that has an SQL statement returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pixledger.queries import all_queries, sql_of
 from tests.comparing import assert_matches_sql
+from tests.hardships import under_strain
+
+pytestmark = pytest.mark.parametrize("query", [query for query in all_queries().values() if sql_of(query)])
+
+
+def compare_side_by_side(request, spark, location):
+    """Run the comparisons of all selected tests that use a fixture. One small query alone leaves the cores idle."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    selected = [test.callspec.params["query"] for test in tests]
+
+    def compare(query):
+        return assert_matches_sql(query(spark, location), location, sql_of(query))
+
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, query) for query in selected}
+
+
+@pytest.fixture(scope="module")
+def matching_sample_rows(request, spark, sample):
+    return compare_side_by_side(request, spark, sample)
+
+
+@pytest.fixture(scope="module")
+def matching_awkward_rows(request, spark, awkward):
+    with under_strain(spark):
+        return compare_side_by_side(request, spark, awkward)
+
 
-stated_queries = pytest.mark.parametrize("query", [query for query in all_queries().values() if sql_of(query)])
+@pytest.fixture(scope="module")
+def matching_blank_rows(request, spark, blank):
+    return compare_side_by_side(request, spark, blank)
 
 
-@stated_queries
-def test_on_the_sample(spark, sample, query):
-    assert assert_matches_sql(query(spark, sample), sample, sql_of(query)) > 0
+def test_on_the_sample(matching_sample_rows, query):
+    assert matching_sample_rows[query].result() > 0
 
 
-@stated_queries
-def test_on_awkward_rows_with_frequent_keys_split(strained, awkward, query):
-    assert assert_matches_sql(query(strained, awkward), awkward, sql_of(query)) > 0
+def test_on_awkward_rows_with_frequent_keys_split(matching_awkward_rows, query):
+    assert matching_awkward_rows[query].result() > 0
 
 
-@stated_queries
-def test_on_empty_tables(spark, blank, query):
-    assert_matches_sql(query(spark, blank), blank, sql_of(query))
+def test_on_empty_tables(matching_blank_rows, query):
+    matching_blank_rows[query].result()

@@ -16,6 +16,7 @@ from pixledger.sources.services import recorded_service
 from pixledger.sources.warehouse import Warehouse
 from pixledger.streaming.snapshots import incremental_refresh, stream_listings
 from tests.comparing import by_key, duckdb_result, in_order, rows
+from tests.hardships import stopped_after
 from tests.libraries import (
     DAY_1,
     DAY_2,
@@ -28,7 +29,6 @@ from tests.libraries import (
     read_rows,
     write_folder,
 )
-from tests.stopping import stopped_after
 
 
 def services_from(replies):

@@ -13,8 +13,8 @@ from pixledger.streaming import monitors
 from pixledger.streaming.sink import Sink
 from pixledger.streaming.snapshots import stream_listings
 from tests.comparing import assert_matches_sql, rows
+from tests.hardships import stopped_after
 from tests.libraries import DAY_1, DAY_2, DAY_3, awkward_library, catalogued, frame, write_folder
-from tests.stopping import stopped_after
 
 
 class Feed:
