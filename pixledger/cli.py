@@ -1,4 +1,4 @@
-"""Run the jobs and queries of a photo warehouse. Use `python -m pixledger` or spark-submit."""
+"""Run the jobs and queries of a photo warehouse, with `python -m pixledger` or spark-submit."""
 
 from __future__ import annotations
 
@@ -7,14 +7,16 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from pixledger import schemas
 from pixledger.functions.messages import CAPTION_SERVICE, METADATA_SERVICE
+from pixledger.operators.answers import run_summary
 from pixledger.operators.metadata import refused_paths
 from pixledger.operators.reports import CAPTION_TERM
-from pixledger.plans import enrich, ingest, layout, marts, refresh, sync, views
+from pixledger.plans import discovery, enrich, ingest, layout, marts, refresh, sync, views
 from pixledger.queries import all_queries
 from pixledger.session import build_session
 from pixledger.sources import services
@@ -27,10 +29,60 @@ from pixledger.sources.warehouse import Warehouse
 from pixledger.streaming import monitors, snapshots
 from pixledger.streaming.sink import Sink
 
+_Argument = Callable[[ArgumentParser], object]
+_Command = Callable[[Namespace], None]
+
+_COMMANDS: dict[_Command, Sequence[_Argument]] = {}
 _TABLES = {table.name: table for table in schemas.ALL_TABLES}
 _MONITORS = ("new-files", "duplicates", "service-health", "saved-search", "metadata-replies", "caption-delay")
 
 
+def _command(*arguments: _Argument) -> Callable[[_Command], _Command]:
+    """Make a function a subcommand with these arguments, named after it and described by its docstring."""
+
+    def register(run: _Command) -> _Command:
+        _COMMANDS[run] = arguments
+        return run
+
+    return register
+
+
+def _argument(name: str, meaning: str | None = None, **settings: Any) -> _Argument:
+    return lambda parser: parser.add_argument(name, help=meaning, **settings)
+
+
+def _pairs(name: str, meaning: str) -> _Argument:
+    def pair(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    return _argument(name, meaning, type=pair, action="append", default=[], metavar="NAME=VALUE")
+
+
+_STATE = _argument("--state", "location of the warehouse", required=True)
+_RUN_TIME = _argument("--run-time", "by default now; repeat it when restarting a run", type=datetime.fromisoformat)
+_TABLE = _argument("table", choices=_TABLES, metavar="table")
+_LISTINGS = _argument("--listings", "location of the listing tables, by default the warehouse")
+_ALARM_SHARE = _argument("--alarm-share", "stop if a library root would lose more than this share", type=float)
+_METADATA_SERVICE = _argument("--metadata-service", "a URL, 'files' to hash them here, or 'recorded'", required=True)
+_CAPTION_MODEL = _argument("--caption-model", "a URL, or 'recorded'", required=True)
+_FAIL_ON_ERROR = _argument("--fail-on-error", "store the good answers, but fail if any call did", action="store_true")
+_CALLS = (
+    _argument("--tasks", "tasks that call a service at once", type=int),
+    _argument("--time-limit", "seconds allowed for one call", type=float),
+)
+_STREAM = (
+    _argument("--source", "plain table folder in which input files appear", required=True),
+    _argument("--progress", "shared folder in which this stream keeps its progress", required=True),
+    _argument("--files-per-batch", type=int),
+)
+_DATABASE = (_argument("--url", "JDBC URL", required=True), _pairs("--option", "JDBC option"))
+_OUTPUT = (
+    _argument("--output", "new Parquet folder for the result, which is otherwise printed"),
+    _argument("--rows", "rows to print", type=int, default=20),
+)
+
+
 def _open(location: str, create: bool = False) -> Warehouse:
     return Warehouse(build_session(), location, create=create)
 
@@ -54,6 +106,14 @@ def _caption_model(args: Namespace, state: Warehouse) -> services.Service:
     return services.http_caption_model(args.caption_model, args.time_limit or services.CAPTION_TIME_LIMIT, args.tasks)
 
 
+def _report_calls(attempts: DataFrame, args: Namespace) -> None:
+    summary = run_summary(attempts, args.run_time).first()
+    message = f"{summary.failed} of {summary.attempts} calls failed"
+    if summary.failed and args.fail_on_error:
+        raise SystemExit(message)
+    print(message)
+
+
 def _emit(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -61,39 +121,78 @@ def _emit(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=80)
 
 
+@_command(
+    _argument("zone", choices=schemas.ZONES),
+    _argument("folder"),
+    _argument("--format", choices=FORMATS, default="csv"),
+    _STATE,
+)
 def _load(args: Namespace) -> None:
     """Load one zone's listing files and quarantine malformed records."""
     ingest.load_listing(_open(args.state, create=True), args.folder, args.format, args.zone)
 
 
+@_command(_STATE, _RUN_TIME, _LISTINGS, _ALARM_SHARE)
 def _sync(args: Namespace) -> None:
     """Bring the catalog, its metadata and the logs in line with the newest listings."""
     sync.sync_catalog(_open(args.state, create=True), _listing(args), args.run_time, args.alarm_share)
 
 
+@_command(
+    _STATE,
+    _RUN_TIME,
+    _METADATA_SERVICE,
+    *_CALLS,
+    _FAIL_ON_ERROR,
+    _argument("--skip-refused", "leave out paths refused in earlier runs", action="store_true"),
+)
 def _enrich(args: Namespace) -> None:
     """Get hash, EXIF and preview for the files that lack them."""
     state = _open(args.state)
     skip = refused_paths(state[schemas.METADATA_FAILURES]) if args.skip_refused else None
-    enrich.update_metadata(state, _metadata_service(args, state), args.run_time, skip)
+    _report_calls(enrich.update_metadata(state, _metadata_service(args, state), args.run_time, skip), args)
 
 
+@_command(_STATE, _RUN_TIME)
+def _merge_replies(args: Namespace) -> None:
+    """Merge the recorded metadata replies into the metadata, also over rows that exist."""
+    state = _open(args.state)
+    enrich.merge_recorded_replies(state, state[schemas.SERVICE_REPLIES], args.run_time)
+
+
+@_command(_argument("model"), _argument("prompt"), _STATE, _RUN_TIME)
 def _select_model(args: Namespace) -> None:
     """Choose the model and prompt for later captions."""
     print(enrich.select_caption_conf(_open(args.state, create=True), args.model, args.prompt, args.run_time))
 
 
+@_command(_STATE, _RUN_TIME, _CAPTION_MODEL, *_CALLS, _FAIL_ON_ERROR)
 def _caption(args: Namespace) -> None:
     """Caption each uncaptioned picture once."""
     state = _open(args.state)
-    enrich.update_captions(state, _caption_model(args, state), args.run_time)
+    _report_calls(enrich.update_captions(state, _caption_model(args, state), args.run_time), args)
+
+
+@_command(_STATE)
+def _backfill_stamps(args: Namespace) -> None:
+    """Give every copy of a captioned picture its caption stamp in the live log."""
+    enrich.backfill_caption_stamps(_open(args.state))
 
 
+@_command(_STATE, _RUN_TIME, _argument("--marts", "location of the marts, by default the warehouse"))
 def _marts(args: Namespace) -> None:
     """Append the five history marts and replace the duplicates table."""
     marts.refresh_marts(_open(args.state), _open(args.marts or args.state, create=True), args.run_time)
 
 
+@_command(_STATE)
+def _index(args: Namespace) -> None:
+    """Rebuild the keyword index over the newest captions."""
+    state = _open(args.state)
+    discovery.refresh_word_index(state, state)
+
+
+@_command(_STATE, _RUN_TIME, _LISTINGS, _ALARM_SHARE, _METADATA_SERVICE, _CAPTION_MODEL, *_CALLS)
 def _refresh(args: Namespace) -> None:
     """Sync, enrich, caption and refresh the marts."""
     state = _open(args.state, create=True)
@@ -101,8 +200,17 @@ def _refresh(args: Namespace) -> None:
     refresh.full_refresh(state, _listing(args), *both, args.run_time, args.alarm_share)
 
 
+@_command(
+    _STATE,
+    *_STREAM,
+    _argument("--complete-through", "start of the last finished crawl", type=datetime.fromisoformat),
+    _ALARM_SHARE,
+    _METADATA_SERVICE,
+    _CAPTION_MODEL,
+    *_CALLS,
+)
 def _catch_up(args: Namespace) -> None:
-    """Refresh once for each listing snapshot that has arrived since the last call."""
+    """Refresh once for each complete snapshot that has arrived; by default, for all but the newest."""
     state = _open(args.state, create=True)
     both = _metadata_service(args, state), _caption_model(args, state)
     listing = snapshots.stream_listings(state.spark, args.source, args.files_per_batch)
@@ -112,9 +220,17 @@ def _catch_up(args: Namespace) -> None:
     print(f"applied {len(applied)} snapshots", *applied, sep="\n")
 
 
+@_command(
+    _argument("monitor", choices=_MONITORS),
+    _STATE,
+    *_STREAM,
+    _argument("--target", "location of this job's own tables", required=True),
+    _argument("--interval", "keep running and look for input this often, such as '5 minutes'"),
+    _argument("--term", "the saved search's term", default=CAPTION_TERM),
+)
 def _watch(args: Namespace) -> None:
     """Keep one table current from a stream."""
-    state = _open(args.state, create=True)
+    state = _open(args.state)
     sink = Sink(_open(args.target, create=True), args.progress, args.interval)
     catalog, metadata = state[schemas.CATALOG], state[schemas.METADATA]
 
@@ -138,131 +254,81 @@ def _watch(args: Namespace) -> None:
     query.awaitTermination()
 
 
+@_command(
+    _argument("tables", nargs="+", choices=_TABLES, metavar="table"),
+    _STATE,
+    *_DATABASE,
+    _argument("--connections", type=int, default=Database.connections),
+    _argument("--prefix", "put before each name in the database, such as 'photos.'", default=""),
+)
 def _export(args: Namespace) -> None:
     """Copy tables to a relational database, in place of any earlier copy."""
     database = Database(args.url, dict(args.option), args.connections)
     ingest.export_tables(_open(args.state), database, {_TABLES[name]: args.prefix + name for name in args.tables})
 
 
+@_command(
+    _TABLE,
+    _argument("name", "the table's name in the database"),
+    _STATE,
+    *_DATABASE,
+    _argument("--where", "one of several disjoint parts to read at once", action="append", default=[]),
+)
 def _import(args: Namespace) -> None:
     """Replace a table with the rows of a database table, for example to move in from an existing database."""
-    database = Database(args.url, dict(args.option), args.connections)
+    database = Database(args.url, dict(args.option))
     ingest.import_table(_open(args.state, create=True), database, _TABLES[args.table], args.name, args.where)
 
 
+@_command(_TABLE, _STATE)
 def _compact(args: Namespace) -> None:
     """Rewrite a table in key order, merging its small files."""
     layout.compact_table(_open(args.state), _TABLES[args.table])
 
 
+@_command(_argument("prefix", "put before each name, such as 'photos.'"), _argument("buckets", type=int), _STATE)
 def _bucket(args: Namespace) -> None:
-    """Copy the catalog, metadata and live log to catalog tables that join by path without a shuffle."""
+    """Copy the tables keyed by path into Spark's catalog, where they join without a shuffle."""
     layout.publish_bucketed(_open(args.state), args.prefix, args.buckets)
 
 
+@_command(_STATE)
 def _superseded(args: Namespace) -> None:
-    """List the data files that the newest version does not use."""
+    """List the data files that the newest version does not use. Run it while no job is writing."""
     print(*_open(args.state).superseded_files(), sep="\n")
 
 
+@_command(_argument("text"), _pairs("--bind", "value of a :NAME marker"), _STATE, *_OUTPUT)
 def _sql(args: Namespace) -> None:
     """Run SQL over the tables and report views."""
     _emit(views.run_sql(_open(args.state), args.text, dict(args.bind)), args)
 
 
+@_command(_argument("name", choices=all_queries(), metavar="name"), _STATE, *_OUTPUT)
 def _query(args: Namespace) -> None:
-    """Run a ready-made query. The state is not changed."""
+    """Run a ready-made query. The warehouse is not changed."""
     _emit(all_queries()[args.name](build_session(), args.state), args)
 
 
+@_command()
 def _queries(_: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in sorted(all_queries().items()):
         print(f"{name:<28}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _pair(text: str) -> tuple[str, str]:
-    name, value = text.split("=", 1)
-    return name, value
-
-
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="pixledger", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(run: Callable[[Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
-        name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
-        added.set_defaults(run=run)
-        return added
-
-    state, timed, listings, guard, calls, metadata, model, stream, database, output = (
-        ArgumentParser(add_help=False) for _ in range(10)
-    )
-    pairs = dict(type=_pair, action="append", default=[], metavar="NAME=VALUE")
-    state.add_argument("--state", required=True, help="location of the warehouse")
-    timed.add_argument(
-        "--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="repeat it when restarting a run"
-    )
-    listings.add_argument("--listings", help="location of the listing tables, by default the warehouse")
-    guard.add_argument("--alarm-share", type=float, help="stop if a library root would lose more than this share")
-    calls.add_argument("--tasks", type=int, help="tasks that call a service at once")
-    calls.add_argument("--time-limit", type=float, help="seconds allowed for one call")
-    metadata.add_argument("--metadata-service", required=True, help="a URL, 'files' to hash them here, or 'recorded'")
-    model.add_argument("--caption-model", required=True, help="a URL, or 'recorded'")
-    stream.add_argument("--source", required=True, help="plain table folder in which input files appear")
-    stream.add_argument("--progress", required=True, help="shared folder in which this stream keeps its progress")
-    stream.add_argument("--files-per-batch", type=int)
-    database.add_argument("--url", required=True, help="JDBC URL")
-    database.add_argument("--option", help="JDBC option", **pairs)
-    database.add_argument("--connections", type=int, default=Database.connections)
-    output.add_argument("--output", help="new Parquet folder for the result, which is otherwise printed")
-    output.add_argument("--rows", type=int, default=20, help="rows to print")
-
-    load = command(_load, state)
-    load.add_argument("zone", choices=schemas.ZONES)
-    load.add_argument("folder")
-    load.add_argument("--format", choices=FORMATS, default="csv")
-    command(_sync, state, timed, listings, guard)
-    enriching = command(_enrich, state, timed, metadata, calls)
-    enriching.add_argument("--skip-refused", action="store_true", help="leave out paths refused in earlier runs")
-    selecting = command(_select_model, state, timed)
-    selecting.add_argument("model")
-    selecting.add_argument("prompt")
-    command(_caption, state, timed, model, calls)
-    command(_marts, state, timed).add_argument("--marts", help="location of the marts, by default the warehouse")
-    command(_refresh, state, timed, listings, guard, metadata, model, calls)
-    catching_up = command(_catch_up, state, stream, guard, metadata, model, calls)
-    catching_up.add_argument("--complete-through", type=datetime.fromisoformat, help="start of the last finished crawl")
-    watch = command(_watch, state, stream)
-    watch.add_argument("monitor", choices=_MONITORS)
-    watch.add_argument("--target", required=True, help="location of this job's own tables")
-    watch.add_argument("--interval", help="keep running and look for input this often, such as '5 minutes'")
-    watch.add_argument("--term", default=CAPTION_TERM, help="the saved search's term")
-    export = command(_export, state, database)
-    export.add_argument("tables", nargs="+", choices=_TABLES, metavar="table")
-    export.add_argument("--prefix", default="", help="put before each name in the database, such as 'photos.'")
-    importing = command(_import, state, database)
-    importing.add_argument("table", choices=_TABLES, metavar="table")
-    importing.add_argument("name", help="the table's name in the database")
-    importing.add_argument("--where", action="append", default=[], help="one of several disjoint parts to read at once")
-    command(_compact, state).add_argument("table", choices=_TABLES, metavar="table")
-    bucket = command(_bucket, state)
-    bucket.add_argument("prefix", help="put before each name in Spark's catalog, such as 'photos.'")
-    bucket.add_argument("buckets", type=int)
-    command(_superseded, state)
-    sql = command(_sql, state, output)
-    sql.add_argument("text")
-    sql.add_argument("--bind", help="value of a :NAME marker", **pairs)
-    command(_query, state, output).add_argument("name", choices=all_queries(), metavar="name")
-    command(_queries)
-    return parser
-
-
 @releasing_scratch()
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
+    parser = ArgumentParser(prog="pixledger", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for run, arguments in _COMMANDS.items():
+        command = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run, run_time=datetime.now(UTC))
+        for add_to in arguments:
+            add_to(command)
+    args = parser.parse_args(argv)
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pixledger").setLevel(logging.INFO)
-    args = _parser().parse_args(argv)
     args.run(args)

@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixledger.file_kinds import JPEG_EXTENSIONS, RAW_EXTENSIONS
 from pixledger.functions import paths
 from pixledger.operators.contents import catalog_contents, in_zone
 from pixledger.operators.skew import slices_needed, spread_join
 from pixledger.schemas import ARCHIVE, COLLECTION, TRASH, ZONES
 
-RAW_EXTENSIONS = ("nef", "rw2")
-JPEG_EXTENSIONS = ("jpeg", "jpg")
-
 
 def duplicate_counts(contents: DataFrame) -> DataFrame:
     """Per content that the collection holds repeatedly, its copies and the bytes of all but the largest."""

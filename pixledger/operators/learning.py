@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -51,7 +52,7 @@ def subject_examples(
     contents: DataFrame, captions: DataFrame, terms: Sequence[str] = (CAPTION_TERM, PATH_TERM)
 ) -> DataFrame:
     """Per captioned content of the collection, its caption's words, labelled by whether a path names the subject."""
-    named = reduce(lambda a, b: a | b, (mentions("relative_path", term) for term in terms))
+    named = reduce(or_, (mentions("relative_path", term) for term in terms))
     labelled = in_zone(contents, COLLECTION).groupBy("hash").agg(F.bool_or(named).alias("label"))
     return _examples(labelled.join(latest_caption(captions), "hash"), _word_set("caption"))
 

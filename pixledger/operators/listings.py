@@ -12,19 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixledger.file_kinds import EDITOR_CACHE, HIDDEN, LISTING_FILE, MEDIA_EXTENSIONS, SIDECAR_EXTENSIONS
 from pixledger.functions import paths
 from pixledger.operators.skew import join_usually_small
 from pixledger.schemas import ARCHIVE, COLLECTION, TRASH, ZONES
 
-# File extensions, compared in any case, and the path markers of files that are never catalogued.
-IMAGE_EXTENSIONS = ("gif", "heic", "jpeg", "jpg", "nef", "png", "rw2")
-VIDEO_EXTENSIONS = ("mov", "mp4")
-MEDIA_EXTENSIONS = IMAGE_EXTENSIONS + VIDEO_EXTENSIONS
-SIDECAR_EXTENSIONS = ("xmp",)
-EDITOR_CACHE = "/captureone/"
-HIDDEN = "/."
-LISTING_FILE = "/tree.csv"
-
 
 def tag_zones(collection: DataFrame, archive: DataFrame, trash: DataFrame) -> DataFrame:
     """Unite the three zones' rows, batch or streaming, under their zone as `type`. Nothing is shuffled."""

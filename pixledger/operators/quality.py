@@ -5,58 +5,71 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixledger.functions.messages import is_refusal
 from pixledger.functions.times import period_start
 from pixledger.operators.skew import greatest_row, slices_needed, spread_join
-from pixledger.schemas import CAPTION_CONF, CAPTIONS, CATALOG, CONF_SELECTION, LOG, METADATA, STATE_TABLES, Table
+from pixledger.schemas import CAPTION_CONF, CAPTIONS, CATALOG, CONF_SELECTION, DELETED_LOG, LOG, METADATA, Table
 
 MIN_STREAK = 3
 
-# (table, rule, column, the table whose key that column must hold)
-_LINKS = (
-    (METADATA, "orphan", "abs_filename", CATALOG),
-    (LOG, "orphan", "abs_filename", CATALOG),
-    (CAPTIONS, "orphan", "caption_conf_id", CAPTION_CONF),
-    (CONF_SELECTION, "orphan", "caption_conf_id", CAPTION_CONF),
-    (CATALOG, "not_logged", "abs_filename", LOG),
+# Columns whose values are counted together, in one shuffle per group: every table's key, and what points to it.
+_COMPARED_COLUMNS = (
+    {CATALOG: CATALOG.key, METADATA: METADATA.key, LOG: LOG.key},
+    {CAPTION_CONF: CAPTION_CONF.key, CAPTIONS: ("caption_conf_id",), CONF_SELECTION: ("caption_conf_id",)},
+    {CAPTIONS: CAPTIONS.key},
+    {CONF_SELECTION: CONF_SELECTION.key},
+    {DELETED_LOG: DELETED_LOG.key},
 )
-
-
-def _report(counts: DataFrame, table: Table) -> DataFrame:
-    """Turn one row with a column per rule into one row per rule."""
-    named = counts.fillna(0).select(F.lit(table.name).alias("table_name"), "*")
-    return named.unpivot("table_name", counts.columns, "rule", "n_violations")
-
-
-def _own_violations(rows: DataFrame, table: Table) -> DataFrame:
-    incomplete = reduce(lambda a, b: a | b, (F.isnull(column) for column in table.required))
-    per_key = rows.groupBy(*table.key).agg(F.count("*").alias("rows"), F.count_if(incomplete).alias("incomplete"))
-    return per_key.agg(F.sum(F.col("rows") - 1).alias("repeated_key"), F.sum("incomplete").alias("null_value"))
-
-
-def _broken_links(children: DataFrame, parents: DataFrame, rule: str) -> DataFrame:
-    """Count the rows of one single-column table whose value the other lacks. Frequent values combine map-side."""
-    asked = children.toDF("value").withColumn("is_parent", F.lit(False))
-    known = parents.toDF("value").dropna().withColumn("is_parent", F.lit(True))
+# For a table, the rule that its rows break if another table lacks their value.
+_LINKS = {
+    CATALOG: ("not_logged", LOG),
+    METADATA: ("orphan", CATALOG),
+    LOG: ("orphan", CATALOG),
+    CAPTIONS: ("orphan", CAPTION_CONF),
+    CONF_SELECTION: ("orphan", CAPTION_CONF),
+}
+
+
+def _violations(tables: Mapping[Table, DataFrame], compared: Mapping[Table, tuple[str, ...]]) -> DataFrame:
+    names = next(iter(compared.values()))
+
+    def values_of(table: Table) -> DataFrame:
+        incomplete = reduce(or_, map(F.isnull, table.required))
+        return tables[table].select(*compared[table], F.lit(table.name), incomplete).toDF(*names, "from", "incomplete")
+
+    def rows_of(table: Table) -> Column:
+        return F.count_if(F.col("from") == table.name)
+
+    per_value = {}
+    for table, columns in compared.items():
+        if columns == table.key:
+            per_value[table, "repeated_key"] = F.greatest(rows_of(table) - 1, F.lit(0))
+            per_value[table, "null_value"] = F.count_if((F.col("from") == table.name) & F.col("incomplete"))
+        rule, parent = _LINKS.get(table, (None, None))
+        if parent in compared:
+            per_value[table, rule] = F.when((rows_of(parent) == 0) | F.isnull(names[0]), rows_of(table))
+
+    totals = [
+        F.struct(F.lit(table.name), F.lit(rule), F.zeroifnull(F.sum(F.col("found")[i])))
+        for i, (table, rule) in enumerate(per_value)
+    ]
     return (
-        asked.unionByName(known)
-        .groupBy("value")
-        .agg(F.count("*").alias("rows"), F.bool_or("is_parent").alias("found"))
-        .agg(F.sum(F.when(~F.col("found"), F.col("rows"))).alias(rule))
+        reduce(DataFrame.unionByName, map(values_of, compared))
+        .groupBy(*names)
+        .agg(F.array(*per_value.values()).alias("found"))
+        .agg(F.array(*totals).alias("totals"))
+        .select(F.inline("totals").alias("table_name", "rule", "n_violations"))
     )
 
 
 def constraint_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """The number of violations, zero included, of each key, required column and link of the state tables."""
-    reports = [_report(_own_violations(tables[table], table), table) for table in STATE_TABLES]
-    for table, rule, column, parent in _LINKS:
-        broken = _broken_links(tables[table].select(column), tables[parent].select(*parent.key), rule)
-        reports.append(_report(broken, table))
-    return reduce(DataFrame.unionByName, reports)
+    return reduce(DataFrame.unionByName, (_violations(tables, compared) for compared in _COMPARED_COLUMNS))
 
 
 def audit_log_drift(catalog: DataFrame, metadata: DataFrame, log: DataFrame) -> DataFrame:

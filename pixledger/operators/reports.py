@@ -7,17 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixledger.file_kinds import EXPECTED_EXTENSIONS, IMAGE_EXTENSIONS, VIDEO_EXTENSIONS
 from pixledger.functions import paths
 from pixledger.functions.exif import camera_tags
 from pixledger.functions.text import mentions
 from pixledger.operators.captions import latest_caption, uncaptioned, with_previews
 from pixledger.operators.contents import catalogued_in, in_zone
-from pixledger.operators.listings import IMAGE_EXTENSIONS, MEDIA_EXTENSIONS, VIDEO_EXTENSIONS
 from pixledger.operators.skew import greatest_row, spread_join
 from pixledger.schemas import COLLECTION
 
-# Extensions that are no surprise in the catalog: those a sync admits, and two more media formats.
-EXPECTED_EXTENSIONS = (*MEDIA_EXTENSIONS, "avi", "bmp")
 # The saved search for bird pictures: an English term for captions and a Russian one for folder names.
 CAPTION_TERM, PATH_TERM = "bird", "птиц"
 # The piece of a path that names its top-level folder in /<mount>/<library>/<zone>/<folder>/...

@@ -26,6 +26,9 @@ def publish_bucketed(state: Warehouse, prefix: str, buckets: int) -> dict[Table,
     copies = {}
     for table in (CATALOG, METADATA, LOG):
         name = prefix + table.name
+        # Replacing a managed table would delete its files.
+        if state.spark.catalog.tableExists(name) and state.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
         writer = state[table].repartition(buckets, *table.key).write.bucketBy(buckets, *table.key).sortBy(*table.key)
         writer.saveAsTable(name, format="parquet", mode="overwrite", path=f"{folder}/{table.name}")
         copies[table] = state.spark.table(name)

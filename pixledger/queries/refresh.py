@@ -75,12 +75,12 @@ LEFT JOIN (SELECT * EXCLUDE (hash) FROM {SYNCED_LOG}) USING (abs_filename)
 def incremental_refresh(spark: SparkSession, location: str) -> DataFrame:
     """Dry-run the chain on each snapshot in turn: every path catalogued on the way, its removals and its final state.
 
-    The listings are read as a stream, so they must be plain tables.
+    The listings are read as a stream, so they must be plain tables. All their snapshots count as complete.
     """
     state = scratch_branch(spark, location)
     state.commit(clear_table(SYNC_JOURNAL))
-    listing = snapshots.stream_listings(spark, location)
-    snapshots.incremental_refresh(listing, state, scratch_folder(spark, "progress"), *_recorded_services(state))
+    listing, progress = snapshots.stream_listings(spark, location), scratch_folder(spark, "progress")
+    snapshots.incremental_refresh(listing, state, progress, *_recorded_services(state), complete_through=datetime.max)
 
     path = "abs_filename"
     removals = with_action(state[SYNC_JOURNAL], REMOVED).select(path, "action")

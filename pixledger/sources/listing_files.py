@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,5 +52,5 @@ def read_listing(spark: SparkSession, folder: str, file_format: str, zone: str)
     if file_format == "csv":
         # The CSV reader turns empty text into null.
         records = records.fillna("", table.columns)
-    malformed = reduce(lambda a, b: a | b, map(F.isnull, table.required), F.isnotnull("raw_record"))
+    malformed = reduce(or_, map(F.isnull, table.required), F.isnotnull("raw_record"))
     return records.withColumn("malformed", malformed)

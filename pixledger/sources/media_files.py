@@ -11,6 +11,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixledger.operators.skew import deal_out
 from pixledger.sources.services import Service
 
 MISSING, UNREADABLE = "missing", "unreadable"
@@ -53,12 +54,8 @@ def hash_files(files: DataFrame, location: Column | str = "abs_filename", tasks:
             columns = [pa.array([row[i] for row in results], kind) for i, kind in enumerate((text, pa.int64(), text))]
             yield pa.record_batch([batch["abs_filename"], *columns], ["abs_filename", "hash", "n_bytes", "error"])
 
-    return (
-        files.select("abs_filename", location)
-        .toDF("abs_filename", "location")
-        .repartition(tasks or files.sparkSession.sparkContext.defaultParallelism, "abs_filename")
-        .mapInArrow(read_all, "abs_filename string, hash string, n_bytes bigint, error string")
-    )
+    located = deal_out(files.select("abs_filename", location).toDF("abs_filename", "location"), "abs_filename", tasks)
+    return located.mapInArrow(read_all, "abs_filename string, hash string, n_bytes bigint, error string")
 
 
 def hashing_service(tasks: int | None = None) -> Service:

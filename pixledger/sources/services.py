@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pixledger.operators.skew import deal_out
 from pixledger.sources.transports import Transport, http_transport
 
 Service = Callable[[DataFrame], DataFrame]
@@ -48,9 +49,7 @@ def live_service(transport: Transport, tasks: int | None = None, calls_per_task:
 
     def ask(requests: DataFrame) -> DataFrame:
         schema = T.StructType(list(requests.drop("request").schema)).add("status", "integer").add("body", "string")
-        # Calls take far longer than their bytes suggest, so Spark must not size these tasks by bytes.
-        spread = requests.repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism, "subject")
-        return spread.mapInArrow(answer, schema)
+        return deal_out(requests, "subject", tasks).mapInArrow(answer, schema)
 
     return ask
 

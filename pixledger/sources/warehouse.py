@@ -125,7 +125,7 @@ class Warehouse:
         return filesystem.data_files(self.spark, paths[0]) if paths else {}
 
     def superseded_files(self) -> list[str]:
-        """The data files that jobs wrote here and this version does not use. Nothing removes them by itself."""
+        """The files that jobs wrote here and this version does not use. Branches and running jobs still may."""
         written = filesystem.matching_paths(self.spark, f"{filesystem.literal(self.location)}/data/*/*/*.parquet")
         return sorted(set(written).difference(*self._version.files.values()))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,22 +47,20 @@ def incremental_refresh(
     """Take in a listing stream, then run the whole chain for each new snapshot, oldest first. Returns their times.
 
     Half a snapshot looks like a mass deletion, and a micro-batch may end anywhere. So the stream only lands rows,
-    and snapshots are applied once it has caught up. If the crawler may still be writing, pass the start of its last
-    finished crawl as `complete_through`; later snapshots wait for the next call.
+    and once it has caught up, the snapshots up to `complete_through` are applied: the start of the last crawl that
+    the caller knows to be delivered. Without that, the newest snapshot waits until a later one has begun.
 
     A snapshot's time is its run time. One that was applied before, or is older than the state, changes nothing.
     """
     landed = _land(listing, progress)
     if synced := state.last_run(sync.JOB):
         landed = landed.where(F.col(_SNAPSHOT) >= to_micros(synced))
-    if complete_through:
-        landed = landed.where(F.col(_SNAPSHOT) <= to_micros(complete_through))
-    applied = []
-    for (micros,) in sorted(landed.select(_SNAPSHOT).distinct().collect()):
-        moment = from_micros(micros)
-        # The marts come last, so a snapshot that was synced but has none was interrupted.
-        if due_marts(state, moment):
-            snapshot = landed.where(F.col(_SNAPSHOT) == micros).drop(_SNAPSHOT)
-            full_refresh(state, snapshot, metadata_service, caption_model, moment, alarm_share)
-            applied.append(moment)
-    return applied
+    crawls = sorted(micros for (micros,) in landed.select(_SNAPSHOT).distinct().collect())
+    complete = crawls[: bisect_right(crawls, to_micros(complete_through))] if complete_through else crawls[:-1]
+
+    # The marts come last, so a snapshot that was synced but has none was interrupted.
+    due = [moment for moment in map(from_micros, complete) if due_marts(state, moment)]
+    for moment in due:
+        snapshot = landed.where(F.col(_SNAPSHOT) == to_micros(moment)).drop(_SNAPSHOT)
+        full_refresh(state, snapshot, metadata_service, caption_model, moment, alarm_share)
+    return due

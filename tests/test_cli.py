@@ -34,7 +34,7 @@ def test_from_files_on_disk_to_the_duplicates_report(spark, run, tmp_path):
 
     for line in ("sync", "enrich --metadata-service files --skip-refused", "select-model small Describe."):
         run(line)
-    run("caption --caption-model recorded")
+    run("caption --caption-model recorded --fail-on-error")
     run("marts --run-time 2025-06-27T02:00:00")
     names = "SELECT substring_index(abs_filename, '/', -1) FROM collection_duplicates WHERE cnt >= :least"
     printed = run("sql --bind least=2", names)
@@ -46,17 +46,36 @@ def test_from_files_on_disk_to_the_duplicates_report(spark, run, tmp_path):
     assert rows(Warehouse(spark, tmp_path / "state")[schemas.PREVIEW_HISTORY]) == [(DAY_1, "collection", 3)]
 
     run("compact core_tree")
+    assert "/data/core_tree/" in run("superseded")
     run(f"query extension_counts --output {tmp_path}/result")
     assert rows(spark.read.parquet(f"{tmp_path}/result")) == [("NEF", 1), ("jpg", 2)]
 
 
+def test_failed_calls_can_fail_the_command_after_the_good_ones_are_stored(spark, run, awkward, tmp_path):
+    before = Warehouse(spark, awkward).branch(tmp_path / "state")[schemas.METADATA].count()
+    with pytest.raises(SystemExit, match="calls failed"):
+        run("enrich --metadata-service recorded --fail-on-error")
+    assert Warehouse(spark, tmp_path / "state")[schemas.METADATA].count() > before
+
+
+@pytest.mark.parametrize(
+    ("line", "table"),
+    [("merge-replies", schemas.METADATA), ("backfill-stamps", schemas.LOG), ("index", schemas.WORD_INDEX)],
+)
+def test_each_side_job_changes_its_table(spark, run, awkward, tmp_path, line, table):
+    before = rows(Warehouse(spark, awkward).branch(tmp_path / "state")[table])
+    run(line)
+    assert rows(Warehouse(spark, tmp_path / "state")[table]) != before
+
+
 def test_refreshing_once_and_then_catching_up(spark, run, tmp_path):
     def crawl(day):
         library = blank_library() | {schemas.LISTINGS["trash"]: [listed(f"/m/{day.day}.jpg", day)]}
         return write_folder(tmp_path / "source", library, str(day.day))
 
     run(f"refresh {RECORDED} --listings {crawl(DAY_2)} --run-time {DAY_2.isoformat()}")
-    assert "applied 1 snapshots" in run(f"catch-up {RECORDED} --source {crawl(DAY_3)} --progress {tmp_path}/progress")
+    catch_up = f"catch-up {RECORDED} --source {crawl(DAY_3)} --progress {tmp_path}/progress"
+    assert "applied 1 snapshots" in run(catch_up, "--complete-through", DAY_3.isoformat())
     log = Warehouse(spark, tmp_path / "state")[schemas.LOG]
     assert rows(log, "abs_filename", "tree_add_ts") == [("/m/29.jpg", DAY_3)]
 

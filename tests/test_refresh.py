@@ -144,11 +144,12 @@ def test_snapshots_are_applied_whole_once_and_in_order_however_they_arrive(spark
         arrive(f"early {n}", early[n::3])
     with stopped_after(2):
         catch_up(complete_through=DAY_3)
-    assert catch_up(complete_through=DAY_3) == [DAY_2, DAY_3]
+    assert catch_up() == [DAY_2, DAY_3]
 
     arrive("rest", [last, *early, listed("/m/older.jpg", DAY_1), listed("/m/straggler.jpg", DAY_3)])
-    assert catch_up() == [DAY_4]
     assert catch_up() == []
+    assert catch_up(complete_through=DAY_4) == [DAY_4]
+    assert catch_up(complete_through=DAY_4) == []
 
     state = Warehouse(spark, tmp_path / "state")
     added = by_key(state[LOG], "abs_filename", "tree_add_ts")

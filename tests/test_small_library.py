@@ -6,6 +6,7 @@ import pytest
 
 from pixledger import schemas
 from pixledger.operators import captions, metadata
+from pixledger.operators.quality import constraint_violations
 from pixledger.plans.enrich import selected_caption_conf
 from pixledger.plans.ingest import read_listings
 from pixledger.plans.marts import refresh_marts
@@ -145,3 +146,26 @@ def test_the_caption_page_counts_files_with_a_preview(spark, copies, has_more):
     files = [(f"/m/{n}", "h", None, bytes(n)) for n in range(copies)] + [("/m/z", "h", None, None)]
     page = captions.caption_backlog_page(frame(spark, METADATA, files), frame(spark, CAPTIONS, []))
     assert rows(page) == [("h", bytes(copies - 1), f"/m/{copies - 1}", has_more)]
+
+
+def test_every_kind_of_constraint_violation_is_counted(spark):
+    held = {
+        CATALOG: [catalogued("a"), catalogued("a"), catalogued("a", size=None), (None, *catalogued("")[1:])],
+        METADATA: [("a", None, None, None), ("b", "h", None, None), ("b", "h", None, None), (None, "h", None, None)],
+        CAPTIONS: [("h", 1, "x", DAY_1), ("h", 2, None, DAY_1), ("h", 2, "x", DAY_2)],
+        schemas.CAPTION_CONF: [(1, "m", "p"), (1, None, None)],
+        schemas.CONF_SELECTION: [(DAY_1, 1), (DAY_1, None)],
+        schemas.LOG: [("c", DAY_1, None, None, None), ("c", None, None, None, None)],
+        schemas.DELETED_LOG: [("a", day, None, None, None, None) for day in (DAY_1, DAY_1, DAY_2)],
+    }
+    found = constraint_violations({table: frame(spark, table, held[table]) for table in held})
+    rules = ["repeated_key", "null_value", "orphan", "not_logged"]
+    assert rows(found.groupBy("table_name").pivot("rule", rules).sum()) == [
+        ("caption_conf", 1, 1, None, None),
+        ("caption_conf_selection", 1, 1, 1, None),
+        ("core_caption", 1, 1, 2, None),
+        ("core_deleted_log", 1, 3, None, None),
+        ("core_log", 1, 1, 2, None),
+        ("core_metadata", 1, 2, 3, None),
+        ("core_tree", 2, 2, None, 4),
+    ]
