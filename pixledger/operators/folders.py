@@ -21,6 +21,20 @@ def _placements(metadata: DataFrame) -> DataFrame:
     return metadata.select(paths.parent_directory("abs_filename").alias("directory"), "hash")
 
 
+def _fingerprint_sets(pairs: DataFrame, key: str, member: str) -> DataFrame:
+    """From distinct pairs to (key, size, fingerprint), where keys with the same members have the same fingerprint.
+
+    That is 240 bits of the XOR of the members' SHA-256 digests. It adds up in any order and in any number of tasks,
+    so no set is ever gathered in one place.
+    """
+    parts = [F.conv(F.substring("digest", start, 15), 16, 10).cast("long") for start in (1, 16, 31, 46)]
+    return (
+        pairs.withColumn("digest", F.sha2(member, 256))
+        .groupBy(key)
+        .agg(F.count("*").alias("size"), F.array(*map(F.bit_xor, parts)).alias("fingerprint"))
+    )
+
+
 def _name_groups(members: DataFrame, label: str) -> DataFrame:
     """Add to each directory the smallest directory and the number of directories that share its label."""
     groups = members.groupBy(label).agg(F.min("directory").alias("group_directory"), F.count("*").alias("group_size"))
@@ -47,21 +61,13 @@ def directory_rollup(catalog: DataFrame, metadata: DataFrame) -> DataFrame:
 def identical_folders(metadata: DataFrame) -> DataFrame:
     """Folders whose content equals that of another, each with its group's smallest folder and size.
 
-    Contents are compared by a 240-bit fingerprint, the XOR of the members' SHA-256 digests. It adds up in any order
-    and in any number of tasks, so no folder's content is ever gathered in one place.
+    The folders' fingerprints are written to scratch space.
     """
-    parts = [F.conv(F.substring("digest", start, 15), 16, 10).cast("long") for start in (1, 16, 31, 46)]
-    fingerprinted = (
-        _placements(metadata)
-        .distinct()
-        .withColumn("digest", F.sha2("hash", 256))
-        .groupBy("directory")
-        .agg(F.count("*").alias("hashes"), F.array(F.count("*"), *map(F.bit_xor, parts)).alias("fingerprint"))
-    )
+    folders = materialize(_fingerprint_sets(_placements(metadata).distinct(), "directory", "hash"), "fingerprints")
     return (
-        _name_groups(materialize(fingerprinted, "fingerprints"), "fingerprint")
+        _name_groups(folders, "fingerprint")
         .where(F.col("group_size") > 1)
-        .select("directory", "group_directory", "group_size", "hashes")
+        .select("directory", "group_directory", "group_size", F.col("size").alias("hashes"))
     )
 
 
@@ -94,50 +100,55 @@ def overlapping_folders(
     """All pairs of folders that share at least `min_shared` pictures and reach the Jaccard similarity. Exact.
 
     This is a similarity join with prefix filtering (Xiao, Wang, Lin and Yu 2008, "Efficient Similarity Joins for
-    Near Duplicate Detection"). With hashes ordered from rare to common, two similar folders must share one of the
+    Near Duplicate Detection"). With pictures ordered from rare to common, two similar folders must share one of the
     first few of each, so a placeholder that lies in every folder proposes no pairs. Proposed pairs are then counted
     on their whole contents. Intermediate tables go to scratch space.
     """
-    members = materialize(_ranked_members(metadata), "members")
-    folders = materialize(_prefix_bounds(members, min_shared, min_similarity), "folders")
-    shareable = members.where(F.col("rarity") > 0)
+    bundles = materialize(_bundles(metadata), "bundles")
+    folders = materialize(_prefix_bounds(bundles, min_shared, min_similarity), "folders")
+    shareable = bundles.where(F.col("rarity") > 0)
     candidates = _candidate_pairs(shareable, folders, min_similarity)
 
-    of_smaller, of_larger = (shareable.select(F.col("directory").alias(side), "hash") for side in ("smaller", "larger"))
     sides = [F.struct(F.col(side).alias("name"), F.col(f"{side}_size").alias("size")) for side in ("smaller", "larger")]
     first, second = F.least(*sides), F.greatest(*sides)
-    shared = F.col("count")
+    shared = F.col("shared")
     return (
-        spread_join(of_smaller, candidates, ["smaller"], spread_by=["hash"])
-        .join(of_larger, ["larger", "hash"])
+        spread_join(shareable.withColumnRenamed("directory", "smaller"), candidates, ["smaller"], spread_by=["bundle"])
+        .join(shareable.select(F.col("directory").alias("larger"), "bundle"), ["larger", "bundle"])
         .groupBy("smaller", "smaller_size", "larger", "larger_size")
-        .count()
+        .agg(F.sum("pictures").alias("shared"))
         .select(
             first["name"].alias("directory_a"),
             second["name"].alias("directory_b"),
             first["size"].alias("hashes_a"),
             second["size"].alias("hashes_b"),
-            shared.alias("shared"),
+            shared,
             (shared / (F.col("smaller_size") + F.col("larger_size") - shared)).alias("similarity"),
         )
-        .where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
+        .where((shared >= min_shared) & (F.col("similarity") >= min_similarity))
     )
 
 
-def _ranked_members(metadata: DataFrame) -> DataFrame:
-    """(directory, hash, rarity). Rarity is 0 for a hash of one folder, else it grows with the number of folders.
+def _bundles(metadata: DataFrame) -> DataFrame:
+    """(directory, bundle, rarity, pictures), where a bundle is all hashes that lie in exactly the same folders.
 
-    Equally frequent hashes are dealt to stripes. That orders them well enough to keep prefixes short, while even the
-    largest folder has a limited number of distinct rarities.
+    A folder that was copied whole is thus compared in one step, not picture by picture. Rarity is 0 for what only
+    one folder holds, and otherwise grows with the number of folders. Equally frequent bundles are dealt to stripes,
+    which orders them well enough to keep prefixes short, while no folder has very many distinct rarities.
     """
     members = _placements(metadata).distinct()
-    rarity = F.col("count") * _STRIPES + F.pmod(F.xxhash64("hash"), F.lit(_STRIPES))
-    repeated = members.groupBy("hash").count().where(F.col("count") > 1).select("hash", rarity.alias("rarity"))
+    rarity = F.col("size") * _STRIPES + F.col("fingerprint")[0] % _STRIPES
+    holders = _fingerprint_sets(members, "hash", "directory").where(F.col("size") > 1)
+    labels = holders.select("hash", F.col("fingerprint").alias("bundle"), rarity.alias("rarity"))
     slices = slices_needed(metadata, ["hash"])
-    return spread_join(members, repeated, ["hash"], "left", spread_by=["directory"], slices=slices).fillna(0)
+    return (
+        spread_join(members, labels, ["hash"], "left", spread_by=["directory"], slices=slices)
+        .groupBy("directory", "bundle", F.zeroifnull("rarity").alias("rarity"))
+        .agg(F.count("*").alias("pictures"))
+    )
 
 
-def _prefix_bounds(members: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
+def _prefix_bounds(bundles: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
     """Per folder that could have a partner, its size and the last rarity of its prefix in either role.
 
     If a folder must share k of its n hashes, the rarest shared one is among its first n - k + 1. The smaller folder
@@ -151,10 +162,10 @@ def _prefix_bounds(members: DataFrame, min_shared: int, min_similarity: float) -
         return F.max(F.when(enough, F.col("rarity")))
 
     return (
-        members.groupBy("directory", "rarity")
-        .count()
-        .withColumn("size", F.sum("count").over(folder))
-        .withColumn("rest", F.sum("count").over(folder.orderBy(F.desc("rarity"))))
+        bundles.groupBy("directory", "rarity")
+        .agg(F.sum("pictures").alias("pictures"))
+        .withColumn("size", F.sum("pictures").over(folder))
+        .withColumn("rest", F.sum("pictures").over(folder.orderBy(F.desc("rarity"))))
         .groupBy("directory", "size")
         .agg(
             last_rarity(2 * min_similarity / (1 + min_similarity)).alias("smaller_bound"),
@@ -166,17 +177,17 @@ def _prefix_bounds(members: DataFrame, min_shared: int, min_similarity: float) -
 
 def _candidate_pairs(shareable: DataFrame, folders: DataFrame, min_similarity: float) -> DataFrame:
     """Distinct (smaller, larger) folders of comparable size whose prefixes meet."""
-    sized = spread_join(shareable, folders, ["directory"], spread_by=["hash"])
+    sized = spread_join(shareable, folders, ["directory"], spread_by=["bundle"])
 
     def prefixes(role: str) -> DataFrame:
         in_prefix = sized.where(F.col("rarity") <= F.col(f"{role}_bound"))
-        return in_prefix.select("hash", F.col("directory").alias(role), F.col("size").alias(f"{role}_size"))
+        return in_prefix.select("bundle", F.col("directory").alias(role), F.col("size").alias(f"{role}_size"))
 
-    slices = slices_needed(shareable, ["hash"], _PROPOSERS_PER_SLICE)
+    slices = slices_needed(shareable, ["bundle"], _PROPOSERS_PER_SLICE)
     return (
-        spread_join(prefixes("larger"), prefixes("smaller"), ["hash"], spread_by=["larger"], slices=slices)
+        spread_join(prefixes("larger"), prefixes("smaller"), ["bundle"], spread_by=["larger"], slices=slices)
         .where(F.struct("smaller_size", "smaller") < F.struct("larger_size", "larger"))
         .where(F.col("smaller_size") / F.col("larger_size") >= min_similarity)
-        .drop("hash")
+        .drop("bundle")
         .distinct()
     )

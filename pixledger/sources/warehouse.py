@@ -32,6 +32,9 @@ from pixledger.sources.tables import conform, read_files, table_path
 # Smaller files are rewritten without searching them first, which also merges the leftovers of earlier runs.
 SMALL_FILE_BYTES = 8 * 2**20
 
+# As fast as the default codec, which cannot compress hexadecimal hashes.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 @dataclass(frozen=True)
 class Change:
@@ -171,7 +174,8 @@ class Warehouse:
         stored = {} if change.replaces_all else self.files(table)
         touched = set() if change.touching is None else self._find(table, stored, change.touching)
         folder = f"{self.location}/data/{table.name}/{uuid.uuid4().hex}"
-        conform(change.edit(read_files(self.spark, sorted(touched), table)), table).write.parquet(folder)
+        rows = change.edit(read_files(self.spark, sorted(touched), table))
+        conform(rows, table).write.options(**_COMPRESSION).parquet(folder)
         kept = {path: size for path, size in stored.items() if path not in touched}
         return kept | filesystem.data_files(self.spark, folder)
 

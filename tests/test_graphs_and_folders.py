@@ -80,3 +80,11 @@ def test_pictures_that_lie_in_every_folder_propose_no_pairs(spark, monkeypatch):
     held["/twin"] = held["/f007"]
     assert rows(folders.overlapping_folders(metadata_of(spark, held))) == [("/f007", "/twin", 5, 5, 5, 1.0)]
     assert proposed[0].count() == 1
+
+
+def test_copies_of_a_folder_are_compared_as_one_bundle(spark):
+    held = {f"/copy{n}": {*range(200), f"own{n}"} for n in range(5)}
+    metadata = metadata_of(spark, held)
+    assert rows(folders._bundles(metadata), "directory", "pictures") == [(name, n) for name in held for n in (1, 200)]
+    expected = [(a, b, 201, 201, 200, 200 / 202) for a, b in itertools.combinations(held, 2)]
+    assert rows(folders.overlapping_folders(metadata)) == expected
