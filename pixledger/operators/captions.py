@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from pixledger.functions import messages
 from pixledger.functions.times import instant, utc_month
-from pixledger.operators.ordered import number_in_time
-from pixledger.operators.skew import greatest_row, join_usually_small, slices_needed, spread_join
+from pixledger.operators.ordered import Stretches, number_in_time
+from pixledger.operators.skew import greatest_row, join_usually_small, spread_join
 from pixledger.schemas import CAPTIONS
 from pixledger.sources.services import Service
 
@@ -49,8 +49,8 @@ def latest_caption(captions: DataFrame, *others: Column, per_timestamp: bool = F
 
 def caption_versions(captions: DataFrame) -> DataFrame:
     """Each content's captions numbered from the oldest, with the time at which the next one superseded them."""
-    is_frequent = slices_needed(captions, ["hash"]) > 1
-    return number_in_time(latest_caption(captions, per_timestamp=True), "hash", "create_ts", is_frequent).select(
+    stretches = Stretches(captions, ["hash"], "create_ts")
+    return number_in_time(latest_caption(captions, per_timestamp=True), "hash", "create_ts", stretches).select(
         "hash",
         "create_ts",
         "caption",

@@ -1,17 +1,60 @@
-"""Order-dependent work within a key, done without sorting all rows of a key in one task."""
+"""Order-dependent work within a key, done without sorting all rows of a frequent key in one task.
+
+Each operator first measures where to cut frequent keys into stretches, which runs a small job right away. Stretches
+are then sorted apart from each other and linked through one summary row each.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from itertools import groupby
+from operator import itemgetter
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixledger.functions.times import micros_between, period_start, span_micros
+from pixledger.functions.times import micros_between, span_micros
 from pixledger.operators.skew import SLICE, join_usually_small, slices_needed, split_hot_keys
 
-_VALUE_BITS_PER_BIN = 24
+STRETCH = "_stretch"
+STRETCH_POINTS = 24_000
+
+_MARKS_PER_STRETCH = 8
+_MAX_MARKS = 2**16
+
+
+class Stretches:
+    """Cuts along a time or number that leave a key about `STRETCH_POINTS` distinct values between any two.
+
+    The cuts follow the data, so a burst within one minute is split as evenly as years of steady use. They are
+    drawn from at most `_MAX_MARKS` pseudo-random marks, and only decide where work is done, never its result.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], along: str) -> None:
+        marks = (
+            rows.select(F.xxhash64(*keys), F.col(along).cast("double"), F.xxhash64(*keys, along))
+            .toDF("key", "point", "draw")
+            .where(F.col("draw") % (STRETCH_POINTS // _MARKS_PER_STRETCH) == 0)
+            .dropna()
+            .distinct()
+            .orderBy("draw")
+            .take(_MAX_MARKS)
+        )
+        per_key = (list(own) for _, own in groupby(sorted(marks), itemgetter("key")))
+        cuts = [mark for own in per_key for mark in own[_MARKS_PER_STRETCH::_MARKS_PER_STRETCH]]
+        self._points = sorted({cut.point for cut in cuts})
+        self.is_cut = F.xxhash64(*keys).isin({cut.key for cut in cuts}) if cuts else F.lit(False)
+
+    def number(self, rows: DataFrame, along: str) -> DataFrame:
+        """Add `STRETCH`, which never falls as `along` rises within a key, and is 0 for keys that need no cut."""
+        if not self._points:
+            return rows.withColumn(STRETCH, F.lit(0))
+        point = F.coalesce(F.when(self.is_cut, F.col(along).cast("double")), F.lit(-math.inf))
+        search = Bucketizer(splits=[-math.inf, *self._points, math.inf], inputCol="_point", outputCol=STRETCH)
+        return search.transform(rows.withColumn("_point", point)).select(*rows.columns, F.col(STRETCH).cast("int"))
 
 
 def next_event(
@@ -22,24 +65,29 @@ def next_event(
     `event_columns` start with the event's time; the others break ties, smallest first. Both ends of the span are
     inclusive, and `next` is null if it holds no event.
 
-    Rows and events are merged in time order, so no pairs are formed. The merge is cut by key and period, and crowded
-    periods are split further. It sees one event per instant, however many rows share that instant.
+    Rows and events are merged in time order, so no pairs are formed. A stretch's first event is also handed to the
+    stretches before it, and a stretch with very many rows is split further.
     """
     event_time = event_columns[0]
-    period = max(within, timedelta(days=1))
-    earliest_asker = F.timestamp_micros(F.unix_micros("_at") - span_micros(within))
-    periods_served = F.array_distinct(F.array(period_start(earliest_asker, period), period_start("_at", period)))
-    offers = (
-        events.dropna(subset=[key, event_time])
-        .groupBy(key, F.col(event_time).alias("_at"))
-        .agg(F.min(F.struct(*event_columns)).alias("_event"))
-        .withColumn("_period", F.explode(periods_served))
+    events = events.dropna(subset=[key, event_time])
+    stretches = Stretches(events, [key], event_time)
+    events = stretches.number(events, event_time)
+    first = F.min(F.struct(*event_columns)).alias("_event")
+    previous = F.lag(STRETCH, default=0).over(Window.partitionBy(key).orderBy(STRETCH))
+    handed_back = (
+        events.where(F.col(STRETCH) > 0)
+        .groupBy(key, STRETCH)
+        .agg(first)
+        .withColumn("_served", F.sequence(previous, F.col(STRETCH) - 1))
+        .select(key, F.explode("_served").alias(STRETCH), "_event")
     )
-    askers = rows.withColumns({"_at": F.col(time), "_period": period_start(time, period)})
-    askers, offers = split_hot_keys(askers, offers, slices_needed(askers, [key, "_period"]), spread_by=rows.columns)
+    offers = events.groupBy(key, STRETCH, event_time).agg(first).drop(event_time).unionByName(handed_back)
+    askers = stretches.number(rows, time)
+    askers, offers = split_hot_keys(askers, offers, slices_needed(askers, [key, STRETCH]), spread_by=rows.columns)
 
     is_asker = F.col("_event").isNull()
-    backwards = Window.partitionBy(key, "_period", SLICE).orderBy(F.desc("_at"), is_asker)
+    moment = F.coalesce(F.col("_event")[event_time], time)
+    backwards = Window.partitionBy(key, STRETCH, SLICE).orderBy(moment.desc(), is_asker)
     nearest = F.last("_event", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
     in_reach = micros_between(time, F.col("_nearest")[event_time]) <= span_micros(within)
     return (
@@ -50,58 +98,56 @@ def next_event(
     )
 
 
-def number_in_time(rows: DataFrame, key: str, time: str, is_frequent: Column) -> DataFrame:
-    """Add `position`, counted from 1 within the key, and `next_time`. Times must be distinct within a key.
-
-    The rows of a frequent key are numbered hour by hour, and one summary row per hour links the hours.
-    """
-    timed = rows.withColumn("_hour", F.when(is_frequent, period_start(time, timedelta(hours=1))))
-    across = Window.partitionBy(key).orderBy("_hour")
-    hours = (
-        timed.dropna(subset=["_hour"])
-        .groupBy(key, "_hour")
+def number_in_time(rows: DataFrame, key: str, time: str, stretches: Stretches) -> DataFrame:
+    """Add `position`, counted from 1 within the key, and `next_time`. Times must be distinct within a key."""
+    cut = stretches.number(rows, time)
+    across = Window.partitionBy(key).orderBy(STRETCH)
+    links = (
+        cut.where(stretches.is_cut)
+        .groupBy(key, STRETCH)
         .agg(F.count("*").alias("_rows"), F.min(time).alias("_first"))
         .select(
             key,
-            "_hour",
+            STRETCH,
             (F.sum("_rows").over(across) - F.col("_rows")).alias("_before"),
             F.lead("_first").over(across).alias("_after"),
         )
     )
-    within = Window.partitionBy(key, "_hour").orderBy(time)
-    return timed.join(hours, [key, "_hour"], "left").select(
+    within = Window.partitionBy(key, STRETCH).orderBy(time)
+    return cut.join(links, [key, STRETCH], "left").select(
         *rows.columns,
-        (F.coalesce("_before", F.lit(0)) + F.row_number().over(within)).alias("position"),
+        (F.zeroifnull("_before") + F.row_number().over(within)).alias("position"),
         F.coalesce(F.lead(time).over(within), "_after").alias("next_time"),
     )
 
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
-    """Per non-null key and named percentage, the smallest integer value that so many of the values do not exceed.
+    """Per non-null key and named percentage, the smallest value that so many of the key's values do not exceed.
 
-    A first pass counts the values in bins and finds the bin that holds each wanted rank. A second pass orders the
-    distinct values of those bins alone. Null values are ignored, and a key without values gets no row.
+    Counting each stretch's rows shows which stretch holds a wanted rank, and only that stretch's distinct values
+    are sorted. Null values are ignored, and a key without values gets no row.
     """
-    binned = rows.dropna(subset=[value]).select(*keys, value, F.shiftright(value, _VALUE_BITS_PER_BIN).alias("_bin"))
+    values = rows.select(*keys, value).dropna(subset=[value])
+    cut = Stretches(values, keys, value).number(values, value)
     count = F.col("count")
 
     group = Window.partitionBy(*keys)
     rank = F.call_function("div", F.col("_total") * F.col("_percent") + 99, F.lit(100))
     wanted = (
-        binned.groupBy(*keys, "_bin")
+        cut.groupBy(*keys, STRETCH)
         .count()
-        .withColumns({"_total": F.sum(count).over(group), "_before": F.sum(count).over(group.orderBy("_bin")) - count})
+        .withColumns({"_total": F.sum(count).over(group), "_before": F.sum(count).over(group.orderBy(STRETCH)) - count})
         .withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
-        .withColumn("_rank_in_bin", F.greatest(rank, F.lit(1)) - F.col("_before"))
-        .where(F.col("_rank_in_bin").between(1, count))
-        .select(*keys, "_bin", "_percent", "_rank_in_bin")
+        .withColumn("_rank_within", F.greatest(rank, F.lit(1)) - F.col("_before"))
+        .where(F.col("_rank_within").between(1, count))
+        .select(*keys, STRETCH, "_percent", "_rank_within")
     )
 
-    reached = F.sum(count).over(Window.partitionBy(*keys, "_percent").orderBy(value)) >= F.col("_rank_in_bin")
+    reached = F.sum(count).over(Window.partitionBy(*keys, "_percent").orderBy(value)) >= F.col("_rank_within")
     picks = [F.min(F.when(F.col("_percent") == share, F.col(value))).alias(name) for name, share in percents.items()]
     return (
-        join_usually_small(binned, wanted, [*keys, "_bin"], spread_by=[value])
-        .groupBy(*keys, "_percent", "_rank_in_bin", value)
+        join_usually_small(cut, wanted, [*keys, STRETCH], spread_by=[value])
+        .groupBy(*keys, "_percent", "_rank_within", value)
         .count()
         .withColumn("_reached", reached)
         .where("_reached")

@@ -7,7 +7,7 @@ from itertools import count
 import pytest
 from pyspark.sql import SparkSession
 
-from pixledger.operators import skew
+from pixledger.operators import ordered, skew
 from pixledger.sources import filesystem, warehouse
 
 
@@ -22,6 +22,7 @@ def under_strain(spark: SparkSession) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, ExitStack() as restore:
         patch.setattr(skew, "MIN_SLICE_ROWS", 3)
         patch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+        patch.setattr(ordered, "STRETCH_POINTS", 8)
         patch.setattr(warehouse, "SMALL_FILE_BYTES", 0)
         for name, value in settings.items():
             restore.callback(spark.conf.set, name, spark.conf.get(name))

@@ -1,4 +1,4 @@
-"""As-of matching, numbering and percentiles against brute force, across period and bin boundaries."""
+"""As-of matching, numbering and percentiles against brute force, with frequent keys cut into many stretches."""
 
 import math
 import random
@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pixledger.operators.ordered import exact_percentiles, next_event, number_in_time
+from pixledger.operators import ordered
+from pixledger.operators.ordered import STRETCH, Stretches, exact_percentiles, next_event, number_in_time
 from tests.comparing import in_order, rows
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -22,6 +23,16 @@ def moment(rng):
     return EPOCH + timedelta(hours=rng.randint(-60, 60), microseconds=rng.choice([-1, 0, 0, 1]))
 
 
+def test_a_burst_is_cut_as_evenly_as_a_long_history_and_rare_keys_not_at_all(spark):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, "burst").when(number % 3 == 1, "steady").otherwise((number % 999).cast("string"))
+    time = F.timestamp_micros(F.when(key == "burst", number).otherwise(number * 10**8))
+    points = spark.range(900_000).select(key.alias("key"), time.alias("time"))
+    sizes = rows(Stretches(points, ["key"], "time").number(points, "time").groupBy("key", STRETCH).count())
+    assert max(size for _, _, size in sizes) < 3 * ordered.STRETCH_POINTS
+    assert {key for key, stretch, _ in sizes if stretch} == {"burst", "steady"}
+
+
 @pytest.mark.parametrize("hours", [0, 1, 24, 50])
 def test_next_event_is_the_first_within_reach(strained, hours):
     rng, within = random.Random(hours), timedelta(hours=hours)
@@ -37,16 +48,16 @@ def test_next_event_is_the_first_within_reach(strained, hours):
     assert found == [(n, *first(key, time)) for n, key, time in askers]
 
 
-def test_numbering_continues_across_hours(spark):
+def test_numbering_continues_across_stretches(strained):
     rng = random.Random(0)
     times = {key: sorted({moment(rng) for _ in range(size)}) for key, size in (("hot", 200), ("cold", 9))}
     expected = [
         (key, time, position, following)
-        for key, ordered in times.items()
-        for position, (time, following) in enumerate(zip(ordered, [*ordered[1:], None]), 1)
+        for key, rising in times.items()
+        for position, (time, following) in enumerate(zip(rising, [*rising[1:], None]), 1)
     ]
-    numbered = number_in_time(table(spark, "key time", expected), "key", "time", is_frequent=F.col("key") == "hot")
-    assert rows(numbered) == in_order(expected)
+    timed = table(strained, "key time", expected)
+    assert rows(number_in_time(timed, "key", "time", Stretches(timed, ["key"], "time"))) == in_order(expected)
 
 
 @pytest.mark.parametrize("session", ["spark", "strained"])
