@@ -63,7 +63,7 @@ _STATE = _argument("--state", "location of the warehouse", required=True)
 _RUN_TIME = _argument("--run-time", "by default now; repeat it when restarting a run", type=datetime.fromisoformat)
 _TABLE = _argument("table", choices=_TABLES, metavar="table")
 _LISTINGS = _argument("--listings", "location of the listing tables, by default the warehouse")
-_ALARM_SHARE = _argument("--alarm-share", "stop if a library root would lose more than this share", type=float)
+_ALARM_SHARE = _argument("--alarm-share", "remove nothing from a root that would lose more than this share", type=float)
 _METADATA_SERVICE = _argument("--metadata-service", "a URL, 'files' to hash them here, or 'recorded'", required=True)
 _CAPTION_MODEL = _argument("--caption-model", "a URL, or 'recorded'", required=True)
 _FAIL_ON_ERROR = _argument("--fail-on-error", "store the good answers, but fail if any call did", action="store_true")
@@ -229,7 +229,7 @@ def _catch_up(args: Namespace) -> None:
     _argument("--term", "the saved search's term", default=CAPTION_TERM),
 )
 def _watch(args: Namespace) -> None:
-    """Keep one table current from a stream."""
+    """Keep one table current from a stream, against the catalog and metadata as they are at the start."""
     state = _open(args.state)
     sink = Sink(_open(args.target, create=True), args.progress, args.interval)
     catalog, metadata = state[schemas.CATALOG], state[schemas.METADATA]

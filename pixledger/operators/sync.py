@@ -50,21 +50,28 @@ def change_summary(media: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def sync_actions(media: DataFrame, catalog: DataFrame) -> DataFrame:
+def sync_actions(media: DataFrame, catalog: DataFrame, spared: DataFrame | None = None) -> DataFrame:
     """One row per path that is not simply kept, with its `action` and, if it is added, its catalog columns.
 
-    A new path whose rows disagree is rejected, as none of them can be trusted. Rows are reduced to their least and
-    greatest values before the shuffle, so a path costs the same however often it is listed.
+    A new path whose rows disagree is rejected, as none of them can be trusted. Paths in `spared` are never removed.
+    Rows are reduced to their least and greatest values before the shuffle, so repeats cost next to nothing.
     """
     values = F.struct(*(column for column in CATALOG.columns if column != "abs_filename"))
-    least, greatest = F.col("least"), F.col("greatest")
-    action = F.when(least.isNull(), REMOVED).when(least == greatest, ADDED).otherwise(REJECTED)
+    listed = media.select("abs_filename", values.alias("values"))
+    if spared is not None:
+        listed = listed.unionByName(spared.select("abs_filename"), allowMissingColumns=True)
+    seen, known, least = F.isnotnull("mentions"), F.isnotnull("known"), F.col("least")
+    action = (
+        F.when(known, F.when(~seen, REMOVED))
+        .when(least == F.col("greatest"), ADDED)
+        .when(least != F.col("greatest"), REJECTED)
+    )
     return (
-        media.groupBy("abs_filename")
-        .agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
+        listed.groupBy("abs_filename")
+        .agg(F.count("*").alias("mentions"), F.min("values").alias("least"), F.max("values").alias("greatest"))
         .join(catalog.select("abs_filename", F.lit(True).alias("known")), "abs_filename", "full")
-        .where(least.isNull() | F.col("known").isNull())
         .select("abs_filename", action.alias("action"), "least.*")
+        .dropna(subset=["action"])
     )
 
 

@@ -175,12 +175,13 @@ def update_captions(
         return captions.decode_captions(empty_table(state.spark, PENDING_CAPTIONS), backlog)
 
     backlog = materialize(backlog, "caption-backlog")
-    waiting = _unanswered(backlog, state[PENDING_CAPTIONS], "hash")
+    under_conf = F.col("caption_conf_id") == conf.id
+    waiting = _unanswered(backlog, state[PENDING_CAPTIONS].where(under_conf), "hash")
     pictures = captions.with_previews(waiting, state.part_holding(METADATA, waiting))
     for portion in _portions(pictures, "hash", waiting.count(), calls_per_commit):
         state.commit(append_rows(PENDING_CAPTIONS, captions.generate_captions(portion, conf, model)))
 
-    decoded = materialize(captions.decode_captions(state[PENDING_CAPTIONS], backlog), "decoded")
+    decoded = materialize(captions.decode_captions(state[PENDING_CAPTIONS].where(under_conf), backlog), "decoded")
     stored = usable(decoded)
     state.commit(
         append_rows(CAPTIONS, captions.new_caption_rows(stored, run_time)),

@@ -12,20 +12,16 @@ from pixledger.functions.times import from_micros, instant
 from pixledger.operators import sync
 from pixledger.operators.listings import media_filter
 from pixledger.operators.skew import join_usually_small
-from pixledger.schemas import CATALOG, DELETED_LOG, LOG, METADATA, SYNC_JOURNAL, SYNC_QUARANTINE
+from pixledger.schemas import CATALOG, DELETED_LOG, LOG, MALFORMED_LISTING_ROWS, METADATA, SYNC_JOURNAL, SYNC_QUARANTINE
 from pixledger.sources.scratch import materialize, releasing_scratch
 from pixledger.sources.warehouse import Change, Warehouse, append_rows, rewrite_rows, upsert_rows
 
-# Syncs are recorded under the time of the snapshot that they applied.
-JOB = "sync"
+# A sync is recorded twice: under its run time, and under the time of the snapshot that it applied.
+SYNC_JOB, APPLIED_SNAPSHOTS = "sync", "applied snapshots"
 
 _log = logging.getLogger(__name__)
 
 
-class MassDeletionError(RuntimeError):
-    """A sync would remove so much of a library root that its disk was more likely offline."""
-
-
 @releasing_scratch()
 def sync_catalog(state: Warehouse, listing: DataFrame, run_time: datetime, alarm_share: float | None = None) -> None:
     """Apply the listing's newest snapshot to the state, in one commit.
@@ -34,34 +30,48 @@ def sync_catalog(state: Warehouse, listing: DataFrame, run_time: datetime, alarm
     added, except those whose listing rows contradict each other, which are quarantined. Repeating a sync changes no
     table, and a snapshot older than the last one applied is ignored.
 
-    With `alarm_share`, nothing is written if some library root would lose more than that share of its files.
+    A path is not removed while its listing record lies in the state's quarantine of malformed ones. With
+    `alarm_share`, neither are the files of a library root that would lose more than that share.
     """
     newest = listing.agg(F.unix_micros(F.max("snapshot_time"))).first()[0]
-    snapshot_time = run_time if newest is None else from_micros(newest)
-    if snapshot_time < (state.last_run(JOB) or snapshot_time):
-        _log.warning("ignoring the snapshot of %s: a newer one has been applied", snapshot_time)
-        return
+    runs = {SYNC_JOB: run_time}
+    if newest is not None:
+        runs[APPLIED_SNAPSHOTS] = snapshot_time = from_micros(newest)
+        if snapshot_time < (state.last_run(APPLIED_SNAPSHOTS) or snapshot_time):
+            _log.warning("ignoring the snapshot of %s: a newer one has been applied", snapshot_time)
+            return
+
+    snapshot = F.timestamp_micros(F.lit(newest).cast("long"))
+    media = media_filter(listing.where(F.col("snapshot_time") == snapshot))
+    actions = sync.sync_actions(media, state[CATALOG], spared=_spared_paths(state, media, alarm_share))
+    # The difference is stored first. If it is small, no table then needs a shuffle to be updated.
+    actions = materialize(actions, "sync-actions").withColumn("snapshot_time", snapshot)
+    state.commit(*_changes(state, media, actions, run_time), runs=runs)
+
 
-    media = media_filter(listing.where(F.col("snapshot_time") == instant(snapshot_time)))
-    if alarm_share is not None:
-        roots = sync.mass_deletion_guard(media, state[CATALOG], state[METADATA], alarm_share)
-        if worst := roots.where("alarm").orderBy(F.desc("removed")).first():
-            raise MassDeletionError(f"{worst.base_path} would lose {worst.removed} of its {worst.files} files")
-    state.commit(*_changes(state, media, snapshot_time, run_time), runs={JOB: snapshot_time})
+def _spared_paths(state: Warehouse, media: DataFrame, alarm_share: float | None) -> DataFrame:
+    unreadable = state[MALFORMED_LISTING_ROWS].select("abs_filename")
+    if alarm_share is None:
+        return unreadable
+    guard = sync.mass_deletion_guard(media, state[CATALOG], state[METADATA], alarm_share)
+    alarmed = materialize(guard.where("alarm"), "alarmed-roots")
+    if worst := alarmed.orderBy(F.desc("removed")).first():
+        _log.warning("sparing the files of %d library roots, most of them under %s", alarmed.count(), worst.base_path)
+    files = join_usually_small(state[CATALOG], alarmed.select("base_path"), ["base_path"], spread_by=["abs_filename"])
+    return unreadable.unionByName(files.select("abs_filename"))
 
 
-def _changes(state: Warehouse, media: DataFrame, snapshot_time: datetime, run_time: datetime) -> list[Change]:
-    """The difference is stored first. If it is small, no table then needs a shuffle to be updated."""
-    actions = materialize(sync.sync_actions(media, state[CATALOG]), "sync-actions")
-    added, removed = sync.with_action(actions, sync.ADDED), sync.with_action(actions, sync.REMOVED)
+def _changes(state: Warehouse, media: DataFrame, actions: DataFrame, run_time: datetime) -> list[Change]:
+    added, removed, rejected = (sync.with_action(actions, one) for one in (sync.ADDED, sync.REMOVED, sync.REJECTED))
     changed = sync.with_action(actions, sync.ADDED, sync.REMOVED)
-    rejected = sync.with_action(actions, sync.REJECTED).select("abs_filename")
-    quarantined = join_usually_small(media.distinct(), rejected, ["abs_filename"], "left_semi", spread_by=media.columns)
+    contradictions = join_usually_small(
+        media.distinct(), rejected.select("abs_filename"), ["abs_filename"], "left_semi", spread_by=media.columns
+    )
     return [
         rewrite_rows(CATALOG, removed, lambda rows: sync.catalog_insert(sync.catalog_delete(rows, removed), added)),
         rewrite_rows(METADATA, removed, lambda rows: sync.metadata_cascade(rows, removed)),
         rewrite_rows(LOG, changed, lambda rows: sync.log_insert(sync.log_delete(rows, removed), added, run_time)),
         append_rows(DELETED_LOG, sync.closed_log_rows(state[LOG], removed, run_time)),
         append_rows(SYNC_JOURNAL, changed.withColumn("run_ts", instant(run_time))),
-        upsert_rows(SYNC_QUARANTINE, quarantined, rejected.withColumn("snapshot_time", instant(snapshot_time))),
+        upsert_rows(SYNC_QUARANTINE, contradictions, replacing=rejected),
     ]

@@ -99,9 +99,9 @@ MALFORMED_LISTING_ROWS = _table(
 SYNC_JOURNAL = _table("sync_journal", dict(run_ts=_TIME, abs_filename=_TEXT, action=_TEXT))
 # The rows that contradict each other share their key here, and are replaced together.
 SYNC_QUARANTINE = _table("sync_quarantine", dict(type=_TEXT, **_LISTED), key=["abs_filename", "snapshot_time"])
-PENDING_METADATA = _table("pending_metadata_answers", dict(subject=_TEXT, **_ANSWER), ["subject"], [*_ANSWER])
+PENDING_METADATA = _table("pending_metadata_answers", dict(subject=_TEXT, **_ANSWER), optional=[*_ANSWER])
 PENDING_CAPTIONS = _table(
-    "pending_caption_answers", dict(subject=_TEXT, caption_conf_id=_LONG, **_ANSWER), ["subject"], [*_ANSWER]
+    "pending_caption_answers", dict(subject=_TEXT, caption_conf_id=_LONG, **_ANSWER), optional=[*_ANSWER]
 )
 METADATA_RUNS = _table("metadata_runs", dict(run_ts=_TIME, attempts=_LONG, stored=_LONG, failed=_LONG), ["run_ts"])
 CAPTION_RUNS = _table("caption_runs", dict(run_ts=_TIME, attempts=_LONG, stored=_LONG, failed=_LONG), ["run_ts"])

@@ -30,21 +30,24 @@ def hash_files(files: DataFrame, location: Column | str = "abs_filename", tasks:
     def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = {"": (fs.LocalFileSystem(), "")}
 
-        def digest(address: str) -> tuple[str | None, int | None, str | None]:
+        def open_file(address: str) -> pa.NativeFile:
             remote = _STORE_ROOT.fullmatch(address)
             root, path = remote.groups() if remote else ("", address)
             if root not in stores:
                 stores[root] = fs.FileSystem.from_uri(f"{root}/")
             store, prefix = stores[root]
+            return store.open_input_stream(prefix.rstrip("/") + path, compression=None)
+
+        def digest(address: str) -> tuple[str | None, int | None, str | None]:
             sha, n_bytes = hashlib.sha256(), 0
             try:
-                with store.open_input_stream(prefix.rstrip("/") + path, compression=None) as stream:
+                with open_file(address) as stream:
                     while chunk := stream.read(_CHUNK_BYTES):
                         sha.update(chunk)
                         n_bytes += len(chunk)
             except (FileNotFoundError, NotADirectoryError):
                 return None, None, MISSING
-            except OSError:
+            except (OSError, pa.ArrowException):
                 return None, None, UNREADABLE
             return sha.hexdigest(), n_bytes, None
 

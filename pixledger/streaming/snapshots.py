@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from pixledger.functions.times import from_micros, to_micros
 from pixledger.operators.listings import tag_zones
-from pixledger.plans import sync
 from pixledger.plans.marts import due_marts
 from pixledger.plans.refresh import full_refresh
+from pixledger.plans.sync import APPLIED_SNAPSHOTS, SYNC_JOB
 from pixledger.schemas import LISTINGS
 from pixledger.sources.services import Service
 from pixledger.sources.tables import stream_table
@@ -52,14 +52,16 @@ def incremental_refresh(
 
     A snapshot's time is its run time. One that was applied before, or is older than the state, changes nothing.
     """
-    landed = _land(listing, progress)
-    if synced := state.last_run(sync.JOB):
+    landed = _land(listing, progress).dropna(subset=[_SNAPSHOT])
+    if synced := state.last_run(APPLIED_SNAPSHOTS):
         landed = landed.where(F.col(_SNAPSHOT) >= to_micros(synced))
     crawls = sorted(micros for (micros,) in landed.select(_SNAPSHOT).distinct().collect())
     complete = crawls[: bisect_right(crawls, to_micros(complete_through))] if complete_through else crawls[:-1]
 
-    # The marts come last, so a snapshot that was synced but has none was interrupted.
-    due = [moment for moment in map(from_micros, complete) if due_marts(state, moment)]
+    def was_interrupted(moment: datetime) -> bool:
+        return state.has_run(SYNC_JOB, moment) and bool(due_marts(state, moment))
+
+    due = [moment for moment in map(from_micros, complete) if moment != synced or was_interrupted(moment)]
     for moment in due:
         snapshot = landed.where(F.col(_SNAPSHOT) == to_micros(moment)).drop(_SNAPSHOT)
         full_refresh(state, snapshot, metadata_service, caption_model, moment, alarm_share)

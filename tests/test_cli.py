@@ -73,7 +73,7 @@ def test_refreshing_once_and_then_catching_up(spark, run, tmp_path):
         library = blank_library() | {schemas.LISTINGS["trash"]: [listed(f"/m/{day.day}.jpg", day)]}
         return write_folder(tmp_path / "source", library, str(day.day))
 
-    run(f"refresh {RECORDED} --listings {crawl(DAY_2)} --run-time {DAY_2.isoformat()}")
+    run(f"refresh {RECORDED} --listings {crawl(DAY_2)} --run-time {DAY_2.replace(hour=10).isoformat()}")
     catch_up = f"catch-up {RECORDED} --source {crawl(DAY_3)} --progress {tmp_path}/progress"
     assert "applied 1 snapshots" in run(catch_up, "--complete-through", DAY_3.isoformat())
     log = Warehouse(spark, tmp_path / "state")[schemas.LOG]

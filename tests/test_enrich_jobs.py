@@ -151,6 +151,16 @@ def test_each_content_is_captioned_once_even_across_a_restart(spark, tmp_path, m
     assert enrich.backfill_caption_stamps(state).where("backfilled").isEmpty()
 
 
+def test_answers_left_by_a_run_under_another_configuration_are_dropped(spark, tmp_path, model):
+    state = uncaptioned(spark, tmp_path)
+    enrich.select_caption_conf(state, "small", "wrong", DAY_1)
+    with stopped_after(1):
+        enrich.update_captions(state, model.service, DAY_2)
+    enrich.select_caption_conf(state, "small", "right", DAY_2)
+    enrich.update_captions(state, model.service, DAY_3)
+    assert by_key(state[CAPTIONS], "hash", "caption") == {"a": "right cat again", "c": "right dog", "e": ""}
+
+
 @pytest.mark.parametrize("selections", [[], [(DAY_1, 1), (DAY_2, 99)]])
 def test_captioning_needs_an_existing_selected_configuration(spark, tmp_path, model, selections):
     write_folder(tmp_path / "state", {schemas.CAPTION_CONF: [(1, "small", "")], schemas.CONF_SELECTION: selections})

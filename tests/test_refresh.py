@@ -142,6 +142,7 @@ def test_snapshots_are_applied_whole_once_and_in_order_however_they_arrive(spark
     random.Random(0).shuffle(early)
     for n in range(3):
         arrive(f"early {n}", early[n::3])
+    arrive("undated", [listed("/m/undated.jpg", None)])
     with stopped_after(2):
         catch_up(complete_through=DAY_3)
     assert catch_up() == [DAY_2, DAY_3]

@@ -68,6 +68,7 @@ def test_only_http_addresses_are_accepted():
 def test_files_are_hashed_whatever_their_names(spark, tmp_path):
     contents = {"_DSC1.NEF": b"raw", ".hidden": b"", "a [1]*%20?#.gz": b"not compressed", "ё\n": bytes(3 * 2**20 + 1)}
     expected = [(str(tmp_path), None, None, "unreadable"), (f"{tmp_path}/gone.jpg", None, None, "missing")]
+    expected.append(("unknown://store/a.jpg", None, None, "unreadable"))
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
         for scheme in ("", "file://"):

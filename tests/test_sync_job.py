@@ -3,8 +3,17 @@
 import pytest
 
 from pixledger.plans.ingest import read_listings
-from pixledger.plans.sync import MassDeletionError, sync_catalog
-from pixledger.schemas import CATALOG, DELETED_LOG, LISTINGS, LOG, METADATA, SYNC_JOURNAL, SYNC_QUARANTINE
+from pixledger.plans.sync import sync_catalog
+from pixledger.schemas import (
+    CATALOG,
+    DELETED_LOG,
+    LISTINGS,
+    LOG,
+    MALFORMED_LISTING_ROWS,
+    METADATA,
+    SYNC_JOURNAL,
+    SYNC_QUARANTINE,
+)
 from pixledger.sources import warehouse
 from pixledger.sources.warehouse import Warehouse
 from tests.comparing import rows
@@ -53,15 +62,28 @@ def test_an_older_snapshot_is_ignored_and_an_amended_one_applied(spark, tmp_path
     assert rows(state[SYNC_JOURNAL], "abs_filename", "action") == [("/m/a.jpg", "added"), ("/m/late.jpg", "added")]
 
 
-def test_the_guard_stops_a_mass_deletion_before_any_write(spark, tmp_path):
-    state = Warehouse(spark, write_folder(tmp_path, {CATALOG: [catalogued(f"/m/{n}.jpg", "trash") for n in range(4)]}))
-    with pytest.raises(MassDeletionError, match="/m would lose 3 of its 4 files"):
-        sync(state, DAY_1, "/m/0.jpg", alarm_share=0.5)
-    assert [path.name for path in tmp_path.iterdir()] == ["core_tree.parquet"]
-    sync(state, DAY_1, "/m/0.jpg", "/m/1.jpg", alarm_share=0.5)
-    assert state[CATALOG].count() == 2
+def test_a_root_that_would_lose_most_of_its_files_is_spared_on_request(spark, tmp_path, caplog):
+    offline = [(f"/disk/{n}.jpg", 1, 1, "trash", "/disk", f"{n}.jpg") for n in range(3)]
+    state = Warehouse(spark, write_folder(tmp_path, {CATALOG: [*offline, *map(catalogued, ["/m/a.jpg", "/m/b.jpg"])]}))
+    sync(state, DAY_1, "/disk/0.jpg", "/m/a.jpg", "/m/new.jpg", alarm_share=0.5)
+    assert rows(state[SYNC_JOURNAL], "abs_filename", "action") == [("/m/b.jpg", "removed"), ("/m/new.jpg", "added")]
+    assert "1 library roots, most of them under /disk" in caplog.text
+
+
+def test_an_empty_listing_removes_everything_but_does_not_block_the_corrected_one(spark, tmp_path):
+    state = Warehouse(spark, write_folder(tmp_path, {CATALOG: [catalogued("/m/a.jpg")]}))
     sync(state, DAY_2)
     assert state[CATALOG].isEmpty()
+    sync(state, DAY_1, "/m/a.jpg")
+    assert rows(state[CATALOG]) == [catalogued("/m/a.jpg")]
+
+
+def test_a_malformed_record_neither_removes_nor_adds_its_path(spark, tmp_path):
+    malformed = [("trash", *listed(f"/m/{name}.jpg", DAY_1, size=None), None, "file") for name in ("a", "new", "ok")]
+    library = {CATALOG: map(catalogued, ["/m/a.jpg", "/m/b.jpg"]), MALFORMED_LISTING_ROWS: malformed}
+    state = Warehouse(spark, write_folder(tmp_path, library))
+    sync(state, DAY_1, "/m/ok.jpg")
+    assert rows(state[CATALOG]) == [catalogued("/m/a.jpg"), catalogued("/m/ok.jpg")]
 
 
 def test_a_missing_listing_table_is_not_taken_for_an_empty_zone(spark, tmp_path):
