@@ -1,5 +1,5 @@
 """Transformations from DataFrames to DataFrames.
 
-Operators read no clock and change no table. Most are lazy; those that need an intermediate result more than once
-write it to the shared scratch folder and say so.
+Operators read no clock and change no table. Most are lazy. A few first run a small job to measure their input, or
+write an intermediate result that they need more than once to the shared scratch folder.
 """

@@ -57,6 +57,27 @@ def trash_copy_check(catalog: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
 
+def backup_gaps(catalog: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The collection's folders that hold pictures of which the archive has no copy, with the bytes to be copied.
+
+    Files without metadata are left out, since nothing is known about their copies.
+    """
+    contents = catalog_contents(catalog, metadata)
+    archived = in_zone(contents, ARCHIVE).select("hash").distinct().withColumn("archived", F.lit(True))
+    files, slices = in_zone(contents, COLLECTION), slices_needed(metadata, ["hash"])
+    exposed = F.col("archived").isNull()
+    return (
+        spread_join(files, archived, ["hash"], "left", spread_by=["abs_filename"], slices=slices)
+        .groupBy(paths.parent_directory("abs_filename").alias("directory"))
+        .agg(
+            F.count("*").alias("files"),
+            F.count_if(exposed).alias("unarchived"),
+            F.sum(F.when(exposed, F.col("size"))).alias("unarchived_bytes"),
+        )
+        .where(F.col("unarchived") > 0)
+    )
+
+
 def zone_overlap(contents: DataFrame) -> DataFrame:
     """Contents, files and bytes per combination of zones that hold a content. `unique_bytes` counts each once."""
     flags = {f"in_{zone}": F.bool_or(F.col("type") == zone) for zone in ZONES}

@@ -42,6 +42,21 @@ FROM core_tree LEFT JOIN core_metadata USING (abs_filename) WINDOW copies AS (PA
 """
 
 
+def backup_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """The collection's folders that hold pictures of which the archive has no copy."""
+    return duplicates.backup_gaps(*read(spark, location, CATALOG, METADATA))
+
+
+BACKUP_GAPS_SQL = f"""
+SELECT {PARENT_DIRECTORY} AS directory, count(*) AS files, count(*) FILTER (NOT archived) AS unarchived,
+       (sum(size) FILTER (NOT archived))::BIGINT AS unarchived_bytes
+FROM (
+    SELECT *, bool_or(type = 'archive') OVER (PARTITION BY hash) AS archived FROM core_tree NATURAL JOIN core_metadata
+)
+WHERE type = 'collection' GROUP BY ALL HAVING unarchived > 0
+"""
+
+
 def zone_overlap(spark: SparkSession, location: str) -> DataFrame:
     """How much content is archived, unarchived or trashed, and how much space its extra copies take."""
     return duplicates.zone_overlap(contents(spark, location))

@@ -6,10 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+from pixledger.sources.scratch import runs_in_one_process
+
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression costs more than building the plan itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy default, this type has Parquet statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -18,12 +23,20 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression costs more than building the plan itself.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Adaptive execution merges small partitions but cannot split those of an aggregate, so clusters start with many.
+_PARTITIONS_PER_CORE, _MIN_CLUSTER_PARTITIONS = 8, 2048
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("pixledger").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or start a session. Whatever `settings` or spark-submit name takes precedence over the defaults here."""
+    builder = SparkSession.builder.appName("pixledger").config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if runs_in_one_process(spark) else max(cores * _PARTITIONS_PER_CORE, _MIN_CLUSTER_PARTITIONS)
+    given = spark.sparkContext.getConf()
+    for name, value in {**_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}.items():
+        if not given.contains(name) and name not in (settings or {}):
+            spark.conf.set(name, value)
+    return spark

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pixledger.schemas import Table
 from pixledger.sources.filesystem import literal
 
 # A file stream skips files that are a week older than the newest it has seen. Late files must count.
 _ANY_AGE = "36500d"
+# A long backlog is taken in several batches, so that a stop does not lose all progress.
+_BATCH_BYTES = 2**40
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -21,8 +22,8 @@ def table_path(folder: str, table: Table) -> str:
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """The table without rows, in a form that the optimizer removes from joins and unions."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-    return spark.range(0).select(columns).where(F.lit(False))
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in table.schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
 def read_files(spark: SparkSession, paths: Iterable[str], table: Table) -> DataFrame:
@@ -33,13 +34,12 @@ def read_files(spark: SparkSession, paths: Iterable[str], table: Table) -> DataF
 
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of the files that appear in it."""
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", _ANY_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
+    reader = spark.readStream.schema(table.schema).options(maxFileAge=_ANY_AGE, **batch_size)
     # Written as a pattern, the path may also name a single file, which a file stream refuses otherwise.
     return reader.parquet(f"{literal(str(folder))}/{{{table.name}.parquet}}")
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns, picked by name, in their declared order and types."""
-    return rows.select([F.col(field.name).cast(field.dataType) for field in table.schema])
+    return rows.selectExpr([f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in table.schema])

@@ -15,12 +15,7 @@ from tests.libraries import awkward_library, blank_library, write_folder
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4]", {"spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,5 +1,6 @@
 """Models are measured on held-out rows, and albums by how tight they are."""
 
+import json
 from collections import Counter, defaultdict
 
 import pytest
@@ -12,7 +13,7 @@ from pixledger.queries.learning import caption_albums, subject_classifier, trash
 from pixledger.schemas import CAPTIONS, CATALOG, METADATA
 from pixledger.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, by_key, duckdb_result, rows
-from tests.libraries import DAY_1, catalogued, frame, write_folder
+from tests.libraries import DAY_1, awkward_library, catalogued, frame, write_folder
 
 LABELS = {
     subject_classifier: f"""
@@ -45,6 +46,20 @@ def test_the_discard_model_beats_chance_clearly(spark, large_sample):
     assert held_out_auc(trash_suggestions(spark, large_sample)) >= 0.7
 
 
+@pytest.mark.parametrize("query", LABELS)
+def test_a_planted_rule_is_learned_among_odd_rows(spark, tmp_path, query):
+    # Made-up files: herons lie in a bird folder, and long exposures in the trash.
+    library = awkward_library()
+    for n in range(600):
+        is_bird, is_blurred, content = n % 3 == 0, n % 5 == 0, f"{n % 16:x}-{n}"
+        path = f"/m/{'Птицы' if is_bird else 'town'}/{n}.jpg"
+        exif = json.dumps({"EXIF ExposureTime": "1/4" if is_blurred else "1/250"})
+        library[CATALOG].append(catalogued(path, "trash" if is_blurred else "collection"))
+        library[METADATA].append((path, content, exif, None))
+        library[CAPTIONS].append((content, 1, f"{'A heron' if is_bird else 'A tram'} at {n % 7}", DAY_1))
+    assert held_out_auc(query(spark, write_folder(tmp_path, library))) >= 0.95
+
+
 @pytest.mark.parametrize("library", ["awkward", "blank"])
 @pytest.mark.parametrize("query", LABELS)
 def test_every_content_is_labelled_and_scored(spark, request, query, library):

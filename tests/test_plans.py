@@ -8,7 +8,7 @@ from pixledger.operators.reports import collection_images
 from pixledger.plans.layout import publish_bucketed
 from pixledger.plans.views import report_views
 from pixledger.queries import captions, duplicates, history, inputs, marts, quality, reports, sync
-from pixledger.schemas import CAPTIONS, CATALOG, METADATA
+from pixledger.schemas import CAPTIONS, CATALOG, EXTENSION_HISTORY, METADATA
 from pixledger.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, plan_of
 
@@ -19,12 +19,13 @@ def shuffles(frame):
     return [(keys, columns) for columns, keys in re.findall(exchange, plan_of(frame))]
 
 
-def test_reports_are_lazy_and_stay_in_the_jvm_without_nested_loops(strained, sample):
-    tracker = strained.sparkContext.statusTracker()
-    jobs_before = set(tracker.getJobIdsForGroup())
-    for view in report_views(Warehouse(strained, sample)).values():
+def test_reports_are_lazy_and_stay_in_the_jvm_without_nested_loops(strained, tmp_path):
+    # Reading any of these made-up files would fail.
+    for table in (CATALOG, METADATA, CAPTIONS, EXTENSION_HISTORY):
+        (tmp_path / f"{table.name}.parquet").write_text("no Parquet")
+    for view in report_views(Warehouse(strained, tmp_path)).values():
+        assert "Scan parquet" in plan_of(view)
         assert not re.search(r"Cartesian|NestedLoop|Python|InArrow|InPandas|Window", plan_of(view))
-    assert set(tracker.getJobIdsForGroup()) <= jobs_before
 
 
 @pytest.mark.parametrize(
