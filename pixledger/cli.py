@@ -24,10 +24,10 @@ from pixledger.sources.database import Database
 from pixledger.sources.listing_files import FORMATS
 from pixledger.sources.media_files import hashing_service
 from pixledger.sources.scratch import releasing_scratch
-from pixledger.sources.tables import stream_table
 from pixledger.sources.warehouse import Warehouse
 from pixledger.streaming import monitors, snapshots
 from pixledger.streaming.sink import Sink
+from pixledger.streaming.source import stream_listings, stream_table
 
 _Argument = Callable[[ArgumentParser], object]
 _Command = Callable[[Namespace], None]
@@ -213,7 +213,7 @@ def _catch_up(args: Namespace) -> None:
     """Refresh once for each complete snapshot that has arrived; by default, for all but the newest."""
     state = _open(args.state, create=True)
     both = _metadata_service(args, state), _caption_model(args, state)
-    listing = snapshots.stream_listings(state.spark, args.source, args.files_per_batch)
+    listing = stream_listings(state.spark, args.source, args.files_per_batch)
     applied = snapshots.incremental_refresh(
         listing, state, args.progress, *both, args.complete_through, args.alarm_share
     )
@@ -239,7 +239,7 @@ def _watch(args: Namespace) -> None:
 
     match args.monitor:
         case "new-files":
-            listing = snapshots.stream_listings(state.spark, args.source, args.files_per_batch)
+            listing = stream_listings(state.spark, args.source, args.files_per_batch)
             query = monitors.watch_new_files(listing, catalog, sink)
         case "duplicates":
             query = monitors.watch_duplicates(stream(schemas.METADATA), catalog, sink)

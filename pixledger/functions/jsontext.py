@@ -7,6 +7,7 @@ Where an object repeats a key, the last value counts.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -16,18 +17,25 @@ from pyspark.sql import types as T
 from pixledger.functions.structs import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
-_END_KEY = "end of text"
+_END_KEY = f"end {secrets.token_hex(4)}"
 
+# These patterns consume whole strings, so they never mistake a string's content for structure. They are possessive,
+# which keeps them linear and off the stack however long the text is.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# A string value, of which only the quotes are captured, or else a whole key.
 _VALUE_OR_KEY = rf'("){_STRING_BODY}(")(?!\s*:)|("{_STRING_BODY}")'
+# All text up to and including the next integer that is short enough to be exact as a double.
+_THROUGH_SHORT_INTEGER = rf'\G((?:[^"\d]++|"{_STRING_BODY}"|\d++[.eE][\d.eE+-]++|\d{{16,}}+)*+\d++)'
+# A number that parsing would respell, a quick test that may find one, and all text up to the next one after a colon.
 _RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
+_MAYBE_RESPELLED = r":\s*+(?:-0|-?\d++[.eE])"
 _UP_TO_RESPELLED_NUMBER = (
     rf'\G((?:[^":]++|"{_STRING_BODY}"|:(?!\s*+(?:{_RESPELLED_NUMBER})))*+:\s*+)({_RESPELLED_NUMBER})'
 )
 
 
 def _whole_object(text: Column | str, shape: T.DataType) -> Column:
-    """Parse text that is exactly one object. It is read as a list together with an end marker, which junk displaces."""
+    """Parse text that is exactly one object. It is listed with an unguessable end marker, which junk displaces."""
     listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":""}}]'))
     return let(
         F.from_json(listed, T.ArrayType(shape), _STRICT),
@@ -71,13 +79,14 @@ def json_fields(text: Column | str, keys: Mapping[str, str]) -> Column:
 
 def keep_number_spelling(text: Column | str) -> Column:
     """Put quotes around members such as 1.50, 1e2 and -0, so that they are read as they were written."""
-    suspect = F.rlike(text, F.lit(r":\s*+(?:-0|-?\d++[.eE])"))
+    suspect = F.rlike(text, F.lit(_MAYBE_RESPELLED))
     return F.coalesce(F.when(suspect, F.regexp_replace(text, _UP_TO_RESPELLED_NUMBER, '$1"$2"')), text)
 
 
 def _canonical(text: Column) -> Column:
-    """The JSON with sorted keys and one spelling per value, which includes 100 for the 100.0 that 1e2 becomes."""
-    return F.regexp_replace(F.to_json(F.try_parse_json(text)), rf'("{_STRING_BODY}")|\.0(?=[,\]}}])', "$1")
+    """The JSON with sorted keys and one spelling per value. Integers are made doubles, so that 100 equals 1e2."""
+    keys_sorted = F.to_json(F.try_parse_json(text))
+    return F.get_json_object(F.regexp_replace(keys_sorted, _THROUGH_SHORT_INTEGER, "$1e0"), "$")
 
 
 def same_json(left: Column, right: Column) -> Column:

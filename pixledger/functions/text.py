@@ -1,7 +1,10 @@
-"""Words and substrings of captions and paths, in any script."""
+"""Words and substrings of captions and paths. Case is folded in every script; nothing is normalized."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,12 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
+def search_words(terms: Iterable[str]) -> list[str]:
+    """The distinct words of search terms, split by the same rule as `words`."""
+    runs = groupby(" ".join(terms).lower(), lambda character: character.isalpha() or character.isdecimal())
+    return list(dict.fromkeys("".join(run) for is_word, run in runs if is_word))
+
+
 def mentions(text: Column | str, term: str) -> Column:
     """Whether the text contains the term in any case. No character of the term is a wildcard."""
     return F.lower(text).contains(F.lower(F.lit(term)))

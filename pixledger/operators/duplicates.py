@@ -58,7 +58,7 @@ def trash_copy_check(catalog: DataFrame, metadata: DataFrame) -> DataFrame:
 
 
 def backup_gaps(catalog: DataFrame, metadata: DataFrame) -> DataFrame:
-    """The collection's folders that hold pictures of which the archive has no copy, with the bytes to be copied.
+    """The collection's folders with files whose content the archive lacks, and those files' number and bytes.
 
     Files without metadata are left out, since nothing is known about their copies.
     """

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixledger.functions.text import mentions, words
+from pixledger.functions.text import mentions, search_words, words
 from pixledger.operators.captions import latest_caption
 from pixledger.operators.contents import in_zone
 from pixledger.operators.skew import spread_join
@@ -62,7 +62,7 @@ def ranked_image_search(
 
     Word counts are written to scratch space, as both the corpus statistics and the scores need them.
     """
-    counters = {f"word_{i}": term for i, term in enumerate(dict.fromkeys(term.lower() for term in terms))}
+    counters = {f"word_{i}": term for i, term in enumerate(search_words(terms))}
     if not counters:
         raise ValueError("a search needs at least one word")
 

@@ -28,14 +28,6 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *
     return best.select(*keys, "_best.*", *best.columns[len(keys) + 1 :])
 
 
-def deal_out(rows: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
-    """Spread rows evenly over exactly so many tasks, by default one per core, for work that bytes do not measure.
-
-    Partitioning by the bare key would be dropped after a join on it, and adaptive execution would then merge tasks.
-    """
-    return rows.repartition(tasks or rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(key))
-
-
 def slices_needed(load: DataFrame, keys: Sequence[str], slice_rows: int | None = None) -> Column:
     """Into how many slices a row's key must be split, going by its frequency in `load`: 1 for nearly all keys.
 

@@ -27,7 +27,7 @@ _UNENRICHED = "(FROM core_tree ANTI JOIN core_metadata USING (abs_filename) WHER
 
 
 def metadata_backlog(spark: SparkSession, location: str) -> DataFrame:
-    """The files that still need metadata, without oversized ones and those that the service has refused."""
+    """The files that still need metadata, without oversized ones and those that a recorded reply refused."""
     catalog, stored, replies = read(spark, location, CATALOG, METADATA, SERVICE_REPLIES)
     return metadata.metadata_backlog(catalog, stored, skip=metadata.refused_paths(metadata.metadata_replies(replies)))
 

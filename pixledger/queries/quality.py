@@ -64,7 +64,7 @@ FROM issues LEFT JOIN core_log USING (abs_filename) LEFT JOIN core_metadata USIN
 
 
 def persistent_failures(spark: SparkSession, location: str, min_streak: int = quality.MIN_STREAK) -> DataFrame:
-    """Files and contents on which a service fails again and again: candidates for the skip list."""
+    """Files and contents whose recorded replies fail again and again: candidates for the skip list."""
     return quality.persistent_failures(*read(spark, location, SERVICE_REPLIES), min_streak)
 
 

@@ -27,6 +27,7 @@ from pixledger.sources.scratch import scratch_folder
 from pixledger.sources.services import Service, recorded_service
 from pixledger.sources.warehouse import Warehouse, clear_table
 from pixledger.streaming import snapshots
+from pixledger.streaming.source import stream_listings
 
 
 def _recorded_services(state: Warehouse) -> list[Service]:
@@ -79,7 +80,7 @@ def incremental_refresh(spark: SparkSession, location: str) -> DataFrame:
     """
     state = scratch_branch(spark, location)
     state.commit(clear_table(SYNC_JOURNAL))
-    listing, progress = snapshots.stream_listings(spark, location), scratch_folder(spark, "progress")
+    listing, progress = stream_listings(spark, location), scratch_folder(spark, "progress")
     snapshots.incremental_refresh(listing, state, progress, *_recorded_services(state), complete_through=datetime.max)
 
     path = "abs_filename"

@@ -13,10 +13,9 @@ from pixledger.queries.inputs import read, scratch_warehouse
 from pixledger.queries.subqueries import COLLECTION_FILES, LAST_USABLE_METADATA_REPLIES, MEDIA_ROWS, latest_captions
 from pixledger.schemas import CAPTIONS, CATALOG, LOG, METADATA, SERVICE_REPLIES, Table
 from pixledger.sources.scratch import scratch_folder
-from pixledger.sources.tables import stream_table
 from pixledger.streaming import monitors
 from pixledger.streaming.sink import Sink
-from pixledger.streaming.snapshots import stream_listings
+from pixledger.streaming.source import stream_listings, stream_table
 
 
 def _caught_up(spark: SparkSession, table: Table, watch: Callable[..., StreamingQuery], *inputs: object) -> DataFrame:

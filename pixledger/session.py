@@ -18,6 +18,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy default, this type has Parquet statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The default of 4096 rows would put nearly a gigabyte of large previews into one batch.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Streams keep state for every key they have seen, which must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

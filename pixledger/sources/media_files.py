@@ -11,8 +11,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pixledger.operators.skew import deal_out
-from pixledger.sources.services import Service
+from pixledger.sources.services import Service, deal_out
 
 MISSING, UNREADABLE = "missing", "unreadable"
 

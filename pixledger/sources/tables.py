@@ -1,4 +1,4 @@
-"""Plain table folders, in which table `name` is the Parquet file or directory `name.parquet`."""
+"""DataFrames in the shape of a declared table."""
 
 from __future__ import annotations
 
@@ -9,16 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pixledger.schemas import Table
 from pixledger.sources.filesystem import literal
 
-# A file stream skips files that are a week older than the newest it has seen. Late files must count.
-_ANY_AGE = "36500d"
-# A long backlog is taken in several batches, so that a stop does not lose all progress.
-_BATCH_BYTES = 2**40
-
-
-def table_path(folder: str, table: Table) -> str:
-    """Where a table lies in a plain folder."""
-    return f"{folder}/{table.name}.parquet"
-
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """The table without rows, in a form that the optimizer removes from joins and unions."""
@@ -32,14 +22,6 @@ def read_files(spark: SparkSession, paths: Iterable[str], table: Table) -> DataF
     return spark.read.schema(table.schema).parquet(*patterns) if patterns else empty_table(spark, table)
 
 
-def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of the files that appear in it."""
-    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
-    reader = spark.readStream.schema(table.schema).options(maxFileAge=_ANY_AGE, **batch_size)
-    # Written as a pattern, the path may also name a single file, which a file stream refuses otherwise.
-    return reader.parquet(f"{literal(str(folder))}/{{{table.name}.parquet}}")
-
-
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns, picked by name, in their declared order and types."""
     return rows.selectExpr([f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in table.schema])

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pixledger.functions.times import from_micros, to_micros
 from pixledger.schemas import Table
 from pixledger.sources import filesystem
-from pixledger.sources.tables import conform, read_files, table_path
+from pixledger.sources.tables import conform, read_files
 
 # Smaller files are rewritten without searching them first, which also merges the leftovers of earlier runs.
 SMALL_FILE_BYTES = 8 * 2**20
@@ -120,6 +120,12 @@ class Warehouse:
         """Whether the table was ever written, even without rows."""
         return table.name in self._version.files or bool(self._initial_paths(table))
 
+    def plain_path(self, table: Table) -> str:
+        """Where other programs write a table that no job has changed."""
+        if table.name in self._version.files:
+            raise ValueError(f"{table.name} in {self.location} is kept by jobs and no longer a plain table")
+        return f"{self._version.base}/{table.name}.parquet"
+
     def files(self, table: Table) -> dict[str, int]:
         """Path and size of the files that make up a table now."""
         if table.name in self._version.files:
@@ -164,7 +170,7 @@ class Warehouse:
         self._publish(_Version(self._version.number + 1, self._version.base, files, finished))
 
     def _initial_paths(self, table: Table) -> list[str]:
-        path = table_path(self._version.base, table)
+        path = self.plain_path(table)
         return [path] if filesystem.exists(self.spark, path) else []
 
     def _write(self, change: Change) -> dict[str, int]:

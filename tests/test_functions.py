@@ -51,6 +51,11 @@ def test_words_are_runs_of_letters_and_decimal_digits(spark, value):
     check(spark, text.words(value), {"Two_BIRDS, 2x": ["two", "birds", "2x"], "ПТИЦА x²": ["птица", "x"], " ": []})
 
 
+def test_search_terms_are_split_like_captions(spark, value):
+    terms = ["Black-headed", "New York", "ПТИЦА_2²"]
+    assert [text.search_words([*terms, "york"])] == evaluate(spark, text.words(value), [" ".join(terms)])
+
+
 def test_search_terms_have_no_wildcards(spark, value):
     check(spark, text.mentions(value, "Ц_%"), {"птиц_%": True, "птицы у озера": False})
 
@@ -117,6 +122,16 @@ def test_json_compares_by_content(spark, value):
     check(spark, jsontext.same_json(value, F.lit(None).cast("string")), {None: True, "null": False})
 
 
+def test_numbers_compare_by_value(spark, value):
+    stored = F.lit('{"n": [0.0001, -10000000, 12345678901234567890], "s": "7"}')
+    cases = {
+        '{"n": [1.0E-4, -1e7, 12345678901234567890], "s": "7"}': True,
+        '{"n": [0.0001, -10000000, 12345678901234567891], "s": "7"}': False,
+        '{"n": [0.0001, -10000000, 12345678901234567890], "s": "7e0"}': False,
+    }
+    check(spark, jsontext.same_json(value, stored), cases)
+
+
 def test_metadata_outcome_is_the_first_that_applies(spark, value):
     body = F.lit('{"preview": "QQ==", "extra": 1, "exif": {"hash": 2}, "hash": "007"}')
     good, nothing = ("ok", "007", '{"hash":2}', b"A"), (None, None, None)

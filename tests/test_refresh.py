@@ -14,7 +14,8 @@ from pixledger.queries.subqueries import LAST_CAPTION_REPLIES, LAST_METADATA_REP
 from pixledger.schemas import CAPTIONS, CATALOG, LISTINGS, LOG, METADATA, SERVICE_REPLIES
 from pixledger.sources.services import recorded_service
 from pixledger.sources.warehouse import Warehouse
-from pixledger.streaming.snapshots import incremental_refresh, stream_listings
+from pixledger.streaming.snapshots import incremental_refresh
+from pixledger.streaming.source import stream_listings
 from tests.comparing import by_key, duckdb_result, in_order, rows
 from tests.hardships import stopped_after
 from tests.libraries import (

@@ -7,11 +7,10 @@ from pixledger.queries import streams
 from pixledger.queries.subqueries import DECODED_METADATA_REPLIES
 from pixledger.schemas import CAPTIONS, CATALOG, LOG, METADATA, SERVICE_REPLIES
 from pixledger.sources import warehouse
-from pixledger.sources.tables import stream_table
 from pixledger.sources.warehouse import Warehouse
 from pixledger.streaming import monitors
 from pixledger.streaming.sink import Sink
-from pixledger.streaming.snapshots import stream_listings
+from pixledger.streaming.source import stream_listings, stream_table
 from tests.comparing import assert_matches_sql, rows
 from tests.hardships import stopped_after
 from tests.libraries import DAY_1, DAY_2, DAY_3, awkward_library, catalogued, frame, write_folder
@@ -104,6 +103,12 @@ def test_caption_delay(feed):
     )
 
 
+def test_a_table_that_jobs_keep_is_not_streamed_from_its_outdated_files(spark, awkward, tmp_path):
+    Warehouse(spark, awkward).branch(tmp_path).commit(warehouse.clear_table(METADATA))
+    with pytest.raises(ValueError, match="no longer a plain table"):
+        streams.stream_duplicate_hashes(spark, str(tmp_path))
+
+
 def test_a_running_album_follows_the_newest_caption(spark, tmp_path):
     source = write_folder(tmp_path / "source", {CAPTIONS: []})
     files = frame(spark, CATALOG, [catalogued("/m/a.jpg")]), frame(spark, METADATA, [("/m/a.jpg", "h", None, None)])
