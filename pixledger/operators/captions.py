@@ -60,28 +60,25 @@ def caption_versions(captions: DataFrame) -> DataFrame:
     )
 
 
-def representatives(metadata: DataFrame) -> DataFrame:
-    """Per hash, the greatest path that has a preview, and the number of such `candidates`."""
-    return (
-        metadata.where(F.col("preview").isNotNull())
-        .groupBy("hash")
-        .agg(F.max("abs_filename").alias("abs_filename"), F.count("*").alias("candidates"))
-    )
+def _representatives(metadata: DataFrame, *columns: str) -> DataFrame:
+    """Per hash, the greatest path that has a preview, further columns of that file, and the number of `candidates`."""
+    candidates = metadata.where(F.col("preview").isNotNull())
+    return greatest_row(candidates, ["hash"], ["abs_filename", *columns], F.count("*").alias("candidates"))
 
 
-def uncaptioned(metadata: DataFrame, captions: DataFrame) -> DataFrame:
-    """The `representatives` of the hashes that have no caption from any configuration."""
-    return representatives(metadata).join(captions.select("hash").distinct(), "hash", "left_anti")
+def uncaptioned(metadata: DataFrame, captions: DataFrame, *columns: str) -> DataFrame:
+    """The path that represents each hash without a caption from any configuration, and further columns of it."""
+    return _representatives(metadata, *columns).join(captions.select("hash").distinct(), "hash", "left_anti")
 
 
 def with_previews(files: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Fetch the previews of chosen paths. Choosing first keeps the bytes out of every sort and aggregate."""
+    """Fetch the previews of chosen paths. This pays where few are chosen, or where choosing takes several shuffles."""
     return files.join(metadata.select("abs_filename", "preview"), "abs_filename")
 
 
 def caption_backlog(metadata: DataFrame, captions: DataFrame) -> DataFrame:
     """One row per uncaptioned content, with the preview and path of the file that represents it."""
-    return with_previews(uncaptioned(metadata, captions), metadata).select("hash", "preview", "abs_filename")
+    return uncaptioned(metadata, captions, "preview").select("hash", "preview", "abs_filename")
 
 
 def caption_backlog_page(metadata: DataFrame, captions: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -99,7 +96,8 @@ def recaption_backlog(metadata: DataFrame, captions: DataFrame, selection: DataF
     """Contents with a preview whose captions all come from other configurations than the selected one."""
     marked = captions.withColumn("is_current", F.col("caption_conf_id") == current_selection(selection).scalar())
     outdated = greatest_row(marked, ["hash"], RECENCY[:2], F.bool_or("is_current").alias("is_current"))
-    return with_previews(outdated.where(~F.col("is_current")).join(representatives(metadata), "hash"), metadata).select(
+    backlog = outdated.where(~F.col("is_current")).join(_representatives(metadata, "preview"), "hash")
+    return backlog.select(
         "hash",
         "abs_filename",
         "preview",

@@ -35,9 +35,15 @@ def test_queries_on_hashes_read_neither_previews_nor_exif(spark, sample, query):
     assert not re.search(r"ReadSchema: .*(preview|exif)", plan_of(query(spark, sample)))
 
 
-@pytest.mark.parametrize(
-    "query", [reports.collection_images, reports.collection_missing_caption, captions.caption_backlog]
-)
+@pytest.mark.parametrize("query", [captions.caption_backlog, captions.recaption_backlog])
+def test_backlogs_scan_previews_once_and_shuffle_only_each_task_s_best(strained, sample, query):
+    backlog = query(strained, sample)
+    assert len(re.findall(r"ReadSchema: .*preview", plan_of(backlog))) == 1
+    assert len(shuffles(backlog)) == 2
+    assert not any("preview#" in columns for _, columns in shuffles(backlog))
+
+
+@pytest.mark.parametrize("query", [reports.collection_images, reports.collection_missing_caption, reports.image_search])
 def test_previews_are_shuffled_once_and_by_path(strained, sample, query):
     [keys] = [keys for keys, columns in shuffles(query(strained, sample)) if "preview#" in columns]
     assert keys.startswith("abs_filename")

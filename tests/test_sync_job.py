@@ -1,6 +1,8 @@
 """The sync job over several runs and on doubtful input."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pixledger.plans.ingest import read_listings
 from pixledger.plans.sync import sync_catalog
@@ -20,6 +22,7 @@ from tests.comparing import rows
 from tests.libraries import DAY_1, DAY_2, DAY_3, DAY_4, catalogued, listed, listing_of, write_folder
 
 WRITTEN = (CATALOG, METADATA, LOG, DELETED_LOG, SYNC_JOURNAL, SYNC_QUARANTINE)
+MEDIA, NO_MEDIA = ["/m/a.jpg", "/m/a.JPG", "/m/b.mov"], ["/m/.a.jpg", "/m/a.txt"]
 
 
 def sync(state, day, *paths, **options):
@@ -35,6 +38,24 @@ def test_a_second_sync_changes_no_table(spark, awkward, tmp_path):
     assert [rows(state[table]) for table in WRITTEN] == first
 
 
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(snapshots=st.tuples(*[st.lists(st.sampled_from(MEDIA + NO_MEDIA), min_size=2)] * 2))
+def test_after_any_sync_catalog_and_log_hold_the_listed_media_and_no_metadata_is_orphaned(
+    spark, tmp_path_factory, snapshots
+):
+    library = {
+        CATALOG: map(catalogued, MEDIA),
+        LOG: [(path, DAY_1, None, None, None) for path in MEDIA],
+        METADATA: [(path, "h", None, None) for path in MEDIA],
+    }
+    state = Warehouse(spark, write_folder(tmp_path_factory.mktemp("state"), library))
+    for day, paths in zip((DAY_2, DAY_3), snapshots):
+        sync(state, day, *paths)
+    catalog, log, metadata = ([path for (path,) in rows(state[table], "abs_filename")] for table in library)
+    assert catalog == log == sorted(set(MEDIA).intersection(snapshots[-1]))
+    assert metadata == sorted(set(MEDIA).intersection(*snapshots))
+
+
 def test_a_path_removed_twice_has_two_ended_stays(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warehouse, "SMALL_FILE_BYTES", 0)
     state = Warehouse(spark, tmp_path)
