@@ -118,14 +118,19 @@ FROM flagged
 """
 
 
-def generate_captions(spark: SparkSession, location: str, model: Service | None = None) -> DataFrame:
-    """Ask a model, by default the offline one, once about every uncaptioned content; keep each caption or error."""
-    state = Warehouse(spark, location)
+def _attempts(state: Warehouse, model: Service | None = None) -> DataFrame:
+    """The decoded answers of a model, by default the recorded one, about the whole backlog. Each is asked once."""
     conf = enrich.selected_caption_conf(state)
     backlog = materialize(captions.uncaptioned(state[METADATA], state[CAPTIONS]), "caption-backlog")
-    model = model or live_service(offline_caption_model, calls_per_task=1)
+    model = model or recorded_service(state[SERVICE_REPLIES], CAPTION_SERVICE)
     answers = captions.generate_captions(captions.with_previews(backlog, state[METADATA]), conf, model)
-    return captions.decode_captions(materialize(answers, "answers"), backlog).select(
+    return captions.decode_captions(materialize(answers, "answers"), backlog)
+
+
+def generate_captions(spark: SparkSession, location: str, model: Service | None = None) -> DataFrame:
+    """Ask a model, by default the offline one, once about every uncaptioned content; keep each caption or error."""
+    model = model or live_service(offline_caption_model, calls_per_task=1)
+    return _attempts(Warehouse(spark, location), model).select(
         "hash", "abs_filename", "caption_conf_id", "caption", call_error(F.col("outcome")).alias("error")
     )
 
@@ -137,14 +142,6 @@ SELECT hash, abs_filename, id AS caption_conf_id,
 FROM {uncaptioned_hashes()} JOIN caption_conf ON id = {SELECTED_CONF_ID}
 """
 
-
-def _attempts(state: Warehouse) -> DataFrame:
-    backlog = captions.caption_backlog(state[METADATA], state[CAPTIONS])
-    model = recorded_service(state[SERVICE_REPLIES], CAPTION_SERVICE)
-    answers = captions.generate_captions(backlog, enrich.selected_caption_conf(state), model)
-    return captions.decode_captions(answers, backlog)
-
-
 _ATTEMPTS = f"""(
     SELECT hash, abs_filename, {SELECTED_CONF_ID} AS caption_conf_id, caption,
            if(caption IS NULL, NULL, {RUN_TIME_SQL}) AS create_ts

@@ -14,6 +14,7 @@ from pixledger.plans.ingest import read_listings
 from pixledger.queries.inputs import RUN_TIME, newest_media, read, scratch_branch
 from pixledger.queries.subqueries import FILE_NAME, NEWEST_MEDIA_ROWS, RUN_TIME_SQL
 from pixledger.schemas import CATALOG, DELETED_LOG, LOG, METADATA, SYNC_JOURNAL, SYNC_QUARANTINE
+from pixledger.sources.scratch import materialize
 from pixledger.sources.warehouse import Warehouse, clear_table
 
 
@@ -49,7 +50,7 @@ REMOVED_FILES_SQL = f"SELECT * FROM core_tree ANTI JOIN {NEWEST_MEDIA_ROWS} USIN
 
 def _added_files(spark: SparkSession, location: str) -> DataFrame:
     actions = sync.sync_actions(newest_media(spark, location), *read(spark, location, CATALOG))
-    return sync.with_action(actions, sync.ADDED)
+    return materialize(sync.with_action(actions, sync.ADDED), "added-files")
 
 
 ADDED_ROWS = f"""(
