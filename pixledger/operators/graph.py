@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixledger.operators.skew import spread_join
 from pixledger.sources.scratch import materialize
 
-# Contraction stops at this many edges. One task settles such a remainder faster than a further pass can start.
-REMAINDER_EDGES = 50_000
-
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges (a, b) to (node, component) for each node that has a neighbour.
 
     `component` is an arbitrary member. Each pass merges every node into the one with the lowest pseudo-random
@@ -24,12 +18,12 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     """
     edges = _simple_graph(edges)
     merges = []
-    while edges.count() > remainder_edges:
+    while not edges.isEmpty():
         merge = materialize(_lowest_within_two_steps(edges, seed=len(merges)), "merges")
         merges.append(merge)
         edges = _simple_graph(_rename_end(_rename_end(edges, merge, "a", "b"), merge, "b", "a"))
 
-    labels = materialize(_settle_remainder(edges), "components")
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for merge in reversed(merges):
         labelled = spread_join(merge, labels.withColumnRenamed("node", "into"), ["into"], "left", spread_by=["node"])
         labels = materialize(labelled.select("node", F.coalesce("component", "into").alias("component")), "components")
@@ -54,27 +48,6 @@ def _rename_end(edges: DataFrame, merge: DataFrame, end: str, other_end: str) ->
     return renamed.select(F.col("into").alias(end), other_end)
 
 
-def _settle_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over a graph whose size the caller has checked."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                parent[root(a)] = root(b)
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
-
-    return edges.coalesce(1).mapInPandas(label, edges.toDF("node", "component").schema)
-
-
 def follow_chains(links: DataFrame) -> DataFrame:
     """From (node, next), one row per node and free of cycles, to (node, last, hops).
 

@@ -27,12 +27,11 @@ def metadata_of(spark, held):
     return frame(spark, METADATA, files)
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 40, 10_000])
-def test_components_of_a_path_a_star_and_scattered_edges(strained, remainder_edges):
+def test_components_of_a_path_a_star_and_scattered_edges(strained):
     rng = random.Random(1)
     edges = [*itertools.pairwise(range(120)), *((200, leaf) for leaf in range(201, 260)), (3, 2), (999, 999)]
     edges += [(rng.randint(300, 400), rng.randint(300, 400)) for _ in range(50)]
-    labels = graph.connected_components(strained.createDataFrame(edges, "a int, b int"), remainder_edges)
+    labels = graph.connected_components(strained.createDataFrame(edges, "a int, b int"))
     found = defaultdict(list)
     for node, label in rows(labels):
         found[label].append(node)
