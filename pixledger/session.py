@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import io
+import re
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from pixledger.sources.scratch import runs_in_one_process
+from pixledger.sources.filesystem import publish_bytes, qualified
+from pixledger.sources.scratch import scratch_folder
 
 _AT_START = {
     "spark.ui.enabled": "false",
@@ -30,6 +35,25 @@ _DEFAULTS = {
 _PARTITIONS_PER_CORE, _MIN_CLUSTER_PARTITIONS = 8, 2048
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors import this package. Does nothing if that was done before, or if it was submitted as a zip."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    name = f"/{package.name}-sources.zip"
+    if not package.is_dir() or any(file.endswith(name) for file in context.listFiles):
+        return
+    with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = qualified(spark, scratch_folder(spark, "library") + name)
+    publish_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Whatever `settings` or spark-submit name takes precedence over the defaults here."""
     builder = SparkSession.builder.appName("pixledger").config(map={**_AT_START, **(settings or {})})

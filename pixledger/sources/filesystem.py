@@ -63,11 +63,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file so that readers see all of it or nothing. Fails if the file exists."""
     system, final = locate(spark, path)
     _, draft = locate(spark, f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}")
     with closing(system.create(draft, False)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     if system.exists(final) or not system.rename(draft, final):
         raise FileExistsError(path)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -13,22 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixledger.sources.filesystem import literal, locate
 
-_on_release: ContextVar[ExitStack | None] = ContextVar("on_release", default=None)
-
-
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether the session is in local mode."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+_blocks: ContextVar[tuple[ExitStack, ...]] = ContextVar("releasing_blocks", default=())
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
-        return folder
-    if not runs_in_one_process(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pixledger-"))
-    return context.getCheckpointDir()
+    """The checkpoint folder, or without one a folder in Spark's warehouse, which all executors can reach as well."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return named or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -47,9 +36,9 @@ def materialize(
     spark = session or rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder, mode="errorifexists", partitionBy=list(partition_by))
-    if on_release := _on_release.get():
+    if blocks := _blocks.get():
         system, made_here = locate(spark, folder)
-        on_release.callback(lambda: system.delete(made_here, True))
+        blocks[-1].callback(lambda: system.delete(made_here, True))
     return spark.read.schema(rows.schema).parquet(literal(folder))
 
 
@@ -57,5 +46,15 @@ def materialize(
 def releasing_scratch() -> Iterator[None]:
     """Remove the folders that `materialize` made inside a block, or a decorated job, when that ends."""
     with ExitStack() as on_release:
-        on_release.callback(_on_release.reset, _on_release.set(on_release))
+        on_release.callback(_blocks.reset, _blocks.set((*_blocks.get(), on_release)))
+        yield
+
+
+@contextmanager
+def keeping_scratch() -> Iterator[None]:
+    """Let what `materialize` makes here outlive the innermost `releasing_scratch`, as that block's result."""
+    outer = _blocks.set(_blocks.get()[:-1])
+    try:
         yield
+    finally:
+        _blocks.reset(outer)

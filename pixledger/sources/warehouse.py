@@ -197,5 +197,5 @@ class Warehouse:
 
     def _publish(self, version: _Version) -> None:
         path = f"{self.location}/versions/{version.number:012d}.json"
-        filesystem.publish_text(self.spark, path, json.dumps(asdict(version)))
+        filesystem.publish_bytes(self.spark, path, json.dumps(asdict(version)).encode())
         self._version = version

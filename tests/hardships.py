@@ -33,7 +33,7 @@ def under_strain(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def stopped_after(commits: int) -> Iterator[None]:
     """Let so many commits through, and stop the job when the next has written its files but not published them."""
-    publish, attempts = filesystem.publish_text, count()
+    publish, attempts = filesystem.publish_bytes, count()
 
     def publish_or_stop(*args) -> None:
         if next(attempts) >= commits:
@@ -41,5 +41,5 @@ def stopped_after(commits: int) -> Iterator[None]:
         publish(*args)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(filesystem, "publish_text", publish_or_stop)
+        patch.setattr(filesystem, "publish_bytes", publish_or_stop)
         yield
