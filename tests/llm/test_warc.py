@@ -31,7 +31,8 @@ def test_odd_pages_match_sql(strained, tmp_path, pages):
 
 
 def test_every_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
-    records = warc.page_records(spark.createDataFrame([(None, url, html) for _, url, html in PAGES], SCHEMA), CAPTURE_TIME)
+    pages = spark.createDataFrame([(None, url, html) for _, url, html in PAGES], SCHEMA)
+    records = warc.page_records(pages, CAPTURE_TIME)
     streams = warc.write_archives(records.coalesce(1), f"{tmp_path}/whole files", archive_bytes=10**6)
     report = rows(warc.normalize_archives(streams, f"{tmp_path}/members [1]"))
     assert [row[2:] for row in report] == [(7, None)] * 3
@@ -58,6 +59,7 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
         path.write_bytes(content)
     listed = spark.createDataFrame([(None,), *((str(path),) for path in paths * 2)], "source string")
     report = rows(warc.normalize_archives(listed, f"{tmp_path}/out"))
-    assert [(count, bool(damage)) for *_, count, damage in report] == [(3, False), (0, False), (2, True), (1, True), (3, True), (0, True)]
+    assert [count for *_, count, _ in report] == [3, 0, 2, 1, 3, 0]
+    assert [damage is None for *_, damage in report] == [True, True, False, False, False, False]
     found = warc.read_records(warc.read_index(spark, f"{tmp_path}/out"))
     assert rows(found, "headers.note", "payload") == [("one two", b"hello")] * 9
