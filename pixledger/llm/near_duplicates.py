@@ -32,6 +32,8 @@ from pixledger.sources.scratch import keeping_scratch, releasing_scratch
 WORDS, PERCENT = 5, 80
 REGION_SETS = 256
 
+# Beyond the rarest shingles that a linked set may lack, a set lists one more for every so many that it has.
+_SHINGLES_PER_SPARE = 16
 # A set counts as one more towards the size of a region for every so many shingles.
 _SHINGLES_PER_WEIGHT = 4096
 _PLACED = "region long, node binary, weight long, shingles binary, cells array<long>, linked_pivot binary"
@@ -103,20 +105,20 @@ def _join(docs: DataFrame, words: int, percent: int, region_sets: int, every_lin
     profiles = texts.select("document", "doc_id", _profile(shingler, percent).alias("set"))
     profiles = settle(profiles.select("document", "doc_id", "set.*"), "profiles")
     weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(region_sets // 4)).alias("weight")
-    sets = texts.join(_first_regions(profiles), "document").dropDuplicates(["document"])
+    sets = texts.join(_first_regions(profiles, percent), "document").dropDuplicates(["document"])
     sets = settle(sets.select("regions", "node", weight, shingle_sets("text").alias("shingles")), "sets")
     members = sets.select(F.explode("regions").alias("region"), "node", "weight", "shingles")
     return profiles, _join_regions(members, percent, region_sets, every_link)
 
 
 def _profile(shingler: Shingler, percent: int) -> Column:
-    """A set's size, its 128-bit digest as `node`, and one more of its `rarest` shingles than a linked set may lack."""
+    """A set's size, its 128-bit digest as `node`, and more of its `rarest` shingles than a linked set may lack."""
 
     def describe(texts: pa.Array) -> pa.Array:
         shingles, offsets = shingler.sets(texts)
         sizes = np.diff(offsets)
         nodes = [xxh3_128_digest(own) if len(own) else None for own in np.split(shingles, offsets[1:-1])]
-        needed = np.minimum(sizes, (100 - percent) * sizes // 100 + 1)
+        needed = np.minimum(sizes, (100 - percent) * sizes // 100 + 1 + sizes // _SHINGLES_PER_SPARE)
         rarest = pa.ListArray.from_arrays(offsets_of(needed), shingles[ranges(offsets[:-1], needed)].view(np.int64))
         return pa.StructArray.from_arrays([sizes, pa.array(nodes, "binary"), rarest], ["n_shingles", "node", "rarest"])
 
@@ -127,8 +129,11 @@ def _profile(shingler: Shingler, percent: int) -> Column:
     return profile_texts("text")
 
 
-def _first_regions(profiles: DataFrame) -> DataFrame:
-    """(document, node, n_shingles, regions) for one document of each set that shares one of its rarest shingles.
+def _first_regions(profiles: DataFrame, percent: int) -> DataFrame:
+    """(document, node, n_shingles, regions) for one document of each set that shares enough of its rarest shingles.
+
+    Linked sets have more listed shingles in common than the smaller one has spares. So each set can ignore that many
+    of its most widely listed ones, which is what a passage shared with unrelated documents amounts to.
 
     The pivot of a shingle is the holder with the lowest hash. Near copies agree on it for most of their shingles, so a
     set is in few regions. Were two hashes to collide, that would only make regions larger.
@@ -139,8 +144,10 @@ def _first_regions(profiles: DataFrame) -> DataFrame:
     holders = nodes.select("hash", F.explode("rarest").alias("shingle"))
     pivots = holders.groupBy("shingle").agg(F.min("hash").alias("pivot"), F.count("*").alias("holders"))
     near = spread_join(holders, pivots.where("holders > 1"), ["shingle"], spread_by=["hash"])
-    regions = near.groupBy("hash").agg(F.collect_set("pivot").alias("regions"))
-    return nodes.join(regions, "hash").select("document", "node", "n_shingles", "regions")
+    shared = near.groupBy("hash").agg(F.sort_array(F.collect_list(F.struct("holders", "pivot"))).alias("shared"))
+    spares = F.floor(F.col("n_shingles") * percent / (100 * _SHINGLES_PER_SPARE))
+    regions = F.array_distinct(F.slice("shared.pivot", 1, (F.size("shared") - spares).cast("int"))).alias("regions")
+    return nodes.join(shared, "hash").where(F.size("shared") > spares).select("document", "node", "n_shingles", regions)
 
 
 def _join_regions(members: DataFrame, percent: int, region_sets: int, every_link: bool) -> DataFrame:
