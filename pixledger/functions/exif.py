@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pixledger.functions.jsontext import json_fields, json_members, keep_number_spelling
+from pixledger.functions.jsontext import json_fields, json_members
 
 # The keys under which the metadata service reports each fact.
 TAGS = {
@@ -22,12 +22,12 @@ _CAPTURE_TIME = r"\A(?!0000)[0-9]{4}:[0-9]{2}:[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0
 
 def camera_tags(exif: Column | str) -> Column:
     """A struct with the text of each entry of `TAGS`, from a single parse. Absent and unreadable tags are null."""
-    return json_fields(keep_number_spelling(exif), TAGS)
+    return json_fields(exif, TAGS)
 
 
 def all_tags(exif: Column | str) -> Column:
     """A map of every tag to its value as text; null if the EXIF is no JSON object."""
-    return json_members(keep_number_spelling(exif))
+    return json_members(exif)
 
 
 def shutter_count(tag: Column) -> Column:

@@ -2,7 +2,7 @@
 
 Left to themselves, Spark's JSON functions accept single quotes and trailing junk, turn any value into a string,
 respell numbers and treat a missing key like a null. Each of those differences matters for replies and EXIF tags.
-Where an object repeats a key, the last value counts.
+Numbers keep their spelling at any depth. Where an object repeats a key, the last value counts.
 """
 
 from __future__ import annotations
@@ -24,18 +24,27 @@ _END_KEY = f"end {secrets.token_hex(4)}"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 # A string value, of which only the quotes are captured, or else a whole key.
 _VALUE_OR_KEY = rf'("){_STRING_BODY}(")(?!\s*:)|("{_STRING_BODY}")'
-# All text up to and including the next integer that is short enough to be exact as a double.
-_THROUGH_SHORT_INTEGER = rf'\G((?:[^"\d]++|"{_STRING_BODY}"|\d++[.eE][\d.eE+-]++|\d{{16,}}+)*+\d++)'
-# A number that parsing would respell, a quick test that may find one, and all text up to the next one after a colon.
-_RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
-_MAYBE_RESPELLED = r":\s*+(?:-0|-?\d++[.eE])"
-_UP_TO_RESPELLED_NUMBER = (
-    rf'\G((?:[^":]++|"{_STRING_BODY}"|:(?!\s*+(?:{_RESPELLED_NUMBER})))*+:\s*+)({_RESPELLED_NUMBER})'
-)
+# Any number, those that parsing would respell, and a quick test that finds most texts without the latter.
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_RESPELLED_NUMBER = rf"(?=-0|-?\d++[.eE]){_NUMBER}"
+_MAYBE_RESPELLED = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+# Numbers pass through the parser as strings that begin with this unguessable mark.
+_NUMBER_MARK = f"number {secrets.token_hex(4)} "
+
+
+def _quote_numbers(text: Column | str, number: str) -> Column:
+    up_to_number = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"|(?!{number})[\d-][\d.eE+-]*+)*+)({number})(?!\s*+:)'
+    return F.regexp_replace(text, up_to_number, f'$1"{_NUMBER_MARK}$2"')
+
+
+def _unquote_numbers(value: Column) -> Column:
+    restored = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]*+)"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), restored).otherwise(value)
 
 
 def _whole_object(text: Column | str, shape: T.DataType) -> Column:
     """Parse text that is exactly one object. It is listed with an unguessable end marker, which junk displaces."""
+    text = F.coalesce(F.when(F.rlike(text, F.lit(_MAYBE_RESPELLED)), _quote_numbers(text, _RESPELLED_NUMBER)), text)
     listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":""}}]'))
     return let(
         F.from_json(listed, T.ArrayType(shape), _STRICT),
@@ -52,7 +61,7 @@ def _last_per_key(entries: Column) -> Column:
 def json_members(text: Column | str) -> Column:
     """A map from each top-level key to its value as text; null unless the whole text is a JSON object."""
     entries = F.map_entries(_whole_object(text, T.MapType(T.StringType(), T.StringType())))
-    return F.map_from_entries(let(entries, _last_per_key))
+    return F.transform_values(F.map_from_entries(let(entries, _last_per_key)), lambda _, value: _unquote_numbers(value))
 
 
 def json_kinds(text: Column | str) -> Column:
@@ -72,21 +81,26 @@ def json_kinds(text: Column | str) -> Column:
 def json_fields(text: Column | str, keys: Mapping[str, str]) -> Column:
     """A struct of some top-level values as text; `keys` maps field names to JSON keys. Other values are skipped."""
     shape = T.StructType([T.StructField(key, T.StringType()) for key in (*keys.values(), _END_KEY)])
-    return let(
-        _whole_object(text, shape), lambda found: F.struct(*(found[key].alias(name) for name, key in keys.items()))
-    )
 
+    def pick(found: Column) -> Column:
+        return F.struct(*(_unquote_numbers(found[key]).alias(name) for name, key in keys.items()))
 
-def keep_number_spelling(text: Column | str) -> Column:
-    """Put quotes around members such as 1.50, 1e2 and -0, so that they are read as they were written."""
-    suspect = F.rlike(text, F.lit(_MAYBE_RESPELLED))
-    return F.coalesce(F.when(suspect, F.regexp_replace(text, _UP_TO_RESPELLED_NUMBER, '$1"$2"')), text)
+    return let(_whole_object(text, shape), pick)
 
 
 def _canonical(text: Column) -> Column:
-    """The JSON with sorted keys and one spelling per value. Integers are made doubles, so that 100 equals 1e2."""
-    keys_sorted = F.to_json(F.try_parse_json(text))
-    return F.get_json_object(F.regexp_replace(keys_sorted, _THROUGH_SHORT_INTEGER, "$1e0"), "$")
+    """The JSON with sorted keys and one spelling per value. A number becomes its significant digits and exponent."""
+
+    def normalized(piece: Column, nth: Column) -> Column:
+        parts = r"(?s)\A(-?)(\d+)\.?(\d*)[eE]?([-+\d]*)(.*)"
+        sign, whole, fraction, power, rest = (F.regexp_extract(piece, parts, group) for group in range(1, 6))
+        digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+        written = F.when(power == "", 0).otherwise(power.try_cast("decimal(36,0)"))
+        shift = written + F.length(digits) - F.length(fraction)
+        number = F.concat(sign, F.rtrim(digits, F.lit("0")), F.lit("e"), F.coalesce(shift.cast("string"), piece))
+        return F.when(nth == 0, piece).when(digits == "", rest).otherwise(F.concat(number, rest))
+
+    return F.transform(F.split(F.to_json(F.try_parse_json(_quote_numbers(text, _NUMBER))), _NUMBER_MARK), normalized)
 
 
 def same_json(left: Column, right: Column) -> Column:

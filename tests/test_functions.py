@@ -77,6 +77,9 @@ def test_tags_are_read_as_written(spark, value):
         '{"a": ": 2.50, \\": 3.0", "b": [1.0], "Image Make" : -1E+2, "c": 0.10}': "-1E+2",
         '{"Image Make": "f: 2.80"}': "f: 2.80",
         '{"Image Make": -0}': "-0",
+        '{"Image Make": {"a": 1.50}}': '{"a":1.50}',
+        '{"Image Make": [1.50, 1e2, "3.0"]}': '[1.50,1e2,"3.0"]',
+        '{"Image Make": "a number is no key", 1.5: 2}': None,
         '{"Image Make": 123456789012345678901234567890}': "123456789012345678901234567890",
         '{"Image Make": false}': "false",
         '{"Image Make": "first", "Image Make": "last"}': "last",
@@ -132,6 +135,23 @@ def test_numbers_compare_by_value(spark, value):
     check(spark, jsontext.same_json(value, stored), cases)
 
 
+def test_numbers_compare_exactly_at_any_size(spark, value):
+    stored = F.lit("[1000000000000000, 0.1, -0, 1e400]")
+    cases = {
+        "[1e15, 0.0010E+2, 0.0, 10e399]": True,
+        "[1e15, 0.10000000000000000001, 0, 1e400]": False,
+        "[1e15, 0.1, 0, 1e401]": False,
+        "[-1e15, 0.1, 0, 1e400]": False,
+    }
+    check(spark, jsontext.same_json(value, stored), cases)
+
+
+def test_exif_numbers_are_stored_as_they_came(spark, value):
+    tags = '{"a":1e400,"b":[0.12345678901234567890123,{"c":-0.0}]}'
+    body = f'{{"hash": "h", "exif": {tags}, "preview": null}}'
+    check(spark, messages.metadata_reply(F.lit(200), value), {body: ("ok", "h", tags, None)})
+
+
 def test_metadata_outcome_is_the_first_that_applies(spark, value):
     body = F.lit('{"preview": "QQ==", "extra": 1, "exif": {"hash": 2}, "hash": "007"}')
     good, nothing = ("ok", "007", '{"hash":2}', b"A"), (None, None, None)
