@@ -12,8 +12,7 @@ from pyspark.sql import types as T
 from pixledger.schemas import LISTINGS
 from pixledger.sources.filesystem import literal
 
-# RFC 4180 quoting, so paths may hold anything, line breaks and outer spaces included. One limit is Spark's: in a
-# file whose records end in CR LF, a CR LF inside a path is read as LF. Records that end in LF lose nothing.
+# RFC 4180 quoting, so paths may hold anything, line breaks and outer spaces included.
 CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -25,8 +24,8 @@ CSV_DIALECT = {
 
 _KEEP_MALFORMED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_record", "timeZone": "UTC"}
 _OPTIONS = {
-    # Checking the header catches a crawler that swaps the two integer columns.
-    "csv": CSV_DIALECT | _KEEP_MALFORMED | {"enforceSchema": "false"},
+    # Left to detect CR LF as the end of records, the parser would also turn each CR LF inside a path into LF.
+    "csv": CSV_DIALECT | _KEEP_MALFORMED | {"lineSep": "\n", "header": "false"},
     "json": _KEEP_MALFORMED,
     "orc": {},
     "parquet": {},
@@ -51,6 +50,21 @@ def read_listing(spark: SparkSession, folder: str, file_format: str, zone: str)
     records = records.select(F.lit(zone).alias("type"), "*", F.col("_metadata.file_path").alias("source_file"))
     if file_format == "csv":
         # The CSV reader turns empty text into null.
-        records = records.fillna("", table.columns)
+        records = _without_line_ends(_without_headers(records, table.columns).fillna("", table.columns))
     malformed = reduce(or_, map(F.isnull, table.required), F.isnotnull("raw_record"))
     return records.withColumn("malformed", malformed)
+
+
+def _without_headers(records: DataFrame, columns: list[str]) -> DataFrame:
+    """Drop the header lines. One in another order is an error, which catches a crawler that swaps the integers."""
+    names = F.split(F.regexp_replace("raw_record", r'[\s"\ufeff]', ""), ",")
+    wrong = F.raise_error(F.concat(F.lit("CSV header does not conform to the listing schema in "), "source_file"))
+    is_record = F.when(names == F.lit(columns), False).when(F.sort_array(names) == F.lit(sorted(columns)), wrong)
+    return records.where(is_record.otherwise(True))
+
+
+def _without_line_ends(records: DataFrame) -> DataFrame:
+    """Take the CR of a CR LF off the last field. A CR that belongs to the name also ends the whole path."""
+    last, path = F.col("relative_path"), F.col("abs_filename")
+    stray = last.endswith("\r") & ~path.endswith("\r")
+    return records.withColumn("relative_path", F.when(stray, F.left(last, F.length(last) - 1)).otherwise(last))

@@ -31,16 +31,10 @@ def through_csv(state, folder, records, line_end):
     return rows(state[TRASH])
 
 
-def test_any_path_survives_csv(state, tmp_path):
-    assert through_csv(state, tmp_path, ODD_RECORDS, "\n") == in_order(ODD_RECORDS)
-
-
-@pytest.mark.parametrize(
-    "with_crlf", [False, pytest.param(True, marks=pytest.mark.xfail(reason="Spark reads it as LF", strict=True))]
-)
-def test_paths_survive_csv_whose_records_end_in_crlf(state, tmp_path, with_crlf):
-    records = [record for record in ODD_RECORDS if ("\r\n" in record[0]) == with_crlf]
-    assert through_csv(state, tmp_path, records, "\r\n") == in_order(records)
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_any_path_survives_csv(state, tmp_path, line_end):
+    records = [*ODD_RECORDS, listed("/m/a\r", DAY_1), listed("/m/a\r\n", DAY_1)]
+    assert through_csv(state, tmp_path, records, line_end) == in_order(records)
 
 
 def test_malformed_records_are_quarantined_with_what_could_be_read(state, tmp_path):
