@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pixledger import schemas
 from pixledger.functions.messages import CAPTION_SERVICE, METADATA_SERVICE
 from pixledger.operators.answers import run_summary
-from pixledger.operators.metadata import refused_paths
 from pixledger.operators.reports import CAPTION_TERM
-from pixledger.plans import discovery, enrich, ingest, layout, marts, refresh, sync, views
+from pixledger.plans import discovery, enrich, exports, ingest, layout, marts, refresh, repair, sync, views
 from pixledger.queries import all_queries
 from pixledger.session import build_session
 from pixledger.sources import services
@@ -35,6 +34,8 @@ _Command = Callable[[Namespace], None]
 _COMMANDS: dict[_Command, Sequence[_Argument]] = {}
 _TABLES = {table.name: table for table in schemas.ALL_TABLES}
 _MONITORS = ("new-files", "duplicates", "service-health", "saved-search", "metadata-replies", "caption-delay")
+# How the text of a query's parameter is read, by the parameter's annotation.
+_PARSERS = {"str": str, "str | None": str, "int": int, "datetime": datetime.fromisoformat, "Sequence[str]": str.split}
 
 
 def _command(*arguments: _Argument) -> Callable[[_Command], _Command]:
@@ -63,16 +64,21 @@ _STATE = _argument("--state", "location of the warehouse", required=True)
 _RUN_TIME = _argument("--run-time", "by default now; repeat it when restarting a run", type=datetime.fromisoformat)
 _TABLE = _argument("table", choices=_TABLES, metavar="table")
 _LISTINGS = _argument("--listings", "location of the listing tables, by default the warehouse")
-_ALARM_SHARE = _argument("--alarm-share", "remove nothing from a root that would lose more than this share", type=float)
+_SYNC = (
+    _argument("--alarm-share", "remove nothing from a root that would lose more than this share", type=float),
+    _argument("--spare-malformed", "keep files whose record in this snapshot was unreadable", action="store_true"),
+    _argument("--reuse-moves", "let moved files keep their metadata", action="store_true"),
+)
 _METADATA_SERVICE = _argument("--metadata-service", "a URL, 'files' to hash them here, or 'recorded'", required=True)
 _CAPTION_MODEL = _argument("--caption-model", "a URL, or 'recorded'", required=True)
 _FAIL_ON_ERROR = _argument("--fail-on-error", "store the good answers, but fail if any call did", action="store_true")
 _CALLS = (
     _argument("--tasks", "tasks that call a service at once", type=int),
     _argument("--time-limit", "seconds allowed for one call", type=float),
+    _argument("--calls-per-commit", "answers to store at a time", type=int, default=enrich.CALLS_PER_COMMIT),
 )
 _STREAM = (
-    _argument("--source", "plain table folder in which input files appear", required=True),
+    _argument("--source", "warehouse or table folder in which new rows appear", required=True),
     _argument("--progress", "shared folder in which this stream keeps its progress", required=True),
     _argument("--files-per-batch", type=int),
 )
@@ -91,6 +97,10 @@ def _listing(args: Namespace) -> DataFrame:
     return ingest.read_listings(_open(args.listings or args.state))
 
 
+def _sync_options(args: Namespace) -> sync.SyncOptions:
+    return sync.SyncOptions(args.alarm_share, args.spare_malformed, args.reuse_moves)
+
+
 def _metadata_service(args: Namespace, state: Warehouse) -> services.Service:
     if args.metadata_service == "recorded":
         return services.recorded_service(state[schemas.SERVICE_REPLIES], METADATA_SERVICE)
@@ -132,10 +142,10 @@ def _load(args: Namespace) -> None:
     ingest.load_listing(_open(args.state, create=True), args.folder, args.format, args.zone)
 
 
-@_command(_STATE, _RUN_TIME, _LISTINGS, _ALARM_SHARE)
+@_command(_STATE, _RUN_TIME, _LISTINGS, *_SYNC)
 def _sync(args: Namespace) -> None:
     """Bring the catalog, its metadata and the logs in line with the newest listings."""
-    sync.sync_catalog(_open(args.state, create=True), _listing(args), args.run_time, args.alarm_share)
+    sync.sync_catalog(_open(args.state, create=True), _listing(args), args.run_time, _sync_options(args))
 
 
 @_command(
@@ -144,12 +154,14 @@ def _sync(args: Namespace) -> None:
     _METADATA_SERVICE,
     *_CALLS,
     _FAIL_ON_ERROR,
-    _argument("--skip-refused", "leave out paths refused in earlier runs", action="store_true"),
+    _argument("--skip-refused", "leave out paths that the service refused while it was up", action="store_true"),
 )
 def _enrich(args: Namespace) -> None:
     """Get hash, EXIF and preview for the files that lack them."""
     state = _open(args.state)
-    skip = refused_paths(state[schemas.METADATA_FAILURES]) if args.skip_refused else None
+    if args.skip_refused:
+        repair.refresh_skip_list(state)
+    skip = state[schemas.SKIP_LIST] if args.skip_refused else None
     _report_calls(enrich.update_metadata(state, _metadata_service(args, state), args.run_time, skip), args)
 
 
@@ -192,19 +204,19 @@ def _index(args: Namespace) -> None:
     discovery.refresh_word_index(state, state)
 
 
-@_command(_STATE, _RUN_TIME, _LISTINGS, _ALARM_SHARE, _METADATA_SERVICE, _CAPTION_MODEL, *_CALLS)
+@_command(_STATE, _RUN_TIME, _LISTINGS, *_SYNC, _METADATA_SERVICE, _CAPTION_MODEL, *_CALLS)
 def _refresh(args: Namespace) -> None:
     """Sync, enrich, caption and refresh the marts."""
     state = _open(args.state, create=True)
     both = _metadata_service(args, state), _caption_model(args, state)
-    refresh.full_refresh(state, _listing(args), *both, args.run_time, args.alarm_share)
+    refresh.full_refresh(state, _listing(args), *both, args.run_time, _sync_options(args), args.calls_per_commit)
 
 
 @_command(
     _STATE,
     *_STREAM,
     _argument("--complete-through", "start of the last finished crawl", type=datetime.fromisoformat),
-    _ALARM_SHARE,
+    *_SYNC,
     _METADATA_SERVICE,
     _CAPTION_MODEL,
     *_CALLS,
@@ -215,7 +227,7 @@ def _catch_up(args: Namespace) -> None:
     both = _metadata_service(args, state), _caption_model(args, state)
     listing = stream_listings(state.spark, args.source, args.files_per_batch)
     applied = snapshots.incremental_refresh(
-        listing, state, args.progress, *both, args.complete_through, args.alarm_share
+        listing, state, args.progress, *both, args.complete_through, _sync_options(args), args.calls_per_commit
     )
     print(f"applied {len(applied)} snapshots", *applied, sep="\n")
 
@@ -292,10 +304,35 @@ def _bucket(args: Namespace) -> None:
     layout.publish_bucketed(_open(args.state), args.prefix, args.buckets)
 
 
+@_command(_TABLE, _argument("folder"), _pairs("--rename", "a source column and its name here"), _STATE)
+def _import_files(args: Namespace) -> None:
+    """Add the rows of a Parquet folder to a table, such as the history of an earlier warehouse."""
+    state = _open(args.state, create=True)
+    ingest.import_rows(state, state.spark.read.parquet(args.folder), _TABLES[args.table], dict(args.rename))
+
+
+@_command(_argument("folder"), _STATE)
+def _export_reports(args: Namespace) -> None:
+    """Write the duplicates and the extensions as text files, greatest counts first."""
+    print(exports.export_reports(_open(args.state), args.folder))
+
+
+@_command(_STATE, _RUN_TIME, _LISTINGS)
+def _renew(args: Namespace) -> None:
+    """Put files that changed on disk back into the metadata backlog."""
+    repair.renew_modified_files(_open(args.state), _listing(args), args.run_time)
+
+
+@_command(_STATE, _RUN_TIME)
+def _repair_log(args: Namespace) -> None:
+    """Bring the audit logs back in line with the catalog and the metadata."""
+    repair.repair_audit_log(_open(args.state), args.run_time)
+
+
 @_command(_STATE)
-def _superseded(args: Namespace) -> None:
-    """List the data files that the newest version does not use. Run it while no job is writing."""
-    print(*_open(args.state).superseded_files(), sep="\n")
+def _fill_from_copies(args: Namespace) -> None:
+    """Give files that lack EXIF or a preview those of another copy."""
+    repair.fill_metadata_from_copies(_open(args.state))
 
 
 @_command(_argument("text"), _pairs("--bind", "value of a :NAME marker"), _STATE, *_OUTPUT)
@@ -304,10 +341,18 @@ def _sql(args: Namespace) -> None:
     _emit(views.run_sql(_open(args.state), args.text, dict(args.bind)), args)
 
 
-@_command(_argument("name", choices=all_queries(), metavar="name"), _STATE, *_OUTPUT)
+@_command(_argument("name", choices=all_queries(), metavar="name"), _pairs("--set", "a parameter"), _STATE, *_OUTPUT)
 def _query(args: Namespace) -> None:
     """Run a ready-made query. The warehouse is not changed."""
-    _emit(all_queries()[args.name](build_session(), args.state), args)
+    query = all_queries()[args.name]
+    _, _, *parameters = inspect.signature(query).parameters.values()
+    parsers = {one.name: _PARSERS[one.annotation] for one in parameters if one.annotation in _PARSERS}
+    if unknown := dict(args.set).keys() - parsers.keys():
+        raise SystemExit(f"{args.name} takes {sorted(parsers)}, not {sorted(unknown)}")
+    result = query(build_session(), args.state, **{name: parsers[name](text) for name, text in args.set})
+    if args.name in exports.REPORTS and not args.output:
+        result = exports.in_reading_order(result, args.name)
+    _emit(result, args)
 
 
 @_command()

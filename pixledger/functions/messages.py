@@ -10,6 +10,7 @@ from pixledger.functions.structs import fields_of, let
 
 METADATA_SERVICE, CAPTION_SERVICE = "metadata", "caption"
 OK, NO_REPLY, HTTP_ERROR, BAD_BODY = "ok", "no_reply", "http_error", "bad_body"
+TIMEOUT, CALL_FAILED = "timeout", "call_failed"
 
 _BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
 
@@ -19,9 +20,10 @@ def is_refusal(status: Column) -> Column:
     return status >= 400
 
 
-def call_error(outcome: Column) -> Column:
-    """An outcome as an error label: null for a usable reply, 'timeout' where none came in time."""
-    return F.when(outcome == NO_REPLY, "timeout").when(outcome != OK, outcome)
+def call_error(outcome: Column, body: Column) -> Column:
+    """An outcome as an error label: null for a usable reply, and for none either 'timeout' or 'call_failed'."""
+    no_reply = F.when(body.startswith(CALL_FAILED), CALL_FAILED).otherwise(TIMEOUT)
+    return F.when(outcome == NO_REPLY, no_reply).when(outcome != OK, outcome)
 
 
 def metadata_request(path: Column) -> Column:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pixledger.functions import messages
 from pixledger.functions.times import instant, utc_month
 from pixledger.operators.ordered import Stretches, number_in_time
-from pixledger.operators.skew import greatest_row, join_usually_small, spread_join
+from pixledger.operators.sieve import sift
+from pixledger.operators.skew import greatest_row, spread_join
 from pixledger.schemas import CAPTIONS
 from pixledger.sources.services import Service
 
@@ -71,6 +72,12 @@ def uncaptioned(metadata: DataFrame, captions: DataFrame, *columns: str) -> Data
     return _representatives(metadata, *columns).join(captions.select("hash").distinct(), "hash", "left_anti")
 
 
+def possibly_uncaptioned(metadata: DataFrame, captions: DataFrame) -> DataFrame:
+    """The metadata without nearly all rows of captioned contents, which are told by their hashes alone."""
+    hashes = metadata.select("hash", F.lit(False).alias("captioned")).union(captions.select("hash", F.lit(True)))
+    return sift(metadata, hashes.groupBy("hash").agg(F.bool_or("captioned").alias("done")).where("NOT done"), "hash")
+
+
 def with_previews(files: DataFrame, metadata: DataFrame) -> DataFrame:
     """Fetch the previews of chosen paths. This pays where few are chosen, or where choosing takes several shuffles."""
     return files.join(metadata.select("abs_filename", "preview"), "abs_filename")
@@ -78,7 +85,8 @@ def with_previews(files: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def caption_backlog(metadata: DataFrame, captions: DataFrame) -> DataFrame:
     """One row per uncaptioned content, with the preview and path of the file that represents it."""
-    return uncaptioned(metadata, captions, "preview").select("hash", "preview", "abs_filename")
+    waiting = possibly_uncaptioned(metadata, captions)
+    return uncaptioned(waiting, captions, "preview").select("hash", "preview", "abs_filename")
 
 
 def caption_backlog_page(metadata: DataFrame, captions: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -96,7 +104,8 @@ def recaption_backlog(metadata: DataFrame, captions: DataFrame, selection: DataF
     """Contents with a preview whose captions all come from other configurations than the selected one."""
     marked = captions.withColumn("is_current", F.col("caption_conf_id") == current_selection(selection).scalar())
     outdated = greatest_row(marked, ["hash"], RECENCY[:2], F.bool_or("is_current").alias("is_current"))
-    backlog = outdated.where(~F.col("is_current")).join(_representatives(metadata, "preview"), "hash")
+    outdated = outdated.where(~F.col("is_current"))
+    backlog = outdated.join(_representatives(sift(metadata, outdated, "hash"), "preview"), "hash")
     return backlog.select(
         "hash",
         "abs_filename",
@@ -185,7 +194,7 @@ def caption_conf_audit(captions: DataFrame, selection: DataFrame, conf: DataFram
     made = F.col("create_ts")
     in_force = F.filter("periods", lambda p: (p["since"] <= made) & (p["until"].isNull() | (made < p["until"])))
     return (
-        join_usually_small(dated, periods, ["month"], "left", spread_by=["hash", "create_ts"])
+        spread_join(dated, periods, ["month"], "left", spread_by=["hash", "create_ts"])
         .groupBy(F.get(in_force, 0)["selected_conf_id"].alias("selected_conf_id"), "caption_conf_id")
         .agg(
             F.count("*").alias("captions"),

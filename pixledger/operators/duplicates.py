@@ -44,15 +44,18 @@ def duplicate_cleanup_plan(catalog: DataFrame, metadata: DataFrame) -> DataFrame
 
 def trash_copy_check(catalog: DataFrame, metadata: DataFrame) -> DataFrame:
     """For each file in the trash, whether the collection or the archive still holds its content."""
-    files = catalog.join(metadata.select("abs_filename", "hash"), "abs_filename", "left")
+    # Files without metadata go by their path, so the metadata alone tells which keys are frequent.
+    key = F.struct(F.coalesce("hash", "abs_filename").alias("name"), F.isnull("hash").alias("unknown")).alias("key")
+    trashed = in_zone(catalog, TRASH).join(metadata.select("abs_filename", "hash"), "abs_filename", "left")
     counts = (F.count_if(F.col("type") == zone).alias(f"{zone}_copies") for zone in (COLLECTION, ARCHIVE))
-    copies = files.groupBy("hash").agg(*counts)
+    copies = catalog_contents(catalog, metadata).select("type", key).groupBy("key").agg(*counts)
     verdict = (
         F.when(F.col("hash").isNull(), "unknown")
         .when(F.col("collection_copies") + F.col("archive_copies") > 0, "copy_kept")
         .otherwise("only_in_trash")
     )
-    return spread_join(in_zone(files, TRASH), copies, ["hash"], "left", spread_by=["abs_filename"]).select(
+    trashed, slices = trashed.select("*", key), slices_needed(metadata.select(key), ["key"])
+    return spread_join(trashed, copies, ["key"], "left", spread_by=["abs_filename"], slices=slices).select(
         "abs_filename", "size", "hash", "collection_copies", "archive_copies", verdict.alias("verdict")
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pixledger.file_kinds import EDITOR_CACHE, HIDDEN, LISTING_FILE, MEDIA_EXTENSIONS, SIDECAR_EXTENSIONS
 from pixledger.functions import paths
-from pixledger.operators.skew import join_usually_small
+from pixledger.operators.skew import spread_join
 from pixledger.schemas import ARCHIVE, COLLECTION, TRASH, ZONES
 
 
@@ -100,7 +100,7 @@ def snapshot_churn(listing: DataFrame) -> DataFrame:
     )
     now, before, same = F.col("now"), F.col("before"), F.col("same")
     counts = (
-        join_usually_small(media_filter(listing), snapshots, ["snapshot_time"], spread_by=["abs_filename"])
+        spread_join(media_filter(listing), snapshots, ["snapshot_time"], spread_by=["abs_filename"])
         .select("type", "abs_filename", "size", "last_modified_ts", F.inline(roles))
         .dropna(subset=["at"])
         .groupBy("at", "type", "abs_filename", "size", "last_modified_ts")

@@ -9,7 +9,8 @@ from pixledger.functions import paths
 from pixledger.functions.times import utc_month
 from pixledger.operators.contents import in_zone
 from pixledger.operators.metadata import SIZE_LIMIT
-from pixledger.operators.skew import greatest_row, spread_join
+from pixledger.operators.sieve import sift
+from pixledger.operators.skew import greatest_row, slices_needed, spread_join
 from pixledger.schemas import COLLECTION, ZONES
 
 # A preview under this many bytes counts as missing and one over it as real; exactly this many is neither.
@@ -18,15 +19,23 @@ PREVIEW_THRESHOLD = 100
 EMPTY_EXIF = "{}"
 
 
-def coverage_counts(catalog: DataFrame, metadata: DataFrame) -> DataFrame:
-    """One row with the files per zone and how complete the metadata is, from one scan of each table.
-
-    The ratio sets the metadata of all zones against the files outside the trash, so it can exceed 1.
-    """
-    facts = metadata.select(
+def metadata_facts(metadata: DataFrame) -> DataFrame:
+    """What counts need to know about each file's metadata, without its bulk."""
+    return metadata.select(
+        "abs_filename",
+        "hash",
+        F.col("preview").isNotNull().alias("has_preview"),
         F.coalesce(F.length("preview"), F.lit(0)).alias("preview_bytes"),
         F.coalesce(F.col("exif") != EMPTY_EXIF, F.lit(False)).alias("has_exif"),
     )
+
+
+def coverage_counts(catalog: DataFrame, facts: DataFrame) -> DataFrame:
+    """One row with the files per zone and how complete the `metadata_facts` are, from one scan of each table.
+
+    The ratio sets the metadata of all zones against the files outside the trash, so it can exceed 1.
+    """
+    facts = facts.select("preview_bytes", "has_exif")
     collection, archive, trash = (F.count_if(F.col("type") == zone) for zone in ZONES)
     preview_bytes, has_exif = F.col("preview_bytes"), F.col("has_exif")
     return facts.unionByName(catalog.select("type"), allowMissingColumns=True).agg(
@@ -76,7 +85,8 @@ def collection_duplicates(contents: DataFrame, metadata: DataFrame) -> DataFrame
     `delete` starts out false and is there for people to tick.
     """
     repeated = in_zone(contents, COLLECTION).groupBy("hash").agg(F.count("*").alias("cnt")).where(F.col("cnt") > 1)
-    return spread_join(metadata, repeated, ["hash"], spread_by=["abs_filename"]).select(
+    copies, slices = sift(metadata, repeated, "hash"), slices_needed(metadata, ["hash"])
+    return spread_join(copies, repeated, ["hash"], spread_by=["abs_filename"], slices=slices).select(
         "abs_filename", "hash", "preview", "cnt", F.lit(False).alias("delete")
     )
 

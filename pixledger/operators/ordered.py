@@ -6,55 +6,56 @@ are then sorted apart from each other and linked through one summary row each.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
-from itertools import groupby
-from operator import itemgetter
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixledger.functions.times import micros_between, span_micros
-from pixledger.operators.skew import SLICE, join_usually_small, slices_needed, split_hot_keys
+from pixledger.operators.skew import SLICE, slices_needed, split_hot_keys
+from pixledger.sources.scratch import materialize
 
 STRETCH = "_stretch"
 STRETCH_POINTS = 24_000
 
 _MARKS_PER_STRETCH = 8
-_MAX_MARKS = 2**16
 
 
 class Stretches:
     """Cuts along a time or number that leave a key about `STRETCH_POINTS` distinct values between any two.
 
-    The cuts follow the data, so a burst within one minute is split as evenly as years of steady use. They are
-    drawn from at most `_MAX_MARKS` pseudo-random marks, and only decide where work is done, never its result.
+    The cuts follow the data, so a burst within one minute is split as evenly as years of steady use. They are drawn
+    from pseudo-random marks, are kept in scratch space, and only decide where work is done, never its result.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], along: str) -> None:
-        marks = (
+        nth = F.row_number().over(Window.partitionBy("_key").orderBy("point")) - 1
+        cuts = (
             rows.select(F.xxhash64(*keys), F.col(along).cast("double"), F.xxhash64(*keys, along))
-            .toDF("key", "point", "draw")
+            .toDF("_key", "point", "draw")
             .where(F.col("draw") % (STRETCH_POINTS // _MARKS_PER_STRETCH) == 0)
             .dropna()
             .distinct()
-            .orderBy("draw")
-            .take(_MAX_MARKS)
+            .withColumn("nth", nth)
+            .where((F.col("nth") > 0) & (F.col("nth") % _MARKS_PER_STRETCH == 0))
+            .groupBy("_key")
+            .agg(F.sort_array(F.collect_set("point")).alias("_cuts"))
         )
-        per_key = (list(own) for _, own in groupby(sorted(marks), itemgetter("key")))
-        cuts = [mark for own in per_key for mark in own[_MARKS_PER_STRETCH::_MARKS_PER_STRETCH]]
-        self._points = sorted({cut.point for cut in cuts})
-        self.is_cut = F.xxhash64(*keys).isin({cut.key for cut in cuts}) if cuts else F.lit(False)
+        self._cuts, self._same_key = materialize(cuts, "cuts"), F.xxhash64(*keys) == F.col("_key")
+        self._most_cuts = self._cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
     def number(self, rows: DataFrame, along: str) -> DataFrame:
-        """Add `STRETCH`, which never falls as `along` rises within a key, and is 0 for keys that need no cut."""
-        if not self._points:
-            return rows.withColumn(STRETCH, F.lit(0))
-        point = F.coalesce(F.when(self.is_cut, F.col(along).cast("double")), F.lit(-math.inf))
-        search = Bucketizer(splits=[-math.inf, *self._points, math.inf], inputCol="_point", outputCol=STRETCH)
-        return search.transform(rows.withColumn("_point", point)).select(*rows.columns, F.col(STRETCH).cast("int"))
+        """Add `STRETCH`, the number of its key's cuts up to a row's point, found by binary search."""
+        found = rows.join(self._cuts, self._same_key, "left").withColumn(STRETCH, F.lit(0))
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            passed = F.get("_cuts", F.col(STRETCH) + (2**bit - 1)) <= F.col(along).cast("double")
+            found = found.withColumn(STRETCH, F.col(STRETCH) + F.when(passed, 2**bit).otherwise(0))
+        return found.select(*rows.columns, STRETCH)
+
+    def of_cut_keys(self, rows: DataFrame) -> DataFrame:
+        """The rows of the keys that have more than one stretch."""
+        return rows.join(self._cuts, self._same_key, "left_semi")
 
 
 def next_event(
@@ -103,7 +104,7 @@ def number_in_time(rows: DataFrame, key: str, time: str, stretches: Stretches) -
     cut = stretches.number(rows, time)
     across = Window.partitionBy(key).orderBy(STRETCH)
     links = (
-        cut.where(stretches.is_cut)
+        stretches.of_cut_keys(cut)
         .groupBy(key, STRETCH)
         .agg(F.count("*").alias("_rows"), F.min(time).alias("_first"))
         .select(
@@ -127,7 +128,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     Counting each stretch's rows shows which stretch holds a wanted rank, and only that stretch's distinct values
     are sorted. Null values are ignored, and a key without values gets no row.
     """
-    values = rows.select(*keys, value).dropna(subset=[value])
+    values = rows.dropna(subset=[value]).groupBy(*keys, value).count()
     cut = Stretches(values, keys, value).number(values, value)
     count = F.col("count")
 
@@ -135,7 +136,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     rank = F.call_function("div", F.col("_total") * F.col("_percent") + 99, F.lit(100))
     wanted = (
         cut.groupBy(*keys, STRETCH)
-        .count()
+        .agg(F.sum(count).alias("count"))
         .withColumns({"_total": F.sum(count).over(group), "_before": F.sum(count).over(group.orderBy(STRETCH)) - count})
         .withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
         .withColumn("_rank_within", F.greatest(rank, F.lit(1)) - F.col("_before"))
@@ -146,9 +147,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     reached = F.sum(count).over(Window.partitionBy(*keys, "_percent").orderBy(value)) >= F.col("_rank_within")
     picks = [F.min(F.when(F.col("_percent") == share, F.col(value))).alias(name) for name, share in percents.items()]
     return (
-        join_usually_small(cut, wanted, [*keys, STRETCH], spread_by=[value])
-        .groupBy(*keys, "_percent", "_rank_within", value)
-        .count()
+        cut.join(wanted, [*keys, STRETCH])
         .withColumn("_reached", reached)
         .where("_reached")
         .groupBy(*keys)

@@ -11,8 +11,9 @@ from pixledger.file_kinds import EXPECTED_EXTENSIONS, IMAGE_EXTENSIONS, VIDEO_EX
 from pixledger.functions import paths
 from pixledger.functions.exif import camera_tags
 from pixledger.functions.text import mentions
-from pixledger.operators.captions import latest_caption, uncaptioned, with_previews
+from pixledger.operators.captions import latest_caption, possibly_uncaptioned, uncaptioned, with_previews
 from pixledger.operators.contents import catalogued_in, in_zone
+from pixledger.operators.sieve import sift
 from pixledger.operators.skew import greatest_row, spread_join
 from pixledger.schemas import COLLECTION
 
@@ -36,21 +37,21 @@ def _collection_files(catalog: DataFrame, extensions: Sequence[str]) -> DataFram
     )
 
 
-def _gallery(catalog: DataFrame, metadata: DataFrame, captions: DataFrame) -> DataFrame:
+def _captioned_images(catalog: DataFrame, metadata: DataFrame, captions: DataFrame) -> DataFrame:
     """Captions are resolved to paths first, so previews and EXIF are shuffled once, by path, and never by hash."""
     newest = latest_caption(captions).select("hash", F.col("caption").alias("latest_caption"))
     by_path = spread_join(metadata.select("abs_filename", "hash"), newest, ["hash"], spread_by=["abs_filename"])
-    images = _collection_files(catalog, IMAGE_EXTENSIONS)
-    return (
-        images.join(by_path.drop("hash"), "abs_filename", "left")
-        .join(metadata, "abs_filename", "left")
-        .select(*images.columns, "preview", "latest_caption", "exif")
-    )
+    return _collection_files(catalog, IMAGE_EXTENSIONS).join(by_path.drop("hash"), "abs_filename", "left")
+
+
+def _gallery(images: DataFrame, metadata: DataFrame) -> DataFrame:
+    names = images.drop("latest_caption").columns
+    return images.join(metadata, "abs_filename", "left").select(*names, "preview", "latest_caption", "exif")
 
 
 def collection_images(catalog: DataFrame, metadata: DataFrame, captions: DataFrame) -> DataFrame:
     """Every still picture of the collection with its preview, newest caption and camera, as far as they are known."""
-    gallery = _gallery(catalog, metadata, captions)
+    gallery = _gallery(_captioned_images(catalog, metadata, captions), metadata)
     return gallery.withColumn("tags", camera_tags("exif")).select(
         *gallery.columns,
         F.col("tags.body_sn").alias("exif_body_sn"),
@@ -67,8 +68,9 @@ def image_search(
     path_term: str = PATH_TERM,
 ) -> DataFrame:
     """Collection pictures whose newest caption contains one term or whose relative path contains the other."""
-    found = mentions("latest_caption", caption_term) | mentions("rel_filename", path_term)
-    return _gallery(catalog, metadata, captions).where(found)
+    matches = mentions("latest_caption", caption_term) | mentions("rel_filename", path_term)
+    found = _captioned_images(catalog, metadata, captions).where(matches)
+    return _gallery(found, sift(metadata, found, "abs_filename"))
 
 
 def collection_videos(catalog: DataFrame) -> DataFrame:
@@ -78,8 +80,9 @@ def collection_videos(catalog: DataFrame) -> DataFrame:
 
 def collection_missing_caption(catalog: DataFrame, metadata: DataFrame, captions: DataFrame) -> DataFrame:
     """The caption backlog of the collection alone. Copies in other zones cannot represent a content here."""
-    missing = uncaptioned(catalogued_in(metadata, catalog, COLLECTION), captions)
-    return with_previews(missing, metadata).select("hash", "preview", "abs_filename")
+    waiting = possibly_uncaptioned(metadata, captions)
+    missing = uncaptioned(catalogued_in(waiting, catalog, COLLECTION), captions)
+    return with_previews(missing, waiting).select("hash", "preview", "abs_filename")
 
 
 def collection_no_preview(catalog: DataFrame, metadata: DataFrame) -> DataFrame:

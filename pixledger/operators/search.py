@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixledger.functions.text import mentions, search_words, words
+from pixledger.functions.text import search_words, words
 from pixledger.operators.captions import latest_caption
 from pixledger.operators.contents import in_zone
-from pixledger.operators.skew import spread_join
 from pixledger.schemas import COLLECTION
 from pixledger.sources.scratch import materialize
 
@@ -39,16 +38,6 @@ def word_totals(index: DataFrame) -> DataFrame:
     )
 
 
-def album_files(newest: DataFrame, catalog: DataFrame, metadata: DataFrame, term: str) -> DataFrame:
-    """The collection's files whose content has, in `newest`, a caption that contains the term.
-
-    The matching files are written to scratch space. If they are few, the catalog is then scanned but not shuffled.
-    """
-    matching = newest.where(mentions("caption", term)).select("hash", "caption", "create_ts")
-    files = spread_join(metadata.select("abs_filename", "hash"), matching, ["hash"], spread_by=["abs_filename"])
-    return in_zone(catalog, COLLECTION).select("abs_filename").join(materialize(files, "matches"), "abs_filename")
-
-
 def _bm25(occurrences: Column, holders: Column, length: Column, corpus: Column) -> Column:
     rarity = F.log(1 + (corpus["documents"] - holders + 0.5) / (holders + 0.5))
     damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * length / corpus["mean_length"])

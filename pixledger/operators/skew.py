@@ -16,7 +16,6 @@ from pixledger.functions.structs import let
 SLICE = "_slice"
 BUCKETS = 2**16
 MIN_SLICE_ROWS = 25_000
-MAX_BROADCAST_ROWS = 100_000
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *others: Column) -> DataFrame:
@@ -85,16 +84,3 @@ def spread_join(
         raise ValueError(f"a {how} join would repeat unmatched lookup rows once per slice")
     rows, lookup = split_hot_keys(rows, lookup, slices_needed(rows, keys) if slices is None else slices, spread_by)
     return rows.join(lookup, [*keys, SLICE], how).drop(SLICE)
-
-
-def join_usually_small(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
-) -> DataFrame:
-    """Join to a narrow lookup without shuffling `rows` if it has at most `MAX_BROADCAST_ROWS`, else by `spread_join`.
-
-    The lookup is computed right away to check its size.
-    """
-    head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
-        return spread_join(rows, lookup, keys, how, spread_by=spread_by)
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), list(keys), how)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixledger.functions import paths
@@ -37,42 +37,41 @@ def removed_files(catalog: DataFrame, media: DataFrame) -> DataFrame:
     return _without(catalog, _listed_paths(media))
 
 
+def _stacked(media: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
+    listed = media.select("abs_filename", *columns, F.lit(True).alias("listed"))
+    return listed.unionByName(catalog.select("abs_filename", *columns, F.lit(False).alias("listed")))
+
+
+def _one_sided(stacked: DataFrame) -> DataFrame:
+    sides = stacked.groupBy("abs_filename").agg(F.bool_and("listed").alias("is_new"), F.bool_or("listed").alias("seen"))
+    return sides.where(F.col("is_new") | ~F.col("seen")).drop("seen")
+
+
+def changed_paths(media: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(abs_filename, is_new) for paths that are only listed or only catalogued, from one shuffle of nothing else."""
+    return _one_sided(_stacked(media, catalog))
+
+
 def change_summary(media: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row that tells whether a sync is due, from one shuffle that carries nothing but paths."""
-    listed = media.select("abs_filename", F.lit(True).alias("listed"))
-    known = catalog.select("abs_filename", F.lit(False).alias("listed"))
-    n_new = F.count_if("only_listed")
-    return (
-        listed.unionByName(known)
-        .groupBy("abs_filename")
-        .agg(F.bool_and("listed").alias("only_listed"), F.bool_and(~F.col("listed")).alias("only_known"))
-        .agg(n_new.alias("n_new"), F.count_if("only_known").alias("n_removed"), (n_new > 0).alias("has_new"))
-    )
+    """One row that tells whether a sync is due."""
+    n_new, n_removed = F.count_if("is_new"), F.count_if(~F.col("is_new"))
+    return changed_paths(media, catalog).agg(n_new, n_removed, n_new > 0).toDF("n_new", "n_removed", "has_new")
 
 
-def sync_actions(media: DataFrame, catalog: DataFrame, spared: DataFrame | None = None) -> DataFrame:
-    """One row per path that is not simply kept, with its `action` and, if it is added, its catalog columns.
+def sync_actions(changed: DataFrame, media: DataFrame) -> DataFrame:
+    """Each of the `changed_paths` with its `action` and, if it is added, its catalog columns.
 
-    A new path whose rows disagree is rejected, as none of them can be trusted. Paths in `spared` are never removed.
-    Rows are reduced to their least and greatest values before the shuffle, so repeats cost next to nothing.
+    A new path whose rows disagree is rejected, as none of them can be trusted. Only new paths' values are compared.
     """
     values = F.struct(*(column for column in CATALOG.columns if column != "abs_filename"))
-    listed = media.select("abs_filename", values.alias("values"))
-    if spared is not None:
-        listed = listed.unionByName(spared.select("abs_filename"), allowMissingColumns=True)
-    seen, known, least = F.isnotnull("mentions"), F.isnotnull("known"), F.col("least")
-    action = (
-        F.when(known, F.when(~seen, REMOVED))
-        .when(least == F.col("greatest"), ADDED)
-        .when(least != F.col("greatest"), REJECTED)
-    )
-    return (
-        listed.groupBy("abs_filename")
-        .agg(F.count("*").alias("mentions"), F.min("values").alias("least"), F.max("values").alias("greatest"))
-        .join(catalog.select("abs_filename", F.lit(True).alias("known")), "abs_filename", "full")
-        .select("abs_filename", action.alias("action"), "least.*")
-        .dropna(subset=["action"])
+    new = (
+        media.join(changed.where("is_new"), "abs_filename", "left_semi")
+        .groupBy("abs_filename")
+        .agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
+        .withColumn("action", F.when(F.col("least") == F.col("greatest"), ADDED).otherwise(REJECTED))
     )
+    gone = changed.where(~F.col("is_new")).select("abs_filename", F.lit(REMOVED).alias("action"))
+    return new.select("abs_filename", "action", "least.*").unionByName(gone, allowMissingColumns=True)
 
 
 def with_action(actions: DataFrame, *wanted: str) -> DataFrame:
@@ -150,21 +149,35 @@ def modified_files(media: DataFrame, catalog: DataFrame, metadata: DataFrame) ->
     )
 
 
-def pending_moves(media: DataFrame, catalog: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Vanished and new paths that alone share a name, size and stamp, and so are almost surely one moved file."""
-
-    def unambiguous(files: DataFrame, path_name: str) -> DataFrame:
-        return (
-            files.groupBy(paths.file_name("abs_filename").alias("name"), "size", "last_modified_ts")
-            .agg(F.min("abs_filename").alias(path_name), F.max("abs_filename").alias("rival"))
-            .where(F.col(path_name) == F.col("rival"))
-            .drop("rival")
-        )
+def recognized_moves(media: DataFrame, catalog: DataFrame, changed: DataFrame | None = None) -> DataFrame:
+    """Vanished and new paths that alone share a name, size and stamp, and so are almost surely one moved file.
+
+    Both tables are scanned once. A caller that has stored the `changed_paths` saves their shuffle as well.
+    """
+    versions = _stacked(media, catalog, "size", "last_modified_ts")
+    if changed is None:
+        changed = _one_sided(versions := versions.distinct())
+
+    def only_path(is_new: bool) -> Column:
+        path = F.when(F.col("is_new") == is_new, F.col("abs_filename"))
+        return F.when(F.min(path) == F.max(path), F.min(path))
 
-    old = unambiguous(removed_files(catalog, media), "old_filename")
-    new = unambiguous(new_files(media, catalog), "new_filename")
     return (
-        old.join(new, ["name", "size", "last_modified_ts"])
-        .join(metadata.select(F.col("abs_filename").alias("old_filename"), "hash"), "old_filename", "left")
-        .select("old_filename", "new_filename", "size", "hash")
+        versions.join(changed, "abs_filename")
+        .groupBy(paths.file_name("abs_filename"), "size", "last_modified_ts")
+        .agg(only_path(False).alias("old_filename"), only_path(True).alias("new_filename"))
+        .select("old_filename", "new_filename", "size")
+        .dropna()
     )
+
+
+def pending_moves(media: DataFrame, catalog: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The `recognized_moves` with the hash that a plain sync would lose."""
+    hashes = metadata.select(F.col("abs_filename").alias("old_filename"), "hash")
+    return recognized_moves(media, catalog).join(hashes, "old_filename", "left")
+
+
+def carried_metadata(metadata: DataFrame, moves: DataFrame) -> DataFrame:
+    """The metadata rows of moved files under their new paths, with the path that each was `moved_from`."""
+    renamed = moves.select(F.col("new_filename").alias("abs_filename"), F.col("old_filename").alias("moved_from"))
+    return renamed.join(metadata.withColumnRenamed("abs_filename", "moved_from"), "moved_from")

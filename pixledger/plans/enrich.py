@@ -8,17 +8,20 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixledger.functions.messages import CAPTION_SERVICE, METADATA_SERVICE
 from pixledger.functions.times import instant
 from pixledger.operators import captions, metadata
 from pixledger.operators.answers import run_failures, run_summary, unusable, usable
 from pixledger.operators.captions import CaptionConf
 from pixledger.schemas import (
+    CAPTION_ATTEMPTS,
     CAPTION_CONF,
     CAPTION_FAILURES,
     CAPTION_RUNS,
@@ -27,27 +30,31 @@ from pixledger.schemas import (
     CONF_SELECTION,
     LOG,
     METADATA,
+    METADATA_ATTEMPTS,
     METADATA_FAILURES,
     METADATA_RUNS,
     PENDING_CAPTIONS,
     PENDING_METADATA,
+    SERVICE_REPLIES,
     UNUSABLE_REPLIES,
+    Table,
 )
 from pixledger.sources.scratch import materialize
 from pixledger.sources.services import Service
-from pixledger.sources.tables import empty_table
+from pixledger.sources.tables import padded
 from pixledger.sources.warehouse import (
     Change,
     Warehouse,
+    announce_rows,
     append_rows,
     clear_table,
     replace_table,
-    rewrite_rows,
     upsert_rows,
 )
 
 METADATA_JOB, CAPTION_JOB = "metadata", "captions"
-CALLS_PER_COMMIT = 5_000_000
+# At a second per call and some dozen calls at once, a stop loses about ten minutes of answers.
+CALLS_PER_COMMIT = 20_000
 
 _log = logging.getLogger(__name__)
 
@@ -60,24 +67,37 @@ def _unanswered(backlog: DataFrame, pending: DataFrame, key: str) -> DataFrame:
     return backlog.join(pending.select(F.col("subject").alias(key)), key, "left_anti")
 
 
-def _portions(work: DataFrame, key: str, calls: int, calls_per_commit: int) -> Iterator[DataFrame]:
-    """Split the work by key. If there are several portions it is stored first, so that it is computed only once."""
-    count = math.ceil(calls / calls_per_commit)
-    if count == 1:
-        yield work
-    elif count > 1:
-        numbered = work.withColumn("portion", F.pmod(F.xxhash64(key), F.lit(count))).hint("rebalance", "portion")
-        stored = materialize(numbered, "portions", partition_by=["portion"])
-        for number in range(count):
-            yield stored.where(F.col("portion") == number)
+def _ask_in_portions(
+    state: Warehouse, pending: Table, work: DataFrame, key: str, portions: int, ask: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Store the work split by key, then ask about one portion at a time and commit its answers."""
+    numbered = work.withColumn("portion", F.pmod(F.xxhash64(key), F.lit(portions))).hint("rebalance", "portion")
+    stored = materialize(numbered, "portions", partition_by=["portion"])
+    for number in range(portions):
+        state.commit(append_rows(pending, padded(ask(stored.where(F.col("portion") == number)), pending)))
 
 
-def _stamp_log(stamp: Callable[..., DataFrame], stored: DataFrame, run_time: datetime) -> Change:
-    return rewrite_rows(LOG, stored, lambda log: stamp(log, stored, run_time))
+def _attempts_of(state: Warehouse, table: Table, run_time: datetime) -> DataFrame:
+    return state[table].where(F.col("run_ts") == instant(run_time)).drop("run_ts")
 
 
-def _merge_metadata(updates: DataFrame) -> Change:
-    return rewrite_rows(METADATA, updates, lambda rows: metadata.metadata_upsert(rows, updates))
+def record_calls(state: Warehouse, service: str, answers: DataFrame) -> list[Change]:
+    """The changes that add stored answers to the recorded replies under new ids. Replayed answers are no calls."""
+    calls = answers.where(F.col("replied_at").isNotNull())
+    if calls.isEmpty():
+        return []
+    # Ids in the top half of the range leave no room to count on from.
+    last_id = state[SERVICE_REPLIES].where(F.col("reply_id") < 2**62).agg(F.max("reply_id")).first()[0] or 0
+    calls = calls.withColumns({"service": F.lit(service), "reply_id": last_id + 1 + F.monotonically_increasing_id()})
+    calls = materialize(padded(calls, SERVICE_REPLIES), "calls")
+    return [append_rows(SERVICE_REPLIES, calls), announce_rows(SERVICE_REPLIES, calls)]
+
+
+def announce_metadata(updates: DataFrame, stamped_log: DataFrame) -> list[Change]:
+    """The changes that tell streams of paths' new hashes and log stamps. EXIF and previews are not written twice."""
+    hashes = updates.select("abs_filename", "hash")
+    stamps = stamped_log.join(hashes, "abs_filename", "left_semi")
+    return [announce_rows(METADATA, padded(hashes, METADATA)), announce_rows(LOG, stamps)]
 
 
 def update_metadata(
@@ -89,30 +109,34 @@ def update_metadata(
 ) -> DataFrame:
     """Get metadata for every catalogued file that lacks it, store it, stamp the log and record the run.
 
-    A failed call is recorded with its raw answer and leaves its path in the backlog for the next run. Returns this
-    call's attempts with their `outcome`; repeating a finished run time makes none.
+    A failed call is recorded with its raw answer and leaves its path in the backlog for the next run. Returns the
+    run's attempts with their `outcome`. Repeating a finished run time makes no call and returns them again.
     """
     if state.has_run(METADATA_JOB, run_time):
         _log.info("the metadata run of %s has already finished", run_time)
-        return metadata.decode_metadata(empty_table(state.spark, PENDING_METADATA))
+        return _attempts_of(state, METADATA_ATTEMPTS, run_time)
 
     backlog = materialize(metadata.metadata_backlog(state[CATALOG], state[METADATA], skip), "metadata-backlog")
     waiting = _unanswered(backlog, state[PENDING_METADATA], "abs_filename")
-    for files in _portions(waiting, "abs_filename", waiting.count(), calls_per_commit):
-        state.commit(append_rows(PENDING_METADATA, metadata.extract_metadata(files, service)))
+    portions, ask = math.ceil(waiting.count() / calls_per_commit), partial(metadata.extract_metadata, service=service)
+    _ask_in_portions(state, PENDING_METADATA, waiting, "abs_filename", portions, ask)
 
     answers = state[PENDING_METADATA].join(backlog, F.col("subject") == F.col("abs_filename"), "left_semi")
     decoded = materialize(metadata.decode_metadata(answers), "decoded")
     stored = usable(decoded)
+    log = metadata.log_stamp_metadata(state[LOG], stored, run_time)
     state.commit(
-        _merge_metadata(stored),
-        _stamp_log(metadata.log_stamp_metadata, stored, run_time),
+        append_rows(METADATA, stored),
+        replace_table(LOG, log),
+        *announce_metadata(stored, log),
+        *record_calls(state, METADATA_SERVICE, state[PENDING_METADATA]),
         append_rows(METADATA_RUNS, run_summary(decoded, run_time)),
+        append_rows(METADATA_ATTEMPTS, decoded.withColumn("run_ts", instant(run_time))),
         append_rows(METADATA_FAILURES, run_failures(decoded, run_time)),
         clear_table(PENDING_METADATA),
         runs={METADATA_JOB: run_time},
     )
-    return decoded
+    return _attempts_of(state, METADATA_ATTEMPTS, run_time)
 
 
 def merge_recorded_replies(state: Warehouse, replies: DataFrame, run_time: datetime) -> DataFrame:
@@ -123,12 +147,10 @@ def merge_recorded_replies(state: Warehouse, replies: DataFrame, run_time: datet
     """
     last = metadata.last_reply_per_path(usable(metadata.decode_metadata(metadata.metadata_replies(replies))))
     updates = materialize(last.join(state[CATALOG], "abs_filename", "left_semi"), "updates")
-    concerned = state.part_holding(METADATA, updates)
-    compared = materialize(metadata.compare_updates(concerned, updates), "compared-updates")
-    state.commit(
-        _merge_metadata(compared.where(F.col("action") != metadata.UNCHANGED)),
-        _stamp_log(metadata.log_stamp_metadata, compared, run_time),
-    )
+    compared = materialize(metadata.compare_updates(state[METADATA], updates), "compared-updates")
+    merged = metadata.metadata_upsert(state[METADATA], compared.where(F.col("action") != metadata.UNCHANGED))
+    log = metadata.log_stamp_metadata(state[LOG], compared, run_time)
+    state.commit(replace_table(METADATA, merged), replace_table(LOG, log), *announce_metadata(compared, log))
     return compared
 
 
@@ -166,32 +188,35 @@ def update_captions(
     """Caption each uncaptioned content once under the selected configuration, stamp the log and record the run.
 
     Without a configuration it fails before any call or write. A failed call leaves its content in the backlog.
-    Returns this call's attempts with their `outcome`; repeating a finished run time makes none.
+    Returns the run's attempts with their `outcome`. Repeating a finished run time makes no call and returns them again.
     """
     conf = selected_caption_conf(state)
-    backlog = captions.uncaptioned(state[METADATA], state[CAPTIONS])
     if state.has_run(CAPTION_JOB, run_time):
         _log.info("the captioning run of %s has already finished", run_time)
-        return captions.decode_captions(empty_table(state.spark, PENDING_CAPTIONS), backlog)
+        return _attempts_of(state, CAPTION_ATTEMPTS, run_time)
 
-    backlog = materialize(backlog, "caption-backlog")
+    backlog = materialize(captions.uncaptioned(state[METADATA], state[CAPTIONS]), "caption-backlog")
     under_conf = F.col("caption_conf_id") == conf.id
     waiting = _unanswered(backlog, state[PENDING_CAPTIONS].where(under_conf), "hash")
-    pictures = captions.with_previews(waiting, state.part_holding(METADATA, waiting))
-    for portion in _portions(pictures, "hash", waiting.count(), calls_per_commit):
-        state.commit(append_rows(PENDING_CAPTIONS, captions.generate_captions(portion, conf, model)))
+    pictures, portions = captions.with_previews(waiting, state[METADATA]), math.ceil(waiting.count() / calls_per_commit)
+    ask = partial(captions.generate_captions, conf=conf, model=model)
+    _ask_in_portions(state, PENDING_CAPTIONS, pictures, "hash", portions, ask)
 
     decoded = materialize(captions.decode_captions(state[PENDING_CAPTIONS].where(under_conf), backlog), "decoded")
     stored = usable(decoded)
+    new_rows = captions.new_caption_rows(stored, run_time)
     state.commit(
-        append_rows(CAPTIONS, captions.new_caption_rows(stored, run_time)),
-        _stamp_log(captions.log_stamp_caption, stored, run_time),
+        append_rows(CAPTIONS, new_rows),
+        announce_rows(CAPTIONS, new_rows),
+        replace_table(LOG, captions.log_stamp_caption(state[LOG], stored, run_time)),
+        *record_calls(state, CAPTION_SERVICE, state[PENDING_CAPTIONS]),
         append_rows(CAPTION_RUNS, run_summary(decoded, run_time)),
+        append_rows(CAPTION_ATTEMPTS, decoded.withColumn("run_ts", instant(run_time))),
         append_rows(CAPTION_FAILURES, run_failures(decoded, run_time)),
         clear_table(PENDING_CAPTIONS),
         runs={CAPTION_JOB: run_time},
     )
-    return decoded
+    return _attempts_of(state, CAPTION_ATTEMPTS, run_time)
 
 
 def backfill_caption_stamps(state: Warehouse) -> DataFrame:

@@ -12,7 +12,10 @@ from pixledger.schemas import LISTINGS, MALFORMED_LISTING_ROWS, Table
 from pixledger.sources.database import Database
 from pixledger.sources.listing_files import read_listing
 from pixledger.sources.scratch import materialize, releasing_scratch
-from pixledger.sources.warehouse import Warehouse, replace_table
+from pixledger.sources.tables import conform
+from pixledger.sources.warehouse import Warehouse, announce_rows, append_rows, replace_table
+
+_NARROWER = {"bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tinyint"), "double": ("float",)}
 
 
 @releasing_scratch()
@@ -24,8 +27,10 @@ def load_listing(target: Warehouse, folder: str, file_format: str, zone: str) ->
     records = materialize(read_listing(target.spark, folder, file_format, zone), "records")
     malformed = records.where("malformed").select(MALFORMED_LISTING_ROWS.columns)
     of_other_zones = target[MALFORMED_LISTING_ROWS].where(F.col("type") != zone)
+    loaded = records.where(~F.col("malformed"))
     target.commit(
-        replace_table(LISTINGS[zone], records.where(~F.col("malformed"))),
+        replace_table(LISTINGS[zone], loaded),
+        announce_rows(LISTINGS[zone], loaded.join(target[LISTINGS[zone]], LISTINGS[zone].columns, "left_anti")),
         replace_table(MALFORMED_LISTING_ROWS, malformed.unionByName(of_other_zones)),
     )
 
@@ -46,3 +51,18 @@ def export_tables(state: Warehouse, database: Database, names: Mapping[Table, st
 def import_table(state: Warehouse, database: Database, table: Table, name: str, parts: Sequence[str] = ()) -> None:
     """Replace a table of the warehouse with a database table, read in one task per SQL condition in `parts`."""
     state.commit(replace_table(table, database.read(state.spark, table, name, parts)))
+
+
+def import_rows(state: Warehouse, source: DataFrame, table: Table, renames: Mapping[str, str] | None = None) -> None:
+    """Add another system's rows to a table, except those that it already holds. `renames` maps their columns to ours.
+
+    Nothing is written unless the renamed columns are exactly the table's, in types that lose no value.
+    """
+    rows = source.toDF(*((renames or {}).get(name, name) for name in source.columns))
+    if sorted(rows.columns) != sorted(table.columns) or not set(renames or ()) <= set(source.columns):
+        raise ValueError(f"renaming {source.columns} by {renames} does not give the columns of {table.name}")
+    for field in table.schema:
+        given, wanted = rows.schema[field.name].dataType.simpleString(), field.dataType.simpleString()
+        if given not in (wanted, "void", *_NARROWER.get(wanted, ())):
+            raise ValueError(f"{field.name} is {given}, but {table.name} declares {wanted}")
+    state.commit(append_rows(table, conform(rows, table).exceptAll(state[table])))

@@ -6,16 +6,16 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pixledger import schemas
 from pixledger.functions.times import instant
 from pixledger.operators import marts
-from pixledger.operators.contents import catalog_contents
 from pixledger.schemas import CAPTION_CONF, CAPTIONS, CATALOG, DUPLICATES, MART_TABLES, METADATA, Table
 from pixledger.sources.scratch import materialize, releasing_scratch
 from pixledger.sources.warehouse import Change, Warehouse, append_rows, replace_table
 
-_FROM_CONTENTS = {schemas.PREVIEW_HISTORY, schemas.CAPTION_HISTORY, DUPLICATES}
+_FROM_FACTS = {schemas.COVERAGE_HISTORY, schemas.PREVIEW_HISTORY, schemas.CAPTION_HISTORY, DUPLICATES}
 
 
 def append_history(table: Table, rows: DataFrame, run_time: datetime) -> Change:
@@ -41,11 +41,12 @@ def refresh_marts(
     if not due:
         return
     catalog, metadata = state[CATALOG], state[METADATA]
-    contents = catalog_contents(catalog, metadata).select("type", "hash", "has_preview")
-    if len(_FROM_CONTENTS.intersection(due)) > 1:
-        contents = materialize(contents, "contents")
+    facts = marts.metadata_facts(metadata).join(catalog.select("abs_filename", "type"), "abs_filename", "left")
+    if len(_FROM_FACTS.intersection(due)) > 1:
+        facts = materialize(facts.drop("abs_filename"), "metadata-facts")
+    contents = facts.where(F.col("type").isNotNull())
     compute = {
-        schemas.COVERAGE_HISTORY: lambda: marts.coverage_counts(catalog, metadata),
+        schemas.COVERAGE_HISTORY: lambda: marts.coverage_counts(catalog, facts),
         schemas.EXTENSION_HISTORY: lambda: marts.extension_counts(catalog),
         schemas.TOTAL_HISTORY: lambda: marts.total_count_by_type(catalog),
         schemas.PREVIEW_HISTORY: lambda: marts.preview_count_by_type(contents),
@@ -58,3 +59,9 @@ def refresh_marts(
         return replace_table(table, rows) if table == DUPLICATES else append_history(table, rows, run_time)
 
     target.commit(*map(change, due), runs={table.name: run_time for table in due})
+
+
+def continue_history(state: Warehouse, target: Warehouse, table: Table, run_time: datetime) -> None:
+    """Append the present figures to an imported history, unless it came with rows of this run time."""
+    if target[table].where(F.col("ts") == instant(run_time)).isEmpty():
+        refresh_marts(state, target, run_time, [table])

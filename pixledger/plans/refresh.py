@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from pixledger.plans.enrich import update_captions, update_metadata
+from pixledger.plans.enrich import CALLS_PER_COMMIT, update_captions, update_metadata
 from pixledger.plans.marts import refresh_marts
-from pixledger.plans.sync import sync_catalog
-from pixledger.schemas import CONF_SELECTION
+from pixledger.plans.sync import PLAIN_SYNC, SyncOptions, sync_catalog
 from pixledger.sources.scratch import releasing_scratch
 from pixledger.sources.services import Service
 from pixledger.sources.warehouse import Warehouse
 
-_log = logging.getLogger(__name__)
-
 
 @releasing_scratch()
 def full_refresh(
@@ -25,17 +21,15 @@ def full_refresh(
     metadata_service: Service,
     caption_model: Service,
     run_time: datetime,
-    alarm_share: float | None = None,
+    options: SyncOptions = PLAIN_SYNC,
+    calls_per_commit: int = CALLS_PER_COMMIT,
 ) -> None:
     """Sync, enrich, caption and refresh the marts, each on the state that the stage before leaves.
 
     Each stage commits on its own. After a stop, the same call skips what is finished and gives the same tables.
-    The state may be empty; captioning starts once a configuration has been selected.
+    The state may be empty, but without a selected configuration the run fails when it comes to captioning.
     """
-    sync_catalog(state, listing, run_time, alarm_share)
-    update_metadata(state, metadata_service, run_time)
-    if state[CONF_SELECTION].isEmpty():
-        _log.warning("no captions are made, as no configuration has been selected yet")
-    else:
-        update_captions(state, caption_model, run_time)
+    sync_catalog(state, listing, run_time, options)
+    update_metadata(state, metadata_service, run_time, calls_per_commit=calls_per_commit)
+    update_captions(state, caption_model, run_time, calls_per_commit)
     refresh_marts(state, state, run_time)

@@ -3,18 +3,30 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixledger.functions.times import from_micros, instant
 from pixledger.operators import sync
 from pixledger.operators.listings import media_filter
-from pixledger.operators.skew import join_usually_small
-from pixledger.schemas import CATALOG, DELETED_LOG, LOG, MALFORMED_LISTING_ROWS, METADATA, SYNC_JOURNAL, SYNC_QUARANTINE
+from pixledger.operators.metadata import log_stamp_metadata, metadata_upsert
+from pixledger.plans.enrich import announce_metadata
+from pixledger.schemas import (
+    CARRIED_MOVES,
+    CATALOG,
+    DELETED_LOG,
+    LOG,
+    MALFORMED_LISTING_ROWS,
+    METADATA,
+    SYNC_JOURNAL,
+    SYNC_QUARANTINE,
+)
 from pixledger.sources.scratch import materialize, releasing_scratch
-from pixledger.sources.warehouse import Change, Warehouse, append_rows, rewrite_rows, upsert_rows
+from pixledger.sources.warehouse import Change, Warehouse, append_rows, replace_table, upsert_rows
 
 # A sync is recorded twice: under its run time, and under the time of the snapshot that it applied.
 SYNC_JOB, APPLIED_SNAPSHOTS = "sync", "applied snapshots"
@@ -22,16 +34,30 @@ SYNC_JOB, APPLIED_SNAPSHOTS = "sync", "applied snapshots"
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class SyncOptions:
+    """Departures from a plain sync, which removes every path that the snapshot lacks along with its metadata.
+
+    `alarm_share` spares the files of a library root that would lose more than that share. `spare_malformed` spares
+    paths whose record in this snapshot, or of an unreadable time, was quarantined by the load. `reuse_moves` carries
+    the metadata of recognized moves over to their new paths, so that renaming a folder costs no service call.
+    """
+
+    alarm_share: float | None = None
+    spare_malformed: bool = False
+    reuse_moves: bool = False
+
+
+PLAIN_SYNC = SyncOptions()
+
+
 @releasing_scratch()
-def sync_catalog(state: Warehouse, listing: DataFrame, run_time: datetime, alarm_share: float | None = None) -> None:
+def sync_catalog(state: Warehouse, listing: DataFrame, run_time: datetime, options: SyncOptions = PLAIN_SYNC) -> None:
     """Apply the listing's newest snapshot to the state, in one commit.
 
     Removed paths lose their catalog, metadata and live log rows, and the last go to the deleted log. New paths are
-    added, except those whose listing rows contradict each other, which are quarantined. Repeating a sync changes no
-    table, and a snapshot older than the last one applied is ignored.
-
-    A path is not removed while its listing record lies in the state's quarantine of malformed ones. With
-    `alarm_share`, neither are the files of a library root that would lose more than that share.
+    added, except those whose listing rows contradict each other, which are quarantined. Only tables that change are
+    written, and a snapshot older than the last one applied is ignored.
     """
     newest = listing.agg(F.unix_micros(F.max("snapshot_time"))).first()[0]
     runs = {SYNC_JOB: run_time}
@@ -43,35 +69,55 @@ def sync_catalog(state: Warehouse, listing: DataFrame, run_time: datetime, alarm
 
     snapshot = F.timestamp_micros(F.lit(newest).cast("long"))
     media = media_filter(listing.where(F.col("snapshot_time") == snapshot))
-    actions = sync.sync_actions(media, state[CATALOG], spared=_spared_paths(state, media, alarm_share))
+    changed = sync.changed_paths(media, state[CATALOG])
+    for spared in _spared_paths(state, media, snapshot, options):
+        stays = (F.col("abs_filename") == F.col("spared")) & ~F.col("is_new")
+        changed = changed.join(spared.select(F.col("abs_filename").alias("spared")), stays, "left_anti")
     # The difference is stored first. If it is small, no table then needs a shuffle to be updated.
-    actions = materialize(actions, "sync-actions").withColumn("snapshot_time", snapshot)
-    state.commit(*_changes(state, media, actions, run_time), runs=runs)
+    state.commit(*_changes(state, media, materialize(changed, "changed-paths"), run_time, options), runs=runs)
 
 
-def _spared_paths(state: Warehouse, media: DataFrame, alarm_share: float | None) -> DataFrame:
-    unreadable = state[MALFORMED_LISTING_ROWS].select("abs_filename")
-    if alarm_share is None:
-        return unreadable
-    guard = sync.mass_deletion_guard(media, state[CATALOG], state[METADATA], alarm_share)
-    alarmed = materialize(guard.where("alarm"), "alarmed-roots")
-    if worst := alarmed.orderBy(F.desc("removed")).first():
-        _log.warning("sparing the files of %d library roots, most of them under %s", alarmed.count(), worst.base_path)
-    files = join_usually_small(state[CATALOG], alarmed.select("base_path"), ["base_path"], spread_by=["abs_filename"])
-    return unreadable.unionByName(files.select("abs_filename"))
+def _spared_paths(state: Warehouse, media: DataFrame, snapshot: Column, options: SyncOptions) -> Iterator[DataFrame]:
+    if options.spare_malformed:
+        yield state[MALFORMED_LISTING_ROWS].where(F.coalesce(F.col("snapshot_time") == snapshot, F.lit(True)))
+    if options.alarm_share is not None:
+        guard = sync.mass_deletion_guard(media, state[CATALOG], state[METADATA], options.alarm_share)
+        alarmed = materialize(guard.where("alarm"), "alarmed-roots")
+        if worst := alarmed.orderBy(F.desc("removed")).first():
+            _log.warning("sparing %d library roots, most of them under %s", alarmed.count(), worst.base_path)
+            yield state[CATALOG].join(alarmed, "base_path", "left_semi")
 
 
-def _changes(state: Warehouse, media: DataFrame, actions: DataFrame, run_time: datetime) -> list[Change]:
+def _changes(
+    state: Warehouse, media: DataFrame, changed: DataFrame, run_time: datetime, options: SyncOptions
+) -> Iterator[Change]:
+    actions = materialize(sync.sync_actions(changed, media), "sync-actions")
+    due = {action for (action,) in actions.select("action").distinct().collect()}
     added, removed, rejected = (sync.with_action(actions, one) for one in (sync.ADDED, sync.REMOVED, sync.REJECTED))
-    changed = sync.with_action(actions, sync.ADDED, sync.REMOVED)
-    contradictions = join_usually_small(
-        media.distinct(), rejected.select("abs_filename"), ["abs_filename"], "left_semi", spread_by=media.columns
-    )
-    return [
-        rewrite_rows(CATALOG, removed, lambda rows: sync.catalog_insert(sync.catalog_delete(rows, removed), added)),
-        rewrite_rows(METADATA, removed, lambda rows: sync.metadata_cascade(rows, removed)),
-        rewrite_rows(LOG, changed, lambda rows: sync.log_insert(sync.log_delete(rows, removed), added, run_time)),
-        append_rows(DELETED_LOG, sync.closed_log_rows(state[LOG], removed, run_time)),
-        append_rows(SYNC_JOURNAL, changed.withColumn("run_ts", instant(run_time))),
-        upsert_rows(SYNC_QUARANTINE, contradictions, replacing=rejected),
-    ]
+    if sync.REJECTED in due:
+        yield upsert_rows(SYNC_QUARANTINE, media.join(rejected, "abs_filename", "left_semi").distinct())
+    if due <= {sync.REJECTED}:
+        return
+
+    journal = sync.with_action(actions, sync.ADDED, sync.REMOVED)
+    yield append_rows(SYNC_JOURNAL, journal.withColumn("run_ts", instant(run_time)))
+    log = sync.log_insert(sync.log_delete(state[LOG], removed), added, run_time)
+    if sync.REMOVED in due:
+        metadata = sync.metadata_cascade(state[METADATA], removed)
+        if options.reuse_moves:
+            carried = _carried_metadata(state, media, changed, added)
+            metadata, log = metadata_upsert(metadata, carried), log_stamp_metadata(log, carried, run_time)
+            yield append_rows(CARRIED_MOVES, carried.withColumn("run_ts", instant(run_time)))
+            yield from announce_metadata(carried, log)
+        yield replace_table(CATALOG, sync.catalog_insert(sync.catalog_delete(state[CATALOG], removed), added))
+        yield replace_table(METADATA, metadata)
+        yield append_rows(DELETED_LOG, sync.closed_log_rows(state[LOG], removed, run_time))
+    else:
+        yield append_rows(CATALOG, added)
+    yield replace_table(LOG, log)
+
+
+def _carried_metadata(state: Warehouse, media: DataFrame, changed: DataFrame, added: DataFrame) -> DataFrame:
+    moves = sync.recognized_moves(media, state[CATALOG], changed)
+    accepted = materialize(moves.join(added, F.col("new_filename") == F.col("abs_filename"), "left_semi"), "moves")
+    return materialize(sync.carried_metadata(state[METADATA], accepted), "carried-metadata")

@@ -131,7 +131,7 @@ def generate_captions(spark: SparkSession, location: str, model: Service | None
     """Ask a model, by default the offline one, once about every uncaptioned content; keep each caption or error."""
     model = model or live_service(offline_caption_model, calls_per_task=1)
     return _attempts(Warehouse(spark, location), model).select(
-        "hash", "abs_filename", "caption_conf_id", "caption", call_error(F.col("outcome")).alias("error")
+        "hash", "abs_filename", "caption_conf_id", "caption", call_error(F.col("outcome"), F.col("body")).alias("error")
     )
 
 

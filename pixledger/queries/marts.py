@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from pixledger import schemas
 from pixledger.functions.times import instant
 from pixledger.operators import marts
+from pixledger.operators.skew import spread_join
 from pixledger.plans import marts as jobs
+from pixledger.plans.exports import REPORTS, export_reports, read_report
 from pixledger.queries.inputs import RUN_TIME, contents, read, scratch_branch, scratch_warehouse
 from pixledger.queries.subqueries import COLLECTION_FILES, FILE_TYPE, RUN_TIME_SQL
 from pixledger.schemas import CAPTION_CONF, CAPTIONS, CATALOG, DUPLICATES, EXTENSION_HISTORY, METADATA
+from pixledger.sources.scratch import scratch_folder
 from pixledger.sources.warehouse import Warehouse
 
 
 def coverage_counts(spark: SparkSession, location: str) -> DataFrame:
     """How many files each zone holds and how complete their metadata is."""
-    return marts.coverage_counts(*read(spark, location, CATALOG, METADATA))
+    catalog, metadata = read(spark, location, CATALOG, METADATA)
+    return marts.coverage_counts(catalog, marts.metadata_facts(metadata))
 
 
 COVERAGE_COUNTS_SQL = """
@@ -91,6 +95,25 @@ FROM core_metadata LEFT JOIN {COLLECTION_FILES} USING (abs_filename) QUALIFY cnt
 """
 
 
+def export_mart_reports(spark: SparkSession, location: str) -> DataFrame:
+    """Export the duplicates and extensions as text and read them back. Equally common extensions share a place."""
+    target = scratch_folder(spark, "reports")
+    export_reports(Warehouse(spark, location), target)
+    copies, types = (read_report(spark, target, name).withColumn("report", F.lit(name)) for name in REPORTS)
+    firsts = types.groupBy("cnt").agg(F.min("place").alias("place"))
+    types = spread_join(types.drop("place"), firsts, ["cnt"], spread_by=["file_type"])
+    item = F.coalesce("abs_filename", "file_type").alias("item")
+    return copies.unionByName(types, allowMissingColumns=True).select("report", item, "hash", "cnt", "place")
+
+
+EXPORT_MART_REPORTS_SQL = f"""
+SELECT 'collection_duplicates' AS report, abs_filename AS item, hash, cnt,
+       row_number() OVER (ORDER BY cnt DESC, hash, abs_filename) AS place
+FROM ({COLLECTION_DUPLICATES_SQL})
+UNION ALL SELECT 'extension_counts', file_type, NULL, cnt, rank() OVER (ORDER BY cnt DESC) FROM ({EXTENSION_COUNTS_SQL})
+"""
+
+
 def append_extension_history(spark: SparkSession, location: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Dry-run appending the present counts per extension to their history, and return the whole history."""
     state = scratch_branch(spark, location)

@@ -54,7 +54,7 @@ def extract_metadata(spark: SparkSession, location: str, service: Service | None
     backlog = metadata.metadata_backlog(*read(spark, location, CATALOG, METADATA))
     answers = metadata.extract_metadata(backlog, service or live_service(offline_metadata_service, calls_per_task=1))
     decoded = metadata.decode_metadata(materialize(answers, "answers"))
-    return decoded.select("abs_filename", "hash", "preview", call_error(F.col("outcome")).alias("error"))
+    return decoded.select("abs_filename", "hash", "preview", call_error(F.col("outcome"), F.col("body")).alias("error"))
 
 
 EXTRACT_METADATA_SQL = f"""
@@ -160,7 +160,7 @@ def update_metadata(spark: SparkSession, location: str, run_time: datetime = RUN
     return (
         attempts.select(path, "outcome")
         .replace(OK, "stored", "outcome")
-        .join(state.part_holding(METADATA, attempts.select(path)), path, "left")
+        .join(state[METADATA].join(attempts, path, "left_semi"), path, "left")
         .join(state[LOG].select(path, "metadata_add_ts", F.col("hash").alias("log_hash")), path, "left")
     )
 

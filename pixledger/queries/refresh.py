@@ -76,7 +76,7 @@ LEFT JOIN (SELECT * EXCLUDE (hash) FROM {SYNCED_LOG}) USING (abs_filename)
 def incremental_refresh(spark: SparkSession, location: str) -> DataFrame:
     """Dry-run the chain on each snapshot in turn: every path catalogued on the way, its removals and its final state.
 
-    The listings are read as a stream, so they must be plain tables. All their snapshots count as complete.
+    The listings are read as a stream, and all their snapshots count as complete.
     """
     state = scratch_branch(spark, location)
     state.commit(clear_table(SYNC_JOURNAL))

@@ -1,4 +1,4 @@
-"""The streaming jobs, each run until it has caught up with the plain tables of a folder."""
+"""The streaming jobs, each run until it has caught up with the tables at a location."""
 
 from __future__ import annotations
 

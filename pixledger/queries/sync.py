@@ -49,7 +49,9 @@ REMOVED_FILES_SQL = f"SELECT * FROM core_tree ANTI JOIN {NEWEST_MEDIA_ROWS} USIN
 
 
 def _added_files(spark: SparkSession, location: str) -> DataFrame:
-    actions = sync.sync_actions(newest_media(spark, location), *read(spark, location, CATALOG))
+    media = newest_media(spark, location)
+    changed = materialize(sync.changed_paths(media, *read(spark, location, CATALOG)), "changed-paths")
+    actions = sync.sync_actions(changed, media)
     return materialize(sync.with_action(actions, sync.ADDED), "added-files")
 
 

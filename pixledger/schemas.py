@@ -41,6 +41,7 @@ _LISTED = dict(
     abs_filename=_TEXT, last_modified_ts=_LONG, size=_LONG, snapshot_time=_TIME, base_path=_TEXT, relative_path=_TEXT
 )
 _ANSWER = dict(status=_INT, body=_TEXT)
+_CALL = dict(**_ANSWER, replied_at=_TIME, elapsed_ms=_INT)
 
 LISTINGS = {zone: _table(f"tree_{zone}", _LISTED) for zone in ZONES}
 SERVICE_REPLIES = _table(
@@ -99,9 +100,15 @@ MALFORMED_LISTING_ROWS = _table(
 SYNC_JOURNAL = _table("sync_journal", dict(run_ts=_TIME, abs_filename=_TEXT, action=_TEXT))
 # The rows that contradict each other share their key here, and are replaced together.
 SYNC_QUARANTINE = _table("sync_quarantine", dict(type=_TEXT, **_LISTED), key=["abs_filename", "snapshot_time"])
-PENDING_METADATA = _table("pending_metadata_answers", dict(subject=_TEXT, **_ANSWER), optional=[*_ANSWER])
+CARRIED_MOVES = _table("carried_moves", dict(run_ts=_TIME, abs_filename=_TEXT, moved_from=_TEXT))
+SKIP_LIST = _table("skip_list", dict(abs_filename=_TEXT), key=["abs_filename"])
+PENDING_METADATA = _table("pending_metadata_answers", dict(subject=_TEXT, **_CALL), optional=[*_CALL])
 PENDING_CAPTIONS = _table(
-    "pending_caption_answers", dict(subject=_TEXT, caption_conf_id=_LONG, **_ANSWER), optional=[*_ANSWER]
+    "pending_caption_answers", dict(subject=_TEXT, caption_conf_id=_LONG, **_CALL), optional=[*_CALL]
+)
+METADATA_ATTEMPTS = _table("metadata_attempts", dict(run_ts=_TIME, abs_filename=_TEXT, outcome=_TEXT))
+CAPTION_ATTEMPTS = _table(
+    "caption_attempts", dict(run_ts=_TIME, hash=_TEXT, abs_filename=_TEXT, caption_conf_id=_LONG, outcome=_TEXT)
 )
 METADATA_RUNS = _table("metadata_runs", dict(run_ts=_TIME, attempts=_LONG, stored=_LONG, failed=_LONG), ["run_ts"])
 CAPTION_RUNS = _table("caption_runs", dict(run_ts=_TIME, attempts=_LONG, stored=_LONG, failed=_LONG), ["run_ts"])
@@ -123,9 +130,13 @@ JOB_TABLES = (
     MALFORMED_LISTING_ROWS,
     SYNC_JOURNAL,
     SYNC_QUARANTINE,
+    CARRIED_MOVES,
+    SKIP_LIST,
     METADATA_RUNS,
+    METADATA_ATTEMPTS,
     METADATA_FAILURES,
     CAPTION_RUNS,
+    CAPTION_ATTEMPTS,
     CAPTION_FAILURES,
     UNUSABLE_REPLIES,
 )
@@ -180,6 +191,7 @@ DUPLICATE_COUNTS = _table(
     "duplicate_counts", dict(hash=_TEXT, cnt=_LONG, first_filename=_TEXT, extra_bytes=_LONG), key=["hash"]
 )
 ALBUM = _table("album", dict(abs_filename=_TEXT, hash=_TEXT, caption=_TEXT, create_ts=_TIME), key=["abs_filename"])
+ALBUM_CAPTIONS = _table("album_captions", dict(hash=_TEXT, caption=_TEXT, create_ts=_TIME), key=["hash"])
 SERVICE_HEALTH = _table(
     "service_health",
     dict(service=_TEXT, hour_start=_TIME, calls=_LONG, timeouts=_LONG, errors=_LONG, mean_ms=_DOUBLE, max_ms=_INT),

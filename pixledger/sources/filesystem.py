@@ -36,24 +36,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
-def data_files(spark: SparkSession, path: str) -> dict[str, int]:
-    """Path and size of each file in a flat folder, or of the single file at `path`. Marker files are left out."""
-    system, located = locate(spark, path)
-    files = {}
-    for status in system.listStatus(located):
-        name = status.getPath().toString()
-        if posixpath.basename(name).startswith(("_", ".")):
-            continue
-        if status.isDirectory():
-            raise ValueError(f"expected only files in {path}, but {name} is a folder")
-        files[name] = status.getLen()
-    return files
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest path that matches a glob pattern, if any does."""
     system, located = locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(located) or ()]
+    in_order = system.globStatus(located)
+    return in_order[len(in_order) - 1].getPath().toString() if in_order else None
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    (system, old), (_, new) = locate(spark, path), locate(spark, new_path)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(new_path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -65,9 +60,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file so that readers see all of it or nothing. Fails if the file exists."""
-    system, final = locate(spark, path)
-    _, draft = locate(spark, f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}")
-    with closing(system.create(draft, False)) as stream:
+    draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
+    system, located = locate(spark, draft)
+    with closing(system.create(located, False)) as stream:
         stream.write(bytearray(content))
-    if system.exists(final) or not system.rename(draft, final):
-        raise FileExistsError(path)
+    rename(spark, draft, path)

@@ -1,11 +1,13 @@
 """Outside services as DataFrame transformations.
 
 A service takes one row per question, with the `subject` asked about and the `request` text. It returns the same rows
-with `status` and `body` in place of the request. The status is null where no reply came.
+with `status` and `body` in place of the request. The status is null where no reply came. A service that really calls
+out also adds `replied_at` and `elapsed_ms`, and the jobs then record its calls.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -14,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pixledger.functions.messages import CALL_FAILED, TIMEOUT
+from pixledger.schemas import SERVICE_REPLIES
 from pixledger.sources.transports import Transport, http_transport
 
 Service = Callable[[DataFrame], DataFrame]
@@ -21,6 +25,8 @@ Service = Callable[[DataFrame], DataFrame]
 CALLS_PER_TASK = 4
 METADATA_TIME_LIMIT, CAPTION_TIME_LIMIT = 60.0, 300.0
 
+_REPLY = T.StructType([SERVICE_REPLIES.schema[name] for name in ("status", "body", "replied_at", "elapsed_ms")])
+
 
 def deal_out(rows: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
     """Spread rows evenly over exactly so many tasks, by default one per core, for work that bytes do not measure.
@@ -33,29 +39,30 @@ def deal_out(rows: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
 def live_service(transport: Transport, tasks: int | None = None, calls_per_task: int = CALLS_PER_TASK) -> Service:
     """Call a transport from the executors, at most `tasks` times `calls_per_task` calls at once.
 
-    A call that fails or times out gives a null status, with the reason as its body, and does not stop the others.
-    A retried task repeats its calls, so a service must tolerate being asked twice.
+    A call without a reply has neither status nor duration, and does not stop the others. Its body says whether it ran
+    out of time or failed otherwise, and why. A retried task repeats its calls, so a service must tolerate that.
     """
 
-    def attempt(request: str) -> tuple[int | None, str]:
+    def attempt(request: str) -> tuple[int | None, str, int, int | None]:
+        started = time.monotonic()
         try:
-            return transport(request)
+            return *transport(request), time.time_ns() // 1000, round(1000 * (time.monotonic() - started))
         except Exception as failure:
-            return None, repr(failure)
+            timed_out = isinstance(getattr(failure, "reason", failure), TimeoutError)
+            return None, f"{TIMEOUT if timed_out else CALL_FAILED}: {failure!r}", time.time_ns() // 1000, None
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(calls_per_task) as pool:
             call_each = pool.map if calls_per_task > 1 else map
             for batch in batches:
-                replies = list(call_each(attempt, batch["request"].to_pylist()))
-                yield (
-                    batch.drop_columns("request")
-                    .append_column("status", pa.array([status for status, _ in replies], pa.int32()))
-                    .append_column("body", pa.array([body for _, body in replies], batch["request"].type))
-                )
+                kinds = pa.int32(), batch["request"].type, pa.timestamp("us", "UTC"), pa.int32()
+                replies = zip(*call_each(attempt, batch["request"].to_pylist()))
+                for name, values, kind in zip(_REPLY.fieldNames(), replies, kinds):
+                    batch = batch.append_column(name, pa.array(values, kind))
+                yield batch.drop_columns("request")
 
     def ask(requests: DataFrame) -> DataFrame:
-        schema = T.StructType(list(requests.drop("request").schema)).add("status", "integer").add("body", "string")
+        schema = T.StructType([*requests.drop("request").schema, *_REPLY])
         return deal_out(requests, "subject", tasks).mapInArrow(answer, schema)
 
     return ask

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +16,19 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
-def read_files(spark: SparkSession, paths: Iterable[str], table: Table) -> DataFrame:
-    """Read Parquet files or folders with the table's declared schema. No paths give an empty table."""
-    patterns = [literal(path) for path in paths]
-    return spark.read.schema(table.schema).parquet(*patterns) if patterns else empty_table(spark, table)
+def read_folders(spark: SparkSession, folders: Sequence[str], table: Table) -> DataFrame:
+    """Read Parquet folders with the table's declared columns, in their order. No folders give an empty table."""
+    if not folders:
+        return empty_table(spark, table)
+    rows = spark.read.schema(table.schema).parquet(*map(literal, folders))
+    return rows if rows.columns == table.columns else rows.select(table.columns)
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns, picked by name, in their declared order and types."""
     return rows.selectExpr([f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in table.schema])
+
+
+def padded(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows as the table's columns, with nulls in those that they lack."""
+    return conform(empty_table(rows.sparkSession, table).unionByName(rows, allowMissingColumns=True), table)

@@ -1,25 +1,25 @@
 """A folder of Parquet tables that jobs change together or not at all.
 
-Parquet cannot be updated in place, and a sync changes four tables at once. So a job writes new files beside the
-old ones and then publishes one small JSON file that lists the files now in force:
+Parquet cannot be updated in place, and a sync changes four tables at once. So a job writes new folders and then
+publishes one small pointer to the folders now in force. Spark lists the files in them, as for any other table.
 
-    <location>/<table>.parquet         a table that no job has changed yet (optional)
-    <location>/data/<table>/<id>/      files written by jobs, never modified
-    <location>/versions/<n>.json       the files of each changed table, and the runs finished so far
+    <location>/<table>.parquet         a table as it was given, partitioned or not (optional)
+    <location>/data/<table>/<id>/      a whole table, or the rows of one append; never modified
+    <location>/versions/<n>.json       the pointer, and the runs finished so far
+    <location>/feeds/<table>/<n>/      the rows that version n announced to streams
 
-A job that stops early leaves only files that no version lists. One job at a time may write to a location.
+A job that stops early leaves only folders that no pointer names. One job at a time may write to a location.
 """
 
 from __future__ import annotations
 
 import json
-import posixpath
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
-from urllib.parse import unquote
+from typing import Literal
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pixledger.functions.times import from_micros, to_micros
 from pixledger.schemas import Table
 from pixledger.sources import filesystem
-from pixledger.sources.tables import conform, read_files
-
-# Smaller files are rewritten without searching them first, which also merges the leftovers of earlier runs.
-SMALL_FILE_BYTES = 8 * 2**20
+from pixledger.sources.tables import conform, read_folders
 
 # As fast as the default codec, which cannot compress hexadecimal hashes.
 _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
@@ -38,62 +35,58 @@ _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "
 
 @dataclass(frozen=True)
 class Change:
-    """What one commit does to one table. Made by the functions below."""
+    """What one commit writes for one table: rows, or a function of the stored ones. Made by the functions below."""
 
     table: Table
-    edit: Callable[[DataFrame], DataFrame] | None
-    touching: DataFrame | None = None
-    replaces_all: bool = False
+    kind: Literal["append", "replace", "announce"]
+    rows: Callable[[DataFrame], DataFrame] | DataFrame | None
 
 
 def append_rows(table: Table, rows: DataFrame) -> Change:
     """Add rows without reading the stored ones."""
-    return Change(table, lambda _: rows)
+    return Change(table, "append", rows)
 
 
 def replace_table(table: Table, rows: DataFrame) -> Change:
     """Replace the whole content of a table."""
-    return Change(table, lambda _: rows, replaces_all=True)
+    return Change(table, "replace", rows)
 
 
 def clear_table(table: Table) -> Change:
     """Leave a table without rows."""
-    return Change(table, None, replaces_all=True)
-
+    return Change(table, "replace", None)
 
-def rewrite_rows(table: Table, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> Change:
-    """Pass the files that hold one of the keys through `edit`, and leave all other files alone.
 
-    `keys` has the table's key columns. `edit` may add any rows, but may drop or alter only those with such a key.
-    """
-    return Change(table, edit, touching=keys)
+def announce_rows(table: Table, rows: DataFrame) -> Change:
+    """Hand rows to the streams that follow a table, once the commit has succeeded."""
+    return Change(table, "announce", rows)
 
 
 def upsert_rows(table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> Change:
     """Add rows in place of the stored ones with the keys in `replacing`, by default the rows' own keys."""
-    keys = (rows if replacing is None else replacing).select(*table.key)
-    return rewrite_rows(
-        table, keys, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(conform(rows, table))
-    )
+    keys, rows = (rows if replacing is None else replacing).select(*table.key), conform(rows, table)
+    return Change(table, "replace", lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows))
 
 
 def merge_rows(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Change:
     """Add rows, letting `combine` reduce them and the stored rows with the same keys to one row per key."""
     keys = rows.select(*table.key).distinct()
 
-    def edit(stored: DataFrame) -> DataFrame:
+    def merged(stored: DataFrame) -> DataFrame:
         rivals = stored.join(keys, keys.columns, "left_semi").unionByName(conform(rows, table))
         return stored.join(keys, keys.columns, "left_anti").unionByName(combine(rivals))
 
-    return rewrite_rows(table, keys, edit)
+    return Change(table, "replace", merged)
 
 
 @dataclass(frozen=True)
-class _Version:
+class _Pointer:
     number: int
     base: str
-    files: dict[str, dict[str, int]] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     runs: dict[str, list[int]] = field(default_factory=dict)
+    announced: dict[str, str] = field(default_factory=dict)
+    batch: str | None = None
 
 
 class Warehouse:
@@ -103,99 +96,95 @@ class Warehouse:
         """Open the newest version. With `create`, a missing location is an empty warehouse instead of an error."""
         self.spark = spark
         self.location = filesystem.qualified(spark, str(location))
-        self._version = _Version(0, self.location)
-        versions = f"{self.location}/versions"
-        if filesystem.exists(spark, versions):
-            if newest := max(filesystem.data_files(spark, versions), default=None):
-                self._version = _Version(**json.loads(filesystem.read_text(spark, newest)))
+        self._pointer = _Pointer(0, self.location)
+        if newest := filesystem.last_match(spark, f"{filesystem.literal(self.location)}/versions/*.json"):
+            self._pointer = _Pointer(**json.loads(filesystem.read_text(spark, newest)))
         elif not create and not filesystem.exists(spark, self.location):
             raise FileNotFoundError(self.location)
 
     def __getitem__(self, table: Table) -> DataFrame:
         """Read a table. One that was never written is empty."""
-        files = self._version.files.get(table.name)
-        return read_files(self.spark, self._initial_paths(table) if files is None else files, table)
+        folders = self.folders(table)
+        if len(folders) > 1 and folders[0] == self.given_path(table):
+            # The given table may be partitioned, and one scan cannot mix layouts.
+            given, added = (read_folders(self.spark, some, table) for some in (folders[:1], folders[1:]))
+            return given.union(added)
+        return read_folders(self.spark, folders, table)
 
     def __contains__(self, table: Table) -> bool:
         """Whether the table was ever written, even without rows."""
-        return table.name in self._version.files or bool(self._initial_paths(table))
-
-    def plain_path(self, table: Table) -> str:
-        """Where other programs write a table that no job has changed."""
-        if table.name in self._version.files:
-            raise ValueError(f"{table.name} in {self.location} is kept by jobs and no longer a plain table")
-        return f"{self._version.base}/{table.name}.parquet"
-
-    def files(self, table: Table) -> dict[str, int]:
-        """Path and size of the files that make up a table now."""
-        if table.name in self._version.files:
-            return dict(self._version.files[table.name])
-        paths = self._initial_paths(table)
-        return filesystem.data_files(self.spark, paths[0]) if paths else {}
-
-    def superseded_files(self) -> list[str]:
-        """The files that jobs wrote here and this version does not use. Branches and running jobs still may."""
-        written = filesystem.matching_paths(self.spark, f"{filesystem.literal(self.location)}/data/*/*/*.parquet")
-        return sorted(set(written).difference(*self._version.files.values()))
-
-    def part_holding(self, table: Table, keys: DataFrame) -> DataFrame:
-        """Read a part of the table that has all rows with these keys, so that a join to them can skip the rest."""
-        return read_files(self.spark, sorted(self._find(table, self.files(table), keys)), table)
+        return table.name in self._pointer.folders or bool(self.folders(table))
+
+    def given_path(self, table: Table) -> str:
+        """Where other programs put a table."""
+        return f"{self._pointer.base}/{table.name}.parquet"
+
+    def feed_path(self, table: Table) -> str:
+        """Where the rows that jobs announce for a table appear, in one folder per commit."""
+        return f"{self.location}/feeds/{table.name}"
+
+    def folders(self, table: Table) -> list[str]:
+        """The folders that make up a table now: its last whole version and each append since."""
+        if table.name in self._pointer.folders:
+            return list(self._pointer.folders[table.name])
+        return [self.given_path(table)] if filesystem.exists(self.spark, self.given_path(table)) else []
 
     def has_run(self, job: str, moment: datetime) -> bool:
         """Whether a commit has recorded this run."""
-        return to_micros(moment) in self._version.runs.get(job, ())
+        return to_micros(moment) in self._pointer.runs.get(job, ())
 
     def last_run(self, job: str) -> datetime | None:
         """The latest moment that a commit has recorded for the job."""
-        return max(map(from_micros, self._version.runs.get(job, ())), default=None)
+        return max(map(from_micros, self._pointer.runs.get(job, ())), default=None)
 
     def branch(self, location: str) -> Warehouse:
-        """Start a new warehouse with this one's content. No data is copied, and this one never sees its changes."""
+        """Copy the pointer to a new location, where a dry run can change tables without touching these."""
         branch = Warehouse(self.spark, location, create=True)
-        branch._publish(_Version(1, self._version.base, self._version.files, self._version.runs))
+        branch._publish(replace(self._pointer, announced={}))
         return branch
 
-    def commit(self, *changes: Change, runs: Mapping[str, datetime] | None = None) -> None:
-        """Write the changes side by side, then make them visible at once, along with the jobs' finished `runs`."""
-        names = [change.table.name for change in changes]
+    def commit(self, *changes: Change, runs: Mapping[str, datetime] | None = None, batch: str | None = None) -> None:
+        """Write the changes side by side, then make them visible at once, along with the jobs' finished `runs`.
+
+        A commit with the same `batch` name as the one before it is a stream's replay, and is skipped.
+        """
+        names = [(change.table.name, change.kind == "announce") for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"a commit takes one change per table, got {names}")
+        self._release_feeds()
+        if batch and batch == self._pointer.batch:
+            return
         with ThreadPoolExecutor() as pool:
             writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), change) for change in changes]
-        files = self._version.files | {name: write.result() for name, write in zip(names, writes)}
-        finished = dict(self._version.runs)
+
+        number, folders, announced = self._pointer.number + 1, dict(self._pointer.folders), {}
+        for change, write in zip(changes, writes):
+            table, written = change.table, write.result()
+            if change.kind == "announce":
+                announced[f"{self.feed_path(table)}/{number:012d}"] = written[0]
+            else:
+                folders[table.name] = self.folders(table) + written if change.kind == "append" else written
+        finished = dict(self._pointer.runs)
         for job, moment in (runs or {}).items():
             finished[job] = sorted({*finished.get(job, ()), to_micros(moment)})
-        self._publish(_Version(self._version.number + 1, self._version.base, files, finished))
-
-    def _initial_paths(self, table: Table) -> list[str]:
-        path = self.plain_path(table)
-        return [path] if filesystem.exists(self.spark, path) else []
-
-    def _write(self, change: Change) -> dict[str, int]:
-        if change.edit is None:
-            return {}
-        table = change.table
-        stored = {} if change.replaces_all else self.files(table)
-        touched = set() if change.touching is None else self._find(table, stored, change.touching)
-        folder = f"{self.location}/data/{table.name}/{uuid.uuid4().hex}"
-        rows = change.edit(read_files(self.spark, sorted(touched), table))
-        conform(rows, table).write.options(**_COMPRESSION).parquet(folder)
-        kept = {path: size for path, size in stored.items() if path not in touched}
-        return kept | filesystem.data_files(self.spark, folder)
-
-    def _find(self, table: Table, files: dict[str, int], keys: DataFrame) -> set[str]:
-        """The small files and those that hold a key. The search reads only the key columns and returns file names."""
-        large = {path for path, size in files.items() if size >= SMALL_FILE_BYTES}
-        if not large:
-            return set(files)
-        located = read_files(self.spark, sorted(large), table).select(*table.key, "_metadata.file_name")
-        hits = located.join(keys, [*table.key], "left_semi").select("file_name").distinct().collect()
-        names = {unquote(hit.file_name) for hit in hits}
-        return {path for path in files if path not in large or posixpath.basename(path) in names}
-
-    def _publish(self, version: _Version) -> None:
-        path = f"{self.location}/versions/{version.number:012d}.json"
-        filesystem.publish_bytes(self.spark, path, json.dumps(asdict(version)).encode())
-        self._version = version
+        self._publish(_Pointer(number, self._pointer.base, folders, finished, announced, batch))
+        self._release_feeds()
+
+    def _write(self, change: Change) -> list[str]:
+        if change.rows is None:
+            return []
+        rows = change.rows if isinstance(change.rows, DataFrame) else change.rows(self[change.table])
+        folder = f"{self.location}/data/{change.table.name}/{uuid.uuid4().hex}"
+        conform(rows, change.table).write.options(**_COMPRESSION).parquet(folder)
+        return [folder]
+
+    def _publish(self, pointer: _Pointer) -> None:
+        path = f"{self.location}/versions/{pointer.number:012d}.json"
+        filesystem.publish_bytes(self.spark, path, json.dumps(asdict(pointer)).encode())
+        self._pointer = pointer
+
+    def _release_feeds(self) -> None:
+        """Move committed announcements to where streams look. If a job stopped before that, the next commit does."""
+        for feed, written in self._pointer.announced.items():
+            if filesystem.exists(self.spark, written):
+                filesystem.rename(self.spark, written, feed)

@@ -13,20 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pixledger import schemas
+from pixledger.functions.text import mentions
 from pixledger.functions.times import period_start, span_micros
 from pixledger.operators.answers import unusable, usable
 from pixledger.operators.captions import latest_caption
-from pixledger.operators.contents import catalog_contents
+from pixledger.operators.contents import catalogued_in, in_zone
 from pixledger.operators.duplicates import duplicate_counts
 from pixledger.operators.history import CAPTION_WINDOW, caption_delays
 from pixledger.operators.listings import media_filter
 from pixledger.operators.metadata import decode_metadata, last_reply_per_path, metadata_replies
 from pixledger.operators.quality import service_health
-from pixledger.operators.search import album_files
 from pixledger.operators.skew import spread_join
 from pixledger.operators.sync import new_files
 from pixledger.sources.scratch import materialize
-from pixledger.sources.warehouse import Change, append_rows, merge_rows, upsert_rows
+from pixledger.sources.warehouse import Change, append_rows, merge_rows, replace_table, upsert_rows
 from pixledger.streaming.sink import Sink
 
 
@@ -49,8 +49,9 @@ def watch_new_files(listing: DataFrame, catalog: DataFrame, sink: Sink) -> Strea
 
 
 def watch_duplicates(metadata: DataFrame, catalog: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep `duplicate_counts` while metadata rows arrive, one per path. The state is one small row per content."""
-    counts = duplicate_counts(catalog_contents(catalog, metadata))
+    """Keep `duplicate_counts` while metadata rows arrive. A file that leaves and returns is still counted once."""
+    sizes = materialize(in_zone(catalog, schemas.COLLECTION).select("abs_filename", "type", "size"), "collection")
+    counts = duplicate_counts(metadata.select("abs_filename", "hash").distinct().join(sizes, "abs_filename"))
     return sink.start(counts, lambda updated: [upsert_rows(schemas.DUPLICATE_COUNTS, updated)])
 
 
@@ -62,11 +63,17 @@ def watch_service_health(replies: DataFrame, sink: Sink) -> StreamingQuery:
 def watch_saved_search(
     captions: DataFrame, catalog: DataFrame, metadata: DataFrame, term: str, sink: Sink
 ) -> StreamingQuery:
-    """Keep `album`: the collection's files whose newest caption has the term. A newer caption can take them out."""
+    """Keep `album`: the collection's files whose newest caption has the term. A newer caption can take them out.
+
+    The matching captions are kept too, so after a restart the album also gains new copies of old pictures.
+    """
+    files = materialize(catalogued_in(metadata.select("abs_filename", "hash"), catalog, schemas.COLLECTION), "files")
 
     def changes(newest: DataFrame) -> list[Change]:
-        outdated = spread_join(sink.tables[schemas.ALBUM], newest, ["hash"], "left_semi", spread_by=["abs_filename"])
-        return [upsert_rows(schemas.ALBUM, album_files(newest, catalog, metadata, term), replacing=outdated)]
+        standing = sink.tables[schemas.ALBUM_CAPTIONS].join(newest, "hash", "left_anti")
+        matching = standing.unionByName(newest.where(mentions("caption", term)).select(standing.columns))
+        album = spread_join(files, matching, ["hash"], spread_by=["abs_filename"])
+        return [replace_table(schemas.ALBUM_CAPTIONS, matching), replace_table(schemas.ALBUM, album)]
 
     return sink.start(latest_caption(captions), changes)
 
@@ -93,6 +100,10 @@ def _events_to_rematch(stored: DataFrame, arrived: DataFrame, within: timedelta)
     """
     length = max(within, timedelta(hours=1))
     period = F.unix_micros(period_start("event_ts", length))
+    # Bounds that reach the scan let it skip the appends of all other times.
+    first, last = (F.unix_micros(pick("event_ts")) for pick in (F.min, F.max))
+    bounds = first - 2 * span_micros(length), last + 2 * span_micros(length)
+    stored = stored.where(F.col("event_ts").between(*(arrived.select(F.timestamp_micros(n)).scalar() for n in bounds)))
     reach = (
         arrived.withColumn("step", F.explode(F.lit([-1, 0, 1])))
         .groupBy("hash", (period + F.col("step").cast("long") * span_micros(length)).alias("period"))
@@ -109,7 +120,7 @@ def watch_caption_delay(
 
     A stream-stream join would hold all files of a frequent hash in one state partition and pair each with every
     caption. Instead both kinds of event are stored, captions without a path, and each batch matches anew the files
-    near its own events. A new caption can only create a match or make it earlier, and a replay changes nothing.
+    near its own events. A new caption can only create a match or make it earlier.
     """
     enriched = log.select("hash", F.col("metadata_add_ts").alias("event_ts"), "abs_filename").dropna()
     captioned = captions.select("hash", F.col("create_ts").alias("event_ts"))

@@ -31,14 +31,17 @@ class Sink:
     ) -> StreamingQuery:
         """Commit the `changes` for each batch of new or updated rows, after passing the batch through `condense`.
 
-        Spark replays the batch during which a job stopped, so applying the changes twice must equal applying them
-        once. The condensed batch is stored first, which runs the stream's stateful operators exactly once.
+        Spark replays the batch during which a job stopped, so each commit names its batch and a replay is skipped.
+        The condensed batch is stored first, which runs the stream's stateful operators exactly once.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.progress)
-        return writer.trigger(**trigger).foreachBatch(lambda batch, _: self._apply(condense(batch), changes)).start()
+        writer = writer.foreachBatch(lambda batch, number: self._apply(condense(batch), number, changes))
+        return writer.trigger(**trigger).start()
 
     @releasing_scratch()
-    def _apply(self, batch: DataFrame, changes: Callable[[DataFrame], Iterable[Change]]) -> None:
+    def _apply(self, batch: DataFrame, number: int, changes: Callable[[DataFrame], Iterable[Change]]) -> None:
+        spark = self.tables.spark
+        name = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')} {number}"
         # A stateful stream's own session has adaptive execution turned off, so the batch is read in the caller's.
-        self.tables.commit(*changes(materialize(batch, "batch", session=self.tables.spark)))
+        self.tables.commit(*changes(materialize(batch, "batch", session=spark)), batch=name)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixledger.functions.times import from_micros, to_micros
+from pixledger.plans.enrich import CALLS_PER_COMMIT
 from pixledger.plans.marts import due_marts
 from pixledger.plans.refresh import full_refresh
-from pixledger.plans.sync import APPLIED_SNAPSHOTS, SYNC_JOB
+from pixledger.plans.sync import APPLIED_SNAPSHOTS, PLAIN_SYNC, SYNC_JOB, SyncOptions
 from pixledger.sources.services import Service
 from pixledger.sources.warehouse import Warehouse
 
@@ -34,7 +35,8 @@ def incremental_refresh(
     metadata_service: Service,
     caption_model: Service,
     complete_through: datetime | None = None,
-    alarm_share: float | None = None,
+    options: SyncOptions = PLAIN_SYNC,
+    calls_per_commit: int = CALLS_PER_COMMIT,
 ) -> list[datetime]:
     """Take in a listing stream, then run the whole chain for each new snapshot, oldest first. Returns their times.
 
@@ -56,5 +58,5 @@ def incremental_refresh(
     due = [moment for moment in map(from_micros, complete) if moment != synced or was_interrupted(moment)]
     for moment in due:
         snapshot = landed.where(F.col(_SNAPSHOT) == to_micros(moment)).drop(_SNAPSHOT)
-        full_refresh(state, snapshot, metadata_service, caption_model, moment, alarm_share)
+        full_refresh(state, snapshot, metadata_service, caption_model, moment, options, calls_per_commit)
     return due

@@ -1,4 +1,4 @@
-"""Reading tables as streams of the files that other programs add to them."""
+"""Reading tables as streams of the files that other programs add to them and the rows that jobs announce."""
 
 from __future__ import annotations
 
@@ -16,12 +16,14 @@ _BATCH_BYTES = 2**40
 
 
 def stream_table(spark: SparkSession, location: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """Read a plain table as a stream with its declared schema. One that a job has changed cannot be streamed."""
-    folder, _, name = Warehouse(spark, location).plain_path(table).rpartition("/")
+    """Read a table's new rows as a stream with its declared schema. Removals are not part of it."""
+    source = Warehouse(spark, location)
+    folder, _, name = source.given_path(table).rpartition("/")
     batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
     reader = spark.readStream.schema(table.schema).options(maxFileAge=_ANY_AGE, **batch_size)
-    # Written as a pattern, the path may also name a single file, which a file stream refuses otherwise.
-    return reader.parquet(f"{literal(folder)}/{{{name}}}")
+    # Written as a pattern, a path may also name a single file or nothing yet, which a file stream refuses otherwise.
+    given = reader.parquet(f"{literal(folder)}/{{{name}}}")
+    return given.unionByName(reader.parquet(f"{literal(source.feed_path(table))}/*"))
 
 
 def stream_listings(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:

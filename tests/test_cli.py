@@ -46,7 +46,10 @@ def test_from_files_on_disk_to_the_duplicates_report(spark, run, tmp_path):
     assert rows(Warehouse(spark, tmp_path / "state")[schemas.PREVIEW_HISTORY]) == [(DAY_1, "collection", 3)]
 
     run("compact core_tree")
-    assert "/data/core_tree/" in run("superseded")
+    printed = run("query extension_counts")
+    assert printed.index("jpg") < printed.index("NEF")
+    assert "a.jpg" not in (printed := run("query image_search --set path_term=C.JPG")) and "c.jpg" in printed
+    assert "export-" in run(f"export-reports {tmp_path}/reports")
     run(f"query extension_counts --output {tmp_path}/result")
     assert rows(spark.read.parquet(f"{tmp_path}/result")) == [("NEF", 1), ("jpg", 2)]
 
@@ -60,7 +63,13 @@ def test_failed_calls_can_fail_the_command_after_the_good_ones_are_stored(spark,
 
 @pytest.mark.parametrize(
     ("line", "table"),
-    [("merge-replies", schemas.METADATA), ("backfill-stamps", schemas.LOG), ("index", schemas.WORD_INDEX)],
+    [
+        ("merge-replies", schemas.METADATA),
+        ("backfill-stamps", schemas.LOG),
+        ("index", schemas.WORD_INDEX),
+        ("fill-from-copies", schemas.METADATA),
+        ("repair-log", schemas.LOG),
+    ],
 )
 def test_each_side_job_changes_its_table(spark, run, awkward, tmp_path, line, table):
     before = rows(Warehouse(spark, awkward).branch(tmp_path / "state")[table])
@@ -73,6 +82,7 @@ def test_refreshing_once_and_then_catching_up(spark, run, tmp_path):
         library = blank_library() | {schemas.LISTINGS["trash"]: [listed(f"/m/{day.day}.jpg", day)]}
         return write_folder(tmp_path / "source", library, str(day.day))
 
+    run("select-model small Describe.")
     run(f"refresh {RECORDED} --listings {crawl(DAY_2)} --run-time {DAY_2.replace(hour=10).isoformat()}")
     catch_up = f"catch-up {RECORDED} --source {crawl(DAY_3)} --progress {tmp_path}/progress"
     assert "applied 1 snapshots" in run(catch_up, "--complete-through", DAY_3.isoformat())

@@ -9,13 +9,28 @@ import pytest
 from pixledger import schemas
 from pixledger.operators.captions import CaptionConf
 from pixledger.operators.metadata import refused_paths
+from pixledger.operators.quality import persistent_failures
 from pixledger.plans import enrich
+from pixledger.plans.refresh import full_refresh
+from pixledger.plans.sync import SyncOptions
 from pixledger.schemas import CAPTIONS, CATALOG, LOG, METADATA, SERVICE_REPLIES
-from pixledger.sources.services import live_service
+from pixledger.sources.services import live_service, recorded_service
 from pixledger.sources.warehouse import Warehouse
 from tests.comparing import by_key, rows
 from tests.hardships import stopped_after
-from tests.libraries import DAY_1, DAY_2, DAY_3, DAY_4, catalogued, frame, metadata_body, write_folder
+from tests.libraries import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    DAY_4,
+    blank_library,
+    catalogued,
+    frame,
+    listed,
+    listing_of,
+    metadata_body,
+    write_folder,
+)
 
 
 class Recorder:
@@ -38,6 +53,8 @@ def extractor(tmp_path):
     def transport(request):
         if request["path"] == "slow":
             raise TimeoutError
+        if request["path"] == "cut off":
+            raise ConnectionResetError
         good = json.dumps({"hash": request["path"].upper(), "exif": {"k": "v"}, "preview": "QQ=="})
         return {"refused": (404, "no such file"), "garbled": (200, good[:-1])}.get(request["path"], (200, good))
 
@@ -78,7 +95,8 @@ def test_failed_calls_are_recorded_and_tried_again_in_the_next_run(spark, tmp_pa
     failures = by_key(state[schemas.METADATA_FAILURES], "abs_filename", "outcome")
     assert failures == {"garbled": "bad_body", "refused": "http_error", "slow": "no_reply"}
 
-    assert enrich.update_metadata(state, extractor.service, DAY_2).isEmpty()
+    repeated = enrich.update_metadata(state, extractor.service, DAY_2)
+    assert by_key(repeated, "abs_filename", "outcome") == failures | {"fine": "ok", "unlogged": "ok"}
     enrich.update_metadata(state, extractor.service, DAY_3, skip=refused_paths(state[schemas.METADATA_FAILURES]))
     assert extractor.asked("path") == sorted([*paths, "garbled", "slow"])
     assert rows(state[schemas.METADATA_RUNS]) == [(DAY_2, 5, 2, 3), (DAY_3, 2, 0, 2)]
@@ -100,6 +118,36 @@ def test_a_restarted_metadata_run_keeps_the_answers_it_has(spark, tmp_path, extr
     assert state[schemas.PENDING_METADATA].isEmpty()
 
 
+def test_live_calls_are_recorded_for_the_failure_reports(spark, tmp_path, extractor):
+    state = unenriched(spark, tmp_path, ["cut off", "fine", "refused", "slow"])
+    for day in (DAY_2, DAY_3, DAY_4):
+        enrich.update_metadata(state, extractor.service, day)
+    replies = state[SERVICE_REPLIES]
+    assert len(by_key(replies, "reply_id", "subject")) == 10
+    assert by_key(persistent_failures(replies), "subject", "failures") == {"cut off": 3, "refused": 3, "slow": 3}
+    untimed = by_key(replies.where("elapsed_ms IS NULL").select("subject", "body").distinct(), "subject", "body")
+    assert untimed == {"cut off": "call_failed: ConnectionResetError()", "slow": "timeout: TimeoutError()"}
+
+
+def test_a_stopped_refresh_keeps_its_portions_and_a_renamed_folder_costs_no_call(spark, tmp_path, extractor):
+    def refresh(folder, day):
+        listing = listing_of(spark, collection=[listed(f"/m/{folder}/{n}.jpg", day) for n in range(12)])
+        model = recorded_service(state[SERVICE_REPLIES], "caption")
+        full_refresh(state, listing, extractor.service, model, day, SyncOptions(reuse_moves=True), calls_per_commit=6)
+
+    state = Warehouse(spark, write_folder(tmp_path / "state", blank_library()))
+    with stopped_after(2):
+        refresh("old", DAY_2)
+    kept = [subject for (subject,) in rows(state[schemas.PENDING_METADATA], "subject")]
+    refresh("old", DAY_2)
+    asked = extractor.asked("path")
+    assert kept and [path for path in asked if path in kept] == kept
+
+    refresh("new", DAY_3)
+    assert extractor.asked("path") == asked
+    assert by_key(state[METADATA], "abs_filename", "hash") == {f"/m/new/{n}.jpg": f"/M/OLD/{n}.JPG" for n in range(12)}
+
+
 def test_merging_replaces_only_rows_that_differ_and_nulls_overwrite(spark, tmp_path):
     spelled = '{ "b": 1.0, "a": "\\u00e9" }'
     stored = [("same", "h", spelled, b"picture"), ("loses preview", "h", None, b"picture")]

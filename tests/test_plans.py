@@ -14,9 +14,10 @@ from tests.comparing import assert_matches_sql, plan_of
 
 
 def shuffles(frame):
-    """The partitioning keys and the columns of each hash shuffle."""
+    """The partitioning keys and the columns of each hash shuffle outside the narrow subqueries."""
     exchange = r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?), \d+\)"
-    return [(keys, columns) for columns, keys in re.findall(exchange, plan_of(frame))]
+    main = plan_of(frame).partition("===== Subqueries")[0]
+    return [(keys, columns) for columns, keys in re.findall(exchange, main)]
 
 
 def test_reports_are_lazy_and_stay_in_the_jvm_without_nested_loops(strained, tmp_path):
@@ -43,6 +44,16 @@ def test_backlogs_scan_previews_once_and_shuffle_only_each_task_s_best(strained,
     assert not any("preview#" in columns for _, columns in shuffles(backlog))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [captions.caption_backlog, captions.recaption_backlog, reports.image_search, reports.collection_missing_caption],
+)
+def test_previews_are_sifted_at_their_scan_before_any_struct_or_shuffle_holds_them(strained, sample, query):
+    steps = plan_of(query(strained, sample)).split("\n\n")
+    filters = [step for scan, step in zip(steps, steps[1:]) if re.search("ReadSchema: .*preview", scan)]
+    assert filters and all("Filter" in step and "getbit(Subquery" in step for step in filters)
+
+
 @pytest.mark.parametrize("query", [reports.collection_images, reports.collection_missing_caption, reports.image_search])
 def test_previews_are_shuffled_once_and_by_path(strained, sample, query):
     [keys] = [keys for keys, columns in shuffles(query(strained, sample)) if "preview#" in columns]

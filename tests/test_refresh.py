@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from pixledger import schemas
-from pixledger.plans.enrich import select_caption_conf
+from pixledger.plans.enrich import NoCaptionConfError, select_caption_conf
 from pixledger.plans.ingest import read_listings
 from pixledger.plans.refresh import full_refresh
 from pixledger.queries import refresh as queries
@@ -117,7 +117,8 @@ def test_a_library_starts_empty_and_a_moved_file_keeps_its_caption(spark, tmp_pa
     both = services_from(frame(spark, SERVICE_REPLIES, recorded))
     state = Warehouse(spark, tmp_path / "new", create=True)
 
-    full_refresh(state, listing_of(spark, collection=[listed("/m/a.jpg", DAY_1)]), *both, DAY_1)
+    with pytest.raises(NoCaptionConfError):
+        full_refresh(state, listing_of(spark, collection=[listed("/m/a.jpg", DAY_1)]), *both, DAY_1)
     assert (state[METADATA].count(), state[CAPTIONS].count()) == (1, 0)
     select_caption_conf(state, "small", "Describe.", DAY_1)
     for day, path in ((DAY_2, "/m/a.jpg"), (DAY_3, "/m/moved.jpg")):
@@ -138,6 +139,7 @@ def test_snapshots_are_applied_whole_once_and_in_order_however_they_arrive(spark
         both = services_from(frame(spark, SERVICE_REPLIES, []))
         return incremental_refresh(listing, state, str(tmp_path / "progress"), *both, complete_through)
 
+    select_caption_conf(Warehouse(spark, tmp_path / "state", create=True), "small", "Describe.", DAY_1)
     held = {DAY_2: "abc", DAY_3: "bcd", DAY_4: "acd"}
     *early, last = [listed(f"/m/{name}.jpg", day) for day, names in held.items() for name in names]
     random.Random(0).shuffle(early)

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pixledger.operators import skew
-from tests.comparing import plan_of, rows
+from pixledger.operators.sieve import sift
+from tests.comparing import rows
 
 
 def lopsided(spark, size):
@@ -33,9 +34,8 @@ def test_frequent_and_null_keys_are_split_and_others_hardly_copied(spark):
     assert size < lookup.count() < 1.001 * size
 
 
-@pytest.mark.parametrize(("lookup_rows", "is_broadcast"), [(2, True), (3, False)])
-def test_a_lookup_is_broadcast_only_up_to_the_checked_size(strained, lookup_rows, is_broadcast):
-    facts, lookup = lopsided(strained, 30), strained.range(lookup_rows).toDF("key")
-    joined = skew.join_usually_small(facts, lookup, ["key"], spread_by=["id"])
-    assert ("SortMergeJoin" not in plan_of(joined)) == is_broadcast
-    assert rows(joined) == rows(facts.join(lookup, "key"))
+def test_sifting_keeps_every_wanted_row_and_few_others(spark):
+    files = spark.range(200_000).select("id", F.col("id").cast("string").alias("key"))
+    kept = sift(files, files.where("id % 100 = 0"), "key")
+    wanted, others = kept.agg(F.count_if(F.col("id") % 100 == 0), F.count_if(F.col("id") % 100 != 0)).first()
+    assert wanted == 2000 and others < 200

@@ -3,17 +3,20 @@
 import pytest
 
 from pixledger import schemas
+from pixledger.plans.enrich import select_caption_conf
+from pixledger.plans.ingest import load_listing
 from pixledger.queries import streams
 from pixledger.queries.subqueries import DECODED_METADATA_REPLIES
 from pixledger.schemas import CAPTIONS, CATALOG, LOG, METADATA, SERVICE_REPLIES
-from pixledger.sources import warehouse
+from pixledger.sources.services import recorded_service
 from pixledger.sources.warehouse import Warehouse
 from pixledger.streaming import monitors
 from pixledger.streaming.sink import Sink
+from pixledger.streaming.snapshots import incremental_refresh
 from pixledger.streaming.source import stream_listings, stream_table
 from tests.comparing import assert_matches_sql, rows
 from tests.hardships import stopped_after
-from tests.libraries import DAY_1, DAY_2, DAY_3, awkward_library, catalogued, frame, write_folder
+from tests.libraries import DAY_1, DAY_2, DAY_3, awkward_library, catalogued, frame, listed, metadata_body, write_folder
 
 
 class Feed:
@@ -52,7 +55,6 @@ def feed(spark, tmp_path, awkward, monkeypatch):
     """Every batch is also applied twice, as after a stop between the commit and Spark's own record of it."""
     apply = Sink._apply
     monkeypatch.setattr(Sink, "_apply", lambda *args: [apply(*args), apply(*args)])
-    monkeypatch.setattr(warehouse, "SMALL_FILE_BYTES", 0)
     return Feed(spark, tmp_path, awkward)
 
 
@@ -103,10 +105,35 @@ def test_caption_delay(feed):
     )
 
 
-def test_a_table_that_jobs_keep_is_not_streamed_from_its_outdated_files(spark, awkward, tmp_path):
-    Warehouse(spark, awkward).branch(tmp_path).commit(warehouse.clear_table(METADATA))
-    with pytest.raises(ValueError, match="no longer a plain table"):
-        streams.stream_duplicate_hashes(spark, str(tmp_path))
+def test_streams_follow_what_the_jobs_write(spark, tmp_path):
+    # Made-up files and replies: each name starts with its content's hash.
+    paths = ["/m/g1.jpg", "/m/g2.jpg", "/m/g3.jpg", "/m/h1.jpg"]
+    replies = [(n, "metadata", path, None, DAY_1, 200, 1, metadata_body(path[3])) for n, path in enumerate(paths)]
+    replies += [(ord(content), "caption", content, 1, DAY_1, 200, 1, '{"response": "a bird"}') for content in "gh"]
+    both = [recorded_service(frame(spark, SERVICE_REPLIES, replies), name) for name in ("metadata", "caption")]
+    state = Warehouse(spark, tmp_path / "state", create=True)
+    select_caption_conf(state, "small", "Describe.", DAY_1)
+    listing = stream_listings(spark, state.location)
+    metadata, captions, log = (stream_table(spark, state.location, table) for table in (METADATA, CAPTIONS, LOG))
+
+    def caught_up(table, watch, *inputs):
+        sink = Sink(Warehouse(spark, tmp_path / table.name, create=True), f"{tmp_path}/{table.name}-progress")
+        watch(*inputs, sink).awaitTermination()
+        return rows(sink.tables[table], *table.columns[:2])
+
+    for day, held, copies in ((DAY_2, paths[:2], 2), (DAY_3, paths, 3)):
+        crawl = f"{tmp_path}/crawl-{day.day}"
+        frame(spark, schemas.LISTINGS["collection"], [listed(path, day) for path in held]).write.parquet(crawl)
+        load_listing(state, crawl, "parquet", "collection")
+        unknown = caught_up(schemas.UNKNOWN_FILES, monitors.watch_new_files, listing, state[CATALOG])
+        assert unknown == list(zip(held, [DAY_2, DAY_2, DAY_3, DAY_3]))
+        assert incremental_refresh(listing, state, f"{tmp_path}/progress", *both, day) == [day]
+
+        catalog, hashed = state[CATALOG], [(path, path[3]) for path in held]
+        assert caught_up(schemas.DUPLICATE_COUNTS, monitors.watch_duplicates, metadata, catalog) == [("g", copies)]
+        search = monitors.watch_saved_search, captions, catalog, state[METADATA], "bird"
+        assert caught_up(schemas.ALBUM, *search) == hashed
+        assert caught_up(schemas.CAPTION_DELAYS, monitors.watch_caption_delay, log, captions) == hashed
 
 
 def test_a_running_album_follows_the_newest_caption(spark, tmp_path):

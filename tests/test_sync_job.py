@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pixledger.plans.ingest import read_listings
-from pixledger.plans.sync import sync_catalog
+from pixledger.plans.sync import SyncOptions, sync_catalog
 from pixledger.schemas import (
     CATALOG,
     DELETED_LOG,
@@ -16,17 +16,17 @@ from pixledger.schemas import (
     SYNC_JOURNAL,
     SYNC_QUARANTINE,
 )
-from pixledger.sources import warehouse
 from pixledger.sources.warehouse import Warehouse
 from tests.comparing import rows
-from tests.libraries import DAY_1, DAY_2, DAY_3, DAY_4, catalogued, listed, listing_of, write_folder
+from tests.libraries import DAY_1, DAY_2, DAY_3, DAY_4, catalogued, frame, listed, listing_of, write_folder
 
 WRITTEN = (CATALOG, METADATA, LOG, DELETED_LOG, SYNC_JOURNAL, SYNC_QUARANTINE)
 MEDIA, NO_MEDIA = ["/m/a.jpg", "/m/a.JPG", "/m/b.mov"], ["/m/.a.jpg", "/m/a.txt"]
 
 
 def sync(state, day, *paths, **options):
-    sync_catalog(state, listing_of(state.spark, collection=[listed(path, day) for path in paths]), day, **options)
+    listing = listing_of(state.spark, collection=[listed(path, day) for path in paths])
+    sync_catalog(state, listing, day, SyncOptions(**options))
 
 
 def test_a_second_sync_changes_no_table(spark, awkward, tmp_path):
@@ -56,8 +56,7 @@ def test_after_any_sync_catalog_and_log_hold_the_listed_media_and_no_metadata_is
     assert metadata == sorted(set(MEDIA).intersection(*snapshots))
 
 
-def test_a_path_removed_twice_has_two_ended_stays(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse, "SMALL_FILE_BYTES", 0)
+def test_a_path_removed_twice_has_two_ended_stays(spark, tmp_path):
     state = Warehouse(spark, tmp_path)
     for day, path in ((DAY_1, "/m/a.jpg"), (DAY_2, "/m/b.jpg"), (DAY_3, "/m/a.jpg"), (DAY_4, "/m/b.jpg")):
         sync(state, day, path, "/m/steady.jpg")
@@ -99,12 +98,27 @@ def test_an_empty_listing_removes_everything_but_does_not_block_the_corrected_on
     assert rows(state[CATALOG]) == [catalogued("/m/a.jpg")]
 
 
-def test_a_malformed_record_neither_removes_nor_adds_its_path(spark, tmp_path):
-    malformed = [("trash", *listed(f"/m/{name}.jpg", DAY_1, size=None), None, "file") for name in ("a", "new", "ok")]
+def test_only_on_request_a_malformed_record_of_this_snapshot_keeps_its_path(spark, tmp_path):
+    days = {"a": DAY_2, "b": DAY_1, "new": DAY_2, "ok": DAY_2}
+    malformed = [("trash", *listed(f"/m/{name}.jpg", day, size=None), None, "file") for name, day in days.items()]
     library = {CATALOG: map(catalogued, ["/m/a.jpg", "/m/b.jpg"]), MALFORMED_LISTING_ROWS: malformed}
     state = Warehouse(spark, write_folder(tmp_path, library))
-    sync(state, DAY_1, "/m/ok.jpg")
+    sync(state, DAY_2, "/m/ok.jpg", spare_malformed=True)
     assert rows(state[CATALOG]) == [catalogued("/m/a.jpg"), catalogued("/m/ok.jpg")]
+    sync(state, DAY_2, "/m/ok.jpg")
+    assert rows(state[CATALOG]) == [catalogued("/m/ok.jpg")]
+
+
+def test_a_catalog_partitioned_by_zone_syncs_and_a_sync_without_changes_writes_no_data(spark, tmp_path):
+    known = [catalogued("/m/a.jpg"), catalogued("/m/b.jpg", "trash")]
+    frame(spark, CATALOG, known).write.partitionBy("type").parquet(f"{tmp_path}/{CATALOG.name}.parquet")
+    state = Warehouse(spark, tmp_path)
+    sync(state, DAY_1, "/m/a.jpg", "/m/b.jpg")
+    assert not (tmp_path / "data").exists()
+    sync(state, DAY_2, "/m/a.jpg", "/m/b.jpg", "/m/c.jpg")
+    assert rows(state[CATALOG]) == [*known, catalogued("/m/c.jpg")] and METADATA not in state
+    sync(state, DAY_3, "/m/b.jpg")
+    assert rows(state[CATALOG]) == known[1:]
 
 
 def test_a_missing_listing_table_is_not_taken_for_an_empty_zone(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Commits are all or nothing, never disturb earlier readers, and rewrite only the files that they must."""
+"""Commits are all or nothing, never disturb earlier readers, and append without rewriting."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from pixledger.plans.layout import compact_table
 from pixledger.schemas import CATALOG, LOG
-from pixledger.sources import warehouse
 from pixledger.sources.scratch import materialize, releasing_scratch, scratch_folder
-from pixledger.sources.warehouse import Warehouse, append_rows, clear_table, replace_table, upsert_rows
+from pixledger.sources.warehouse import Warehouse, announce_rows, append_rows, clear_table, replace_table, upsert_rows
 from tests.comparing import by_key
+from tests.hardships import stopped_after
 from tests.libraries import DAY_1, DAY_2, catalogued, frame, write_folder
 
 
@@ -62,17 +62,15 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
     assert sizes_in(Warehouse(spark, tmp_path)[CATALOG]) == {"a": 1}
 
 
-def test_large_files_without_a_changed_key_stay_in_place(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse, "SMALL_FILE_BYTES", 0)
-    for name in "abc":
-        write_folder(tmp_path, {CATALOG: [catalogued(name, size=1), catalogued(name * 2, size=1)]}, f"part {name}+%41")
+def test_an_append_writes_only_its_rows_and_the_pointer_names_no_file(spark, tmp_path):
+    for number in range(200):
+        write_folder(tmp_path, {CATALOG: [catalogued(f"file {number}")]}, f"part {number}+%41")
     state = Warehouse(spark, tmp_path)
-    before = state.files(CATALOG)
-    assert sizes_in(state.part_holding(CATALOG, files(spark, c=0))) == {"c": 1, "cc": 1}
-
-    state.commit(upsert_rows(CATALOG, files(spark, b=7, new=8)))
-    assert [Path(path).stem for path in before.keys() - state.files(CATALOG).keys()] == ["part b+%41"]
-    assert sizes_in(state[CATALOG]) == {"a": 1, "aa": 1, "b": 7, "bb": 1, "c": 1, "cc": 1, "new": 8}
+    state.commit(append_rows(CATALOG, files(spark, new=8)))
+    _, added = state.folders(CATALOG)
+    assert sizes_in(spark.read.parquet(added)) == {"new": 8}
+    assert state[CATALOG].count() == 201
+    assert "part " not in next(tmp_path.glob("versions/*.json")).read_text()
 
 
 def test_compacting_merges_files_and_orders_rows_by_key(spark, tmp_path):
@@ -80,17 +78,19 @@ def test_compacting_merges_files_and_orders_rows_by_key(spark, tmp_path):
         write_folder(tmp_path, {CATALOG: [catalogued(name)]}, name)
     state = Warehouse(spark, tmp_path)
     compact_table(state, CATALOG)
-    assert len(state.files(CATALOG)) == 1
+    assert len(state[CATALOG].inputFiles()) == 1
     assert [row.abs_filename for row in state[CATALOG].collect()] == ["a", "b", "c"]
 
 
-def test_superseded_files_are_listed_but_stay(spark, tmp_path):
-    state = Warehouse(spark, write_folder(tmp_path, {CATALOG: [catalogued("given")]}))
-    state.commit(replace_table(CATALOG, files(spark, a=1)))
-    first = state.files(CATALOG)
-    assert state.superseded_files() == []
-    state.commit(replace_table(CATALOG, files(spark, b=2)))
-    assert state.superseded_files() == sorted(first)
+def test_announced_rows_appear_once_and_only_after_their_commit(spark, tmp_path, monkeypatch):
+    with stopped_after(0):
+        Warehouse(spark, tmp_path).commit(announce_rows(CATALOG, files(spark, lost=1)))
+    with monkeypatch.context() as stopped_before_release:
+        stopped_before_release.setattr(Warehouse, "_release_feeds", lambda _: None)
+        Warehouse(spark, tmp_path).commit(announce_rows(CATALOG, files(spark, a=1)))
+    state = Warehouse(spark, tmp_path)
+    state.commit(announce_rows(CATALOG, files(spark, b=2)))
+    assert sizes_in(spark.read.parquet(f"{state.feed_path(CATALOG)}/*")) == {"a": 1, "b": 2}
 
 
 def test_a_branch_leaves_its_origin_alone(spark, tmp_path):
@@ -115,8 +115,8 @@ def test_scratch_space_is_the_folder_that_the_session_names():
 
     shared = cluster_session({"spark.checkpoint.dir": "hdfs://cluster/shared/"})
     assert scratch_folder(shared, "step").startswith("hdfs://cluster/shared/pixledger-app/step-")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(cluster_session({}), "step")
+    unset = cluster_session({"spark.sql.warehouse.dir": "hdfs://cluster/tables"})
+    assert scratch_folder(unset, "step").startswith("hdfs://cluster/tables/scratch/pixledger-app/step-")
 
 
 def test_materialized_rows_are_computed_once(spark):
