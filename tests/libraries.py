@@ -189,7 +189,7 @@ def awkward_library(seed: int = 1) -> Library:
     for number, status in enumerate([200, 500, 503, None], 2000):
         replies.append((number, "caption", "stuck", 2, DAY_4, status, 1, None))
     for number, path in enumerate([*paths[:6], "/m/only in the outage.jpg"], 3000):
-        during_outage = DAY_2 + timedelta(minutes=15 * (number - 3000))
+        during_outage = DAY_3 + timedelta(minutes=15 * (number - 3000))
         replies.append((number, "metadata", path, None, during_outage, [503, None, 504][number % 3], 1, None))
     library[schemas.SERVICE_REPLIES] = replies + rng.sample(replies, 80)
     for rows in library.values():
