@@ -10,11 +10,23 @@ from pixledger.sources.filesystem import literal
 from pixledger.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_SIZE, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The Parquet table `<location>/<name>.parquet`, in a session whose executors can import the operators."""
+def prepare_session(spark: SparkSession) -> None:
+    """Let the executors import the operators, and have them sent small batches unless the session names a size.
+
+    Several copies of a batch are alive outside the heap at once, which at Spark's default adds up to hundreds of
+    megabytes per task.
+    """
     ship_library(spark)
+    if spark.conf.get(_BATCH_SIZE, None) is None:
+        spark.conf.set(_BATCH_SIZE, _BATCH_BYTES)
+
+
+def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The Parquet table `<location>/<name>.parquet`, in a session that is prepared for the operators."""
+    prepare_session(spark)
     return spark.read.parquet(literal(f"{location}/{name}.parquet"))
 
 

@@ -5,13 +5,13 @@ import os
 import pytest
 import tokenizers
 
+from pixledger.llm.corpus import prepare_session
 from pixledger.llm.queries import default_tokenizer
-from pixledger.session import ship_library
 
 
 @pytest.fixture(scope="package", autouse=True)
-def importable_on_workers(spark):
-    ship_library(spark)
+def prepared_session(spark):
+    prepare_session(spark)
 
 
 @pytest.fixture(scope="package")
