@@ -8,31 +8,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixledger.llm.corpus import read_table, settle
+from pixledger.llm.corpus import prepare_session, read_table, settle
 from pixledger.llm.languages import fit_languages, keep_identified
 from pixledger.llm.near_duplicates import drop_near_duplicates
 from pixledger.llm.queries import packing_layout
 from pixledger.llm.repeats import remove_repeats
 from pixledger.llm.secret_scan import redact_secrets
-from pixledger.session import ship_library
 from pixledger.sources.scratch import keeping_scratch, releasing_scratch
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop the documents that are not clearly in one of them."""
-    ship_library(spark)
+    prepare_session(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
 def collapse_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents that share 80% of their five-word shingles."""
-    ship_library(spark)
+    prepare_session(spark)
     return drop_near_duplicates(docs, words=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of about fifty words or more that occur again, and drop documents of which nothing is left."""
-    ship_library(spark)
+    prepare_session(spark)
     return remove_repeats(docs, length=250)
 
 
@@ -43,7 +42,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place in a sequence of 2048 tokens."""
-    ship_library(spark)
+    prepare_session(spark)
     return packing_layout(docs)
 
 
