@@ -23,7 +23,7 @@ ID = np.dtype("<u4")
 
 # A task remembers the encodings of the first so many words it meets, which include nearly all frequent ones.
 _REMEMBERED_WORDS = 2**18
-_SLICE_BYTES = 2**22
+_SLICE_BYTES, _NEW_WORD_BYTES = 2**21, 2**16
 
 
 def _byte_spelling() -> dict[int, int]:
@@ -68,12 +68,16 @@ class Vocabulary:
             data, offsets = flat_bytes(texts)
             word_offsets = split_words(data, offsets, self.specials)
             words = pa.concat_arrays([known, binary_array(data, word_offsets)]).dictionary_encode()
-            tokens, bounds = self.merges.encode(*flat_bytes(words.dictionary[len(known) :]))
-            word_ids = pa.concat_arrays([known_ids, binary_array(tokens.astype(ID), bounds)])
+            new_words = text_slices(words.dictionary[len(known) :], _NEW_WORD_BYTES)
+            word_ids = pa.concat_arrays([known_ids, *map(self._encode_words, new_words)])
             ids, id_offsets = flat_bytes(word_ids.take(words.indices[len(known) :]))
             yield binary_array(ids, id_offsets[np.searchsorted(word_offsets, offsets)])
             known, known_ids = words.dictionary[:_REMEMBERED_WORDS], word_ids[:_REMEMBERED_WORDS]
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        tokens, offsets = self.merges.encode(*flat_bytes(words))
+        return binary_array(tokens.astype(ID), offsets)
+
     def decode(self, encoded: pa.Array) -> pa.Array:
         """The texts of some rows of ids."""
         ids, offsets = flat_values(encoded, ID)
