@@ -129,6 +129,7 @@ def _profile(shingler: Shingler, percent: int) -> Column:
     return profile_texts("text")
 
 
+@releasing_scratch()
 def _first_regions(profiles: DataFrame, percent: int) -> DataFrame:
     """(document, node, n_shingles, regions) for one document of each set that shares enough of its rarest shingles.
 
@@ -147,7 +148,9 @@ def _first_regions(profiles: DataFrame, percent: int) -> DataFrame:
     shared = near.groupBy("hash").agg(F.sort_array(F.collect_list(F.struct("holders", "pivot"))).alias("shared"))
     spares = F.floor(F.col("n_shingles") * percent / (100 * _SHINGLES_PER_SPARE))
     regions = F.array_distinct(F.slice("shared.pivot", 1, (F.size("shared") - spares).cast("int"))).alias("regions")
-    return nodes.join(shared, "hash").where(F.size("shared") > spares).select("document", "node", "n_shingles", regions)
+    entering = nodes.join(shared, "hash").where(F.size("shared") > spares)
+    with keeping_scratch():
+        return settle(entering.select("document", "node", "n_shingles", regions), "first-regions")
 
 
 def _join_regions(members: DataFrame, percent: int, region_sets: int, every_link: bool) -> DataFrame:
