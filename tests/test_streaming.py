@@ -133,7 +133,9 @@ def test_streams_follow_what_the_jobs_write(spark, tmp_path):
         assert caught_up(schemas.DUPLICATE_COUNTS, monitors.watch_duplicates, metadata, catalog) == [("g", copies)]
         search = monitors.watch_saved_search, captions, catalog, state[METADATA], "bird"
         assert caught_up(schemas.ALBUM, *search) == hashed
-        assert caught_up(schemas.CAPTION_DELAYS, monitors.watch_caption_delay, log, captions) == hashed
+        # The third copy comes after its content's caption, so it has no delay.
+        waited = hashed[:2] + hashed[3:]
+        assert caught_up(schemas.CAPTION_DELAYS, monitors.watch_caption_delay, log, captions) == waited
 
 
 def test_a_running_album_follows_the_newest_caption(spark, tmp_path):
