@@ -31,11 +31,11 @@ def default_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokeniz
 def token_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Encode each document and decode it again."""
     docs, tokenizer = read_table(spark, location, "documents"), default_tokenizer(spark)
-    return docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids")).select(
+    return docs.select("doc_id", tokenizer.round_trip(F.col("text")).alias("trip")).select(
         "doc_id",
-        token_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        token_count("trip.ids").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -119,6 +119,18 @@ class Tokenizer:
 
         return decode_ids(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's `ids` and the text `decoded` from them, from one Python worker instead of two."""
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf("ids binary, decoded string")
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            slices = (texts for batch in batches for texts in text_slices(batch, _SLICE_BYTES))
+            for ids in vocabulary.value.encode(slices):
+                yield pa.StructArray.from_arrays([ids, vocabulary.value.decode(ids)], ["ids", "decoded"])
+
+        return encode_and_decode(F.make_valid_utf8(text))
+
 
 def token_count(ids: Column | str) -> Column:
     """The number of ids in a binary."""
