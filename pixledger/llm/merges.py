@@ -11,47 +11,60 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 
-from pixledger.llm.arrays import mix, offsets_of, owners, ranges, sums_between
+from pixledger.llm.arrays import offsets_of, owners, ranges, sums_between
 
-_NEVER = np.iinfo(np.int32).max
+# Ids, ranks and trie nodes have this many bits, so that a pair of them and its value fit into one integer.
+_BITS = 21
+_NEVER = 2**_BITS - 1
 
 
 class _Lookup:
-    """A fixed hash table from non-negative integers to integers, asked an array at a time. Absent keys give _NEVER."""
-
-    def __init__(self, entries: Mapping[int, int]) -> None:
-        self.mask = 2 ** (4 * len(entries)).bit_length() - 1
-        self.keys, self.values = np.full(self.mask + 1, -1), np.full(self.mask + 1, _NEVER, np.int32)
-        keys, values = np.fromiter(entries, np.int64), np.fromiter(entries.values(), np.int32)
-        slots = self._slots(keys)
-        while len(keys):
-            free = self.keys[slots] < 0
-            self.keys[slots[free]] = keys[free]
-            won = self.keys[slots] == keys
-            self.values[slots[won]] = values[won]
-            keys, values, slots = keys[~won], values[~won], (slots[~won] + 1) & self.mask
+    """A fixed hash table from pairs of integers to integers, asked an array at a time. Absent pairs give _NEVER.
+
+    A slot holds the pair above its value, so a probe touches memory once. An empty slot has all bits set.
+    """
+
+    def __init__(self, entries: Mapping[tuple[int, int], int]) -> None:
+        self.bits = (4 * len(entries) + 1).bit_length()
+        self.table = np.full(2**self.bits, -1)
+        firsts, seconds = np.array(list(entries), np.int64).reshape(-1, 2).T
+        packed = (firsts << _BITS | seconds) << _BITS | np.fromiter(entries.values(), np.int64)
+        slots = self._slots(packed >> _BITS)
+        while len(packed):
+            free = self.table[slots] < 0
+            self.table[slots[free]] = packed[free]
+            lost = self.table[slots] != packed
+            packed, slots = packed[lost], (slots[lost] + 1) % len(self.table)
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return mix(keys.view(np.uint64)).view(np.int64) & self.mask
+        """Fibonacci hashing."""
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
 
-    def __call__(self, keys: np.ndarray) -> np.ndarray:
+    def __call__(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        keys = firsts << _BITS | seconds
         slots = self._slots(keys)
-        held = self.keys[slots]
-        probing = np.flatnonzero((held != keys) & (held >= 0))
+        held = self.table.take(slots)
+        probing = np.flatnonzero((held >> _BITS != keys) & (held >= 0))
         while len(probing):
-            slots[probing] = (slots[probing] + 1) & self.mask
-            held = self.keys[slots[probing]]
-            probing = probing[(held != keys[probing]) & (held >= 0)]
-        return self.values[slots]
+            slots[probing] += 1
+            found = held[probing] = self.table.take(slots[probing], mode="wrap")
+            probing = probing[(found >> _BITS != keys[probing]) & (found >= 0)]
+        return held & _NEVER
+
+
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.intp) << 8 | data[1:]
 
 
 class Merges:
     """The tables that encode words, given each token's id and the merged pairs in their order."""
 
     def __init__(self, ids: Mapping[bytes, int], pairs: Sequence[tuple[bytes, bytes]]) -> None:
+        if max(max(ids.values()), sum(map(len, ids))) >= _NEVER:
+            raise ValueError(f"ids and the total length of all tokens must stay below {_NEVER}")
         self.byte_tokens = np.array([ids[bytes([value])] for value in range(256)])
         self.results = np.array([ids[left + right] for left, right in pairs], np.int64)
-        self.ranks = _Lookup({ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(pairs)})
+        self.ranks = _Lookup({(ids[left], ids[right]): rank for rank, (left, right) in enumerate(pairs)})
 
         steps = np.arange(len(pairs))
         self.made_at, self.left_part, self.right_part = np.full((3, max(ids.values()) + 1), -1)
@@ -73,11 +86,16 @@ class Merges:
             if reachable[number]:
                 node = 0
                 for value in token:
-                    node = edges.setdefault(node << 8 | value, len(edges) + 1)
+                    node = edges.setdefault((node, value), len(edges) + 1)
                 ends[node] = number
         self.trie = _Lookup(edges)
         self.trie_tokens = np.array([ends.get(node, -1) for node in range(len(edges) + 1)])
 
+        # Most questions are about two single bytes, and plain arrays answer those.
+        firsts, seconds = np.divmod(np.arange(2**16), 256)
+        self.byte_pair_nodes = self.trie(self.trie(np.zeros_like(firsts), firsts), seconds)
+        self.byte_pair_ranks = self.ranks(self.byte_tokens[firsts], self.byte_tokens[seconds])
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of non-empty words."""
         proposed, bounds = self.speculate(data, offsets)
@@ -91,17 +109,18 @@ class Merges:
     def speculate(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cover each word from the left with the longest token that fits."""
         room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-        longest, length = np.zeros((2, len(data)), np.int64)
-        walking, nodes, depth = np.arange(len(data)), np.zeros(len(data), np.int64), 0
+        longest, length = self.byte_tokens.take(data), np.ones(len(data), np.int64)
+        walking, depth = np.flatnonzero(room > 1), 2
+        nodes = self.byte_pair_nodes[_byte_pairs(data)[walking]]
         while len(walking):
-            nodes = self.trie(nodes << 8 | data[walking + depth]).astype(np.int64)
-            depth += 1
             onward = np.flatnonzero(nodes != _NEVER)
             walking, nodes = walking[onward], nodes[onward]
-            whole = np.flatnonzero(self.trie_tokens[nodes] >= 0)
-            longest[walking[whole]], length[walking[whole]] = self.trie_tokens[nodes[whole]], depth
+            tokens = self.trie_tokens[nodes]
+            whole = np.flatnonzero(tokens >= 0)
+            longest[walking[whole]], length[walking[whole]] = tokens[whole], depth
             onward = np.flatnonzero(room[walking] > depth)
-            walking, nodes = walking[onward], nodes[onward]
+            walking = walking[onward]
+            nodes, depth = self.trie(nodes[onward], data[walking + depth]), depth + 1
 
         chosen, points = np.zeros(len(data), bool), offsets[:-1]
         while len(points):
@@ -125,7 +144,7 @@ class Merges:
         """
         apart, pending = np.ones(len(left), bool), np.arange(len(left))
         while len(pending):
-            crossed = self.ranks(left << 32 | right) < until
+            crossed = self.ranks(left, right) < until
             apart[pending[crossed]] = False
             left_made, right_made = self.made_at[left], self.made_at[right]
             undo_left = left_made > right_made
@@ -139,7 +158,7 @@ class Merges:
     def merge_exactly(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start from single bytes. In each pass, every unfinished word merges its pair with the lowest rank."""
         tokens, ranks = self.byte_tokens[data], np.full(len(data), _NEVER, np.int32)
-        ranks[:-1] = self.ranks(tokens[:-1] << 32 | tokens[1:])
+        ranks[:-1] = self.byte_pair_ranks[_byte_pairs(data)]
         ranks[offsets[1:] - 1] = _NEVER
         alive, counts = np.arange(len(data)), np.diff(offsets)
         word = owners(counts)
@@ -161,6 +180,6 @@ class Merges:
             places = np.searchsorted(alive, merged)
             pairs = np.concatenate([places[places > 0] - 1, places[places < len(alive) - 1]])
             left, right = alive[pairs], alive[pairs + 1]
-            ranks[left] = np.where(word[left] == word[right], self.ranks(tokens[left] << 32 | tokens[right]), _NEVER)
+            ranks[left] = np.where(word[left] == word[right], self.ranks(tokens[left], tokens[right]), _NEVER)
         points = np.flatnonzero(tokens >= 0)
         return tokens[points], np.searchsorted(points, offsets)

@@ -21,9 +21,10 @@ from pixledger.llm.word_splitting import split_words
 
 ID = np.dtype("<u4")
 
-# A task remembers the encodings of the first so many words it meets, which include nearly all frequent ones.
-_REMEMBERED_WORDS = 2**18
-_SLICE_BYTES, _NEW_WORD_BYTES = 2**21, 2**16
+# From task to task, a worker remembers the first words it met, which include nearly all frequent ones.
+_REMEMBERED_BYTES = 2**21
+# The remembered words are hashed anew with each slice, so a slice must be larger than they are.
+_SLICE_BYTES, _NEW_WORD_BYTES = 2**22, 2**16
 
 
 def _byte_spelling() -> dict[int, int]:
@@ -47,7 +48,7 @@ def _check_supported(definition: dict) -> None:
 
 
 class Vocabulary:
-    """A parsed tokenizer file, and the work that one task does with it."""
+    """A parsed tokenizer file, and the work that one worker does with it."""
 
     def __init__(self, definition: dict) -> None:
         _check_supported(definition)
@@ -59,20 +60,22 @@ class Vocabulary:
         self.specials = {token["content"].encode(): token["id"] for token in definition["added_tokens"]}
         by_id = {number: token for token, number in (*ids.items(), *self.specials.items())}
         self.tokens = pa.array([by_id.get(number, b"") for number in range(max(by_id) + 2)], pa.binary())
+        special_ids = binary_array(np.fromiter(self.specials.values(), ID), np.arange(len(self.specials) + 1))
+        self._remembered = pa.array(list(self.specials), pa.binary()), special_ids
 
     def encode(self, slices: Iterable[pa.Array]) -> Iterator[pa.Array]:
         """The ids of the texts, slice by slice. Each distinct word of a slice is encoded at most once."""
-        known = pa.array(list(self.specials), pa.binary())
-        known_ids = binary_array(np.fromiter(self.specials.values(), ID), np.arange(len(known) + 1))
         for texts in slices:
+            known, known_ids = self._remembered
             data, offsets = flat_bytes(texts)
             word_offsets = split_words(data, offsets, self.specials)
             words = pa.concat_arrays([known, binary_array(data, word_offsets)]).dictionary_encode()
             new_words = text_slices(words.dictionary[len(known) :], _NEW_WORD_BYTES)
             word_ids = pa.concat_arrays([known_ids, *map(self._encode_words, new_words)])
             ids, id_offsets = flat_bytes(word_ids.take(words.indices[len(known) :]))
+            first_words = next(text_slices(words.dictionary, _REMEMBERED_BYTES), known)
+            self._remembered = first_words, word_ids[: len(first_words)]
             yield binary_array(ids, id_offsets[np.searchsorted(word_offsets, offsets)])
-            known, known_ids = words.dictionary[:_REMEMBERED_WORDS], word_ids[:_REMEMBERED_WORDS]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         tokens, offsets = self.merges.encode(*flat_bytes(words))

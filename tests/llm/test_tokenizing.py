@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pixledger.llm import tokenizing
 from pixledger.llm.arrays import flat_bytes
 from pixledger.llm.merges import Merges
 from pixledger.llm.queries import token_round_trip
@@ -39,6 +40,14 @@ def test_any_mixture_of_texts(vocabulary, library_tokenizer, texts):
     assert vocabulary.decode(first).to_pylist() == texts
 
 
+def test_results_do_not_depend_on_what_earlier_tasks_left_in_a_full_memory(library_tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 200)
+    vocabulary = Vocabulary(json.loads(library_tokenizer.to_str()))
+    for text in ("", prose(1, 300), "x" * 999, prose(1, 300) + "<|endoftext|>", prose(2, 300)):
+        (ids,) = vocabulary.encode([pa.array([text])])
+        assert ids.to_pylist() == [packed_ids(library_tokenizer, text)]
+
+
 def test_verification_accepts_exactly_the_right_proposals(vocabulary):
     words = flat_bytes(pa.array([*prose(1, 2000).split(), *(sign * n for sign in "a!0 ." for n in range(1, 70))]))
     merges = vocabulary.merges
