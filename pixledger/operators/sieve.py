@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WORDS = 2**16
+from pixledger.functions.structs import let
+
+# Spark fixes the size of one bitmap.
+_BITMAPS, _BITMAP_BITS = 2**8, 2**15
 
 
 def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """All rows whose key is in `wanted`, and few others. The exact join must still follow.
 
-    The keys set bits in a table of half a megabyte, which filters the rows right at their scan. Of the unwanted rows,
-    one in four million passes per wanted key, so a selective report moves about as many bytes as it returns.
+    The keys set bits in a table of at most a megabyte, which filters the rows right at their scan. Of the unwanted
+    rows, one in eight million passes per wanted key, so a selective report moves about as many bytes as it returns.
     """
-    word, bit = F.pmod(F.xxhash64(key), F.lit(_WORDS)), F.shiftrightunsigned(F.xxhash64(key), 58).cast("int")
-    marks = wanted.select(word, F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    blank = rows.sparkSession.range(_WORDS, numPartitions=1).select(F.col("id").alias("word"), F.lit(0).alias("bits"))
-    words = blank.union(marks).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    table = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
-    return rows.where(F.getbit(F.get(table.scalar(), word.cast("int")), bit) == 1)
+    place = F.pmod(F.xxhash64(key), F.lit(_BITMAPS * _BITMAP_BITS))
+    bitmap, bit = (place / _BITMAP_BITS).cast("int"), place % _BITMAP_BITS
+
+    def by_position(filled: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.array_max(F.map_keys(filled))), lambda number: filled[number])
+
+    bitmaps = wanted.groupBy(bitmap.alias("bitmap")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    table = bitmaps.agg(let(F.map_from_entries(F.collect_list(F.struct("bitmap", "bits"))), by_position))
+    byte = F.substring(F.get(table.scalar(), bitmap), (bit / 8).cast("int") + 1, 1)
+    return rows.where(F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1)

@@ -51,7 +51,7 @@ def test_backlogs_scan_previews_once_and_shuffle_only_each_task_s_best(strained,
 def test_previews_are_sifted_at_their_scan_before_any_struct_or_shuffle_holds_them(strained, sample, query):
     steps = plan_of(query(strained, sample)).split("\n\n")
     filters = [step for scan, step in zip(steps, steps[1:]) if re.search("ReadSchema: .*preview", scan)]
-    assert filters and all("Filter" in step and "getbit(Subquery" in step for step in filters)
+    assert filters and all("Filter" in step and re.search(r"getbit\(\S*Subquery", step) for step in filters)
 
 
 @pytest.mark.parametrize("query", [reports.collection_images, reports.collection_missing_caption, reports.image_search])

@@ -39,3 +39,7 @@ def test_sifting_keeps_every_wanted_row_and_few_others(spark):
     kept = sift(files, files.where("id % 100 = 0"), "key")
     wanted, others = kept.agg(F.count_if(F.col("id") % 100 == 0), F.count_if(F.col("id") % 100 != 0)).first()
     assert wanted == 2000 and others < 200
+
+
+def test_sifting_keeps_nothing_if_nothing_is_wanted(spark):
+    assert sift(spark.range(1000), spark.range(0), "id").isEmpty()
