@@ -20,6 +20,7 @@ from pixledger.functions.times import instant
 from pixledger.operators import captions, metadata
 from pixledger.operators.answers import run_failures, run_summary, unusable, usable
 from pixledger.operators.captions import CaptionConf
+from pixledger.operators.sieve import sift
 from pixledger.schemas import (
     CAPTION_ATTEMPTS,
     CAPTION_CONF,
@@ -198,7 +199,8 @@ def update_captions(
     backlog = materialize(captions.uncaptioned(state[METADATA], state[CAPTIONS]), "caption-backlog")
     under_conf = F.col("caption_conf_id") == conf.id
     waiting = _unanswered(backlog, state[PENDING_CAPTIONS].where(under_conf), "hash")
-    pictures, portions = captions.with_previews(waiting, state[METADATA]), math.ceil(waiting.count() / calls_per_commit)
+    pictures = captions.with_previews(waiting, sift(state[METADATA], backlog, "abs_filename"))
+    portions = math.ceil(waiting.count() / calls_per_commit)
     ask = partial(captions.generate_captions, conf=conf, model=model)
     _ask_in_portions(state, PENDING_CAPTIONS, pictures, "hash", portions, ask)
 
