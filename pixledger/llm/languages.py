@@ -3,19 +3,23 @@
 The kernel of two texts is the number of byte n-grams, of every length up to `LONGEST_GRAM`, that are present in both,
 scaled so that a text's kernel with itself is 1. The Nyström method restricts the solution to the span of a few
 landmark texts, which turns training into one small linear system with a right-hand side per language.
+
+Presence saturates: a long enough text holds stray n-grams of every language, and each counts as much as one that is
+on every line. So a text is classified in sections that cover all of it, and their responses are averaged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixledger.llm.arrays import flat_bytes
+from pixledger.llm.arrays import find_sorted, flat_values, run_offsets
 from pixledger.llm.corpus import settle, whole_text
 from pixledger.sources.scratch import releasing_scratch
 
@@ -23,51 +27,81 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 4
 MAX_LANGUAGES = 256
 
-# N-grams are hashed to this many bits. Batches of texts are dense matrices with a column per hash.
-_HASH_BITS = 15
-_BATCH_ROWS = 64
+_SECTION_CHARACTERS = 4096
+# Training multiplies dense matrices with a column per n-gram of the landmarks, in blocks of this shape.
+_BATCH_ROWS, _BATCH_COLUMNS = 64, 2**15
 _TRAINING_TASKS = 16
 
 
-def gram_presence(texts: list[str]) -> np.ndarray:
-    """For each text, which n-grams occur anywhere in its lower case."""
-    present = np.zeros((len(texts), 2**_HASH_BITS), bool)
-    for row, text in zip(present, texts):
-        symbols = np.frombuffer(f" {text.lower()} ".encode(), np.uint8) + np.uint32(1)
-        hashes = np.zeros(len(symbols) + 1, np.uint32)
-        for skipped in range(LONGEST_GRAM):
-            hashes = (hashes[:-1] ^ symbols[skipped:]) * np.uint32(0x9E3779B1)
-            row[(hashes >> (32 - _HASH_BITS)).astype(np.intp)] = True
-    return present
+def _grams(text: str) -> np.ndarray:
+    # UTF-8 has no byte 255, so every symbol is a non-zero byte and up to four of them are their own 32-bit code.
+    symbols = np.frombuffer(f" {text.lower()} ".encode(), np.uint8) + np.uint32(1)
+    by_length = [symbols]
+    for skipped in range(1, LONGEST_GRAM):
+        by_length.append(by_length[-1][:-1] << 8 | symbols[skipped:])
+    return _union(by_length)
+
+
+def _union(grams: list[np.ndarray]) -> np.ndarray:
+    codes = np.sort(np.concatenate(grams))
+    return codes[run_offsets(codes)[:-1]]
+
 
+def gram_presence(texts: list[str]) -> list[np.ndarray]:
+    """For each text, the sorted codes of the n-grams that occur anywhere in its lower case. No two share a code."""
+    return [_grams(text) for text in texts]
 
-def kernel_features(present: np.ndarray) -> np.ndarray:
-    """Rows whose inner products are the kernel."""
-    features = present.astype(np.float32)
-    features /= np.sqrt(features.sum(axis=1, keepdims=True))
+
+def kernel_features(present: list[np.ndarray], columns: np.ndarray | None = None) -> np.ndarray:
+    """Rows whose inner products are what the sorted n-grams `columns`, by default all, add to the kernel."""
+    columns = _union(present) if columns is None else columns
+    features = np.zeros((len(present), len(columns)), np.float32)
+    for row, grams in zip(features, present):
+        places = find_sorted(columns, grams)
+        row[places[places >= 0]] = len(grams) ** -0.5
     return features
 
 
-def _unpacked_features(packed: pa.Array) -> np.ndarray:
-    return kernel_features(np.unpackbits(flat_bytes(packed)[0]).reshape(len(packed), -1))
+def _column_blocks(landmarks: list[np.ndarray]) -> list[np.ndarray]:
+    columns = _union(landmarks)
+    return np.split(columns, range(_BATCH_COLUMNS, len(columns), _BATCH_COLUMNS))
+
+
+def _kernel(present: list[np.ndarray], landmarks: list[np.ndarray]) -> np.ndarray:
+    kernel = np.zeros((len(present), len(landmarks)))
+    for columns in _column_blocks(landmarks):
+        basis = kernel_features(landmarks, columns)
+        for first in range(0, len(present), _BATCH_ROWS):
+            rows = slice(first, first + _BATCH_ROWS)
+            kernel[rows] += kernel_features(present[rows], columns) @ basis.T
+    return kernel
 
 
-def _small_batches[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows]) -> Iterator[Rows]:
+def _sections(text: str) -> Iterator[str]:
+    """The whole text in parts of equal length, which overlap so that no n-gram is lost between them."""
+    count = len(text) // _SECTION_CHARACTERS + 1
+    cuts = (len(text) * nth // count for nth in range(count + 1))
+    return (text[start : end + LONGEST_GRAM - 1] for start, end in pairwise(cuts))
+
+
+def _small_batches(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     return (batch[first : first + _BATCH_ROWS] for batch in batches for first in range(0, len(batch), _BATCH_ROWS))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights` is the landmarks' features times their coefficients, so one matrix product scores a batch."""
+    """`weights` is the landmarks' features times their coefficients, with a row for each of their sorted `grams`."""
 
     languages: tuple[str, ...]
+    grams: np.ndarray
     weights: np.ndarray
 
     def classify(self, text: Column) -> Column:
         """A struct of the likeliest language of a whole text, `lang_pred`, and a `score` from 0 to 1.
 
         The score is that language's share of all positive responses. A tie goes to the first language by name. A text
-        that is null or has no letter is 'und' with score 0, and so is every text if no language was learned.
+        that is null or has no letter is 'und' with score 0, and so is every text if no language was learned. The
+        sections of a long text count by their number of letters, so the score does not fall with length.
         """
 
         @F.arrow_udf("lang_pred string, score double")
@@ -80,12 +114,21 @@ class LanguageModel:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
             rows = [row for row, text in enumerate(texts) if any(map(str.isalpha, text))]
-            responses = kernel_features(gram_presence([texts[row] for row in rows])) @ self.weights
-            support = np.maximum(responses.astype(np.float64), 1e-12)
+            responses = np.reshape([self._responses(texts[row]) for row in rows], (len(rows), len(self.languages)))
+            support = np.maximum(responses, 1e-12)
             names[rows] = np.array(self.languages, object)[responses.argmax(axis=1)]
             scores[rows] = support.max(axis=1) / support.sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
+    def _responses(self, text: str) -> np.ndarray:
+        responses, letters = [], []
+        for section in _sections(text):
+            places = find_sorted(self.grams, _grams(section))
+            shared = self.weights.take(places[places >= 0], axis=0)
+            responses.append(np.full(len(shared), len(places) ** -0.5, np.float32) @ shared)
+            letters.append(sum(map(str.isalpha, section)))
+        return np.dot(letters, responses) / sum(letters)
+
 
 @releasing_scratch()
 def fit_languages(
@@ -101,33 +144,40 @@ def fit_languages(
     counts = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES))
     languages = tuple(sorted(counts))
     if not languages:
-        return LanguageModel((), np.zeros((2**_HASH_BITS, 0), np.float32))
+        return LanguageModel((), np.zeros(0, np.uint32), np.zeros((0, 0), np.float32))
 
     sample = settle(_balanced_sample(labelled, languages, counts, rows_per_language), "language-sample")
-    chosen = sample.orderBy("place", "label").limit(landmarks).toArrow()["grams"].combine_chunks()
+    chosen = _collect_grams(sample.orderBy("place", "label").limit(landmarks))
     moments = _kernel_moments(sample, chosen, len(languages))
 
-    basis = _unpacked_features(chosen)
-    system = moments[:, : len(basis)] + ridge * (basis @ basis.T) + 1e-6 * np.eye(len(basis))
-    coefficients = np.linalg.solve(system, moments[:, len(basis) :])
-    return LanguageModel(languages, basis.T @ coefficients.astype(np.float32))
+    system = moments[:, : len(chosen)] + ridge * _kernel(chosen, chosen) + 1e-6 * np.eye(len(chosen))
+    coefficients = np.linalg.solve(system, moments[:, len(chosen) :]).astype(np.float32)
+    weights = [kernel_features(chosen, columns).T @ coefficients for columns in _column_blocks(chosen)]
+    return LanguageModel(languages, _union(chosen), np.vstack(weights))
 
 
-def _balanced_sample(labelled: DataFrame, languages: tuple[str, ...], counts: dict[str, int], size: int) -> DataFrame:
-    """(label, grams, place). Thinning to twice the size comes first, so ranking never sees a whole language."""
+def _collect_grams(rows: DataFrame) -> list[np.ndarray]:
+    """The `gram_presence` of a few rows, whose texts stay on the executors."""
 
     @F.arrow_udf("binary")
     def packed_grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in _small_batches(batches):
-            yield pa.array([row.tobytes() for row in np.packbits(gram_presence(texts.to_pylist()), axis=1)])
+            yield pa.array([grams.tobytes() for grams in gram_presence(texts.to_pylist())])
 
+    packed = rows.select(packed_grams("text").alias("grams")).toArrow()["grams"].combine_chunks()
+    grams, offsets = flat_values(packed, np.uint32)
+    return np.split(grams, offsets[1:-1])
+
+
+def _balanced_sample(labelled: DataFrame, languages: tuple[str, ...], counts: dict[str, int], size: int) -> DataFrame:
+    """(label, text, place). Thinning to twice the size comes first, so ranking never sees a whole language."""
     label = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
     shares = F.lit([2 * size / counts[language] for language in languages])
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**52)) / 2**52
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("grams")))
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text")))
     return (
         labelled.where(draw < F.get(shares, label))
-        .select(label.alias("label"), packed_grams("text").alias("grams"))
+        .select(label.alias("label"), "text")
         .distinct()
         .withColumn("place", place)
         .where(F.col("place") <= size)
@@ -135,14 +185,13 @@ def _balanced_sample(labelled: DataFrame, languages: tuple[str, ...], counts: di
     )
 
 
-def _kernel_moments(sample: DataFrame, landmarks: pa.Array, labels: int) -> np.ndarray:
+def _kernel_moments(sample: DataFrame, landmarks: list[np.ndarray], labels: int) -> np.ndarray:
     """K'K beside K'Y, for the kernel K of the sample with the landmarks and its one-hot labels Y."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        basis = _unpacked_features(landmarks)
-        moments = np.zeros((len(basis), len(basis) + labels))
-        for rows in _small_batches(batches):
-            kernel = (_unpacked_features(rows["grams"]) @ basis.T).astype(np.float64)
+        moments = np.zeros((len(landmarks), len(landmarks) + labels))
+        for rows in batches:
+            kernel = _kernel(gram_presence(rows["text"].to_pylist()), landmarks)
             moments += kernel.T @ np.hstack([kernel, np.eye(labels)[rows["label"].to_numpy()]])
         yield pa.record_batch({"moments": [moments.tobytes()]})
 

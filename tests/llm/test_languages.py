@@ -1,5 +1,6 @@
 """Language identification is accurate on held-out texts and defined on odd ones."""
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +24,27 @@ def test_the_kernel_counts_shared_grams():
     assert left @ right == pytest.approx(len(a & b) / (len(a) * len(b)) ** 0.5, abs=0.02)
 
 
+def test_no_two_grams_are_taken_for_one():
+    text = prose(1, 20_000, tuple("abcdefghijklmnopqrstuvwxyzж日😀\x00"))
+    data = f" {text} ".encode()
+    grams = {data[i : i + n] for n in range(1, LONGEST_GRAM + 1) for i in range(len(data) + 1 - n)}
+    assert np.count_nonzero(kernel_features(gram_presence([text]))) == len(grams)
+
+
+def test_texts_of_megabytes_are_kept_unless_they_mix_languages(spark, large_sample):
+    labelled = pq.read_table(f"{large_sample}/documents.parquet").to_pylist()
+    model = fit_languages(spark.read.parquet(f"{large_sample}/documents.parquet"))
+    joined = {lang: "\n".join(row["text"] for row in labelled if row["lang"] == lang) for lang in model.languages}
+    assert min(map(len, joined.values())) > 2_000_000
+    mixed = "\n".join(text[:500_000] for text in joined.values())
+
+    docs = documents(spark, [(0, mixed), *((1, text, lang) for lang, text in joined.items())])
+    kept = keep_identified(docs, model).select("lang", model.classify(F.col("text")).alias("found"))
+    found = rows(kept, "lang", "found.*")
+    assert [row[:2] for row in found] == [(lang, lang) for lang in model.languages]
+    assert all(score > 0.9 for _, _, score in found)
+
+
 def test_held_out_accuracy(spark, sample):
     truth = {row["doc_id"]: row["lang"] for row in pq.read_table(f"{sample}/documents.parquet").to_pylist()}
     predicted = rows(predicted_languages(spark, sample))
