@@ -30,9 +30,9 @@ def collapse_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of about fifty words or more that occur again, and drop documents of which nothing is left."""
+    """Cut out repeated passages of over fifty words or at least 250 bytes, and drop documents with nothing left."""
     prepare_session(spark)
-    return remove_repeats(docs, length=250)
+    return remove_repeats(docs, length=250, words=51)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

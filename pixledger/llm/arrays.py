@@ -124,6 +124,16 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (texts[rows] for rows in bounded_slices(flat_bytes(texts)[1], size))
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of `flat_bytes` start and end. They are separated by ASCII white space."""
+    in_word = np.zeros(len(data) + 2, bool)
+    in_word[1:-1] = (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
+    before, after = in_word[:-1], in_word[1:]
+    border = before != after
+    border[offsets] = True
+    return np.flatnonzero(border & after), np.flatnonzero(border & before)
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every word, and the offsets of each text's words.
 
@@ -131,10 +141,5 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     data, offsets = flat_bytes(texts)
     data = np.frombuffer(data.tobytes().lower(), np.uint8)
-    in_word = np.zeros(len(data) + 2, bool)
-    in_word[1:-1] = (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
-    before, after = in_word[:-1], in_word[1:]
-    border = before != after
-    border[offsets] = True
-    starts, ends = np.flatnonzero(border & after), np.flatnonzero(border & before)
+    starts, ends = word_bounds(data, offsets)
     return span_hashes(data, starts, ends - starts), np.searchsorted(starts, offsets)

@@ -8,6 +8,9 @@ anywhere else, be it in the same text. The work is linear in the corpus:
 3. In each shard, a suffix array and its common prefixes put equal windows into groups.
 4. Where an anchor also occurs in other shards, the 128-bit digest of one window per group goes on. These are merged
    across shards by binary search. A passage in a third of all texts thus travels once per shard, not once per text.
+
+Passages can be bounded in words as well. Those that fill a window are found as above, and the shorter ones are
+counted by their digests.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from pixledger.llm.arrays import (
     owners,
     ranges,
     run_offsets,
+    word_bounds,
 )
 from pixledger.llm.corpus import document_key, keyed_rows, settle, with_text
 from pixledger.llm.suffix_arrays import common_prefixes, suffix_array
@@ -63,13 +67,18 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD
     return marked.select("row.doc_id", size.alias("n_bytes"), "spans", _remainder(whole_characters=False).alias("kept"))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES, words: int | None = None
+) -> DataFrame:
     """The documents, with all their columns, without the spans of `find_repeats`.
 
+    With `words`, every run of that many words that occurs again byte for byte goes too, however few bytes it has.
+    Words are separated by ASCII white space.
+
     A character that is partly repeated goes as a whole, so texts stay valid. A row whose text is cut down to nothing
     but white space is dropped. Rows without a repeat, null and empty texts among them, stay as they are.
     """
-    marked = _with_spans(docs, length, shard_bytes)
+    marked = _with_spans(docs, length, shard_bytes, words)
     touched = F.size("spans") > 0
     text = F.when(touched, _remainder(whole_characters=True).cast("string")).otherwise(F.col("row.text"))
     # A filter does not pass a generator, so the texts are cut once and not again for the test.
@@ -92,22 +101,56 @@ def _remainder(whole_characters: bool) -> Column:
     return F.when(touched, cut_out(F.when(touched, data), "spans")).otherwise(data)
 
 
-def _with_spans(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _with_spans(docs: DataFrame, length: int, shard_bytes: int, words: int | None = None) -> DataFrame:
     """Each `row` with its `spans`."""
     if not 0 < length <= SHARD_BYTES:
         raise ValueError(f"length must be 1 to {SHARD_BYTES}")
-    texts = docs.select(document_key().alias("document"), F.col("text").cast("binary"))
-    texts = texts.where(F.octet_length("text") >= length)
+    if words is not None and words < 1:
+        raise ValueError("words must be at least 1")
+    all_texts = docs.select(document_key().alias("document"), F.col("text").cast("binary"))
+    texts = all_texts.where(F.octet_length("text") >= length)
     with releasing_scratch():
+        short = _short_repeats(all_texts, words, length) if words else None
         runs = settle(_runs_with_repeated_anchors(texts, length), "repeated-anchors")
         parts = math.ceil((runs.agg(F.sum("windows")).first()[0] or 1) / _MERGED_WINDOWS)
         findings = _search_shards(_stretches(texts, runs, length), length, shard_bytes, parts)
+        spans = _merge_shards(findings, length)
         with keeping_scratch():
-            spans = settle(_maximal_spans(_merge_shards(findings, length)), "repeated-spans")
+            spans = settle(_maximal_spans(spans.unionByName(short) if words else spans), "repeated-spans")
     marked = keyed_rows(docs).join(spans, "document", "left")
     return marked.select("row", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 
+def _short_repeats(texts: DataFrame, words: int, length: int) -> DataFrame:
+    """The spans of the runs of `words` words that occur again and have fewer than `length` bytes."""
+
+    def list_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _bounded(batches, "text", SHARD_BYTES):
+            data, offsets = flat_bytes(batch["text"])
+            starts, ends = word_bounds(data, offsets)
+            ends = ends[words - 1 :]
+            short = np.flatnonzero(ends - starts[: len(ends)] < length)
+            row = np.searchsorted(offsets, starts[short], "right") - 1
+            inside = ends[short] <= offsets[row + 1]
+            row, starts, ends = row[inside], starts[short[inside]], ends[short[inside]]
+            text = data.tobytes()
+            digests = [xxh3_128_digest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+            yield pa.record_batch(
+                {
+                    "digest": pa.array(digests, pa.binary()),
+                    "document": batch["document"].take(row),
+                    "start": starts - offsets[row],
+                    "end": ends - offsets[row],
+                }
+            )
+
+    passages = texts.mapInArrow(list_passages, "digest binary, document binary, start long, end long")
+    passages = settle(passages, "short-passages")
+    repeated = passages.groupBy("digest").count().where("count > 1").select("digest")
+    found = spread_join(passages, repeated, ["digest"], "left_semi", spread_by=["document", "start"])
+    return settle(found.drop("digest"), "short-repeats")
+
+
 def _runs_with_repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

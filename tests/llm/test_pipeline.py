@@ -30,6 +30,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert rows(packed.where("piece = 0"), "doc_id") == rows(docs, "doc_id")
 
 
+def test_passages_of_over_fifty_short_words_are_cut(spark, tmp_path):
+    over, fifty = prose("over", 51, tuple("abcdé")), prose("fifty", 50, tuple("abcde"))
+    shortest = " ".join(prose("letters", 51).replace(" ", "")[:51])
+    assert len(over.encode()) < 250 and len(shortest) == 101
+    untouched = [(1, f"one {fifty} two"), (2, f"three {fifty} four"), (3, fifty), (3, fifty), (4, None)]
+    untouched += [(5, prose("once", 200, tuple("abcde")))]
+    corpus = [(6, f"one {over} two"), (7, f"three\n{over}"), (8, shortest), (8, shortest), (9, f"so {'ha ' * 52}end")]
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, untouched + corpus), str(tmp_path))
+    assert rows(cut) == rows(documents(spark, [*untouched, (6, "one  two"), (7, "three\n"), (9, "so  end")]))
+
+
 @pytest.mark.parametrize("corpus", [[], [(1, None), (2, ""), (None, " ")]])
 def test_tables_without_words(spark, tmp_path, corpus):
     docs = documents(spark, corpus)
