@@ -58,3 +58,24 @@ def keeping_scratch() -> Iterator[None]:
         yield
     finally:
         _blocks.reset(outer)
+
+
+class Succession:
+    """The versions of a table that a loop computes one from the other. Each is removed once the next is stored."""
+
+    def __init__(self, label: str) -> None:
+        self._label, self._current = label, ExitStack()
+        if blocks := _blocks.get():
+            blocks[-1].callback(lambda: self._current.close())
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the next version. The last one lasts as long as anything else that is materialized here."""
+        following = ExitStack()
+        outer = _blocks.set((following,))
+        try:
+            stored = materialize(rows, self._label)
+        finally:
+            _blocks.reset(outer)
+        self._current.close()
+        self._current = following
+        return stored

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pixledger.plans.layout import compact_table
 from pixledger.schemas import CATALOG, LOG
-from pixledger.sources.scratch import materialize, releasing_scratch, scratch_folder
+from pixledger.sources.scratch import Succession, materialize, releasing_scratch, scratch_folder
 from pixledger.sources.warehouse import Warehouse, announce_rows, append_rows, clear_table, replace_table, upsert_rows
 from tests.comparing import by_key
 from tests.hardships import stopped_after
@@ -124,10 +124,20 @@ def test_materialized_rows_are_computed_once(spark):
     assert stored.select("now").first() == stored.select("now").first()
 
 
-def test_only_results_materialized_inside_a_block_are_released(spark):
-    def folder_of(stored):
-        return Path(urlparse(stored.inputFiles()[0]).path).parent
+def folder_of(stored):
+    return Path(urlparse(stored.inputFiles()[0]).path).parent
+
+
+def test_a_succession_keeps_only_its_last_version(spark):
+    with releasing_scratch():
+        versions = Succession("counter")
+        first = versions.store(spark.range(1))
+        second = versions.store(first.selectExpr("id + 1 AS id"))
+        assert (folder_of(first).exists(), second.first().id) == (False, 1)
+    assert not folder_of(second).exists()
+
 
+def test_only_results_materialized_inside_a_block_are_released(spark):
     before = folder_of(materialize(spark.range(1), "before"))
     with releasing_scratch():
         inside = folder_of(materialize(spark.range(1), "inside"))
