@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from datetime import UTC, datetime
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixledger.llm import warc
+from pixledger.llm.clustering import cluster_vectors
 from pixledger.llm.corpus import in_fold, read_table
+from pixledger.llm.curve_packing import pack_along_curve
 from pixledger.llm.languages import fit_languages
 from pixledger.llm.near_duplicates import similarity_classes
 from pixledger.llm.neighbours import nearest_neighbours
@@ -18,6 +22,8 @@ from pixledger.llm.perplexity import train_model
 from pixledger.llm.repeats import find_repeats
 from pixledger.llm.secret_scan import PATTERNS, find_secrets
 from pixledger.llm.tokenizing import Tokenizer, token_count
+from pixledger.llm.vector_codes import compress_vectors
+from pixledger.operators.skew import spread_join
 from pixledger.sources.scratch import scratch_folder
 
 CAPTURE_TIME = datetime(2025, 7, 1, tzinfo=UTC)
@@ -143,3 +149,45 @@ def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
         "scored.score",
         "scored.perplexity",
     )
+
+
+def _components_digest(components: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, components.ravel())).encode()).hexdigest()
+
+
+def embedding_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """Each embedding's cluster of eight after ten rounds, with the squared distances and a digest of its centroid."""
+    found = cluster_vectors(read_table(spark, location, "embeddings"), dimensions=64, clusters=8, rounds=10, seed=3)
+    inertias = dict(found.assignments.groupBy("cluster").sum("distance").collect())
+
+    def by_cluster(values: list, kind: str) -> Column:
+        return F.get(F.lit(values).cast(f"array<{kind}>"), "cluster")
+
+    return found.assignments.withColumns(
+        {
+            "cluster_inertia": by_cluster([inertias.get(number, 0) for number in range(len(found.centroids))], "long"),
+            "inertia": F.lit(sum(inertias.values())).cast("long"),
+            "centroid_sha256": by_cluster([_components_digest(centroid) for centroid in found.centroids], "string"),
+        }
+    )
+
+
+def curve_packed_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Where each piece goes when related documents are packed together into 2048 tokens, with a checksum of its ids."""
+    pieces = pack_along_curve(read_table(spark, location, "documents"), default_tokenizer(spark), end_id=1)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def embedding_codes(spark: SparkSession, location: str) -> DataFrame:
+    """Each embedding as a code of four bytes, with its error, that of its label, and a digest of the codebooks."""
+    books, coded = compress_vectors(read_table(spark, location, "embeddings"), "label", parts=4, entries=256, rounds=4)
+    # Inside a struct, null labels are equal to each other.
+    coded = coded.withColumn("label", F.struct("label"))
+    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return spread_join(coded, totals, ["label"], spread_by=["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(_components_digest(books.entries)).alias("codebooks_sha256"),
+    )

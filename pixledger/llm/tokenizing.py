@@ -96,7 +96,14 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._vocabulary = spark.sparkContext.broadcast(Vocabulary(json.loads(Path(path).read_bytes())))
+        vocabulary = Vocabulary(json.loads(Path(path).read_bytes()))
+        # The table of tokens ends in an empty one, which stands for all unknown ids.
+        self.greatest_id = len(vocabulary.tokens) - 2
+        self._vocabulary = spark.sparkContext.broadcast(vocabulary)
+
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
+        """What `encode` gives for some valid texts, for a task that goes on to work with the ids itself."""
+        return pa.concat_arrays(list(self._vocabulary.value.encode(text_slices(texts, _SLICE_BYTES))))
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text; none for a null or empty one.
