@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
-from pixledger.llm.arrays import bounded_slices, mix, owners, ranges, run_offsets
+from pixledger.llm.arrays import bounded_slices, mix, owners, ranges, run_offsets, span_hashes, word_bounds
 
 MAX_RUN_WINDOWS = 2**16
 
@@ -67,3 +67,24 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[
             "anchor": anchors[heads],
             "weight": np.diff(runs),
         }
+
+
+def word_anchor_runs(data: np.ndarray, offsets: np.ndarray, words: int, under: int) -> Iterator[dict[str, np.ndarray]]:
+    """The `anchor_runs` of the windows of so many words that have fewer than `under` bytes, with anchors of words.
+
+    `start` still counts bytes, and `word_bytes` is the number of bytes that a run's windows cover.
+    """
+    starts, ends = word_bounds(data, offsets)
+    first_words = np.searchsorted(starts, offsets)
+    for runs in anchor_runs(span_hashes(data, starts, ends - starts), first_words, words):
+        run, word = owners(runs["windows"]), ranges(first_words[runs["row"]] + runs["start"], runs["windows"])
+        short = ends[word + words - 1] - starts[word] < under
+        run, word = run[short], word[short]
+        start = starts[word] - offsets[runs["row"]][run]
+        bounds = run_offsets(run, word - np.arange(len(word)), start // MAX_RUN_WINDOWS)
+        first, last = bounds[:-1], bounds[1:] - 1
+        yield {name: values[run[first]] for name, values in runs.items()} | {
+            "start": start[first],
+            "windows": np.diff(bounds),
+            "word_bytes": ends[word[last] + words - 1] - starts[word[first]],
+        }

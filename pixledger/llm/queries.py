@@ -60,13 +60,19 @@ def embedding_neighbours(spark: SparkSession, location: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur again, and a digest of the rest."""
-    return find_repeats(read_table(spark, location, "documents"), length=400).select(
+    """How much of each document lies in passages of 400 bytes that occur again, and a digest of the rest.
+
+    Fifty words are usually fewer bytes than that. `n_passage_bytes` therefore also counts the repeated passages of over
+    fifty words, however short.
+    """
+    passage_bytes = F.aggregate("passages", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return find_repeats(read_table(spark, location, "documents"), length=400, words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        passage_bytes.alias("n_passage_bytes"),
     )
 
 

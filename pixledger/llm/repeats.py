@@ -9,8 +9,8 @@ anywhere else, be it in the same text. The work is linear in the corpus:
 4. Where an anchor also occurs in other shards, the 128-bit digest of one window per group goes on. These are merged
    across shards by binary search. A passage in a third of all texts thus travels once per shard, not once per text.
 
-Passages can be bounded in words as well. Those that fill a window are found as above, and the shorter ones are
-counted by their digests.
+Passages can be bounded in words as well. Every run of that many words is then a window too, unless windows of bytes
+cover it anyway. Both kinds go through the same stretches, suffix arrays and merge.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from pixledger.llm.anchors import MAX_RUN_WINDOWS, anchor_runs
+from pixledger.llm.anchors import MAX_RUN_WINDOWS, anchor_runs, word_anchor_runs
 from pixledger.llm.arrays import (
     binary_array,
     bounded_slices,
@@ -38,7 +38,7 @@ from pixledger.llm.arrays import (
     word_bounds,
 )
 from pixledger.llm.corpus import document_key, keyed_rows, settle, with_text
-from pixledger.llm.suffix_arrays import common_prefixes, suffix_array
+from pixledger.llm.suffix_arrays import common_prefixes, string_groups, suffix_array
 from pixledger.operators.skew import spread_join
 from pixledger.sources.scratch import keeping_scratch, releasing_scratch
 
@@ -49,44 +49,49 @@ SHARD_BYTES = 2**19
 _COPIES_TOGETHER = 128
 _MERGED_WINDOWS = 2**20
 
-_RUN = np.dtype([(name, "<i8") for name in ("start", "windows", "anchor", "weight", "occurrences")])
-_WINDOW = np.dtype([("digest", "S16"), ("document", "S16"), ("start", "<u4")])
+_RUN = np.dtype([(name, "<i8") for name in ("start", "windows", "anchor", "weight", "word_bytes", "occurrences")])
+_WINDOW = np.dtype([("digest", "S16"), ("document", "S16"), ("start", "<u4"), ("size", "<u4")])
 _STRETCHES = "document binary, start long, bytes binary, runs binary, home long, occurrences long"
-_FINDINGS = "part long, windows binary, document binary, start long, end long"
+_FOUND = "document binary, start long, end long, in_words boolean"
+_FINDINGS = f"part long, windows binary, {_FOUND}"
 _SPANS = "array<struct<start:long,end:long>>"
 
 
-def find_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """(doc_id, n_bytes, spans, kept) for every row: the maximal repeated runs of UTF-8 bytes, and all other bytes.
+def find_repeats(
+    docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES, words: int | None = None
+) -> DataFrame:
+    """(doc_id, n_bytes, spans, kept, passages) for every row: the maximal repeated runs of UTF-8 bytes, and the rest.
 
     Spans are (start, end) from 0, with exclusive ends. Every occurrence is repeated, the first too, and so are both
-    of two equal rows. A text that is null or shorter than `length` has no spans. `shard_bytes` changes no result.
+    of two equal rows. A text that is null or shorter than `length` has no spans, and a very long one is searched in
+    pieces. `shard_bytes` changes no result.
+
+    `passages` are the spans together with every run of `words` words that occurs again byte for byte, however few
+    bytes it has. Words are separated by ASCII white space.
     """
-    marked = _with_spans(docs.select("doc_id", "text"), length, shard_bytes)
-    size = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
-    return marked.select("row.doc_id", size.alias("n_bytes"), "spans", _remainder(whole_characters=False).alias("kept"))
+    marked = _with_spans(docs.select("doc_id", "text"), length, shard_bytes, words)
+    size = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("n_bytes")
+    kept = _remainder("spans", whole_characters=False).alias("kept")
+    return marked.select("row.doc_id", size, "spans", kept, "passages")
 
 
 def remove_repeats(
     docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES, words: int | None = None
 ) -> DataFrame:
-    """The documents, with all their columns, without the spans of `find_repeats`.
-
-    With `words`, every run of that many words that occurs again byte for byte goes too, however few bytes it has.
-    Words are separated by ASCII white space.
+    """The documents, with all their columns, without the `passages` of `find_repeats`.
 
     A character that is partly repeated goes as a whole, so texts stay valid. A row whose text is cut down to nothing
     but white space is dropped. Rows without a repeat, null and empty texts among them, stay as they are.
     """
     marked = _with_spans(docs, length, shard_bytes, words)
-    touched = F.size("spans") > 0
-    text = F.when(touched, _remainder(whole_characters=True).cast("string")).otherwise(F.col("row.text"))
+    touched = F.size("passages") > 0
+    text = F.when(touched, _remainder("passages", whole_characters=True).cast("string")).otherwise(F.col("row.text"))
     # A filter does not pass a generator, so the texts are cut once and not again for the test.
     cut = marked.select(touched.alias("touched"), F.explode(F.array(F.col("row").withField("text", text))).alias("row"))
     return with_text(cut.where(~F.col("touched") | F.col("row.text").rlike(r"\S")).select("row.*"), F.col("text"))
 
 
-def _remainder(whole_characters: bool) -> Column:
+def _remainder(cuts_in: str, whole_characters: bool) -> Column:
     @F.arrow_udf("binary")
     def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
         kept = []
@@ -97,8 +102,8 @@ def _remainder(whole_characters: bool) -> Column:
             kept.append(b"".join(part.decode(errors="ignore").encode() if whole_characters else part for part in parts))
         return pa.array(kept, pa.binary())
 
-    touched, data = F.size("spans") > 0, F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
-    return F.when(touched, cut_out(F.when(touched, data), "spans")).otherwise(data)
+    touched, data = F.size(cuts_in) > 0, F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
+    return F.when(touched, cut_out(F.when(touched, data), cuts_in)).otherwise(data)
 
 
 def _with_spans(docs: DataFrame, length: int, shard_bytes: int, words: int | None = None) -> DataFrame:
@@ -107,76 +112,51 @@ def _with_spans(docs: DataFrame, length: int, shard_bytes: int, words: int | Non
         raise ValueError(f"length must be 1 to {SHARD_BYTES}")
     if words is not None and words < 1:
         raise ValueError("words must be at least 1")
-    all_texts = docs.select(document_key().alias("document"), F.col("text").cast("binary"))
-    texts = all_texts.where(F.octet_length("text") >= length)
+    shortest = min(length, 2 * words - 1) if words else length
+    texts = docs.select(document_key().alias("document"), F.col("text").cast("binary"))
+    texts = texts.where(F.octet_length("text") >= shortest)
     with releasing_scratch():
-        short = _short_repeats(all_texts, words, length) if words else None
-        runs = settle(_runs_with_repeated_anchors(texts, length), "repeated-anchors")
+        runs = _runs_with_repeated_anchors(texts, length, words)
         parts = math.ceil((runs.agg(F.sum("windows")).first()[0] or 1) / _MERGED_WINDOWS)
-        findings = _search_shards(_stretches(texts, runs, length), length, shard_bytes, parts)
-        spans = _merge_shards(findings, length)
+        findings = _search_shards(_stretches(texts, runs, length), length, words, shard_bytes, parts)
         with keeping_scratch():
-            spans = settle(_maximal_spans(spans.unionByName(short) if words else spans), "repeated-spans")
-    marked = keyed_rows(docs).join(spans, "document", "left")
-    return marked.select("row", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
-
+            spans = settle(_maximal_spans(_merge_shards(findings, length)), "repeated-spans")
+    found = (F.coalesce(name, F.array().cast(_SPANS)).alias(name) for name in ("spans", "passages"))
+    return keyed_rows(docs).join(spans, "document", "left").select("row", *found)
 
-def _short_repeats(texts: DataFrame, words: int, length: int) -> DataFrame:
-    """The spans of the runs of `words` words that occur again and have fewer than `length` bytes."""
 
-    def list_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@releasing_scratch()
+def _runs_with_repeated_anchors(texts: DataFrame, length: int, words: int | None) -> DataFrame:
+    def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _bounded(batches, "text", SHARD_BYTES):
             data, offsets = flat_bytes(batch["text"])
-            starts, ends = word_bounds(data, offsets)
-            ends = ends[words - 1 :]
-            short = np.flatnonzero(ends - starts[: len(ends)] < length)
-            row = np.searchsorted(offsets, starts[short], "right") - 1
-            inside = ends[short] <= offsets[row + 1]
-            row, starts, ends = row[inside], starts[short[inside]], ends[short[inside]]
-            text = data.tobytes()
-            digests = [xxh3_128_digest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-            yield pa.record_batch(
-                {
-                    "digest": pa.array(digests, pa.binary()),
-                    "document": batch["document"].take(row),
-                    "start": starts - offsets[row],
-                    "end": ends - offsets[row],
-                }
-            )
-
-    passages = texts.mapInArrow(list_passages, "digest binary, document binary, start long, end long")
-    passages = settle(passages, "short-passages")
-    repeated = passages.groupBy("digest").count().where("count > 1").select("digest")
-    found = spread_join(passages, repeated, ["digest"], "left_semi", spread_by=["document", "start"])
-    return settle(found.drop("digest"), "short-repeats")
-
-
-def _runs_with_repeated_anchors(texts: DataFrame, length: int) -> DataFrame:
-    def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if found := [pa.record_batch(runs) for runs in anchor_runs(*flat_bytes(batch["text"]), length)]:
-                runs = pa.concat_batches(found)
+            found = [runs | {"word_bytes": np.zeros_like(runs["start"])} for runs in anchor_runs(data, offsets, length)]
+            found += word_anchor_runs(data, offsets, words, length) if words else ()
+            if found:
+                runs = pa.concat_batches([pa.record_batch(runs) for runs in found])
                 yield runs.set_column(0, "document", batch["document"].take(runs["row"]))
 
-    runs = texts.mapInArrow(anchor, "document binary, start long, windows long, anchor long, weight long")
+    runs = texts.mapInArrow(anchor, "document binary, " + ", ".join(f"{name} long" for name in _RUN.names[:-1]))
     runs = settle(runs, "anchors")
     repeated = runs.groupBy("anchor").agg(F.sum("weight").alias("occurrences")).where("occurrences > 1")
-    return spread_join(runs, repeated, ["anchor"], spread_by=["document"])
+    with keeping_scratch():
+        return settle(spread_join(runs, repeated, ["anchor"], spread_by=["document"]), "repeated-anchors")
 
 
 def _stretches(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """The bytes under adjoining runs, in pieces of bounded size. `home` is a piece's rarest anchor."""
+    """The bytes under overlapping runs, in pieces of bounded size. `home` is a piece's rarest anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _bounded(batches, "text", SHARD_BYTES):
             data, offsets = flat_bytes(batch["text"])
             row = owners(batch["runs"].value_lengths().to_numpy())
             runs = np.rec.fromarrays([field.to_numpy() for field in batch["runs"].flatten().flatten()], _RUN)
-            skipped = runs["start"] - offsets_of(runs["windows"])[:-1]
-            bounds = run_offsets(row, skipped, runs["start"] // MAX_RUN_WINDOWS)
-            first, last = bounds[:-1], runs[bounds[1:] - 1]
+            ends = runs["start"] + np.where(runs["word_bytes"] > 0, runs["word_bytes"], runs["windows"] + length - 1)
+            reach = np.maximum.accumulate(np.append(0, offsets[row] + ends))[:-1] - offsets[row]
+            bounds = run_offsets(row, np.cumsum(runs["start"] >= reach), runs["start"] // MAX_RUN_WINDOWS)
+            first = bounds[:-1]
             starts = runs["start"][first]
-            sizes = last["start"] + last["windows"] + length - 1 - starts
+            sizes = np.maximum.reduceat(ends, first) - starts
             rarest = runs[np.lexsort((runs["anchor"], runs["occurrences"], owners(np.diff(bounds))))[first]]
             yield pa.record_batch(
                 {
@@ -197,12 +177,12 @@ def _bounded(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Itera
     return (batch[rows] for batch in batches for rows in bounded_slices(flat_bytes(batch[column])[1], size))
 
 
-def _search_shards(stretches: DataFrame, length: int, shard_bytes: int, parts: int) -> DataFrame:
+def _search_shards(stretches: DataFrame, length: int, words: int | None, shard_bytes: int, parts: int) -> DataFrame:
     """Rows that hold either a span that one shard proves repeated, or `windows` for one `part` of the merge."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _bounded(batches, "bytes", shard_bytes):
-            yield from _search_shard(shard, length, parts)
+            yield from _search_shard(shard, length, words, parts)
 
     salt = F.pmod(F.xxhash64("document", "start"), F.ceil(F.col("occurrences") / _COPIES_TOGETHER))
     # The order is total, so a repeated task cuts the same shards.
@@ -210,30 +190,48 @@ def _search_shards(stretches: DataFrame, length: int, shard_bytes: int, parts: i
     return ordered.mapInArrow(search, _FINDINGS)
 
 
-def _search_shard(shard: pa.RecordBatch, length: int, parts: int) -> Iterator[pa.RecordBatch]:
-    data, offsets = flat_bytes(shard["bytes"])
+def _grouped_windows(
+    data: np.ndarray, offsets: np.ndarray, runs: np.ndarray, firsts: np.ndarray, length: int, words: int | None
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each kind of window, their runs, places in the shard, sizes, and groups of equal ones."""
     order = suffix_array(data, length)
+    prefixes = common_prefixes(data, order, length)
     groups = np.empty(len(data), np.int64)
-    groups[order] = np.cumsum(common_prefixes(data, order, length) < length)
+    groups[order] = np.cumsum(prefixes < length)
+
+    counts = np.where(runs["word_bytes"] > 0, 0, runs["windows"])
+    places = ranges(firsts, counts)
+    yield owners(counts), places, np.full(len(places), length), groups[places]
+    if words:
+        (starts, ends), counts = word_bounds(data, offsets), runs["windows"] - counts
+        word = ranges(np.searchsorted(starts, firsts), counts)
+        places, sizes = starts[word], ends[word + words - 1] - starts[word]
+        yield owners(counts), places, sizes, len(data) + 1 + string_groups(order, prefixes, places, sizes)
+
+
+def _search_shard(shard: pa.RecordBatch, length: int, words: int | None, parts: int) -> Iterator[pa.RecordBatch]:
+    data, offsets = flat_bytes(shard["bytes"])
+    (runs, run_bounds), documents = flat_values(shard["runs"], _RUN), flat_values(shard["document"], "S16")[0]
+    stretch = owners(np.diff(run_bounds))
+    shifts = (offsets[:-1] - shard["start"].to_numpy())[stretch]
+    kinds = _grouped_windows(data, offsets, runs, runs["start"] + shifts, length, words)
+    run, places, sizes, groups = map(np.concatenate, zip(*kinds))
+    stretch, starts = stretch[run], places - shifts[run]
 
-    counts = np.diff(offsets) - length + 1
-    places, stretch, starts = ranges(offsets[:-1], counts), owners(counts), ranges(shard["start"].to_numpy(), counts)
-    groups, documents = groups[places], flat_values(shard["document"], "S16")[0]
     repeated = np.bincount(groups)[groups] > 1
-    spans = _covered(documents, stretch[repeated], starts[repeated], length)
+    spans = _covered(documents, stretch[repeated], starts[repeated], sizes[repeated], length)
     spread = (shard["home"][0].as_py() % parts + np.arange(len(spans["start"]))) % parts
     yield pa.record_batch({"part": spread, "windows": pa.nulls(len(spread), pa.binary()), **spans})
 
-    runs = flat_values(shard["runs"], _RUN)[0]
     same_anchor = np.unique(runs["anchor"], return_inverse=True)[1]
     elsewhere = np.bincount(same_anchor, runs["weight"])[same_anchor] < runs["occurrences"]
-    run = owners(runs["windows"])
     shared = np.flatnonzero(elsewhere[run])
     shared = shared[np.unique(groups[shared], return_index=True)[1]]
 
-    text = data.tobytes()
-    digests = b"".join([xxh3_128_digest(text[place : place + length]) for place in places[shared].tolist()])
-    windows = np.rec.fromarrays([np.frombuffer(digests, "S16"), documents[stretch[shared]], starts[shared]], _WINDOW)
+    text, bounds = data.tobytes(), zip(places[shared].tolist(), (places + sizes)[shared].tolist())
+    digests = b"".join([xxh3_128_digest(text[start:end]) for start, end in bounds])
+    fields = np.frombuffer(digests, "S16"), documents[stretch[shared]], starts[shared], sizes[shared]
+    windows = np.rec.fromarrays(fields, _WINDOW)
     salt = np.frombuffer(digests, "<i8")[::2] % -(-runs["occurrences"][run[shared]] // _COPIES_TOGETHER)
     part = (runs["anchor"][run[shared]] % parts + salt) % parts
     by_part = np.argsort(part, kind="stable")
@@ -243,13 +241,17 @@ def _search_shard(shard: pa.RecordBatch, length: int, parts: int) -> Iterator[pa
     yield pa.record_batch({"part": part[by_part][bounds[:-1]], "windows": packed, **no_spans})
 
 
-def _covered(documents: np.ndarray, which: np.ndarray, starts: np.ndarray, length: int) -> dict[str, pa.Array]:
-    """The spans under windows that come ordered by `which` of the documents they are in, and then by start."""
-    bounds = run_offsets(which, np.cumsum(np.diff(starts, prepend=0) > length))
+def _covered(
+    documents: np.ndarray, which: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int
+) -> dict[str, pa.Array]:
+    """The spans under windows that come ordered by kind and by `which` of the documents they are in, then by start."""
+    ends, in_words = starts + sizes, sizes < length
+    bounds = run_offsets(which, in_words, np.cumsum(starts > np.roll(ends, 1)))
     return {
         "document": binary_array(documents[which[bounds[:-1]]], np.arange(len(bounds))),
         "start": pa.array(starts[bounds[:-1]]),
-        "end": pa.array(starts[bounds[1:] - 1] + length),
+        "end": pa.array(ends[bounds[1:] - 1]),
+        "in_words": pa.array(in_words[bounds[:-1]]),
     }
 
 
@@ -259,7 +261,7 @@ def _merge_shards(findings: DataFrame, length: int) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged = np.empty(0, _WINDOW)
         for batch in _bounded(batches, "windows", 4 * SHARD_BYTES):
-            yield batch.select(["document", "start", "end"]).drop_null()
+            yield batch.drop_columns(["part", "windows"]).drop_null()
             arrived = flat_values(batch["windows"], _WINDOW)[0]
             digests, first, copies = np.unique(arrived["digest"], return_index=True, return_counts=True)
             earlier = find_sorted(merged["digest"], digests)
@@ -269,15 +271,29 @@ def _merge_shards(findings: DataFrame, length: int) -> DataFrame:
             merged = np.insert(merged, np.searchsorted(merged["digest"], new["digest"]), new)
 
             documents, which = np.unique(found["document"], return_inverse=True)
-            places = np.sort(which << 32 | found["start"])
-            yield pa.record_batch(_covered(documents, places >> 32, places & (2**32 - 1), length))
+            starts, sizes = found["start"].astype(np.int64), found["size"]
+            order = np.argsort((2 * which + (sizes < length)) << 32 | starts)
+            yield pa.record_batch(_covered(documents, which[order], starts[order], sizes[order], length))
 
-    return findings.groupBy("part").applyInArrow(merge, "document binary, start long, end long")
+    return findings.groupBy("part").applyInArrow(merge, _FOUND)
 
 
 def _maximal_spans(spans: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("document").orderBy("start", "end")
+    """Per document the `spans` that its windows of bytes cover, and the `passages` that all its windows cover."""
+    lists = F.when(F.col("in_words"), F.lit(["passages"])).otherwise(F.lit(["spans", "passages"]))
+    in_order = Window.partitionBy("document", "list").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = spans.withColumn("apart", F.col("start") > reach).withColumn("span", F.count_if("apart").over(in_order))
-    joined = numbered.groupBy("document", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return joined.groupBy("document").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+
+    def listed(name: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("list") == name, F.struct("start", "end")))).alias(name)
+
+    return (
+        spans.repartition("document")
+        .withColumn("list", F.explode(lists))
+        .withColumn("apart", F.col("start") > reach)
+        .withColumn("span", F.count_if("apart").over(in_order))
+        .groupBy("document", "list", "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("document")
+        .agg(listed("spans"), listed("passages"))
+    )

@@ -68,3 +68,29 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarr
 
     match_ends = np.repeat(tails + shared, np.diff(tails, prepend=-1))
     return np.minimum(match_ends[order] - order, depth)
+
+
+def string_groups(order: np.ndarray, prefixes: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Number the strings of these lengths at distinct places so that exactly the equal ones share a number.
+
+    Equal strings follow each other among those of their length in the suffix array. Two are equal if no common prefix
+    between them is shorter than they are, which is looked up in minima over ranges of doubling width.
+    """
+    if not len(places):
+        return np.zeros(0, np.int64)
+    string_at = np.full(len(order), -1, np.int32)
+    string_at[places] = np.arange(len(places))
+    ranks = np.flatnonzero((ranked := string_at[order]) >= 0)
+    ranked, least = ranked[ranks], np.minimum.reduceat(np.append(prefixes, 0), ranks + 1)
+
+    by_length = np.argsort(lengths[ranked], kind="stable")
+    left, right, sizes = by_length[:-1], by_length[1:], lengths[ranked[by_length]]
+    equal, waiting, width = np.zeros(len(left), bool), np.flatnonzero(sizes[:-1] == sizes[1:]), 1
+    while len(waiting := waiting[least[left[waiting]] >= sizes[waiting]]):
+        covered = right[waiting] - left[waiting] < 2 * width
+        equal[waiting[covered]] = least[right[waiting[covered]] - width] >= sizes[waiting[covered]]
+        waiting, least, width = waiting[~covered], np.minimum(least[:-width], least[width:]), 2 * width
+
+    groups = np.empty(len(places), np.int64)
+    groups[ranked[by_length]] = np.cumsum(np.append(False, ~equal))
+    return groups

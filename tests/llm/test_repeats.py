@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from pixledger.llm.queries import repeated_passages
 from pixledger.llm.repeats import find_repeats, remove_repeats
-from pixledger.llm.suffix_arrays import common_prefixes, suffix_array
+from pixledger.llm.suffix_arrays import common_prefixes, string_groups, suffix_array
 from tests.comparing import in_order, rows
 from tests.llm.corpora import documents, odd_rows, prose, sample_texts
 
@@ -32,8 +32,28 @@ def brute_force(corpus, length):
         yield doc_id, len(text), [start for start, _ in spans], [end for _, end in spans], kept
 
 
-def found_repeats(docs, *parameters):
-    return rows(find_repeats(docs, *parameters), "doc_id", "n_bytes", "spans.start", "spans.end", "kept")
+def brute_force_passages(corpus, length, words):
+    texts = [(text or "").encode() for _, text in corpus]
+    bounds = [[word.span() for word in re.finditer(rb"\S+", text)] for text in texts]
+    windows = [[(first[0], last[1]) for first, last in zip(own, own[words - 1 :])] for own in bounds]
+    counts = Counter(text[start:end] for text, own in zip(texts, windows) for start, end in own)
+    for (doc_id, _, starts, ends, _), text, own in zip(brute_force(corpus, length), texts, windows):
+        covered = np.zeros(len(text), bool)
+        for start, end in [*zip(starts, ends), *(span for span in own if counts[text[slice(*span)]] > 1)]:
+            covered[start:end] = True
+        spans = [found.span() for found in re.finditer(b"\x01+", covered.tobytes())]
+        yield doc_id, [start for start, _ in spans], [end for _, end in spans]
+
+
+def assert_equals_brute_force(spark, corpus, length, shard_bytes, words):
+    found = find_repeats(documents(spark, corpus), length, shard_bytes, words)
+    assert found_repeats(found) == in_order(brute_force(corpus, length))
+    passages = rows(found, "doc_id", "passages.start", "passages.end")
+    assert passages == in_order(brute_force_passages(corpus, length, words))
+
+
+def found_repeats(found):
+    return rows(found, "doc_id", "n_bytes", "spans.start", "spans.end", "kept")
 
 
 @settings(deadline=None, max_examples=300)
@@ -45,6 +65,13 @@ def test_suffix_array_and_common_prefixes(text, depth):
     prefixes = [b"", *(text[start : start + depth] for start in order)]
     assert common_prefixes(data, order, depth).tolist() == [len(commonprefix(pair)) for pair in pairwise(prefixes)]
 
+    chance = random.Random(depth)
+    places = np.array(chance.sample(range(len(text)), len(text) * 3 // 4), np.int64)
+    lengths = np.array([min(chance.choice([1, 3, depth]), depth, len(text) - place) for place in places], np.int64)
+    groups = string_groups(order, common_prefixes(data, order, depth), places, lengths)
+    strings = [text[place : place + length] for place, length in zip(places, lengths)]
+    assert len(set(zip(strings, groups))) == len(set(strings)) == len(set(groups))
+
 
 @pytest.mark.parametrize("shard_bytes", [1, 2**19])
 def test_odd_rows_and_boundaries(strained, shard_bytes):
@@ -53,19 +80,27 @@ def test_odd_rows_and_boundaries(strained, shard_bytes):
     texts += ["a" * 400, "b" * 401, "cd" * 70_000, f"{prose(1, 99)}|{prose(1, 99)}", prose(2, 50), prose(2, 50)]
     texts += [long, f"é{long[:90_000]}é{long[90_000:]}"]
     texts += [f"{prose(n, 30)} {prose(3, 90)} {n}" for n in range(10, 310)]
+    texts += [f"{n} {prose(4, 51)} {n}" for n in range(2)] + [f"{n} {prose(5, 50)} {n}" for n in range(2)]
     corpus = [*odd_rows(), *enumerate(texts), (10, long)]
-    assert found_repeats(documents(strained, corpus), 400, shard_bytes) == in_order(brute_force(corpus, 400))
+    assert_equals_brute_force(strained, corpus, 400, shard_bytes, words=51)
 
 
 def test_dense_overlapping_repeats(spark):
     corpus = [(n, "".join(random.Random(n).choices("ab\0", (5, 2, 1), k=n))) for n in range(200)]
-    assert found_repeats(documents(spark, corpus), 17, 500) == in_order(brute_force(corpus, 17))
+    assert found_repeats(find_repeats(documents(spark, corpus), 17, 500)) == in_order(brute_force(corpus, 17))
+
+
+def test_dense_repeats_of_words_that_begin_and_end_alike(spark):
+    corpus = [(n, "".join(random.Random(n).choices("ab \n", (9, 4, 5, 1), k=n))) for n in range(200)]
+    assert_equals_brute_force(spark, corpus, 19, 500, words=4)
 
 
 def test_the_sample(spark, sample):
+    corpus = sample_texts(sample)
+    passage_bytes = {doc_id: sum(ends) - sum(starts) for doc_id, starts, ends in brute_force_passages(corpus, 400, 51)}
     expected = [
-        (doc_id, size, size - len(kept), len(starts), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, starts, _, kept in brute_force(sample_texts(sample), 400)
+        (doc_id, size, size - len(kept), len(starts), hashlib.sha256(kept).hexdigest(), passage_bytes[doc_id])
+        for doc_id, size, starts, _, kept in brute_force(corpus, 400)
     ]
     assert rows(repeated_passages(spark, sample)) == in_order(expected)
 
