@@ -96,8 +96,9 @@ def secret_findings(spark: SparkSession, location: str) -> DataFrame:
 def archived_pages(spark: SparkSession, location: str) -> DataFrame:
     """Archive the pages as whole-file gzip streams, make these seekable, and describe each record as read back."""
     streams, seekable = scratch_folder(spark, "warc-streams"), scratch_folder(spark, "warc-members")
-    records = warc.page_records(read_table(spark, location, "pages"), CAPTURE_TIME)
-    warc.normalize_archives(warc.write_archives(records, streams), seekable)
+    pages = read_table(spark, location, "pages")
+    written = warc.write_archives(warc.page_records(pages, CAPTURE_TIME), streams)
+    warc.require_intact(warc.normalize_archives(written, seekable), pages.count())
 
     header = F.col("headers")
     stored = header["warc-type"] == warc.RESPONSE

@@ -37,7 +37,7 @@ INDEX_SUFFIX = ".idx"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTML = "text/html; charset=utf-8"
 _GZIP = 16 + zlib.MAX_WBITS
-_CHUNK_BYTES = _MAX_HEAD_BYTES = 2**20
+_CHUNK_BYTES = 2**20
 _INDEX = "archive string, offset long, length long, record_type string, record_id string, url string"
 _RECORDS = "archive string, offset long, headers map<string,string>, http_headers map<string,string>, payload binary"
 
@@ -117,15 +117,15 @@ def _parse_fields(head: bytes) -> dict[str, str]:
 
 def _next_head(stream: BinaryIO) -> bytes:
     """The next record's header with its empty line, or nothing at the end of the stream."""
-    while (head := stream.readline(_MAX_HEAD_BYTES)).isspace():
+    while (head := bytearray(stream.readline(_CHUNK_BYTES))).isspace():
         continue
     if head and not head.startswith(b"WARC/"):
         raise ValueError("expected the start of a record")
     while head and not head.endswith((b"\n\r\n", b"\n\n")):
-        if not (line := stream.readline(_MAX_HEAD_BYTES - len(head))):
+        if not (line := stream.readline(_CHUNK_BYTES)):
             raise EOFError("a header does not end")
         head += line
-    return head
+    return bytes(head)
 
 
 def _members(stream: BinaryIO, level: int) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -174,9 +174,9 @@ def _normalize(source: str, folder: str, level: int) -> pa.RecordBatch:
 def normalize_archives(sources: DataFrame, folder: str, level: int = 3) -> DataFrame:
     """Rewrite the gzip archives named in `source` now, each with a sidecar. Returns (source, archive, records, damage).
 
-    A source may have any number of gzip members, cut anywhere. Memory holds one compressed record at a time. Of a
-    damaged source the records before the damage are kept, and `damage` says what is wrong. Null and repeated paths
-    are ignored.
+    A source may have any number of gzip members, cut anywhere. Memory holds one compressed record at a time, and
+    neither its header nor its block has a limit. Of a damaged source the records before the damage are kept, and
+    `damage` says what is wrong; `require_intact` makes that an error. Null and repeated paths are ignored.
     """
     spark = sources.sparkSession
     make_folder(folder := qualified(spark, folder))
@@ -188,6 +188,13 @@ def normalize_archives(sources: DataFrame, folder: str, level: int = 3) -> DataF
     return settle(paths.mapInArrow(normalize, "source string, archive string, records long, damage string"), "archives")
 
 
+def require_intact(report: DataFrame, records: int) -> None:
+    """Raise an error unless `normalize_archives` reports no damage and exactly so many records."""
+    found, damage = report.agg(F.zeroifnull(F.sum("records")), F.max(F.concat("source", F.lit(": "), "damage"))).first()
+    if damage or found != records:
+        raise ValueError(f"the archives hold {found} of {records} records; {damage or 'none is damaged'}")
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sidecars of a folder, one row per record: (archive, offset, length, record_type, record_id, url)."""
     folder = qualified(spark, folder)

@@ -1,6 +1,7 @@
 """Archives survive writing, normalizing and reading. The pages are made up."""
 
 import gzip
+import hashlib
 import zlib
 from pathlib import Path
 
@@ -30,6 +31,17 @@ def test_odd_pages_match_sql(strained, tmp_path, pages):
     assert assert_matches_sql(archived_pages(strained, str(tmp_path)), tmp_path, ARCHIVED_PAGES_SQL) == len(pages)
 
 
+def test_responses_and_revisits_with_an_address_of_megabytes_among_them(spark, tmp_path):
+    pages, firsts, expected = [*PAGES[:3], (99, "http://example.org/" + "a" * 2**21, "x" * 99), *PAGES[3:]], {}, []
+    for page_id, _, html in in_order(pages):
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    spark.createDataFrame(pages, SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/pages.parquet")
+    assert rows(archived_pages(spark, str(tmp_path))) == expected
+
+
 def test_every_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
     pages = spark.createDataFrame([(None, url, html) for _, url, html in PAGES], SCHEMA)
     records = warc.page_records(pages, CAPTURE_TIME)
@@ -58,7 +70,10 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
     for path, content in zip(paths, sources):
         path.write_bytes(content)
     listed = spark.createDataFrame([(None,), *((str(path),) for path in paths * 2)], "source string")
-    report = rows(warc.normalize_archives(listed, f"{tmp_path}/out"))
+    report = rows(normalized := warc.normalize_archives(listed, f"{tmp_path}/out"))
+    for part, expected in ((normalized, 9), (normalized.where("damage IS NULL"), 4)):
+        with pytest.raises(ValueError, match=f"of {expected} records"):
+            warc.require_intact(part, expected)
     assert [count for *_, count, _ in report] == [3, 0, 2, 1, 3, 0]
     assert [damage is None for *_, damage in report] == [True, True, False, False, False, False]
     found = warc.read_records(warc.read_index(spark, f"{tmp_path}/out"))
