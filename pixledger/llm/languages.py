@@ -5,13 +5,16 @@ scaled so that a text's kernel with itself is 1. The Nyström method restricts t
 landmark texts, which turns training into one small linear system with a right-hand side per language.
 
 Presence saturates: a long enough text holds stray n-grams of every language, and each counts as much as one that is
-on every line. So a text is classified in sections that cover all of it, and their responses are averaged.
+on every line. So the kernel compares sections of bounded length, in training as in scoring. A text's sections cover
+all of it and count by their share of its letters.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -25,12 +28,14 @@ from pixledger.sources.scratch import releasing_scratch
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-MAX_LANGUAGES = 256
 
 _SECTION_CHARACTERS = 4096
 # Training multiplies dense matrices with a column per n-gram of the landmarks, in blocks of this shape.
 _BATCH_ROWS, _BATCH_COLUMNS = 64, 2**15
+# Scoring multiplies the weights with as many sections' features as fill this many cells.
+_SCORED_CELLS = 2**21
 _TRAINING_TASKS = 16
+_LEAST_LANDMARKS = 2
 
 
 def _grams(text: str) -> np.ndarray:
@@ -84,6 +89,22 @@ def _sections(text: str) -> Iterator[str]:
     return (text[start : end + LONGEST_GRAM - 1] for start, end in pairwise(cuts))
 
 
+@cache
+def _letter_table() -> np.ndarray:
+    return np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
+
+
+def _letters(text: str) -> int:
+    return np.count_nonzero(_letter_table().take(np.frombuffer(text.encode("utf-32-le"), "<u4")))
+
+
+def _weighted_sections(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The sections that have a letter, and for each the number of its text and its share of that text's letters."""
+    counted = [(part, row, _letters(part)) for row, text in enumerate(texts) for part in _sections(text)]
+    rows, letters = np.array([(row, count) for _, row, count in counted if count], np.int64).reshape(-1, 2).T
+    return [part for part, _, count in counted if count], rows, letters / np.bincount(rows, letters)[rows]
+
+
 def _small_batches(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     return (batch[first : first + _BATCH_ROWS] for batch in batches for first in range(0, len(batch), _BATCH_ROWS))
 
@@ -113,41 +134,49 @@ class LanguageModel:
     def _classify(self, texts: list[str]) -> pa.StructArray:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
-            rows = [row for row, text in enumerate(texts) if any(map(str.isalpha, text))]
-            responses = np.reshape([self._responses(texts[row]) for row in rows], (len(rows), len(self.languages)))
+            rows, responses = self.responses(texts)
             support = np.maximum(responses, 1e-12)
             names[rows] = np.array(self.languages, object)[responses.argmax(axis=1)]
             scores[rows] = support.max(axis=1) / support.sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
-    def _responses(self, text: str) -> np.ndarray:
-        responses, letters = [], []
-        for section in _sections(text):
-            places = find_sorted(self.grams, _grams(section))
-            shared = self.weights.take(places[places >= 0], axis=0)
-            responses.append(np.full(len(shared), len(places) ** -0.5, np.float32) @ shared)
-            letters.append(sum(map(str.isalpha, section)))
-        return np.dot(letters, responses) / sum(letters)
+    def responses(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the texts that have a letter and their responses by language, from one product per batch."""
+        sections, rows, shares = _weighted_sections(texts)
+        responses, at_once = np.zeros((len(texts), len(self.languages))), max(_SCORED_CELLS // len(self.grams), 1)
+        for first in range(0, len(sections), at_once):
+            some = slice(first, first + at_once)
+            products = kernel_features(gram_presence(sections[some]), self.grams) @ self.weights
+            np.add.at(responses, rows[some], shares[some, None] * products)
+        return (lettered := np.unique(rows)), responses[lettered]
 
 
 @releasing_scratch()
 def fit_languages(
-    docs: DataFrame, rows_per_language: int = 2000, landmarks: int = 256, ridge: float = 0.01
+    docs: DataFrame,
+    rows_per_language: int = 2000,
+    landmarks: int = 256,
+    ridge: float = 0.01,
+    max_languages: int = 2000,
 ) -> LanguageModel:
-    """Learn one-versus-rest responses from the rows that have a `lang` and a letter in their `text`.
+    """Learn one-versus-rest responses for every label, from the rows that have a `lang` and a letter in their `text`.
 
-    Training sees at most `rows_per_language` distinct texts, chosen by hash, of each of the `MAX_LANGUAGES` commonest
-    labels. The landmarks are shared evenly among the languages.
+    Training sees at most `rows_per_language` distinct texts of each label, chosen by hash. The landmarks are shared
+    evenly among the languages, but each gets at least two. The model grows with the square of their number, so more
+    than `max_languages` labels are an error; none is ever left out.
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES))
+    counts = dict(labelled.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
+    if len(counts) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} distinct values")
     languages = tuple(sorted(counts))
     if not languages:
         return LanguageModel((), np.zeros(0, np.uint32), np.zeros((0, 0), np.float32))
 
     sample = settle(_balanced_sample(labelled, languages, counts, rows_per_language), "language-sample")
-    chosen = _collect_grams(sample.orderBy("place", "label").limit(landmarks))
+    each = max(landmarks // len(languages), _LEAST_LANDMARKS)
+    chosen = _collect_grams(sample.orderBy("place", "label").limit(each * len(languages)))
     moments = _kernel_moments(sample, chosen, len(languages))
 
     system = moments[:, : len(chosen)] + ridge * _kernel(chosen, chosen) + 1e-6 * np.eye(len(chosen))
@@ -157,12 +186,13 @@ def fit_languages(
 
 
 def _collect_grams(rows: DataFrame) -> list[np.ndarray]:
-    """The `gram_presence` of a few rows, whose texts stay on the executors."""
+    """For each of a few rows, the `gram_presence` of its section with the most letters."""
 
     @F.arrow_udf("binary")
     def packed_grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in _small_batches(batches):
-            yield pa.array([grams.tobytes() for grams in gram_presence(texts.to_pylist())])
+            richest = [max(_sections(text), key=_letters) for text in texts.to_pylist()]
+            yield pa.array([grams.tobytes() for grams in gram_presence(richest)])
 
     packed = rows.select(packed_grams("text").alias("grams")).toArrow()["grams"].combine_chunks()
     grams, offsets = flat_values(packed, np.uint32)
@@ -186,13 +216,14 @@ def _balanced_sample(labelled: DataFrame, languages: tuple[str, ...], counts: di
 
 
 def _kernel_moments(sample: DataFrame, landmarks: list[np.ndarray], labels: int) -> np.ndarray:
-    """K'K beside K'Y, for the kernel K of the sample with the landmarks and its one-hot labels Y."""
+    """K'WK beside K'WY, for the sections' kernel K with the landmarks, their shares W and their one-hot labels Y."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moments = np.zeros((len(landmarks), len(landmarks) + labels))
         for rows in batches:
-            kernel = _kernel(gram_presence(rows["text"].to_pylist()), landmarks)
-            moments += kernel.T @ np.hstack([kernel, np.eye(labels)[rows["label"].to_numpy()]])
+            sections, row, shares = _weighted_sections(rows["text"].to_pylist())
+            kernel = _kernel(gram_presence(sections), landmarks)
+            moments += (kernel.T * shares) @ np.hstack([kernel, np.eye(labels)[rows["label"].to_numpy()[row]]])
         yield pa.record_batch({"moments": [moments.tobytes()]})
 
     parts = sample.coalesce(_TRAINING_TASKS).mapInArrow(add_up, "moments binary").collect()

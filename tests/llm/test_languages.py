@@ -45,6 +45,29 @@ def test_texts_of_megabytes_are_kept_unless_they_mix_languages(spark, large_samp
     assert all(score > 0.9 for _, _, score in found)
 
 
+def test_with_every_section_as_a_landmark_the_model_is_plain_kernel_ridge_regression(spark):
+    def kernel(texts, others):
+        sides = [[f" {text} ".encode() for text in side] for side in (texts, others)]
+        left, right = ([{t[i : i + n] for n in range(1, 5) for i in range(len(t))} for t in side] for side in sides)
+        return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in right] for a in left])
+
+    labelled = [(n, prose(n, 9, parts), language) for language, parts in SYLLABLES.items() for n in range(6)]
+    known, asked = [text for _, text, _ in labelled], [prose("new", 7, parts) for parts in SYLLABLES.values()]
+    targets = [[language == label for label in sorted(SYLLABLES)] for _, _, language in labelled]
+    expected = kernel(asked, known) @ np.linalg.solve(kernel(known, known) + 0.3 * np.eye(len(known)), targets)
+    assert fit_languages(documents(spark, labelled), ridge=0.3).responses(asked)[1] == pytest.approx(expected, abs=1e-4)
+
+
+def test_hundreds_of_languages_are_all_learned(spark):
+    scripts = [tuple(chr(0x4E00 + 64 * language + n) for n in range(5)) for language in range(300)]
+    docs = documents(spark, [(n, prose(n, 30, scripts[n % 300]), f"made up {n % 300}") for n in range(1200)])
+    model = fit_languages(docs)
+    kept = keep_identified(docs, model)
+    assert kept.where(model.classify(F.col("text"))["lang_pred"] == F.col("lang")).count() == 1200
+    with pytest.raises(ValueError, match="more than 299"):
+        fit_languages(docs, max_languages=299)
+
+
 def test_held_out_accuracy(spark, sample):
     truth = {row["doc_id"]: row["lang"] for row in pq.read_table(f"{sample}/documents.parquet").to_pylist()}
     predicted = rows(predicted_languages(spark, sample))
