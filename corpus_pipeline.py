@@ -1,47 +1,66 @@
-"""From raw documents to the layout of training sequences, in five stages.
+"""From raw documents to training sequences, in five stages.
 
 Each stage takes the session, all documents that the stage before it kept, and the location of the tables. All but the
-last return the columns that they were given. Nulls, repeats and empty tables fare as each operator describes.
+last return the columns that they were given, whatever their names and also if they hold nulls. Texts of any length are
+processed whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pixledger.llm.corpus import prepare_session, read_table, settle
 from pixledger.llm.languages import fit_languages, keep_identified
 from pixledger.llm.near_duplicates import drop_near_duplicates
-from pixledger.llm.queries import packing_layout
+from pixledger.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from pixledger.llm.queries import default_tokenizer, packing_layout
 from pixledger.llm.repeats import remove_repeats
 from pixledger.llm.secret_scan import redact_secrets
 from pixledger.sources.scratch import keeping_scratch, releasing_scratch
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the documents that are not clearly in one of them."""
+    """Learn the labelled languages, and drop the documents that are not clearly in one of them.
+
+    A text that is null, empty or without a letter goes, and so does one on which two languages tie. A very long text
+    is judged by all its sections. Equal rows fare alike.
+    """
     prepare_session(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
 def collapse_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents that share 80% of their five-word shingles."""
+    """Keep the smallest id of each group of documents that share 80% of their five-word shingles.
+
+    A text without words is like no other. Rows with the same id and text count once, and their other columns decide
+    which of them stays.
+    """
     prepare_session(spark)
     return drop_near_duplicates(docs, words=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages of over fifty words or at least 250 bytes, and drop documents with nothing left."""
+    """Cut out repeated passages of over fifty words or at least 250 bytes, and drop documents with nothing left.
+
+    Every occurrence goes, within one text and in equal rows too. Null and empty texts stay.
+    """
     prepare_session(spark)
     return remove_repeats(docs, length=250, words=51)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker. No document is dropped."""
+    """Replace credentials by a marker. No row is dropped, and null and empty texts stay as they are."""
     return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2048 tokens."""
+    """Give every piece of every document its place in a sequence of 2048 tokens.
+
+    A null or empty text is one end token, and a very long one is cut into full pieces. Equal rows are each packed, and
+    pieces of one length take their places in an order that their values decide. Only `doc_id` and `text` are read.
+    """
     prepare_session(spark)
     return packing_layout(docs)
 
@@ -57,8 +76,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents at a location. Each result is written to the shared folder and read again."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What `run` lays out, with the tokens themselves: (sequence_id, ids, offsets) for a trainer to read."""
+    pieces = cut_pieces(_apply(spark, sf_dir, STAGES[:-1]), default_tokenizer(spark), end_id=0)
+    return assemble_sequences(pack_pieces(pieces))
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable[..., DataFrame]]]) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         with releasing_scratch():
             result = stage(spark, docs, sf_dir)
             with keeping_scratch():
