@@ -51,9 +51,12 @@ def similarity_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The row with the smallest id of each of the `similarity_classes`, with all its columns. Repeats count once."""
+    """The row with the smallest id of each of the `similarity_classes`, with all its columns.
+
+    Of rows with the same id and text, that stays whose other columns come first as JSON text.
+    """
     firsts = _classes(docs, words, percent, REGION_SETS).where("first").select("document")
-    nth = F.row_number().over(Window.partitionBy("document").orderBy("document"))
+    nth = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json(F.col("row").dropFields("text"))))
     distinct = keyed_rows(docs).withColumn("nth", nth).where("nth = 1")
     return distinct.join(firsts, "document", "left_semi").select("row.*")
 

@@ -1,5 +1,8 @@
 """Fingerprints stand for multisets of paragraphs."""
 
+import struct
+from hashlib import blake2b
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +25,17 @@ def test_fingerprints_are_equal_exactly_for_equal_multisets(spark, texts):
     assert len(found) == len(corpus) and len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
 
 
+def test_a_fingerprint_is_the_plain_sum_of_its_paragraphs_vectors(spark):
+    def vector(paragraph):
+        digest = blake2b(paragraph.encode()).digest()
+        return *struct.unpack("<4Q", digest[:32]), *(2 * int(bit) - 1 for bit in f"{int.from_bytes(digest[32:]):0256b}")
+
+    text = paragraphs([*range(2500), 7, 7])
+    sums = [sum(lane) for lane in zip(*map(vector, text.split("\n")))]
+    expected = struct.pack("<4Q256h", *(lane % 2**64 for lane in sums[:4]), *sums[4:])
+    assert rows(documents(spark, [(1, text)]).select(fingerprint("text"))) == [(expected,)]
+
+
 def test_an_edit_needs_only_the_changed_paragraphs(spark):
     cases = [
         (paragraphs(range(5000)), paragraphs([9000, 9001]), paragraphs([0]), paragraphs([9001, *range(1, 5000), 9000])),

@@ -1,5 +1,6 @@
 """Packing equals the sequential algorithm, loses no token and leaves no gap."""
 
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ from pixledger.llm.packing import PackingPlan, assemble_sequences, cut_pieces, p
 from pixledger.llm.queries import packed_documents
 from pixledger.llm.tokenizing import ID
 from tests.comparing import by_key, in_order, rows
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, odd_rows, prose, sample_texts
 
 EVERY_LENGTH = [*odd_rows(9000), *((n, " the" * n) for n in range(130)), *[(7, prose(1, 9))] * 70]
 
@@ -77,6 +78,10 @@ def test_odd_rows(strained, tokenizer, library_tokenizer, corpus):
     assert all(sequences[sequence].startswith(ids, 4 * offset) for *_, ids, sequence, offset in placed)
 
 
-def test_the_sample_wastes_little_room(spark, sample):
-    fills = gapless_fills(rows(packed_documents(spark, sample), "sequence_id", "offset", "length"))
+def test_the_sample_keeps_its_ids_and_wastes_little_room(spark, sample, library_tokenizer):
+    ids = {n: [*library_tokenizer.encode(text, add_special_tokens=False).ids, 0] for n, text in sample_texts(sample)}
+    packed = packed_documents(spark, sample)
+    for doc_id, start, length, checksum in rows(packed, "doc_id", "start", "length", "ids_crc32"):
+        assert checksum == zlib.crc32(np.array(ids[doc_id][start : start + length], ID))
+    fills = gapless_fills(rows(packed, "sequence_id", "offset", "length"))
     assert max(fills) == 2048 and sum(fills) > 0.99 * 2048 * len(fills)

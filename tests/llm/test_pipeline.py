@@ -1,8 +1,10 @@
 """Each stage acts on what was planted for it, and leaves clean documents alone. The credential is made up."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from pixledger.llm.tokenizing import ID
 from tests.comparing import rows
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -48,6 +50,19 @@ def test_tables_without_words(spark, tmp_path, corpus):
         assert stage(spark, docs, str(tmp_path)).count() == len(corpus), name
 
 
+def test_of_rows_with_one_id_and_text_the_other_columns_decide(spark, tmp_path):
+    docs = documents(spark, [(1, prose(1, 30), language) for language in ("fr", "de", "en")])
+    assert rows(corpus_pipeline.collapse_near_duplicates(spark, docs, str(tmp_path)), "lang") == [("de",)]
+
+
+def test_the_sequences_decode_to_the_kept_texts(spark, tmp_path, library_tokenizer):
+    kept = [prose(n, 20 + 9 * n) for n in range(40)]
+    documents(spark, enumerate([*kept, kept[3], "12 34", None])).write.parquet(f"{tmp_path}/documents.parquet")
+    sequences = rows(corpus_pipeline.training_sequences(spark, str(tmp_path)))
+    pieces = [piece for _, ids, offsets in sequences for piece in np.split(np.frombuffer(ids, ID), offsets[1:])]
+    assert sorted(library_tokenizer.decode(piece[:-1].tolist()) for piece in pieces) == sorted(kept)
+
+
 def test_a_whole_run(spark, sample):
     kept = corpus_pipeline.run(spark, sample).where("piece = 0").count()
     assert 0.75 < kept / spark.read.parquet(f"{sample}/documents.parquet").count() < 0.95
