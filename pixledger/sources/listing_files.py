@@ -5,14 +5,16 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pixledger.schemas import LISTINGS
+from pixledger.functions.structs import fields_of, let
+from pixledger.schemas import LISTINGS, Table
+from pixledger.sources.csv_records import read_records, record_fields
 from pixledger.sources.filesystem import literal
 
-# RFC 4180 quoting, so paths may hold anything, line breaks and outer spaces included.
+# How to write listings: with RFC 4180 quoting, so paths may hold anything, line breaks and outer spaces included.
 CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -22,37 +24,49 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+FORMATS = ("csv", "json", "orc", "parquet")
+
 _KEEP_MALFORMED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_record", "timeZone": "UTC"}
-_OPTIONS = {
-    # Left to detect CR LF as the end of records, the parser would also turn each CR LF inside a path into LF.
-    "csv": CSV_DIALECT | _KEEP_MALFORMED | {"lineSep": "\n", "header": "false"},
-    "json": _KEEP_MALFORMED,
-    "orc": {},
-    "parquet": {},
-}
-FORMATS = tuple(_OPTIONS)
 
 
 def read_listing(spark: SparkSession, folder: str, file_format: str, zone: str) -> DataFrame:
     """One row per record, with `type`, `source_file` and `malformed` besides the declared listing columns.
 
     A field that is absent or does not fit its type is null and makes the record malformed; the other fields keep
-    their values, and `raw_record` has the text that could not be parsed. Spark parses only the fields that a query
-    uses, so take all columns, or store the result, before relying on `raw_record`.
+    their values, and `raw_record` has the text that could not be parsed. Spark parses only the JSON fields that a
+    query uses, so take all columns, or store the result, before relying on `raw_record`.
 
-    As records may span lines, each CSV file is read by one task. A large listing should come as many files.
+    A large file is read by many tasks in every format, unless it is compressed as a whole.
     """
-    if file_format not in _OPTIONS or zone not in LISTINGS:
+    if file_format not in FORMATS or zone not in LISTINGS:
         raise ValueError(f"expected a format of {FORMATS} and a zone of {tuple(LISTINGS)}")
     table = LISTINGS[zone]
-    schema = T.StructType([*table.schema, T.StructField("raw_record", T.StringType())])
-    records = spark.read.format(file_format).schema(schema).options(**_OPTIONS[file_format]).load(literal(folder))
-    records = records.select(F.lit(zone).alias("type"), "*", F.col("_metadata.file_path").alias("source_file"))
     if file_format == "csv":
-        # The CSV reader turns empty text into null.
-        records = _without_line_ends(_without_headers(records, table.columns).fillna("", table.columns))
+        parsed = let(record_fields(F.col("record")), lambda fields: _typed(fields, table))
+        records = _without_headers(read_records(spark, folder).select(fields_of(parsed), "source_file"), table.columns)
+    else:
+        schema = T.StructType([*table.schema, T.StructField("raw_record", T.StringType())])
+        records = spark.read.format(file_format).schema(schema).options(**_KEEP_MALFORMED).load(literal(folder))
+        records = records.withColumn("source_file", F.col("_metadata.file_path"))
     malformed = reduce(or_, map(F.isnull, table.required), F.isnotnull("raw_record"))
-    return records.withColumn("malformed", malformed)
+    return records.select(F.lit(zone).alias("type"), "*", malformed.alias("malformed"))
+
+
+def _typed(fields: Column, table: Table) -> Column:
+    """A struct of a CSV record's fields in their declared types, and the `raw_record` if it has others or fewer."""
+
+    def convert(text: Column, kind: T.DataType) -> Column:
+        if isinstance(kind, T.TimestampType):
+            # A cast would read a time without a zone in that of the session.
+            return F.from_csv(text, "time timestamp", {"timeZone": "UTC"})["time"]
+        return text.try_cast(kind)
+
+    def with_raw_record(values: Column) -> Column:
+        unfit = reduce(or_, (values[name].isNull() for name in table.columns), F.size(fields) > len(table.columns))
+        return values.withField("raw_record", F.when(unfit, F.col("record")))
+
+    values = (convert(F.get(fields, place), one.dataType).alias(one.name) for place, one in enumerate(table.schema))
+    return let(F.struct(*values), with_raw_record)
 
 
 def _without_headers(records: DataFrame, columns: list[str]) -> DataFrame:
@@ -61,10 +75,3 @@ def _without_headers(records: DataFrame, columns: list[str]) -> DataFrame:
     wrong = F.raise_error(F.concat(F.lit("CSV header does not conform to the listing schema in "), "source_file"))
     is_record = F.when(names == F.lit(columns), False).when(F.sort_array(names) == F.lit(sorted(columns)), wrong)
     return records.where(is_record.otherwise(True))
-
-
-def _without_line_ends(records: DataFrame) -> DataFrame:
-    """Take the CR of a CR LF off the last field. A CR that belongs to the name also ends the whole path."""
-    last, path = F.col("relative_path"), F.col("abs_filename")
-    stray = last.endswith("\r") & ~path.endswith("\r")
-    return records.withColumn("relative_path", F.when(stray, F.left(last, F.length(last) - 1)).otherwise(last))

@@ -1,6 +1,6 @@
 """Conditions that small test runs would never meet by themselves."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from itertools import count
 
@@ -11,6 +11,16 @@ from pixledger.operators import ordered, skew
 from pixledger.sources import filesystem
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings for a while."""
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+        yield
+
+
 @contextmanager
 def under_strain(spark: SparkSession) -> Iterator[None]:
     """Treat tiny tables as if they were huge and far from UTC: frequent keys are split and nothing is broadcast."""
@@ -19,12 +29,9 @@ def under_strain(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with pytest.MonkeyPatch.context() as patch, ExitStack() as restore:
+    with pytest.MonkeyPatch.context() as patch, configured(spark, settings):
         patch.setattr(skew, "MIN_SLICE_ROWS", 3)
         patch.setattr(ordered, "STRETCH_POINTS", 8)
-        for name, value in settings.items():
-            restore.callback(spark.conf.set, name, spark.conf.get(name))
-            spark.conf.set(name, value)
         yield
 
 

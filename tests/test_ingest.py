@@ -7,9 +7,11 @@ from pyspark.sql import DataFrameWriter
 
 from pixledger.plans.ingest import export_tables, import_table, load_listing
 from pixledger.schemas import CATALOG, LISTINGS, MALFORMED_LISTING_ROWS, STATE_TABLES
+from pixledger.sources import csv_records
 from pixledger.sources.database import SHARD, embedded_database
 from pixledger.sources.warehouse import Warehouse
 from tests.comparing import in_order, rows
+from tests.hardships import configured
 from tests.libraries import DAY_1, awkward_library, catalogued, frame, listed
 
 TRASH = LISTINGS["trash"]
@@ -33,10 +35,28 @@ def through_csv(state, folder, records, line_end):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_any_path_survives_csv(state, tmp_path, line_end):
-    records = [*ODD_RECORDS, listed("/m/a\r", DAY_1), listed("/m/a\r\n", DAY_1)]
+    records = [*ODD_RECORDS, listed("/m/a\r", DAY_1), listed("/m/a\r\n", DAY_1), ("a", 1, 2, DAY_1, "/m", "b\r")]
     assert through_csv(state, tmp_path, records, line_end) == in_order(records)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_is_read_by_many_tasks_even_where_they_start_inside_quotes(spark, state, tmp_path, line_end):
+    lookalike = "\n".join(['a,1,2,2025-06-27,/m,"r"', "", "b,1,2,2025-06-27,/m,r", HEADER] * 60)
+    records = [*ODD_RECORDS[:250], listed(lookalike, DAY_1), listed('"\n' * 900, DAY_1), *ODD_RECORDS[-50:]]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        assert through_csv(state, tmp_path, records, line_end) == in_order(records)
+        assert csv_records._followed_lines(spark, f"{tmp_path}/listing.csv").select("split").distinct().count() > 20
+
+
+def test_stray_quotes_damage_only_their_own_records_and_the_header_tells_the_line_ending(strained, state, tmp_path):
+    paths = ['5" disk', "after a bare quote", '"closed" early', '"never closed', "after an open quote"]
+    lines = [HEADER, *(f"{path},1,2,2025-06-27 02:00:00,/m,ends in\r" for path in paths)]
+    (tmp_path / "listing.csv").write_bytes("\n".join(lines).encode())
+    load_listing(state, str(tmp_path / "listing.csv"), "csv", "trash")
+    assert rows(state[TRASH]) == [(paths[n], 1, 2, DAY_1, "/m", "ends in\r") for n in (0, 1, 4)]
+    assert rows(state[MALFORMED_LISTING_ROWS], "raw_record") == [(line,) for line in lines[3:5]]
+
+
 def test_malformed_records_are_quarantined_with_what_could_be_read(state, tmp_path):
     lines = ["ok,1,2,{t},/m,r", "size,1,n/a,{t},/m,r", "blank,,2,{t},/m,r", "time,1,2,noon,/m,r"]
     lines += ["short,1", "long,1,2,{t},/m,r,x"]
