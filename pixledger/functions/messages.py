@@ -11,6 +11,8 @@ from pixledger.functions.structs import fields_of, let
 METADATA_SERVICE, CAPTION_SERVICE = "metadata", "caption"
 OK, NO_REPLY, HTTP_ERROR, BAD_BODY = "ok", "no_reply", "http_error", "bad_body"
 TIMEOUT, CALL_FAILED = "timeout", "call_failed"
+# Bad Gateway, Service Unavailable and Gateway Timeout. Any other error is blamed on the subject.
+UNAVAILABLE = (502, 503, 504)
 
 _BASE64 = r"\A[A-Za-z0-9+/]*+={0,2}\z"
 

@@ -3,16 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
 COLLECTION, ARCHIVE, TRASH = ZONES = ("collection", "archive", "trash")
+RUN_DATE = "run_date"
 
 _TEXT, _BYTES, _TIME, _FLAG = T.StringType(), T.BinaryType(), T.TimestampType(), T.BooleanType()
 _INT, _LONG, _DOUBLE = T.IntegerType(), T.LongType(), T.DoubleType()
 
 
+def _struct(**fields: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
+
+
+# A preview lies in the preview store under its digest as `id`, or in the given table `source` under a path.
+PREVIEW_REFERENCE = _struct(source=_TEXT, id=_TEXT, bytes=_INT)
+
+
+@dataclass(frozen=True)
+class Partition:
+    """A column by which a table's folders are divided, and the SQL that derives it from the table's own."""
+
+    name: str
+    kind: T.DataType
+    formula: str
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table. Files enforce neither `key` nor required columns; `operators.quality` checks both."""
@@ -20,6 +38,7 @@ class Table:
     name: str
     schema: T.StructType
     key: tuple[str, ...]
+    partition: Partition | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -29,12 +48,30 @@ class Table:
     def required(self) -> list[str]:
         return [field.name for field in self.schema if not field.nullable]
 
+    @property
+    def has_previews(self) -> bool:
+        return "preview" in self.columns and self.schema["preview"].dataType == _BYTES and self != PREVIEWS
+
+    @property
+    def light(self) -> Table:
+        """The table as jobs store it, with references in place of previews."""
+        if not self.has_previews:
+            return self
+        reference = T.StructField("preview", PREVIEW_REFERENCE)
+        return replace(self, schema=T.StructType([reference if one.name == "preview" else one for one in self.schema]))
+
 
 def _table(name: str, columns: dict[str, T.DataType], key: Sequence[str] = (), optional: Sequence[str] = ()) -> Table:
     fields = [T.StructField(column, kind, column in optional) for column, kind in columns.items()]
     return Table(name, T.StructType(fields), tuple(key))
 
 
+def _by_run_date(name: str, columns: dict[str, T.DataType], optional: Sequence[str] = ()) -> Table:
+    """A table that every run appends to, partitioned by the UTC date of the run time in its first column."""
+    formula = f"date_from_unix_date(CAST(floor(unix_seconds({next(iter(columns))}) / 86400) AS INT))"
+    return replace(_table(name, columns, optional=optional), partition=Partition(RUN_DATE, T.DateType(), formula))
+
+
 # Inputs written by the crawler and by the recorder of service calls.
 
 _LISTED = dict(
@@ -42,6 +79,9 @@ _LISTED = dict(
 )
 _ANSWER = dict(status=_INT, body=_TEXT)
 _CALL = dict(**_ANSWER, replied_at=_TIME, elapsed_ms=_INT)
+# A subject's last call, its `earlier` ones in the same run, and whether its task has `halted` for an outage.
+_TRIES = dict(**_CALL, earlier=T.ArrayType(_struct(**_CALL)), halted=_FLAG)
+LIVE_ANSWER = _struct(**_TRIES)
 
 LISTINGS = {zone: _table(f"tree_{zone}", _LISTED) for zone in ZONES}
 SERVICE_REPLIES = _table(
@@ -90,6 +130,23 @@ DELETED_LOG = _table(
 )
 STATE_TABLES = (CATALOG, METADATA, CAPTIONS, CAPTION_CONF, CONF_SELECTION, LOG, DELETED_LOG)
 
+PREVIEWS = _table("previews", dict(preview_id=_TEXT, preview=_BYTES), key=["preview_id"])
+
+_CHANGED = dict(
+    abs_filename=_TEXT,
+    type=_TEXT,
+    size=_LONG,
+    hash=_TEXT,
+    preview=PREVIEW_REFERENCE,
+    has_exif=_FLAG,
+    logged_hash=_TEXT,
+    metadata_add_ts=_TIME,
+    caption_conf_id=_LONG,
+    create_ts=_TIME,
+)
+# The change feed, whose rows `operators.changes` describes. `version` is the number of their commit.
+CHANGES = _table("changes", dict(version=_LONG, sign=_LONG, **_CHANGED), optional=[*_CHANGED])
+
 # What the jobs did, and what they set aside.
 
 MALFORMED_LISTING_ROWS = _table(
@@ -97,18 +154,19 @@ MALFORMED_LISTING_ROWS = _table(
     dict(type=_TEXT, **_LISTED, raw_record=_TEXT, source_file=_TEXT),
     optional=[*_LISTED, "raw_record"],
 )
-SYNC_JOURNAL = _table("sync_journal", dict(run_ts=_TIME, abs_filename=_TEXT, action=_TEXT))
+SYNC_JOURNAL = _by_run_date("sync_journal", dict(run_ts=_TIME, abs_filename=_TEXT, action=_TEXT))
 # The rows that contradict each other share their key here, and are replaced together.
 SYNC_QUARANTINE = _table("sync_quarantine", dict(type=_TEXT, **_LISTED), key=["abs_filename", "snapshot_time"])
 CARRIED_MOVES = _table("carried_moves", dict(run_ts=_TIME, abs_filename=_TEXT, moved_from=_TEXT))
 SKIP_LIST = _table("skip_list", dict(abs_filename=_TEXT), key=["abs_filename"])
-PENDING_METADATA = _table("pending_metadata_answers", dict(subject=_TEXT, **_CALL), optional=[*_CALL])
+PENDING_METADATA = _table("pending_metadata_answers", dict(subject=_TEXT, **_TRIES), optional=[*_TRIES])
 PENDING_CAPTIONS = _table(
-    "pending_caption_answers", dict(subject=_TEXT, caption_conf_id=_LONG, **_CALL), optional=[*_CALL]
+    "pending_caption_answers", dict(subject=_TEXT, caption_conf_id=_LONG, **_TRIES), optional=[*_TRIES]
 )
-METADATA_ATTEMPTS = _table("metadata_attempts", dict(run_ts=_TIME, abs_filename=_TEXT, outcome=_TEXT))
-CAPTION_ATTEMPTS = _table(
-    "caption_attempts", dict(run_ts=_TIME, hash=_TEXT, abs_filename=_TEXT, caption_conf_id=_LONG, outcome=_TEXT)
+METADATA_ATTEMPTS = _by_run_date("metadata_attempts", dict(run_ts=_TIME, abs_filename=_TEXT, outcome=_TEXT, tries=_INT))
+CAPTION_ATTEMPTS = _by_run_date(
+    "caption_attempts",
+    dict(run_ts=_TIME, hash=_TEXT, abs_filename=_TEXT, caption_conf_id=_LONG, outcome=_TEXT, tries=_INT),
 )
 METADATA_RUNS = _table("metadata_runs", dict(run_ts=_TIME, attempts=_LONG, stored=_LONG, failed=_LONG), ["run_ts"])
 CAPTION_RUNS = _table("caption_runs", dict(run_ts=_TIME, attempts=_LONG, stored=_LONG, failed=_LONG), ["run_ts"])
@@ -126,6 +184,8 @@ UNUSABLE_REPLIES = _table(
     key=["reply_id"],
     optional=[*_ANSWER],
 )
+HALTED_RUNS = _table("halted_runs", dict(run_ts=_TIME, service=_TEXT, unasked=_LONG), key=["run_ts", "service"])
+PURGED_PREVIEWS = _by_run_date("purged_previews", dict(run_ts=_TIME, preview_id=_TEXT, preview_bytes=_LONG))
 JOB_TABLES = (
     MALFORMED_LISTING_ROWS,
     SYNC_JOURNAL,
@@ -139,11 +199,13 @@ JOB_TABLES = (
     CAPTION_ATTEMPTS,
     CAPTION_FAILURES,
     UNUSABLE_REPLIES,
+    HALTED_RUNS,
+    PURGED_PREVIEWS,
 )
 
 # Marts. The first five are histories, stamped with the run time in `ts`.
 
-COVERAGE_HISTORY = _table(
+COVERAGE_HISTORY = _by_run_date(
     "coverage_counts",
     dict(
         ts=_TIME,
@@ -159,12 +221,12 @@ COVERAGE_HISTORY = _table(
     ),
     optional=["metadata_ratio"],
 )
-EXTENSION_HISTORY = _table(
+EXTENSION_HISTORY = _by_run_date(
     "files_and_types", dict(ts=_TIME, file_type=_TEXT, cnt=_LONG), optional=["ts", "file_type", "cnt"]
 )
-TOTAL_HISTORY = _table("total_count_by_type", dict(ts=_TIME, type=_TEXT, count=_LONG))
-PREVIEW_HISTORY = _table("preview_count_by_type", dict(ts=_TIME, type=_TEXT, count=_LONG))
-CAPTION_HISTORY = _table(
+TOTAL_HISTORY = _by_run_date("total_count_by_type", dict(ts=_TIME, type=_TEXT, count=_LONG))
+PREVIEW_HISTORY = _by_run_date("preview_count_by_type", dict(ts=_TIME, type=_TEXT, count=_LONG))
+CAPTION_HISTORY = _by_run_date(
     "caption_count_by_type", dict(ts=_TIME, type=_TEXT, caption_conf_id=_LONG, model=_TEXT, count=_LONG)
 )
 DUPLICATES = _table(
@@ -175,9 +237,32 @@ DUPLICATES = _table(
 )
 MART_TABLES = (COVERAGE_HISTORY, EXTENSION_HISTORY, TOTAL_HISTORY, PREVIEW_HISTORY, CAPTION_HISTORY, DUPLICATES)
 
-# Derived tables: the keyword index and those that the streaming jobs keep current.
+# What marts that follow the change feed keep from one refresh to the next.
+
+APPLIED_CHANGES = _table("applied_changes", dict(source=_TEXT, version=_LONG))
+MART_TOTALS = _table(
+    "mart_totals",
+    dict(mart=_TEXT, item=_TEXT, caption_conf_id=_LONG, value=_LONG),
+    key=["mart", "item", "caption_conf_id"],
+    optional=["caption_conf_id"],
+)
+MART_LEDGER = _table(
+    "mart_ledger",
+    dict(hash=_TEXT, abs_filename=_TEXT, type=_TEXT, preview=PREVIEW_REFERENCE, caption_conf_id=_LONG, sign=_LONG),
+    optional=["abs_filename", "type", "preview", "caption_conf_id"],
+)
+
+# Derived tables: the search indexes and those that the streaming jobs keep current.
 
 WORD_INDEX = _table("word_index", dict(word=_TEXT, hash=_TEXT, occurrences=_LONG, files=_LONG), key=["word", "hash"])
+GRAM_POSTINGS = _table(
+    "gram_postings", dict(gram=_TEXT, shard=_INT, files=_INT, slots=T.ArrayType(_INT)), key=["gram", "shard"]
+)
+_INDEXED = dict(shard=_INT, slot=_INT, abs_filename=_TEXT, path_text=_TEXT, caption_text=_TEXT)
+INDEXED_TEXTS = replace(
+    _table("indexed_texts", _INDEXED, key=["shard", "slot"], optional=["caption_text"]),
+    partition=Partition("shelf", _INT, "shard % 1024"),
+)
 UNKNOWN_FILES = _table(
     "unknown_files", dict(abs_filename=_TEXT, first_seen=_TIME, last_seen=_TIME, max_size=_LONG), key=["abs_filename"]
 )
@@ -206,6 +291,11 @@ CAPTION_DELAYS = _table(
     dict(abs_filename=_TEXT, hash=_TEXT, metadata_add_ts=_TIME, caption_ts=_TIME, delay_us=_LONG),
     key=["abs_filename"],
 )
+_RECEIVED = dict(abs_filename=_TEXT, size=_LONG, caption_conf_id=_LONG, event_ts=_TIME)
+RECEIVED_CHANGES = _table(
+    "received_changes", dict(hash=_TEXT, kind=_TEXT, version=_LONG, sign=_LONG, **_RECEIVED), optional=[*_RECEIVED]
+)
 DERIVED_TABLES = (WORD_INDEX, UNKNOWN_FILES, REPLIED_METADATA, DUPLICATE_COUNTS, ALBUM, SERVICE_HEALTH, CAPTION_DELAYS)
 
 ALL_TABLES = (*LISTINGS.values(), SERVICE_REPLIES, *STATE_TABLES, *JOB_TABLES, *MART_TABLES, *DERIVED_TABLES)
+PREVIEW_TABLES = tuple(table for table in ALL_TABLES if table.has_previews)

@@ -25,6 +25,12 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The default of 4096 rows would put nearly a gigabyte of large previews into one batch.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Lets Spark filter the previews of a given table at their scan by up to some ten million wanted paths.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(2**24),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": str(2**24),
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**27),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(2**27),
     # Streams keep state for every key they have seen, which must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

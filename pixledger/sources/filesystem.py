@@ -36,6 +36,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    system, located = locate(spark, path)
+    system.mkdirs(located)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The greatest path that matches a glob pattern, if any does."""
     system, located = locate(spark, pattern)

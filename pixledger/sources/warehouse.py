@@ -3,43 +3,53 @@
 Parquet cannot be updated in place, and a sync changes four tables at once. So a job writes new folders and then
 publishes one small pointer to the folders now in force. Spark lists the files in them, as for any other table.
 
-    <location>/<table>.parquet         a table as it was given, partitioned or not (optional)
-    <location>/data/<table>/<id>/      a whole table, or the rows of one append; never modified
-    <location>/versions/<n>.json       the pointer, and the runs finished so far
-    <location>/feeds/<table>/<n>/      the rows that version n announced to streams
-
-A job that stops early leaves only folders that no pointer names. One job at a time may write to a location.
+    <location>/<table>.parquet                 a table as it was given, partitioned or not (optional)
+    <location>/data/<table>/<id>/append=<n>/   a whole table, and each append since; never modified
+    <location>/data/previews/<id>/             the previews that the written tables refer to
+    <location>/inboxes/<table>/<id>/           files that running tasks add to a table themselves
+    <location>/versions/<n>.json               the pointer, whose size does not grow with the number of runs
+    <location>/feeds/<table>/<n>/              the rows that version n announced to streams
+
+A job that stops early leaves only folders that no pointer counts. One job at a time may write to a location.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
+from functools import reduce
 from typing import Literal
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pixledger.functions.previews import given_reference, holds_bytes, stored_reference
 from pixledger.functions.times import from_micros, to_micros
-from pixledger.schemas import Table
+from pixledger.schemas import PREVIEW_TABLES, PREVIEWS, Table
 from pixledger.sources import filesystem
-from pixledger.sources.tables import conform, read_folders
-
-# As fast as the default codec, which cannot compress hexadecimal hashes.
-_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+from pixledger.sources.folders import COMPRESSION, Folder, with_partition
+from pixledger.sources.previews import PreviewStore
+from pixledger.sources.tables import conform, empty_table, read_folders
 
 
 @dataclass(frozen=True)
 class Change:
-    """What one commit writes for one table: rows, or a function of the stored ones. Made by the functions below."""
+    """What one commit writes for one table. Made by the functions below.
+
+    Previews may come as references of the same warehouse, or as bytes, which go to its preview store. Rows with bytes
+    are read twice, and must be the same both times.
+    """
 
     table: Table
     kind: Literal["append", "replace", "announce"]
-    rows: Callable[[DataFrame], DataFrame] | DataFrame | None
+    rows: DataFrame | None
+    combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
 
 def append_rows(table: Table, rows: DataFrame) -> Change:
@@ -62,32 +72,53 @@ def announce_rows(table: Table, rows: DataFrame) -> Change:
     return Change(table, "announce", rows)
 
 
-def upsert_rows(table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> Change:
-    """Add rows in place of the stored ones with the keys in `replacing`, by default the rows' own keys."""
-    keys, rows = (rows if replacing is None else replacing).select(*table.key), conform(rows, table)
-    return Change(table, "replace", lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows))
+def combine_rows(table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Change:
+    """Replace a table by a function of its stored rows and some new ones. Both have references for previews."""
+    return Change(table, "replace", rows, combine)
+
+
+def upsert_rows(table: Table, rows: DataFrame) -> Change:
+    """Add rows in place of the stored ones with the same keys."""
+    keys = rows.select(*table.key)
+    return combine_rows(table, rows, lambda stored, new: stored.join(keys, keys.columns, "left_anti").unionByName(new))
 
 
 def merge_rows(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> Change:
     """Add rows, letting `combine` reduce them and the stored rows with the same keys to one row per key."""
     keys = rows.select(*table.key).distinct()
 
-    def merged(stored: DataFrame) -> DataFrame:
-        rivals = stored.join(keys, keys.columns, "left_semi").unionByName(conform(rows, table))
+    def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+        rivals = stored.join(keys, keys.columns, "left_semi").unionByName(new)
         return stored.join(keys, keys.columns, "left_anti").unionByName(combine(rivals))
 
-    return Change(table, "replace", merged)
+    return combine_rows(table, rows, merged)
 
 
 @dataclass(frozen=True)
 class _Pointer:
+    """`latest` has each job's newest run, `finished` the runs of this commit, and `origins` what was branched from."""
+
     number: int
     base: str
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    runs: dict[str, list[int]] = field(default_factory=dict)
+    folders: dict[str, list[Folder]] = field(default_factory=dict)
+    latest: dict[str, int] = field(default_factory=dict)
+    origins: dict[str, int] = field(default_factory=dict)
+    finished: dict[str, int] = field(default_factory=dict)
     announced: dict[str, str] = field(default_factory=dict)
     batch: str | None = None
 
+    @staticmethod
+    def parse(text: str) -> _Pointer:
+        fields = json.loads(text)
+        for folders in fields["folders"].values():
+            folders[:] = [Folder(**folder | {"skipped": tuple(folder["skipped"])}) for folder in folders]
+        return _Pointer(**fields)
+
+    def next(self, runs: Mapping[str, datetime] | None = None, batch: str | None = None) -> _Pointer:
+        finished = {job: to_micros(moment) for job, moment in (runs or {}).items()}
+        latest = self.latest | {job: max(micros, self.latest.get(job, micros)) for job, micros in finished.items()}
+        return _Pointer(self.number + 1, self.base, dict(self.folders), latest, self.origins, finished, {}, batch)
+
 
 class Warehouse:
     """The tables at one location. DataFrames keep showing the version they were read from."""
@@ -98,22 +129,53 @@ class Warehouse:
         self.location = filesystem.qualified(spark, str(location))
         self._pointer = _Pointer(0, self.location)
         if newest := filesystem.last_match(spark, f"{filesystem.literal(self.location)}/versions/*.json"):
-            self._pointer = _Pointer(**json.loads(filesystem.read_text(spark, newest)))
+            self._pointer = _Pointer.parse(filesystem.read_text(spark, newest))
         elif not create and not filesystem.exists(spark, self.location):
             raise FileNotFoundError(self.location)
 
     def __getitem__(self, table: Table) -> DataFrame:
-        """Read a table. One that was never written is empty."""
-        folders = self.folders(table)
-        if len(folders) > 1 and folders[0] == self.given_path(table):
-            # The given table may be partitioned, and one scan cannot mix layouts.
-            given, added = (read_folders(self.spark, some, table) for some in (folders[:1], folders[1:]))
-            return given.union(added)
-        return read_folders(self.spark, folders, table)
+        """Read a table as it is declared. One that was never written is empty."""
+        given, written = self._parts(table)
+        if table.has_previews and written:
+            written = [self.previews.attach(self._united(written, table))]
+        rows = self._united(given + written, table)
+        return rows.drop(table.partition.name) if table.partition else rows
 
     def __contains__(self, table: Table) -> bool:
         """Whether the table was ever written, even without rows."""
-        return table.name in self._pointer.folders or bool(self.folders(table))
+        return table.name in self._pointer.folders or bool(self._folders(table))
+
+    def light(self, table: Table) -> DataFrame:
+        """Read a table with references in place of its previews, if it has any. `previews.fetch` resolves them."""
+        if not table.has_previews:
+            return self[table]
+        given, written = self._parts(table)
+        referring = [rows.withColumn("preview", given_reference(table.name)) for rows in given]
+        return self._united(referring + written, table.light)
+
+    def partitioned(self, table: Table) -> DataFrame:
+        """Read a table along with its partition column, if it has one. A filter on that column skips whole folders."""
+        if not table.partition:
+            return self[table]
+        given, written = self._parts(table)
+        return self._united(given + written, table)
+
+    def announcements(self, table: Table, after: int) -> DataFrame:
+        """The rows that the versions after a given one, up to this one, have announced for a table."""
+        self._release_feeds()
+        feeds = (self._feed_folder(table, number) for number in range(after + 1, self.version + 1))
+        return read_folders(self.spark, [feed for feed in feeds if filesystem.exists(self.spark, feed)], table)
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._pointer.number
+
+    @property
+    def previews(self) -> PreviewStore:
+        """Everything that the tables' references can name."""
+        given = [Folder(self.given_path(one)) for one in PREVIEW_TABLES if self.given_path(one) in self.folders(one)]
+        return PreviewStore(self.spark, list(dict.fromkeys(given + self._pointer.folders.get(PREVIEWS.name, []))))
 
     def given_path(self, table: Table) -> str:
         """Where other programs put a table."""
@@ -124,29 +186,43 @@ class Warehouse:
         return f"{self.location}/feeds/{table.name}"
 
     def folders(self, table: Table) -> list[str]:
-        """The folders that make up a table now: its last whole version and each append since."""
-        if table.name in self._pointer.folders:
-            return list(self._pointer.folders[table.name])
-        return [self.given_path(table)] if filesystem.exists(self.spark, self.given_path(table)) else []
+        """The folders that make up a table now: the given one, one per origin of a branch, and this location's."""
+        return [folder.path for folder in self._folders(table)]
 
     def has_run(self, job: str, moment: datetime) -> bool:
-        """Whether a commit has recorded this run."""
-        return to_micros(moment) in self._pointer.runs.get(job, ())
+        """Whether a commit has recorded this run. One before the job's newest is looked up in the earlier pointers."""
+        micros, latest = to_micros(moment), self._pointer.latest.get(job)
+        if latest is None or micros >= latest:
+            return micros == latest
+        for location, number in (self._pointer.origins | {self.location: self.version}).items():
+            reader = self.spark.read.schema("number long, finished map<string,long>")
+            pointers = reader.json(filesystem.literal(f"{location}/versions"))
+            if not pointers.where((F.col("number") <= number) & (F.col("finished")[job] == micros)).isEmpty():
+                return True
+        return False
 
     def last_run(self, job: str) -> datetime | None:
         """The latest moment that a commit has recorded for the job."""
-        return max(map(from_micros, self._pointer.runs.get(job, ())), default=None)
+        return from_micros(self._pointer.latest[job]) if job in self._pointer.latest else None
 
     def branch(self, location: str) -> Warehouse:
         """Copy the pointer to a new location, where a dry run can change tables without touching these."""
         branch = Warehouse(self.spark, location, create=True)
-        branch._publish(replace(self._pointer, announced={}))
+        origins = self._pointer.origins | ({self.location: self.version} if self.version else {})
+        branch._publish(replace(self._pointer, announced={}, origins=origins))
         return branch
 
-    def commit(self, *changes: Change, runs: Mapping[str, datetime] | None = None, batch: str | None = None) -> None:
+    def commit(
+        self,
+        *changes: Change,
+        runs: Mapping[str, datetime] | None = None,
+        batch: str | None = None,
+        follow_up: Callable[[Warehouse], Iterable[Change]] = lambda after: (),
+    ) -> None:
         """Write the changes side by side, then make them visible at once, along with the jobs' finished `runs`.
 
-        A commit with the same `batch` name as the one before it is a stream's replay, and is skipped.
+        `follow_up` sees the tables as they will be, and gives further changes for the same commit. A commit with the
+        same `batch` name as the one before it is a stream's replay, and is skipped.
         """
         names = [(change.table.name, change.kind == "announce") for change in changes]
         if len(set(names)) < len(names):
@@ -154,29 +230,84 @@ class Warehouse:
         self._release_feeds()
         if batch and batch == self._pointer.batch:
             return
+        draft = copy.copy(self)
+        draft._pointer = self._pointer.next(runs, batch)
+        draft._stage(list(changes))
+        draft._stage(list(follow_up(draft)))
+        self._publish(draft._pointer)
+        self._release_feeds()
+
+    def inbox(self, table: Table) -> str:
+        """A folder whose files are a table's rows from the moment they appear, until the table is cleared."""
+        if not self._pointer.folders.get(table.name):
+            filesystem.make_folder(self.spark, path := f"{self.location}/inboxes/{table.name}/{uuid.uuid4().hex}")
+            self._point(table, [Folder(path)])
+        return self.folders(table)[-1]
+
+    def forget_given_previews(self) -> None:
+        """Stop looking for previews in the given tables, once no row refers to them."""
+        self._point(PREVIEWS, self.previews.bucketed)
+
+    def _folders(self, table: Table) -> list[Folder]:
+        if table.name in self._pointer.folders:
+            return list(self._pointer.folders[table.name])
+        return [Folder(self.given_path(table))] if filesystem.exists(self.spark, self.given_path(table)) else []
+
+    def _parts(self, table: Table) -> tuple[list[DataFrame], list[DataFrame]]:
+        """The rows of the given folder, with previews, and those of the written ones, with references."""
+        folders, given = self._folders(table), self.given_path(table)
+        return (
+            [folder.read(self.spark, table) for folder in folders if folder.path == given],
+            [folder.read(self.spark, table.light) for folder in folders if folder.path != given],
+        )
+
+    def _united(self, parts: list[DataFrame], table: Table) -> DataFrame:
+        return reduce(DataFrame.union, parts) if parts else with_partition(empty_table(self.spark, table), table)
+
+    def _stage(self, changes: list[Change]) -> None:
+        """Write the changes and enter their folders in this draft's pointer."""
+        referring = [one.rows for one in changes if one.table.has_previews and one.kind != "announce"]
+        if referring:
+            store = self.previews
+            self._pointer.folders[PREVIEWS.name] = store.given + store.bucketed
+            if arriving := [rows.select("preview") for rows in referring if rows is not None and holds_bytes(rows)]:
+                changes.append(append_rows(PREVIEWS, store.missing(reduce(DataFrame.union, arriving))))
         with ThreadPoolExecutor() as pool:
             writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), change) for change in changes]
-
-        number, folders, announced = self._pointer.number + 1, dict(self._pointer.folders), {}
         for change, write in zip(changes, writes):
-            table, written = change.table, write.result()
             if change.kind == "announce":
-                announced[f"{self.feed_path(table)}/{number:012d}"] = written[0]
+                self._pointer.announced[self._feed_folder(change.table, self.version)] = write.result()[0].path
             else:
-                folders[table.name] = self.folders(table) + written if change.kind == "append" else written
-        finished = dict(self._pointer.runs)
-        for job, moment in (runs or {}).items():
-            finished[job] = sorted({*finished.get(job, ()), to_micros(moment)})
-        self._publish(_Pointer(number, self._pointer.base, folders, finished, announced, batch))
-        self._release_feeds()
+                self._pointer.folders[change.table.name] = write.result()
 
-    def _write(self, change: Change) -> list[str]:
-        if change.rows is None:
+    def _write(self, change: Change) -> list[Folder]:
+        """Write a change, and return the folders that its table then consists of."""
+        table, rows = change.table, change.rows
+        unused = f"{self.location}/data/{table.name}/{uuid.uuid4().hex}"
+        if rows is None:
             return []
-        rows = change.rows if isinstance(change.rows, DataFrame) else change.rows(self[change.table])
-        folder = f"{self.location}/data/{change.table.name}/{uuid.uuid4().hex}"
-        conform(rows, change.table).write.options(**_COMPRESSION).parquet(folder)
-        return [folder]
+        if change.kind == "announce":
+            conform(rows, table).write.options(**COMPRESSION).parquet(unused)
+            return [Folder(unused)]
+
+        kept = self._folders(table) if change.kind == "append" else []
+        own = kept.pop() if kept and kept[-1].path.startswith(f"{self.location}/data/{table.name}/") else None
+        if table == PREVIEWS:
+            store = self.previews
+            store.write(rows, own := own or store.new_folder(unused))
+            return [*kept, own]
+        if table.has_previews and holds_bytes(rows):
+            rows = rows.withColumn("preview", stored_reference())
+        if change.combine:
+            rows = change.combine(self.light(table), conform(rows, table.light))
+        return [*kept, (own or Folder(unused, appends=0)).append(conform(rows, table.light), table)]
+
+    def _feed_folder(self, table: Table, number: int) -> str:
+        return f"{self.feed_path(table)}/{number:012d}"
+
+    def _point(self, table: Table, folders: list[Folder]) -> None:
+        self._release_feeds()
+        self._publish(replace(self._pointer.next(), folders=self._pointer.folders | {table.name: folders}))
 
     def _publish(self, pointer: _Pointer) -> None:
         path = f"{self.location}/versions/{pointer.number:012d}.json"
@@ -184,7 +315,7 @@ class Warehouse:
         self._pointer = pointer
 
     def _release_feeds(self) -> None:
-        """Move committed announcements to where streams look. If a job stopped before that, the next commit does."""
+        """Move committed announcements to where streams look. If a job stopped before that, the next one does."""
         for feed, written in self._pointer.announced.items():
             if filesystem.exists(self.spark, written):
                 filesystem.rename(self.spark, written, feed)
