@@ -2,30 +2,36 @@
 
 A service takes one row per question, with the `subject` asked about and the `request` text. It returns the same rows
 with `status` and `body` in place of the request. The status is null where no reply came. A service that really calls
-out also adds `replied_at` and `elapsed_ms`, and the jobs then record its calls.
+out adds the other columns of `schemas.LIVE_ANSWER`, and the jobs then record its calls. If it finds the other side
+down, it leaves out the questions that it no longer asked.
 """
 
 from __future__ import annotations
 
-import time
+import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pixledger.functions.messages import CALL_FAILED, TIMEOUT
-from pixledger.schemas import SERVICE_REPLIES
+from pixledger.schemas import LIVE_ANSWER, Table
+from pixledger.sources.calling import ASK_ONCE, Caller, CallPolicy, publish_answers
+from pixledger.sources.tables import padded
 from pixledger.sources.transports import Transport, http_transport
 
 Service = Callable[[DataFrame], DataFrame]
 
 CALLS_PER_TASK = 4
 METADATA_TIME_LIMIT, CAPTION_TIME_LIMIT = 60.0, 300.0
+USUAL_POLICY = CallPolicy()
 
-_REPLY = T.StructType([SERVICE_REPLIES.schema[name] for name in ("status", "body", "replied_at", "elapsed_ms")])
+# With this version of Hadoop's committer, a task's files appear when the task ends, not when the whole job does.
+_COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def deal_out(rows: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
@@ -36,46 +42,72 @@ def deal_out(rows: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
     return rows.repartition(tasks or rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(key))
 
 
-def live_service(transport: Transport, tasks: int | None = None, calls_per_task: int = CALLS_PER_TASK) -> Service:
-    """Call a transport from the executors, at most `tasks` times `calls_per_task` calls at once.
+@dataclass(frozen=True)
+class _LiveService:
+    transport: Transport
+    tasks: int | None
+    calls_per_task: int
+    policy: CallPolicy
 
-    A call without a reply has neither status nor duration, and does not stop the others. Its body says whether it ran
-    out of time or failed otherwise, and why. A retried task repeats its calls, so a service must tolerate that.
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        dealt, new_caller = self._dealt(requests)
+        schema = T.StructType([*requests.drop("request").schema, *LIVE_ANSWER])
+        return dealt.mapInArrow(lambda batches: map(new_caller().answer, batches), schema)
+
+    def deliver(self, requests: DataFrame, folder: str, portion: int) -> None:
+        (dealt, new_caller), job = self._dealt(requests), uuid.uuid4().hex
+
+        def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            publish_answers(new_caller(), batches, folder, f"{job}-{TaskContext.get().partitionId():06d}", portion)
+            return iter(())
+
+        # A repeated task sees the same order, but each job another, so subjects that always fail cannot block the rest.
+        ordered = dealt.sortWithinPartitions(F.xxhash64(F.lit(job), "subject"), "subject")
+        ordered.mapInArrow(publish, "nothing int").write.format("noop").mode("append").save()
+
+    def _dealt(self, requests: DataFrame) -> tuple[DataFrame, Callable[[], Caller]]:
+        wanted = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+        tasks = min(wanted, self.policy.most_tasks(self.calls_per_task))
+        new_caller = partial(Caller, self.transport, self.policy.share(tasks), self.calls_per_task)
+        return deal_out(requests, "subject", tasks), new_caller
+
+
+def live_service(
+    transport: Transport, tasks: int | None = None, calls_per_task: int = CALLS_PER_TASK, policy: CallPolicy = ASK_ONCE
+) -> Service:
+    """Call a transport from the executors under a policy, at most `tasks` times `calls_per_task` calls at once.
+
+    Each task gets an equal share of the policy's limits, so a low outage limit also means fewer tasks. A call without
+    a reply has neither status nor duration. Its body says whether it ran out of time or failed otherwise, and why. A
+    retried task repeats the calls whose answers were not stored, so a service must tolerate that.
     """
+    return _LiveService(transport, tasks, calls_per_task, policy)
 
-    def attempt(request: str) -> tuple[int | None, str, int, int | None]:
-        started = time.monotonic()
-        try:
-            return *transport(request), time.time_ns() // 1000, round(1000 * (time.monotonic() - started))
-        except Exception as failure:
-            timed_out = isinstance(getattr(failure, "reason", failure), TimeoutError)
-            return None, f"{TIMEOUT if timed_out else CALL_FAILED}: {failure!r}", time.time_ns() // 1000, None
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(calls_per_task) as pool:
-            call_each = pool.map if calls_per_task > 1 else map
-            for batch in batches:
-                kinds = pa.int32(), batch["request"].type, pa.timestamp("us", "UTC"), pa.int32()
-                replies = zip(*call_each(attempt, batch["request"].to_pylist()))
-                for name, values, kind in zip(_REPLY.fieldNames(), replies, kinds):
-                    batch = batch.append_column(name, pa.array(values, kind))
-                yield batch.drop_columns("request")
 
-    def ask(requests: DataFrame) -> DataFrame:
-        schema = T.StructType([*requests.drop("request").schema, *_REPLY])
-        return deal_out(requests, "subject", tasks).mapInArrow(answer, schema)
+def deliver_answers(service: Service, requests: DataFrame, folder: str, table: Table, portion: int) -> None:
+    """Ask all questions in one pass whose tasks add their answers to a folder, so that a stop loses few of them.
 
-    return ask
+    The tasks of a live service do so after each `portion` of subjects, and need a folder that PyArrow can reach: a
+    mounted one, or one in HDFS, S3 or GCS. Those of other services do so when they end.
+    """
+    if isinstance(service, _LiveService):
+        service.deliver(requests, folder, portion)
+    else:
+        padded(service(requests), table).write.options(**_COMMIT_EACH_TASK).parquet(folder, mode="append")
 
 
-def http_metadata_service(url: str, time_limit: float = METADATA_TIME_LIMIT, tasks: int | None = None) -> Service:
+def http_metadata_service(
+    url: str, time_limit: float = METADATA_TIME_LIMIT, tasks: int | None = None, policy: CallPolicy = USUAL_POLICY
+) -> Service:
     """A metadata service that takes GET requests with a JSON body."""
-    return live_service(http_transport(url, "GET", time_limit), tasks)
+    return live_service(http_transport(url, "GET", time_limit), tasks, policy=policy)
 
 
-def http_caption_model(url: str, time_limit: float = CAPTION_TIME_LIMIT, tasks: int | None = None) -> Service:
+def http_caption_model(
+    url: str, time_limit: float = CAPTION_TIME_LIMIT, tasks: int | None = None, policy: CallPolicy = USUAL_POLICY
+) -> Service:
     """A vision model's generate endpoint, which takes POST requests. Each task keeps one picture in flight."""
-    return live_service(http_transport(url, "POST", time_limit), tasks, calls_per_task=1)
+    return live_service(http_transport(url, "POST", time_limit), tasks, calls_per_task=1, policy=policy)
 
 
 def recorded_service(replies: DataFrame, name: str) -> Service:

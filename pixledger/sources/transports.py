@@ -1,6 +1,6 @@
 """Ways to send one request to a service. A transport maps request text to (HTTP status, body) or raises.
 
-Transports run inside Spark tasks. The two offline ones need no network and let a run be rehearsed.
+Transports run inside Spark tasks. The offline ones need no network and let a run be rehearsed.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ import base64
 import hashlib
 import json
 import sys
+import threading
 import time
 import urllib.error
 import urllib.request
@@ -64,3 +65,31 @@ def offline_caption_model(request: str) -> tuple[int, str]:
     if len(image) < 100:
         return 500, json.dumps({"error": "image too small"})
     return 200, json.dumps({"response": f"{asked['model']}:{hashlib.md5(image, usedforsecurity=False).hexdigest()}"})
+
+
+def offline_outage(request: str) -> tuple[int, str]:
+    """Answer as a service does that is down."""
+    return 503, json.dumps({"error": "rehearsed outage"})
+
+
+def faltering(transport: Transport) -> Transport:
+    """An offline service that is down for the first 0, 1 or 2 tries of a subject, by the length of its path or image.
+
+    It then answers as usual, but with status 500 in place of a timeout.
+    """
+    failed = {}
+
+    def send(request: str) -> tuple[int, str]:
+        asked = json.loads(request)
+        subject = asked["path"].encode() if "path" in asked else base64.b64decode(asked["images"][0])
+        # Contents may share a preview, but the tries of one subject follow each other in one thread.
+        key = threading.get_ident(), request
+        if (tries := failed.pop(key, 0)) < len(subject) % 3:
+            failed[key] = tries + 1
+            return offline_outage(request)
+        try:
+            return transport(request)
+        except TimeoutError:
+            return 500, json.dumps({"error": "rehearsed failure"})
+
+    return send
