@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixledger.functions import messages
+from pixledger.functions.text import words
 from pixledger.functions.times import instant, utc_month
 from pixledger.operators.ordered import Stretches, number_in_time
-from pixledger.operators.sieve import sift
 from pixledger.operators.skew import greatest_row, spread_join
 from pixledger.schemas import CAPTIONS
 from pixledger.sources.services import Service
@@ -72,21 +72,9 @@ def uncaptioned(metadata: DataFrame, captions: DataFrame, *columns: str) -> Data
     return _representatives(metadata, *columns).join(captions.select("hash").distinct(), "hash", "left_anti")
 
 
-def possibly_uncaptioned(metadata: DataFrame, captions: DataFrame) -> DataFrame:
-    """The metadata without nearly all rows of captioned contents, which are told by their hashes alone."""
-    hashes = metadata.select("hash", F.lit(False).alias("captioned")).union(captions.select("hash", F.lit(True)))
-    return sift(metadata, hashes.groupBy("hash").agg(F.bool_or("captioned").alias("done")).where("NOT done"), "hash")
-
-
-def with_previews(files: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Fetch the previews of chosen paths. This pays where few are chosen, or where choosing takes several shuffles."""
-    return files.join(metadata.select("abs_filename", "preview"), "abs_filename")
-
-
 def caption_backlog(metadata: DataFrame, captions: DataFrame) -> DataFrame:
     """One row per uncaptioned content, with the preview and path of the file that represents it."""
-    waiting = possibly_uncaptioned(metadata, captions)
-    return uncaptioned(waiting, captions, "preview").select("hash", "preview", "abs_filename")
+    return uncaptioned(metadata, captions, "preview").select("hash", "preview", "abs_filename")
 
 
 def caption_backlog_page(metadata: DataFrame, captions: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -97,7 +85,8 @@ def caption_backlog_page(metadata: DataFrame, captions: DataFrame, page_size: in
         F.collect_list(F.struct("hash", "abs_filename")).alias("page"),
         (F.sum("candidates") >= page_size).alias("has_more_pages"),
     ).select(F.inline("page"), "has_more_pages")
-    return with_previews(F.broadcast(page), metadata).select("hash", "preview", "abs_filename", "has_more_pages")
+    shown = F.broadcast(page).join(metadata.select("abs_filename", "preview"), "abs_filename")
+    return shown.select("hash", "preview", "abs_filename", "has_more_pages")
 
 
 def recaption_backlog(metadata: DataFrame, captions: DataFrame, selection: DataFrame) -> DataFrame:
@@ -105,7 +94,7 @@ def recaption_backlog(metadata: DataFrame, captions: DataFrame, selection: DataF
     marked = captions.withColumn("is_current", F.col("caption_conf_id") == current_selection(selection).scalar())
     outdated = greatest_row(marked, ["hash"], RECENCY[:2], F.bool_or("is_current").alias("is_current"))
     outdated = outdated.where(~F.col("is_current"))
-    backlog = outdated.join(_representatives(sift(metadata, outdated, "hash"), "preview"), "hash")
+    backlog = outdated.join(_representatives(metadata, "preview"), "hash")
     return backlog.select(
         "hash",
         "abs_filename",
@@ -115,18 +104,21 @@ def recaption_backlog(metadata: DataFrame, captions: DataFrame, selection: DataF
     )
 
 
+def caption_requests(backlog: DataFrame, conf: CaptionConf) -> DataFrame:
+    """The questions for a model, with the hash as subject. The backlog must hold the previews' bytes."""
+    return backlog.select(
+        F.col("hash").alias("subject"),
+        F.lit(conf.id).cast("long").alias("caption_conf_id"),
+        messages.caption_request(conf.model, conf.prompt, F.col("preview")).alias("request"),
+    )
+
+
 def generate_captions(backlog: DataFrame, conf: CaptionConf, model: Service) -> DataFrame:
     """Show each preview to the model, giving (subject, caption_conf_id, status, body) with the hash as subject.
 
     Every action asks again, so store the result.
     """
-    return model(
-        backlog.select(
-            F.col("hash").alias("subject"),
-            F.lit(conf.id).cast("long").alias("caption_conf_id"),
-            messages.caption_request(conf.model, conf.prompt, F.col("preview")).alias("request"),
-        )
-    )
+    return model(caption_requests(backlog, conf))
 
 
 def decode_captions(answers: DataFrame, backlog: DataFrame) -> DataFrame:
@@ -205,3 +197,26 @@ def caption_conf_audit(captions: DataFrame, selection: DataFrame, conf: DataFram
         .join(conf.select(F.col("id").alias("caption_conf_id"), "model"), "caption_conf_id", "left")
         .select("selected_conf_id", "caption_conf_id", "model", "captions", "hashes", "first_ts", "last_ts")
     )
+
+
+def compare_caption_models(captions: DataFrame, conf: DataFrame) -> DataFrame:
+    """Per pair of configurations, how far their newest captions of the same contents agree, and how wordy they are.
+
+    Agreement is the share of two captions' distinct words that both have, or 1 if neither has any. Each content is
+    first reduced to one caption per configuration, so its pairs depend on those few and not on its history.
+    """
+    newest = greatest_row(captions, ["hash", "caption_conf_id"], ["create_ts", "caption"])
+    worded = newest.select("hash", "caption_conf_id", F.array_distinct(words("caption")))
+    one, other = (worded.toDF("hash", f"conf_{side}", f"words_{side}") for side in "ab")
+    shared = F.size(F.array_intersect("words_a", "words_b"))
+    agreement = F.coalesce(F.try_divide(shared, F.size("words_a") + F.size("words_b") - shared), F.lit(1.0))
+    pairs = one.join(other, "hash").where(F.col("conf_a") < F.col("conf_b"))
+    figures = pairs.groupBy("conf_a", "conf_b").agg(
+        F.count("*").alias("hashes"),
+        F.avg(agreement).alias("mean_agreement"),
+        *(F.avg(F.size(f"words_{side}")).alias(f"mean_words_{side}") for side in "ab"),
+    )
+    named = figures
+    for side in "ab":
+        named = named.join(conf.select("id", "model").toDF(f"conf_{side}", f"model_{side}"), f"conf_{side}", "left")
+    return named.select("conf_a", "conf_b", "model_a", "model_b", *figures.columns[2:])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pixledger.functions.jsontext import json_fields
 from pixledger.functions.structs import fields_of
+from pixledger.functions.previews import preview_bytes
 from pixledger.functions.text import mentions, words
 from pixledger.operators.captions import latest_caption
 from pixledger.operators.contents import in_zone
@@ -69,7 +70,7 @@ def discard_examples(catalog: DataFrame, metadata: DataFrame, captions: DataFram
     described = metadata.select(
         "abs_filename",
         "hash",
-        magnitude(F.length("preview")).alias("preview_class"),
+        magnitude(preview_bytes(metadata)).alias("preview_class"),
         fields_of(json_fields("exif", _SETTINGS)),
     )
     files = catalog.withColumn("size_class", magnitude(F.col("size"))).join(described, "abs_filename")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixledger.functions import paths
+from pixledger.functions.previews import preview_bytes
 from pixledger.functions.times import utc_month
 from pixledger.operators.contents import in_zone
 from pixledger.operators.metadata import SIZE_LIMIT
-from pixledger.operators.sieve import sift
-from pixledger.operators.skew import greatest_row, slices_needed, spread_join
-from pixledger.schemas import COLLECTION, ZONES
+from pixledger.operators.skew import greatest_row, spread_join
+from pixledger.schemas import COLLECTION, COVERAGE_HISTORY, ZONES
 
 # A preview under this many bytes counts as missing and one over it as real; exactly this many is neither.
 PREVIEW_THRESHOLD = 100
@@ -19,36 +19,46 @@ PREVIEW_THRESHOLD = 100
 EMPTY_EXIF = "{}"
 
 
+def has_exif() -> Column:
+    """Whether a metadata row has any EXIF text but the one that stands for no tags."""
+    return F.coalesce(F.col("exif") != EMPTY_EXIF, F.lit(False))
+
+
 def metadata_facts(metadata: DataFrame) -> DataFrame:
     """What counts need to know about each file's metadata, without its bulk."""
     return metadata.select(
         "abs_filename",
         "hash",
         F.col("preview").isNotNull().alias("has_preview"),
-        F.coalesce(F.length("preview"), F.lit(0)).alias("preview_bytes"),
-        F.coalesce(F.col("exif") != EMPTY_EXIF, F.lit(False)).alias("has_exif"),
+        F.coalesce(preview_bytes(metadata), F.lit(0)).alias("preview_bytes"),
+        has_exif().alias("has_exif"),
     )
 
 
-def coverage_counts(catalog: DataFrame, facts: DataFrame) -> DataFrame:
-    """One row with the files per zone and how complete the `metadata_facts` are, from one scan of each table.
+def coverage_conditions() -> dict[str, Column]:
+    """What each coverage count asks of a catalog row's `type` or of a row of the `metadata_facts`."""
+    size, tagged = F.col("preview_bytes"), F.col("has_exif")
+    return {
+        **{f"known_files_{zone}": F.col("type") == zone for zone in ZONES},
+        "known_files_total": F.col("type").isin(*ZONES),
+        "metadata_total": tagged.isNotNull(),
+        "metadata_nopreview": size < PREVIEW_THRESHOLD,
+        "metadata_noexif": ~tagged,
+        "metadata_full": tagged & (size > PREVIEW_THRESHOLD),
+    }
 
-    The ratio sets the metadata of all zones against the files outside the trash, so it can exceed 1.
-    """
-    facts = facts.select("preview_bytes", "has_exif")
-    collection, archive, trash = (F.count_if(F.col("type") == zone) for zone in ZONES)
-    preview_bytes, has_exif = F.col("preview_bytes"), F.col("has_exif")
-    return facts.unionByName(catalog.select("type"), allowMissingColumns=True).agg(
-        archive.alias("known_files_archive"),
-        collection.alias("known_files_collection"),
-        trash.alias("known_files_trash"),
-        (archive + collection + trash).alias("known_files_total"),
-        F.try_divide(F.count(has_exif), archive + collection).alias("metadata_ratio"),
-        F.count(has_exif).alias("metadata_total"),
-        F.count_if(preview_bytes < PREVIEW_THRESHOLD).alias("metadata_nopreview"),
-        F.count_if(~has_exif).alias("metadata_noexif"),
-        F.count_if(has_exif & (preview_bytes > PREVIEW_THRESHOLD)).alias("metadata_full"),
-    )
+
+def with_metadata_ratio(counts: DataFrame) -> DataFrame:
+    """Add the ratio of the metadata of all zones to the files outside the trash, which can exceed 1."""
+    ratio = F.try_divide("metadata_total", F.col("known_files_archive") + F.col("known_files_collection"))
+    return counts.withColumn("metadata_ratio", ratio).select(COVERAGE_HISTORY.columns[1:])
+
+
+def coverage_counts(catalog: DataFrame, facts: DataFrame) -> DataFrame:
+    """One row with the files per zone and how complete the `metadata_facts` are, from one scan of each table."""
+    rows = facts.select("preview_bytes", "has_exif").unionByName(catalog.select("type"), allowMissingColumns=True)
+    counts = (F.count_if(holds).alias(name) for name, holds in coverage_conditions().items())
+    return with_metadata_ratio(rows.agg(*counts))
 
 
 def extension_counts(catalog: DataFrame) -> DataFrame:
@@ -70,13 +80,14 @@ def caption_count_by_type(contents: DataFrame, captions: DataFrame, conf: DataFr
     """Pairs of a file and a caption row per zone and known configuration, multiplied out instead of formed."""
     copies = contents.groupBy("hash", "type").agg(F.count("*").alias("copies"))
     versions = captions.groupBy("hash", "caption_conf_id").agg(F.count("*").alias("versions"))
-    return (
-        copies.join(versions, "hash")
-        .groupBy("type", "caption_conf_id")
-        .agg(F.sum(F.col("copies") * F.col("versions")).alias("count"))
-        .join(conf.select(F.col("id").alias("caption_conf_id"), "model"), "caption_conf_id")
-        .select("type", "caption_conf_id", "model", "count")
-    )
+    pairs = F.sum(F.col("copies") * F.col("versions")).alias("count")
+    return with_model(copies.join(versions, "hash").groupBy("type", "caption_conf_id").agg(pairs), conf)
+
+
+def with_model(counts: DataFrame, conf: DataFrame) -> DataFrame:
+    """The caption counts of the known configurations, each with its model."""
+    models = conf.select(F.col("id").alias("caption_conf_id"), "model")
+    return counts.join(models, "caption_conf_id").select("type", "caption_conf_id", "model", "count")
 
 
 def collection_duplicates(contents: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -85,8 +96,7 @@ def collection_duplicates(contents: DataFrame, metadata: DataFrame) -> DataFrame
     `delete` starts out false and is there for people to tick.
     """
     repeated = in_zone(contents, COLLECTION).groupBy("hash").agg(F.count("*").alias("cnt")).where(F.col("cnt") > 1)
-    copies, slices = sift(metadata, repeated, "hash"), slices_needed(metadata, ["hash"])
-    return spread_join(copies, repeated, ["hash"], spread_by=["abs_filename"], slices=slices).select(
+    return spread_join(metadata, repeated, ["hash"], spread_by=["abs_filename"]).select(
         "abs_filename", "hash", "preview", "cnt", F.lit(False).alias("delete")
     )
 

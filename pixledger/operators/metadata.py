@@ -50,10 +50,15 @@ def metadata_backlog_page(backlog: DataFrame, page_size: int = PAGE_SIZE) -> Dat
     )
 
 
+def metadata_requests(backlog: DataFrame) -> DataFrame:
+    """The questions for a metadata service, with the path as subject."""
+    path = F.col("abs_filename")
+    return backlog.select(path.alias("subject"), messages.metadata_request(path).alias("request"))
+
+
 def extract_metadata(backlog: DataFrame, service: Service) -> DataFrame:
     """Ask the service about each path, giving (subject, status, body). Every action asks again, so store the result."""
-    path = F.col("abs_filename")
-    return service(backlog.select(path.alias("subject"), messages.metadata_request(path).alias("request")))
+    return service(metadata_requests(backlog))
 
 
 def decode_metadata(answers: DataFrame) -> DataFrame:
@@ -69,9 +74,7 @@ def last_reply_per_path(replies: DataFrame) -> DataFrame:
 
 def compare_updates(metadata: DataFrame, updates: DataFrame) -> DataFrame:
     """The updates, one per path, with the `action` that each calls for. EXIF compares by content, not by spelling."""
-    # Narrowing the stored side first keeps the other previews out of the shuffle when the updates are few.
-    concerned = metadata.join(updates.select("abs_filename"), "abs_filename", "left_semi")
-    stored = concerned.select("abs_filename", F.struct("hash", "exif", "preview").alias("stored"))
+    stored = metadata.select("abs_filename", F.struct("hash", "exif", "preview").alias("stored"))
     same = (
         (F.col("hash") == F.col("stored.hash"))
         & F.col("preview").eqNullSafe(F.col("stored.preview"))

@@ -7,19 +7,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixledger.functions.messages import METADATA_SERVICE, is_refusal
+from pixledger.functions.messages import METADATA_SERVICE, UNAVAILABLE, is_refusal
 from pixledger.functions.times import period_start, span_micros
 from pixledger.operators.skew import spread_join
 
 BAD_HOUR_PERCENT, MIN_SUBJECTS = 80, 5
 
-# Bad Gateway, Service Unavailable and Gateway Timeout. Any other error is blamed on the subject.
-_UNAVAILABLE = (502, 503, 504)
 _HOUR = timedelta(hours=1)
 
 
 def _unavailable() -> Column:
-    return F.col("status").isNull() | F.col("status").isin(*_UNAVAILABLE)
+    return F.col("status").isNull() | F.col("status").isin(*UNAVAILABLE)
 
 
 def _calls(replies: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pixledger.functions.times import instant
 from pixledger.operators.marts import PREVIEW_THRESHOLD
-from pixledger.operators.sieve import sift
 from pixledger.operators.skew import slices_needed, spread_join
 from pixledger.schemas import LOG
 
@@ -79,7 +78,8 @@ def filled_metadata(metadata: DataFrame, sources: DataFrame) -> DataFrame:
     filled = metadata.join(sources, "abs_filename")
     for value in ("exif", "preview"):
         source = f"{value}_from"
-        offers = sift(metadata.select("abs_filename", value).toDF(source, "copied"), sources, source)
+        offers = metadata.select("abs_filename", value).toDF(source, "copied")
+        offers = offers.join(sources.select(source).distinct(), source, "left_semi")
         slices = slices_needed(sources, [source])
         filled = spread_join(filled, offers, [source], "left", spread_by=["abs_filename"], slices=slices)
         filled = filled.withColumn(value, F.coalesce("copied", value)).drop("copied")

@@ -11,9 +11,8 @@ from pixledger.file_kinds import EXPECTED_EXTENSIONS, IMAGE_EXTENSIONS, VIDEO_EX
 from pixledger.functions import paths
 from pixledger.functions.exif import camera_tags
 from pixledger.functions.text import mentions
-from pixledger.operators.captions import latest_caption, possibly_uncaptioned, uncaptioned, with_previews
+from pixledger.operators.captions import caption_backlog, latest_caption
 from pixledger.operators.contents import catalogued_in, in_zone
-from pixledger.operators.sieve import sift
 from pixledger.operators.skew import greatest_row, spread_join
 from pixledger.schemas import COLLECTION
 
@@ -37,8 +36,11 @@ def _collection_files(catalog: DataFrame, extensions: Sequence[str]) -> DataFram
     )
 
 
-def _captioned_images(catalog: DataFrame, metadata: DataFrame, captions: DataFrame) -> DataFrame:
-    """Captions are resolved to paths first, so previews and EXIF are shuffled once, by path, and never by hash."""
+def captioned_images(catalog: DataFrame, metadata: DataFrame, captions: DataFrame) -> DataFrame:
+    """The names and newest caption of every still picture of the collection.
+
+    Captions are resolved to paths here, so that previews and EXIF are later shuffled once, by path, and never by hash.
+    """
     newest = latest_caption(captions).select("hash", F.col("caption").alias("latest_caption"))
     by_path = spread_join(metadata.select("abs_filename", "hash"), newest, ["hash"], spread_by=["abs_filename"])
     return _collection_files(catalog, IMAGE_EXTENSIONS).join(by_path.drop("hash"), "abs_filename", "left")
@@ -51,7 +53,7 @@ def _gallery(images: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def collection_images(catalog: DataFrame, metadata: DataFrame, captions: DataFrame) -> DataFrame:
     """Every still picture of the collection with its preview, newest caption and camera, as far as they are known."""
-    gallery = _gallery(_captioned_images(catalog, metadata, captions), metadata)
+    gallery = _gallery(captioned_images(catalog, metadata, captions), metadata)
     return gallery.withColumn("tags", camera_tags("exif")).select(
         *gallery.columns,
         F.col("tags.body_sn").alias("exif_body_sn"),
@@ -69,8 +71,7 @@ def image_search(
 ) -> DataFrame:
     """Collection pictures whose newest caption contains one term or whose relative path contains the other."""
     matches = mentions("latest_caption", caption_term) | mentions("rel_filename", path_term)
-    found = _captioned_images(catalog, metadata, captions).where(matches)
-    return _gallery(found, sift(metadata, found, "abs_filename"))
+    return _gallery(captioned_images(catalog, metadata, captions).where(matches), metadata)
 
 
 def collection_videos(catalog: DataFrame) -> DataFrame:
@@ -80,9 +81,7 @@ def collection_videos(catalog: DataFrame) -> DataFrame:
 
 def collection_missing_caption(catalog: DataFrame, metadata: DataFrame, captions: DataFrame) -> DataFrame:
     """The caption backlog of the collection alone. Copies in other zones cannot represent a content here."""
-    waiting = possibly_uncaptioned(metadata, captions)
-    missing = uncaptioned(catalogued_in(waiting, catalog, COLLECTION), captions)
-    return with_previews(missing, waiting).select("hash", "preview", "abs_filename")
+    return caption_backlog(catalogued_in(metadata, catalog, COLLECTION), captions)
 
 
 def collection_no_preview(catalog: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -1,22 +1,50 @@
-"""The jobs that store aids for finding pictures: the keyword index and trained models."""
+"""The jobs that store aids for finding pictures: the search indexes and trained models."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pixledger.operators import learning
+from pixledger.operators import learning, substrings
+from pixledger.operators.reports import captioned_images
 from pixledger.operators.search import word_index
-from pixledger.schemas import CAPTIONS, METADATA, WORD_INDEX
-from pixledger.sources.scratch import materialize
+from pixledger.schemas import CAPTIONS, CATALOG, GRAM_POSTINGS, INDEXED_TEXTS, METADATA, WORD_INDEX
+from pixledger.sources.folders import with_partition
+from pixledger.sources.scratch import materialize, releasing_scratch
 from pixledger.sources.warehouse import Warehouse, replace_table
 
 
 def refresh_word_index(state: Warehouse, target: Warehouse) -> None:
     """Replace the keyword index. Each file is sorted by word, so a lookup skips most of it."""
-    index = word_index(state[CAPTIONS], state[METADATA])
+    index = word_index(state[CAPTIONS], state.light(METADATA))
     target.commit(replace_table(WORD_INDEX, index.sortWithinPartitions("word")))
 
 
+@releasing_scratch()
+def refresh_substring_index(state: Warehouse, target: Warehouse, shard_files: int = substrings.SHARD_FILES) -> None:
+    """Replace the index over the whole newest captions and relative paths of the collection's still pictures."""
+    images = captioned_images(state[CATALOG], state.light(METADATA), state[CAPTIONS])
+    texts = materialize(substrings.numbered_texts(images, state[CATALOG].count() // shard_files + 1), "texts")
+    shelved = with_partition(texts, INDEXED_TEXTS).hint("rebalance", INDEXED_TEXTS.partition.name)
+    target.commit(replace_table(INDEXED_TEXTS, shelved), replace_table(GRAM_POSTINGS, substrings.gram_postings(texts)))
+
+
+def search_substrings(index: Warehouse, terms: Sequence[str]) -> DataFrame:
+    """(term, abs_filename, in_caption, in_path) for each indexed picture that contains a term, in any case.
+
+    No character is a wildcard. Only the terms' own postings are read, and only the partitions of the texts that hold a
+    candidate, of which the table has a fixed number.
+    """
+    if GRAM_POSTINGS not in index:
+        raise FileNotFoundError(f"{index.location} has no substring index")
+    shelf = INDEXED_TEXTS.partition.name
+    candidates = materialize(substrings.candidate_files(index[GRAM_POSTINGS], terms), "candidates")
+    shelves = [number for (number,) in with_partition(candidates, INDEXED_TEXTS).select(shelf).distinct().collect()]
+    return substrings.confirmed_matches(candidates, index.partitioned(INDEXED_TEXTS).where(F.col(shelf).isin(shelves)))
+
+
 def train_and_score(examples: DataFrame, model_path: str) -> DataFrame:
     """Train a classifier, save it at an unused path for `PipelineModel.load`, and score all examples with it."""
     examples = materialize(examples, "examples")

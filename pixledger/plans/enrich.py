@@ -1,26 +1,28 @@
 """The jobs that ask the outside services and store their answers.
 
-Calls are the costly part, so answers are committed to a pending table as they come in, a portion at a time. A last
-commit moves them into the state. A job that is restarted asks only about subjects without a pending answer.
+Calls are the costly part. One pass asks about the whole backlog, and its tasks add their answers to a pending table as
+they come in, a portion at a time. A last commit moves them into the state. A job that is restarted asks only about
+subjects without a pending answer.
+
+If the service is found to be down, the run ends early with the answers that it has, and is recorded in `halted_runs`.
+All other subjects stay in the backlog for the next run.
 """
 
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixledger.functions.messages import CAPTION_SERVICE, METADATA_SERVICE
+from pixledger.functions.messages import CAPTION_SERVICE, METADATA_SERVICE, OK
 from pixledger.functions.times import instant
 from pixledger.operators import captions, metadata
 from pixledger.operators.answers import run_failures, run_summary, unusable, usable
 from pixledger.operators.captions import CaptionConf
-from pixledger.operators.sieve import sift
+from pixledger.plans.changes import commit_state
+from pixledger.plans.marts import rows_of_runs
 from pixledger.schemas import (
     CAPTION_ATTEMPTS,
     CAPTION_CONF,
@@ -29,6 +31,8 @@ from pixledger.schemas import (
     CAPTIONS,
     CATALOG,
     CONF_SELECTION,
+    HALTED_RUNS,
+    LIVE_ANSWER,
     LOG,
     METADATA,
     METADATA_ATTEMPTS,
@@ -41,8 +45,8 @@ from pixledger.schemas import (
     Table,
 )
 from pixledger.sources.scratch import materialize
-from pixledger.sources.services import Service
-from pixledger.sources.tables import padded
+from pixledger.sources.services import Service, deliver_answers
+from pixledger.sources.tables import empty_table, padded
 from pixledger.sources.warehouse import (
     Change,
     Warehouse,
@@ -54,8 +58,13 @@ from pixledger.sources.warehouse import (
 )
 
 METADATA_JOB, CAPTION_JOB = "metadata", "captions"
-# At a second per call and some dozen calls at once, a stop loses about ten minutes of answers.
-CALLS_PER_COMMIT = 20_000
+# At a second per call, a stop costs each task at most some minutes of answers.
+CALLS_PER_COMMIT = 500
+
+_RUN_TABLES = {
+    METADATA_SERVICE: (PENDING_METADATA, METADATA_RUNS, METADATA_ATTEMPTS, METADATA_FAILURES),
+    CAPTION_SERVICE: (PENDING_CAPTIONS, CAPTION_RUNS, CAPTION_ATTEMPTS, CAPTION_FAILURES),
+}
 
 _log = logging.getLogger(__name__)
 
@@ -68,27 +77,42 @@ def _unanswered(backlog: DataFrame, pending: DataFrame, key: str) -> DataFrame:
     return backlog.join(pending.select(F.col("subject").alias(key)), key, "left_anti")
 
 
-def _ask_in_portions(
-    state: Warehouse, pending: Table, work: DataFrame, key: str, portions: int, ask: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Store the work split by key, then ask about one portion at a time and commit its answers."""
-    numbered = work.withColumn("portion", F.pmod(F.xxhash64(key), F.lit(portions))).hint("rebalance", "portion")
-    stored = materialize(numbered, "portions", partition_by=["portion"])
-    for number in range(portions):
-        state.commit(append_rows(pending, padded(ask(stored.where(F.col("portion") == number)), pending)))
-
-
 def _attempts_of(state: Warehouse, table: Table, run_time: datetime) -> DataFrame:
-    return state[table].where(F.col("run_ts") == instant(run_time)).drop("run_ts")
+    return rows_of_runs(state, table, run_time, run_time).drop("run_ts")
+
+
+def _run_records(
+    state: Warehouse, service: str, backlog: DataFrame, decoded: DataFrame, run_time: datetime
+) -> tuple[bool, list[Change]]:
+    """Whether a run has anything to store, and the changes that record what it did and empty its pending table."""
+    pending, runs, attempts, failures = _RUN_TABLES[service]
+    asked, stored, halted = decoded.agg(F.count("*"), F.count_if(F.col("outcome") == OK), F.bool_or("halted")).first()
+    tried = decoded.withColumns({"run_ts": instant(run_time), "tries": 1 + F.zeroifnull(F.array_size("earlier"))})
+    changes = [
+        *record_calls(state, service, state[pending]),
+        append_rows(runs, run_summary(decoded, run_time)),
+        append_rows(attempts, tried),
+        append_rows(failures, run_failures(decoded, run_time)),
+        clear_table(pending),
+    ]
+    if halted:
+        unasked = backlog.count() - asked
+        _log.warning("the %s service is down; %d subjects were not asked about", service, unasked)
+        report = state.spark.range(0, 1, 1, 1).select(instant(run_time), F.lit(service), F.lit(unasked))
+        changes.append(append_rows(HALTED_RUNS, report.toDF(*HALTED_RUNS.columns)))
+    return stored > 0, changes
 
 
 def record_calls(state: Warehouse, service: str, answers: DataFrame) -> list[Change]:
-    """The changes that add stored answers to the recorded replies under new ids. Replayed answers are no calls."""
+    """The changes that record every try behind stored answers under a new id. Replayed answers are no calls."""
     calls = answers.where(F.col("replied_at").isNotNull())
     if calls.isEmpty():
         return []
     # Ids in the top half of the range leave no room to count on from.
     last_id = state[SERVICE_REPLIES].where(F.col("reply_id") < 2**62).agg(F.max("reply_id")).first()[0] or 0
+    fields = LIVE_ANSWER["earlier"].dataType.elementType.names
+    tries = F.array_append(F.coalesce("earlier", F.array()), F.struct(*fields))
+    calls = calls.select(*calls.drop(*fields).columns, F.inline(tries))
     calls = calls.withColumns({"service": F.lit(service), "reply_id": last_id + 1 + F.monotonically_increasing_id()})
     calls = materialize(padded(calls, SERVICE_REPLIES), "calls")
     return [append_rows(SERVICE_REPLIES, calls), announce_rows(SERVICE_REPLIES, calls)]
@@ -117,26 +141,18 @@ def update_metadata(
         _log.info("the metadata run of %s has already finished", run_time)
         return _attempts_of(state, METADATA_ATTEMPTS, run_time)
 
-    backlog = materialize(metadata.metadata_backlog(state[CATALOG], state[METADATA], skip), "metadata-backlog")
-    waiting = _unanswered(backlog, state[PENDING_METADATA], "abs_filename")
-    portions, ask = math.ceil(waiting.count() / calls_per_commit), partial(metadata.extract_metadata, service=service)
-    _ask_in_portions(state, PENDING_METADATA, waiting, "abs_filename", portions, ask)
+    backlog = materialize(metadata.metadata_backlog(state[CATALOG], state.light(METADATA), skip), "metadata-backlog")
+    requests = metadata.metadata_requests(_unanswered(backlog, state[PENDING_METADATA], "abs_filename"))
+    deliver_answers(service, requests, state.inbox(PENDING_METADATA), PENDING_METADATA, calls_per_commit)
 
     answers = state[PENDING_METADATA].join(backlog, F.col("subject") == F.col("abs_filename"), "left_semi")
     decoded = materialize(metadata.decode_metadata(answers), "decoded")
+    any_usable, changes = _run_records(state, METADATA_SERVICE, backlog, decoded, run_time)
     stored = usable(decoded)
-    log = metadata.log_stamp_metadata(state[LOG], stored, run_time)
-    state.commit(
-        append_rows(METADATA, stored),
-        replace_table(LOG, log),
-        *announce_metadata(stored, log),
-        *record_calls(state, METADATA_SERVICE, state[PENDING_METADATA]),
-        append_rows(METADATA_RUNS, run_summary(decoded, run_time)),
-        append_rows(METADATA_ATTEMPTS, decoded.withColumn("run_ts", instant(run_time))),
-        append_rows(METADATA_FAILURES, run_failures(decoded, run_time)),
-        clear_table(PENDING_METADATA),
-        runs={METADATA_JOB: run_time},
-    )
+    if any_usable:
+        log = metadata.log_stamp_metadata(state[LOG], stored, run_time)
+        changes += [append_rows(METADATA, stored), replace_table(LOG, log), *announce_metadata(stored, log)]
+    commit_state(state, *changes, touched=stored, runs={METADATA_JOB: run_time})
     return _attempts_of(state, METADATA_ATTEMPTS, run_time)
 
 
@@ -148,10 +164,11 @@ def merge_recorded_replies(state: Warehouse, replies: DataFrame, run_time: datet
     """
     last = metadata.last_reply_per_path(usable(metadata.decode_metadata(metadata.metadata_replies(replies))))
     updates = materialize(last.join(state[CATALOG], "abs_filename", "left_semi"), "updates")
-    compared = materialize(metadata.compare_updates(state[METADATA], updates), "compared-updates")
-    merged = metadata.metadata_upsert(state[METADATA], compared.where(F.col("action") != metadata.UNCHANGED))
+    concerned = state.previews.fetch(state.light(METADATA).join(updates, "abs_filename", "left_semi"))
+    compared = materialize(metadata.compare_updates(concerned, updates), "compared-updates")
+    merged = upsert_rows(METADATA, compared.where(F.col("action") != metadata.UNCHANGED))
     log = metadata.log_stamp_metadata(state[LOG], compared, run_time)
-    state.commit(replace_table(METADATA, merged), replace_table(LOG, log), *announce_metadata(compared, log))
+    commit_state(state, merged, replace_table(LOG, log), *announce_metadata(compared, log), touched=compared)
     return compared
 
 
@@ -196,33 +213,26 @@ def update_captions(
         _log.info("the captioning run of %s has already finished", run_time)
         return _attempts_of(state, CAPTION_ATTEMPTS, run_time)
 
-    backlog = materialize(captions.uncaptioned(state[METADATA], state[CAPTIONS]), "caption-backlog")
+    backlog = materialize(captions.caption_backlog(state.light(METADATA), state[CAPTIONS]), "caption-backlog")
     under_conf = F.col("caption_conf_id") == conf.id
-    waiting = _unanswered(backlog, state[PENDING_CAPTIONS].where(under_conf), "hash")
-    pictures = captions.with_previews(waiting, sift(state[METADATA], backlog, "abs_filename"))
-    portions = math.ceil(waiting.count() / calls_per_commit)
-    ask = partial(captions.generate_captions, conf=conf, model=model)
-    _ask_in_portions(state, PENDING_CAPTIONS, pictures, "hash", portions, ask)
+    pictures = state.previews.attach(_unanswered(backlog, state[PENDING_CAPTIONS].where(under_conf), "hash"))
+    requests = captions.caption_requests(pictures, conf)
+    deliver_answers(model, requests, state.inbox(PENDING_CAPTIONS), PENDING_CAPTIONS, calls_per_commit)
 
     decoded = materialize(captions.decode_captions(state[PENDING_CAPTIONS].where(under_conf), backlog), "decoded")
-    stored = usable(decoded)
-    new_rows = captions.new_caption_rows(stored, run_time)
-    state.commit(
-        append_rows(CAPTIONS, new_rows),
-        announce_rows(CAPTIONS, new_rows),
-        replace_table(LOG, captions.log_stamp_caption(state[LOG], stored, run_time)),
-        *record_calls(state, CAPTION_SERVICE, state[PENDING_CAPTIONS]),
-        append_rows(CAPTION_RUNS, run_summary(decoded, run_time)),
-        append_rows(CAPTION_ATTEMPTS, decoded.withColumn("run_ts", instant(run_time))),
-        append_rows(CAPTION_FAILURES, run_failures(decoded, run_time)),
-        clear_table(PENDING_CAPTIONS),
-        runs={CAPTION_JOB: run_time},
-    )
+    any_usable, changes = _run_records(state, CAPTION_SERVICE, backlog, decoded, run_time)
+    if any_usable:
+        new_rows = captions.new_caption_rows(usable(decoded), run_time)
+        log = captions.log_stamp_caption(state[LOG], usable(decoded), run_time)
+        changes += [append_rows(CAPTIONS, new_rows), announce_rows(CAPTIONS, new_rows), replace_table(LOG, log)]
+    # Caption stamps are not part of the change feed.
+    commit_state(state, *changes, touched=empty_table(state.spark, LOG), runs={CAPTION_JOB: run_time})
     return _attempts_of(state, CAPTION_ATTEMPTS, run_time)
 
 
 def backfill_caption_stamps(state: Warehouse) -> DataFrame:
     """Write the live log with a caption stamp on every copy of a captioned picture, and return it with `backfilled`."""
-    log = materialize(captions.backfill_caption_stamps(state[LOG], state[METADATA], state[CAPTIONS]), "stamped-log")
+    log = captions.backfill_caption_stamps(state[LOG], state.light(METADATA), state[CAPTIONS])
+    log = materialize(log, "stamped-log")
     state.commit(replace_table(LOG, log))
     return log

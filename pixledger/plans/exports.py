@@ -32,7 +32,7 @@ def in_reading_order(rows: DataFrame, report: str) -> DataFrame:
 
 def export_reports(state: Warehouse, target: str) -> str:
     """Write both reports without previews, in place of the last export, and return their folder."""
-    catalog, metadata = state[CATALOG], state[METADATA]
+    catalog, metadata = state[CATALOG], state.light(METADATA)
     last = last_match(state.spark, f"{literal(target)}/export-*")
     folder = f"{target}/export-{int(last.rpartition('-')[2]) + 1 if last else 1:09d}"
     reports = {

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixledger.operators.listings import tag_zones
+from pixledger.plans.changes import commit_state
 from pixledger.schemas import LISTINGS, MALFORMED_LISTING_ROWS, Table
 from pixledger.sources.database import Database
 from pixledger.sources.listing_files import read_listing
@@ -48,9 +49,12 @@ def export_tables(state: Warehouse, database: Database, names: Mapping[Table, st
         database.export(state[table], table, name)
 
 
+@releasing_scratch()
 def import_table(state: Warehouse, database: Database, table: Table, name: str, parts: Sequence[str] = ()) -> None:
     """Replace a table of the warehouse with a database table, read in one task per SQL condition in `parts`."""
-    state.commit(replace_table(table, database.read(state.spark, table, name, parts)))
+    rows = database.read(state.spark, table, name, parts)
+    # Previews are read twice, and the database may change in between.
+    commit_state(state, replace_table(table, materialize(rows, "imported") if table.has_previews else rows))
 
 
 def import_rows(state: Warehouse, source: DataFrame, table: Table, renames: Mapping[str, str] | None = None) -> None:
@@ -65,4 +69,4 @@ def import_rows(state: Warehouse, source: DataFrame, table: Table, renames: Mapp
         given, wanted = rows.schema[field.name].dataType.simpleString(), field.dataType.simpleString()
         if given not in (wanted, "void", *_NARROWER.get(wanted, ())):
             raise ValueError(f"{field.name} is {given}, but {table.name} declares {wanted}")
-    state.commit(append_rows(table, conform(rows, table).exceptAll(state[table])))
+    commit_state(state, append_rows(table, conform(rows, table).exceptAll(state[table])))

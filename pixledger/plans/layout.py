@@ -13,7 +13,7 @@ from pixledger.sources.warehouse import Warehouse, replace_table
 def compact_table(state: Warehouse, table: Table) -> None:
     """Rewrite a table and all its appends as one folder in key order, so that lookups by key skip most files."""
     order = table.key or table.columns[:1]
-    state.commit(replace_table(table, state[table].orderBy(*order)))
+    state.commit(replace_table(table, state.light(table).orderBy(*order)))
 
 
 def publish_bucketed(state: Warehouse, prefix: str, buckets: int) -> dict[Table, DataFrame]:

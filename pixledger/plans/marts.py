@@ -1,28 +1,44 @@
-"""The job that refreshes the marts and keeps their histories."""
+"""The jobs that refresh the marts, from the whole state or from its changes, and keep their histories."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixledger import schemas
-from pixledger.functions.times import instant
-from pixledger.operators import marts
+from pixledger.functions.times import instant, utc_day
+from pixledger.operators import mart_changes, marts
+from pixledger.operators.changes import replace_contents
+from pixledger.plans.changes import has_change_feed
 from pixledger.schemas import CAPTION_CONF, CAPTIONS, CATALOG, DUPLICATES, MART_TABLES, METADATA, Table
 from pixledger.sources.scratch import materialize, releasing_scratch
-from pixledger.sources.warehouse import Change, Warehouse, append_rows, replace_table
+from pixledger.sources.tables import empty_table
+from pixledger.sources.warehouse import Change, Warehouse, append_rows, combine_rows, replace_table
 
 _FROM_FACTS = {schemas.COVERAGE_HISTORY, schemas.PREVIEW_HISTORY, schemas.CAPTION_HISTORY, DUPLICATES}
 
 
 def append_history(table: Table, rows: DataFrame, run_time: datetime) -> Change:
-    """Stamp a result with the run time and add it to its history table."""
+    """Stamp a result with the run time and add it to that day's partition of its history table."""
     return append_rows(table, rows.withColumn("ts", instant(run_time)))
 
 
+def rows_of_runs(state: Warehouse, table: Table, first: datetime, last: datetime) -> DataFrame:
+    """What the runs from one time to another, both included, added to a history. No other day's folder is read."""
+    bounds = instant(first), instant(last)
+    in_span = F.col(schemas.RUN_DATE).between(*map(utc_day, bounds)) & F.col(table.columns[0]).between(*bounds)
+    return state.partitioned(table).where(in_span).drop(schemas.RUN_DATE)
+
+
+def _handed_over(rows: DataFrame, state: Warehouse, target: Warehouse) -> DataFrame:
+    """Rows with the state's references in a form that the target can store: another location needs the bytes."""
+    return rows if target.location == state.location else state.previews.fetch(rows)
+
+
 def due_marts(target: Warehouse, run_time: datetime, tables: Sequence[Table] = MART_TABLES) -> list[Table]:
     """The marts that have not been refreshed at this run time."""
     return [table for table in tables if not target.has_run(table.name, run_time)]
@@ -40,7 +56,7 @@ def refresh_marts(
     due = due_marts(target, run_time, tables)
     if not due:
         return
-    catalog, metadata = state[CATALOG], state[METADATA]
+    catalog, metadata = state[CATALOG], state.light(METADATA)
     facts = marts.metadata_facts(metadata).join(catalog.select("abs_filename", "type"), "abs_filename", "left")
     if len(_FROM_FACTS.intersection(due)) > 1:
         facts = materialize(facts.drop("abs_filename"), "metadata-facts")
@@ -51,7 +67,7 @@ def refresh_marts(
         schemas.TOTAL_HISTORY: lambda: marts.total_count_by_type(catalog),
         schemas.PREVIEW_HISTORY: lambda: marts.preview_count_by_type(contents),
         schemas.CAPTION_HISTORY: lambda: marts.caption_count_by_type(contents, state[CAPTIONS], state[CAPTION_CONF]),
-        DUPLICATES: lambda: marts.collection_duplicates(contents, metadata),
+        DUPLICATES: lambda: _handed_over(marts.collection_duplicates(contents, metadata), state, target),
     }
 
     def change(table: Table) -> Change:
@@ -61,6 +77,54 @@ def refresh_marts(
     target.commit(*map(change, due), runs={table.name: run_time for table in due})
 
 
+@releasing_scratch()
+def maintain_marts(source: Warehouse, target: Warehouse, run_time: datetime | None) -> None:
+    """Do what `refresh_marts` does, from the changes in the source's feed that the target has not applied yet.
+
+    The first call takes in the feed's starting rows. After that, the work follows the changes and the contents that
+    they concern; the catalog, the metadata and the captions are not read. The commit that changes the marts also
+    records how far the feed is applied, so no change counts twice. Without a run time, no history gets a row.
+    """
+    if not has_change_feed(source):
+        raise ValueError(f"{source.location} has no change feed")
+    due = due_marts(target, run_time) if run_time else []
+    if run_time and not due:
+        return
+    applied = target[schemas.APPLIED_CHANGES].where(F.col("source") == source.location).first()
+    changes = source.announcements(schemas.CHANGES, after=applied.version if applied else 0)
+
+    def earlier(table: Table) -> DataFrame:
+        return target[table] if applied else empty_table(target.spark, table)
+
+    concerned = materialize(mart_changes.concerned_entries(earlier(schemas.MART_LEDGER), changes), "concerned")
+    totals = materialize(mart_changes.updated_totals(earlier(schemas.MART_TOTALS), changes, concerned), "totals")
+    duplicates = _handed_over(mart_changes.concerned_duplicates(concerned), source, target)
+    if applied:
+        kept = [
+            append_rows(schemas.MART_LEDGER, concerned.where("fresh")),
+            combine_rows(DUPLICATES, duplicates, partial(replace_contents, changes=changes)),
+        ]
+    else:
+        kept = [replace_table(schemas.MART_LEDGER, concerned), replace_table(DUPLICATES, duplicates)]
+
+    def history(table: Table) -> Change:
+        return append_history(table, mart_changes.history_rows(totals, table, source[CAPTION_CONF]), run_time)
+
+    reached = target.spark.range(0, 1, 1, 1).select(F.lit(source.location), F.lit(source.version))
+    target.commit(
+        *kept,
+        replace_table(schemas.MART_TOTALS, totals),
+        replace_table(schemas.APPLIED_CHANGES, reached.toDF(*schemas.APPLIED_CHANGES.columns)),
+        *(history(table) for table in due if table != DUPLICATES),
+        runs={table.name: run_time for table in due},
+    )
+
+
+def update_marts(state: Warehouse, target: Warehouse, run_time: datetime) -> None:
+    """Refresh the marts from the state's changes if it keeps a feed of them, and otherwise from its tables."""
+    (maintain_marts if has_change_feed(state) else refresh_marts)(state, target, run_time)
+
+
 def continue_history(state: Warehouse, target: Warehouse, table: Table, run_time: datetime) -> None:
     """Append the present figures to an imported history, unless it came with rows of this run time."""
     if target[table].where(F.col("ts") == instant(run_time)).isEmpty():

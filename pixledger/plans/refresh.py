@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from pixledger.plans.enrich import CALLS_PER_COMMIT, update_captions, update_metadata
-from pixledger.plans.marts import refresh_marts
+from pixledger.plans.enrich import CALLS_PER_COMMIT, METADATA_JOB, update_captions, update_metadata
+from pixledger.plans.marts import update_marts
+from pixledger.plans.repair import refresh_skip_list, renew_modified_files
 from pixledger.plans.sync import PLAIN_SYNC, SyncOptions, sync_catalog
+from pixledger.schemas import SKIP_LIST
 from pixledger.sources.scratch import releasing_scratch
 from pixledger.sources.services import Service
 from pixledger.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class Stages:
+    """The optional stages of the chain.
+
+    `renew` has files that changed on disk enriched anew. `skip_refused` leaves out the paths that the metadata service
+    refused while it was up. Without `marts`, these are left to a job of their own.
+    """
+
+    renew: bool = False
+    skip_refused: bool = False
+    marts: bool = True
+
+
+USUAL_STAGES = Stages()
+
+
 @releasing_scratch()
 def full_refresh(
     state: Warehouse,
@@ -23,13 +42,20 @@ def full_refresh(
     run_time: datetime,
     options: SyncOptions = PLAIN_SYNC,
     calls_per_commit: int = CALLS_PER_COMMIT,
+    stages: Stages = USUAL_STAGES,
 ) -> None:
     """Sync, enrich, caption and refresh the marts, each on the state that the stage before leaves.
 
     Each stage commits on its own. After a stop, the same call skips what is finished and gives the same tables.
-    The state may be empty, but without a selected configuration the run fails when it comes to captioning.
+    The state may be empty, but without a selected configuration the run fails when it comes to captioning. A service
+    that is down only leaves its backlog to the next run.
     """
-    sync_catalog(state, listing, run_time, options)
-    update_metadata(state, metadata_service, run_time, calls_per_commit=calls_per_commit)
+    if sync_catalog(state, listing, run_time, options) and stages.renew:
+        renew_modified_files(state, listing, run_time)
+    if stages.skip_refused and not state.has_run(METADATA_JOB, run_time):
+        refresh_skip_list(state)
+    skip = state[SKIP_LIST] if stages.skip_refused else None
+    update_metadata(state, metadata_service, run_time, skip, calls_per_commit)
     update_captions(state, caption_model, run_time, calls_per_commit)
-    refresh_marts(state, state, run_time)
+    if stages.marts:
+        update_marts(state, state, run_time)

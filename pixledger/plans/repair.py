@@ -11,6 +11,7 @@ from pixledger.operators import outages, repairs
 from pixledger.operators.listings import media_filter, newest_snapshot
 from pixledger.operators.marts import metadata_facts
 from pixledger.operators.sync import metadata_cascade, with_action
+from pixledger.plans.changes import commit_state
 from pixledger.schemas import CATALOG, DELETED_LOG, LOG, METADATA, SERVICE_REPLIES, SKIP_LIST
 from pixledger.sources.scratch import materialize
 from pixledger.sources.warehouse import Warehouse, announce_rows, replace_table, upsert_rows
@@ -28,10 +29,12 @@ def renew_modified_files(state: Warehouse, listing: DataFrame, run_time: datetim
     renewed = with_action(catalog, repairs.RENEWED).select("abs_filename")
     # Stored on their own, a few paths are known to be few, and the metadata is not shuffled to drop them.
     if not (renewed := materialize(renewed, "renewed-paths")).isEmpty():
-        state.commit(
+        commit_state(
+            state,
             replace_table(CATALOG, catalog),
-            replace_table(METADATA, metadata_cascade(state[METADATA], renewed)),
+            replace_table(METADATA, metadata_cascade(state.light(METADATA), renewed)),
             replace_table(LOG, repairs.log_reset(state[LOG], renewed)),
+            touched=renewed,
             runs={RENEWAL_JOB: run_time},
         )
     return catalog.select("abs_filename", "action")
@@ -39,22 +42,25 @@ def renew_modified_files(state: Warehouse, listing: DataFrame, run_time: datetim
 
 def repair_audit_log(state: Warehouse, run_time: datetime) -> DataFrame:
     """Make both logs agree with the catalog and the metadata, and return every path's row with its `action`."""
-    log = materialize(repairs.repaired_log(state[CATALOG], state[METADATA], state[LOG], run_time), "repaired-log")
-    if not log.where(F.col("action") != repairs.UNCHANGED).isEmpty():
-        state.commit(
+    log = materialize(repairs.repaired_log(state[CATALOG], state.light(METADATA), state[LOG], run_time), "repaired-log")
+    if not (mended := log.where(F.col("action") != repairs.UNCHANGED)).isEmpty():
+        commit_state(
+            state,
             replace_table(LOG, log.where(F.col("action") != repairs.CLOSED)),
             announce_rows(LOG, with_action(log, repairs.OPENED, repairs.CORRECTED)),
             upsert_rows(DELETED_LOG, with_action(log, repairs.CLOSED)),
+            touched=mended,
         )
     return log
 
 
 def fill_metadata_from_copies(state: Warehouse) -> DataFrame:
     """Give files without EXIF or a real preview those of another copy. Returns which paths took from which."""
-    facts = materialize(metadata_facts(state[METADATA]), "metadata-facts")
+    facts = materialize(metadata_facts(state.light(METADATA)), "metadata-facts")
     sources = materialize(repairs.fill_sources(facts), "fill-sources")
     if not sources.isEmpty():
-        state.commit(replace_table(METADATA, repairs.filled_metadata(state[METADATA], sources)))
+        filled = repairs.filled_metadata(state.light(METADATA), sources)
+        commit_state(state, replace_table(METADATA, filled), touched=sources)
     return sources
 
 

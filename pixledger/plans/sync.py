@@ -14,6 +14,7 @@ from pixledger.functions.times import from_micros, instant
 from pixledger.operators import sync
 from pixledger.operators.listings import media_filter
 from pixledger.operators.metadata import log_stamp_metadata, metadata_upsert
+from pixledger.plans.changes import commit_state
 from pixledger.plans.enrich import announce_metadata
 from pixledger.schemas import (
     CARRIED_MOVES,
@@ -52,12 +53,12 @@ PLAIN_SYNC = SyncOptions()
 
 
 @releasing_scratch()
-def sync_catalog(state: Warehouse, listing: DataFrame, run_time: datetime, options: SyncOptions = PLAIN_SYNC) -> None:
+def sync_catalog(state: Warehouse, listing: DataFrame, run_time: datetime, options: SyncOptions = PLAIN_SYNC) -> bool:
     """Apply the listing's newest snapshot to the state, in one commit.
 
     Removed paths lose their catalog, metadata and live log rows, and the last go to the deleted log. New paths are
     added, except those whose listing rows contradict each other, which are quarantined. Only tables that change are
-    written, and a snapshot older than the last one applied is ignored.
+    written, and no preview is. A snapshot older than the last one applied is ignored, and only then False is returned.
     """
     newest = listing.agg(F.unix_micros(F.max("snapshot_time"))).first()[0]
     runs = {SYNC_JOB: run_time}
@@ -65,7 +66,7 @@ def sync_catalog(state: Warehouse, listing: DataFrame, run_time: datetime, optio
         runs[APPLIED_SNAPSHOTS] = snapshot_time = from_micros(newest)
         if snapshot_time < (state.last_run(APPLIED_SNAPSHOTS) or snapshot_time):
             _log.warning("ignoring the snapshot of %s: a newer one has been applied", snapshot_time)
-            return
+            return False
 
     snapshot = F.timestamp_micros(F.lit(newest).cast("long"))
     media = media_filter(listing.where(F.col("snapshot_time") == snapshot))
@@ -74,14 +75,16 @@ def sync_catalog(state: Warehouse, listing: DataFrame, run_time: datetime, optio
         stays = (F.col("abs_filename") == F.col("spared")) & ~F.col("is_new")
         changed = changed.join(spared.select(F.col("abs_filename").alias("spared")), stays, "left_anti")
     # The difference is stored first. If it is small, no table then needs a shuffle to be updated.
-    state.commit(*_changes(state, media, materialize(changed, "changed-paths"), run_time, options), runs=runs)
+    changed = materialize(changed, "changed-paths")
+    commit_state(state, *_changes(state, media, changed, run_time, options), touched=changed, runs=runs)
+    return True
 
 
 def _spared_paths(state: Warehouse, media: DataFrame, snapshot: Column, options: SyncOptions) -> Iterator[DataFrame]:
     if options.spare_malformed:
         yield state[MALFORMED_LISTING_ROWS].where(F.coalesce(F.col("snapshot_time") == snapshot, F.lit(True)))
     if options.alarm_share is not None:
-        guard = sync.mass_deletion_guard(media, state[CATALOG], state[METADATA], options.alarm_share)
+        guard = sync.mass_deletion_guard(media, state[CATALOG], state.light(METADATA), options.alarm_share)
         alarmed = materialize(guard.where("alarm"), "alarmed-roots")
         if worst := alarmed.orderBy(F.desc("removed")).first():
             _log.warning("sparing %d library roots, most of them under %s", alarmed.count(), worst.base_path)
@@ -103,7 +106,7 @@ def _changes(
     yield append_rows(SYNC_JOURNAL, journal.withColumn("run_ts", instant(run_time)))
     log = sync.log_insert(sync.log_delete(state[LOG], removed), added, run_time)
     if sync.REMOVED in due:
-        metadata = sync.metadata_cascade(state[METADATA], removed)
+        metadata = sync.metadata_cascade(state.light(METADATA), removed)
         if options.reuse_moves:
             carried = _carried_metadata(state, media, changed, added)
             metadata, log = metadata_upsert(metadata, carried), log_stamp_metadata(log, carried, run_time)
@@ -120,4 +123,4 @@ def _changes(
 def _carried_metadata(state: Warehouse, media: DataFrame, changed: DataFrame, added: DataFrame) -> DataFrame:
     moves = sync.recognized_moves(media, state[CATALOG], changed)
     accepted = materialize(moves.join(added, F.col("new_filename") == F.col("abs_filename"), "left_semi"), "moves")
-    return materialize(sync.carried_metadata(state[METADATA], accepted), "carried-metadata")
+    return materialize(sync.carried_metadata(state.light(METADATA), accepted), "carried-metadata")

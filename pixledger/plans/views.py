@@ -16,14 +16,15 @@ from pixledger.sources.warehouse import Warehouse
 
 def report_views(state: Warehouse) -> dict[str, DataFrame]:
     """The nine reports by name. Nothing is computed until one is queried."""
-    catalog, metadata, captions = state[schemas.CATALOG], state[schemas.METADATA], state[schemas.CAPTIONS]
+    catalog, metadata, captions = state[schemas.CATALOG], state.light(schemas.METADATA), state[schemas.CAPTIONS]
+    with_previews = state.previews.attach
     return {
         "camera_stats": cameras.camera_stats(metadata),
         "collection_camera_stats": cameras.collection_camera_stats(catalog, metadata),
         "directories_by_count": reports.directories_by_count(catalog),
-        "collection_images": reports.collection_images(catalog, metadata, captions),
-        "image_search": reports.image_search(catalog, metadata, captions),
-        "collection_missing_caption": reports.collection_missing_caption(catalog, metadata, captions),
+        "collection_images": reports.collection_images(catalog, state[schemas.METADATA], captions),
+        "image_search": with_previews(reports.image_search(catalog, metadata, captions)),
+        "collection_missing_caption": with_previews(reports.collection_missing_caption(catalog, metadata, captions)),
         "collection_no_preview": reports.collection_no_preview(catalog, metadata),
         "collection_videos": reports.collection_videos(catalog),
         "unexpected_file_types": reports.unexpected_file_types(state[schemas.EXTENSION_HISTORY], catalog),
@@ -42,8 +43,11 @@ def _helper_views(state: Warehouse) -> dict[str, DataFrame]:
 
 
 def publish_views(state: Warehouse) -> list[str]:
-    """Register every table, the helper views and the reports in the session. Returns the names of the reports."""
-    tables = {table.name: state[table] for table in schemas.ALL_TABLES}
+    """Register every table, the helper views and the reports in the session. Returns the names of the reports.
+
+    Histories also show their `run_date`, a filter on which skips the folders of all other days.
+    """
+    tables = {table.name: state.partitioned(table) for table in schemas.ALL_TABLES}
     published = report_views(state)
     for name, rows in (tables | _helper_views(state) | published).items():
         rows.createOrReplaceTempView(name)

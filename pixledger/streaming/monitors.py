@@ -49,7 +49,7 @@ def watch_new_files(listing: DataFrame, catalog: DataFrame, sink: Sink) -> Strea
 
 
 def watch_duplicates(metadata: DataFrame, catalog: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep `duplicate_counts` while metadata rows arrive. A file that leaves and returns is still counted once."""
+    """Keep `duplicate_counts` while metadata rows arrive. Where files also leave, use `watch_changes`."""
     sizes = materialize(in_zone(catalog, schemas.COLLECTION).select("abs_filename", "type", "size"), "collection")
     counts = duplicate_counts(metadata.select("abs_filename", "hash").distinct().join(sizes, "abs_filename"))
     return sink.start(counts, lambda updated: [upsert_rows(schemas.DUPLICATE_COUNTS, updated)])

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixledger.functions.times import from_micros, to_micros
-from pixledger.plans.enrich import CALLS_PER_COMMIT
+from pixledger.plans.enrich import CALLS_PER_COMMIT, CAPTION_JOB
 from pixledger.plans.marts import due_marts
-from pixledger.plans.refresh import full_refresh
+from pixledger.plans.refresh import USUAL_STAGES, Stages, full_refresh
 from pixledger.plans.sync import APPLIED_SNAPSHOTS, PLAIN_SYNC, SYNC_JOB, SyncOptions
 from pixledger.sources.services import Service
 from pixledger.sources.warehouse import Warehouse
@@ -37,6 +37,7 @@ def incremental_refresh(
     complete_through: datetime | None = None,
     options: SyncOptions = PLAIN_SYNC,
     calls_per_commit: int = CALLS_PER_COMMIT,
+    stages: Stages = USUAL_STAGES,
 ) -> list[datetime]:
     """Take in a listing stream, then run the whole chain for each new snapshot, oldest first. Returns their times.
 
@@ -53,10 +54,11 @@ def incremental_refresh(
     complete = crawls[: bisect_right(crawls, to_micros(complete_through))] if complete_through else crawls[:-1]
 
     def was_interrupted(moment: datetime) -> bool:
-        return state.has_run(SYNC_JOB, moment) and bool(due_marts(state, moment))
+        finished = not due_marts(state, moment) if stages.marts else state.has_run(CAPTION_JOB, moment)
+        return state.has_run(SYNC_JOB, moment) and not finished
 
     due = [moment for moment in map(from_micros, complete) if moment != synced or was_interrupted(moment)]
     for moment in due:
         snapshot = landed.where(F.col(_SNAPSHOT) == to_micros(moment)).drop(_SNAPSHOT)
-        full_refresh(state, snapshot, metadata_service, caption_model, moment, options, calls_per_commit)
+        full_refresh(state, snapshot, metadata_service, caption_model, moment, options, calls_per_commit, stages)
     return due

@@ -16,7 +16,7 @@ _BATCH_BYTES = 2**40
 
 
 def stream_table(spark: SparkSession, location: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table's new rows as a stream with its declared schema. Removals are not part of it."""
+    """Read a table's new rows as a stream with its declared schema. Only `CHANGES` tells of removals."""
     source = Warehouse(spark, location)
     folder, _, name = source.given_path(table).rpartition("/")
     batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
