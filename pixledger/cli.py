@@ -10,21 +10,38 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pixledger import schemas
 from pixledger.functions.messages import CAPTION_SERVICE, METADATA_SERVICE
+from pixledger.functions.times import instant
 from pixledger.operators.answers import run_summary
 from pixledger.operators.reports import CAPTION_TERM
-from pixledger.plans import discovery, enrich, exports, ingest, layout, marts, refresh, repair, sync, views
+from pixledger.plans import (
+    changes,
+    discovery,
+    enrich,
+    exports,
+    ingest,
+    layout,
+    marts,
+    previews,
+    refresh,
+    repair,
+    sync,
+    views,
+)
 from pixledger.queries import all_queries
 from pixledger.session import build_session
 from pixledger.sources import services
+from pixledger.sources.calling import CallPolicy
 from pixledger.sources.database import Database
 from pixledger.sources.listing_files import FORMATS
 from pixledger.sources.media_files import hashing_service
 from pixledger.sources.scratch import releasing_scratch
 from pixledger.sources.warehouse import Warehouse
 from pixledger.streaming import monitors, snapshots
+from pixledger.streaming.changes import watch_changes
 from pixledger.streaming.sink import Sink
 from pixledger.streaming.source import stream_listings, stream_table
 
@@ -33,7 +50,8 @@ _Command = Callable[[Namespace], None]
 
 _COMMANDS: dict[_Command, Sequence[_Argument]] = {}
 _TABLES = {table.name: table for table in schemas.ALL_TABLES}
-_MONITORS = ("new-files", "duplicates", "service-health", "saved-search", "metadata-replies", "caption-delay")
+_HISTORIES = [table.name for table in schemas.MART_TABLES if table.partition]
+_MONITORS = "new-files duplicates service-health saved-search metadata-replies caption-delay changes".split()
 # How the text of a query's parameter is read, by the parameter's annotation.
 _PARSERS = {"str": str, "str | None": str, "int": int, "datetime": datetime.fromisoformat, "Sequence[str]": str.split}
 
@@ -75,8 +93,14 @@ _FAIL_ON_ERROR = _argument("--fail-on-error", "store the good answers, but fail
 _CALLS = (
     _argument("--tasks", "tasks that call a service at once", type=int),
     _argument("--time-limit", "seconds allowed for one call", type=float),
-    _argument("--calls-per-commit", "answers to store at a time", type=int, default=enrich.CALLS_PER_COMMIT),
+    _argument("--calls-per-commit", "answers that a task stores at a time", type=int, default=enrich.CALLS_PER_COMMIT),
+    _argument("--tries", "calls per subject while a service is unavailable", type=int, default=CallPolicy.tries),
+    _argument("--pause", "seconds before the second try; it then doubles", type=float, default=CallPolicy.pause),
+    _argument("--calls-per-second", "rate limit of all tasks together", type=float),
+    _argument("--outage-calls", "most calls to a service that is down", type=int, default=CallPolicy.outage_calls),
 )
+_SKIP_REFUSED = _argument("--skip-refused", "leave out paths refused while the service was up", action="store_true")
+_STAGES = (_SKIP_REFUSED, _argument("--renew", "enrich files anew that changed on disk", action="store_true"))
 _STREAM = (
     _argument("--source", "warehouse or table folder in which new rows appear", required=True),
     _argument("--progress", "shared folder in which this stream keeps its progress", required=True),
@@ -101,19 +125,35 @@ def _sync_options(args: Namespace) -> sync.SyncOptions:
     return sync.SyncOptions(args.alarm_share, args.spare_malformed, args.reuse_moves)
 
 
+def _policy(args: Namespace) -> CallPolicy:
+    return CallPolicy(args.tries, args.pause, args.calls_per_second, args.outage_calls)
+
+
+def _chain_options(args: Namespace) -> tuple[sync.SyncOptions, int, refresh.Stages]:
+    return _sync_options(args), args.calls_per_commit, refresh.Stages(args.renew, args.skip_refused)
+
+
 def _metadata_service(args: Namespace, state: Warehouse) -> services.Service:
     if args.metadata_service == "recorded":
         return services.recorded_service(state[schemas.SERVICE_REPLIES], METADATA_SERVICE)
     if args.metadata_service == "files":
         return hashing_service(args.tasks)
     time_limit = args.time_limit or services.METADATA_TIME_LIMIT
-    return services.http_metadata_service(args.metadata_service, time_limit, args.tasks)
+    return services.http_metadata_service(args.metadata_service, time_limit, args.tasks, _policy(args))
 
 
 def _caption_model(args: Namespace, state: Warehouse) -> services.Service:
     if args.caption_model == "recorded":
         return services.recorded_service(state[schemas.SERVICE_REPLIES], CAPTION_SERVICE)
-    return services.http_caption_model(args.caption_model, args.time_limit or services.CAPTION_TIME_LIMIT, args.tasks)
+    time_limit = args.time_limit or services.CAPTION_TIME_LIMIT
+    return services.http_caption_model(args.caption_model, time_limit, args.tasks, _policy(args))
+
+
+def _report_outages(state: Warehouse, run_times: Sequence[datetime], *names: str) -> None:
+    """Fail the command, whose work is stored by now, if one of its runs found one of the named services down."""
+    ours = F.col("run_ts").isin(*map(instant, run_times)) & F.col("service").isin(*names)
+    if halted := state[schemas.HALTED_RUNS].where(ours).first():
+        raise SystemExit(f"the {halted.service} service is down; {halted.unasked} subjects were not asked about")
 
 
 def _report_calls(attempts: DataFrame, args: Namespace) -> None:
@@ -148,21 +188,16 @@ def _sync(args: Namespace) -> None:
     sync.sync_catalog(_open(args.state, create=True), _listing(args), args.run_time, _sync_options(args))
 
 
-@_command(
-    _STATE,
-    _RUN_TIME,
-    _METADATA_SERVICE,
-    *_CALLS,
-    _FAIL_ON_ERROR,
-    _argument("--skip-refused", "leave out paths that the service refused while it was up", action="store_true"),
-)
+@_command(_STATE, _RUN_TIME, _METADATA_SERVICE, *_CALLS, _FAIL_ON_ERROR, _SKIP_REFUSED)
 def _enrich(args: Namespace) -> None:
     """Get hash, EXIF and preview for the files that lack them."""
     state = _open(args.state)
     if args.skip_refused:
         repair.refresh_skip_list(state)
     skip = state[schemas.SKIP_LIST] if args.skip_refused else None
-    _report_calls(enrich.update_metadata(state, _metadata_service(args, state), args.run_time, skip), args)
+    attempts = enrich.update_metadata(state, _metadata_service(args, state), args.run_time, skip, args.calls_per_commit)
+    _report_outages(state, [args.run_time], METADATA_SERVICE)
+    _report_calls(attempts, args)
 
 
 @_command(_STATE, _RUN_TIME)
@@ -182,7 +217,9 @@ def _select_model(args: Namespace) -> None:
 def _caption(args: Namespace) -> None:
     """Caption each uncaptioned picture once."""
     state = _open(args.state)
-    _report_calls(enrich.update_captions(state, _caption_model(args, state), args.run_time), args)
+    attempts = enrich.update_captions(state, _caption_model(args, state), args.run_time, args.calls_per_commit)
+    _report_outages(state, [args.run_time], CAPTION_SERVICE)
+    _report_calls(attempts, args)
 
 
 @_command(_STATE)
@@ -193,23 +230,61 @@ def _backfill_stamps(args: Namespace) -> None:
 
 @_command(_STATE, _RUN_TIME, _argument("--marts", "location of the marts, by default the warehouse"))
 def _marts(args: Namespace) -> None:
-    """Append the five history marts and replace the duplicates table."""
-    marts.refresh_marts(_open(args.state), _open(args.marts or args.state, create=True), args.run_time)
+    """Append the five history marts and replace the duplicates table, from the change feed if there is one."""
+    marts.update_marts(_open(args.state), _open(args.marts or args.state, create=True), args.run_time)
+
+
+@_command(
+    _argument("table", choices=_HISTORIES, metavar="table"),
+    _argument("first", "time of the first run to show", type=datetime.fromisoformat),
+    _argument("last", "time of the last run to show", type=datetime.fromisoformat),
+    _STATE,
+    *_OUTPUT,
+)
+def _history(args: Namespace) -> None:
+    """Show what the runs of a period added to a history mart."""
+    _emit(marts.rows_of_runs(_open(args.state), _TABLES[args.table], args.first, args.last), args)
+
+
+@_command(_STATE, _RUN_TIME)
+def _start_feed(args: Namespace) -> None:
+    """Begin the change feed, from which the marts and `watch changes` are then kept current."""
+    changes.start_change_feed(_open(args.state, create=True), args.run_time)
+
+
+@_command(_STATE)
+def _store_previews(args: Namespace) -> None:
+    """Copy the previews of the given tables into the preview store."""
+    previews.store_previews(_open(args.state))
+
+
+@_command(_STATE, _RUN_TIME)
+def _purge_previews(args: Namespace) -> None:
+    """Drop the stored previews that no row refers to."""
+    print(f"purged {previews.purge_previews(_open(args.state), args.run_time).count()} previews")
 
 
 @_command(_STATE)
 def _index(args: Namespace) -> None:
-    """Rebuild the keyword index over the newest captions."""
+    """Rebuild the keyword index and the substring index."""
     state = _open(args.state)
     discovery.refresh_word_index(state, state)
+    discovery.refresh_substring_index(state, state)
+
+
+@_command(_argument("terms", nargs="+", metavar="term"), _STATE, *_OUTPUT)
+def _search(args: Namespace) -> None:
+    """Find in the substring index the pictures whose caption or path contains a term."""
+    _emit(discovery.search_substrings(_open(args.state), args.terms), args)
 
 
-@_command(_STATE, _RUN_TIME, _LISTINGS, *_SYNC, _METADATA_SERVICE, _CAPTION_MODEL, *_CALLS)
+@_command(_STATE, _RUN_TIME, _LISTINGS, *_SYNC, _METADATA_SERVICE, _CAPTION_MODEL, *_CALLS, *_STAGES)
 def _refresh(args: Namespace) -> None:
     """Sync, enrich, caption and refresh the marts."""
     state = _open(args.state, create=True)
     both = _metadata_service(args, state), _caption_model(args, state)
-    refresh.full_refresh(state, _listing(args), *both, args.run_time, _sync_options(args), args.calls_per_commit)
+    refresh.full_refresh(state, _listing(args), *both, args.run_time, *_chain_options(args))
+    _report_outages(state, [args.run_time], METADATA_SERVICE, CAPTION_SERVICE)
 
 
 @_command(
@@ -220,6 +295,7 @@ def _refresh(args: Namespace) -> None:
     _METADATA_SERVICE,
     _CAPTION_MODEL,
     *_CALLS,
+    *_STAGES,
 )
 def _catch_up(args: Namespace) -> None:
     """Refresh once for each complete snapshot that has arrived; by default, for all but the newest."""
@@ -227,9 +303,10 @@ def _catch_up(args: Namespace) -> None:
     both = _metadata_service(args, state), _caption_model(args, state)
     listing = stream_listings(state.spark, args.source, args.files_per_batch)
     applied = snapshots.incremental_refresh(
-        listing, state, args.progress, *both, args.complete_through, _sync_options(args), args.calls_per_commit
+        listing, state, args.progress, *both, args.complete_through, *_chain_options(args)
     )
     print(f"applied {len(applied)} snapshots", *applied, sep="\n")
+    _report_outages(state, applied, METADATA_SERVICE, CAPTION_SERVICE)
 
 
 @_command(
@@ -241,10 +318,10 @@ def _catch_up(args: Namespace) -> None:
     _argument("--term", "the saved search's term", default=CAPTION_TERM),
 )
 def _watch(args: Namespace) -> None:
-    """Keep one table current from a stream, against the catalog and metadata as they are at the start."""
+    """Keep tables current from a stream. Only 'changes' sees removals; the others join the state as it is now."""
     state = _open(args.state)
     sink = Sink(_open(args.target, create=True), args.progress, args.interval)
-    catalog, metadata = state[schemas.CATALOG], state[schemas.METADATA]
+    catalog, metadata = state[schemas.CATALOG], state.light(schemas.METADATA)
 
     def stream(table: schemas.Table) -> DataFrame:
         return stream_table(state.spark, args.source, table, args.files_per_batch)
@@ -261,6 +338,8 @@ def _watch(args: Namespace) -> None:
             query = monitors.watch_saved_search(stream(schemas.CAPTIONS), catalog, metadata, args.term, sink)
         case "metadata-replies":
             query = monitors.watch_metadata_replies(stream(schemas.SERVICE_REPLIES), sink)
+        case "changes":
+            query = watch_changes(stream(schemas.CHANGES), sink)
         case _:
             query = monitors.watch_caption_delay(stream(schemas.LOG), stream(schemas.CAPTIONS), sink)
     query.awaitTermination()

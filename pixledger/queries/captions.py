@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pixledger.functions.times import instant
 from pixledger.operators import captions
 from pixledger.operators.answers import run_summary, usable
 from pixledger.plans import enrich
-from pixledger.queries.inputs import RUN_TIME, read, scratch_branch
+from pixledger.queries.inputs import RUN_TIME, read, scratch_branch, with_previews
 from pixledger.queries.subqueries import (
     LAST_CAPTION_REPLIES,
     RUN_TIME_SQL,
@@ -29,7 +30,7 @@ from pixledger.sources.warehouse import Warehouse
 
 def caption_backlog(spark: SparkSession, location: str) -> DataFrame:
     """Each content that has no caption yet, with one preview to show the model."""
-    return captions.caption_backlog(*read(spark, location, METADATA, CAPTIONS))
+    return with_previews(spark, location, captions.caption_backlog, METADATA, CAPTIONS)
 
 
 CAPTION_BACKLOG_SQL = f"SELECT * FROM {uncaptioned_hashes()}"
@@ -37,7 +38,8 @@ CAPTION_BACKLOG_SQL = f"SELECT * FROM {uncaptioned_hashes()}"
 
 def caption_backlog_page(spark: SparkSession, location: str, page_size: int = captions.PAGE_SIZE) -> DataFrame:
     """The next page of contents to caption."""
-    return captions.caption_backlog_page(*read(spark, location, METADATA, CAPTIONS), page_size)
+    page = partial(captions.caption_backlog_page, page_size=page_size)
+    return with_previews(spark, location, page, METADATA, CAPTIONS)
 
 
 CAPTION_BACKLOG_PAGE_SQL = f"""
@@ -48,7 +50,7 @@ FROM {uncaptioned_hashes()} ORDER BY hash LIMIT 5
 
 def recaption_backlog(spark: SparkSession, location: str) -> DataFrame:
     """The contents that were captioned only under other configurations than the selected one."""
-    return captions.recaption_backlog(*read(spark, location, METADATA, CAPTIONS, CONF_SELECTION))
+    return with_previews(spark, location, captions.recaption_backlog, METADATA, CAPTIONS, CONF_SELECTION)
 
 
 RECAPTION_BACKLOG_SQL = f"""
@@ -100,6 +102,26 @@ GROUP BY ALL
 """
 
 
+def compare_caption_models(spark: SparkSession, location: str) -> DataFrame:
+    """How far the configurations agree on the pictures that two of them have captioned."""
+    return captions.compare_caption_models(*read(spark, location, CAPTIONS, CAPTION_CONF))
+
+
+COMPARE_CAPTION_MODELS_SQL = r"""
+WITH newest AS (
+    SELECT hash, caption_conf_id, model, list_distinct(regexp_extract_all(lower(caption), '[\pL\p{Nd}]+')) AS words
+    FROM core_caption LEFT JOIN caption_conf ON id = caption_conf_id
+    QUALIFY row_number() OVER (PARTITION BY hash, caption_conf_id ORDER BY create_ts DESC, caption DESC) = 1
+)
+SELECT a.caption_conf_id AS conf_a, b.caption_conf_id AS conf_b, a.model AS model_a, b.model AS model_b,
+       count(*) AS hashes,
+       avg(coalesce(len(list_intersect(a.words, b.words)) / nullif(list_unique(a.words || b.words), 0), 1))
+           AS mean_agreement,
+       avg(len(a.words)) AS mean_words_a, avg(len(b.words)) AS mean_words_b
+FROM newest AS a JOIN newest AS b ON a.hash = b.hash AND a.caption_conf_id < b.caption_conf_id GROUP BY ALL
+"""
+
+
 def backfill_caption_stamps(spark: SparkSession, location: str) -> DataFrame:
     """Dry-run giving every copy of a captioned picture its stamp in the live log."""
     log = enrich.backfill_caption_stamps(scratch_branch(spark, location))
@@ -121,9 +143,9 @@ FROM flagged
 def _attempts(state: Warehouse, model: Service | None = None) -> DataFrame:
     """The decoded answers of a model, by default the recorded one, about the whole backlog. Each is asked once."""
     conf = enrich.selected_caption_conf(state)
-    backlog = materialize(captions.uncaptioned(state[METADATA], state[CAPTIONS]), "caption-backlog")
+    backlog = materialize(captions.caption_backlog(state.light(METADATA), state[CAPTIONS]), "caption-backlog")
     model = model or recorded_service(state[SERVICE_REPLIES], CAPTION_SERVICE)
-    answers = captions.generate_captions(captions.with_previews(backlog, state[METADATA]), conf, model)
+    answers = captions.generate_captions(state.previews.attach(backlog), conf, model)
     return captions.decode_captions(materialize(answers, "answers"), backlog)
 
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pixledger.functions.messages import CAPTION_SERVICE, METADATA_SERVICE
 from pixledger.operators.contents import catalog_contents
 from pixledger.operators.history import all_stays
 from pixledger.operators.listings import media_filter, newest_snapshot
 from pixledger.plans.ingest import read_listings
-from pixledger.schemas import CATALOG, DELETED_LOG, LOG, METADATA, Table
+from pixledger.schemas import CATALOG, DELETED_LOG, LOG, METADATA, SERVICE_REPLIES, Table
 from pixledger.sources.scratch import scratch_folder
+from pixledger.sources.services import Service, recorded_service
 from pixledger.sources.warehouse import Warehouse
 
 # Dry runs use a fixed time unless given another, so that their results can be compared.
@@ -19,9 +22,20 @@ RUN_TIME = datetime(2025, 7, 1, tzinfo=UTC)
 
 
 def read(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
-    """Several tables of one version."""
+    """Several tables of one version, with references in place of previews."""
     state = Warehouse(spark, location)
-    return [state[table] for table in tables]
+    return [state.light(table) for table in tables]
+
+
+def with_previews(spark: SparkSession, location: str, choose: Callable[..., DataFrame], *tables: Table) -> DataFrame:
+    """Apply an operator to the tables with references, and then fetch the previews of the rows that it has chosen."""
+    state = Warehouse(spark, location)
+    return state.previews.fetch(choose(*map(state.light, tables)))
+
+
+def recorded_services(state: Warehouse) -> list[Service]:
+    """The recorded replies as a metadata service and as a captioning model."""
+    return [recorded_service(state[SERVICE_REPLIES], name) for name in (METADATA_SERVICE, CAPTION_SERVICE)]
 
 
 def listing(spark: SparkSession, location: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,9 +84,9 @@ GROUP BY ALL
 
 def collection_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Every copy of each content that the collection holds more than once, as stored in the duplicates table."""
-    target = scratch_warehouse(spark)
-    jobs.refresh_marts(Warehouse(spark, location), target, RUN_TIME, [DUPLICATES])
-    return target[DUPLICATES]
+    state = scratch_branch(spark, location)
+    jobs.refresh_marts(state, state, datetime.now(UTC), [DUPLICATES])
+    return state[DUPLICATES]
 
 
 COLLECTION_DUPLICATES_SQL = f"""

@@ -84,8 +84,8 @@ def metadata_upsert(spark: SparkSession, location: str, run_time: datetime = RUN
     """Dry-run merging the recorded replies into the metadata: every resulting row with its action and log stamp."""
     state = scratch_branch(spark, location)
     applied = enrich.merge_recorded_replies(state, state[SERVICE_REPLIES], run_time)
-    return (
-        state[METADATA]
+    return state.previews.fetch(
+        state.light(METADATA)
         .join(applied.select("abs_filename", "action"), "abs_filename", "left")
         .join(state[LOG].select("abs_filename", "metadata_add_ts"), "abs_filename", "left")
         .select("abs_filename", "action", "hash", "exif", "preview", "metadata_add_ts")
@@ -157,10 +157,10 @@ def update_metadata(spark: SparkSession, location: str, run_time: datetime = RUN
     state = scratch_branch(spark, location)
     attempts = enrich.update_metadata(state, recorded_service(state[SERVICE_REPLIES], METADATA_SERVICE), run_time)
     path = "abs_filename"
-    return (
+    return state.previews.fetch(
         attempts.select(path, "outcome")
         .replace(OK, "stored", "outcome")
-        .join(state[METADATA].join(attempts, path, "left_semi"), path, "left")
+        .join(state.light(METADATA).join(attempts, path, "left_semi"), path, "left")
         .join(state[LOG].select(path, "metadata_add_ts", F.col("hash").alias("log_hash")), path, "left")
     )
 

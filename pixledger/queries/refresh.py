@@ -7,13 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixledger.functions.messages import CAPTION_SERVICE, METADATA_SERVICE
 from pixledger.operators.captions import latest_caption
 from pixledger.operators.skew import spread_join
 from pixledger.operators.sync import REMOVED, with_action
 from pixledger.plans import refresh
 from pixledger.plans.ingest import read_listings
-from pixledger.queries.inputs import RUN_TIME, scratch_branch
+from pixledger.queries.inputs import RUN_TIME, recorded_services, scratch_branch
 from pixledger.queries.subqueries import (
     LAST_CAPTION_REPLIES,
     LAST_METADATA_REPLIES,
@@ -22,23 +21,19 @@ from pixledger.queries.subqueries import (
     uncaptioned_hashes,
 )
 from pixledger.queries.sync import METADATA_CASCADE_SQL, SYNCED_CATALOG, SYNCED_LOG
-from pixledger.schemas import CAPTIONS, CATALOG, LOG, METADATA, SERVICE_REPLIES, SYNC_JOURNAL
+from pixledger.schemas import CAPTIONS, CATALOG, LOG, METADATA, SYNC_JOURNAL
 from pixledger.sources.scratch import scratch_folder
-from pixledger.sources.services import Service, recorded_service
-from pixledger.sources.warehouse import Warehouse, clear_table
+from pixledger.sources.warehouse import clear_table
 from pixledger.streaming import snapshots
 from pixledger.streaming.source import stream_listings
 
 
-def _recorded_services(state: Warehouse) -> list[Service]:
-    return [recorded_service(state[SERVICE_REPLIES], name) for name in (METADATA_SERVICE, CAPTION_SERVICE)]
-
-
 def full_refresh(spark: SparkSession, location: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Dry-run the chain on the newest snapshot: every file of the final catalog with its hash, caption and stamps."""
     state = scratch_branch(spark, location)
-    refresh.full_refresh(state, read_listings(state), *_recorded_services(state), run_time)
-    files = state[METADATA].select("abs_filename", "hash", F.length("preview").cast("long").alias("preview_bytes"))
+    refresh.full_refresh(state, read_listings(state), *recorded_services(state), run_time)
+    preview_bytes = F.col("preview.bytes").cast("long").alias("preview_bytes")
+    files = state.light(METADATA).select("abs_filename", "hash", preview_bytes)
     newest = latest_caption(state[CAPTIONS]).select("hash", "caption")
     return (
         state[CATALOG]
@@ -81,7 +76,7 @@ def incremental_refresh(spark: SparkSession, location: str) -> DataFrame:
     state = scratch_branch(spark, location)
     state.commit(clear_table(SYNC_JOURNAL))
     listing, progress = stream_listings(spark, location), scratch_folder(spark, "progress")
-    snapshots.incremental_refresh(listing, state, progress, *_recorded_services(state), complete_through=datetime.max)
+    snapshots.incremental_refresh(listing, state, progress, *recorded_services(state), complete_through=datetime.max)
 
     path = "abs_filename"
     removals = with_action(state[SYNC_JOURNAL], REMOVED).select(path, "action")
@@ -96,6 +91,6 @@ def incremental_refresh(spark: SparkSession, location: str) -> DataFrame:
             F.max("type").alias("type"),
             F.max("size").alias("size"),
         )
-        .join(state[METADATA].select(path, "hash"), path, "left")
+        .join(state.light(METADATA).select(path, "hash"), path, "left")
         .join(state[LOG].drop("hash"), path, "left")
     )

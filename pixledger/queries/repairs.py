@@ -22,7 +22,7 @@ def _files(state: Warehouse) -> DataFrame:
     """Everything that is stored about each catalogued path."""
     return (
         state[CATALOG]
-        .join(state[METADATA], "abs_filename", "left")
+        .join(state.light(METADATA), "abs_filename", "left")
         .join(state[LOG].withColumnRenamed("hash", "log_hash"), "abs_filename", "left")
         .withColumn("in_backlog", (F.col("size") < SIZE_LIMIT) & F.col("hash").isNull())
     )
@@ -33,7 +33,7 @@ def reuse_moved_metadata(spark: SparkSession, location: str, run_time: datetime
     state = scratch_branch(spark, location)
     state.commit(clear_table(CARRIED_MOVES))
     sync_catalog(state, read_listings(state), run_time, SyncOptions(reuse_moves=True))
-    files = _files(state).join(state[CARRIED_MOVES], "abs_filename", "left")
+    files = state.previews.fetch(_files(state).join(state[CARRIED_MOVES], "abs_filename", "left"))
     logged = "tree_add_ts", "metadata_add_ts", "log_hash"
     return files.select("abs_filename", "moved_from", "hash", "exif", "preview", *logged, "in_backlog")
 
@@ -107,7 +107,7 @@ def fill_metadata_from_copies(spark: SparkSession, location: str) -> DataFrame:
     """Dry-run filling gaps from other copies of the same content: the metadata afterwards, and each value's source."""
     state = scratch_branch(spark, location)
     sources = repair.fill_metadata_from_copies(state)
-    return state[METADATA].join(sources, "abs_filename", "left")
+    return state.previews.fetch(state.light(METADATA).join(sources, "abs_filename", "left"))
 
 
 FILL_METADATA_FROM_COPIES_SQL = """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pixledger.operators import reports
 from pixledger.plans.views import publish_views
 from pixledger.queries.cameras import CAMERA_STATS_SQL, COLLECTION_CAMERA_STATS_SQL
-from pixledger.queries.inputs import read
+from pixledger.queries.inputs import read, with_previews
 from pixledger.queries.subqueries import (
     COLLECTION_FILES,
     FILE_NAME,
@@ -30,7 +30,9 @@ _SUFFIX = "lower(string_split(relative_path, '.')[-1])"
 
 def collection_images(spark: SparkSession, location: str) -> DataFrame:
     """The gallery: every still picture of the collection with its preview, newest caption and camera."""
-    return reports.collection_images(*read(spark, location, CATALOG, METADATA, CAPTIONS))
+    # Most previews are wanted, so choosing before fetching would save nothing.
+    state = Warehouse(spark, location)
+    return reports.collection_images(state[CATALOG], state[METADATA], state[CAPTIONS])
 
 
 COLLECTION_IMAGES_SQL = f"""
@@ -45,7 +47,8 @@ def image_search(
     spark: SparkSession, location: str, caption_term: str = reports.CAPTION_TERM, path_term: str = reports.PATH_TERM
 ) -> DataFrame:
     """Collection pictures found by a term in their newest caption or a term in their path; by default, birds."""
-    return reports.image_search(*read(spark, location, CATALOG, METADATA, CAPTIONS), caption_term, path_term)
+    search = partial(reports.image_search, caption_term=caption_term, path_term=path_term)
+    return with_previews(spark, location, search, CATALOG, METADATA, CAPTIONS)
 
 
 IMAGE_SEARCH_SQL = f"""
@@ -64,7 +67,7 @@ COLLECTION_VIDEOS_SQL = f"SELECT {_NAMES} FROM {COLLECTION_FILES} WHERE {_SUFFIX
 
 def collection_missing_caption(spark: SparkSession, location: str) -> DataFrame:
     """The collection's contents that have a preview but no caption."""
-    return reports.collection_missing_caption(*read(spark, location, CATALOG, METADATA, CAPTIONS))
+    return with_previews(spark, location, reports.collection_missing_caption, CATALOG, METADATA, CAPTIONS)
 
 
 _COLLECTION_METADATA = f"(FROM core_metadata SEMI JOIN {COLLECTION_FILES} USING (abs_filename))"

@@ -1,4 +1,4 @@
-"""Search over the newest captions."""
+"""Search over the newest captions and the paths."""
 
 from __future__ import annotations
 
@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pixledger.operators import search
-from pixledger.plans.discovery import refresh_word_index
+from pixledger.plans.discovery import refresh_substring_index, refresh_word_index, search_substrings
 from pixledger.queries.inputs import contents, read, scratch_warehouse
+from pixledger.queries.reports import COLLECTION_IMAGES_SQL
 from pixledger.queries.subqueries import COLLECTION_FILES, latest_captions
 from pixledger.schemas import CAPTIONS, WORD_INDEX
 from pixledger.sources.warehouse import Warehouse
 
+# Terms that try the substring index on scripts, case, spaces, wildcard characters, shortness and absence.
+SAMPLE_TERMS = ("bird", "птиц", "ЦАПЛЯ В", "snowy peak", "caf\u00e9", "50%", "_dsc", "ow", "山", "zebra crossing")
+
 _WORDS = rf"(SELECT hash, regexp_extract_all(lower(caption), '[\pL\p{{Nd}}]+') AS words FROM {latest_captions()})"
 
 
@@ -55,3 +59,17 @@ WITH documents AS (
 SELECT hash, (row_number() OVER (ORDER BY round(score, 9) DESC, hash))::INT AS rank, score, abs_filename
 FROM scored QUALIFY rank <= 100
 """
+
+
+def substring_index(spark: SparkSession, location: str, terms: Sequence[str] = SAMPLE_TERMS) -> DataFrame:
+    """Build the substring index, and find in it the pictures whose newest caption or path contains each term."""
+    index = scratch_warehouse(spark)
+    refresh_substring_index(Warehouse(spark, location), index)
+    return search_substrings(index, terms)
+
+
+SUBSTRING_INDEX_SQL = f"""
+SELECT term, abs_filename, coalesce(contains(lower(latest_caption), lower(term)), false) AS in_caption,
+       contains(lower(rel_filename), lower(term)) AS in_path
+FROM (SELECT *, unnest({list(SAMPLE_TERMS)}) AS term FROM ({COLLECTION_IMAGES_SQL})) WHERE in_caption OR in_path
+"""

@@ -1,7 +1,9 @@
-"""Recording the calls to the outside services, and finding the times when these were down."""
+"""Recording the calls to the outside services, getting through their outages, and finding these afterwards."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,17 @@ from pixledger.functions.messages import CAPTION_SERVICE, METADATA_SERVICE
 from pixledger.operators import captions, metadata
 from pixledger.plans import enrich, repair
 from pixledger.queries.captions import GENERATE_CAPTIONS_SQL
-from pixledger.queries.inputs import scratch_branch
+from pixledger.queries.inputs import RUN_TIME, scratch_branch
 from pixledger.queries.metadata import EXTRACT_METADATA_SQL
 from pixledger.schemas import CAPTIONS, CATALOG, METADATA, SERVICE_REPLIES
+from pixledger.sources.calling import CallPolicy
 from pixledger.sources.scratch import materialize
 from pixledger.sources.services import live_service
-from pixledger.sources.transports import offline_caption_model, offline_metadata_service
+from pixledger.sources.transports import faltering, offline_caption_model, offline_metadata_service, offline_outage
+from pixledger.sources.warehouse import clear_table
+
+# The offline services need no time to recover.
+_REHEARSAL = CallPolicy(tries=3, pause=0.0, outage_calls=100)
 
 
 def record_service_calls(spark: SparkSession, location: str) -> DataFrame:
@@ -23,8 +30,9 @@ def record_service_calls(spark: SparkSession, location: str) -> DataFrame:
     state = scratch_branch(spark, location)
     conf, earlier = enrich.selected_caption_conf(state), state[SERVICE_REPLIES].select("reply_id").distinct()
     extractor, model = live_service(offline_metadata_service), live_service(offline_caption_model)
-    files = metadata.extract_metadata(metadata.metadata_backlog(state[CATALOG], state[METADATA]), extractor)
-    pictures = captions.generate_captions(captions.caption_backlog(state[METADATA], state[CAPTIONS]), conf, model)
+    files = metadata.extract_metadata(metadata.metadata_backlog(state[CATALOG], state.light(METADATA)), extractor)
+    uncaptioned = state.previews.fetch(captions.caption_backlog(state.light(METADATA), state[CAPTIONS]))
+    pictures = captions.generate_captions(uncaptioned, conf, model)
     for service, answers in ((METADATA_SERVICE, files), (CAPTION_SERVICE, pictures)):
         state.commit(*enrich.record_calls(state, service, materialize(answers, "answers")))
 
@@ -48,6 +56,44 @@ FROM (
 """
 
 
+def enrich_through_outage(
+    spark: SparkSession, location: str, run_time: datetime = RUN_TIME, policy: CallPolicy = _REHEARSAL
+) -> DataFrame:
+    """Rehearse a run while both services are down and one while they falter: each subject's calls and stored answer."""
+    state, calls = scratch_branch(spark, location), []
+    runs = {
+        run_time: (offline_outage, offline_outage),
+        run_time + timedelta(hours=1): (faltering(offline_caption_model), faltering(offline_metadata_service)),
+    }
+    for moment, transports in runs.items():
+        state.commit(clear_table(SERVICE_REPLIES))
+        model, extractor = (live_service(transport, calls_per_task=1, policy=policy) for transport in transports)
+        # Captioning comes first, so that both backlogs are those of the tables as they were.
+        enrich.update_captions(state, model, moment)
+        enrich.update_metadata(state, extractor, moment)
+        calls.append(state[SERVICE_REPLIES].withColumn("in_outage", F.lit(moment == run_time)))
+
+    counts = {"outage_calls": F.col("in_outage"), "tries": ~F.col("in_outage")}
+    hashes = state.light(METADATA).select(F.lit(METADATA_SERVICE), "abs_filename", "hash")
+    answers = hashes.union(state[CAPTIONS].select(F.lit(CAPTION_SERVICE), "hash", "caption"))
+    return (
+        DataFrame.union(*calls)
+        .groupBy("service", "subject")
+        .agg(*(F.count_if(counted).cast("int").alias(name) for name, counted in counts.items()))
+        .join(answers.toDF("service", "subject", "answer"), ["service", "subject"], "left")
+    )
+
+
+# The result without `outage_calls`, which fall on arbitrary subjects.
+CALLS_AFTER_OUTAGE_SQL = f"""
+SELECT 'metadata' AS service, abs_filename AS subject, (strlen(abs_filename) % 3 + 1)::INT AS tries, hash AS answer
+FROM ({EXTRACT_METADATA_SQL})
+UNION ALL
+SELECT 'caption', hash, (octet_length(preview) % 3 + 1)::INT, caption
+FROM ({GENERATE_CAPTIONS_SQL}) JOIN core_metadata USING (hash, abs_filename)
+"""
+
+
 def service_outages(spark: SparkSession, location: str) -> DataFrame:
     """Dry-run rebuilding the skip list, and return the periods in which a service was down."""
     return repair.refresh_skip_list(scratch_branch(spark, location))

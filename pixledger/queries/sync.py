@@ -135,7 +135,7 @@ def sync_catalog(spark: SparkSession, location: str, run_time: datetime = RUN_TI
         state[CATALOG]
         .unionByName(sync.with_action(actions, sync.REMOVED, sync.REJECTED).select(path), allowMissingColumns=True)
         .join(actions, path, "left")
-        .join(state[METADATA].select(path, "hash"), path, "left")
+        .join(state.light(METADATA).select(path, "hash"), path, "left")
         .join(state[LOG].select(path, "tree_add_ts"), path, "left")
         .select(path, "action", "type", "size", "last_modified_ts", "base_path", "relative_path", "hash", "tree_add_ts")
         .fillna({"action": sync.KEPT})

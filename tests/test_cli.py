@@ -5,7 +5,9 @@ import pytest
 from pixledger import schemas
 from pixledger.cli import main
 from pixledger.queries import all_queries
+from pixledger.sources import services
 from pixledger.sources.database import embedded_database
+from pixledger.sources.transports import offline_outage
 from pixledger.sources.warehouse import Warehouse
 from tests.comparing import rows
 from tests.libraries import DAY_1, DAY_2, DAY_3, blank_library, listed, write_folder
@@ -107,6 +109,24 @@ def test_each_monitor_fills_its_table(spark, run, awkward, tmp_path, monitor, ta
     assert not Warehouse(spark, tmp_path / "target")[table].isEmpty()
 
 
+def test_previews_feed_history_and_search(spark, run, awkward, tmp_path):
+    Warehouse(spark, awkward).branch(tmp_path / "state")
+    for line in ("store-previews", "start-feed", f"marts --run-time {DAY_2.isoformat()}", "index"):
+        run(line)
+    assert "purged 0 previews" in run("purge-previews")
+    assert "trash" in run(f"history total_count_by_type {DAY_1.isoformat()} {DAY_3.isoformat()}")
+    assert "Birds" in run("search", "/BIRDS/")
+    run(f"watch changes --source {tmp_path}/state --target {tmp_path}/target --progress {tmp_path}/progress")
+    assert not Warehouse(spark, tmp_path / "target")[schemas.DUPLICATE_COUNTS].isEmpty()
+
+
+def test_an_outage_fails_the_command(spark, run, awkward, tmp_path, monkeypatch):
+    Warehouse(spark, awkward).branch(tmp_path / "state")
+    monkeypatch.setattr(services, "http_transport", lambda *_: offline_outage)
+    with pytest.raises(SystemExit, match="metadata service is down"):
+        run("enrich --metadata-service http://service.invalid --pause 0 --outage-calls 24")
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == sorted(all_queries())

@@ -11,12 +11,15 @@ from pixledger.operators.captions import CaptionConf
 from pixledger.operators.metadata import refused_paths
 from pixledger.operators.quality import persistent_failures
 from pixledger.plans import enrich
-from pixledger.plans.refresh import full_refresh
+from pixledger.plans.refresh import Stages, full_refresh
 from pixledger.plans.sync import SyncOptions
+from pixledger.queries.services import CALLS_AFTER_OUTAGE_SQL, enrich_through_outage
 from pixledger.schemas import CAPTIONS, CATALOG, LOG, METADATA, SERVICE_REPLIES
+from pixledger.sources.calling import CallPolicy
 from pixledger.sources.services import live_service, recorded_service
+from pixledger.sources.transports import offline_outage
 from pixledger.sources.warehouse import Warehouse
-from tests.comparing import by_key, rows
+from tests.comparing import assert_matches_sql, by_key, rows
 from tests.hardships import stopped_after
 from tests.libraries import (
     DAY_1,
@@ -42,7 +45,7 @@ class Recorder:
             return transport(json.loads(request))
 
         folder.mkdir()
-        self.folder, self.service = folder, live_service(record, tasks=2)
+        self.folder, self.transport, self.service = folder, record, live_service(record, tasks=2)
 
     def asked(self, key):
         return sorted(json.loads(call.read_text())[key] for call in self.folder.iterdir())
@@ -102,14 +105,20 @@ def test_failed_calls_are_recorded_and_tried_again_in_the_next_run(spark, tmp_pa
     assert rows(state[schemas.METADATA_RUNS]) == [(DAY_2, 5, 2, 3), (DAY_3, 2, 0, 2)]
 
 
-@pytest.mark.parametrize("commits", [1, 3])
-def test_a_restarted_metadata_run_keeps_the_answers_it_has(spark, tmp_path, extractor, commits):
+@pytest.mark.parametrize("amid_calls", [True, False])
+def test_a_restarted_metadata_run_keeps_the_answers_it_has(spark, tmp_path, extractor, amid_calls):
+    def dying(request, calls=iter(range(25)), transport=extractor.transport):
+        if next(calls, None) is None:
+            raise KeyboardInterrupt("stopped by the test")
+        return transport(request)
+
     paths = [f"file {n:02}" for n in range(29)] + ["slow"]
-    with stopped_after(commits):
-        enrich.update_metadata(unenriched(spark, tmp_path, paths), extractor.service, DAY_2, calls_per_commit=10)
+    service = live_service(dying, tasks=1, calls_per_task=1) if amid_calls else extractor.service
+    with stopped_after(1):
+        enrich.update_metadata(unenriched(spark, tmp_path, paths), service, DAY_2, calls_per_commit=10)
     state = Warehouse(spark, tmp_path / "state")
     kept = [subject for (subject,) in rows(state[schemas.PENDING_METADATA], "subject")]
-    assert kept and state[METADATA].isEmpty()
+    assert len(kept) == (20 if amid_calls else 30) and state[METADATA].isEmpty()
 
     enrich.update_metadata(state, extractor.service, DAY_2, calls_per_commit=10)
     assert [path for path in extractor.asked("path") if path in kept] == kept
@@ -148,6 +157,40 @@ def test_a_stopped_refresh_keeps_its_portions_and_a_renamed_folder_costs_no_call
     assert by_key(state[METADATA], "abs_filename", "hash") == {f"/m/new/{n}.jpg": f"/M/OLD/{n}.JPG" for n in range(12)}
 
 
+def test_a_service_that_is_down_gets_few_calls_in_few_jobs_and_the_backlog_stays(spark, tmp_path, extractor):
+    state = unenriched(spark, tmp_path, [f"file {n}" for n in range(600)])
+    down = Recorder(tmp_path / "outage", offline_outage)
+    service = live_service(down.transport, tasks=50, calls_per_task=2, policy=CallPolicy(pause=0, outage_calls=40))
+    enrich.update_metadata(state, service, DAY_2)
+    asked = down.asked("path")
+    assert 30 < len(asked) <= 40 and rows(state[SERVICE_REPLIES], "subject") == [(path,) for path in asked]
+    assert rows(state[schemas.HALTED_RUNS]) == [(DAY_2, "metadata", 600 - len(set(asked)))]
+    assert METADATA not in state and state.folders(LOG) == [state.given_path(LOG)]
+
+    tracker = spark.sparkContext.statusTracker()
+    before = max(tracker.getJobIdsForGroup())
+    enrich.update_metadata(state, extractor.service, DAY_3, calls_per_commit=5)
+    assert max(tracker.getJobIdsForGroup()) - before < 600 / 5 / 3
+    assert (state[METADATA].count(), state[schemas.HALTED_RUNS].count()) == (600, 1)
+
+
+@pytest.mark.parametrize("library", ["sample", "blank"])
+def test_the_work_is_finished_once_the_services_are_back(spark, request, library):
+    location = request.getfixturevalue(library)
+    subjects = enrich_through_outage(spark, location)
+    assert_matches_sql(subjects.drop("outage_calls"), location, CALLS_AFTER_OUTAGE_SQL)
+    assert all(0 < calls <= 100 for _, calls in rows(subjects.groupBy("service").sum("outage_calls")))
+
+
+def test_a_refresh_can_leave_out_refused_paths(spark, tmp_path, extractor):
+    refusal = (1, "metadata", "/m/refused.jpg", None, DAY_1, 404, 1, None)
+    state = Warehouse(spark, write_folder(tmp_path / "state", blank_library() | {SERVICE_REPLIES: [refusal]}))
+    listing = listing_of(spark, collection=[listed(f"/m/{name}.jpg", DAY_2) for name in ("new", "refused")])
+    model = recorded_service(state[SERVICE_REPLIES], "caption")
+    full_refresh(state, listing, extractor.service, model, DAY_2, stages=Stages(skip_refused=True, marts=False))
+    assert extractor.asked("path") == ["/m/new.jpg"]
+
+
 def test_merging_replaces_only_rows_that_differ_and_nulls_overwrite(spark, tmp_path):
     spelled = '{ "b": 1.0, "a": "\\u00e9" }'
     stored = [("same", "h", spelled, b"picture"), ("loses preview", "h", None, b"picture")]

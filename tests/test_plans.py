@@ -4,20 +4,24 @@ import re
 
 import pytest
 
+from pixledger.operators.captions import caption_backlog, recaption_backlog
+from pixledger.operators.history import lost_content
 from pixledger.operators.reports import collection_images
 from pixledger.plans.layout import publish_bucketed
 from pixledger.plans.views import report_views
 from pixledger.queries import captions, duplicates, history, inputs, marts, quality, reports, sync
-from pixledger.schemas import CAPTIONS, CATALOG, EXTENSION_HISTORY, METADATA
+from pixledger.schemas import CAPTIONS, CATALOG, CONF_SELECTION, DELETED_LOG, EXTENSION_HISTORY, METADATA
 from pixledger.sources.warehouse import Warehouse
-from tests.comparing import assert_matches_sql, plan_of
+from tests.comparing import assert_matches_sql, plan_of, shuffles
+from tests.hardships import configured
 
-
-def shuffles(frame):
-    """The partitioning keys and the columns of each hash shuffle outside the narrow subqueries."""
-    exchange = r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?), \d+\)"
-    main = plan_of(frame).partition("===== Subqueries")[0]
-    return [(keys, columns) for columns, keys in re.findall(exchange, main)]
+SELECTIVE_REPORTS = [
+    captions.caption_backlog,
+    captions.recaption_backlog,
+    reports.image_search,
+    reports.collection_missing_caption,
+    marts.collection_duplicates,
+]
 
 
 def test_reports_are_lazy_and_stay_in_the_jvm_without_nested_loops(strained, tmp_path):
@@ -36,28 +40,25 @@ def test_queries_on_hashes_read_neither_previews_nor_exif(spark, sample, query):
     assert not re.search(r"ReadSchema: .*(preview|exif)", plan_of(query(spark, sample)))
 
 
-@pytest.mark.parametrize("query", [captions.caption_backlog, captions.recaption_backlog])
-def test_backlogs_scan_previews_once_and_shuffle_only_each_task_s_best(strained, sample, query):
-    backlog = query(strained, sample)
-    assert len(re.findall(r"ReadSchema: .*preview", plan_of(backlog))) == 1
-    assert len(shuffles(backlog)) == 2
-    assert not any("preview#" in columns for _, columns in shuffles(backlog))
+@pytest.mark.parametrize("query", SELECTIVE_REPORTS)
+def test_given_previews_are_scanned_once_and_not_shuffled_for_few_chosen_files(spark, sample, query):
+    chosen = query(spark, sample)
+    assert len(re.findall(r"ReadSchema: .*preview:binary", plan_of(chosen))) == 1
+    assert not shuffles(chosen)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [captions.caption_backlog, captions.recaption_backlog, reports.image_search, reports.collection_missing_caption],
-)
-def test_previews_are_sifted_at_their_scan_before_any_struct_or_shuffle_holds_them(strained, sample, query):
-    steps = plan_of(query(strained, sample)).split("\n\n")
-    filters = [step for scan, step in zip(steps, steps[1:]) if re.search("ReadSchema: .*preview", scan)]
-    assert filters and all("Filter" in step and re.search(r"getbit\(\S*Subquery", step) for step in filters)
+@pytest.mark.parametrize("query", SELECTIVE_REPORTS)
+def test_for_more_chosen_files_given_previews_are_filtered_at_their_scan(strained, sample, query):
+    with configured(strained, {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}):
+        steps = plan_of(query(strained, sample)).split("\n\n")
+    filters = [step for scan, step in zip(steps, steps[1:]) if re.search("ReadSchema: .*preview:binary", scan)]
+    assert filters and all("might_contain" in step for step in filters)
 
 
-@pytest.mark.parametrize("query", [reports.collection_images, reports.collection_missing_caption, reports.image_search])
-def test_previews_are_shuffled_once_and_by_path(strained, sample, query):
+@pytest.mark.parametrize("query", [reports.collection_images, *SELECTIVE_REPORTS])
+def test_given_previews_are_shuffled_at_most_once_and_by_path(strained, sample, query):
     [keys] = [keys for keys, columns in shuffles(query(strained, sample)) if "preview#" in columns]
-    assert keys.startswith("abs_filename")
+    assert keys.startswith(("abs_filename", "preview_id"))
 
 
 def test_on_bucketed_copies_previews_are_not_shuffled_at_all(strained, awkward, tmp_path):
@@ -74,9 +75,16 @@ def test_several_tables_are_compared_in_one_shuffle(strained, sample, query):
     assert len(shuffles(query(strained, sample))) == 1
 
 
-@pytest.mark.parametrize("query", [captions.caption_backlog, captions.recaption_backlog, history.lost_content])
-def test_rows_are_combined_before_every_shuffle_by_hash(strained, sample, query):
-    steps = plan_of(query(strained, sample)).split("\n\n")
+@pytest.mark.parametrize(
+    ("operator", "tables"),
+    [
+        (caption_backlog, [METADATA, CAPTIONS]),
+        (recaption_backlog, [METADATA, CAPTIONS, CONF_SELECTION]),
+        (lost_content, [DELETED_LOG, METADATA, CAPTIONS]),
+    ],
+)
+def test_rows_are_combined_before_every_shuffle_by_hash(strained, sample, operator, tables):
+    steps = plan_of(operator(*inputs.read(strained, sample, *tables))).split("\n\n")
     feeders = [before for before, step in zip(steps, steps[1:]) if "hashpartitioning(hash#" in step]
     assert feeders and all("Aggregate" in feeder for feeder in feeders)
 

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from pixledger.operators import skew
-from pixledger.operators.sieve import sift
 from tests.comparing import rows
 
 
@@ -32,14 +31,3 @@ def test_frequent_and_null_keys_are_split_and_others_hardly_copied(spark):
     facts, lookup = skew.split_hot_keys(facts, lookup, skew.slices_needed(facts, ["key"]), ["id"])
     assert facts.groupBy("key", skew.SLICE).count().agg(F.max("count")).first()[0] < 1.1 * skew.MIN_SLICE_ROWS
     assert size < lookup.count() < 1.001 * size
-
-
-def test_sifting_keeps_every_wanted_row_and_few_others(spark):
-    files = spark.range(200_000).select("id", F.col("id").cast("string").alias("key"))
-    kept = sift(files, files.where("id % 100 = 0"), "key")
-    wanted, others = kept.agg(F.count_if(F.col("id") % 100 == 0), F.count_if(F.col("id") % 100 != 0)).first()
-    assert wanted == 2000 and others < 200
-
-
-def test_sifting_keeps_nothing_if_nothing_is_wanted(spark):
-    assert sift(spark.range(1000), spark.range(0), "id").isEmpty()

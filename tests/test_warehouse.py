@@ -1,17 +1,21 @@
 """Commits are all or nothing, never disturb earlier readers, and append without rewriting."""
 
+import re
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pixledger.plans.layout import compact_table
-from pixledger.schemas import CATALOG, LOG
+from pixledger.plans.marts import append_history, rows_of_runs
+from pixledger.schemas import CATALOG, LOG, TOTAL_HISTORY
 from pixledger.sources.scratch import Succession, materialize, releasing_scratch, scratch_folder
 from pixledger.sources.warehouse import Warehouse, announce_rows, append_rows, clear_table, replace_table, upsert_rows
-from tests.comparing import by_key
+from tests.comparing import by_key, plan_of, rows
 from tests.hardships import stopped_after
 from tests.libraries import DAY_1, DAY_2, catalogued, frame, write_folder
 
@@ -73,6 +77,46 @@ def test_an_append_writes_only_its_rows_and_the_pointer_names_no_file(spark, tmp
     assert "part " not in next(tmp_path.glob("versions/*.json")).read_text()
 
 
+def test_an_append_that_was_never_published_does_not_count_later(spark, tmp_path):
+    state = Warehouse(spark, tmp_path)
+    state.commit(append_rows(CATALOG, files(spark, a=1)))
+    with stopped_after(0):
+        state.commit(append_rows(CATALOG, files(spark, lost=2)))
+    earlier = Warehouse(spark, tmp_path)
+    state.commit(append_rows(CATALOG, files(spark, b=3)))
+    assert sizes_in(earlier[CATALOG]) == {"a": 1}
+    assert sizes_in(Warehouse(spark, tmp_path)[CATALOG]) == {"a": 1, "b": 3}
+
+
+def test_the_pointer_does_not_grow_with_the_runs_and_old_runs_are_still_known(spark, tmp_path, monkeypatch):
+    state, counts = Warehouse(spark, tmp_path), frame(spark, TOTAL_HISTORY, [])
+    times = [DAY_1 + timedelta(hours=n) for n in range(50)]
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *_, **__: None)
+    for moment in times:
+        state.commit(append_history(TOTAL_HISTORY, counts, moment), runs={"job": moment})
+    assert len({re.sub(r"\d+", "0", file.read_text()) for file in tmp_path.glob("versions/*.json")}) == 1
+
+    branch, between = state.branch(tmp_path / "branch"), times[7] + timedelta(minutes=1)
+    state.commit(runs={"job": between})
+    assert [branch.has_run("job", moment) for moment in (times[7], between, times[-1])] == [True, False, True]
+    assert (state.has_run("job", between), state.last_run("job")) == (True, times[-1])
+
+
+def test_one_month_of_a_history_is_read_from_its_own_folders(strained, tmp_path):
+    times = [DAY_1.replace(month=month, day=1, hour=0) - timedelta(seconds=n) for month in (4, 5) for n in (1, 0)]
+    given = [(times[1], "given", 1), (None, "given", 1)]
+    state = Warehouse(strained, write_folder(tmp_path, {TOTAL_HISTORY: given}))
+    for moment in times:
+        state.commit(append_history(TOTAL_HISTORY, frame(strained, TOTAL_HISTORY, [(None, "trash", 2)]), moment))
+    assert state[TOTAL_HISTORY].count() == 6
+
+    for file in tmp_path.glob("data/*/*/*/run_date=2025-0[35]-*/*.parquet"):
+        file.write_text("made up, and no Parquet")
+    april = rows_of_runs(state, TOTAL_HISTORY, times[1], times[2])
+    assert re.search(r"PartitionFilters: .*run_date#\d+ >= 2025-04-01.*run_date#\d+ <= 2025-04-30", plan_of(april))
+    assert rows(april) == [given[0], (times[1], "trash", 2), (times[2], "trash", 2)]
+
+
 def test_compacting_merges_files_and_orders_rows_by_key(spark, tmp_path):
     for name in "cab":
         write_folder(tmp_path, {CATALOG: [catalogued(name)]}, name)
