@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pixledger.schemas import PREVIEW_REFERENCE
+
 
 def holds_bytes(rows: DataFrame) -> bool:
     """Whether the rows have previews rather than references."""
@@ -37,5 +39,5 @@ def given_reference(table_name: str) -> Column:
 
 
 def _reference(source: str | None, key: Column) -> Column:
-    fields = F.lit(source).cast("string").alias("source"), key.alias("id"), F.length("preview").alias("bytes")
-    return F.when(F.col("preview").isNotNull(), F.struct(*fields))
+    reference = F.struct(F.lit(source), key, F.length("preview")).cast(PREVIEW_REFERENCE)
+    return F.when(F.col("preview").isNotNull(), reference)

@@ -79,7 +79,7 @@ CATALOG_INSERT_SQL = f"SELECT * FROM core_tree UNION ALL BY NAME FROM {ADDED_ROW
 
 def metadata_cascade(spark: SparkSession, location: str) -> DataFrame:
     """The metadata that survives a sync."""
-    return sync.metadata_cascade(*read(spark, location, METADATA), removed_files(spark, location))
+    return sync.metadata_cascade(Warehouse(spark, location)[METADATA], removed_files(spark, location))
 
 
 METADATA_CASCADE_SQL = f"SELECT * FROM core_metadata ANTI JOIN ({REMOVED_FILES_SQL}) USING (abs_filename)"
