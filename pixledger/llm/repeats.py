@@ -204,16 +204,19 @@ def _grouped_windows(
     yield owners(counts), places, np.full(len(places), length), groups[places]
     if words:
         (starts, ends), counts = word_bounds(data, offsets), runs["windows"] - counts
-        word = ranges(np.searchsorted(starts, firsts), counts)
+        word, same = np.unique(ranges(np.searchsorted(starts, firsts), counts), return_inverse=True)
         places, sizes = starts[word], ends[word + words - 1] - starts[word]
-        yield owners(counts), places, sizes, len(data) + 1 + string_groups(order, prefixes, places, sizes)
+        groups = len(data) + 1 + string_groups(order, prefixes, places, sizes)
+        yield owners(counts), places[same], sizes[same], groups[same]
 
 
 def _search_shard(shard: pa.RecordBatch, length: int, words: int | None, parts: int) -> Iterator[pa.RecordBatch]:
-    data, offsets = flat_bytes(shard["bytes"])
+    # Equal stretches share their bytes in the suffix array, where copies would take the most passes to sort.
+    distinct = shard["bytes"].dictionary_encode()
+    data, offsets = flat_bytes(distinct.dictionary)
     (runs, run_bounds), documents = flat_values(shard["runs"], _RUN), flat_values(shard["document"], "S16")[0]
     stretch = owners(np.diff(run_bounds))
-    shifts = (offsets[:-1] - shard["start"].to_numpy())[stretch]
+    shifts = (offsets[distinct.indices.to_numpy()] - shard["start"].to_numpy())[stretch]
     kinds = _grouped_windows(data, offsets, runs, runs["start"] + shifts, length, words)
     run, places, sizes, groups = map(np.concatenate, zip(*kinds))
     stretch, starts = stretch[run], places - shifts[run]
@@ -236,7 +239,7 @@ def _search_shard(shard: pa.RecordBatch, length: int, words: int | None, parts:
     part = (runs["anchor"][run[shared]] % parts + salt) % parts
     by_part = np.argsort(part, kind="stable")
     bounds = run_offsets(part[by_part])
-    packed = binary_array(np.asarray(windows[by_part]), bounds)
+    packed = binary_array(np.asarray(windows).take(by_part), bounds)
     no_spans = {name: pa.nulls(len(packed), column.type) for name, column in spans.items()}
     yield pa.record_batch({"part": part[by_part][bounds[:-1]], "windows": packed, **no_spans})
 
