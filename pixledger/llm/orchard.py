@@ -13,9 +13,9 @@ import numpy as np
 
 from pixledger.llm.lattice import squared_lengths
 
-# Each step takes this many entries of a list, for this many points, whose working arrays then stay in the cache.
-_STRIDE, _POINTS_AT_ONCE = 16, 1024
-_BEYOND = np.iinfo(np.int64).max
+# A step takes the head of a list, or four times as much of it as was walked in vain.
+_HEAD, _GROWTH = 16, 5
+_POINTS_AT_ONCE = 2**15
 
 
 class Nearest(NamedTuple):
@@ -31,16 +31,12 @@ class Orchard:
 
     def __init__(self, entries: np.ndarray) -> None:
         self._entries, self._squares = entries, squared_lengths(entries)
-        gaps = np.array([squared_lengths(entries - entry) for entry in entries])
-        neighbours = np.argsort(gaps, axis=1, kind="stable")
+        gaps = self._squares[:, None] + self._squares - 2 * entries @ entries.T
+        lists = np.argsort(gaps, axis=1, kind="stable")
+        # A list is kept as each entry's place in it, from which any stretch of it is one comparison away.
+        self._places = np.argsort(lists, axis=1).astype(np.int16)
         # A neighbour is worth measuring from this squared distance on: a quarter of the squared gap, rounded up.
-        worth = -(-np.take_along_axis(gaps, neighbours, axis=1) // 4)
-
-        # The lists are stored stride by stride, and each ends in a stride that is worth nothing.
-        self._strides = -(-len(entries) // _STRIDE) + 1
-        padding = (0, 0), (0, self._strides * _STRIDE - len(entries))
-        self._neighbours = np.pad(neighbours, padding, mode="edge").reshape(-1, _STRIDE)
-        self._worth = np.pad(worth, padding, constant_values=_BEYOND).reshape(-1, _STRIDE)
+        self._worth = -(-np.take_along_axis(gaps, lists, axis=1) // 4)
 
         self._widest = int(entries.std(axis=0).argmax())
         self._by_widest = np.argsort(entries[:, self._widest], kind="stable")
@@ -56,28 +52,44 @@ class Orchard:
         ordered = self._entries[self._by_widest, self._widest]
         return self._by_widest.take(np.searchsorted(ordered, points[:, self._widest]), mode="clip")
 
+    def _reach(self, best: np.ndarray, distance: np.ndarray) -> np.ndarray:
+        """How many entries of each best entry's list lie within twice the distance, by binary search."""
+        size, reach = len(self._entries), np.zeros(len(best), np.int16)
+        for bit in reversed(range(size.bit_length())):
+            further = np.minimum(reach + (1 << bit), size)
+            reach = np.where(self._worth[best, further - 1] <= distance, further, reach)
+        return reach
+
     def _search(self, points: np.ndarray) -> Nearest:
-        size, walking = len(self._entries), np.arange(len(points))
-        best, squares = self._first_guess(points), squared_lengths(points)
-        distance, stride = squared_lengths(points - self._entries[best]), best * self._strides
-        visited = np.zeros(len(points) * size, bool)
-        visited[walking * size + best] = True
-
-        while len(walking := walking[self._worth[stride[walking], 0] <= distance[walking]]):
-            listed = self._neighbours[stride[walking]]
-            marks = listed + (walking * size)[:, None]
-            due = np.flatnonzero((self._worth[stride[walking]] <= distance[walking, None]) & ~visited.take(marks))
-            visited[marks.take(due)] = True
-
-            point, entry = walking.take(due // _STRIDE), listed.take(due)
-            products = np.einsum("ij,ij->i", points.take(point, axis=0), self._entries.take(entry, axis=0))
-            found = squares.take(point) + self._squares.take(entry) - 2 * products
-            stride[walking] += 1
-
-            close = np.flatnonzero(found <= distance.take(point))
-            better = close[(found[close] < distance[point[close]]) | (entry[close] < best[point[close]])]
-            better = better[np.lexsort((entry[better], found[better], point[better]))]
-            jumping, first = np.unique(point[better], return_index=True)
-            best[jumping], distance[jumping] = entry[better[first]], found[better[first]]
-            stride[jumping] = best[jumping] * self._strides
-        return Nearest(best, distance, np.count_nonzero(visited.reshape(-1, size), axis=1))
+        best, squares, walking = self._first_guess(points), squared_lengths(points), np.arange(len(points))
+        number = _exact_type(4 * int(max(squares.max(initial=0), self._squares.max())))
+        # A squared distance less the point's own square, which is the same for all entries, is one inner product.
+        excess = (squared_lengths(points - self._entries[best]) - squares).astype(number)
+        points = np.column_stack([points, np.ones_like(squares)]).astype(number)
+        factors = np.column_stack([-2 * self._entries, self._squares]).astype(number)
+
+        walked, visited = np.zeros(len(points), np.int16), np.zeros((len(points), len(factors)), bool)
+        visited[walking, best] = True
+        while len(walking):
+            reach = self._reach(best[walking], squares[walking] + excess[walking].astype(np.int64))
+            until = np.minimum(np.maximum(_GROWTH * walked[walking], _HEAD), reach)
+            due = (self._places[best[walking]] < until[:, None]) & ~visited[walking]
+            visited[walking] |= due
+            walked[walking] = until
+
+            by_entry = np.ascontiguousarray(due.T)
+            for entry in np.flatnonzero(by_entry.any(axis=1)):
+                asking = walking.compress(by_entry[entry])
+                found = points.take(asking, axis=0) @ factors[entry]
+                if len(close := (found <= excess.take(asking)).nonzero()[0]):
+                    asking, found = asking[close], found[close]
+                    jumping = asking[(found < excess[asking]) | (entry < best[asking])]
+                    excess[asking], best[jumping], walked[jumping] = found, entry, 0
+            # Whoever has walked a list to its reach has met every entry that could be nearest.
+            walking = walking[until < reach]
+        return Nearest(best, squares + excess.astype(np.int64), np.count_nonzero(visited, axis=1))
+
+
+def _exact_type(bound: int) -> type:
+    """The fastest type of number in which all integers up to a bound are exact."""
+    return np.float32 if bound <= 2**24 else np.float64 if bound <= 2**53 else np.int64

@@ -26,7 +26,7 @@ def brute_force(table, dimensions):
 
 
 @pytest.mark.parametrize("size", [1, 2, 15, 16, 17, 256])
-@pytest.mark.parametrize(("dimensions", "spread"), [(1, 300), (2, 3), (2, 10**9), (16, 2), (16, 500)])
+@pytest.mark.parametrize(("dimensions", "spread"), [(1, 300), (2, 3), (2, 10**9), (3, 10**6), (16, 2), (16, 500)])
 def test_the_search_is_exact_and_breaks_ties_by_index(size, dimensions, spread):
     chance = np.random.default_rng(size)
     entries, points = (chance.integers(-spread, spread, (count, dimensions)) for count in (size, 1500))
