@@ -17,6 +17,10 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression costs more than building the plan itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates more classes than the default hundred, and the next one needs the same again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session has artifacts of its own. With isolation, compiling generated code asks for each unknown class by RPC.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
