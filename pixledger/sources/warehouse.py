@@ -317,5 +317,10 @@ class Warehouse:
     def _release_feeds(self) -> None:
         """Move committed announcements to where streams look. If a job stopped before that, the next one does."""
         for feed, written in self._pointer.announced.items():
-            if filesystem.exists(self.spark, written):
-                filesystem.rename(self.spark, written, feed)
+            try:
+                if filesystem.exists(self.spark, written):
+                    filesystem.rename(self.spark, written, feed)
+            except FileExistsError:
+                # A job that reads the feed may have been quicker.
+                if not filesystem.exists(self.spark, feed):
+                    raise
