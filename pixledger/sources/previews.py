@@ -5,7 +5,8 @@ updating rows rewrites no preview. The store is only appended to, which needs no
 job left behind is referred to by nothing, and the next purge drops it.
 
 The store is bucketed by digest. To fetch previews, the wanted digests are shuffled to the buckets and the previews
-stay where they are, so the bytes that move follow the result, however many are wanted.
+stay where they are, so the bytes that move follow the result, however many are wanted. Buckets that hold none of
+them are not opened.
 
 Previews of a table as it was given stay in that table until `store_previews` moves them in. They are fetched by path.
 Spark broadcasts few paths and makes a runtime filter of more, but beyond some ten million it shuffles those previews.
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -33,20 +34,30 @@ from pixledger.sources.tables import empty_table
 _ID = "preview_id"
 
 
+def _files_of(ids: DataFrame, buckets: int) -> str:
+    """A pattern for the files of the ids' buckets, whose number Spark puts into each name. At most `buckets` count."""
+    numbers = [f"{number:05d}" for (number,) in ids.select(F.pmod(F.hash(_ID), F.lit(buckets))).distinct().collect()]
+    return "*" if len(numbers) == buckets else "*_{" + ",".join(numbers) + "}.*"
+
+
 class PreviewStore:
     """The previews in some folders: bucketed ones of the store itself, and given tables that rows still refer to."""
 
-    def __init__(self, spark: SparkSession, folders: Sequence[Folder]) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folders: Sequence[Folder], opened: Mapping[int, str] | None = None) -> None:
+        """`opened` can give, for folders with a certain number of buckets, a pattern for the only files to read."""
+        self.spark, self._opened = spark, opened or {}
         self.given = [folder for folder in folders if not folder.buckets]
         self.bucketed = [folder for folder in folders if folder.buckets]
 
     def fetch(self, rows: DataFrame) -> DataFrame:
         """Compute rows with an `abs_filename` and a reference now, and return them with the previews themselves."""
-        return self.attach(materialize(rows, "chosen-files"))
+        chosen = materialize(rows, "chosen-files")
+        ids = chosen.where(F.col("preview.source").isNull()).select(F.col("preview.id").alias(_ID)).dropna()
+        opened = {count: _files_of(ids, count) for count in {folder.buckets for folder in self.bucketed}}
+        return PreviewStore(self.spark, self.given + self.bucketed, opened).attach(chosen)
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """The lazy form of `fetch`. It reads the rows several times, so it suits those that are stored, and views."""
+        """The lazy form of `fetch`, for stored rows and views. It reads the rows several times, and all buckets."""
         reference = F.col("preview")
         keyed = rows.withColumn(_ID, reference["id"])
         parts = [rows.where(reference.isNull()).withColumn("preview", F.lit(None).cast("binary"))]
@@ -96,7 +107,7 @@ class PreviewStore:
 
     def _read(self, folder: Folder) -> DataFrame:
         with self._declared(folder) as name:
-            return self.spark.table(name)
+            return self.spark.read.option("pathGlobFilter", self._opened.get(folder.buckets, "*")).table(name)
 
     @contextmanager
     def _declared(self, folder: Folder) -> Iterator[str]:

@@ -111,3 +111,19 @@ def test_only_wanted_previews_leave_their_buckets_whatever_the_number_of_partiti
         tree = plan_of(fetched).partition("\n\n")[0]
         assert rows(fetched) == files[190:230]
     assert re.search(r"ShuffledHashJoin LeftSemi.*\n(.*Filter.*\n)?.*Scan parquet .*previews", tree)
+
+
+def test_a_fetch_opens_only_the_buckets_of_its_previews(spark, tmp_path):
+    held = {f"/m/{n}.jpg": bytes([n]) for n in range(60)}
+    location = write_folder(tmp_path, {METADATA: [(path, "h", None, preview) for path, preview in held.items()]})
+    store_previews(state := Warehouse(spark, location))
+    assert by_key(state.previews.fetch(state.light(METADATA)), "abs_filename", "preview") == held
+
+    files = list((tmp_path / "data/previews").rglob("*.parquet"))
+    others = [file for file in files if held["/m/7.jpg"] not in pq.read_table(file)["preview"].to_pylist()]
+    assert len(others) == len(files) - 1 > 0
+    for file in others:
+        file.write_bytes(b"damaged on purpose, so that opening the file fails")
+    fetched = state.previews.fetch(state.light(METADATA).where("abs_filename = '/m/7.jpg'"))
+    assert rows(fetched, "preview") == [(held["/m/7.jpg"],)]
+    assert rows(state.previews.fetch(state.light(METADATA).limit(0))) == []
