@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pixledger.operators.marts import has_exif
 from pixledger.operators.skew import spread_join
+from pixledger.schemas import CAPTIONS
 
 _stacked = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
@@ -29,7 +30,7 @@ def signed_facts(catalog: DataFrame, metadata: DataFrame, log: DataFrame, sign:
     """What the three tables say about files, one row per row of theirs, for `file_changes`."""
     path = "abs_filename"
     facts = [
-        catalog.select(path, "type", "size"),
+        catalog.select(path, "type", "size", "relative_path"),
         metadata.select(path, "hash", "preview", has_exif().alias("has_exif")),
         log.select(path, F.col("hash").alias("logged_hash"), "metadata_add_ts"),
     ]
@@ -52,8 +53,7 @@ def file_changes(facts: Sequence[DataFrame], touched: DataFrame | None = None) -
 def caption_changes(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
     """The changes that adding some caption rows, and perhaps removing others, amounts to."""
     sides = [(added, 1)] if removed is None else [(added, 1), (removed, -1)]
-    signed = [rows.select("hash", "caption_conf_id", "create_ts", F.lit(sign).alias("sign")) for rows, sign in sides]
-    return net(_stacked(signed))
+    return net(_stacked([rows.select(*CAPTIONS.columns, F.lit(sign).alias("sign")) for rows, sign in sides]))
 
 
 def of_contents(rows: DataFrame, changes: DataFrame, how: str = "left_semi") -> DataFrame:

@@ -22,17 +22,18 @@ CAPTION_TERM, PATH_TERM = "bird", "птиц"
 FOLDER_PIECE = 5
 
 
+def collection_media(files: DataFrame, extensions: Sequence[str]) -> DataFrame:
+    """The rows of the collection's files that have one of the extensions, in any case."""
+    return in_zone(files, COLLECTION).where(F.lower(paths.suffix("relative_path")).isin(*extensions))
+
+
 def _collection_files(catalog: DataFrame, extensions: Sequence[str]) -> DataFrame:
     path = F.col("abs_filename")
-    return (
-        in_zone(catalog, COLLECTION)
-        .where(F.lower(paths.suffix("relative_path")).isin(*extensions))
-        .select(
-            path,
-            F.col("relative_path").alias("rel_filename"),
-            paths.file_name(path).alias("short_filename"),
-            F.when(path.contains("/"), paths.parent_directory(path)).otherwise(path).alias("directory"),
-        )
+    return collection_media(catalog, extensions).select(
+        path,
+        F.col("relative_path").alias("rel_filename"),
+        paths.file_name(path).alias("short_filename"),
+        F.when(path.contains("/"), paths.parent_directory(path)).otherwise(path).alias("directory"),
     )
 
 

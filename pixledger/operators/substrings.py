@@ -4,6 +4,9 @@ Files are dealt into shards of some thousand and numbered there. A posting lists
 trigram, so even a trigram that every file holds makes only small rows. A term's rarest trigrams give a few candidates,
 and their texts decide. Every character starts a gram, a shorter one at the end of a text, so a term of one or two
 characters is answered by the grams that begin with it.
+
+An entry never changes. When its file leaves or gets another text, its slot is retired, and the new text goes into a
+further shard. So an update writes as much as has changed, and no posting twice.
 """
 
 from __future__ import annotations
@@ -15,19 +18,64 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixledger.file_kinds import IMAGE_EXTENSIONS
+from pixledger.operators.captions import latest_caption
+from pixledger.operators.changes import net, of_contents
+from pixledger.operators.reports import collection_media
+from pixledger.operators.skew import spread_join
+
 GRAM = 3
 SHARD_FILES = 4096
 
 # Further trigrams would add more postings to read than they take candidates away.
 _PROBES = 3
+_PICTURE = ["abs_filename", "hash", "path_text"]
+
+
+def searched_pictures(files: DataFrame) -> DataFrame:
+    """(abs_filename, hash, path_text) of the collection's still pictures, from catalog rows with their hashes."""
+    return collection_media(files, IMAGE_EXTENSIONS).withColumn("path_text", F.lower("relative_path")).select(_PICTURE)
 
 
-def numbered_texts(images: DataFrame, shards: int) -> DataFrame:
-    """Each picture's lower-cased `path_text` and `caption_text`, with its `shard` and its `slot` there."""
-    shard = F.pmod(F.xxhash64("abs_filename"), F.lit(shards)).cast("int")
-    texts = images.select(shard, "abs_filename", F.lower("rel_filename"), F.lower("latest_caption"))
+def with_caption_texts(pictures: DataFrame, captions: DataFrame) -> DataFrame:
+    """Add each picture's newest caption, if it has one, in lower case as `caption_text`."""
+    newest = latest_caption(captions).select("hash", F.lower("caption").alias("caption_text"))
+    return spread_join(pictures, newest, ["hash"], "left", spread_by=["abs_filename"])
+
+
+def numbered_texts(texts: DataFrame, shards: range) -> DataFrame:
+    """Give each picture one of the shards as its `shard`, and a `slot` there."""
+    shard = (shards.start + F.pmod(F.xxhash64("abs_filename"), F.lit(len(shards)))).cast("int")
     slot = F.row_number().over(Window.partitionBy("shard").orderBy("abs_filename"))
-    return texts.toDF("shard", "abs_filename", "path_text", "caption_text").withColumn("slot", slot)
+    return texts.withColumn("shard", shard).withColumn("slot", slot)
+
+
+def in_force(entries: DataFrame, retired: DataFrame) -> DataFrame:
+    """The rows whose slot has not been retired."""
+    return entries.join(retired, ["shard", "slot"], "left_anti")
+
+
+def _changed_pictures(changes: DataFrame, sign: int) -> DataFrame:
+    """The pictures that the changes take away or bring, in sum. New stamps, sizes and previews cancel out."""
+    files = net(changes.select("abs_filename", "type", "relative_path", "hash", "sign"))
+    return searched_pictures(files.where(F.col("sign") == sign))
+
+
+def outdated_entries(entries: DataFrame, changes: DataFrame) -> DataFrame:
+    """The entries that signed changes overtake. One that `stays` belongs to a file of which only the captions changed.
+
+    No caption text is read.
+    """
+    entries = entries.select("shard", "slot", *_PICTURE)
+    gone = _changed_pictures(changes, -1).select("abs_filename")
+    recaptioned = of_contents(entries, changes.where(F.col("abs_filename").isNull()))
+    staying = recaptioned.join(gone, "abs_filename", "left_anti").withColumn("stays", F.lit(True))
+    return staying.unionByName(entries.join(gone, "abs_filename", "left_semi").withColumn("stays", F.lit(False)))
+
+
+def due_pictures(outdated: DataFrame, changes: DataFrame) -> DataFrame:
+    """The pictures that need a new entry after the changes."""
+    return _changed_pictures(changes, 1).unionByName(outdated.where("stays").select(_PICTURE))
 
 
 def _grams(text: str) -> Column:

@@ -2,18 +2,53 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixledger.operators import learning, substrings
-from pixledger.operators.reports import captioned_images
+from pixledger.operators.changes import of_contents
 from pixledger.operators.search import word_index
-from pixledger.schemas import CAPTIONS, CATALOG, GRAM_POSTINGS, INDEXED_TEXTS, METADATA, WORD_INDEX
+from pixledger.plans.changes import has_change_feed
+from pixledger.schemas import (
+    CAPTIONS,
+    CATALOG,
+    CHANGES,
+    GRAM_POSTINGS,
+    INDEX_STATUS,
+    INDEXED_TEXTS,
+    METADATA,
+    RETIRED_SLOTS,
+    WORD_INDEX,
+    Table,
+)
 from pixledger.sources.folders import with_partition
 from pixledger.sources.scratch import materialize, releasing_scratch
-from pixledger.sources.warehouse import Warehouse, replace_table
+from pixledger.sources.tables import single_row
+from pixledger.sources.warehouse import Change, Warehouse, append_rows, clear_table, replace_table
+
+# A search opens the files of every update, so they are merged after this many.
+MERGE_AFTER_UPDATES = 64
+
+
+@dataclass(frozen=True)
+class IndexStatus:
+    """How far the substring index has followed a feed, if any, and what it holds since it was last written whole."""
+
+    source: str | None
+    version: int
+    shards: int = 0
+    entries: int = 0
+    retired: int = 0
+    updates: int = 0
+
+
+def index_status(index: Warehouse) -> IndexStatus | None:
+    """The status of the substring index at a location, if there is one."""
+    row = index[INDEX_STATUS].first()
+    return IndexStatus(**row.asDict()) if row else None
 
 
 def refresh_word_index(state: Warehouse, target: Warehouse) -> None:
@@ -25,10 +60,62 @@ def refresh_word_index(state: Warehouse, target: Warehouse) -> None:
 @releasing_scratch()
 def refresh_substring_index(state: Warehouse, target: Warehouse, shard_files: int = substrings.SHARD_FILES) -> None:
     """Replace the index over the whole newest captions and relative paths of the collection's still pictures."""
-    images = captioned_images(state[CATALOG], state.light(METADATA), state[CAPTIONS])
-    texts = materialize(substrings.numbered_texts(images, state[CATALOG].count() // shard_files + 1), "texts")
-    shelved = with_partition(texts, INDEXED_TEXTS).hint("rebalance", INDEXED_TEXTS.partition.name)
-    target.commit(replace_table(INDEXED_TEXTS, shelved), replace_table(GRAM_POSTINGS, substrings.gram_postings(texts)))
+    files = state[CATALOG].join(state.light(METADATA).select("abs_filename", "hash"), "abs_filename", "left")
+    pictures = materialize(substrings.searched_pictures(files), "pictures")
+    status = IndexStatus(state.location if has_change_feed(state) else None, state.version)
+    texts = substrings.with_caption_texts(pictures, state[CAPTIONS])
+    target.commit(*_new_shards(texts, pictures.count(), status, shard_files, replace_table), clear_table(RETIRED_SLOTS))
+
+
+@releasing_scratch()
+def update_substring_index(
+    state: Warehouse,
+    target: Warehouse,
+    shard_files: int = substrings.SHARD_FILES,
+    merge_after: int = MERGE_AFTER_UPDATES,
+) -> None:
+    """Bring the index up to date from the state's change feed. One that does not follow that feed yet is built anew.
+
+    An update reads neither the catalog nor the metadata, and indexes only the pictures that have changed. Its commit
+    also records how far the feed is applied, so a restart applies no change twice. Once most entries are retired, or
+    after `merge_after` updates, the entries in force are merged into fresh shards, which changes no search result.
+    """
+    status = index_status(target)
+    if not status or status.source != state.location:
+        refresh_substring_index(state, target, shard_files)
+        return
+    changes = state.announcements(CHANGES, after=status.version)
+    if not changes.isEmpty():
+        outdated = materialize(substrings.outdated_entries(_entries_in_force(target), changes), "outdated")
+        pictures = materialize(substrings.due_pictures(outdated, changes), "pictures")
+        texts = substrings.with_caption_texts(pictures, of_contents(state[CAPTIONS], pictures))
+        retired, updates = status.retired + outdated.count(), status.updates + 1
+        reached = replace(status, version=state.version, retired=retired, updates=updates)
+        shards = _new_shards(texts, pictures.count(), reached, shard_files, append_rows)
+        target.commit(*shards, append_rows(RETIRED_SLOTS, outdated))
+        status = index_status(target)
+    if 2 * status.retired > status.entries or status.updates >= merge_after:
+        emptied, count = IndexStatus(status.source, status.version), status.entries - status.retired
+        shards = _new_shards(_entries_in_force(target), count, emptied, shard_files, replace_table)
+        target.commit(*shards, clear_table(RETIRED_SLOTS))
+
+
+def _entries_in_force(index: Warehouse) -> DataFrame:
+    return substrings.in_force(index[INDEXED_TEXTS], index[RETIRED_SLOTS])
+
+
+def _new_shards(
+    texts: DataFrame, count: int, status: IndexStatus, shard_files: int, write: Callable[[Table, DataFrame], Change]
+) -> list[Change]:
+    """The changes that index `count` texts in shards after those of the status."""
+    shards = range(status.shards, status.shards + count // shard_files + 1)
+    entries = materialize(substrings.numbered_texts(texts, shards), "texts")
+    after = replace(status, shards=shards.stop, entries=status.entries + count)
+    return [
+        write(INDEXED_TEXTS, with_partition(entries, INDEXED_TEXTS).hint("rebalance", INDEXED_TEXTS.partition.name)),
+        write(GRAM_POSTINGS, substrings.gram_postings(entries)),
+        replace_table(INDEX_STATUS, single_row(texts.sparkSession, **asdict(after))),
+    ]
 
 
 def search_substrings(index: Warehouse, terms: Sequence[str]) -> DataFrame:
@@ -40,7 +127,8 @@ def search_substrings(index: Warehouse, terms: Sequence[str]) -> DataFrame:
     if GRAM_POSTINGS not in index:
         raise FileNotFoundError(f"{index.location} has no substring index")
     shelf = INDEXED_TEXTS.partition.name
-    candidates = materialize(substrings.candidate_files(index[GRAM_POSTINGS], terms), "candidates")
+    posted = substrings.candidate_files(index[GRAM_POSTINGS], terms)
+    candidates = materialize(substrings.in_force(posted, index[RETIRED_SLOTS]), "candidates")
     shelves = [number for (number,) in with_partition(candidates, INDEXED_TEXTS).select(shelf).distinct().collect()]
     return substrings.confirmed_matches(candidates, index.partitioned(INDEXED_TEXTS).where(F.col(shelf).isin(shelves)))
 

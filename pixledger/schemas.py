@@ -136,12 +136,14 @@ _CHANGED = dict(
     abs_filename=_TEXT,
     type=_TEXT,
     size=_LONG,
+    relative_path=_TEXT,
     hash=_TEXT,
     preview=PREVIEW_REFERENCE,
     has_exif=_FLAG,
     logged_hash=_TEXT,
     metadata_add_ts=_TIME,
     caption_conf_id=_LONG,
+    caption=_TEXT,
     create_ts=_TIME,
 )
 # The change feed, whose rows `operators.changes` describes. `version` is the number of their commit.
@@ -258,11 +260,18 @@ WORD_INDEX = _table("word_index", dict(word=_TEXT, hash=_TEXT, occurrences=_LONG
 GRAM_POSTINGS = _table(
     "gram_postings", dict(gram=_TEXT, shard=_INT, files=_INT, slots=T.ArrayType(_INT)), key=["gram", "shard"]
 )
-_INDEXED = dict(shard=_INT, slot=_INT, abs_filename=_TEXT, path_text=_TEXT, caption_text=_TEXT)
+_INDEXED = dict(shard=_INT, slot=_INT, abs_filename=_TEXT, hash=_TEXT, path_text=_TEXT, caption_text=_TEXT)
 INDEXED_TEXTS = replace(
-    _table("indexed_texts", _INDEXED, key=["shard", "slot"], optional=["caption_text"]),
+    _table("indexed_texts", _INDEXED, key=["shard", "slot"], optional=["hash", "caption_text"]),
     partition=Partition("shelf", _INT, "shard % 1024"),
 )
+RETIRED_SLOTS = _table("retired_slots", dict(shard=_INT, slot=_INT), key=["shard", "slot"])
+# One row: up to which `version` of which feed the substring index is current, and what it consists of.
+INDEX_STATUS = _table(
+    "index_status",
+    dict(source=_TEXT, version=_LONG, shards=_INT, entries=_LONG, retired=_LONG, updates=_INT),
+    optional=["source"],
+)
 UNKNOWN_FILES = _table(
     "unknown_files", dict(abs_filename=_TEXT, first_seen=_TIME, last_seen=_TIME, max_size=_LONG), key=["abs_filename"]
 )
@@ -291,10 +300,13 @@ CAPTION_DELAYS = _table(
     dict(abs_filename=_TEXT, hash=_TEXT, metadata_add_ts=_TIME, caption_ts=_TIME, delay_us=_LONG),
     key=["abs_filename"],
 )
-_RECEIVED = dict(abs_filename=_TEXT, size=_LONG, caption_conf_id=_LONG, event_ts=_TIME)
+_RECEIVED = dict(abs_filename=_TEXT, size=_LONG, caption_conf_id=_LONG, caption=_TEXT, event_ts=_TIME)
 RECEIVED_CHANGES = _table(
     "received_changes", dict(hash=_TEXT, kind=_TEXT, version=_LONG, sign=_LONG, **_RECEIVED), optional=[*_RECEIVED]
 )
+# One row: the version up to which the received changes are complete and have been netted.
+NETTED_CHANGES = _table("netted_changes", dict(version=_LONG))
+ALBUM_TERM = _table("album_term", dict(term=_TEXT))
 DERIVED_TABLES = (WORD_INDEX, UNKNOWN_FILES, REPLIED_METADATA, DUPLICATE_COUNTS, ALBUM, SERVICE_HEALTH, CAPTION_DELAYS)
 
 ALL_TABLES = (*LISTINGS.values(), SERVICE_REPLIES, *STATE_TABLES, *JOB_TABLES, *MART_TABLES, *DERIVED_TABLES)

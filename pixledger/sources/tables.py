@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pixledger.schemas import Table
 from pixledger.sources.filesystem import literal
@@ -32,3 +33,8 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 def padded(rows: DataFrame, table: Table) -> DataFrame:
     """The rows as the table's columns, with nulls in those that they lack."""
     return conform(empty_table(rows.sparkSession, table).unionByName(rows, allowMissingColumns=True), table)
+
+
+def single_row(spark: SparkSession, **values: object) -> DataFrame:
+    """One row of literals. Unlike `createDataFrame`, this starts no Python worker."""
+    return spark.range(0, 1, 1, 1).select(*(F.lit(value).alias(name) for name, value in values.items()))

@@ -6,11 +6,14 @@ import re
 import pytest
 
 from pixledger.operators.substrings import candidate_files
-from pixledger.plans.discovery import refresh_substring_index, search_substrings
-from pixledger.schemas import CAPTIONS, CATALOG, GRAM_POSTINGS, METADATA
-from pixledger.sources.warehouse import Warehouse
+from pixledger.plans.changes import commit_state, start_change_feed
+from pixledger.plans.discovery import index_status, refresh_substring_index, search_substrings, update_substring_index
+from pixledger.schemas import CAPTIONS, CATALOG, GRAM_POSTINGS, INDEXED_TEXTS, METADATA, RETIRED_SLOTS
+from pixledger.sources.folders import Folder
+from pixledger.sources.warehouse import Warehouse, replace_table
 from tests.comparing import in_order, plan_of, rows
-from tests.libraries import DAY_1, catalogued, write_folder
+from tests.hardships import stopped_after
+from tests.libraries import DAY_1, DAY_2, catalogued, frame, write_folder
 
 SYMBOLS = "aAb Яя\n%_\\.山\U0001f426e\u0301"
 CHANCE = random.Random(0)
@@ -70,3 +73,64 @@ def test_a_second_build_replaces_the_first(spark, tmp_path):
     assert rows(search_substrings(index, ["crane"]), "abs_filename") == [("/m/new.jpg",)]
     with pytest.raises(ValueError, match="empty"):
         search_substrings(index, [""])
+
+
+def small_library(contents, captions):
+    return {
+        CATALOG: [catalogued(f"/m/{name}") for name in contents],
+        METADATA: [(f"/m/{name}", content, None, None) for name, content in contents.items() if content],
+        CAPTIONS: [(content, 1, caption, day) for content, caption, day in captions],
+    }
+
+
+def change_to(state, library):
+    commit_state(state, *(replace_table(table, frame(state.spark, table, own)) for table, own in library.items()))
+
+
+def names_found(index, *terms):
+    found = rows(search_substrings(index, terms), "term", "abs_filename")
+    return {term: "".join(path[3] for own, path in found if own == term) for term in terms}
+
+
+def test_an_update_indexes_only_what_changed_and_survives_a_stop(strained, tmp_path, monkeypatch):
+    contents = {"a.jpg": "x", "b.jpg": "x", "c.jpg": "x", "d.jpg": "y", "e.jpg": None, "f.jpg": "z", "g.jpg": "z"}
+    captions = [("x", "Crane", DAY_1), ("x", "Heron", DAY_2), ("y", "stork", DAY_1), ("z", "swift", DAY_1)]
+    state = Warehouse(strained, write_folder(tmp_path / "state", small_library(contents, captions)))
+    start_change_feed(state, DAY_1)
+    update_substring_index(state, index := Warehouse(strained, tmp_path / "index", create=True), shard_files=2)
+
+    # a leaves, b is edited, e is enriched, g gets another root, and a picture and a video arrive.
+    del contents["a.jpg"]
+    contents |= {"b.jpg": "z", "e.jpg": "y", "h.jpg": "x", "i.mov": "x"}
+    # The newest caption of x is withdrawn, and that of y is reworded under its old time.
+    library = small_library(contents, [captions[0], ("y", "egret", DAY_1), captions[3]])
+    library[CATALOG] = [(*row[:4], "", "m/g.jpg") if row[0] == "/m/g.jpg" else row for row in library[CATALOG]]
+    change_to(state, library)
+
+    names, read = set(), Folder.read
+    monkeypatch.setattr(Folder, "read", lambda *given: names.add(given[-1].name) or read(*given))
+    with stopped_after(0):
+        update_substring_index(state, index, shard_files=2)
+    for _ in range(2):
+        update_substring_index(state, index, shard_files=2)
+    assert not names & {CATALOG.name, METADATA.name, GRAM_POSTINGS.name}
+    status = index_status(index)
+    assert (status.entries, status.retired) == (index[INDEXED_TEXTS].count(), index[RETIRED_SLOTS].count()) == (13, 6)
+    expected = {"heron": "", "crane": "ch", "stork": "", "egret": "de", "swift": "bfg", "m/": "g", ".": "bcdefgh"}
+    assert names_found(index, *expected) == expected
+
+    update_substring_index(state, index, shard_files=2, merge_after=1)
+    assert (index[INDEXED_TEXTS].count(), index[RETIRED_SLOTS].count()) == (7, 0)
+    assert names_found(index, *expected) == expected
+
+
+def test_an_index_from_before_the_feed_is_rebuilt_and_a_mostly_retired_one_is_merged(spark, tmp_path):
+    state = Warehouse(spark, write_folder(tmp_path, small_library(dict.fromkeys(["a.jpg", "b.jpg", "c.jpg"]), [])))
+    update_substring_index(state, state)
+    start_change_feed(state, DAY_1)
+    update_substring_index(state, state)
+    change_to(state, small_library({}, []))
+    change_to(state, small_library({"b.jpg": None}, []))
+    update_substring_index(state, state)
+    assert rows(state[INDEXED_TEXTS], "abs_filename") == [("/m/b.jpg",)]
+    assert names_found(state, "jpg") == {"jpg": "b"}
