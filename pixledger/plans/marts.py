@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pixledger import schemas
 from pixledger.functions.times import instant, utc_day
 from pixledger.operators import mart_changes, marts
-from pixledger.operators.changes import replace_contents
+from pixledger.operators.changes import net, replace_contents
 from pixledger.plans.changes import has_change_feed
 from pixledger.schemas import CAPTION_CONF, CAPTIONS, CATALOG, DUPLICATES, MART_TABLES, METADATA, Table
 from pixledger.sources.scratch import materialize, releasing_scratch
@@ -120,6 +120,15 @@ def maintain_marts(source: Warehouse, target: Warehouse, run_time: datetime | No
     )
 
 
+def compact_mart_ledger(target: Warehouse) -> None:
+    """Net the ledger of maintained marts, so that its size follows the library and not its history.
+
+    It is left with one row per file that has metadata, and one per content and captioning configuration.
+    """
+    if schemas.MART_LEDGER in target:
+        target.commit(replace_table(schemas.MART_LEDGER, net(target[schemas.MART_LEDGER])))
+
+
 def update_marts(state: Warehouse, target: Warehouse, run_time: datetime) -> None:
     """Refresh the marts from the state's changes if it keeps a feed of them, and otherwise from its tables."""
     (maintain_marts if has_change_feed(state) else refresh_marts)(state, target, run_time)

@@ -7,24 +7,39 @@ carries the number of its commit, so neither the order of arrival, nor the cut i
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pixledger import schemas
+from pixledger.functions.text import mentions
+from pixledger.operators.captions import latest_caption
 from pixledger.operators.changes import net, of_contents, replace_contents
 from pixledger.operators.duplicates import duplicate_counts
 from pixledger.operators.history import CAPTION_WINDOW, caption_delays
-from pixledger.schemas import CAPTION_DELAYS, COLLECTION, DUPLICATE_COUNTS, RECEIVED_CHANGES
-from pixledger.sources.scratch import materialize
-from pixledger.sources.warehouse import Change, append_rows, combine_rows
+from pixledger.operators.skew import spread_join
+from pixledger.schemas import COLLECTION, NETTED_CHANGES, RECEIVED_CHANGES, Table
+from pixledger.sources.scratch import materialize, releasing_scratch
+from pixledger.sources.tables import single_row
+from pixledger.sources.warehouse import Change, Warehouse, append_rows, combine_rows, replace_table
 from pixledger.streaming.sink import Sink
 
 _COPY, _STAMP, _CAPTION = "copy", "stamp", "caption"
 
 
+class _Contents(NamedTuple):
+    """What holds now for some contents: their files in the collection, their log stamps and their captions."""
+
+    copies: DataFrame
+    stamps: DataFrame
+    captions: DataFrame
+
+
 def _by_content(feed: DataFrame) -> DataFrame:
     """Split changes into what they say about one hash each, since a file's log row may name another than its own."""
 
@@ -39,27 +54,87 @@ def _by_content(feed: DataFrame) -> DataFrame:
         entry(_STAMP, stamp.isNotNull(), "logged_hash", event_ts=stamp),
         entry(_CAPTION, created.isNotNull(), "hash", event_ts=created),
     )
-    return feed.select("version", "sign", "abs_filename", "caption_conf_id", F.inline(entries)).dropna(subset=["hash"])
+    kept = "version", "sign", "abs_filename", "caption_conf_id", "caption"
+    return feed.select(*kept, F.inline(entries)).dropna(subset=["hash"])
 
 
-def watch_changes(feed: DataFrame, sink: Sink, within: timedelta = CAPTION_WINDOW) -> StreamingQuery:
-    """Keep `duplicate_counts` and `caption_delays` equal to those of the state, from a stream of its change feed."""
+def _netted_through(tables: Warehouse) -> int:
+    row = tables[NETTED_CHANGES].first()
+    return row.version if row else 0
+
+
+def _follow(feed: DataFrame, sink: Sink, derive: Callable[[_Contents], Mapping[Table, DataFrame]]) -> StreamingQuery:
+    """In each batch, replace the rows of the contents that it concerns by those that `derive` gives for them."""
 
     def changes(arrived: DataFrame) -> list[Change]:
         received = of_contents(sink.tables[RECEIVED_CHANGES], arrived).unionByName(arrived).distinct()
         # A removal that has overtaken its addition stays negative until that arrives.
         standing = materialize(net(received.drop("version")).where(F.col("sign") > 0), "standing")
         copies, stamps, captions = (standing.where(F.col("kind") == kind) for kind in (_COPY, _STAMP, _CAPTION))
-        delays = caption_delays(
+        contents = _Contents(
+            copies.withColumn("type", F.lit(COLLECTION)),
             stamps.withColumnRenamed("event_ts", "metadata_add_ts"),
             captions.withColumnRenamed("event_ts", "create_ts"),
-            within,
         )
         replace = partial(replace_contents, changes=arrived)
-        return [
-            append_rows(RECEIVED_CHANGES, arrived),
-            combine_rows(DUPLICATE_COUNTS, duplicate_counts(copies.withColumn("type", F.lit(COLLECTION))), replace),
-            combine_rows(CAPTION_DELAYS, delays, replace),
-        ]
+        derived = (combine_rows(table, rows, replace) for table, rows in derive(contents).items())
+        return [append_rows(RECEIVED_CHANGES, arrived), *derived]
+
+    return sink.start(_by_content(feed.where(F.col("version") > _netted_through(sink.tables))), changes)
+
+
+def watch_changes(feed: DataFrame, sink: Sink, within: timedelta = CAPTION_WINDOW) -> StreamingQuery:
+    """Keep `duplicate_counts` and `caption_delays` equal to those of the state, from a stream of its change feed."""
 
-    return sink.start(_by_content(feed), changes)
+    def derive(contents: _Contents) -> dict[Table, DataFrame]:
+        return {
+            schemas.DUPLICATE_COUNTS: duplicate_counts(contents.copies),
+            schemas.CAPTION_DELAYS: caption_delays(contents.stamps, contents.captions, within),
+        }
+
+    # Here a text only tells captions of the same moment apart, which its digest does as well.
+    return _follow(feed.withColumn("caption", F.sha2("caption", 256)), sink, derive)
+
+
+def watch_album(feed: DataFrame, term: str, sink: Sink) -> StreamingQuery:
+    """Keep `album` at the collection's files whose newest caption has the term, from a stream of the change feed.
+
+    A file leaves the album when it is removed or edited, or gets a newer caption without the term. If that caption is
+    withdrawn, the one before it counts again. A location keeps the term with which it was first started.
+    """
+    saved = sink.tables[schemas.ALBUM_TERM].first()
+    if not saved:
+        sink.tables.commit(replace_table(schemas.ALBUM_TERM, single_row(sink.tables.spark, term=term)))
+    elif saved.term != term:
+        raise ValueError(f"{sink.tables.location} holds the album for {saved.term!r}; give {term!r} its own location")
+
+    def derive(contents: _Contents) -> dict[Table, DataFrame]:
+        files = contents.copies.select("abs_filename", "hash").distinct()
+        matching = latest_caption(contents.captions).where(mentions("caption", term))
+        return {schemas.ALBUM: spread_join(files, matching, ["hash"], spread_by=["abs_filename"])}
+
+    return _follow(feed, sink, derive)
+
+
+@releasing_scratch()
+def compact_received_changes(source: Warehouse, tables: Warehouse) -> None:
+    """Net the changes that a stopped stream has received, so that they follow the library's size and not its history.
+
+    Netted changes can no longer be recognized one by one, so the stream ignores their commits from then on. Hence only
+    the commits before the first one that has not arrived in full are netted, which the source's feed tells.
+    """
+    if RECEIVED_CHANGES not in tables:
+        return
+    earlier = _netted_through(tables)
+    received = materialize(tables[RECEIVED_CHANGES].distinct(), "received")
+    sent = _by_content(source.announcements(schemas.CHANGES, after=earlier))
+    incomplete = sent.groupBy("version").count().subtract(received.groupBy("version").count())
+    (first_gap,) = incomplete.agg(F.min("version")).first()
+    through = first_gap - 1 if first_gap else max(source.version, earlier)
+
+    complete = F.col("version") <= through
+    netted = net(received.where(complete).withColumn("version", F.lit(through)))
+    tables.commit(
+        replace_table(RECEIVED_CHANGES, netted.unionByName(received.where(~complete))),
+        replace_table(NETTED_CHANGES, single_row(tables.spark, version=through)),
+    )

@@ -12,13 +12,13 @@ from pixledger.operators.duplicates import duplicate_counts
 from pixledger.operators.history import caption_delays
 from pixledger.plans import enrich, repair
 from pixledger.plans.changes import commit_state, start_change_feed
-from pixledger.plans.marts import maintain_marts, refresh_marts
+from pixledger.plans.marts import compact_mart_ledger, maintain_marts, refresh_marts
 from pixledger.plans.previews import purge_previews
 from pixledger.plans.sync import SyncOptions, sync_catalog
 from pixledger.schemas import CAPTIONS, CATALOG, CHANGES, LOG, METADATA, SERVICE_REPLIES
 from pixledger.sources.folders import Folder
 from pixledger.sources.warehouse import Warehouse, append_rows, replace_table
-from pixledger.streaming.changes import watch_changes
+from pixledger.streaming.changes import compact_received_changes, watch_album, watch_changes
 from pixledger.streaming.sink import Sink
 from pixledger.streaming.source import stream_table
 from tests.comparing import rows
@@ -126,6 +126,59 @@ def test_changes_may_arrive_in_any_order_twice_and_across_a_stop(spark, tmp_path
     assert deliver(again=start, last=captions) == expected
 
 
+def test_a_netted_mart_ledger_holds_only_what_stands_and_the_marts_go_on_from_it(spark, tmp_path):
+    state, listing = copies(spark, tmp_path)
+    original = [replace_table(table, state.light(table)) for table in (CATALOG, METADATA)]
+    maintain_marts(state, state, DAY_1)
+    sync_catalog(state, listing, DAY_2)
+    maintain_marts(state, state, DAY_2)
+    assert state[schemas.MART_LEDGER].count() == 8
+    compact_mart_ledger(state)
+    standing = [("/m/g2.jpg", 1), ("/m/g3.jpg", 1), ("/m/h2.jpg", 1), (None, 1)]
+    assert rows(state[schemas.MART_LEDGER], "abs_filename", "sign") == standing
+
+    commit_state(state, *original)
+    maintain_marts(state, state, DAY_3)
+    assert rows(state[schemas.DUPLICATES], "hash", "cnt") == [("g", 3)] * 3 + [("h", 2)] * 2
+    assert rows(state[schemas.MART_TOTALS].where("caption_conf_id = 1"), "value") == [(2,)]
+
+
+def test_netting_received_changes_stops_at_a_partial_commit_and_still_ignores_replays(spark, tmp_path):
+    state, listing = copies(spark, tmp_path / "state")
+    sync_catalog(state, listing, DAY_2)
+    feed = state.announcements(CHANGES, after=0)
+
+    def deliver_and_net(name, changes):
+        changes.write.parquet(str(tmp_path / "mirror/feeds/changes" / name))
+        result = followed(spark, tmp_path, tmp_path / "mirror")
+        compact_received_changes(state, tables := Warehouse(spark, tmp_path / "tables"))
+        return result, [sign for (sign,) in rows(tables[schemas.RECEIVED_CHANGES], "sign")]
+
+    assert deliver_and_net("partial", feed.where("sign > 0 OR hash = 'g'"))[1] == [-1] * 2 + [1] * 11
+    expected = [[("g", 2, "/m/g2.jpg", 2)], [("/m/h2.jpg", "h", DAY_1, DAY_1 + HOUR, 3_600_000_000)]]
+    assert deliver_and_net("whole", feed) == (expected, [1] * 7)
+    assert deliver_and_net("replay", feed.where("sign > 0")) == (expected, [1] * 7)
+
+
+def test_an_album_follows_removed_files_and_newer_and_withdrawn_captions(spark, tmp_path):
+    state, listing = copies(spark, tmp_path / "state")
+
+    def album(term="HERON"):
+        sink = Sink(Warehouse(spark, tmp_path / "tables", create=True), str(tmp_path / "progress"))
+        watch_album(stream_table(spark, state.location, CHANGES), term, sink).awaitTermination()
+        return [path[3:5] for (path,) in rows(sink.tables[schemas.ALBUM], "abs_filename")]
+
+    assert album() == ["h1", "h2"]
+    sync_catalog(state, listing, DAY_2)
+    newer = [("h", 1, "a crane", DAY_2), ("g", 1, "two herons", DAY_2), ("g", 1, "reeds", DAY_2)]
+    commit_state(state, append_rows(CAPTIONS, frame(spark, CAPTIONS, newer)))
+    assert album() == ["g2", "g3"]
+    commit_state(state, replace_table(CAPTIONS, state[CAPTIONS].where("caption IN ('a heron', 'reeds')")))
+    assert album() == ["h2"]
+    with pytest.raises(ValueError, match="its own location"):
+        album("crane")
+
+
 def test_marts_cannot_follow_a_feed_that_was_never_started(spark, tmp_path):
     with pytest.raises(ValueError, match="no change feed"):
         maintain_marts(state := Warehouse(spark, tmp_path), state, DAY_1)
