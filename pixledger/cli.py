@@ -41,7 +41,7 @@ from pixledger.sources.media_files import hashing_service
 from pixledger.sources.scratch import releasing_scratch
 from pixledger.sources.warehouse import Warehouse
 from pixledger.streaming import monitors, snapshots
-from pixledger.streaming.changes import watch_changes
+from pixledger.streaming.changes import compact_received_changes, watch_album, watch_changes
 from pixledger.streaming.sink import Sink
 from pixledger.streaming.source import stream_listings, stream_table
 
@@ -51,7 +51,7 @@ _Command = Callable[[Namespace], None]
 _COMMANDS: dict[_Command, Sequence[_Argument]] = {}
 _TABLES = {table.name: table for table in schemas.ALL_TABLES}
 _HISTORIES = [table.name for table in schemas.MART_TABLES if table.partition]
-_MONITORS = "new-files duplicates service-health saved-search metadata-replies caption-delay changes".split()
+_MONITORS = "new-files duplicates service-health saved-search metadata-replies caption-delay changes album".split()
 # How the text of a query's parameter is read, by the parameter's annotation.
 _PARSERS = {"str": str, "str | None": str, "int": int, "datetime": datetime.fromisoformat, "Sequence[str]": str.split}
 
@@ -264,12 +264,13 @@ def _purge_previews(args: Namespace) -> None:
     print(f"purged {previews.purge_previews(_open(args.state), args.run_time).count()} previews")
 
 
-@_command(_STATE)
+@_command(_STATE, _argument("--substrings-only", "leave the keyword index as it is", action="store_true"))
 def _index(args: Namespace) -> None:
-    """Rebuild the keyword index and the substring index."""
+    """Rebuild the keyword index, and update the substring index, from the change feed if there is one."""
     state = _open(args.state)
-    discovery.refresh_word_index(state, state)
-    discovery.refresh_substring_index(state, state)
+    if not args.substrings_only:
+        discovery.refresh_word_index(state, state)
+    discovery.update_substring_index(state, state)
 
 
 @_command(_argument("terms", nargs="+", metavar="term"), _STATE, *_OUTPUT)
@@ -318,7 +319,7 @@ def _catch_up(args: Namespace) -> None:
     _argument("--term", "the saved search's term", default=CAPTION_TERM),
 )
 def _watch(args: Namespace) -> None:
-    """Keep tables current from a stream. Only 'changes' sees removals; the others join the state as it is now."""
+    """Keep tables current from a stream. 'changes' and 'album' see removals; the others join the present state."""
     state = _open(args.state)
     sink = Sink(_open(args.target, create=True), args.progress, args.interval)
     catalog, metadata = state[schemas.CATALOG], state.light(schemas.METADATA)
@@ -340,6 +341,8 @@ def _watch(args: Namespace) -> None:
             query = monitors.watch_metadata_replies(stream(schemas.SERVICE_REPLIES), sink)
         case "changes":
             query = watch_changes(stream(schemas.CHANGES), sink)
+        case "album":
+            query = watch_album(stream(schemas.CHANGES), args.term, sink)
         case _:
             query = monitors.watch_caption_delay(stream(schemas.LOG), stream(schemas.CAPTIONS), sink)
     query.awaitTermination()
@@ -377,6 +380,14 @@ def _compact(args: Namespace) -> None:
     layout.compact_table(_open(args.state), _TABLES[args.table])
 
 
+@_command(_STATE, _argument("--target", "location of the marts or of a stopped stream, by default the warehouse"))
+def _compact_ledgers(args: Namespace) -> None:
+    """Net the changes that maintained marts or a stream have kept, dropping those that cancel out."""
+    target = _open(args.target or args.state)
+    marts.compact_mart_ledger(target)
+    compact_received_changes(_open(args.state), target)
+
+
 @_command(_argument("prefix", "put before each name, such as 'photos.'"), _argument("buckets", type=int), _STATE)
 def _bucket(args: Namespace) -> None:
     """Copy the tables keyed by path into Spark's catalog, where they join without a shuffle."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from pixledger import schemas
 from pixledger.functions.times import from_micros, instant
 from pixledger.operators.marts import coverage_conditions
+from pixledger.operators.reports import CAPTION_TERM
 from pixledger.plans import marts
 from pixledger.plans.changes import start_change_feed
+from pixledger.plans.discovery import search_substrings, update_substring_index
 from pixledger.plans.ingest import read_listings
 from pixledger.plans.refresh import Stages, full_refresh
 from pixledger.queries.inputs import RUN_TIME, recorded_services, scratch_branch, scratch_warehouse
+from pixledger.queries.search import SAMPLE_TERMS
 from pixledger.queries.subqueries import (
     FILE_TYPE,
     LAST_CAPTION_REPLIES,
@@ -24,10 +27,11 @@ from pixledger.queries.subqueries import (
     LISTED_ROWS,
     MEDIA_ROWS,
     SELECTED_CONF_ID,
+    latest_captions,
 )
 from pixledger.sources.scratch import scratch_folder
 from pixledger.sources.warehouse import Warehouse, clear_table
-from pixledger.streaming.changes import watch_changes
+from pixledger.streaming.changes import compact_received_changes, watch_album, watch_changes
 from pixledger.streaming.sink import Sink
 from pixledger.streaming.source import stream_table
 
@@ -37,10 +41,11 @@ def _snapshots(listing: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
         yield from_micros(micros), listing.where(F.col("snapshot_time") == instant(from_micros(micros)))
 
 
-def _apply_snapshots(state: Warehouse, stages: Stages) -> None:
+def _apply_snapshots(state: Warehouse, stages: Stages, after_each: Callable[[], None] = lambda: None) -> None:
     """Run the chain for each snapshot at its own time, oldest first, with the recorded replies as services."""
     for moment, snapshot in _snapshots(read_listings(state)):
         full_refresh(state, snapshot, *recorded_services(state), moment, stages=stages)
+        after_each()
 
 
 # Each path's state after every snapshot, from step 0 at the start, and each caption with the step that added it.
@@ -48,25 +53,25 @@ _STEPS = f"""
 WITH RECURSIVE snapshots AS (
     SELECT ts, row_number() OVER (ORDER BY ts) AS step FROM (SELECT DISTINCT snapshot_time AS ts FROM {LISTED_ROWS})
 ), listed AS MATERIALIZED (
-    SELECT abs_filename, snapshot_time AS ts, count(*) AS ways, min(type) AS zone,
+    SELECT abs_filename, snapshot_time AS ts, count(*) AS ways, min(type) AS zone, min(relative_path) AS listed_path,
            list(DISTINCT [size, last_modified_ts]) AS versions
     FROM {MEDIA_ROWS} GROUP BY ALL
 ), answers AS MATERIALIZED (
     SELECT abs_filename, struct_pack(hash, exif, preview) AS answer FROM {LAST_METADATA_REPLIES} WHERE outcome = 'ok'
 ), states AS (
-    SELECT 0::BIGINT AS step, abs_filename, type, [size, last_modified_ts] AS version,
+    SELECT 0::BIGINT AS step, abs_filename, type, relative_path, [size, last_modified_ts] AS version,
            if(hash IS NULL, NULL, struct_pack(hash, exif, preview)) AS described,
            tree_add_ts IS NOT NULL AS logged, struct_pack(log_hash, metadata_add_ts) AS stamp
     FROM (SELECT DISTINCT abs_filename FROM listed) FULL JOIN core_tree USING (abs_filename)
     FULL JOIN core_metadata USING (abs_filename)
     FULL JOIN (SELECT * EXCLUDE (hash), hash AS log_hash FROM core_log) USING (abs_filename)
     UNION ALL
-    SELECT step + 1, abs_filename, new_type, new_version,
+    SELECT step + 1, abs_filename, new_type, if(added, listed_path, relative_path), new_version,
            if(enriched, answer, if(cleared, NULL, described)), new_logged,
            CASE WHEN enriched AND new_logged THEN struct_pack(log_hash := answer.hash, metadata_add_ts := ts)
                 WHEN NOT (added OR cleared) THEN stamp END
     FROM (
-        SELECT states.*, ts, answer,
+        SELECT states.*, ts, answer, listed_path,
                type IS NULL AND ways IS NOT DISTINCT FROM 1 AS added,
                type IS NOT NULL AND ways IS NULL AS removed,
                type IS NOT NULL AND coalesce(len(versions) = 1 AND versions[1] != version, false) AS renewed,
@@ -80,13 +85,13 @@ WITH RECURSIVE snapshots AS (
         LEFT JOIN listed USING (abs_filename, ts) LEFT JOIN answers USING (abs_filename)
     )
 ), files AS (
-    SELECT step, abs_filename, type, version[1] AS size, described.*, stamp.* FROM states
+    SELECT step, abs_filename, type, relative_path, version[1] AS size, described.*, stamp.* FROM states
 ), last_files AS (
     FROM files WHERE step = (SELECT count(*) FROM snapshots)
 ), captions AS (
-    SELECT hash, caption_conf_id, create_ts, 0 AS since FROM core_caption
+    SELECT hash, caption_conf_id, caption, create_ts, 0 AS since FROM core_caption
     UNION ALL
-    SELECT hash, {SELECTED_CONF_ID}, min(ts), min(step)
+    SELECT hash, {SELECTED_CONF_ID}, min(caption), min(ts), min(step)
     FROM files JOIN snapshots USING (step) JOIN {LAST_CAPTION_REPLIES} USING (hash) ANTI JOIN core_caption USING (hash)
     WHERE preview IS NOT NULL AND caption IS NOT NULL GROUP BY hash
 )"""
@@ -182,3 +187,67 @@ SELECT 'collection_duplicates' AS mart, ts, abs_filename AS item,
        count(*) FILTER (type = 'collection') OVER (PARTITION BY hash) AS value, hash, preview
 FROM last_files JOIN snapshots USING (step) WHERE hash IS NOT NULL QUALIFY value > 1
 """
+
+
+def compact_change_ledgers(spark: SparkSession, location: str) -> DataFrame:
+    """Dry-run netting the ledger of maintained marts after all snapshots: the files and captions that it then holds."""
+    state = scratch_branch(spark, location)
+    start_change_feed(state, RUN_TIME)
+    marts.maintain_marts(state, state, run_time=None)
+    _apply_snapshots(state, Stages(renew=True, marts=False))
+    marts.maintain_marts(state, state, run_time=None)
+    marts.compact_mart_ledger(state)
+    return state[schemas.MART_LEDGER].drop("preview").withColumnRenamed("sign", "cnt")
+
+
+COMPACT_CHANGE_LEDGERS_SQL = f"""
+{_STEPS}
+SELECT hash, abs_filename, type, NULL::BIGINT AS caption_conf_id, 1::BIGINT AS cnt
+FROM last_files WHERE hash IS NOT NULL
+UNION ALL BY NAME
+SELECT hash, caption_conf_id, count(*) AS cnt FROM captions GROUP BY ALL
+"""
+
+
+def maintain_substring_index(spark: SparkSession, location: str, terms: Sequence[str] = SAMPLE_TERMS) -> DataFrame:
+    """Keep the substring index current from each snapshot's changes, and then find in it the pictures of each term."""
+    state, index = scratch_branch(spark, location), scratch_warehouse(spark)
+    start_change_feed(state, RUN_TIME)
+    update_substring_index(state, index)
+    _apply_snapshots(state, Stages(renew=True, marts=False), lambda: update_substring_index(state, index))
+    return search_substrings(index, terms)
+
+
+MAINTAIN_SUBSTRING_INDEX_SQL = f"""
+{_STEPS}, pictures AS (
+    SELECT *, unnest({list(SAMPLE_TERMS)}) AS term FROM last_files LEFT JOIN {latest_captions("captions")} USING (hash)
+    WHERE type = 'collection'
+      AND lower(string_split(relative_path, '.')[-1]) IN ('gif', 'heic', 'jpeg', 'jpg', 'nef', 'png', 'rw2')
+)
+SELECT term, abs_filename, coalesce(contains(lower(caption), lower(term)), false) AS in_caption,
+       contains(lower(relative_path), lower(term)) AS in_path
+FROM pictures WHERE in_caption OR in_path
+"""
+
+
+def stream_album(spark: SparkSession, location: str, term: str = CAPTION_TERM) -> DataFrame:
+    """The album of a saved search after all snapshots, kept by a stream that is stopped, compacted and resumed."""
+    state = scratch_branch(spark, location)
+    sink = Sink(scratch_warehouse(spark), scratch_folder(spark, "progress"))
+
+    def catch_up() -> None:
+        watch_album(stream_table(spark, state.location, schemas.CHANGES), term, sink).awaitTermination()
+
+    start_change_feed(state, RUN_TIME)
+    catch_up()
+    compact_received_changes(state, sink.tables)
+    _apply_snapshots(state, Stages(renew=True, marts=False))
+    catch_up()
+    return sink.tables[schemas.ALBUM]
+
+
+STREAM_ALBUM_SQL = f"""
+{_STEPS}
+SELECT abs_filename, hash, caption, create_ts FROM last_files JOIN {latest_captions("captions")} USING (hash)
+WHERE type = 'collection' AND contains(lower(caption), 'bird')
+"""

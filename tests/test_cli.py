@@ -120,6 +120,15 @@ def test_previews_feed_history_and_search(spark, run, awkward, tmp_path):
     assert not Warehouse(spark, tmp_path / "target")[schemas.DUPLICATE_COUNTS].isEmpty()
 
 
+def test_an_album_is_kept_and_its_ledger_netted(spark, run, awkward, tmp_path):
+    Warehouse(spark, awkward).branch(tmp_path / "state")
+    run("start-feed")
+    run(f"watch album --source {tmp_path}/state --target {tmp_path}/target --progress {tmp_path}/progress")
+    run(f"compact-ledgers --target {tmp_path}/target")
+    target = Warehouse(spark, tmp_path / "target")
+    assert not target[schemas.ALBUM].isEmpty() and target[schemas.NETTED_CHANGES].first().version == 1
+
+
 def test_an_outage_fails_the_command(spark, run, awkward, tmp_path, monkeypatch):
     Warehouse(spark, awkward).branch(tmp_path / "state")
     monkeypatch.setattr(services, "http_transport", lambda *_: offline_outage)
