@@ -5,15 +5,20 @@ code is split into substrings, and each is indexed. Two codes within a Hamming r
 substring, so probing the buckets near the query's substrings retrieves every such code (Norouzi, Punjani and Fleet
 2012). The retrieved rows are then scored on their original floats.
 
-Rows are hashed into shards and queries into blocks, both of bounded size. A task indexes one shard and searches it
-for one block, so nothing that grows with the data is broadcast or collected.
+Rows are hashed into shards of bounded size. Each is shuffled and indexed once, and stored in the shared folder; after
+that only queries travel. They visit the shards in waves of growing size and carry their k-th best match so far, which
+sets the radius in the next wave and keeps weaker matches from being returned. Nothing that grows with the data is
+broadcast or collected.
 """
 
 from __future__ import annotations
 
 import math
-from functools import cache
+from collections.abc import Iterator
+from functools import cache, lru_cache
+from itertools import pairwise
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +26,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pixledger.llm.arrays import offsets_of, owners, ranges
-from pixledger.llm.corpus import settle
+from pixledger.llm.arrays import offsets_of, owners, ranges, run_offsets
+from pixledger.llm.corpus import settle, shuffle_partitions
+from pixledger.llm.shared_files import make_folder, open_file, publishing
+from pixledger.sources.filesystem import qualified
+from pixledger.sources.scratch import Succession, scratch_folder
 
 SUBSTRINGS, SUBSTRING_BITS = 16, 12
 BITS = SUBSTRINGS * SUBSTRING_BITS
 
 _ROTATION_STEPS = 20
+# A wave multiplies the rows searched by this, so it returns about k matches per query for each part that it adds.
+_WAVE_GROWTH = 4
 _MATCHES = "query_id long, vec_id long, score double"
 
 
@@ -64,11 +74,13 @@ def _probes() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class MultiIndex:
     """One table of buckets per substring, over the codes of a shard."""
 
-    def __init__(self, codes: np.ndarray) -> None:
+    def __init__(self, codes: np.ndarray, rows: np.ndarray | None = None) -> None:
+        """`rows` are the buckets' contents, if an earlier index of the same codes has sorted them."""
         self._words = np.ascontiguousarray(codes.view(np.uint64).T)
         buckets = (codes + (np.arange(SUBSTRINGS) << SUBSTRING_BITS)).ravel()
         self._sizes = np.bincount(buckets, minlength=SUBSTRINGS << SUBSTRING_BITS)
-        self._starts, self._rows = offsets_of(self._sizes), np.argsort(buckets, kind="stable") // SUBSTRINGS
+        self._starts = offsets_of(self._sizes)
+        self.rows = np.argsort(buckets, kind="stable") // SUBSTRINGS if rows is None else rows.astype(np.intp)
 
     def widen(self, code: np.ndarray, distances: np.ndarray, searched: int, radius: int) -> np.ndarray:
         """The rows at a Hamming distance above `searched` and up to `radius`.
@@ -79,39 +91,67 @@ class MultiIndex:
         step = slice(firsts[searched + 1], firsts[radius + 1])
         buckets = substring[step] << SUBSTRING_BITS | code[substring[step]] ^ flips[step]
         met = np.zeros(len(distances), bool)
-        met[self._rows[ranges(self._starts[buckets], self._sizes[buckets])]] = True
+        met[self.rows[ranges(self._starts[buckets], self._sizes[buckets])]] = True
         new = np.flatnonzero(met & (distances < 0))
         differing = np.bitwise_count(self._words.take(new, axis=1) ^ code.view(np.uint64)[:, None])
         distances[new] = differing.sum(axis=0, dtype=np.int16)
         return np.flatnonzero((distances > searched) & (distances <= radius))
 
 
+class _Query(NamedTuple):
+    """A query with its k-th best match so far, which scores `floor`; minus infinity while it has fewer."""
+
+    own_id: int
+    vector: np.ndarray
+    code: np.ndarray
+    floor: float
+    floor_id: int
+
+
 class _Shard:
     """Indexed vectors in the order of their ids."""
 
-    def __init__(self, rows: pa.Table, rotation: np.ndarray) -> None:
+    @staticmethod
+    def write(rows: pa.Table, rotation: np.ndarray, uri: str) -> None:
         rows = rows.sort_by("vec_id")
-        self.ids, self.vectors = rows["vec_id"].to_numpy(), _matrix(rows, len(rotation))
-        self.index = MultiIndex(binary_codes(self.vectors, rotation))
-        self.longest = np.linalg.norm(self.vectors, axis=1).max()
-
-    def search(self, own_id: int, query: np.ndarray, code: np.ndarray, k: int, margin: float) -> dict[str, np.ndarray]:
+        codes = binary_codes(_matrix(rows, len(rotation)), rotation)
+        for name, values in {"code": codes.ravel(), "rows": MultiIndex(codes).rows.astype(np.uint32)}.items():
+            rows = rows.append_column(name, pa.FixedSizeListArray.from_arrays(values, SUBSTRINGS))
+        with publishing(uri) as file, pa.ipc.new_stream(file, rows.schema) as writer:
+            writer.write_table(rows)
+
+    def __init__(self, uri: str, width: int) -> None:
+        with open_file(uri) as file:
+            rows = pa.ipc.open_stream(file).read_all()
+        codes, bucketed = (rows[name].combine_chunks().flatten().to_numpy() for name in ("code", "rows"))
+        self.ids, self.vectors = rows["vec_id"].to_numpy(), _matrix(rows, width)
+        self.index = MultiIndex(codes.reshape(-1, SUBSTRINGS), bucketed)
+        self.longest = np.linalg.norm(self.vectors, axis=1).max(initial=0)
+
+    def search(self, query: _Query, k: int, margin: float) -> dict[str, np.ndarray]:
         """Widen the radius until a row beyond it is unlikely to beat the k-th best, even if it were the longest."""
         distances = np.full(len(self.ids), -1, np.int16)
         best, scores = np.empty(0, np.int64), np.empty(0)
-        searched, needed, ceiling = -1, BITS, self.longest * np.linalg.norm(query)
-        while searched < needed:
+        searched, floor, ceiling = -1, query.floor, self.longest * np.linalg.norm(query.vector)
+        while len(self.ids) and searched < (needed := _radius(floor / ceiling, margin)):
             radius = min(needed, searched + SUBSTRINGS)
-            rows = self.index.widen(code, distances, searched, radius)
-            rows, searched = rows[self.ids[rows] != own_id], radius
+            rows = self.index.widen(query.code, distances, searched, radius)
+            rows, searched = rows[self.ids[rows] != query.own_id], radius
             # Unlike a matrix product, this gives equal vectors bit-for-bit equal scores wherever they stand.
-            best, scores = np.append(best, rows), np.append(scores, (self.vectors[rows] * query).sum(axis=1))
+            found = (self.vectors[rows] * query.vector).sum(axis=1)
+            better = np.where(self.ids[rows] < query.floor_id, found >= query.floor, found > query.floor)
+            best, scores = np.append(best, rows[better]), np.append(scores, found[better])
             top = np.lexsort((best, -scores))[:k]
             best, scores = best[top], scores[top]
             if len(best) == k:
-                flipped = math.acos(max(-1.0, min(1.0, scores[-1] / ceiling))) / math.pi
-                needed = min(BITS, math.ceil(BITS * flipped + margin * math.sqrt(BITS * flipped * (1 - flipped))))
-        return {"query_id": np.full(len(best), own_id), "vec_id": self.ids[best], "score": scores}
+                floor = scores[-1]
+        return {"query_id": np.full(len(best), query.own_id), "vec_id": self.ids[best], "score": scores}
+
+
+def _radius(cosine: float, margin: float) -> int:
+    """The Hamming distance that is expected at this cosine, and `margin` standard deviations more."""
+    flipped = math.acos(max(-1.0, min(1.0, cosine))) / math.pi
+    return min(BITS, math.ceil(BITS * flipped + margin * math.sqrt(BITS * flipped * (1 - flipped))))
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
@@ -136,7 +176,6 @@ def nearest_neighbours(
     recall: float = 0.9,
     sample_rows: int = 8192,
     shard_rows: int = 16384,
-    block_rows: int = 512,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score) for each query's `k` largest inner products found, ties to the smaller id.
 
@@ -151,34 +190,63 @@ def nearest_neighbours(
     queries, candidates = settle(_usable(queries), "queries"), settle(_usable(candidates), "candidates")
     measures = F.count("*"), F.max(F.size("embedding"))
     (asked, query_width), (stored, width) = queries.agg(*measures).first(), candidates.agg(*measures).first()
-    if asked and stored:
-        sample = candidates.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
-        rotation = learn_rotation(np.unique(_matrix(sample, max(width, query_width)), axis=0))
-        grid = math.ceil(stored / shard_rows), math.ceil(asked / block_rows)
-        matches = _search_shards(queries, candidates, grid, rotation, k, NormalDist().inv_cdf(recall))
-    else:
-        matches = queries.sparkSession.createDataFrame([], _MATCHES)
+    best = _ranked(queries.sparkSession.createDataFrame([], _MATCHES).limit(0), k)
+    if not asked or not stored:
+        return best
+    sample = candidates.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
+    rotation = learn_rotation(np.unique(_matrix(sample, max(width, query_width)), axis=0))
+    shards = math.ceil(stored / shard_rows)
+    folder = _index_shards(candidates, shards, rotation)
+
+    wave, versions = range(1), Succession("best-matches")
+    while wave:
+        floors = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "floor_id", "floor")
+        asking = queries.join(floors, "vec_id", "left").fillna({"floor_id": 0, "floor": -math.inf})
+        found = _search_shards(asking, folder, wave, rotation, k, NormalDist().inv_cdf(recall))
+        best = versions.store(_ranked(best.drop("rank").union(found), k))
+        wave = range(wave.stop, min(wave.stop * _WAVE_GROWTH, shards))
+    return best
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _index_shards(candidates: DataFrame, shards: int, rotation: np.ndarray) -> str:
+    """Write every shard, also an empty one, as a file named by its number, and return their folder."""
+    spark = candidates.sparkSession
+    make_folder(folder := qualified(spark, scratch_folder(spark, "indexed-vectors")))
+
+    def write(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        _Shard.write(rows.select(["vec_id", "embedding"]).drop_null(), rotation, f"{folder}/{key[0].as_py()}")
+        return rows.select(["shard"]).slice(0, 1)
+
+    dealt = candidates.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards)))
+    dealt = dealt.unionByName(spark.range(shards).toDF("shard"), allowMissingColumns=True)
+    settle(dealt.groupBy("shard").applyInArrow(write, "shard long"), "indexed-shards")
+    return folder
+
+
 def _search_shards(
-    queries: DataFrame, candidates: DataFrame, grid: tuple[int, int], rotation: np.ndarray, k: int, margin: float
+    queries: DataFrame, folder: str, shards: range, rotation: np.ndarray, k: int, margin: float
 ) -> DataFrame:
-    """Each query's best matches in each shard."""
-    sizes = dict(zip(("shard", "block"), grid))
-
-    def in_cells(rows: DataFrame, hashed: str, copied: str) -> DataFrame:
-        dealt = rows.withColumn(hashed, F.pmod(F.hash("vec_id"), F.lit(sizes[hashed])))
-        return dealt.withColumn(copied, F.explode(F.sequence(F.lit(0), F.lit(sizes[copied] - 1))))
-
-    def search(block: pa.Table, rows: pa.Table) -> pa.Table:
-        if not len(block) or not len(rows):
-            return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-        shard, vectors = _Shard(rows, rotation), _matrix(block, len(rotation))
-        asked = zip(block["vec_id"].to_numpy(), vectors, binary_codes(vectors, rotation))
-        found = [shard.search(own_id, vector, code, k, margin) for own_id, vector, code in asked]
-        return pa.table({name: np.concatenate([matches[name] for matches in found]) for name in found[0]})
-
-    blocks, shards = in_cells(queries, "block", "shard"), in_cells(candidates, "shard", "block")
-    return blocks.groupBy(*sizes).cogroup(shards.groupBy(*sizes)).applyInArrow(search, _MATCHES)
+    """Each query's best matches above its floor in each of the shards. A task opens a shard once for all queries."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = lru_cache(1)(lambda number: _Shard(f"{folder}/{number}", len(rotation)))
+        for batch in batches:
+            for start, end in pairwise(run_offsets(batch["shard"].to_numpy())):
+                block = pa.table(batch[start:end])
+                shard, vectors = opened(block["shard"][0].as_py()), _matrix(block, len(rotation))
+                ids, *floors = (block[name].to_numpy() for name in ("vec_id", "floor", "floor_id"))
+                asked = map(_Query, ids, vectors, binary_codes(vectors, rotation), *floors)
+                found = [shard.search(query, k, margin) for query in asked]
+                yield pa.record_batch({name: np.concatenate([one[name] for one in found]) for name in found[0]})
+
+    # With fewer shards than tasks, each shard's queries are shared among several.
+    tasks = shuffle_partitions(queries.sparkSession)
+    sharing = math.ceil(tasks / len(shards))
+    copies = queries.withColumn("shard", F.explode(F.sequence(F.lit(shards[0]), F.lit(shards[-1]))))
+    task = F.col("shard") * sharing + F.pmod(F.hash("vec_id"), F.lit(sharing))
+    return copies.repartitionById(tasks, task).sortWithinPartitions("shard").mapInArrow(search, _MATCHES)

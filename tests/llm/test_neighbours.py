@@ -47,10 +47,17 @@ def test_recall_with_clusters_and_unequal_lengths_over_many_shards(spark):
     vectors = (1 + 2 * centres + chance.standard_normal((1500, 32))) * chance.lognormal(0, 0.5, (1500, 1))
     table = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
     queries = table.where("vec_id % 20 = 0")
-    found = nearest_neighbours(queries, table, 10, sample_rows=300, shard_rows=400, block_rows=30)
+    found = nearest_neighbours(queries, table, 10, sample_rows=300, shard_rows=400)
     assert recall(rows(found), range(1500), vectors, 10) > 0.93
 
 
+def test_copies_in_later_waves_win_ties_by_their_ids_and_empty_shards_are_passed(spark):
+    table = spark.createDataFrame([(n, [1.0, 2.0] if n % 2 else [0.5, 1.0]) for n in range(-9, 21)], SCHEMA)
+    found = nearest_neighbours(table.where("vec_id IN (-7, 20)"), table, 3, shard_rows=1)
+    expected = [(-7, 1, -9), (-7, 2, -5), (-7, 3, -3), (20, 1, -9), (20, 2, -7), (20, 3, -5)]
+    assert rows(found, "query_id", "rank", "vec_id") == expected
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [(None, [9.0, 9.0]), (10, None), (11, []), (12, [0.0, -0.0]), (13, [1.0, None])]
     unusable += [(14, [1.0, math.nan]), (15, [-math.inf, 1.0])]
