@@ -3,13 +3,16 @@
 Rows are the columns of an integer matrix, whose first `width` lines are the key and the rest counters. Tasks add up
 equal keys before the shuffle and send each shard one sorted, compressed packet. That takes a few bytes per key, where
 a Spark row per key would take several times the corpus.
+
+The shards grow in number with the corpus, but a task's work per row does not: it sends a bounded number of packets,
+which are relayed if there are more shards than that, and it searches a bounded number of files of many shards each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache, reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +25,7 @@ from pixledger.llm.shared_files import open_file, publishing
 PACKETS = "shard int, packet binary"
 
 _KEYS_PER_BUCKET = 8
-_OPEN_SHARDS = 2**14
+_OPEN_VOLUMES = 2**14
 
 
 def key_hashes(key: Iterable[np.ndarray]) -> np.ndarray:
@@ -32,21 +35,43 @@ def key_hashes(key: Iterable[np.ndarray]) -> np.ndarray:
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """The shard that holds each hash."""
-    return (hashes % np.uint64(shards)).astype(np.int64)
+    # NumPy divides by a constant much faster than it takes a remainder.
+    return (hashes - hashes // np.uint64(shards) * np.uint64(shards)).view(np.int64)
+
+
+def _digits(key: np.ndarray | list[np.ndarray], room: int) -> Iterator[np.ndarray]:
+    """The columns, the last ones first, with as many joined into one number as fit into `room` bits."""
+    digit, used = 0, 0
+    for column in reversed(key):
+        bits = int(column.max(initial=0)).bit_length()
+        if used + bits > room:
+            yield digit
+            digit, used = 0, 0
+        digit |= column.astype(np.uint64) << used
+        used += bits
+    yield digit
 
 
 def _sort_order(key: np.ndarray | list[np.ndarray]) -> np.ndarray:
     """The stable order by columns of up to 32 bits. Sorting value and position as one number beats `np.lexsort`."""
-    order = places = np.arange(len(key[0]), dtype=np.uint32)
-    for column in reversed(key):
-        tagged = column.take(order).astype(np.uint64)
-        tagged <<= 32
+    order, places, place_bits = None, np.arange(len(key[0]), dtype=np.uint64), len(key[0]).bit_length()
+    for digit in _digits(key, 64 - place_bits):
+        tagged = digit if order is None else digit.take(order)
+        tagged <<= place_bits
         tagged |= places
         tagged.sort()
-        order = order.take(tagged.astype(np.uint32))
+        tagged &= (1 << place_bits) - 1
+        order = tagged.view(np.int64) if order is None else order.take(tagged.view(np.int64))
     return order
 
 
+def _groups(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of some small numbers with its positions. In a type of up to 16 bits, NumPy sorts them by counting."""
+    sizes = np.bincount(numbers)
+    order, bounds = np.argsort(numbers.astype(np.min_scalar_type(len(sizes))), kind="stable"), offsets_of(sizes)
+    return ((number, order[bounds[number] : bounds[number + 1]]) for number in np.flatnonzero(sizes).tolist())
+
+
 def sum_by_key(rows: np.ndarray, width: int) -> np.ndarray:
     """One row per key, in the order of the keys."""
     rows = rows.take(_sort_order(rows[:width]), axis=1)
@@ -56,22 +81,23 @@ def sum_by_key(rows: np.ndarray, width: int) -> np.ndarray:
     return sums
 
 
-def to_packets(rows: np.ndarray, width: int, shards: int) -> pa.RecordBatch:
-    """Add up the rows and deal them to their shards, with the first column as differences and bytes by significance."""
+def to_packets(rows: np.ndarray, width: int, shards: int, span: int = 1) -> pa.RecordBatch:
+    """Add up the rows and deal them to their shards, with the first column as differences and bytes by significance.
+
+    With a `span`, that many consecutive shards share a packet, which is addressed to the first of them.
+    """
     rows = sum_by_key(rows, width)
-    shard = shard_of(key_hashes(rows[:width]), shards)
-    order = _sort_order([shard])
-    bounds, compressor, packets = run_offsets(shard[order]), zstandard.ZstdCompressor(1), []
-    for start, end in pairwise(bounds):
-        part = rows.take(order[start:end], axis=1).astype("<i8", copy=False)
+    compressor, packets = zstandard.ZstdCompressor(1), {}
+    for number, own in _groups(shard_of(key_hashes(rows[:width]), shards) // span):
+        part = rows.take(own, axis=1).astype("<i8", copy=False)
         part[0, 1:] = np.diff(part[0])
         sizes = [(int(largest).bit_length() + 7) // 8 or 1 for largest in part.max(axis=1)]
         stream, blocks = compressor.compressobj(), [bytes([len(sizes), *sizes])]
         for column, size in zip(part, sizes):
             for plane in column.view(np.uint8).reshape(-1, 8).T[:size]:
                 blocks += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        packets.append(b"".join([*blocks, stream.flush()]))
-    return pa.record_batch({"shard": shard[order[bounds[:-1]]].astype(np.int32), "packet": pa.array(packets, "binary")})
+        packets[number * span] = b"".join([*blocks, stream.flush()])
+    return pa.record_batch({"shard": pa.array(list(packets), "int32"), "packet": pa.array(packets.values(), "binary")})
 
 
 def from_packets(packets: Iterable[pa.Scalar], width: int) -> np.ndarray:
@@ -100,8 +126,21 @@ def distinct_columns(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[:, order[bounds[:-1]]], which
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in the order of their buckets, nearly all without repeats, and which of them each given one is."""
+    order = _sort_order([hashes >> 32])
+    ordered = hashes.take(order)
+    bounds, which = run_offsets(ordered), np.empty(len(order), np.int32)
+    which[order] = owners(np.diff(bounds))
+    return ordered.take(bounds[:-1]), which
+
+
+def _bucket_of(hashes: np.ndarray, count: np.ndarray | int) -> np.ndarray:
+    return ((hashes >> 32) * np.uint64(count) >> 32).view(np.int64)
+
+
 class Shard(NamedTuple):
-    """A file of hashes, sorted within the buckets that their top bits choose.
+    """Hashes, sorted within the buckets that their top bits choose.
 
     `checks` has the low bits of each hash. Most keys have the same few counters, so `choices` points into a table of
     the distinct `values`.
@@ -116,63 +155,106 @@ class Shard(NamedTuple):
     def build(cls, hashes: np.ndarray, values: np.ndarray, choices: np.ndarray, check: type = np.uint32) -> Shard:
         """With 32-bit checks an absent key is mistaken for a present one about twice in a billion lookups."""
         count = len(hashes) // _KEYS_PER_BUCKET + 1
-        buckets, checks = cls._bucket_of(hashes, count), hashes.astype(check)
+        buckets, checks = _bucket_of(hashes, count), hashes.astype(check)
         order = _sort_order([buckets, *checks.view("<u4").reshape(len(checks), checks.itemsize // 4).T[::-1]])
         starts = offsets_of(np.bincount(buckets, minlength=count)).astype(np.uint32)
         return cls(starts, checks[order], choices[order].astype(np.min_scalar_type(values.shape[1])), values)
 
-    @staticmethod
-    def _bucket_of(hashes: np.ndarray, count: int) -> np.ndarray:
-        return ((hashes >> 32) * np.uint64(count) >> 32).view(np.int64)
-
-    def write(self, uri: str) -> None:
-        """Store the arrays as aligned tensors, which `open_shard` uses in place."""
-        with publishing(uri) as file:
-            for array in self:
-                file.write(bytes(-file.tell() % 64))
-                pa.ipc.write_tensor(pa.Tensor.from_numpy(np.ascontiguousarray(array)), file)
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The choice of each hash, or -1, by binary search in its bucket."""
-        if not len(self.checks):
-            return np.full(len(hashes), -1)
-        bucket, wanted = self._bucket_of(hashes, len(self.buckets) - 1), hashes.astype(self.checks.dtype)
-        place, last = self.buckets[bucket].astype(np.int64), self.buckets[bucket + 1].astype(np.int64) - 1
+
+class _Places(NamedTuple):
+    """For one of a shard's arrays, per shard of a volume: its first byte, its bytes per number, and its shape."""
+
+    start: np.ndarray
+    itemsize: np.ndarray
+    lines: np.ndarray
+    columns: np.ndarray
+
+
+class Volume(NamedTuple):
+    """A file of shards, which are searched all at once. Their arrays lie column by column, at multiples of 8 bytes."""
+
+    words: np.ndarray
+    buckets: _Places
+    checks: _Places
+    choices: _Places
+    values: _Places
+
+    def shards(self) -> Iterator[Shard]:
+        """The shards in their order, in place."""
+        for member in range(len(self.buckets.start)):
+            places = ([field[member] for field in array] for array in self[1:])
+            *flat, values = (np.ndarray(shape, f"<u{size}", self.words, at, order="F") for at, size, *shape in places)
+            yield Shard(*(array[0] for array in flat), values.view(np.int64))
+
+    def find(self, member: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Search each hash in its bucket of the `member`-th shard: which are held, their choices and their counters."""
+        starts, checks = self.words.view("<u4"), self.words.view(f"<u{self.checks.itemsize[0]}")
+        bucket = (self.buckets.start // 4).take(member) + _bucket_of(hashes, (self.buckets.columns - 1).take(member))
+        first, wanted = (self.checks.start // checks.itemsize).take(member), hashes.astype(checks.dtype)
+        place, last = first + starts.take(bucket), first + starts[1:].take(bucket) - 1
         for bit in reversed(range(int((last - place).max()).bit_length())):
             ahead = np.minimum(place + (1 << bit), last)
-            place = np.maximum(place, ahead * (self.checks[ahead] <= wanted))
-        found = (place <= last) & (self.checks.take(place, mode="clip") == wanted)
-        return np.where(found, self.choices.take(place, mode="clip"), np.int64(-1))
+            place = np.maximum(place, ahead * (checks.take(ahead) <= wanted))
+        held = np.flatnonzero((place <= last) & (checks.take(place) == wanted))
 
+        member = member.take(held)
+        size = self.choices.itemsize.take(member)
+        byte = self.choices.start.take(member) + (place - first).take(held) * size
+        choices = (self.words.take(byte >> 3) >> ((byte & 7) << 3)) & ((1 << (size << 3)) - 1)
+        lines = self.values.lines[0]
+        column = (self.values.start // 8).take(member) + choices * lines
+        return held, choices, self.words.take(column + np.arange(lines)[:, None])
 
-@lru_cache(_OPEN_SHARDS)
-def open_shard(uri: str) -> Shard:
-    """Map a shard into memory. Its pages are loaded on demand and shared by all workers of a machine."""
-    arrays = []
+
+@contextmanager
+def writing_volume(uri: str) -> Iterator[Callable[[Shard], None]]:
+    """Gives a function that adds a shard to the file. The file ends with its arrays' places and their number."""
+    places = []
+
+    def add(shard: Shard) -> None:
+        for array in shard:
+            places.append((file.tell(), array.itemsize, *np.atleast_2d(array).shape))
+            file.write(array.tobytes("F"))
+            file.write(bytes(-array.nbytes % 8))
+
+    with publishing(uri) as file:
+        yield add
+        file.write(np.append(places, len(places)).astype("<i8").tobytes())
+
+
+@lru_cache(_OPEN_VOLUMES)
+def open_volume(uri: str) -> Volume:
+    """Map a volume into memory. Its pages are loaded on demand and shared by all workers of a machine."""
     with open_file(uri) as file:
-        for _ in Shard._fields:
-            file.seek(-file.tell() % 64, 1)
-            arrays.append(pa.ipc.read_tensor(file).to_numpy())
-    return Shard(*arrays)
+        words = np.frombuffer(file.read_buffer(), "<i8")
+    fields = len(_Places._fields)
+    places = words[-1 - fields * words[-1] : -1].reshape(-1, len(Shard._fields), fields)
+    return Volume(words, *(_Places(*array) for array in places.transpose(1, 2, 0).copy()))
 
 
 class CountTable(NamedTuple):
-    """The shards of one table, in a folder that all workers can reach."""
+    """The shards of one table, dealt in turn to the volumes in a folder that all workers can reach."""
 
     folder: str
     shards: int
-
-    def path(self, shard: int) -> str:
-        """Where a shard lies."""
-        return f"{self.folder}/shard-{shard:06d}"
-
-    def search(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray, np.ndarray]]:
-        """Per shard: which of the hashes it holds, its number, their choices and its values."""
-        shard = shard_of(hashes, self.shards)
-        order = _sort_order([shard])
-        for start, end in pairwise(run_offsets(shard[order])):
-            asked, number = order[start:end], int(shard[order[start]])
-            stored = open_shard(self.path(number))
-            choices = stored.find(hashes.take(asked))
-            held = np.flatnonzero(choices >= 0)
-            yield asked[held], number, choices[held], stored.values
+    volumes: int
+
+    def path(self, volume: int) -> str:
+        """Where a volume lies."""
+        return f"{self.folder}/volume-{volume:06d}"
+
+    def spans(self) -> list[int]:
+        """The shards per packet at each hop, down to 1, such that no hop makes more packets than there are volumes."""
+        spans = [1]
+        while spans[0] * self.volumes < self.shards:
+            spans.insert(0, spans[0] * self.volumes)
+        return spans
+
+    def search(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per volume: which of the hashes it holds, their shards, their choices and their columns of counters."""
+        volume = shard_of(shard_of(hashes, self.shards).view(np.uint64), self.volumes)
+        for number, asked in _groups(volume):
+            own = hashes.take(asked)
+            shard = shard_of(own, self.shards)
+            held, choices, counters = open_volume(self.path(number)).find(shard // self.volumes, own)
+            yield asked.take(held), shard.take(held), choices, counters

@@ -12,6 +12,8 @@ import json
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
+from itertools import groupby, pairwise, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixledger.llm.arrays import offsets_of, ranges, sums_between, text_slices, word_hashes
-from pixledger.llm.corpus import settle
+from pixledger.llm.corpus import settle, shuffle_partitions
 from pixledger.llm.count_tables import (
     PACKETS,
     CountTable,
     Shard,
     distinct_columns,
+    distinct_hashes,
     from_packets,
     key_hashes,
-    open_shard,
+    open_volume,
     to_packets,
+    writing_volume,
 )
 from pixledger.llm.shared_files import make_folder, open_file, publishing
 from pixledger.sources.filesystem import qualified
@@ -59,6 +63,7 @@ class NgramModel:
     folder: str
     order: int
     shards: int
+    volumes: int
     tokens: int = 0
     words: int = 0
     discounts: list[list[float]] | None = None
@@ -86,14 +91,14 @@ class NgramModel:
 
     def table(self, length: int) -> CountTable:
         """The n-grams of one length, or for 0 the vocabulary."""
-        return CountTable(f"{self.folder}/{f'{length}-grams' if length else 'words'}", self.shards)
+        return CountTable(f"{self.folder}/{f'{length}-grams' if length else 'words'}", self.shards, self.volumes)
 
     def number_tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Token ids with `order` - 1 begin marks before each text, the tokens' places and counts, and their offsets."""
         distinct, which, lengths = _tokens(texts)
         ids, counts = np.full(distinct.shape[1], _UNKNOWN), np.zeros(distinct.shape[1], np.int64)
-        for held, shard, ranks, values in self.table(0).search(key_hashes(distinct)):
-            ids[held], counts[held] = _FIRST_WORD + ranks * self.shards + shard, values[0, ranks]
+        for held, shard, ranks, counters in self.table(0).search(key_hashes(distinct)):
+            ids[held], counts[held] = _FIRST_WORD + ranks * self.shards + shard, counters[0]
         if ids.max() >= 2**32:
             raise OverflowError("the vocabulary needs more than 32 bits")
         padded = offsets_of(lengths + self.order - 1)
@@ -117,28 +122,31 @@ class NgramModel:
 
     def _look_up(self, sequence: np.ndarray, length: int) -> np.ndarray:
         """For the n-gram that starts at each place: its discounted count, and as a context its total and spare mass."""
-        grams = key_hashes(np.lib.stride_tricks.sliding_window_view(sequence, length).T)
-        grams = pa.array(grams).dictionary_encode()
-        tables, chosen, known = [np.zeros((_COUNTERS, 1))], np.zeros(len(grams.dictionary), np.int64), 1
-        for held, _, choices, values in self.table(length).search(grams.dictionary.to_numpy()):
-            tables.append(values)
-            chosen[held], known = known + choices, known + values.shape[1]
-        count, total, *followers = np.hstack(tables)
-        discount = np.array([0, *self.discounts[length - 1]])[np.minimum(count, 3).astype(int)]
-        spare = np.dot(self.discounts[min(length, self.order - 1)], followers)
-        return np.stack([count - discount, total, spare]).take(chosen[grams.indices.to_numpy()], axis=1)
+        grams, which = distinct_hashes(key_hashes(np.lib.stride_tricks.sliding_window_view(sequence, length).T))
+        discount, spared = np.array([0, *self.discounts[length - 1]]), self.discounts[min(length, self.order - 1)]
+        found, chosen, known = [np.zeros((1, 3))], np.zeros(len(grams), np.int32), 1
+        for held, _, _, (count, total, *followers) in self.table(length).search(grams):
+            spare = sum(map(np.multiply, spared, followers))
+            found.append(np.column_stack([count - discount.take(count, mode="clip"), total, spare]))
+            chosen[held], known = np.arange(known, known + len(held), dtype=np.int32), known + len(held)
+        return np.vstack(found).take(chosen.take(which), axis=0).T
 
 
 @releasing_scratch()
-def train_model(docs: DataFrame, folder: str, order: int = ORDER, shard_bytes: int = 2**22) -> NgramModel:
+def train_model(
+    docs: DataFrame, folder: str, order: int = ORDER, shard_bytes: int = 2**22, volumes: int = 256
+) -> NgramModel:
     """Count every row's `text` now, repeats too, and store the model in a new folder that all workers can reach.
 
-    There is a shard per `shard_bytes` of text. Workers map the shards of a mounted folder; from other stores they
-    have to load them.
+    There is a shard per `shard_bytes` of text, and a table's shards lie in at most `volumes` files, each written by one
+    task a shard at a time. More volumes speed up writing and slow down scoring. Workers map the files of a mounted
+    folder; from other stores they have to load them.
     """
+    if volumes < 2:
+        raise ValueError("volumes must be at least 2")
     texts = docs.select(F.col("text").cast("binary"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0]
-    model = NgramModel(qualified(docs.sparkSession, folder), order, math.ceil((size or 1) / shard_bytes))
+    shards = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
+    model = NgramModel(qualified(docs.sparkSession, folder), order, shards, min(shards, volumes))
     for length in range(order + 1):
         make_folder(model.table(length).folder)
 
@@ -150,8 +158,8 @@ def train_model(docs: DataFrame, folder: str, order: int = ORDER, shard_bytes: i
         sequence, places, _, _ = model.number_tokens(texts)
         return np.stack([*(sequence[places - back] for back in reversed(range(order))), np.ones_like(sequence[places])])
 
-    settle(_store(_deal(texts, count_words, 2, model.shards), model, 0), "words-stored")
-    packets = _deal(texts, list_longest, order, model.shards)
+    settle(_store(_deal(texts, count_words, 2, model.table(0)), model, 0), "words-stored")
+    packets = _deal(texts, list_longest, order, model.table(order))
     for length in range(order, 0, -1):
         packets = _store(packets, model, length)
     settle(packets, "grams-stored")
@@ -162,12 +170,12 @@ def train_model(docs: DataFrame, folder: str, order: int = ORDER, shard_bytes: i
     return model
 
 
-def _deal(texts: DataFrame, rows_of: Callable[[pa.Array], np.ndarray], width: int, shards: int) -> DataFrame:
+def _deal(texts: DataFrame, rows_of: Callable[[pa.Array], np.ndarray], width: int, table: CountTable) -> DataFrame:
     """The packets of the texts' rows. A task adds up some million rows at a time before it sends them."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (rows_of(some) for batch in batches for some in text_slices(batch["text"], _SLICE_BYTES))
-        return (to_packets(rows, width, shards) for rows in _gathered(parts))
+        return (to_packets(rows, width, table.shards, table.spans()[0]) for rows in _gathered(parts))
 
     return texts.mapInArrow(deal, PACKETS)
 
@@ -183,21 +191,37 @@ def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.hstack(held)
 
 
+def _relay(packets: DataFrame, width: int, shards: int, span: int, narrower: int) -> DataFrame:
+    """Split packets for `span` shards into those for fewer. They are added up in groups of about one shard's size."""
+
+    def split(received: pa.Table) -> pa.Table:
+        return pa.table(to_packets(from_packets(received["packet"], width), width, shards, narrower))
+
+    return packets.withColumn("group", F.crc32("packet") % span).groupBy("shard", "group").applyInArrow(split, PACKETS)
+
+
 def _store(packets: DataFrame, model: NgramModel, length: int) -> DataFrame:
     """Write every shard of one table, also the empty ones, and return the packets for the next lower order."""
     table = model.table(length)
     width, build = (length, _gram_shard) if length else (2, _word_shard)
-
-    def store(key: tuple[pa.Scalar], received: pa.Table) -> pa.Table:
-        sent = received["packet"].drop_null()
-        rows = from_packets(sent, width) if len(sent) else np.zeros((width + 1, 0), np.int64)
-        build(key_hashes(rows[:width]), rows[width:]).write(table.path(key[0].as_py()))
-        if length <= 1:
-            return received.schema.empty_table()
-        return pa.Table.from_batches(to_packets(part, length - 1, table.shards) for part in _lower_order(rows, length))
-
-    every_shard = packets.sparkSession.range(table.shards).select(F.col("id").cast("int"), F.lit(None).cast("binary"))
-    return packets.union(every_shard).groupBy("shard").applyInArrow(store, PACKETS)
+    for hop in pairwise(table.spans()):
+        packets = _relay(packets, width, table.shards, *hop)
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = (pair for batch in batches for pair in zip(batch["shard"].to_pylist(), batch["packet"]))
+        for volume, of_volume in groupby(received, lambda pair: pair[0] % table.volumes):
+            with writing_volume(table.path(volume)) as add:
+                for _, of_shard in groupby(of_volume, itemgetter(0)):
+                    sent = [packet for _, packet in of_shard if packet.is_valid]
+                    rows = from_packets(sent, width) if sent else np.zeros((width + 1, 0), np.int64)
+                    add(build(key_hashes(rows[:width]), rows[width:]))
+                    for part in _lower_order(rows, length) if length > 1 else ():
+                        yield to_packets(part, length - 1, table.shards, table.spans()[0])
+
+    spark, volume = packets.sparkSession, F.col("shard") % table.volumes
+    every_shard = spark.range(table.shards).select(F.col("id").cast("int"), F.lit(None).cast("binary"))
+    dealt = packets.union(every_shard).repartitionById(min(table.volumes, shuffle_partitions(spark)), volume)
+    return dealt.sortWithinPartitions(volume, "shard").mapInArrow(store, PACKETS)
 
 
 def _word_shard(hashes: np.ndarray, counts: np.ndarray) -> Shard:
@@ -227,13 +251,13 @@ def _with_totals(model: NgramModel, docs: DataFrame) -> NgramModel:
     """Add up the shards' counts of counts, and derive the discounts from them."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            for length in range(model.order + 1):
-                stored = open_shard(model.table(length).path(shard))
+        volumes = (volume for batch in batches for volume in batch["id"].to_pylist())
+        for volume, length in product(volumes, range(model.order + 1)):
+            for stored in open_volume(model.table(length).path(volume)).shards():
                 keys = np.bincount(stored.choices.astype(np.intp), minlength=stored.values.shape[1])
                 yield pa.record_batch({"length": np.full(len(keys), length), "count": stored.values[0], "keys": keys})
 
-    tallies = docs.sparkSession.range(model.shards).mapInArrow(tally, "length long, count long, keys long")
+    tallies = docs.sparkSession.range(model.volumes).mapInArrow(tally, "length long, count long, keys long")
     tallies = tallies.groupBy("length", F.least("count", F.lit(5))).agg(F.sum("keys"), F.sum(F.expr("keys * count")))
     keys, totals = np.zeros((model.order + 1, 6), np.int64), [0] * (model.order + 1)
     for length, count, number, total in tallies.collect():

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pixledger.llm.count_tables import from_packets, open_shard, to_packets
+from pixledger.llm.count_tables import Shard, from_packets, open_volume, to_packets, writing_volume
 from pixledger.llm.perplexity import NgramModel, estimate_discounts, train_model
 from pixledger.llm.queries import language_model_scores
 from tests.comparing import rows
@@ -74,11 +74,34 @@ def test_scores_equal_plain_smoothing(spark, tmp_path, order, trained):
     scored = documents(spark, corpus).select("text", model.score(F.col("text")).alias("found"))
     found = rows(scored, "text", "found.n_tokens", "found.score")
     assert len(found) == len(corpus)
-    assert not any(array.flags.owndata for array in open_shard(model.table(order).path(0)) if array.size)
+    mapped = next(open_volume(model.table(order).path(0)).shards())
+    assert not any(array.flags.owndata for array in mapped if array.size)
     for text, n_tokens, score in found:
         assert (n_tokens, score) == (len(tokens(text)), pytest.approx(plain.score(text), rel=1e-9))
 
 
+def test_a_volume_is_searched_across_shards_of_any_size(tmp_path):
+    sizes = [3, 0, 70_000, 300, 0]
+    member = np.repeat(np.arange(len(sizes)), sizes)
+    hashes, absent = np.random.default_rng(0).integers(2**64, size=(2, len(member)), dtype=np.uint64)
+    counters = np.stack([np.arange(len(member)) << 33, member])
+    with writing_volume(path := str(tmp_path / "volume")) as add:
+        for number, size in enumerate(sizes):
+            add(Shard.build(hashes[member == number], counters[:, member == number], np.arange(size)))
+    held, _, found = open_volume(path).find(member, hashes)
+    assert len(held) == len(member) and np.array_equal(found, counters)
+    assert not len(open_volume(path).find(np.arange(len(absent)) % len(sizes), absent)[0])
+
+
+def test_packets_that_are_relayed_to_many_shards_in_few_volumes_give_the_same_scores(spark, tmp_path):
+    corpus = [(n, skewed_text(n)) for n in range(60)]
+    plain, docs = PlainModel([text for _, text in corpus], 3), documents(spark, corpus)
+    model = train_model(docs, f"{tmp_path}/model", shard_bytes=sum(len(text) for _, text in corpus) // 10, volumes=3)
+    assert model.table(3).spans() == [9, 3, 1] and len(list((tmp_path / "model/3-grams").iterdir())) == 3
+    for text, score in rows(docs.select("text", model.score(F.col("text"))["score"])):
+        assert score == pytest.approx(plain.score(text), rel=1e-9)
+
+
 def test_the_sample(spark, sample):
     texts = dict(sample_texts(sample))
     training = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 != 2}
