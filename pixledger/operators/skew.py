@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pixledger.functions.structs import let
+from pixledger.sources.scratch import materialize
 
 SLICE = "_slice"
 BUCKETS = 2**16
@@ -27,13 +28,13 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], *
     return best.select(*keys, "_best.*", *best.columns[len(keys) + 1 :])
 
 
-def slices_needed(load: DataFrame, keys: Sequence[str], slice_rows: int | None = None) -> Column:
+def slices_needed(load: DataFrame, keys: Sequence[str], slice_rows: int | None = None, stored: bool = False) -> Column:
     """Into how many slices a row's key must be split, going by its frequency in `load`: 1 for nearly all keys.
 
     Keys are counted in `BUCKETS` hash buckets, so the shuffle is tiny and tasks receive at most that many integers,
     however large the input. A slice has about `slice_rows`, by default `MIN_SLICE_ROWS`, but no fewer than four
     average buckets, so only really frequent keys are split. The result can be used on any table whose keys have the
-    same names and types.
+    same names and types. If it is `stored`, the keys are counted now, and not again by each job that uses it.
     """
     smallest = slice_rows or MIN_SLICE_ROWS
     bucket = F.pmod(F.hash(*keys), F.lit(BUCKETS))
@@ -48,8 +49,10 @@ def slices_needed(load: DataFrame, keys: Sequence[str], slice_rows: int | None =
         load.groupBy(bucket.alias("bucket"))
         .count()
         .agg(counts.alias("counts"), F.greatest(F.lit(smallest), F.sum("count") * 4 / BUCKETS).alias("size"))
-        .select(let(F.map_filter("counts", lambda _, count: count > size), by_position))
+        .select(let(F.map_filter("counts", lambda _, count: count > size), by_position).alias("slices"))
     )
+    if stored:
+        slices = materialize(slices, "slices")
     return F.coalesce(F.get(slices.scalar(), bucket), F.lit(1))
 
 
