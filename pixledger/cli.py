@@ -16,13 +16,16 @@ from pixledger import schemas
 from pixledger.functions.messages import CAPTION_SERVICE, METADATA_SERVICE
 from pixledger.functions.times import instant
 from pixledger.operators.answers import run_summary
+from pixledger.operators.keywords import SUGGESTIONS, completions
 from pixledger.operators.reports import CAPTION_TERM
+from pixledger.operators.search import RESULTS
 from pixledger.plans import (
     changes,
     discovery,
     enrich,
     exports,
     ingest,
+    keywords,
     layout,
     marts,
     previews,
@@ -279,6 +282,27 @@ def _search(args: Namespace) -> None:
     _emit(discovery.search_substrings(_open(args.state), args.terms), args)
 
 
+@_command(_STATE)
+def _index_keywords(args: Namespace) -> None:
+    """Update the postings that `rank` and `complete` read, from the change feed if there is one."""
+    state = _open(args.state)
+    keywords.update_keywords(state, state)
+
+
+@_command(
+    _argument("terms", nargs="+", metavar="word"), _argument("--results", type=int, default=RESULTS), _STATE, *_OUTPUT
+)
+def _rank(args: Namespace) -> None:
+    """Find in the keyword postings the pictures whose captions best match some words."""
+    _emit(keywords.search_keywords(_open(args.state), args.terms, args.results), args)
+
+
+@_command(_argument("beginning"), _argument("--results", type=int, default=SUGGESTIONS), _STATE, *_OUTPUT)
+def _complete(args: Namespace) -> None:
+    """Suggest the commonest caption words with a beginning."""
+    _emit(completions(keywords.stored_postings(_open(args.state)), args.beginning, args.results), args)
+
+
 @_command(_STATE, _RUN_TIME, _LISTINGS, *_SYNC, _METADATA_SERVICE, _CAPTION_MODEL, *_CALLS, *_STAGES)
 def _refresh(args: Namespace) -> None:
     """Sync, enrich, caption and refresh the marts."""

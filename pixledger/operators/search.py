@@ -38,7 +38,8 @@ def word_totals(index: DataFrame) -> DataFrame:
     )
 
 
-def _bm25(occurrences: Column, holders: Column, length: Column, corpus: Column) -> Column:
+def bm25(occurrences: Column, holders: Column, length: Column, corpus: Column) -> Column:
+    """What one word adds to a caption's score, given a `corpus` struct of `documents` and their `mean_length`."""
     rarity = F.log(1 + (corpus["documents"] - holders + 0.5) / (holders + 0.5))
     damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * length / corpus["mean_length"])
     return rarity * (_SATURATION + 1) * occurrences / (occurrences + damping)
@@ -64,13 +65,13 @@ def ranked_image_search(
     holders = [F.count_if(F.col(name) > 0).alias(name) for name in counters]
     statistics = F.struct(F.count("*").alias("documents"), F.avg("length").alias("mean_length"), *holders)
     corpus = F.col("corpus")
-    score = sum(_bm25(F.col(name), corpus[name], F.col("length"), corpus) for name in counters)
+    score = sum(bm25(F.col(name), corpus[name], F.col("length"), corpus) for name in counters)
+    hits = documents.where(sum(map(F.col, counters)) > 0).withColumn("corpus", documents.select(statistics).scalar())
+    return best_matches(hits.withColumn("score", score), results)
+
+
+def best_matches(scored: DataFrame, results: int) -> DataFrame:
+    """(hash, rank, score, abs_filename) of the highest scores. Those equal to nine decimals are ranked by hash."""
     best_first = [F.round("score", 9).desc(), "hash"]
-    return (
-        documents.where(sum(map(F.col, counters)) > 0)
-        .withColumn("corpus", documents.select(statistics).scalar())
-        .withColumn("score", score)
-        .orderBy(*best_first)
-        .limit(results)
-        .select("hash", F.row_number().over(Window.orderBy(*best_first)).alias("rank"), "score", "abs_filename")
-    )
+    rank = F.row_number().over(Window.orderBy(*best_first))
+    return scored.orderBy(*best_first).limit(results).select("hash", rank.alias("rank"), "score", "abs_filename")

@@ -33,8 +33,13 @@ def start_change_feed(state: Warehouse, run_time: datetime) -> None:
     Files that other programs add to the given tables afterwards are not in the feed; use `import_rows` for those.
     """
     if not has_change_feed(state):
-        starting_rows = [file_changes([_facts(state, 1)]), caption_changes(state[CAPTIONS])]
-        state.commit(_announcement(starting_rows, state.version + 1), runs={_feed_job(state): run_time})
+        state.commit(_announcement([present_rows(state)], state.version + 1), runs={_feed_job(state): run_time})
+
+
+def present_rows(state: Warehouse) -> DataFrame:
+    """All files and captions of the state as additions, which is what its whole feed adds up to."""
+    files, captions = file_changes([_facts(state, 1)]), caption_changes(state[CAPTIONS])
+    return files.unionByName(captions, allowMissingColumns=True)
 
 
 def commit_state(

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from pixledger import schemas
 from pixledger.functions.times import from_micros, instant
+from pixledger.operators.keywords import word_index
 from pixledger.operators.marts import coverage_conditions
 from pixledger.operators.reports import CAPTION_TERM
+from pixledger.operators.search import word_totals
 from pixledger.plans import marts
 from pixledger.plans.changes import start_change_feed
 from pixledger.plans.discovery import search_substrings, update_substring_index
 from pixledger.plans.ingest import read_listings
+from pixledger.plans.keywords import stored_postings, update_keywords
 from pixledger.plans.refresh import Stages, full_refresh
 from pixledger.queries.inputs import RUN_TIME, recorded_services, scratch_branch, scratch_warehouse
 from pixledger.queries.search import SAMPLE_TERMS
@@ -230,6 +233,26 @@ FROM pictures WHERE in_caption OR in_path
 """
 
 
+def maintain_word_index(spark: SparkSession, location: str) -> DataFrame:
+    """Keep the keyword postings current from each snapshot's changes, and return each word's totals at the end."""
+    state, index = scratch_branch(spark, location), scratch_warehouse(spark)
+    start_change_feed(state, RUN_TIME)
+    update_keywords(state, index)
+    _apply_snapshots(state, Stages(renew=True, marts=False), lambda: update_keywords(state, index))
+    return word_totals(word_index(stored_postings(index)))
+
+
+MAINTAIN_WORD_INDEX_SQL = rf"""
+{_STEPS}, split AS (
+    SELECT hash, regexp_extract_all(lower(caption), '[\pL\p{{Nd}}]+') AS words FROM {latest_captions("captions")}
+)
+SELECT word, count(DISTINCT hash) AS hashes, count(DISTINCT (hash, place)) AS occurrences,
+       count(DISTINCT abs_filename) AS files
+FROM (SELECT hash, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+JOIN last_files USING (hash) GROUP BY word
+"""
+
+
 def stream_album(spark: SparkSession, location: str, term: str = CAPTION_TERM) -> DataFrame:
     """The album of a saved search after all snapshots, kept by a stream that is stopped, compacted and resumed."""
     state = scratch_branch(spark, location)

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pixledger.operators import search
+from pixledger.operators import keywords, search
 from pixledger.plans.discovery import refresh_substring_index, refresh_word_index, search_substrings
+from pixledger.plans.keywords import search_keywords, stored_postings, update_keywords
 from pixledger.queries.inputs import contents, read, scratch_warehouse
 from pixledger.queries.reports import COLLECTION_IMAGES_SQL
 from pixledger.queries.subqueries import COLLECTION_FILES, latest_captions
@@ -61,6 +62,32 @@ FROM scored QUALIFY rank <= 100
 """
 
 
+def indexed_ranked_search(
+    spark: SparkSession, location: str, words: Sequence[str] = ("bird", "lake", "snow"), results: int = search.RESULTS
+) -> DataFrame:
+    """Build the keyword postings, and rank the collection's pictures from those of the search words alone."""
+    index = scratch_warehouse(spark)
+    update_keywords(Warehouse(spark, location), index)
+    return search_keywords(index, words, results)
+
+
+INDEXED_RANKED_SEARCH_SQL = RANKED_IMAGE_SEARCH_SQL
+
+
+def word_completions(
+    spark: SparkSession, location: str, beginning: str = "B", results: int = keywords.SUGGESTIONS
+) -> DataFrame:
+    """Build the keyword postings, and suggest the commonest caption words that complete what a user has typed."""
+    index = scratch_warehouse(spark)
+    update_keywords(Warehouse(spark, location), index)
+    return keywords.completions(stored_postings(index), beginning, results)
+
+
+WORD_COMPLETIONS_SQL = f"""
+FROM ({CAPTION_WORD_INDEX_SQL}) WHERE starts_with(word, 'b') ORDER BY hashes DESC, word LIMIT 10
+"""
+
+
 def substring_index(spark: SparkSession, location: str, terms: Sequence[str] = SAMPLE_TERMS) -> DataFrame:
     """Build the substring index, and find in it the pictures whose newest caption or path contains each term."""
     index = scratch_warehouse(spark)

@@ -257,6 +257,17 @@ MART_LEDGER = _table(
 # Derived tables: the search indexes and those that the streaming jobs keep current.
 
 WORD_INDEX = _table("word_index", dict(word=_TEXT, hash=_TEXT, occurrences=_LONG, files=_LONG), key=["word", "hash"])
+_KEYWORD_FACTS = dict(abs_filename=_TEXT, type=_TEXT, caption_conf_id=_LONG, caption=_TEXT, create_ts=_TIME)
+KEYWORD_LEDGER = _table("keyword_ledger", dict(hash=_TEXT, sign=_LONG, **_KEYWORD_FACTS), optional=[*_KEYWORD_FACTS])
+KEYWORD_POSTINGS = _table(
+    "keyword_postings",
+    dict(word=_TEXT, hash=_TEXT, occurrences=_LONG, length=_INT, files=_LONG, abs_filename=_TEXT, sign=_LONG),
+    optional=["abs_filename"],
+)
+# One row: up to which `version` of which feed the keyword postings are current, and the totals that ranking needs.
+KEYWORD_STATUS = _table(
+    "keyword_status", dict(source=_TEXT, version=_LONG, documents=_LONG, words=_LONG, updates=_INT), optional=["source"]
+)
 GRAM_POSTINGS = _table(
     "gram_postings", dict(gram=_TEXT, shard=_INT, files=_INT, slots=T.ArrayType(_INT)), key=["gram", "shard"]
 )
