@@ -17,12 +17,13 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from pixledger.llm.arrays import binary_array, offsets_of, ranges, text_slices
 from pixledger.llm.corpus import document_key, keyed_rows, settle
+from pixledger.llm.dealing import apply_to_groups
 from pixledger.llm.shingles import Shingler
 from pixledger.llm.voronoi import PIVOTS, SetSpace
 from pixledger.operators.graph import connected_components
@@ -53,12 +54,17 @@ def similarity_classes(
 def drop_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The row with the smallest id of each of the `similarity_classes`, with all its columns.
 
-    Of rows with the same id and text, that stays whose other columns come first as JSON text.
+    Of rows with the same id and text, that stays whose other columns come first as JSON text. The texts meet only the
+    stored keys of the rows to drop, so they are not shuffled while those fit Spark's limit for a broadcast.
     """
-    firsts = _classes(docs, words, percent, REGION_SETS).where("first").select("document")
-    nth = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json(F.col("row").dropFields("text"))))
-    distinct = keyed_rows(docs).withColumn("nth", nth).where("nth = 1")
-    return distinct.join(firsts, "document", "left_semi").select("row.*")
+    keys = _classes(docs, words, percent, REGION_SETS).groupBy("document", "first").count()
+    contested = settle(keys.where(~F.col("first") | (F.col("count") > 1)).drop("count"), "contested")
+    rows, tied = keyed_rows(docs), contested.where("first")
+    kept = rows.join(contested, "document", "left_anti")
+    if not tied.isEmpty():
+        chosen = F.min_by("row", F.to_json(F.col("row").dropFields("text")))
+        kept = kept.union(rows.join(tied, "document", "left_semi").groupBy("document").agg(chosen))
+    return kept.select("row.*")
 
 
 def similar_pairs(
@@ -76,14 +82,14 @@ def similar_pairs(
 @releasing_scratch()
 def _classes(docs: DataFrame, words: int, percent: int, region_sets: int) -> DataFrame:
     profiles, links = _join(docs, words, percent, region_sets, every_link=False)
-    copies = slices_needed(profiles, ["node"], region_sets)
+    copies = slices_needed(profiles, ["node"], region_sets, stored=True)
     rows = spread_join(profiles, connected_components(links), ["node"], "left", spread_by=["document"], slices=copies)
     component = F.coalesce("component", "node", "document").alias("component")
     rows = settle(rows.select("document", "doc_id", "n_shingles", component), "components")
 
     lowest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "document"))
     firsts = rows.groupBy("component").agg(lowest.alias("lowest"))
-    members = slices_needed(rows, ["component"], region_sets)
+    members = slices_needed(rows, ["component"], region_sets, stored=True)
     classes = spread_join(rows, firsts, ["component"], spread_by=["document"], slices=members).select(
         "document",
         "doc_id",
@@ -165,13 +171,14 @@ def _join_regions(members: DataFrame, percent: int, region_sets: int, every_link
         if crowded.isEmpty():
             bounded.append(members)
             break
-        loaded = _with_region(members, crowded)
+        slices = slices_needed(members, ["region"], stored=True)
+        loaded = _with_region(members, crowded, slices)
         bounded.append(loaded.where(F.col("load").isNull()).select(members.columns))
 
         placed = settle(_place(loaded.where(F.col("load").isNotNull()), depth, percent, region_sets), "cells")
         placed = placed.withColumn("linked_pivot", F.when(F.lit(not every_link), F.col("linked_pivot")))
         links.append(placed.select(F.col("node").alias("a"), F.col("linked_pivot").alias("b")).dropna())
-        judged = _with_region(placed, settle(_judge_split(placed, region_sets), "splits"))
+        judged = _with_region(placed, settle(_judge_split(placed, region_sets), "splits"), slices)
         bounded.append(_tiles(judged.where(~F.col("separated"))).select(members.columns))
         cells = judged.where("separated").withColumn("cell", F.explode("cells"))
         members = cells.withColumn("region", F.xxhash64("region", "cell")).select(members.columns)
@@ -182,12 +189,12 @@ def _join_regions(members: DataFrame, percent: int, region_sets: int, every_link
         a, b = np.array(list(pairs), np.int64).reshape(-1, 2).T
         return pa.table({"a": region["node"].take(a), "b": region["node"].take(b)})
 
-    within = reduce(DataFrame.unionByName, bounded).groupBy("region").applyInArrow(join, "a binary, b binary")
+    within = apply_to_groups(reduce(DataFrame.unionByName, bounded), "region", region_sets, join, "a binary, b binary")
     return reduce(DataFrame.unionByName, links, within)
 
 
-def _with_region(members: DataFrame, facts: DataFrame) -> DataFrame:
-    return spread_join(members, facts, ["region"], "left", spread_by=["node"])
+def _with_region(members: DataFrame, facts: DataFrame, slices: Column) -> DataFrame:
+    return spread_join(members, facts, ["region"], "left", spread_by=["node"], slices=slices)
 
 
 def _place(members: DataFrame, depth: int, percent: int, region_sets: int) -> DataFrame:

@@ -8,10 +8,10 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pixledger.llm.near_duplicates import similar_pairs, similarity_classes
+from pixledger.llm.near_duplicates import drop_near_duplicates, similar_pairs, similarity_classes
 from pixledger.llm.queries import near_duplicate_classes
 from pixledger.llm.voronoi import SetSpace
-from tests.comparing import by_key, in_order, rows
+from tests.comparing import by_key, in_order, plan_of, rows
 from tests.llm.corpora import documents, odd_rows, prose, sample_texts
 
 
@@ -78,5 +78,13 @@ def test_every_link_between_different_sets(spark):
     assert rows(pairs) == sorted({tuple(sorted((node[i], node[j]))) for i, j in links if node[i] != node[j]})
 
 
+def test_dropping_a_few_rows_shuffles_no_text(spark):
+    corpus = [(1, prose(1, 80)), (2, prose(1, 80).upper()), (3, prose(3, 80)), (4, None), (5, None)]
+    kept = drop_near_duplicates(documents(spark, [*corpus, (6, corpus[2][1])]))
+    firsts = [(doc_id,) for doc_id, _, first in brute_force(corpus, 5, 80) if doc_id == first]
+    assert rows(kept, "doc_id") == firsts
+    assert "hashpartitioning" not in plan_of(kept)
+
+
 def test_the_sample(spark, sample):
     assert rows(near_duplicate_classes(spark, sample)) == in_order(brute_force(sample_texts(sample), 3, 90))
