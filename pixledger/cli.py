@@ -16,6 +16,7 @@ from pixledger import schemas
 from pixledger.functions.messages import CAPTION_SERVICE, METADATA_SERVICE
 from pixledger.functions.times import instant
 from pixledger.operators.answers import run_summary
+from pixledger.operators.changes import changed_files
 from pixledger.operators.keywords import SUGGESTIONS, completions
 from pixledger.operators.reports import CAPTION_TERM
 from pixledger.operators.search import RESULTS
@@ -255,6 +256,24 @@ def _start_feed(args: Namespace) -> None:
     changes.start_change_feed(_open(args.state, create=True), args.run_time)
 
 
+@_command(_argument("version", "the number of a commit", type=int), _STATE, *_OUTPUT)
+def _changed_since(args: Namespace) -> None:
+    """Show from the change feed which files differ from a version, and the present version."""
+    state = _open(args.state)
+    _emit(changed_files(changes.changes_since(state, args.version)), args)
+    print(f"now at version {state.version}")
+
+
+@_command(_STATE, _argument("--check-only", "change nothing, and fail if the feed lacks changes", action="store_true"))
+def _reconcile_feed(args: Namespace) -> None:
+    """Add to the change feed what other programs have changed in the tables."""
+    state = _open(args.state)
+    if not args.check_only:
+        print(f"announced {changes.reconcile_change_feed(state).count()} changes")
+    elif lacking := changes.feed_drift(state).count():
+        raise SystemExit(f"the feed lacks {lacking} changes")
+
+
 @_command(_STATE)
 def _store_previews(args: Namespace) -> None:
     """Copy the previews of the given tables into the preview store."""

@@ -56,6 +56,28 @@ def caption_changes(added: DataFrame, removed: DataFrame | None = None) -> DataF
     return net(_stacked([rows.select(*CAPTIONS.columns, F.lit(sign).alias("sign")) for rows, sign in sides]))
 
 
+def missing_changes(present: DataFrame, announced: DataFrame) -> DataFrame:
+    """The changes that the `announced` ones lack to add up to the `present` rows. Both have the same columns."""
+    return net(present.unionByName(announced.withColumn("sign", -F.col("sign"))))
+
+
+def changed_files(changes: DataFrame) -> DataFrame:
+    """One row per path whose zone, size or hash differs after consecutive changes, with the values before and after.
+
+    The `action` is 'added' or 'removed' if the path has entered or left the catalog, and else 'changed'. A file that
+    came and went, or is back as it was, has no row.
+    """
+    facts = "type", "size", "hash"
+    described = F.col("abs_filename").isNotNull() & F.coalesce("type", "hash").isNotNull()
+    ends = net(changes.where(described).select("abs_filename", *facts, "sign").repartition("abs_filename"))
+    sides = {"old": F.col("sign") < 0, "new": F.col("sign") > 0}
+    values = {f"{name}_{fact}": F.when(side, F.col(fact)) for name, side in sides.items() for fact in facts}
+    files = ends.groupBy("abs_filename").agg(*(F.max(value).alias(name) for name, value in values.items()))
+    was, stays = F.col("old_type").isNotNull(), F.col("new_type").isNotNull()
+    action = F.when(stays & ~was, "added").when(was & ~stays, "removed").otherwise("changed")
+    return files.select("abs_filename", action.alias("action"), *values)
+
+
 def of_contents(rows: DataFrame, changes: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose hash occurs in the changes, or with 'left_anti' the others. A frequent hash is spread."""
     return spread_join(rows, changes.select("hash").distinct(), ["hash"], how, spread_by=rows.columns)

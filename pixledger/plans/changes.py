@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixledger.operators.changes import caption_changes, file_changes, signed_facts
+from pixledger.operators.changes import caption_changes, file_changes, missing_changes, signed_facts
 from pixledger.schemas import CAPTIONS, CATALOG, CHANGES, LOG, METADATA
+from pixledger.sources.scratch import materialize
 from pixledger.sources.tables import padded
 from pixledger.sources.warehouse import Change, Warehouse, announce_rows
 
@@ -30,7 +31,8 @@ def has_change_feed(state: Warehouse) -> bool:
 def start_change_feed(state: Warehouse, run_time: datetime) -> None:
     """Begin the feed with all present rows as additions, unless it has begun. From now on, jobs add their changes.
 
-    Files that other programs add to the given tables afterwards are not in the feed; use `import_rows` for those.
+    Files that other programs add to the given tables afterwards are not in the feed; use `import_rows` for those,
+    or `reconcile_change_feed` once they are there.
     """
     if not has_change_feed(state):
         state.commit(_announcement([present_rows(state)], state.version + 1), runs={_feed_job(state): run_time})
@@ -42,6 +44,30 @@ def present_rows(state: Warehouse) -> DataFrame:
     return files.unionByName(captions, allowMissingColumns=True)
 
 
+def changes_since(state: Warehouse, version: int) -> DataFrame:
+    """The feed's rows from all commits after a version. From before the feed's start, all rows count as added."""
+    if not has_change_feed(state):
+        raise FileNotFoundError(f"{state.location} has no change feed")
+    return state.announcements(CHANGES, after=version)
+
+
+def feed_drift(state: Warehouse) -> DataFrame:
+    """The signed rows that the feed lacks because other programs have changed the tables. Normally there are none."""
+    present, announced = padded(present_rows(state), CHANGES), changes_since(state, 0)
+    return missing_changes(present.drop("version"), announced.drop("version"))
+
+
+def reconcile_change_feed(state: Warehouse) -> DataFrame:
+    """Announce the `feed_drift` as one more commit, if there is any, and return it.
+
+    Marts, indexes and streams take it like any other change, so all of them are mended without being built anew.
+    """
+    drift = materialize(feed_drift(state), "feed-drift")
+    if not drift.isEmpty():
+        state.commit(_announcement([drift], state.version + 1))
+    return drift
+
+
 def commit_state(
     state: Warehouse, *changes: Change, touched: DataFrame | None = None, runs: Mapping[str, datetime] | None = None
 ) -> None:

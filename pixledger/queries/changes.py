@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from pixledger import schemas
 from pixledger.functions.times import from_micros, instant
+from pixledger.operators.changes import changed_files
 from pixledger.operators.keywords import word_index
 from pixledger.operators.marts import coverage_conditions
 from pixledger.operators.reports import CAPTION_TERM
 from pixledger.operators.search import word_totals
 from pixledger.plans import marts
-from pixledger.plans.changes import start_change_feed
+from pixledger.plans.changes import changes_since, start_change_feed
 from pixledger.plans.discovery import search_substrings, update_substring_index
 from pixledger.plans.ingest import read_listings
 from pixledger.plans.keywords import stored_postings, update_keywords
 from pixledger.plans.refresh import Stages, full_refresh
+from pixledger.plans.sync import sync_catalog
 from pixledger.queries.inputs import RUN_TIME, recorded_services, scratch_branch, scratch_warehouse
 from pixledger.queries.search import SAMPLE_TERMS
 from pixledger.queries.subqueries import (
@@ -32,6 +34,7 @@ from pixledger.queries.subqueries import (
     SELECTED_CONF_ID,
     latest_captions,
 )
+from pixledger.queries.sync import CATALOG_INSERT_SQL, REMOVED_FILES_SQL
 from pixledger.sources.scratch import scratch_folder
 from pixledger.sources.warehouse import Warehouse, clear_table
 from pixledger.streaming.changes import compact_received_changes, watch_album, watch_changes
@@ -100,6 +103,25 @@ WITH RECURSIVE snapshots AS (
 )"""
 
 
+def sync_differences(spark: SparkSession, location: str) -> DataFrame:
+    """Dry-run a sync, and tell from the change feed alone each affected file's zone, size and hash before and after."""
+    state = scratch_branch(spark, location)
+    start_change_feed(state, RUN_TIME)
+    before = state.version
+    sync_catalog(state, read_listings(state), RUN_TIME)
+    return changed_files(changes_since(state, before))
+
+
+SYNC_DIFFERENCES_SQL = f"""
+SELECT abs_filename, 'removed' AS action, type AS old_type, size AS old_size, hash AS old_hash,
+       NULL::VARCHAR AS new_type, NULL::BIGINT AS new_size, NULL::VARCHAR AS new_hash
+FROM core_tree SEMI JOIN ({REMOVED_FILES_SQL}) USING (abs_filename) LEFT JOIN core_metadata USING (abs_filename)
+UNION ALL
+SELECT abs_filename, 'added', NULL, NULL, hash, type, size, hash
+FROM ({CATALOG_INSERT_SQL}) ANTI JOIN core_tree USING (abs_filename) LEFT JOIN core_metadata USING (abs_filename)
+"""
+
+
 def stream_removals(spark: SparkSession, location: str) -> DataFrame:
     """The duplicate counts and caption delays that a stream of all changes leaves, removals and renewals included."""
     state = scratch_branch(spark, location)

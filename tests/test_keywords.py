@@ -51,7 +51,8 @@ def assert_equals_recomputation(state, index):
     recomputed = search.word_index(state[CAPTIONS], state.light(METADATA))
     assert rows(keywords.word_index(stored_postings(index))) == rows(recomputed)
     terms, contents = ["HERON lake", "Цапля"], catalog_contents(state[CATALOG], state.light(METADATA))
-    found, scanned = rows(search_keywords(index, terms)), rows(search.ranked_image_search(contents, state[CAPTIONS], terms))
+    found = rows(search_keywords(index, terms))
+    scanned = rows(search.ranked_image_search(contents, state[CAPTIONS], terms))
     assert found and found == [(content, rank, pytest.approx(score), path) for content, rank, score, path in scanned]
 
 
