@@ -25,9 +25,10 @@ def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
         skew.spread_join(spark.range(1), spark.range(1), ["id"], "full", spread_by=["id"])
 
 
-def test_frequent_and_null_keys_are_split_and_others_hardly_copied(spark):
+@pytest.mark.parametrize("stored", [False, True])
+def test_frequent_and_null_keys_are_split_and_others_hardly_copied(spark, stored):
     size = 600_000
     facts, lookup = lopsided(spark, size), spark.range(size).toDF("key")
-    facts, lookup = skew.split_hot_keys(facts, lookup, skew.slices_needed(facts, ["key"]), ["id"])
+    facts, lookup = skew.split_hot_keys(facts, lookup, skew.slices_needed(facts, ["key"], stored=stored), ["id"])
     assert facts.groupBy("key", skew.SLICE).count().agg(F.max("count")).first()[0] < 1.1 * skew.MIN_SLICE_ROWS
     assert size < lookup.count() < 1.001 * size
