@@ -21,6 +21,7 @@ from pixledger.functions.times import instant
 from pixledger.operators import captions, metadata
 from pixledger.operators.answers import run_failures, run_summary, unusable, usable
 from pixledger.operators.captions import CaptionConf
+from pixledger.operators.lookups import as_lookup
 from pixledger.plans.changes import commit_state
 from pixledger.plans.marts import rows_of_runs
 from pixledger.schemas import (
@@ -149,10 +150,11 @@ def update_metadata(
     decoded = materialize(metadata.decode_metadata(answers), "decoded")
     any_usable, changes = _run_records(state, METADATA_SERVICE, backlog, decoded, run_time)
     stored = usable(decoded)
+    touched = as_lookup(stored, "abs_filename", "hash")
     if any_usable:
-        log = metadata.log_stamp_metadata(state[LOG], stored, run_time)
-        changes += [append_rows(METADATA, stored), replace_table(LOG, log), *announce_metadata(stored, log)]
-    commit_state(state, *changes, touched=stored, runs={METADATA_JOB: run_time})
+        log = metadata.log_stamp_metadata(state[LOG], touched, run_time)
+        changes += [append_rows(METADATA, stored), replace_table(LOG, log), *announce_metadata(touched, log)]
+    commit_state(state, *changes, touched=touched, runs={METADATA_JOB: run_time})
     return _attempts_of(state, METADATA_ATTEMPTS, run_time)
 
 
@@ -223,7 +225,7 @@ def update_captions(
     any_usable, changes = _run_records(state, CAPTION_SERVICE, backlog, decoded, run_time)
     if any_usable:
         new_rows = captions.new_caption_rows(usable(decoded), run_time)
-        log = captions.log_stamp_caption(state[LOG], usable(decoded), run_time)
+        log = captions.log_stamp_caption(state[LOG], as_lookup(usable(decoded), "abs_filename"), run_time)
         changes += [append_rows(CAPTIONS, new_rows), announce_rows(CAPTIONS, new_rows), replace_table(LOG, log)]
     # Caption stamps are not part of the change feed.
     commit_state(state, *changes, touched=empty_table(state.spark, LOG), runs={CAPTION_JOB: run_time})

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pixledger.functions.times import from_micros, instant
 from pixledger.operators import sync
 from pixledger.operators.listings import media_filter
+from pixledger.operators.lookups import as_lookup
 from pixledger.operators.metadata import log_stamp_metadata, metadata_upsert
 from pixledger.plans.changes import commit_state
 from pixledger.plans.enrich import announce_metadata
@@ -76,7 +77,9 @@ def sync_catalog(state: Warehouse, listing: DataFrame, run_time: datetime, optio
         changed = changed.join(spared.select(F.col("abs_filename").alias("spared")), stays, "left_anti")
     # The difference is stored first. If it is small, no table then needs a shuffle to be updated.
     changed = materialize(changed, "changed-paths")
-    commit_state(state, *_changes(state, media, changed, run_time, options), touched=changed, runs=runs)
+    touched = as_lookup(changed, "abs_filename")
+    arrived = materialize(media.join(touched.where("is_new"), "abs_filename", "left_semi"), "new-media")
+    commit_state(state, *_changes(state, arrived, changed, run_time, options), touched=touched, runs=runs)
     return True
 
 
@@ -94,6 +97,7 @@ def _spared_paths(state: Warehouse, media: DataFrame, snapshot: Column, options:
 def _changes(
     state: Warehouse, media: DataFrame, changed: DataFrame, run_time: datetime, options: SyncOptions
 ) -> Iterator[Change]:
+    """What the `changed` paths do to the tables. Of the `media`, only the rows of new paths are needed."""
     actions = materialize(sync.sync_actions(changed, media), "sync-actions")
     due = {action for (action,) in actions.select("action").distinct().collect()}
     added, removed, rejected = (sync.with_action(actions, one) for one in (sync.ADDED, sync.REMOVED, sync.REJECTED))
@@ -104,7 +108,8 @@ def _changes(
 
     journal = sync.with_action(actions, sync.ADDED, sync.REMOVED)
     yield append_rows(SYNC_JOURNAL, journal.withColumn("run_ts", instant(run_time)))
-    log = sync.log_insert(sync.log_delete(state[LOG], removed), added, run_time)
+    removed = as_lookup(removed, "abs_filename")
+    log = sync.log_insert(sync.log_delete(state[LOG], removed), as_lookup(added, "abs_filename"), run_time)
     if sync.REMOVED in due:
         metadata = sync.metadata_cascade(state.light(METADATA), removed)
         if options.reuse_moves:

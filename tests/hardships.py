@@ -1,5 +1,6 @@
 """Conditions that small test runs would never meet by themselves."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from itertools import count
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from pixledger.operators import ordered, skew
 from pixledger.sources import filesystem
+from pixledger.sources.warehouse import Change, Warehouse
+from tests.comparing import plan_of
 
 
 @contextmanager
@@ -35,6 +38,22 @@ def under_strain(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def shuffled_joins(spark: SparkSession) -> Iterator[dict[str, set[bool]]]:
+    """Let Spark broadcast nothing of its own accord, and note per table whether its writes have a shuffled join."""
+    write, joins = Warehouse._write, {}
+
+    def note_and_write(state: Warehouse, change: Change) -> list:
+        if change.rows is not None:
+            shuffled = re.search("SortMergeJoin|ShuffledHashJoin", plan_of(change.rows))
+            joins.setdefault(change.table.name, set()).add(bool(shuffled))
+        return write(state, change)
+
+    with pytest.MonkeyPatch.context() as patch, configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        patch.setattr(Warehouse, "_write", note_and_write)
+        yield joins
+
+
 @contextmanager
 def stopped_after(commits: int) -> Iterator[None]:
     """Let so many commits through, and stop the job when the next has written its files but not published them."""
