@@ -37,6 +37,12 @@ def signed_facts(catalog: DataFrame, metadata: DataFrame, log: DataFrame, sign:
     return _stacked(facts).withColumn("sign", F.lit(sign))
 
 
+def file_rows(facts: DataFrame) -> DataFrame:
+    """One row per path and sign, with all that the `signed_facts` say about it."""
+    values = [F.max(column).alias(column) for column in facts.drop("abs_filename", "sign").columns]
+    return facts.repartition("abs_filename").groupBy("abs_filename", "sign").agg(*values)
+
+
 def file_changes(facts: Sequence[DataFrame], touched: DataFrame | None = None) -> DataFrame:
     """The changes of files between the `signed_facts` of before and after.
 
@@ -45,9 +51,8 @@ def file_changes(facts: Sequence[DataFrame], touched: DataFrame | None = None) -
     rows = _stacked(facts)
     if touched is not None:
         rows = rows.join(touched.select("abs_filename"), "abs_filename", "left_semi")
-    values = [F.max(column).alias(column) for column in rows.drop("abs_filename", "sign").columns]
     # Both groupings include the path, so one shuffle serves them.
-    return net(rows.repartition("abs_filename").groupBy("abs_filename", "sign").agg(*values))
+    return net(file_rows(rows))
 
 
 def caption_changes(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:

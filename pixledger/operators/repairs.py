@@ -15,24 +15,32 @@ from pixledger.schemas import LOG
 UNLISTED, AMBIGUOUS, UNCHANGED, RENEWED = "unlisted", "ambiguous", "unchanged", "renewed"
 CLOSED, OPENED, CORRECTED = "closed", "opened", "corrected"
 
-_VERSION = ("size", "last_modified_ts")
+VERSION = ("size", "last_modified_ts")
 
 
 def renewed_catalog(media: DataFrame, catalog: DataFrame) -> DataFrame:
     """The catalog with each file's `action`. A file that is listed with one new size or stamp takes these."""
-    extremes = (F.struct(*(pick(column).alias(column) for column in _VERSION)) for pick in (F.min, F.max))
+    extremes = (F.struct(*(pick(column).alias(column) for column in VERSION)) for pick in (F.min, F.max))
     listed = media.groupBy("abs_filename").agg(*extremes).toDF("abs_filename", "least", "greatest")
     action = (
         F.when(F.col("least").isNull(), UNLISTED)
         .when(F.col("least") != F.col("greatest"), AMBIGUOUS)
-        .when(F.col("least") == F.struct(*_VERSION), UNCHANGED)
+        .when(F.col("least") == F.struct(*VERSION), UNCHANGED)
         .otherwise(RENEWED)
     )
-    version = {name: F.when(action == RENEWED, F.col("least")[name]).otherwise(F.col(name)) for name in _VERSION}
+    version = {name: F.when(action == RENEWED, F.col("least")[name]).otherwise(F.col(name)) for name in VERSION}
     compared = catalog.join(listed, "abs_filename", "left")
     return compared.withColumns({"action": action, **version}).select(*catalog.columns, "action")
 
 
+def with_versions(catalog: DataFrame, renewed: DataFrame) -> DataFrame:
+    """The catalog with the sizes and stamps of the renewed paths, which have one row each."""
+    listed = F.col("listed")
+    version = {name: F.when(listed.isNotNull(), listed[name]).otherwise(F.col(name)) for name in VERSION}
+    versions = renewed.select("abs_filename", F.struct(*VERSION).alias("listed"))
+    return catalog.join(versions, "abs_filename", "left").withColumns(version).select(catalog.columns)
+
+
 def log_reset(log: DataFrame, renewed: DataFrame) -> DataFrame:
     """The live log in which the renewed paths keep nothing but the time at which they were catalogued."""
     paths = renewed.select("abs_filename")

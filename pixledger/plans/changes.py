@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixledger.operators.changes import caption_changes, file_changes, missing_changes, signed_facts
+from pixledger.operators.changes import caption_changes, file_changes, file_rows, missing_changes, signed_facts
 from pixledger.schemas import CAPTIONS, CATALOG, CHANGES, LOG, METADATA
 from pixledger.sources.scratch import materialize
 from pixledger.sources.tables import padded
@@ -40,7 +40,7 @@ def start_change_feed(state: Warehouse, run_time: datetime) -> None:
 
 def present_rows(state: Warehouse) -> DataFrame:
     """All files and captions of the state as additions, which is what its whole feed adds up to."""
-    files, captions = file_changes([_facts(state, 1)]), caption_changes(state[CAPTIONS])
+    files, captions = file_rows(_facts(state, 1)), caption_changes(state[CAPTIONS])
     return files.unionByName(captions, allowMissingColumns=True)
 
 

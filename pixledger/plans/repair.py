@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pixledger.operators import outages, repairs
 from pixledger.operators.listings import media_filter, newest_snapshot
+from pixledger.operators.lookups import as_lookup
 from pixledger.operators.marts import metadata_facts
 from pixledger.operators.sync import metadata_cascade, with_action
 from pixledger.plans.changes import commit_state
@@ -24,20 +25,23 @@ def renew_modified_files(state: Warehouse, listing: DataFrame, run_time: datetim
 
     They take the listed values, and lose their metadata and their later log stamps. Captions stay.
     """
-    media = media_filter(newest_snapshot(listing))
-    catalog = materialize(repairs.renewed_catalog(media, state[CATALOG]), "renewed-catalog")
-    renewed = with_action(catalog, repairs.RENEWED).select("abs_filename")
-    # Stored on their own, a few paths are known to be few, and the metadata is not shuffled to drop them.
-    if not (renewed := materialize(renewed, "renewed-paths")).isEmpty():
+    catalog = state[CATALOG]
+    compared = repairs.renewed_catalog(media_filter(newest_snapshot(listing)), catalog)
+    # Only the files that differ are stored. If they are few, no table then needs a shuffle to be updated.
+    differing = compared.where(F.col("action") != repairs.UNCHANGED).select("abs_filename", "action", *repairs.VERSION)
+    differing = materialize(differing, "differing-files")
+    if not (renewed := with_action(differing, repairs.RENEWED)).isEmpty():
+        renewed = as_lookup(renewed, "abs_filename")
         commit_state(
             state,
-            replace_table(CATALOG, catalog),
+            replace_table(CATALOG, repairs.with_versions(catalog, renewed.distinct())),
             replace_table(METADATA, metadata_cascade(state.light(METADATA), renewed)),
             replace_table(LOG, repairs.log_reset(state[LOG], renewed)),
             touched=renewed,
             runs={RENEWAL_JOB: run_time},
         )
-    return catalog.select("abs_filename", "action")
+    others = catalog.select("abs_filename").exceptAll(differing.select("abs_filename"))
+    return differing.select("abs_filename", "action").union(others.withColumn("action", F.lit(repairs.UNCHANGED)))
 
 
 def repair_audit_log(state: Warehouse, run_time: datetime) -> DataFrame:
