@@ -13,6 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pixledger.operators.lookups import fits_everywhere
 from pixledger.operators.marts import has_exif
 from pixledger.operators.skew import spread_join
 from pixledger.schemas import CAPTIONS
@@ -84,8 +85,14 @@ def changed_files(changes: DataFrame) -> DataFrame:
 
 
 def of_contents(rows: DataFrame, changes: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows whose hash occurs in the changes, or with 'left_anti' the others. A frequent hash is spread."""
-    return spread_join(rows, changes.select("hash").distinct(), ["hash"], how, spread_by=rows.columns)
+    """The rows whose hash occurs in the changes, or with 'left_anti' the others.
+
+    The changes' hashes are measured now. If they are few, no row is shuffled, and otherwise a frequent hash is spread.
+    """
+    hashes = changes.select("hash").distinct()
+    if not rows.isEmpty() and fits_everywhere(hashes):
+        return rows.join(F.broadcast(hashes), "hash", how)
+    return spread_join(rows, hashes, ["hash"], how, spread_by=rows.columns)
 
 
 def replace_contents(stored: DataFrame, rows: DataFrame, changes: DataFrame) -> DataFrame:
