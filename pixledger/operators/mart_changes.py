@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 
 from pixledger import schemas
 from pixledger.functions import paths
-from pixledger.operators.changes import net, of_contents
+from pixledger.operators.changes import of_contents
 from pixledger.operators.marts import collection_duplicates, coverage_conditions, with_metadata_ratio, with_model
 from pixledger.schemas import MART_LEDGER, MART_TOTALS, Table
 
 
 def ledger_entries(changes: DataFrame) -> DataFrame:
     """The changes to contents' files and captions, without what no mart depends on."""
-    return net(changes.where(F.col("hash").isNotNull()).select(MART_LEDGER.columns))
+    return changes.where(F.col("hash").isNotNull()).select(MART_LEDGER.columns)
 
 
 def concerned_entries(ledger: DataFrame, changes: DataFrame) -> DataFrame:
-    """The changes' own entries, marked as `fresh`, and the ledger's entries about the same contents."""
-    earlier = of_contents(ledger, changes).withColumn("fresh", F.lit(False))
-    return earlier.unionByName(ledger_entries(changes).withColumn("fresh", F.lit(True)))
+    """Each entry about a changed content once: its count in the ledger as `before`, and in the changes as `sign`."""
+    earlier = of_contents(ledger, changes).withColumnRenamed("sign", "before")
+    entries, counts = earlier.unionByName(ledger_entries(changes), allowMissingColumns=True), ("before", "sign")
+    return entries.groupBy(*entries.drop(*counts).columns).agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in counts))
 
 
 def updated_totals(totals: DataFrame, changes: DataFrame, concerned: DataFrame) -> DataFrame:
@@ -58,8 +59,8 @@ def _caption_steps(concerned: DataFrame) -> DataFrame:
     """Per concerned content, zone and configuration, its copies times its captions now, less that product before."""
 
     def counts(key: str, name: str) -> DataFrame:
-        before = F.sum(F.when(F.col("fresh"), 0).otherwise(F.col("sign")))
-        both = F.struct(before.alias("before"), F.sum("sign").alias("now")).alias(name)
+        before = F.sum("before")
+        both = F.struct(before.alias("before"), (before + F.sum("sign")).alias("now")).alias(name)
         return concerned.where(F.col(key).isNotNull()).groupBy("hash", key).agg(both)
 
     pairs = {when: F.col("copies")[when] * F.col("versions")[when] for when in ("before", "now")}
@@ -83,5 +84,5 @@ def history_rows(totals: DataFrame, table: Table, conf: DataFrame) -> DataFrame:
 
 def concerned_duplicates(concerned: DataFrame) -> DataFrame:
     """The rows that the duplicates table now has for the concerned contents."""
-    files = net(concerned.where(F.col("abs_filename").isNotNull()).drop("fresh"))
+    files = concerned.where(F.col("abs_filename").isNotNull() & (F.col("before") + F.col("sign") != 0))
     return collection_duplicates(files, files)

@@ -99,13 +99,14 @@ def maintain_marts(source: Warehouse, target: Warehouse, run_time: datetime | No
     concerned = materialize(mart_changes.concerned_entries(earlier(schemas.MART_LEDGER), changes), "concerned")
     totals = materialize(mart_changes.updated_totals(earlier(schemas.MART_TOTALS), changes, concerned), "totals")
     duplicates = _handed_over(mart_changes.concerned_duplicates(concerned), source, target)
+    fresh = concerned.where(F.col("sign") != 0)
     if applied:
         kept = [
-            append_rows(schemas.MART_LEDGER, concerned.where("fresh")),
+            append_rows(schemas.MART_LEDGER, fresh),
             combine_rows(DUPLICATES, duplicates, partial(replace_contents, changes=changes)),
         ]
     else:
-        kept = [replace_table(schemas.MART_LEDGER, concerned), replace_table(DUPLICATES, duplicates)]
+        kept = [replace_table(schemas.MART_LEDGER, fresh), replace_table(DUPLICATES, duplicates)]
 
     def history(table: Table) -> Change:
         return append_history(table, mart_changes.history_rows(totals, table, source[CAPTION_CONF]), run_time)
