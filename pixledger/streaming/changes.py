@@ -7,7 +7,7 @@ carries the number of its commit, so neither the order of arrival, nor the cut i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from functools import partial
 from typing import NamedTuple
@@ -63,13 +63,25 @@ def _netted_through(tables: Warehouse) -> int:
     return row.version if row else 0
 
 
-def _follow(feed: DataFrame, sink: Sink, derive: Callable[[_Contents], Mapping[Table, DataFrame]]) -> StreamingQuery:
-    """In each batch, replace the rows of the contents that it concerns by those that `derive` gives for them."""
+def _standing(received: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The entries of some kinds that hold after the received changes, of which replayed ones count once."""
+    # Both groupings include these columns, so one shuffle serves them. A placeholder's entries still part.
+    wanted = received.where(F.col("kind").isin(*kinds)).repartition("hash", "abs_filename", "event_ts", "caption")
+    # A removal that has overtaken its addition stays negative until that arrives.
+    return net(wanted.distinct().drop("version")).where(F.col("sign") > 0)
+
+
+def _follow(
+    feed: DataFrame, sink: Sink, derive: Callable[[_Contents], Mapping[Table, DataFrame]], kinds: Sequence[str]
+) -> StreamingQuery:
+    """In each batch, replace the rows of the contents that it concerns by those that `derive` gives for them.
+
+    All changes are kept, but only the `kinds` of entries that `derive` reads are added up for it.
+    """
 
     def changes(arrived: DataFrame) -> list[Change]:
-        received = of_contents(sink.tables[RECEIVED_CHANGES], arrived).unionByName(arrived).distinct()
-        # A removal that has overtaken its addition stays negative until that arrives.
-        standing = materialize(net(received.drop("version")).where(F.col("sign") > 0), "standing")
+        received = of_contents(sink.tables[RECEIVED_CHANGES], arrived).unionByName(arrived)
+        standing = materialize(_standing(received, kinds), "standing")
         copies, stamps, captions = (standing.where(F.col("kind") == kind) for kind in (_COPY, _STAMP, _CAPTION))
         contents = _Contents(
             copies.withColumn("type", F.lit(COLLECTION)),
@@ -93,7 +105,7 @@ def watch_changes(feed: DataFrame, sink: Sink, within: timedelta = CAPTION_WINDO
         }
 
     # Here a text only tells captions of the same moment apart, which its digest does as well.
-    return _follow(feed.withColumn("caption", F.sha2("caption", 256)), sink, derive)
+    return _follow(feed.withColumn("caption", F.sha2("caption", 256)), sink, derive, (_COPY, _STAMP, _CAPTION))
 
 
 def watch_album(feed: DataFrame, term: str, sink: Sink) -> StreamingQuery:
@@ -113,7 +125,7 @@ def watch_album(feed: DataFrame, term: str, sink: Sink) -> StreamingQuery:
         matching = latest_caption(contents.captions).where(mentions("caption", term))
         return {schemas.ALBUM: spread_join(files, matching, ["hash"], spread_by=["abs_filename"])}
 
-    return _follow(feed, sink, derive)
+    return _follow(feed, sink, derive, (_COPY, _CAPTION))
 
 
 @releasing_scratch()
