@@ -13,8 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from pixledger.operators.captions import latest_caption
 from pixledger.operators.changes import net, of_contents
 from pixledger.operators.reports import collection_media
 from pixledger.operators.skew import spread_join
+from pixledger.schemas import GRAM_POSTINGS
 
 GRAM = 3
 SHARD_FILES = 4096
@@ -30,6 +34,8 @@ SHARD_FILES = 4096
 # Further trigrams would add more postings to read than they take candidates away.
 _PROBES = 3
 _PICTURE = ["abs_filename", "hash", "path_text"]
+_CODE_BITS, _FILES_AT_ONCE = 21, 64
+_SHIFTS = [_CODE_BITS * place for place in reversed(range(GRAM))]
 
 
 def searched_pictures(files: DataFrame) -> DataFrame:
@@ -78,20 +84,47 @@ def due_pictures(outdated: DataFrame, changes: DataFrame) -> DataFrame:
     return _changed_pictures(changes, 1).unionByName(outdated.where("stays").select(_PICTURE))
 
 
-def _grams(text: str) -> Column:
-    # Taking each gram with `substring` would walk a long text from its start every time.
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"(?s)(?=(.{{1,{GRAM}}}))."), 1)
+def gram_postings(texts: DataFrame) -> DataFrame:
+    """(gram, shard, files, slots) in the order of the grams, so that a lookup skips all other files and row groups.
 
+    Texts are grouped by shard and inverted there. A row per character would be a hundred times as many to sort.
+    """
 
-def gram_postings(texts: DataFrame) -> DataFrame:
-    """(gram, shard, files, slots) in the order of the grams, so that a lookup skips all other files and row groups."""
-    grams = F.explode(F.array_union(_grams("path_text"), _grams("caption_text")))
-    return (
-        texts.select(grams.alias("gram"), "shard", "slot")
-        .groupBy("gram", "shard")
-        .agg(F.count("*").alias("files"), F.sort_array(F.collect_list("slot")).alias("slots"))
-        .orderBy("gram", "shard")
-    )
+    # These functions are nested so that they travel with the tasks, and executors need not import the package.
+    def by_gram(keys: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs in order, given ascending slots."""
+        order = np.argsort(keys, kind="stable")
+        keys, slots = keys[order], slots[order]
+        first = (np.diff(keys, prepend=-1) != 0) | (np.diff(slots, prepend=-1) != 0)
+        return keys[first], slots[first]
+
+    def grams_of(files: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """A gram's key packs its code points, each plus 1, and 0 for a place beyond the end of its text."""
+        own = [text for pair in zip(files["path_text"].to_pylist(), files["caption_text"].to_pylist()) for text in pair]
+        lengths = np.array([len(text) for text in own], np.int64)
+        codes = np.frombuffer("".join(own).encode("utf-32-le"), "<u4").astype(np.int64) + 1
+        left = np.repeat(lengths.cumsum(), lengths) - np.arange(len(codes))
+        keys = sum(np.where(left > nth, np.roll(codes, -nth), 0) << shift for nth, shift in enumerate(_SHIFTS))
+        return by_gram(keys, files["slot"].to_numpy().repeat(2).repeat(lengths))
+
+    def inverted(shard: pa.Table) -> pa.Table:
+        portions = map(grams_of, shard.sort_by("slot").to_batches(_FILES_AT_ONCE))
+        keys, slots = by_gram(*map(np.concatenate, zip(*portions)))
+        bounds = np.flatnonzero(np.diff(keys, prepend=-1, append=-2)).astype(np.int32)
+        codes = (keys[bounds[:-1], None] >> np.array(_SHIFTS)) % 2**_CODE_BITS
+        spelled = (codes[codes > 0] - 1).astype("<u4").tobytes().decode("utf-32-le")
+        ends = np.count_nonzero(codes, axis=1).cumsum().tolist()
+        columns = {
+            "gram": pa.array([spelled[start:end] for start, end in pairwise([0, *ends])], pa.string()),
+            "shard": pa.repeat(shard["shard"][0], len(ends)),
+            "files": np.diff(bounds),
+            "slots": pa.ListArray.from_arrays(bounds, slots),
+        }
+        return pa.table(columns)
+
+    whole = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("path_text", "caption_text"))
+    shards = texts.select("shard", "slot", *whole).groupBy("shard")
+    return shards.applyInArrow(inverted, GRAM_POSTINGS.schema.toNullable()).orderBy("gram", "shard")
 
 
 def candidate_files(postings: DataFrame, terms: Sequence[str]) -> DataFrame:

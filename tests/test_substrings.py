@@ -2,16 +2,17 @@
 
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
-from pixledger.operators.substrings import candidate_files
+from pixledger.operators.substrings import candidate_files, gram_postings
 from pixledger.plans.changes import commit_state, start_change_feed
 from pixledger.plans.discovery import index_status, refresh_substring_index, search_substrings, update_substring_index
 from pixledger.schemas import CAPTIONS, CATALOG, GRAM_POSTINGS, INDEXED_TEXTS, METADATA, RETIRED_SLOTS
 from pixledger.sources.folders import Folder
 from pixledger.sources.warehouse import Warehouse, replace_table
-from tests.comparing import in_order, plan_of, rows
+from tests.comparing import in_order, plan_of, rows, shuffles
 from tests.hardships import stopped_after
 from tests.libraries import DAY_1, DAY_2, catalogued, frame, write_folder
 
@@ -64,6 +65,20 @@ def test_a_rare_term_reads_only_its_postings_and_its_candidates_texts(index):
     assert rows(found) == [("heron", "/m/long.jpg", True, False)]
 
 
+def test_postings_hold_every_gram_and_take_no_row_per_character(spark):
+    entries = [(n % 2, 400 - n, text(n % 5) + "\0\U0010ffff"[: n % 3], text(n % 30) or None) for n in range(400)]
+    entries.append((2, 1, "", None))
+    holders = defaultdict(set)
+    for shard, slot, *own in entries:
+        for whole in filter(None, own):
+            for start in range(len(whole)):
+                holders[whole[start : start + 3], shard].add(slot)
+    texts = spark.createDataFrame(entries, "shard int, slot int, path_text string, caption_text string")
+    postings = gram_postings(texts)
+    assert [keys.partition("#")[0] for keys, _ in shuffles(postings)] == ["shard"]
+    assert rows(postings) == in_order((*key, len(slots), sorted(slots)) for key, slots in holders.items())
+
+
 def test_a_second_build_replaces_the_first(spark, tmp_path):
     index = Warehouse(spark, tmp_path)
     with pytest.raises(FileNotFoundError, match="no substring index"):
