@@ -9,45 +9,74 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixledger.functions.structs import let
 from pixledger.functions.text import search_words, words
 from pixledger.operators.captions import RECENCY
 from pixledger.operators.changes import net
+from pixledger.operators.lookups import fits_everywhere
 from pixledger.operators.search import RESULTS, best_matches, bm25, word_totals
 from pixledger.schemas import COLLECTION, KEYWORD_LEDGER, WORD_INDEX
 
 SUGGESTIONS = 10
 
 
-def keyword_facts(changes: DataFrame) -> DataFrame:
-    """What the changes say about contents' files and captions. A new size or log stamp alone cancels out."""
-    return net(changes.where(F.col("hash").isNotNull()).select(KEYWORD_LEDGER.columns))
+def keyword_facts(changes: DataFrame, only_additions: bool = False) -> DataFrame:
+    """What the changes say about contents' files and captions. A new size or log stamp alone cancels out.
+
+    Nothing can cancel if there are `only_additions`, one per file and distinct caption, so these are not shuffled.
+    """
+    facts = changes.where(F.col("hash").isNotNull()).select(KEYWORD_LEDGER.columns)
+    return facts if only_additions else net(facts)
 
 
-def document_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
+def document_changes(known: DataFrame | None, arrived: DataFrame) -> DataFrame:
     """Signed (hash, caption, files, abs_filename) for the documents that the `arrived` facts alter.
 
-    `known` has all earlier facts about the same contents. `abs_filename` is the greatest of a content's paths in the
-    collection, or null if it has none there. Both groupings combine within tasks, so a placeholder crowds none.
+    `known` has all earlier facts about the same contents, or is None in a first build. `abs_filename` is the greatest
+    of a content's paths in the collection, or null if it has none there. Both groupings combine within tasks, so a
+    placeholder crowds none.
     """
-    sides = known.withColumn("side", F.explode(F.lit([-1, 1]))).unionByName(arrived.withColumn("side", F.lit(1)))
-    is_caption = F.col("abs_filename").isNull()
-    documents = net(sides).groupBy("hash", F.col("side").alias("sign")).agg(
-        F.max(F.when(is_caption, F.struct(*RECENCY)))["caption"].alias("caption"),
-        F.count("abs_filename").alias("files"),
-        F.max(F.when(F.col("type") == COLLECTION, F.col("abs_filename"))).alias("abs_filename"),
-    )
-    return net(documents.where(F.col("caption").isNotNull() & (F.col("files") > 0)))
+    counted = arrived.withColumnRenamed("sign", "now").withColumn("before", F.lit(0))
+    if known is not None:
+        facts = counted.unionByName(known.withColumnRenamed("sign", "now").withColumn("before", F.col("now")))
+        counted = facts.groupBy(*known.drop("sign").columns).agg(*(F.sum(n).alias(n) for n in ("before", "now")))
+
+    def document(side: str) -> Column:
+        holds, path = F.col(side) != 0, F.col("abs_filename")
+        return F.struct(
+            F.max(F.when(holds & path.isNull(), F.struct(*RECENCY)))["caption"].alias("caption"),
+            F.count(F.when(holds, path)).alias("files"),
+            F.max(F.when(holds & (F.col("type") == COLLECTION), path)).alias("abs_filename"),
+        ).alias(side)
+
+    before, now = F.col("before"), F.col("now")
+    altered = counted.groupBy("hash").agg(document("before"), document("now")).where(before != now)
+    sides = F.array(before.withField("sign", F.lit(-1)), now.withField("sign", F.lit(1)))
+    return altered.select("hash", F.inline(sides)).where(F.col("caption").isNotNull() & (F.col("files") > 0))
+
+
+def _counted(ordered: Column) -> Column:
+    """(word, occurrences, length) for each run of equal words in a sorted array, whose size is the `length`."""
+    length = F.size(ordered)
+    ends = F.transform(ordered, lambda word, nth: F.when(~word.eqNullSafe(F.get(ordered, nth + 1)), nth + 1))
+
+    def runs(bounds: Column) -> Column:
+        def run(end: Column, nth: Column) -> Column:
+            occurrences = (end - F.coalesce(F.get(bounds, nth - 1), F.lit(0))).cast("long")
+            return F.struct(ordered[end - 1].alias("word"), occurrences.alias("occurrences"), length.alias("length"))
+
+        return F.transform(bounds, run)
+
+    return let(F.filter(ends, lambda end: end.isNotNull()), runs)
 
 
 def signed_postings(documents: DataFrame) -> DataFrame:
-    """One row per signed document and distinct word of its caption."""
-    split = documents.withColumn("words", words("caption")).withColumn("length", F.size("words"))
-    facts = "hash", "length", "files", "abs_filename", "sign"
-    occurring = split.select(F.explode("words").alias("word"), *facts)
-    return occurring.groupBy("word", *facts).agg(F.count("*").alias("occurrences"))
+    """One row per signed document and distinct word of its caption. Words are counted in place, without a shuffle."""
+    counted = let(F.sort_array(words("caption")), _counted)
+    return documents.select("hash", "files", "abs_filename", "sign", F.inline(counted))
 
 
 def corpus_growth(documents: DataFrame) -> tuple[int, int]:
@@ -58,8 +87,16 @@ def corpus_growth(documents: DataFrame) -> tuple[int, int]:
 
 
 def word_index(postings: DataFrame) -> DataFrame:
-    """The postings in force, as `search.word_index` computes them from the whole tables."""
-    return net(postings).select(WORD_INDEX.columns)
+    """The postings in force, as `search.word_index` computes them from the whole tables.
+
+    Only contents with a withdrawn posting have any that cancel out. While these are few, no other posting is shuffled.
+    """
+    signed = postings.select(*WORD_INDEX.columns, "sign")
+    revised = signed.where(F.col("sign") < 0).select("hash").distinct()
+    if not fits_everywhere(revised):
+        return net(signed).select(WORD_INDEX.columns)
+    settled, unsettled = (signed.join(F.broadcast(revised), "hash", how) for how in ("left_anti", "left_semi"))
+    return settled.unionByName(net(unsettled)).select(WORD_INDEX.columns)
 
 
 def postings_of(postings: DataFrame, terms: Sequence[str]) -> DataFrame:

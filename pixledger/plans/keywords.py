@@ -13,7 +13,7 @@ from pixledger.operators.search import RESULTS
 from pixledger.plans.changes import has_change_feed, present_rows
 from pixledger.schemas import CHANGES, KEYWORD_LEDGER, KEYWORD_POSTINGS, KEYWORD_STATUS, Table
 from pixledger.sources.scratch import materialize, releasing_scratch
-from pixledger.sources.tables import empty_table, single_row
+from pixledger.sources.tables import single_row
 from pixledger.sources.warehouse import Change, Warehouse, append_rows, replace_table
 
 # A search opens the files of every update, so they are netted after this many.
@@ -48,8 +48,8 @@ def update_keywords(state: Warehouse, target: Warehouse, net_after: int = NET_AF
     status = keyword_status(target)
     if not status or status.source != state.location:
         fresh = KeywordStatus(state.location if has_change_feed(state) else None, state.version)
-        facts = materialize(keywords.keyword_facts(present_rows(state)), "facts")
-        _apply(target, empty_table(state.spark, KEYWORD_LEDGER), facts, fresh, replace_table)
+        facts = materialize(keywords.keyword_facts(present_rows(state), only_additions=True), "facts")
+        _apply(target, None, facts, fresh, replace_table)
         return
     changes = state.announcements(CHANGES, after=status.version)
     if not changes.isEmpty():
@@ -63,7 +63,7 @@ def update_keywords(state: Warehouse, target: Warehouse, net_after: int = NET_AF
 
 def _apply(
     target: Warehouse,
-    known: DataFrame,
+    known: DataFrame | None,
     arrived: DataFrame,
     status: KeywordStatus,
     write: Callable[[Table, DataFrame], Change],
@@ -82,10 +82,10 @@ def _store(
     status: KeywordStatus,
     write: Callable[[Table, DataFrame], Change],
 ) -> None:
-    """Postings lie in ranges of words, which a search skips by their statistics. A common word spans many ranges."""
+    """Each file of postings is sorted by word, so a search skips most of it by its statistics. None is shuffled."""
     target.commit(
         write(KEYWORD_LEDGER, facts),
-        write(KEYWORD_POSTINGS, postings.orderBy("word", "hash")),
+        write(KEYWORD_POSTINGS, postings.sortWithinPartitions("word")),
         replace_table(KEYWORD_STATUS, single_row(target.spark, **asdict(status))),
     )
 

@@ -13,7 +13,7 @@ from pixledger.plans.keywords import keyword_status, search_keywords, stored_pos
 from pixledger.schemas import CAPTIONS, CATALOG, KEYWORD_POSTINGS, METADATA, ZONES
 from pixledger.sources.folders import Folder
 from pixledger.sources.warehouse import Warehouse, replace_table
-from tests.comparing import by_key, plan_of, rows
+from tests.comparing import by_key, plan_of, rows, shuffles
 from tests.hardships import stopped_after
 from tests.libraries import DAY_1, DAY_2, frame, write_folder
 
@@ -93,6 +93,18 @@ def test_an_update_writes_only_what_changed_and_survives_a_stop(spark, tmp_path,
     assert "StringStartsWith(word,cr)" in plan_of(keywords.completions(stored_postings(index), "Cr"))
 
 
+def test_postings_are_made_without_a_shuffle_and_netted_without_paths(spark):
+    given = [("a", "b a, B c b", 2, "/m/a.jpg", -1), ("b", "...", 1, None, 1), ("c", "z z", 1, None, 1)]
+    documents = spark.createDataFrame(given, "hash string, caption string, files long, abs_filename string, sign long")
+    postings = keywords.signed_postings(documents)
+    expected = [("a", 1, 5, -1), ("b", 3, 5, -1), ("c", 1, 5, -1), ("z", 2, 2, 1)]
+    assert rows(postings, "word", "occurrences", "length", "sign") == expected
+    assert not shuffles(postings)
+    in_force = keywords.word_index(postings.union(postings.where("sign < 0").withColumn("sign", -postings["sign"])))
+    assert not [columns for _, columns in shuffles(in_force) if "abs_filename" in columns]
+    assert rows(in_force) == [("z", "c", 2, 1)]
+
+
 def test_the_commands_without_a_feed(spark, tmp_path, capsys):
     files = {"a.jpg": (ZONES[0], "a"), "b.jpg": (ZONES[2], "b")}
     folder = write_folder(tmp_path, library(files, [("a", "Heron", DAY_1), ("b", "heron, hedge", DAY_1)]))
