@@ -8,11 +8,15 @@ import math
 import re
 from contextlib import redirect_stdout
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# All threads share stdout, so only one at a time can capture what it prints.
+_capturing = Lock()
+
 
 def records(frame: DataFrame) -> list[dict]:
     """The rows as dictionaries, with timestamps as aware datetimes."""
@@ -41,7 +45,7 @@ def by_key(frame: DataFrame, key: str, value: str) -> dict:
 
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
+    with _capturing, redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
 
